@@ -1,0 +1,39 @@
+"""Bridges between Python values, SQL text and columns."""
+
+from collections.abc import Iterable
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """Columns for methods such as ``agg`` that do not accept SQL text."""
+    return [F.expr(expression) for expression in expressions]
+
+
+def literal(value: object) -> str:
+    """A Python value as a SQL literal, with text safely quoted."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+        return f"'{escaped}'"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ'{value}'"
+    if isinstance(value, date):
+        return f"DATE'{value}'"
+    if isinstance(value, float):
+        return f"{value!r}D"
+    return str(value)
+
+
+def array_of(values: Iterable[object]) -> str:
+    """A constant array."""
+    return f"array({', '.join(map(literal, values))})"
+
+
+def label_order(label: str, labels: Iterable[str]) -> str:
+    """A sort key that follows the given labels, counting from 1. Other labels come last."""
+    labels = list(labels)
+    return f"coalesce(nullif(int(array_position({array_of(labels)}, {label})), 0), {len(labels) + 1})"

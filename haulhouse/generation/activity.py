@@ -1,0 +1,174 @@
+"""Trips, the packages on them, and the services that the vehicles need."""
+
+from datetime import date, timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from haulhouse.functions.draws import Draws
+from haulhouse.functions.sql import array_of, literal
+from haulhouse.functions.times import midnight
+from haulhouse.generation import names
+from haulhouse.generation.fleet import counting
+from haulhouse.operators.frames import concurrently
+from haulhouse.operators.joins import lookup
+from haulhouse.operators.ordering import number_rows
+from haulhouse.plans.trips import active, completed_trip_destinations, timed, vehicle_trip_stats
+from haulhouse.schemas import AMOUNT
+
+TRIP_DAYS = 730
+
+# The weight of each hour of the day among departures.
+DEPARTURE_HOURS = dict(enumerate([2, 2, 2, 2, 2, 2, 6, 6, 8, 8, 8, 8, 6, 6, 7, 7, 7, 7, 6, 6, 2, 2, 2, 2]))
+
+# The weight of each number of stops on a trip.
+STOPS = {2: 1, 3: 2, 4: 4, 5: 2, 6: 1}
+
+TRIPS_PER_SERVICE = 20
+
+# Service type, base cost, and days until the next service is due.
+SERVICES = [
+    ("Cambio de aceite", 150_000, 30),
+    ("Revisión de frenos", 250_000, 60),
+    ("Cambio de llantas", 450_000, 90),
+    ("Mantenimiento general", 350_000, 45),
+    ("Revisión de motor", 500_000, 60),
+    ("Alineación y balanceo", 180_000, 30),
+]
+
+_SERVICES_PER_BLOCK = 1_000
+
+
+def generate_trips(
+    vehicles: DataFrame, drivers: DataFrame, routes: DataFrame, size: int, seed: int, as_of: date
+) -> DataFrame:
+    """Trips spread evenly over the two years before ``as_of``, each with a random usable vehicle, driver and route.
+
+    The candidates are numbered, and a trip joins the number that it draws. Double bookings are allowed.
+    """
+    spark = vehicles.sparkSession
+    draws = Draws(seed, "trip_id")
+    candidates = {
+        "vehicle_id": active(vehicles).where("capacity_kg > 0").select("vehicle_id", "capacity_kg"),
+        "driver_id": active(drivers).select("driver_id"),
+        "route_id": routes.where("distance_km > 0 AND estimated_duration_hours > 0").select(
+            "route_id", "distance_km", "estimated_duration_hours"
+        ),
+    }
+    numbered = concurrently(spark, *(partial(number_rows, rows, [key], "pick") for key, rows in candidates.items()))
+    trips = counting(spark, size, "trip_id")
+    for key, choices in zip(candidates, numbered):
+        drawn = trips.withColumn("pick", F.expr(draws.integer(key, 1, choices.size)))
+        trips = lookup(drawn, choices.rows, "pick")
+
+    first_day = literal(as_of - timedelta(days=TRIP_DAYS))
+    hour, minute = draws.weighted_choice("hour", DEPARTURE_HOURS), draws.integer("minute", 0, 59)
+    seconds = f"bigint(rint(estimated_duration_hours * 3600 * {draws.uniform('duration', 0.8, 1.3)}))"
+    planned = trips.selectExpr(
+        "*",
+        f"{first_day} + int((trip_id - 1) * {TRIP_DAYS} div {max(size, 1)}) AS departure_date",
+        f"{midnight('departure_date')} + make_dt_interval(0, {hour}, int({minute})) AS departure_datetime",
+        f"departure_datetime + INTERVAL 1 SECOND * {seconds} AS due",
+    )
+    has_arrived = f"due < {midnight(literal(as_of))}"
+    return planned.selectExpr(
+        "trip_id",
+        *candidates,
+        "departure_date",
+        "departure_datetime",
+        f"IF({has_arrived}, due, NULL) AS arrival_datetime",
+        f"CAST(distance_km * {draws.uniform('fuel', 0.08, 0.15)} AS {AMOUNT}) AS fuel_consumed_liters",
+        f"CAST(capacity_kg * {draws.uniform('load', 0.4, 0.9)} AS {AMOUNT}) AS total_weight_kg",
+        f"IF({has_arrived}, 'completed', 'in_progress') AS status",
+    )
+
+
+def plan_stops(trips: DataFrame, routes: DataFrame, seed: int) -> DataFrame:
+    """The completed trips that can carry packages, each with its number of ``stops``."""
+    usable = timed(completed_trip_destinations(trips, routes)).where("total_weight_kg IS NOT NULL")
+    return usable.withColumn("stops", F.expr(Draws(seed, "trip_id").weighted_choice("stops", STOPS)))
+
+
+def _allocated_weight(seed: int) -> str:
+    """A stop's part of 95% of the load, in proportion to exponential draws, and then at least half a kilogram.
+
+    A draw depends only on trip and stop, so each row works out its siblings' draws and no window is needed.
+    """
+
+    def share(stop: int | str) -> str:
+        return Draws(seed, f"trip_id, {stop}").exponential("weight")
+
+    all_shares = " + ".join(f"IF(stops >= {stop}, {share(stop)}, 0)" for stop in range(1, max(STOPS) + 1))
+    return f"CAST(greatest(0.95D * total_weight_kg * {share('stop_number')} / ({all_shares}), 0.5D) AS {AMOUNT})"
+
+
+def _scheduled_stops(planned: DataFrame, draws: Draws) -> DataFrame:
+    """One row per stop, due in the middle of its part of the trip and delivered somewhat later, within the trip."""
+    usual, long = draws.integer("usual delay", 0, 30), draws.integer("long delay", 60, 180)
+    return planned.selectExpr("*", "explode(sequence(1, stops)) AS stop_number").selectExpr(
+        "*",
+        "(stop_number - 0.5D) / stops AS progress",
+        "departure_datetime + (arrival_datetime - departure_datetime) * progress AS scheduled_datetime",
+        f"scheduled_datetime + INTERVAL 1 MINUTE * IF({draws.chance('punctual', 0.9)}, {usual}, {long}) AS delayed",
+        "IF(delayed > arrival_datetime, arrival_datetime - INTERVAL 5 MINUTES, delayed) AS capped",
+        "IF(capped < departure_datetime, departure_datetime + INTERVAL 30 MINUTES, capped) AS delivered_datetime",
+    )
+
+
+def generate_deliveries(planned: DataFrame, seed: int, as_of: date, *extra: str) -> DataFrame:
+    """One package for each stop of ``plan_stops``, with any ``extra`` expressions over its trip and stop."""
+    draws = Draws(seed, "trip_id, stop_number")
+    return _scheduled_stops(planned, draws).selectExpr(
+        *extra,
+        "trip_id",
+        "stop_number",
+        f"concat('PK{as_of.year}-', trip_id, '-', stop_number) AS tracking_number",
+        f"{names.person_name(draws)} AS customer_name",
+        f"{names.address(draws, 'destination_city')} AS delivery_address",
+        f"{_allocated_weight(seed)} AS package_weight_kg",
+        "scheduled_datetime",
+        "delivered_datetime",
+        "'delivered' AS delivery_status",
+        f"{draws.chance('signed', 0.95)} AS recipient_signature",
+    )
+
+
+def plan_services(vehicles: DataFrame, trips: DataFrame) -> DataFrame:
+    """The vehicles that have trips, each with its number of ``services`` and its whole days in use."""
+    return (
+        vehicle_trip_stats(vehicles, trips)
+        .where("trip_count > 0")
+        .selectExpr(
+            "vehicle_id",
+            f"greatest(1, trip_count div {TRIPS_PER_SERVICE}) AS services",
+            "date(first_trip) AS first_day",
+            "(last_trip - first_trip) div INTERVAL 1 DAY AS days_in_use",
+        )
+    )
+
+
+def generate_maintenance(planned: DataFrame, seed: int, *extra: str) -> DataFrame:
+    """The services of ``plan_services``, spread evenly over each vehicle's time in use, with ``extra`` expressions.
+
+    A vehicle's services are dealt out in blocks, so that one with a large share of all trips is not left to one task.
+    """
+    draws = Draws(seed, "vehicle_id, service")
+    types, costs, intervals = zip(*SERVICES)
+    blocks = planned.selectExpr("*", f"explode(sequence(1, services, {_SERVICES_PER_BLOCK})) AS block")
+    services = (
+        blocks.repartition("vehicle_id", "block")
+        .selectExpr("*", f"explode(sequence(block, least(block + {_SERVICES_PER_BLOCK - 1}, services))) AS service")
+        .withColumn("kind", F.expr(f"int({draws.integer('service type', 0, len(SERVICES) - 1)})"))
+    )
+    return services.selectExpr(
+        *extra,
+        "vehicle_id",
+        "int(service) AS service_number",
+        "first_day + int(days_in_use * service div (services + 1)) AS maintenance_date",
+        f"{array_of(types)}[kind] AS maintenance_type",
+        "concat(maintenance_type, ' programado para ', maintenance_date) AS description",
+        f"CAST({array_of(costs)}[kind] * {draws.uniform('cost', 0.8, 1.2)} AS {AMOUNT}) AS cost",
+        f"maintenance_date + {array_of(intervals)}[kind] AS next_maintenance_date",
+        f"{names.person_name(draws)} AS performed_by",
+    )

@@ -1,0 +1,139 @@
+"""How long a trip will take, how much fuel it will need, and which of its packages will be late.
+
+Features use only what is known at departure. Targets are clipped, so that a few mistyped times or fuel amounts do
+not bend the fit.
+"""
+
+from datetime import date
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from haulhouse.functions.measures import STANDARD_TERMS, TRIP_HOURS, Terms
+from haulhouse.functions.numbers import clipped, ratio
+from haulhouse.functions.sql import exprs, literal
+from haulhouse.functions.times import hours_between, midnight
+from haulhouse.models.effects import EffectsModel
+from haulhouse.operators.joins import lookup
+from haulhouse.plans.trips import completed, fuelled, timed
+from haulhouse.sources.scratch import spooled
+
+_VEHICLE_KIND = "lower(trim(vehicle_type))"
+_IN_TOWN = "int(origin_city = destination_city)"
+
+# What slows a trip down.
+_TRAFFIC = {
+    "leaving_hour": "string(hour(departure_datetime))",
+    "leaving_weekday": "string(weekday(departure_datetime))",
+    "vehicle_kind": _VEHICLE_KIND,
+}
+
+DURATION = EffectsModel(
+    target=f"ln({clipped('actual_hours / baseline_hours', 0.6, 1.7)})", features=_TRAFFIC, ids=["route_id", "driver_id"]
+)
+
+_LOAD_SHARE = clipped(ratio("total_weight_kg", "capacity_kg"), 0, 2)
+_AGE_YEARS = clipped("datediff(departure_datetime, acquisition_date) / 365", 0, 30)
+
+FUEL = EffectsModel(
+    target=f"ln({clipped(ratio('fuel_consumed_liters', 'distance_km'), 0.03, 1.0)})",
+    features={
+        "vehicle_kind": _VEHICLE_KIND,
+        "in_town": _IN_TOWN,
+        "load_share": _LOAD_SHARE,
+        "load_unknown": f"int({_LOAD_SHARE} IS NULL)",
+        "age_years": _AGE_YEARS,
+        "age_unknown": "int(acquisition_date IS NULL)",
+    },
+    ids=["route_id", "vehicle_id"],
+    prior_rows=20,
+)
+
+# The hours by which a trip's packages fall behind for each hour on the way.
+SLIP = EffectsModel(
+    target=clipped("hours_behind / greatest(hours_ahead, 1D)", -0.4, 0.6),
+    features=_TRAFFIC,
+    ids=["route_id", "driver_id"],
+    prior_rows=4,
+)
+
+
+def _start_of(day: date) -> str:
+    return midnight(literal(day))
+
+
+def described_trips(trips: DataFrame, routes: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """All trips with the columns of their route and vehicle, which are null where those are unknown."""
+    return lookup(lookup(trips, vehicles.drop("status"), "vehicle_id", "left"), routes, "route_id", "left")
+
+
+def predict_durations(described: DataFrame, cutoff: date, folder: str) -> DataFrame:
+    """Learn from completed trips that arrived before the cut-off, and predict the hours of those that left later."""
+    usable = timed(completed(described)).where("estimated_duration_hours > 0")
+    examples = usable.selectExpr(
+        "*", f"{TRIP_HOURS} AS actual_hours", "double(estimated_duration_hours) AS baseline_hours"
+    )
+    DURATION.train(examples.where(f"arrival_datetime < {_start_of(cutoff)}"), folder)
+    return DURATION.score(examples.where(f"departure_datetime >= {_start_of(cutoff)}"), folder).selectExpr(
+        "trip_id", "actual_hours", "baseline_hours", "baseline_hours * exp(estimate) AS predicted_hours"
+    )
+
+
+def predict_fuel(described: DataFrame, cutoff: date, folder: str) -> DataFrame:
+    """Learn from completed trips that left before the cut-off, and predict the liters of the later ones.
+
+    The baseline is one rate per kilometer for the whole fleet. Without earlier trips there is neither, and no row.
+    """
+    usable = fuelled(described).where("distance_km > 0 AND vehicle_type IS NOT NULL")
+    earlier = usable.where(f"departure_datetime < {_start_of(cutoff)}")
+    has_learned = FUEL.train(earlier, folder) > 0
+    later = usable.where(f"departure_datetime >= {_start_of(cutoff)} AND {literal(has_learned)}")
+    fleet_rate = earlier.selectExpr(ratio("sum(fuel_consumed_liters)", "sum(distance_km)")).scalar()
+    return FUEL.score(later, folder).select(
+        "trip_id",
+        "fuel_consumed_liters",
+        (F.col("distance_km") * fleet_rate).alias("baseline_liters"),
+        F.expr("distance_km * exp(estimate) AS predicted_liters"),
+    )
+
+
+def predict_lateness(
+    deliveries: DataFrame, described: DataFrame, cutoff: date, folder: str, terms: Terms = STANDARD_TERMS
+) -> DataFrame:
+    """Learn from packages delivered before the cut-off, and score the risk of those whose trip left later.
+
+    A first model gives the rate at which a trip slips behind its schedule. A logistic regression turns that rate,
+    and how far into the trip a package is due, into a probability. With nothing to learn from, it is one half.
+    """
+    packages = deliveries.dropna(subset=["scheduled_datetime", "delivered_datetime"]).selectExpr(
+        "delivery_id", "trip_id", "scheduled_datetime", "delivered_datetime", f"NOT {terms.is_on_time} AS is_late"
+    )
+    known = packages.where(f"delivered_datetime < {_start_of(cutoff)}")
+    earlier_trips = described.where(f"departure_datetime < {_start_of(cutoff)}")
+    due_after = clipped(hours_between("departure_datetime", "scheduled_datetime"), 0, 72)
+    behind = clipped(hours_between("scheduled_datetime", "delivered_datetime"), -12, 12)
+
+    def with_risk_features(rows: DataFrame, trips: DataFrame) -> DataFrame:
+        slips = trips.selectExpr("trip_id", "departure_datetime", "estimate AS slip")
+        reach = f"ln(1 + {due_after})"
+        features = F.expr(f"array({reach}, pow({reach}, 2), slip, slip * {reach})")
+        return lookup(rows, slips, "trip_id").select("delivery_id", "is_late", array_to_vector(features).alias("features"))
+
+    slipped = (
+        lookup(known, earlier_trips.select("trip_id", "departure_datetime"), "trip_id")
+        .groupBy("trip_id")
+        .agg(*exprs(f"sum({behind}) AS hours_behind", f"sum({due_after}) AS hours_ahead"))
+    )
+    has_learned = SLIP.train(earlier_trips.join(slipped, "trip_id"), f"{folder}/slip") > 0
+    rated = SLIP.score(described, f"{folder}/slip")
+    later = with_risk_features(packages, rated.where(f"departure_datetime >= {_start_of(cutoff)}"))
+    if not has_learned:
+        return later.selectExpr("delivery_id", "is_late", "0.5D AS late_probability")
+
+    earlier = with_risk_features(known, rated.where(f"departure_datetime < {_start_of(cutoff)}"))
+    with spooled(earlier.selectExpr("features", "double(is_late) AS label")) as (examples, _):
+        LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(examples).save(f"{folder}/risk")
+    scored = LogisticRegressionModel.load(f"{folder}/risk").transform(later)
+    return scored.select("delivery_id", "is_late", vector_to_array("probability")[1].alias("late_probability"))

@@ -1,0 +1,133 @@
+"""Tables that follow the stream of deliveries. Of the standing trips, a batch reads only those near its own."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from haulhouse.functions.measures import DELAY_MINUTES, STANDARD_TERMS, Terms
+from haulhouse.functions.sql import exprs
+from haulhouse.functions.times import hour_start
+from haulhouse.operators.frames import cached
+from haulhouse.operators.joins import id_ranges, lookup
+from haulhouse.plans.deliveries import Operations, measured_trips, transform, trip_sizes, with_destinations
+from haulhouse.schemas import LOCAL_TIME, TOTAL, Table
+from haulhouse.sources.files import conform
+from haulhouse.sources.scratch import spooled
+from haulhouse.sources.tables import KeyedTable
+from haulhouse.streaming.runner import LiveTable, follow
+from haulhouse.warehouse.ledger import LEDGER, corrected_ledger
+
+TRIP_SIZES = Table("trip_sizes", trip_id="bigint", deliveries_in_trip="bigint")
+
+HOURLY_PUNCTUALITY = Table(
+    "hourly_punctuality",
+    destination_city="string",
+    window_start=LOCAL_TIME,
+    deliveries="bigint",
+    late_deliveries="bigint",
+    total_delay_minutes=TOTAL,
+)
+
+TRIP_ETA = Table(
+    "trip_eta",
+    trip_id="bigint",
+    stops_done="bigint",
+    last_delivery_id="bigint",
+    last_delivered=LOCAL_TIME,
+    eta=LOCAL_TIME,
+)
+
+
+def _add_to_totals(totals: KeyedTable, additions: DataFrame, batch_id: int, near: str = "true") -> None:
+    """Raise the stored totals by one row of additions per key."""
+    sums = exprs(*(f"sum({column}) AS {column}" for column in totals.schema.columns if column not in totals.key))
+    with cached(conform(additions, totals.schema)) as added:
+        before = totals.read(batch_id - 1, near, among=added.select(*totals.key))
+        totals.upsert(added.unionByName(before).groupBy(*totals.key).agg(*sums), batch_id)
+
+
+def load_facts(
+    operations: Operations, folder: str, every: str | None = None, terms: Terms = STANDARD_TERMS
+) -> LiveTable:
+    """Keep the ledger equal to a full load of the streamed deliveries so far.
+
+    When a trip gains packages, its cost is shared anew, and its stored facts are corrected in the same batch.
+    """
+    spark = operations.trips.sparkSession
+    ledger = corrected_ledger(spark, folder)
+    counts = KeyedTable(spark, folder, TRIP_SIZES, ["trip_id"])
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            near = id_ranges(batch, "trip_id")
+            _add_to_totals(counts, trip_sizes(batch), batch_id, near)
+            sizes = counts.read_batch(batch_id)
+            part = operations._replace(deliveries=batch, trips=operations.trips.where(near))
+            shared = ["deliveries_in_trip", "cost_per_delivery"]
+            stored = ledger.read(where=near, among=sizes.select("trip_id")).drop(*shared)
+            corrected = lookup(stored, measured_trips(part, sizes, terms).select("trip_id", *shared), "trip_id")
+            ledger.upsert(conform(transform(part, terms, sizes), LEDGER).union(conform(corrected, LEDGER)), batch_id)
+
+    arriving = operations.deliveries.where("trip_id IS NOT NULL").drop("tracking_number", "delivery_address")
+    return follow(arriving, ledger, step, every)
+
+
+def track_punctuality(
+    deliveries: DataFrame,
+    trips: DataFrame,
+    routes: DataFrame,
+    folder: str,
+    every: str | None = None,
+    terms: Terms = STANDARD_TERMS,
+) -> LiveTable:
+    """Keep the volume and lateness per destination city and clock hour of delivery."""
+    hours = KeyedTable(trips.sparkSession, folder, HOURLY_PUNCTUALITY, ["window_start", "destination_city"])
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            placed = with_destinations(batch, trips.where(id_ranges(batch, "trip_id")), routes)
+            additions = placed.groupBy(*hours.key).agg(
+                *exprs(
+                    "count(*) AS deliveries",
+                    "count_if(is_late) AS late_deliveries",
+                    "sum(delay_hundredths) * 0.01 AS total_delay_minutes",
+                )
+            )
+            _add_to_totals(hours, additions, batch_id)
+
+    def with_means() -> DataFrame:
+        return hours.read().selectExpr(
+            "* EXCEPT (total_delay_minutes)", "double(total_delay_minutes) / deliveries AS avg_delay_minutes"
+        )
+
+    # Delays are added up as whole hundredths, so that totals do not depend on how the stream is cut.
+    handed_over = deliveries.where("delivered_datetime IS NOT NULL").selectExpr(
+        "trip_id",
+        f"{hour_start('delivered_datetime')} AS window_start",
+        f"NOT {terms.is_on_time} AS is_late",
+        f"bigint(rint({DELAY_MINUTES} * 100)) AS delay_hundredths",
+    )
+    return follow(handed_over, hours, step, every)._replace(read=with_means)
+
+
+def track_arrivals(
+    deliveries: DataFrame, trips: DataFrame, routes: DataFrame, folder: str, every: str | None = None
+) -> LiveTable:
+    """Keep each trip's estimated arrival: its planned one, shifted by the lateness of its latest stop."""
+    estimates = KeyedTable(trips.sparkSession, folder, TRIP_ETA, ["trip_id"])
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        with spooled(batch) as (progress, _):
+            underway = trips.where(id_ranges(progress, "trip_id")).join(progress, "trip_id")
+            planned = "departure_datetime + INTERVAL 1 HOUR * estimated_duration_hours"
+            changed = lookup(underway, routes, "route_id", "left").selectExpr(
+                "trip_id",
+                "stops_done",
+                "latest.delivery_id AS last_delivery_id",
+                "latest.delivered_datetime AS last_delivered",
+                f"{planned} + (latest.delivered_datetime - latest.scheduled_datetime) AS eta",
+            )
+            estimates.upsert(changed, batch_id)
+
+    stops = deliveries.dropna(subset=["trip_id", "scheduled_datetime", "delivered_datetime"])
+    latest_stop = F.expr("max(struct(delivered_datetime, delivery_id, scheduled_datetime)) AS latest")
+    return follow(stops.groupBy("trip_id").agg(F.expr("count(*) AS stops_done"), latest_stop), estimates, step, every)
