@@ -35,16 +35,19 @@ def customer_activity(facts: DataFrame, as_of: date) -> DataFrame:
 def with_segments(customers: DataFrame, seed: int) -> DataFrame:
     """Add a ``segment`` by k-means on standardized logarithms, which keep a few giant accounts from dominating."""
     customers = checkpointed(customers)
-    scales = customers.selectExpr(
-        *(f"struct(avg(log1p({t})) AS mean, IF(min({t}) < max({t}), stddev_pop(log1p({t})), 1) AS sd)" for t in _TRAITS)
+    spreads = customers.selectExpr(
+        *(f"struct(min({trait}) < max({trait}), avg(log1p({trait})), stddev_pop(log1p({trait})))" for trait in _TRAITS)
     ).first()
-    if scales[0].mean is None:
-        return customers.withColumn("segment", F.lit(None).cast("string"))
-    coordinates = (f"(log1p({trait}) - {literal(mean)}) / {literal(sd)}" for trait, (mean, sd) in zip(_TRAITS, scales))
+    coordinates = [
+        f"(log1p({trait}) - {literal(mean)}) / {literal(deviation)}"
+        for trait, (varies, mean, deviation) in zip(_TRAITS, spreads)
+        if varies
+    ]
+    if not coordinates:
+        return customers.withColumn("segment", F.lit(SEGMENTS[0]))
     points = customers.withColumn("features", array_to_vector(F.array(*exprs(*coordinates))))
     clustered = KMeans(k=len(SEGMENTS), seed=seed, tol=0.01, predictionCol="cluster").fit(points).transform(points)
     by_revenue = clustered.groupBy("cluster").agg(F.expr("avg(revenue) AS mean")).collect()
     ranked = [row.cluster for row in sorted(by_revenue, key=lambda row: (-row.mean, row.cluster))]
-    return clustered.selectExpr(
-        *customers.columns, f"map_from_arrays({array_of(ranked)}, {array_of(SEGMENTS[: len(ranked)])})[cluster] AS segment"
-    )
+    place = f"int(array_position({array_of(ranked)}, cluster))"
+    return clustered.selectExpr(*customers.columns, f"element_at({array_of(SEGMENTS)}, {place}) AS segment")
