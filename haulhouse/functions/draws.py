@@ -23,7 +23,7 @@ class Draws:
 
     def unit(self, tag: str) -> str:
         """Uniform strictly between 0 and 1."""
-        bits = f"shiftrightunsigned(xxhash64({self.seed}L, {literal(tag)}, {self.identity}), 12)"
+        bits = f"shiftrightunsigned(xxhash64(xxhash64({self.seed}L, {literal(tag)}), {self.identity}), 12)"
         return f"(({bits} + 0.5D) / {2**52}D)"
 
     def uniform(self, tag: str, low: float, high: float) -> str:

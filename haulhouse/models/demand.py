@@ -22,11 +22,15 @@ LEVEL_PERIOD = timedelta(weeks=8)
 
 def daily_demand(deliveries: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """The ``packages`` per destination city and scheduled date that has any."""
-    scheduled = deliveries.where("scheduled_datetime IS NOT NULL")
+    per_trip = (
+        deliveries.where("scheduled_datetime IS NOT NULL")
+        .groupBy("trip_id", F.expr("date(scheduled_datetime) AS full_date"))
+        .agg(F.expr("count(*) AS packages"))
+    )
     return (
-        with_destinations(scheduled.selectExpr("trip_id", "date(scheduled_datetime) AS full_date"), trips, routes)
+        with_destinations(per_trip, trips, routes)
         .groupBy("destination_city", "full_date")
-        .agg(F.expr("count(*) AS packages"))
+        .agg(F.expr("sum(packages) AS packages"))
     )
 
 

@@ -12,9 +12,10 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions.sql import exprs
 from haulhouse.operators.joins import lookup
 from haulhouse.sources.filesystem import FileSystem
-from haulhouse.sources.scratch import spooled
+from haulhouse.sources.scratch import checkpointed, spooled
 
 _HASHED_FEATURES = 512
 
@@ -40,10 +41,12 @@ class EffectsModel:
             if not found.get("rows"):
                 FileSystem(rows.sparkSession, folder).make_folder(f"{folder}/untrained")
                 return 0
-            hashed = self._hashed(examples)
-            regression = LinearRegression(solver="normal", regParam=1e-4, predictionCol="estimate").fit(hashed)
+            # Least squares gives the same fit on the weighted means of rows with equal features.
+            cells = examples.groupBy(*self.features).agg(*exprs("avg(label) AS label", "count(*) AS rows"))
+            learner = LinearRegression(solver="normal", regParam=1e-4, weightCol="rows", predictionCol="estimate")
+            regression = learner.fit(self._hashed(checkpointed(cells)))
             regression.save(f"{folder}/regression")
-            fitted = regression.transform(hashed)
+            fitted = regression.transform(self._hashed(examples))
             for key in self.ids:
                 offset = F.expr(f"sum(label - estimate) / (count(*) + {self.prior_rows}) AS correction")
                 fitted.groupBy(key).agg(offset).write.parquet(f"{folder}/{key}_offsets")

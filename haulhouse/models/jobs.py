@@ -48,8 +48,8 @@ def predict_late_delivery(
 ) -> DataFrame:
     """Score each package's risk of being late, at the moment its trip leaves."""
     folder = output_folder(spark, output)
-    deliveries = read_table(spark, source, "deliveries")
-    predictions = trips.predict_lateness(deliveries, _described_trips(spark, source), cutoff, f"{folder}/model")
+    tables = read_tables(spark, source, "deliveries", "trips", "routes", "vehicles")
+    predictions = trips.predict_lateness(*tables, cutoff, f"{folder}/model")
     evaluate = partial(ranking_quality, outcome="is_late", probability="late_probability")
     return keep_evaluated(predictions, folder, evaluate)
 

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.functions.measures import STANDARD_TERMS, TRIP_HOURS, Terms
-from haulhouse.functions.numbers import clipped, ratio
+from haulhouse.functions.numbers import clipped, ratio, round_even
 from haulhouse.functions.sql import exprs, literal
 from haulhouse.functions.times import hours_between, midnight
 from haulhouse.models.effects import EffectsModel
 from haulhouse.operators.joins import lookup
 from haulhouse.plans.trips import completed, fuelled, timed
-from haulhouse.sources.scratch import spooled
+from haulhouse.sources.scratch import checkpointed
 
 _VEHICLE_KIND = "lower(trim(vehicle_type))"
 _IN_TOWN = "int(origin_city = destination_city)"
@@ -34,8 +34,8 @@ DURATION = EffectsModel(
     target=f"ln({clipped('actual_hours / baseline_hours', 0.6, 1.7)})", features=_TRAFFIC, ids=["route_id", "driver_id"]
 )
 
-_LOAD_SHARE = clipped(ratio("total_weight_kg", "capacity_kg"), 0, 2)
-_AGE_YEARS = clipped("datediff(departure_datetime, acquisition_date) / 365", 0, 30)
+_LOAD_SHARE = clipped(round_even(ratio("total_weight_kg", "capacity_kg")), 0, 2)
+_AGE_YEARS = clipped("datediff(departure_datetime, acquisition_date) div 365", 0, 30)
 
 FUEL = EffectsModel(
     target=f"ln({clipped(ratio('fuel_consumed_liters', 'distance_km'), 0.03, 1.0)})",
@@ -100,40 +100,54 @@ def predict_fuel(described: DataFrame, cutoff: date, folder: str) -> DataFrame:
 
 
 def predict_lateness(
-    deliveries: DataFrame, described: DataFrame, cutoff: date, folder: str, terms: Terms = STANDARD_TERMS
+    deliveries: DataFrame,
+    trips: DataFrame,
+    routes: DataFrame,
+    vehicles: DataFrame,
+    cutoff: date,
+    folder: str,
+    terms: Terms = STANDARD_TERMS,
 ) -> DataFrame:
     """Learn from packages delivered before the cut-off, and score the risk of those whose trip left later.
 
     A first model gives the rate at which a trip slips behind its schedule. A logistic regression turns that rate,
     and how far into the trip a package is due, into a probability. With nothing to learn from, it is one half.
     """
-    packages = deliveries.dropna(subset=["scheduled_datetime", "delivered_datetime"]).selectExpr(
-        "delivery_id", "trip_id", "scheduled_datetime", "delivered_datetime", f"NOT {terms.is_on_time} AS is_late"
+    start = _start_of(cutoff)
+    timed_packages = deliveries.dropna(subset=["scheduled_datetime", "delivered_datetime"])
+    packages = checkpointed(
+        lookup(timed_packages, trips.select("trip_id", "departure_datetime"), "trip_id").selectExpr(
+            "delivery_id",
+            "trip_id",
+            f"NOT {terms.is_on_time} AS is_late",
+            f"{clipped(hours_between('departure_datetime', 'scheduled_datetime'), 0, 72)} AS hours_ahead",
+            f"{clipped(hours_between('scheduled_datetime', 'delivered_datetime'), -12, 12)} AS hours_behind",
+            f"departure_datetime < {start} AND delivered_datetime < {start} AS is_known",
+            f"departure_datetime >= {start} AS is_scored",
+        )
     )
-    known = packages.where(f"delivered_datetime < {_start_of(cutoff)}")
-    earlier_trips = described.where(f"departure_datetime < {_start_of(cutoff)}")
-    due_after = clipped(hours_between("departure_datetime", "scheduled_datetime"), 0, 72)
-    behind = clipped(hours_between("scheduled_datetime", "delivered_datetime"), -12, 12)
-
-    def with_risk_features(rows: DataFrame, trips: DataFrame) -> DataFrame:
-        slips = trips.selectExpr("trip_id", "departure_datetime", "estimate AS slip")
-        reach = f"ln(1 + {due_after})"
-        features = F.expr(f"array({reach}, pow({reach}, 2), slip, slip * {reach})")
-        return lookup(rows, slips, "trip_id").select("delivery_id", "is_late", array_to_vector(features).alias("features"))
-
-    slipped = (
-        lookup(known, earlier_trips.select("trip_id", "departure_datetime"), "trip_id")
-        .groupBy("trip_id")
-        .agg(*exprs(f"sum({behind}) AS hours_behind", f"sum({due_after}) AS hours_ahead"))
-    )
-    has_learned = SLIP.train(earlier_trips.join(slipped, "trip_id"), f"{folder}/slip") > 0
-    rated = SLIP.score(described, f"{folder}/slip")
-    later = with_risk_features(packages, rated.where(f"departure_datetime >= {_start_of(cutoff)}"))
-    if not has_learned:
+    known, later = packages.where("is_known"), packages.where("is_scored")
+    slipped = known.groupBy("trip_id").agg(*exprs("sum(hours_behind) AS hours_behind", "sum(hours_ahead) AS hours_ahead"))
+    described = described_trips(trips, routes, vehicles)
+    if not SLIP.train(described.join(slipped, "trip_id"), f"{folder}/slip"):
         return later.selectExpr("delivery_id", "is_late", "0.5D AS late_probability")
 
-    earlier = with_risk_features(known, rated.where(f"departure_datetime < {_start_of(cutoff)}"))
-    with spooled(earlier.selectExpr("features", "double(is_late) AS label")) as (examples, _):
-        LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(examples).save(f"{folder}/risk")
-    scored = LogisticRegressionModel.load(f"{folder}/risk").transform(later)
+    slips = SLIP.score(described, f"{folder}/slip").selectExpr(
+        "trip_id", "departure_datetime", f"{clipped('estimate', -1, 1)} AS slip"
+    )
+    # Rounded, the two inputs have few combinations, so the regression's many passes read only their counts.
+    cells = (
+        lookup(known, slips.where(f"departure_datetime < {start}"), "trip_id")
+        .groupBy(*exprs("rint(hours_ahead * 4) / 4 AS hours_ahead", "rint(slip * 200) / 200 AS slip", "is_late"))
+        .agg(*exprs("double(is_late) AS label", "count(*) AS packages"))
+    )
+    learner = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4, weightCol="packages")
+    learner.fit(_with_risk_features(checkpointed(cells))).save(f"{folder}/risk")
+    examples = _with_risk_features(lookup(later, slips.where(f"departure_datetime >= {start}"), "trip_id"))
+    scored = LogisticRegressionModel.load(f"{folder}/risk").transform(examples)
     return scored.select("delivery_id", "is_late", vector_to_array("probability")[1].alias("late_probability"))
+
+
+def _with_risk_features(rows: DataFrame) -> DataFrame:
+    reach = "ln(1 + hours_ahead)"
+    return rows.withColumn("features", array_to_vector(F.expr(f"array({reach}, pow({reach}, 2), slip, slip * {reach})")))

@@ -16,6 +16,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
+    """One row with the columns of all the frames, each of which has a single row."""
+    stacked = union_all(one_row_frames)
+    return stacked.selectExpr(*(f"max({column}) AS {column}" for column in stacked.columns))
+
+
 def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[object]]) -> DataFrame:
     """A few rows known in advance, such as the list of rules that a report must show."""
     values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)

@@ -74,9 +74,10 @@ def _local_roots(edges: DataFrame, tasks: int, salt: int) -> DataFrame:
 def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """For each ``node`` on an edge (``a``, ``b``) to another node, one ``component`` member that stands for all.
 
-    Each pass contracts about ``edges_per_task`` edges per task, wherever the hubs are, and links the roots that
-    share a node. That graph of roots is the next pass's input. Passes grow with the logarithm of the graph's size,
-    not with the length of its chains (randomized contraction: Bögeholz, Brand and Todor, 2020).
+    Each pass contracts about ``edges_per_task`` edges per task, or down to a tenth of that if cores would be idle,
+    wherever the hubs are. It then links the roots that share a node, and that graph of roots is the next pass's
+    input. Passes grow with the logarithm of the graph's size, not with the length of its chains (randomized
+    contraction: Bögeholz, Brand and Todor, 2020).
     """
     levels = []
     with work_folder(edges.sparkSession) as folder:
@@ -85,7 +86,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
             if not found.get("edges"):
                 break
             salt = len(levels)
-            roots, _ = materialized(_local_roots(edges, ceil(found["edges"] / edges_per_task), salt), folder)
+            full_tasks = found["edges"] / edges_per_task
+            tasks = ceil(max(full_tasks, min(10 * full_tasks, edges.sparkSession.sparkContext.defaultParallelism)))
+            roots, _ = materialized(_local_roots(edges, tasks, salt), folder)
             chosen = roots.groupBy("node").agg(
                 F.expr(f"min(struct(xxhash64({salt}, root), root)).root AS component")
             )

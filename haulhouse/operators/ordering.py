@@ -1,4 +1,4 @@
-"""Row numbers, running totals and medians over tables too large for one task.
+"""Row numbers, running totals, neighbours and medians over tables too large for one task.
 
 The order is cut into ranges of about equal size, called slices. Every slice is worked on its own, and then shifted
 by the totals of the slices before it. Only those totals, one row per shuffle partition, leave the executors.
@@ -72,6 +72,16 @@ def running_totals(rows: DataFrame, order_by: Order, totals: Mapping[str, str])
     return RunningTotals(shifted.drop(SLICE), {name: sums[-1] for name, sums in before.items()})
 
 
+def consecutive_pairs(rows: DataFrame, key: str, order_by: Order) -> DataFrame:
+    """Each row that follows another of its key, with that other row's columns in the struct ``previous``.
+
+    This is ``lag`` for keys whose rows are too many for one task.
+    """
+    numbered = number_rows(rows, [key, *order_by], "_place").rows
+    before = numbered.selectExpr(key, "_place + 1 AS _place", f"struct({', '.join(rows.columns)}) AS previous")
+    return numbered.join(before, [key, "_place"]).drop("_place")
+
+
 def exact_medians(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
     """Each group's ``size`` and ``median``; an even size gives the mean of the two middle values.
 

@@ -7,7 +7,6 @@ weight is also believable. Trips are completed first, so the deliveries, by far
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulhouse.functions import measures
 from haulhouse.functions.measures import STANDARD_TERMS, Terms
@@ -44,17 +43,21 @@ class Operations(NamedTuple):
         return cls(*read_tables(spark, folder, *cls._fields))
 
 
-def trip_details(operations: Operations) -> DataFrame:
-    """The trips whose vehicle, driver and route all exist, with the columns of all three."""
+def trip_details(operations: Operations, per_trip: DataFrame | None = None) -> DataFrame:
+    """The trips whose vehicle, driver and route all exist, with the columns of all three.
+
+    ``per_trip``, with one row per ``trip_id``, narrows the trips to its own and adds its columns.
+    """
+    trips = operations.trips if per_trip is None else operations.trips.join(per_trip, "trip_id")
     vehicles = operations.vehicles.drop("acquisition_date", "status")
     drivers = operations.drivers.selectExpr("driver_id", "employee_code", f"{FULL_NAME} AS full_name")
-    crewed = lookup(lookup(operations.trips, vehicles, "vehicle_id"), drivers, "driver_id")
+    crewed = lookup(lookup(trips, vehicles, "vehicle_id"), drivers, "driver_id")
     return lookup(crewed, operations.routes, "route_id")
 
 
-def trip_sizes(deliveries: DataFrame) -> DataFrame:
+def trip_sizes(deliveries: DataFrame, *aggregates: str) -> DataFrame:
     """``deliveries_in_trip`` per ``trip_id``. Packages of any weight count, as all of them share the trip's cost."""
-    return deliveries.groupBy("trip_id").agg(F.expr("count(*) AS deliveries_in_trip"))
+    return deliveries.groupBy("trip_id").agg(*exprs("count(*) AS deliveries_in_trip", *aggregates))
 
 
 def with_destinations(rows: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
@@ -68,8 +71,9 @@ def extract(operations: Operations) -> DataFrame:
     return lookup(operations.deliveries, trip_details(operations), "trip_id").selectExpr(*EXTRACT.columns)
 
 
-def _with_package_measures(deliveries: DataFrame, terms: Terms) -> DataFrame:
-    return deliveries.selectExpr(
+def measured_packages(deliveries: DataFrame, terms: Terms = STANDARD_TERMS) -> DataFrame:
+    """The deliveries of believable weight, with the measures that need only the package: punctuality and revenue."""
+    return deliveries.where(terms.valid_weight).selectExpr(
         "*",
         f"{measures.DELIVERY_TIME_MINUTES} AS delivery_time_minutes",
         f"{measures.DELAY_MINUTES} AS delay_minutes",
@@ -80,49 +84,40 @@ def _with_package_measures(deliveries: DataFrame, terms: Terms) -> DataFrame:
     )
 
 
-def facts(operations: Operations, terms: Terms = STANDARD_TERMS) -> DataFrame:
-    """The facts with their trip's details and the measures that need only the package: punctuality and revenue."""
-    packages = _with_package_measures(operations.deliveries.where(terms.valid_weight), terms)
-    return lookup(packages, trip_details(operations), "trip_id")
-
-
-def trip_totals(operations: Operations, terms: Terms = STANDARD_TERMS) -> DataFrame:
-    """The details of each trip that has facts, with their number as ``deliveries`` and ``on_time_deliveries``.
-
-    For totals by vehicle, driver or route this shuffles one row per trip instead of one per package.
-    """
-    totals = (
-        operations.deliveries.where(terms.valid_weight)
-        .groupBy("trip_id")
-        .agg(*exprs("count(*) AS deliveries", f"count_if({terms.is_on_time}) AS on_time_deliveries"))
-    )
-    return trip_details(operations).join(totals, "trip_id")
-
-
 def measured_trips(operations: Operations, sizes: DataFrame, terms: Terms = STANDARD_TERMS) -> DataFrame:
     """The details of each trip in ``sizes``, with the measures that all of its packages share."""
-    return (
-        trip_details(operations)
-        .join(sizes, "trip_id")
-        .selectExpr(
-            "*",
-            f"{measures.TRIP_DURATION_HOURS} AS trip_duration_hours",
-            f"{measures.DELIVERIES_PER_HOUR} AS deliveries_per_hour",
-            f"{measures.FUEL_EFFICIENCY} AS fuel_efficiency_km_per_liter",
-            f"{terms.cost_per_delivery} AS cost_per_delivery",
-        )
+    return trip_details(operations, sizes).selectExpr(
+        "*",
+        f"{measures.TRIP_DURATION_HOURS} AS trip_duration_hours",
+        f"{measures.DELIVERIES_PER_HOUR} AS deliveries_per_hour",
+        f"{measures.FUEL_EFFICIENCY} AS fuel_efficiency_km_per_liter",
+        f"{terms.cost_per_delivery} AS cost_per_delivery",
     )
 
 
-def measure(operations: Operations, terms: Terms = STANDARD_TERMS, sizes: DataFrame | None = None) -> DataFrame:
-    """Every extracted delivery with all measures. Those of a trip are worked out once, before the join.
+def facts(operations: Operations, terms: Terms = STANDARD_TERMS) -> DataFrame:
+    """The facts with their own measures and their trip's details."""
+    return lookup(measured_packages(operations.deliveries, terms), trip_details(operations), "trip_id")
+
+
+def transform(operations: Operations, terms: Terms = STANDARD_TERMS, sizes: DataFrame | None = None) -> DataFrame:
+    """The facts with all measures. Those of a trip are worked out once, before the join.
 
     When ``operations`` holds only part of a trip's deliveries, ``sizes`` must give the ``trip_sizes`` of the whole.
+    Trips that it lacks are left out.
     """
     trips = measured_trips(operations, trip_sizes(operations.deliveries) if sizes is None else sizes, terms)
-    return _with_package_measures(lookup(operations.deliveries, trips, "trip_id"), terms)
+    return lookup(measured_packages(operations.deliveries, terms), trips, "trip_id")
 
 
-def transform(operations: Operations, terms: Terms = STANDARD_TERMS, sizes: DataFrame | None = None) -> DataFrame:
-    """The facts with all measures; see ``measure``."""
-    return measure(operations, terms, sizes).where(terms.valid_weight)
+def trip_totals(operations: Operations, terms: Terms = STANDARD_TERMS) -> DataFrame:
+    """The details of each trip that has facts, with their number as ``deliveries`` and ``on_time_deliveries``.
+
+    For totals by vehicle, driver or route this shuffles one row per trip instead of one per package.
+    """
+    totals = (
+        measured_packages(operations.deliveries, terms)
+        .groupBy("trip_id")
+        .agg(*exprs("count(*) AS deliveries", "count_if(is_on_time) AS on_time_deliveries"))
+    )
+    return trip_details(operations, totals)

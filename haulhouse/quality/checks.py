@@ -3,9 +3,11 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haulhouse.functions.sql import literal
 from haulhouse.functions.times import seconds_between
+from haulhouse.operators.frames import side_by_side
 from haulhouse.operators.joins import lookup
 
 # Each check with the condition under which a row fails it. A comparison with a missing value passes.
@@ -18,10 +20,20 @@ DELIVERY_CHECKS = {
     "deliveries_without_trip": "has_parent IS NULL",
     "missing_tracking": "is_untracked",
 }
-CHECKS = [*TRIP_CHECKS, *DELIVERY_CHECKS]
 
+_IS_UNTRACKED = "coalesce(tracking_number, '') = '' AS is_untracked"
 
-def _failures(rows: DataFrame, table: str, key: str, checks: Mapping[str, str]) -> DataFrame:
+
+def _checkable_trips(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
+    return lookup(trips, vehicles.selectExpr("vehicle_id", "capacity_kg", "true AS has_parent"), "vehicle_id", "left")
+
+
+def _checkable_packages(packages: DataFrame, trips: DataFrame) -> DataFrame:
+    return lookup(packages, trips.selectExpr("trip_id", "true AS has_parent"), "trip_id", "left")
+
+
+def failures(rows: DataFrame, table: str, key: str, checks: Mapping[str, str]) -> DataFrame:
+    """One row per check and row that meets its condition: ``check_name``, ``table_name`` and ``row_id``."""
     verdicts = ", ".join(f"{literal(name)}, {condition}" for name, condition in checks.items())
     return (
         rows.where(" OR ".join(checks.values()))
@@ -33,21 +45,32 @@ def _failures(rows: DataFrame, table: str, key: str, checks: Mapping[str, str])
 
 def offending_rows(trips: DataFrame, vehicles: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per check and row that fails it. All checks of a table share one pass over it."""
-    capacities = vehicles.selectExpr("vehicle_id", "capacity_kg", "true AS has_parent")
-    known_trips = trips.selectExpr("trip_id", "true AS has_parent")
-    packages = deliveries.selectExpr("delivery_id", "trip_id", "coalesce(tracking_number, '') = '' AS is_untracked")
-    return _failures(lookup(trips, capacities, "vehicle_id", "left"), "trips", "trip_id", TRIP_CHECKS).union(
-        _failures(lookup(packages, known_trips, "trip_id", "left"), "deliveries", "delivery_id", DELIVERY_CHECKS)
+    packages = _checkable_packages(deliveries.selectExpr("delivery_id", "trip_id", _IS_UNTRACKED), trips)
+    return failures(_checkable_trips(trips, vehicles), "trips", "trip_id", TRIP_CHECKS).union(
+        failures(packages, "deliveries", "delivery_id", DELIVERY_CHECKS)
     )
 
 
-def check_report(offending: DataFrame) -> DataFrame:
-    """One row per check, passed or not, with the verdict on all of them."""
-    counts = offending.selectExpr(
-        "count(*) = 0 AS all_passed", *(f"count_if(check_name = {literal(name)}) AS {name}" for name in CHECKS)
+def violation_counts(trips: DataFrame, vehicles: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """One row with a count for each check and ``all_passed``. Packages are counted per trip before the join."""
+    packages = deliveries.groupBy("trip_id", F.expr(_IS_UNTRACKED)).agg(F.expr("count(*) AS packages"))
+    counts = side_by_side(
+        _checkable_trips(trips, vehicles).selectExpr(
+            *(f"count_if({fails}) AS {name}" for name, fails in TRIP_CHECKS.items())
+        ),
+        _checkable_packages(packages, trips).selectExpr(
+            *(f"coalesce(sum(IF({fails}, packages, 0)), 0) AS {name}" for name, fails in DELIVERY_CHECKS.items())
+        ),
     )
-    return counts.unpivot("all_passed", CHECKS, "check_name", "violations").selectExpr(
-        "check_name", "violations", "violations = 0 AS passed", "all_passed"
+    return counts.selectExpr("*", f"{' + '.join(counts.columns)} = 0 AS all_passed")
+
+
+def check_report(trips: DataFrame, vehicles: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """One row per check, passed or not, with the verdict on all of them."""
+    return (
+        violation_counts(trips, vehicles, deliveries)
+        .unpivot("all_passed", None, "check_name", "violations")
+        .selectExpr("check_name", "violations", "violations = 0 AS passed", "all_passed")
     )
 
 

@@ -193,3 +193,45 @@ SELECT delivery_id, tracking_number, min(delivery_id) OVER (PARTITION BY trackin
           'copy', 'reused') AS kind
 FROM deliveries WHERE trim(tracking_number, ' ') != '' QUALIFY delivery_id > first_delivery_id
 """
+
+HISTORY_FAULTS_SQL = """
+WITH versions AS (
+    SELECT * EXCLUDE (valid_from, valid_to), coalesce(valid_from, '-infinity') AS s, coalesce(valid_to, 'infinity') AS e
+    FROM (SELECT 'vehicle' AS member, vehicle_id AS member_id, vehicle_key AS k, is_current, valid_from, valid_to
+          FROM prior_dim_vehicle
+          UNION ALL SELECT 'driver', driver_id, driver_key, is_current, valid_from, valid_to FROM prior_dim_driver)
+),
+compared AS (
+    SELECT a.*, bool_or(b.k != a.k AND b.s < a.e AND a.s < b.e) AS has_overlap,
+           bool_or(b.s < a.s) AND NOT bool_or(b.s < a.s AND b.e >= a.s) AS follows_gap
+    FROM versions a LEFT JOIN versions b ON b.member = a.member AND b.member_id = a.member_id AND a.s < a.e AND b.s < b.e
+    GROUP BY ALL
+)
+SELECT member, member_id, count(*) AS versions, count(*) FILTER (is_current) AS current_versions,
+       count(*) FILTER (e <= s) AS empty_versions, count(*) FILTER (has_overlap) AS overlapping_versions,
+       count(DISTINCT s) FILTER (follows_gap) AS gaps
+FROM compared GROUP BY 1, 2 HAVING current_versions != 1 OR empty_versions + overlapping_versions + gaps > 0
+"""
+
+STATUS_CONFLICTS_SQL = """
+SELECT unnest(list_filter([
+           CASE WHEN delivery_status = 'delivered' THEN if(delivered_datetime IS NULL, 'delivered_without_time', NULL)
+                WHEN delivery_status IN ('pending', 'failed', 'cancelled')
+                    THEN if(delivered_datetime IS NULL, NULL, 'time_without_delivery')
+                ELSE 'unknown_status' END,
+           CASE delivery_status || '/' || status WHEN 'pending/completed' THEN 'pending_on_completed_trip'
+                WHEN 'delivered/cancelled' THEN 'delivered_on_cancelled_trip' END
+       ], lambda name: name IS NOT NULL)) AS check_name, 'deliveries' AS table_name, delivery_id AS row_id
+FROM deliveries LEFT JOIN trips USING (trip_id)
+"""
+
+DOUBTFUL_SERVICES_SQL = """
+SELECT 'entered_twice' AS check_name, 'maintenance' AS table_name, maintenance_id AS row_id FROM maintenance
+QUALIFY maintenance_id > min(maintenance_id) OVER (PARTITION BY vehicle_id, maintenance_date, maintenance_type,
+                                                   description, cost, next_maintenance_date, performed_by)
+UNION ALL SELECT 'cost_not_positive', 'maintenance', maintenance_id FROM maintenance WHERE cost <= 0
+UNION ALL SELECT 'excessive_cost', 'maintenance', maintenance_id FROM maintenance WHERE cost > 0
+QUALIFY (cost * 100)::BIGINT > 5 * median((cost * 100)::BIGINT) OVER (PARTITION BY lower(maintenance_type))
+UNION ALL SELECT 'due_before_service', 'maintenance', maintenance_id FROM maintenance
+WHERE next_maintenance_date < maintenance_date
+"""

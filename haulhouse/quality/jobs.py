@@ -5,8 +5,9 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.defaults import AS_OF
+from haulhouse.operators.frames import union_all
 from haulhouse.plans.deliveries import Operations
-from haulhouse.quality import checks, constraints, profile, reconciliation, star_audit
+from haulhouse.quality import checks, constraints, plausibility, profile, reconciliation, star_audit
 from haulhouse.sources.files import read_operational_tables, read_table, read_tables
 from haulhouse.sources.scratch import checkpointed, output_folder
 from haulhouse.warehouse.jobs import batch_load, open_warehouse
@@ -19,7 +20,7 @@ def dq_offending_rows(spark: SparkSession, source: str) -> DataFrame:
 
 def dq_report(spark: SparkSession, source: str) -> DataFrame:
     """The violations of each of the five quality checks, and whether all passed."""
-    return checks.check_report(dq_offending_rows(spark, source))
+    return checks.check_report(*read_tables(spark, source, "trips", "vehicles", "deliveries"))
 
 
 def dq_impossible_deliveries(spark: SparkSession, source: str) -> DataFrame:
@@ -44,6 +45,26 @@ def dq_star_keys(spark: SparkSession, source: str, output: str | None = None, ru
     return star_audit.key_audit(load.warehouse, load.operations, load.batch_id)
 
 
+def dq_dimension_history(spark: SparkSession, source: str) -> DataFrame:
+    """Vehicles and drivers whose stored versions have gaps, overlaps, or other than one current row."""
+    return union_all(
+        star_audit.history_faults(read_table(spark, source, f"prior_dim_{member}"), f"{member}_id").selectExpr(
+            f"'{member}' AS member", "*"
+        )
+        for member in ("vehicle", "driver")
+    )
+
+
+def dq_status_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """Deliveries whose status is unknown, or at odds with their delivered time or their trip's status."""
+    return plausibility.status_conflicts(*read_tables(spark, source, "deliveries", "trips"))
+
+
+def dq_doubtful_services(spark: SparkSession, source: str, cost_factor: int = 5) -> DataFrame:
+    """Services entered twice, or with a cost or due date that cannot be right."""
+    return plausibility.doubtful_services(read_table(spark, source, "maintenance"), cost_factor)
+
+
 def load_source_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the rows that keep the declared constraints, set the others aside with a reason, and count both."""
     store = constraints.ConstrainedStore(spark, output_folder(spark, output))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions.sql import exprs, literal
 from haulhouse.functions.times import time_text
-from haulhouse.operators.frames import constant_rows, union_all
-from haulhouse.quality.checks import offending_rows
+from haulhouse.operators.frames import constant_rows, side_by_side, union_all
+from haulhouse.quality.checks import violation_counts
 from haulhouse.schemas import LOCAL_TIME, OPERATIONAL_TABLES
 from haulhouse.sources.filesystem import FileSystem
 
@@ -41,16 +41,9 @@ def deliveries_per_trip(deliveries: DataFrame) -> DataFrame:
 def dataset_summary(tables: Tables, run_time: datetime, *more: DataFrame) -> DataFrame:
     """One row with the size of each table and the verdict of the checks, beside any ``more`` one-row results."""
     counts = row_counts(tables)
-    offending = offending_rows(tables["trips"], tables["vehicles"], tables["deliveries"])
-    parts = union_all(
-        [
-            counts.selectExpr(f"{' + '.join(counts.columns)} AS total_records", "*"),
-            *more,
-            offending.selectExpr("count(*) = 0 AS validations_passed"),
-        ]
-    )
-    return parts.selectExpr(
-        f"{literal(run_time)} AS generation_date", *(f"max({column}) AS {column}" for column in parts.columns)
+    violations = violation_counts(tables["trips"], tables["vehicles"], tables["deliveries"])
+    return side_by_side(counts, *more, violations.selectExpr("all_passed AS validations_passed")).selectExpr(
+        f"{literal(run_time)} AS generation_date", f"{' + '.join(counts.columns)} AS total_records", "*"
     )
 
 

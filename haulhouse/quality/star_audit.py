@@ -1,38 +1,100 @@
 """Audits of the stored star."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from haulhouse.operators.joins import lookup
+from haulhouse.functions.sql import exprs, literal
+from haulhouse.operators.frames import constant_rows, union_all
+from haulhouse.operators.intervals import merge_intervals
 from haulhouse.plans.deliveries import Operations
 from haulhouse.warehouse.star import Warehouse
 
+_MINUTE = "hour * 60 + minute"
+
+# For each key of a fact: its dimension, what identifies a member there, and the same value in the source row.
+_PACKAGE_LINKS = {
+    "date_key": ("dim_date", "unix_date(full_date)", "unix_date(date(scheduled_datetime))"),
+    "scheduled_time_key": ("dim_time", _MINUTE, "hour(scheduled_datetime) * 60 + minute(scheduled_datetime)"),
+    "delivered_time_key": ("dim_time", _MINUTE, "hour(delivered_datetime) * 60 + minute(delivered_datetime)"),
+    "customer_key": ("dim_customer", "customer_name", "customer_name"),
+}
+_TRIP_LINKS = {
+    "route_key": ("dim_route", "route_id", "route_id"),
+    "vehicle_key": ("dim_vehicle", "IF(is_current, vehicle_id, NULL)", "vehicle_id"),
+    "driver_key": ("dim_driver", "IF(is_current, driver_id, NULL)", "driver_id"),
+}
+_LINKS = _PACKAGE_LINKS | _TRIP_LINKS
+
+
+def _claims(rows: DataFrame, links: dict[str, tuple[str, str, str]]) -> DataFrame:
+    """For each key of each row, the member that the key should stand for."""
+    cells = ", ".join(f"{literal(key)}, bigint({key}), string({own})" for key, (_, _, own) in links.items())
+    return rows.selectExpr(f"stack({len(links)}, {cells}) AS (key_column, key, member)", "facts")
+
 
 def key_audit(warehouse: Warehouse, operations: Operations, batch_id: int) -> DataFrame:
     """Per dimension key of a batch's facts: how many lead to the delivery's own member, and how many do not.
 
-    A stand-in key is also the key of a real member, so its mere presence in the dimension proves nothing. Each key
-    is followed to its row, and that row is compared with the source delivery.
+    A stand-in key is also the key of a real member, so its mere presence in the dimension proves nothing. The
+    dimension must have that key for the very member that the source delivery names.
     """
-    # For each key: its dimension, what identifies a member there, and the same value in the source.
-    links = {
-        "date_key": (warehouse.dim_date, "full_date", "date(scheduled_datetime)"),
-        "scheduled_time_key": (warehouse.dim_time, "hour * 60 + minute", _minute_of_day("scheduled_datetime")),
-        "delivered_time_key": (warehouse.dim_time, "hour * 60 + minute", _minute_of_day("delivered_datetime")),
-        "route_key": (warehouse.dim_route, "route_id", "route_id"),
-        "customer_key": (warehouse.dim_customer, "customer_name", "customer_name"),
-        "vehicle_key": (warehouse.dim_vehicle, "IF(is_current, vehicle_id, NULL)", "vehicle_id"),
-        "driver_key": (warehouse.dim_driver, "IF(is_current, driver_id, NULL)", "driver_id"),
-    }
-    stored = warehouse.facts.read_batch(batch_id).selectExpr("delivery_id", *links)
-    audited = lookup(stored.join(operations.deliveries, "delivery_id", "left"), operations.trips, "trip_id", "left")
-    for key, (dimension, member, own) in links.items():
-        members = dimension.read().selectExpr(f"{dimension.schema.key} AS {key}", f"{member} AS member")
-        audited = lookup(audited, members, key, "left").selectExpr("* EXCEPT (member)", f"member = {own} AS own_{key}")
-    counts = audited.selectExpr("count(*) AS facts", *(f"count_if(own_{key}) AS {key}" for key in links))
-    return counts.unpivot("facts", list(links), "key_column", "resolved_rows").selectExpr(
-        "key_column", "resolved_rows", "facts - resolved_rows AS fallback_rows"
+    stored = warehouse.facts.read_batch(batch_id)
+    packages = stored.selectExpr("delivery_id", *_PACKAGE_LINKS, "1L AS facts")
+    trips = stored.groupBy("trip_id", *_TRIP_LINKS).agg(F.expr("count(*) AS facts"))
+    members = (
+        warehouse.tables[dimension]
+        .read()
+        .selectExpr(
+            f"{literal(key)} AS key_column",
+            f"bigint({warehouse.tables[dimension].schema.key}) AS key",
+            f"string({member}) AS member",
+            "member IS NOT NULL AS is_stored",
+        )
+        for key, (dimension, member, _) in _LINKS.items()
+    )
+    parts = [
+        _claims(packages.join(operations.deliveries, "delivery_id", "left"), _PACKAGE_LINKS),
+        _claims(trips.join(operations.trips, "trip_id", "left"), _TRIP_LINKS),
+        constant_rows(warehouse.spark, ["key_column"], zip(_LINKS)),
+        *members,
+    ]
+    return (
+        union_all(parts)
+        .groupBy("key_column", "key", "member")
+        .agg(*exprs("coalesce(sum(facts), 0) AS facts", "any(is_stored) AS resolves"))
+        .groupBy("key_column")
+        .agg(*exprs("sum(IF(resolves, facts, 0)) AS resolved_rows", "sum(IF(resolves, 0, facts)) AS fallback_rows"))
     )
 
 
-def _minute_of_day(time: str) -> str:
-    return f"hour({time}) * 60 + minute({time})"
+def history_faults(history: DataFrame, member_id: str) -> DataFrame:
+    """The members of a type-2 dimension whose versions are not one unbroken chain with one current version.
+
+    A gap is a stretch without a version between two that have one, and an empty version ends no later than it starts.
+    """
+    spans = history.selectExpr(
+        f"{member_id} AS member_id",
+        "is_current",
+        "coalesce(valid_from, DATE'0001-01-01') AS starts_at",
+        "coalesce(valid_to, DATE'9999-12-31') AS ends_at",
+        "1 AS parts",
+    )
+    counted = spans.groupBy("member_id").agg(
+        *exprs(
+            "count(*) AS versions",
+            "count_if(is_current) AS current_versions",
+            "count_if(ends_at <= starts_at) AS empty_versions",
+        )
+    )
+    # Merged spans are disjoint, so a member has at most one per calendar day.
+    chained = (
+        merge_intervals(spans.where("starts_at < ends_at"), "member_id")
+        .selectExpr("*", "starts_at > lag(ends_at) OVER (PARTITION BY member_id ORDER BY starts_at) AS follows_gap")
+        .groupBy("member_id")
+        .agg(*exprs("sum(IF(parts > 1, parts, 0)) AS overlapping_versions", "count_if(follows_gap) AS gaps"))
+    )
+    return (
+        counted.join(chained, "member_id", "left")
+        .fillna(0)
+        .where("current_versions != 1 OR empty_versions + overlapping_versions + gaps > 0")
+    )

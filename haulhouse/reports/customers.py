@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from haulhouse.functions.numbers import ratio, total
 from haulhouse.functions.sql import exprs, literal
 from haulhouse.functions.text import folded_name, place_of
+from haulhouse.functions.times import month_key
 from haulhouse.operators.graphs import connected_components
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.ordering import running_totals
@@ -24,6 +25,23 @@ def revenue_concentration(facts: DataFrame) -> DataFrame:
     return ranked.selectExpr("* EXCEPT (revenue_so_far)", f"{share} AS cumulative_share")
 
 
+def retention(facts: DataFrame) -> DataFrame:
+    """Of the customers first served in each month, how many were served again some months later."""
+    # A customer's window holds one row per calendar month, and a cohort's one per later month.
+    active_months = facts.selectExpr("customer_name", "trunc(date(scheduled_datetime), 'MM') AS month").dropna().distinct()
+    return (
+        active_months.selectExpr("month", "min(month) OVER (PARTITION BY customer_name) AS first_month")
+        .groupBy("first_month", "month")
+        .agg(F.expr("count(*) AS customers"))
+        .selectExpr(
+            f"{month_key('first_month')} AS cohort_month_key",
+            "int(months_between(month, first_month)) AS months_later",
+            "customers",
+            "customers / max(customers) OVER (PARTITION BY first_month) AS retained_share",
+        )
+    )
+
+
 def name_variants(deliveries: DataFrame) -> DataFrame:
     """Spellings that differ only in case, accents, spacing or Unicode form, each with the most used one."""
     spellings = checkpointed(

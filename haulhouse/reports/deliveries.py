@@ -11,8 +11,10 @@ from haulhouse.functions.sql import exprs, literal
 from haulhouse.functions.times import iso_weekday, month_key, within_days
 from haulhouse.operators.frames import union_all
 from haulhouse.operators.intervals import daily_open_totals
-from haulhouse.plans.deliveries import with_destinations
+from haulhouse.operators.joins import lookup
+from haulhouse.plans.deliveries import Operations, measured_packages, trip_details, with_destinations
 from haulhouse.sources.scratch import checkpointed
+from haulhouse.warehouse.calendar import seconds_of_the_day
 
 # Fifty-two weeks, so that a day is compared with the same weekday.
 DAYS_TO_YEAR_BEFORE = 364
@@ -61,6 +63,27 @@ def schedule_profile(deliveries: DataFrame, terms: Terms = STANDARD_TERMS) -> Da
     )
 
 
+def shift_performance(facts: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Volume, punctuality and revenue by the kind of day and the time dimension's labels of the scheduled time."""
+    labels = ["shift", "time_of_day", "is_business_hour"]
+    by_minute = (
+        facts.where("scheduled_datetime IS NOT NULL")
+        .groupBy(*exprs("date(scheduled_datetime) AS day", "scheduled_time_key AS time_key"))
+        .agg(*exprs("count(*) AS facts", "count_if(is_on_time) AS on_time", "sum(revenue_per_delivery) AS earned"))
+    )
+    days_off = holidays.selectExpr("holiday_date AS day", "'holiday' AS day_off").distinct()
+    return (
+        lookup(by_minute, seconds_of_the_day(facts.sparkSession).where("second = 0"), "time_key")
+        .join(days_off, "day", "left")
+        .groupBy(F.expr("coalesce(day_off, IF(weekday(day) >= 5, 'weekend', 'weekday')) AS day_kind"), *labels)
+        .agg(
+            *exprs(
+                "sum(facts) AS deliveries", "sum(on_time) / sum(facts) AS on_time_share", f"{total('earned')} AS revenue"
+            )
+        )
+    )
+
+
 def daily_trend(facts: DataFrame) -> DataFrame:
     """Every day from the first to the last scheduled one, with its trailing week and the year before.
 
@@ -103,30 +126,42 @@ def daily_trend(facts: DataFrame) -> DataFrame:
     )
 
 
-def kpi_cube(facts: DataFrame) -> DataFrame:
+def kpi_cube(operations: Operations, terms: Terms = STANDARD_TERMS) -> DataFrame:
     """The facts by scheduled month, destination and vehicle type, with every subtotal; null marks a total.
 
-    A cube with two distinct counts would copy every fact 24 times. Instead, a trip has one destination and one
-    vehicle type, so trips add up once each is counted in its first month only. Just the customers need a distinct
-    count, and they are reduced to one row per cell before the cube.
+    A cube with two distinct counts would shuffle every fact 24 times. Instead, a trip has one destination and one
+    vehicle type, so trips add up once each is counted in its first month only. Customers are reduced to one row per
+    cell that they appear in, and each customer's few rows are brought together to be spread over the subtotals.
     """
     cell = ["month_key", "destination_city", "vehicle_type"]
-    dated = facts.withColumn("month_key", F.expr(month_key("scheduled_datetime")))
-    sums = exprs("sum(facts) AS facts", "sum(late) AS late", "sum(earned) AS earned")
-    additive = (
-        dated.groupBy("trip_id", *cell)
+    trips = trip_details(operations).select("trip_id", "destination_city", "vehicle_type")
+    packages = measured_packages(operations.deliveries, terms).withColumn(
+        "month_key", F.expr(month_key("scheduled_datetime"))
+    )
+    trip_months = (
+        packages.groupBy("trip_id", "month_key")
         .agg(*exprs("count(*) AS facts", "count_if(NOT is_on_time) AS late", "sum(revenue_per_delivery) AS earned"))
         .selectExpr("*", "month_key = min(month_key) OVER (PARTITION BY trip_id) AS is_first_month")
+    )
+    sums = exprs("sum(facts) AS facts", "sum(late) AS late", "sum(earned) AS earned")
+    additive = (
+        lookup(trip_months, trips, "trip_id")
         .groupBy(*cell)
         .agg(*sums, *exprs("count(*) AS trips_seen", "count_if(is_first_month) AS trips_begun"))
         .cube(*cell)
         .agg(*sums, F.expr("IF(grouping(month_key) = 1, sum(trips_begun), sum(trips_seen)) AS trips"))
     )
+    subtotal = (f"IF(getbit(subset, {bit}) = 1, {column}, NULL) AS {column}" for bit, column in enumerate(cell))
     customers = (
-        dated.select("customer_name", *cell)
+        lookup(packages, trips, "trip_id")
+        .select("customer_name", *cell)
         .distinct()
-        .cube(*cell)
-        .agg(F.expr("count(DISTINCT customer_name) AS customers"))
+        .repartition("customer_name")
+        .selectExpr("*", f"explode(sequence(0, {2 ** len(cell) - 1})) AS subset")
+        .selectExpr("customer_name", *subtotal)
+        .distinct()
+        .groupBy(*cell)
+        .agg(F.expr("count(*) AS customers"))
     )
     return (
         union_all([additive, customers])

@@ -292,3 +292,58 @@ labelled(customer_name, household_name) USING KEY (customer_name) AS (
 )
 SELECT *, count(*) OVER (PARTITION BY household_name) AS household_size FROM labelled
 """
+
+SERVICES_DUE_SQL = """
+WITH last_service AS (
+    FROM maintenance WHERE maintenance_date <= DATE '2026-01-01'
+    QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY maintenance_date DESC, maintenance_id DESC) = 1
+)
+SELECT vehicle_id, license_plate, maintenance_date, maintenance_id, maintenance_type, next_maintenance_date,
+       (next_maintenance_date - DATE '2026-01-01')::INT AS days_left
+FROM vehicles JOIN last_service USING (vehicle_id) WHERE status = 'active' AND days_left <= 30
+"""
+
+DAILY_PEAKS_SQL = """
+WITH typed AS (
+    SELECT trip_id, vehicle_type, departure_datetime AS s, arrival_datetime AS e
+    FROM trips JOIN vehicles USING (vehicle_id) WHERE s < e
+),
+under_way AS (
+    SELECT a.trip_id, vehicle_type, a.s, count(*) AS n
+    FROM typed a JOIN typed b USING (vehicle_type) WHERE b.s <= a.s AND a.s < b.e GROUP BY ALL
+)
+SELECT vehicle_type, s::DATE AS full_date, count(*) AS departures, max(n) AS peak_trips FROM under_way GROUP BY 1, 2
+"""
+
+REPOSITIONING_SQL = """
+WITH moved AS (
+    SELECT lag(destination_city) OVER (PARTITION BY vehicle_id ORDER BY departure_datetime, trip_id) AS a,
+           origin_city AS b
+    FROM trips JOIN routes USING (route_id) WHERE status = 'completed' AND vehicle_id IS NOT NULL QUALIFY a != b
+)
+SELECT a AS origin_city, b AS destination_city, count(*) AS moves,
+       (count(*) * (SELECT min(distance_km) FROM city_distances WHERE [city_a, city_b] IN ([a, b], [b, a])))
+           ::DECIMAL(20,2) AS empty_km
+FROM moved GROUP BY a, b
+"""
+
+SHIFT_PERFORMANCE_SQL = f"""
+WITH {FACTS}
+SELECT CASE WHEN scheduled_datetime::DATE IN (SELECT holiday_date FROM holidays) THEN 'holiday'
+            WHEN isodow(scheduled_datetime) > 5 THEN 'weekend' ELSE 'weekday' END AS day_kind,
+       CASE WHEN h BETWEEN 6 AND 13 THEN 'Turno 1' WHEN h BETWEEN 14 AND 21 THEN 'Turno 2' ELSE 'Turno 3' END AS shift,
+       ['Madrugada', 'Mañana', 'Tarde', 'Noche'][h // 6 + 1] AS time_of_day, h BETWEEN 8 AND 18 AS is_business_hour,
+       count(*) AS deliveries, avg(is_on_time::INT) AS on_time_share,
+       sum(revenue_per_delivery)::DECIMAL(20,2) AS revenue
+FROM (SELECT *, hour(scheduled_datetime) AS h FROM facts) WHERE h IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+RETENTION_SQL = f"""
+WITH {FACTS},
+cohorts AS (SELECT customer_name, date_trunc('month', min(scheduled_datetime)) AS cohort FROM facts GROUP BY 1)
+SELECT strftime(cohort, '%Y%m')::INT AS cohort_month_key,
+       ((year(scheduled_datetime) - year(cohort)) * 12 + month(scheduled_datetime) - month(cohort))::INT AS months_later,
+       count(DISTINCT customer_name) AS customers,
+       count(DISTINCT customer_name) / (SELECT count(*) FROM cohorts WHERE cohort = c.cohort) AS retained_share
+FROM facts JOIN cohorts c USING (customer_name) WHERE scheduled_datetime IS NOT NULL GROUP BY cohort, months_later
+"""

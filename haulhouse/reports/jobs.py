@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.defaults import AS_OF, HUB
 from haulhouse.plans.deliveries import Operations, facts, trip_totals
-from haulhouse.reports import customers, deliveries, drivers, network, routes, vehicles
+from haulhouse.reports import customers, deliveries, drivers, maintenance, network, routes, vehicles
 from haulhouse.sources.files import read_table, read_tables
 
 LAST_YEAR = date(AS_OF.year - 1, 1, 1), date(AS_OF.year - 1, 12, 31)
@@ -25,17 +25,22 @@ def occupancy_distribution(spark: SparkSession, source: str) -> DataFrame:
 
 def report_maintenance_cost(spark: SparkSession, source: str) -> DataFrame:
     """Maintenance cost per vehicle and per kilometer driven."""
-    return vehicles.maintenance_cost(*read_tables(spark, source, "vehicles", "maintenance", "trips", "routes"))
+    return maintenance.cost_per_vehicle(*read_tables(spark, source, "vehicles", "maintenance", "trips", "routes"))
 
 
 def service_intervals(spark: SparkSession, source: str) -> DataFrame:
     """Trips and kilometers that each vehicle ran between one service day and the next."""
-    return vehicles.service_intervals(*read_tables(spark, source, "vehicles", "maintenance", "trips", "routes"))
+    return maintenance.service_intervals(*read_tables(spark, source, "vehicles", "maintenance", "trips", "routes"))
 
 
 def trip_compliance(spark: SparkSession, source: str) -> DataFrame:
     """Check each trip for an overdue service or an expired license on its departure day."""
-    return vehicles.trip_compliance(*read_tables(spark, source, "trips", "maintenance", "drivers"))
+    return maintenance.trip_compliance(*read_tables(spark, source, "trips", "maintenance", "drivers"))
+
+
+def report_maintenance_due(spark: SparkSession, source: str, as_of: date = AS_OF, days: int = 30) -> DataFrame:
+    """Active vehicles whose next service is overdue or due soon."""
+    return maintenance.services_due(*read_tables(spark, source, "vehicles", "maintenance"), as_of, days)
 
 
 def double_bookings(spark: SparkSession, source: str) -> DataFrame:
@@ -48,6 +53,16 @@ def vehicle_utilization(spark: SparkSession, source: str) -> DataFrame:
     return vehicles.monthly_utilization(*read_tables(spark, source, "vehicles", "trips"))
 
 
+def peak_fleet_demand(spark: SparkSession, source: str) -> DataFrame:
+    """The most trips under way at once per vehicle type and day, which is the fleet that the day needed."""
+    return vehicles.daily_peaks(*read_tables(spark, source, "vehicles", "trips"))
+
+
+def vehicle_repositioning(spark: SparkSession, source: str) -> DataFrame:
+    """The unrecorded moves between where vehicles ended one trip and began the next."""
+    return vehicles.repositioning(*read_tables(spark, source, "trips", "routes", "city_distances"))
+
+
 def report_license_expiry(spark: SparkSession, source: str, as_of: date = AS_OF, days: int = 30) -> DataFrame:
     """Active drivers whose license has expired or expires soon."""
     return drivers.expiring_licenses(read_table(spark, source, "drivers"), as_of, days)
@@ -107,6 +122,11 @@ def report_schedule_profile(spark: SparkSession, source: str) -> DataFrame:
     return deliveries.schedule_profile(read_table(spark, source, "deliveries"))
 
 
+def report_shift_performance(spark: SparkSession, source: str) -> DataFrame:
+    """Volume, punctuality and revenue by shift, part of the day and kind of day, for staffing."""
+    return deliveries.shift_performance(facts(Operations.read(spark, source)), read_table(spark, source, "holidays"))
+
+
 def daily_kpi_trend(spark: SparkSession, source: str) -> DataFrame:
     """Daily volume, punctuality and revenue with a trailing week and the year before."""
     return deliveries.daily_trend(facts(Operations.read(spark, source)))
@@ -114,7 +134,7 @@ def daily_kpi_trend(spark: SparkSession, source: str) -> DataFrame:
 
 def kpi_cube(spark: SparkSession, source: str) -> DataFrame:
     """Deliveries, customers, punctuality and revenue by month, destination and vehicle type, with all subtotals."""
-    return deliveries.kpi_cube(facts(Operations.read(spark, source)))
+    return deliveries.kpi_cube(Operations.read(spark, source))
 
 
 def daily_overdue_backlog(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
@@ -127,6 +147,11 @@ def customer_revenue_concentration(spark: SparkSession, source: str) -> DataFram
     return customers.revenue_concentration(facts(Operations.read(spark, source)))
 
 
+def customer_retention(spark: SparkSession, source: str) -> DataFrame:
+    """The share of each month's new customers who receive packages again in later months."""
+    return customers.retention(facts(Operations.read(spark, source)))
+
+
 def customer_name_variants(spark: SparkSession, source: str) -> DataFrame:
     """Spellings of one name that the dimension stores as different customers, and the main one."""
     return customers.name_variants(read_table(spark, source, "deliveries"))

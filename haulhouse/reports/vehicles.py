@@ -1,16 +1,16 @@
-"""How the vehicles are loaded, used and kept."""
+"""How the vehicles are loaded and used."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.numbers import or_zero, percent_of_total, ratio
+from haulhouse.functions.numbers import percent_of_total, ratio
 from haulhouse.functions.sql import exprs, label_order, literal
 from haulhouse.functions.times import micros_between, midnight, month_key
-from haulhouse.operators.frames import union_all
 from haulhouse.operators.intervals import count_overlaps, merge_intervals
 from haulhouse.operators.joins import lookup
-from haulhouse.operators.temporal import History, attach_versions
-from haulhouse.plans.trips import completed, timed, with_distances
+from haulhouse.operators.ordering import consecutive_pairs, running_totals
+from haulhouse.plans.trips import completed, timed, with_listed_distances
+from haulhouse.schemas import TOTAL
 
 # The occupancy bands from low to high, with the upper limit of each in percent. The last takes all other trips,
 # those without a known load included.
@@ -50,80 +50,6 @@ def occupancy_bands(occupancy: DataFrame) -> DataFrame:
     )
 
 
-def maintenance_cost(vehicles: DataFrame, maintenance: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each vehicle's services and completed trips, totalled apart so that neither multiplies the other."""
-    serviced = maintenance.groupBy("vehicle_id").agg(*exprs("count(*) AS service_count", "sum(cost) AS cost"))
-    driven = (
-        with_distances(completed(trips), routes)
-        .groupBy("vehicle_id")
-        .agg(*exprs("count(*) AS trip_count", "sum(distance_km) AS km"))
-    )
-    return (
-        vehicles.join(serviced, "vehicle_id", "left")
-        .join(driven, "vehicle_id", "left")
-        .selectExpr(
-            "vehicle_id",
-            "vehicle_type",
-            "coalesce(service_count, 0) AS services",
-            f"{or_zero('cost')} AS total_cost",
-            "coalesce(trip_count, 0) AS completed_trips",
-            f"{or_zero('km')} AS total_km",
-            f"{ratio('total_cost', 'total_km')} AS cost_per_km",
-        )
-    )
-
-
-def service_intervals(vehicles: DataFrame, maintenance: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
-    """For each service day of a vehicle, the completed trips since the service day before.
-
-    Trips and services form one timeline with a row per vehicle and day, however busy the vehicle. Its running totals
-    work like an odometer that is read on the morning of each service day.
-    """
-    driving = with_distances(completed(trips), routes).selectExpr(
-        "vehicle_id", "date(departure_datetime) AS day", "true AS is_trip", "distance_km"
-    )
-    servicing = maintenance.selectExpr("vehicle_id", "maintenance_date AS day", "true AS is_service", "cost")
-    days = (
-        union_all([driving, servicing])
-        .groupBy("vehicle_id", "day")
-        .agg(
-            *exprs(
-                "count(is_trip) AS trips", "sum(distance_km) AS km", "any(is_service) AS serviced", "sum(cost) AS cost"
-            )
-        )
-    )
-    by_day = "PARTITION BY vehicle_id ORDER BY day"
-    before = f"OVER ({by_day} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    readings = days.selectExpr(
-        "*", f"coalesce(sum(trips) {before}, 0) AS trips_so_far", f"coalesce(sum(km) {before}, 0) AS km_so_far"
-    ).where("serviced")
-    intervals = readings.selectExpr(
-        "vehicle_id",
-        "day AS maintenance_date",
-        f"lag(day) OVER ({by_day}) AS previous_date",
-        f"{or_zero('cost')} AS cost",
-        f"trips_so_far - lag(trips_so_far, 1, 0) OVER ({by_day}) AS trips",
-        f"{or_zero(f'km_so_far - lag(km_so_far, 1, 0) OVER ({by_day})')} AS total_km",
-    )
-    return intervals.join(vehicles, "vehicle_id", "left_semi")
-
-
-def trip_compliance(trips: DataFrame, maintenance: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Whether each trip left with an overdue service or an expired license; null where that is unknown."""
-    services = History.of_events(
-        maintenance, "vehicle_id", "maintenance_date", ["maintenance_id", "maintenance_date", "next_maintenance_date"]
-    )
-    departures = trips.selectExpr("trip_id", "vehicle_id", "driver_id", "date(departure_datetime) AS departure_date")
-    serviced = attach_versions(departures, "departure_date", services)
-    return lookup(serviced, drivers, "driver_id", "left").selectExpr(
-        "trip_id",
-        "maintenance_id",
-        "datediff(departure_date, maintenance_date) AS days_since_service",
-        "departure_date > next_maintenance_date AS service_overdue",
-        "departure_date > license_expiry AS license_expired",
-    )
-
-
 def double_bookings(trips: DataFrame) -> DataFrame:
     """Trips during which their vehicle, or their driver, is also booked on others, and on how many."""
     bookings = (
@@ -169,3 +95,42 @@ def monthly_utilization(vehicles: DataFrame, trips: DataFrame) -> DataFrame:
             "busy_hours / (24 * day(last_day(month_start))) AS utilization",
         )
     )
+
+
+def daily_peaks(vehicles: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per vehicle type and departure day: the departures, and the most trips under way just after one of them.
+
+    Every departure adds one and every arrival takes one away, so the running total is back at zero between types.
+    """
+    changes = (
+        lookup(timed(trips), vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id")
+        .selectExpr("vehicle_type", "stack(2, departure_datetime, 1, arrival_datetime, -1) AS (instant, step)")
+        .groupBy("vehicle_type", "instant")
+        .agg(*exprs("sum(step) AS step", "count_if(step > 0) AS departures"))
+    )
+    return (
+        running_totals(changes, ["vehicle_type", "instant"], {"under_way": "step"})
+        .rows.where("departures > 0")
+        .groupBy("vehicle_type", F.expr("date(instant) AS full_date"))
+        .agg(*exprs("sum(departures) AS departures", "max(under_way) AS peak_trips"))
+    )
+
+
+def repositioning(trips: DataFrame, routes: DataFrame, city_distances: DataFrame) -> DataFrame:
+    """Per pair of cities, how often a vehicle ended a completed trip in one and began its next in the other.
+
+    No trip records these moves. Their distance is the listed one, and null for a pair that is not listed.
+    """
+    legs = lookup(completed(trips).where("vehicle_id IS NOT NULL"), routes, "route_id").select(
+        "vehicle_id", "departure_datetime", "trip_id", "origin_city", "destination_city"
+    )
+    moves = (
+        consecutive_pairs(legs, "vehicle_id", ["departure_datetime", "trip_id"])
+        .selectExpr("previous.destination_city AS origin_city", "origin_city AS destination_city")
+        .where("origin_city != destination_city")
+        .groupBy("origin_city", "destination_city")
+        .agg(F.expr("count(*) AS moves"))
+    )
+    return with_listed_distances(moves, city_distances).selectExpr(
+        *moves.columns, f"CAST(IF(is_listed, moves * base_km, NULL) AS {TOTAL}) AS empty_km"
+    )

@@ -68,3 +68,15 @@ SELECT *, 'kept' AS row_action FROM deliveries WHERE delivery_id NOT IN (SELECT
 UNION ALL
 SELECT {_DELIVERY_COLUMNS}, if(delivery_id IN (SELECT delivery_id FROM deliveries), 'updated', 'inserted') FROM latest
 """
+
+STATUS_TRANSITIONS_SQL = f"""
+WITH {RECORDS},
+versions AS (FROM valid QUALIFY row_number() OVER (PARTITION BY delivery_id, updated_at ORDER BY raw_data DESC) = 1),
+steps AS (
+    SELECT *, lag(delivery_status) OVER w AS from_status, lag(updated_at) OVER w AS since
+    FROM versions WINDOW w AS (PARTITION BY delivery_id ORDER BY updated_at)
+)
+SELECT from_status, delivery_status AS to_status, count(*) AS transitions,
+       avg({seconds("since", "updated_at")} / 60) AS avg_minutes
+FROM steps WHERE since IS NOT NULL GROUP BY 1, 2
+"""

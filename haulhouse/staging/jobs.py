@@ -7,7 +7,7 @@ from haulhouse.schemas import DELIVERIES, LANDED_RECORDS, LOCAL_TIME, Table
 from haulhouse.sources.files import read_table
 from haulhouse.sources.scratch import checkpointed, output_folder
 from haulhouse.sources.tables import StoredTable
-from haulhouse.staging import landing, merge
+from haulhouse.staging import landing, merge, transitions
 from haulhouse.staging.records import IS_VALID, RECORD, REJECTED_RECORDS, latest_versions, typed_records
 
 CONFORMED_RECORDS = Table("conformed_records", **RECORD.fields, load_timestamp=LOCAL_TIME)
@@ -46,3 +46,8 @@ def upsert_staged_deliveries(spark: SparkSession, source: str, output: str | Non
     table = StoredTable(spark, folder, DELIVERIES)
     table.replace(merge.upsert_deliveries(deliveries, versions))
     return merge.with_row_actions(table.read(), deliveries, versions)
+
+
+def delivery_status_transitions(spark: SparkSession, source: str) -> DataFrame:
+    """How often packages go from one status to another, and how long they take to do so."""
+    return transitions.status_transitions(typed_records(read_table(spark, source, LANDED_RECORDS.name)))

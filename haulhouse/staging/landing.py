@@ -8,22 +8,29 @@ from haulhouse.functions.times import date_key, micros_between
 from haulhouse.schemas import LOCAL_TIME, Table
 from haulhouse.staging.records import IS_VALID, json_value, typed_records
 
-RAW_RECORDS = Table(
-    "raw_records", record="variant", malformed_text="string", outcome="string", load_timestamp=LOCAL_TIME
-)
+RAW_RECORDS = Table("raw_records", record="variant", raw_text="string", outcome="string", load_timestamp=LOCAL_TIME)
 
 
 def raw_records(landed: DataFrame) -> DataFrame:
-    """Each landed row as a variant with all its keys, or as its text if it is malformed."""
+    """Each landed row as a variant with all its keys, or as its text if it is malformed or repeats a key."""
     return typed_records(landed).selectExpr(
-        "record", "IF(outcome = 'malformed', raw_data, NULL) AS malformed_text", "outcome", "load_timestamp"
+        "IF(outcome = 'malformed', NULL, try_parse_json(raw_data)) AS record",
+        "IF(record IS NULL, raw_data, NULL) AS raw_text",
+        "outcome",
+        "load_timestamp",
     )
 
 
+def _stored_key(key: str) -> str:
+    """A key of a raw record as a variant, in whichever of the two forms the record is stored."""
+    from_text = f"from_json(IF(outcome = 'malformed', NULL, raw_text), '{key} variant').{key}"
+    return f"coalesce(variant_get(record, '$.{key}'), {from_text})"
+
+
 def arrivals_by_day(raw: DataFrame) -> DataFrame:
     """Per load date and outcome: the records, those that name a device, and the longest wait of a valid one."""
-    device_model = json_value("variant_get(record, '$.device.model')", "string")
-    updated_at = json_value("variant_get(record, '$.updated_at')", LOCAL_TIME)
+    device_model = json_value(f"variant_get({_stored_key('device')}, '$.model')", "string")
+    updated_at = json_value(_stored_key("updated_at"), LOCAL_TIME)
     longest_wait = f"max(IF({IS_VALID}, {micros_between(updated_at, 'load_timestamp')}, NULL))"
     return raw.groupBy(F.expr(f"{date_key('load_timestamp')} AS load_date_key"), "outcome").agg(
         *exprs(

@@ -17,6 +17,9 @@ REJECTED_RECORDS = Table("rejected_records", raw_data="string", load_timestamp=L
 IS_VALID = "outcome = 'valid'"
 
 _TIME_FORMAT = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error'
+)"""
 
 
 def json_value(value: str, column_type: str) -> str:
@@ -39,27 +42,31 @@ def _column(key: str, field: Field) -> str:
     return value if field.default is None else f"IF(keys.{key} IS NULL, {literal(field.default)}, {value})"
 
 
-def _once(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Add a costly column through a generator, which the optimizer does not copy into each filter on it."""
-    return rows.selectExpr("*", f"explode(array({value})) AS {name}")
+def _with_keys(landed: DataFrame) -> DataFrame:
+    """Add ``keys``: the known keys' values as variants, or null unless the text is exactly one JSON object.
+
+    Spark's parser ignores whatever follows the first value. So the text is parsed as the first element of an array,
+    and counts only if the second is the checksum that was put right behind it.
+    """
+    checksum = "xxhash64(raw_data)"
+    sealed = f"""concat('{{"items": [', raw_data, ', {{"checksum": ', {checksum}, '}}]}}')"""
+    item = ", ".join(f"{key}: variant" for key in (*RECORD.columns, "checksum"))
+    parsed = f"from_json({sealed}, 'items array<struct<{item}>>, error string', {_STRICT_JSON})"
+    is_whole = f"parsed.error IS NULL AND try_cast(get(parsed.items, 1).checksum AS bigint) = {checksum}"
+    # Passing the result through a generator keeps the optimizer from parsing again for every filter on it.
+    return landed.selectExpr("*", f"explode(array({parsed})) AS parsed").selectExpr(
+        *landed.columns, f"IF({is_whole}, get(parsed.items, 0), NULL) AS keys"
+    )
 
 
 def typed_records(landed: DataFrame) -> DataFrame:
-    """Landed rows with the whole ``record`` as a variant, its typed columns and an ``outcome``.
+    """Landed rows with their record's typed columns and an ``outcome``. Works on batches and on streams.
 
-    The outcome is the first that applies of 'malformed' (not exactly one JSON object with distinct keys), 'no_id',
-    'no_time' and 'valid'. Works on batches and on streams.
+    The outcome is the first that applies of 'malformed', 'no_id', 'no_time' and 'valid'. Of a repeated key, the
+    last value counts.
     """
-    # Spark's parser ignores whatever follows the first value. So the text is parsed inside an array, and counts
-    # only if the next element is the checksum that was put right behind it.
-    checksum = "string(xxhash64(raw_data))"
-    sealed = _once(landed, f"try_parse_json(concat('[', raw_data, ',', {checksum}, ']'))", "sealed")
-    is_whole = f"try_variant_get(sealed, '$[1]', 'string') = {checksum}"
-    known_keys = f"struct<{', '.join(f'{key}: variant' for key in RECORD.columns)}>"
-    opened = _once(sealed, f"IF({is_whole}, try_variant_get(sealed, '$[0]', '{known_keys}'), NULL)", "keys")
-    return opened.selectExpr(
+    return _with_keys(landed).selectExpr(
         *landed.columns,
-        "IF(keys IS NULL, NULL, variant_get(sealed, '$[0]')) AS record",
         *(f"{_column(key, field)} AS {key}" for key, field in RECORD.fields.items()),
         """CASE WHEN keys IS NULL THEN 'malformed'
                 WHEN delivery_id IS NULL THEN 'no_id'

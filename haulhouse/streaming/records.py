@@ -44,7 +44,7 @@ def ingest(landed: DataFrame, folder: str, every: str | None = None) -> LiveTabl
             seen = ingested.read().where(id_ranges(valid, "delivery_id"))
             ingested.append(valid.distinct().join(seen, "text_digest", "left_anti"), batch_id)
 
-    return follow(typed_records(landed).drop("record"), ingested, step, every)
+    return follow(typed_records(landed), ingested, step, every)
 
 
 def track_state(landed: DataFrame, folder: str, every: str | None = None) -> LiveTable:

@@ -21,7 +21,7 @@ from haulhouse.sources.scratch import output_folder
 from haulhouse.sources.tables import StoredTable
 from haulhouse.staging.records import latest_versions, typed_records
 from haulhouse.warehouse import attributes, calendar, history, keys, ledger, members, views
-from haulhouse.warehouse.load import BatchLoad, batch_summary, stored_measures
+from haulhouse.warehouse.load import BatchLoad, batch_summary, packages_as_stored, trips_as_stored
 from haulhouse.warehouse.star import DIM_DATE, DIM_ROUTE, Warehouse, batch_of
 
 # Batch id, first day and last day of each load. Ranges may overlap, and a load may be listed again.
@@ -121,14 +121,15 @@ def _batch_inventory(warehouse: Warehouse, batch_ids: Sequence[int]) -> DataFram
 
 def daily_performance_summary(spark: SparkSession, source: str, run_date: date = AS_OF) -> DataFrame:
     """The summary that a full load would store, worked out without writing anything."""
-    return batch_summary(stored_measures(transform(Operations.read(spark, source))), batch_of(run_date), run_date)
+    as_stored = packages_as_stored(trips_as_stored(transform(Operations.read(spark, source))))
+    return batch_summary(as_stored, batch_of(run_date), run_date)
 
 
 def sales_view(spark: SparkSession, source: str, output: str | None = None, run_date: date = AS_OF) -> DataFrame:
     """Load the day's batch if it is missing, and serve revenue per delivery with government customers hidden."""
     warehouse = open_warehouse(spark, source, output)
     batch_load(warehouse, source, run_date).store_facts()
-    return views.publish_sales_view(warehouse)
+    return views.publish_sales_view(warehouse, batch_of(run_date))
 
 
 def operations_view(spark: SparkSession, source: str, output: str | None = None, run_date: date = AS_OF) -> DataFrame:
@@ -141,7 +142,7 @@ def operations_view(spark: SparkSession, source: str, output: str | None = None,
         lambda: history.store_snapshot(warehouse.dim_driver, history.driver_snapshot(drivers), run_date),
     )
     batch_load(warehouse, source, run_date).store_facts()
-    return views.publish_operations_view(warehouse)
+    return views.publish_operations_view(warehouse, batch_of(run_date))
 
 
 def dim_date(spark: SparkSession, source: str, output: str | None = None, fiscal_start_month: int = 1) -> DataFrame:

@@ -83,10 +83,9 @@ def restate(ledger: KeyedTable, operations: Operations, versions: DataFrame, ter
     touched = checkpointed(left_behind.select("trip_id").union(versions.select("trip_id")).dropna().distinct())
     near = id_ranges(touched, "trip_id")
     changed = upsert_deliveries(operations.deliveries.where(near), versions)
-    part = operations._replace(
-        deliveries=lookup(changed, touched, "trip_id", "left_semi"), trips=operations.trips.where(near)
-    )
-    return ledger.exchange(ledger.read(where=near, among=touched), transform(part, terms))
+    part = operations._replace(deliveries=changed, trips=operations.trips.where(near))
+    restated = transform(part, terms, trip_sizes(changed).join(touched, "trip_id"))
+    return ledger.exchange(ledger.read(where=near, among=touched), restated)
 
 
 def load_by_departure_day(

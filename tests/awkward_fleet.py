@@ -106,7 +106,7 @@ def awkward_tables(seed=7):
             "arrival_datetime": sometimes(departure + pick(DURATIONS)),
             "fuel_consumed_liters": pick(AMOUNTS),
             "total_weight_kg": pick(AMOUNTS),
-            "status": pick([None, "", "Completed", "a/b=ñ%", *["completed"] * 12]),
+            "status": pick([None, "", "Completed", "cancelled", "a/b=ñ%", *["completed"] * 12]),
         }
         for number in ids(240)
     ]

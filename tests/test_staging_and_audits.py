@@ -53,7 +53,14 @@ def test_the_landing_table_keeps_unknown_keys_and_malformed_text(spark, tmp_path
     source = write_source(tmp_path, staging_daily_load=landed(record(', "notes": [{"gate": 4}]'), '{"deliv'))
     stage_raw_records(spark, source, output)
     stored = StoredTable(spark, output, RAW_RECORDS).read()
-    assert rows(stored, "variant_get(record, '$.notes[0].gate', 'int')", "malformed_text") == [(None, '{"deliv'), (4, None)]
+    assert rows(stored, "variant_get(record, '$.notes[0].gate', 'int')", "raw_text") == [(None, '{"deliv'), (4, None)]
+
+
+def test_a_repeated_key_does_not_spoil_a_record(spark, tmp_path):
+    text = record(', "trip_id": 1, "trip_id": 2, "device": {"model": "X"}')
+    source = write_source(tmp_path, staging_daily_load=[{"raw_data": text, "load_timestamp": "2025-01-01 00:00:09.9"}])
+    assert rows(write_conformed(spark, source), "trip_id") == [(2,)]
+    assert rows(stage_raw_records(spark, source)) == [(20250101, "valid", 1, 1, 9)]
 
 
 def test_merging_again_changes_neither_the_result_nor_the_input(spark, awkward, output):
