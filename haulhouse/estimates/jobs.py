@@ -1,8 +1,10 @@
 """Entry points for the estimates."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulhouse.estimates import sketches
+from haulhouse.operators.frames import union_all
 from haulhouse.sources.files import read_table, read_tables
 from haulhouse.sources.scratch import output_folder
 from haulhouse.sources.tables import StoredTable
@@ -15,23 +17,31 @@ PROFILED_MEASURES = {
 
 
 def approx_customer_reach(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store a sketch of the customers of each city and month, and estimate distinct customers from the sketches."""
+    """Estimate distinct customers per destination city and month, per city, and in all.
+
+    One small sketch per city and month is stored in ``output``. The totals come from merging the stored sketches, as
+    can those for any other choice of months and cities, without reading the deliveries again.
+    """
     table = StoredTable(spark, output_folder(spark, output), sketches.REACH_SKETCHES)
     table.replace(sketches.reach_sketches(*read_tables(spark, source, "deliveries", "trips", "routes")))
     return sketches.reach_totals(table.read())
 
 
 def approx_delay_percentiles(spark: SparkSession, source: str) -> DataFrame:
-    """The estimated median and tail lateness of deliveries on each route."""
+    """The estimated median, 90th and 99th percentile of lateness on each route, which a mean would hide."""
     return sketches.lateness_percentiles(*read_tables(spark, source, "deliveries", "trips", "routes"))
 
 
 def approx_heavy_customers(spark: SparkSession, source: str, share: float = 0.005) -> DataFrame:
-    """The accounts that hold at least a given share of all deliveries, with estimated counts."""
+    """The accounts that hold at least a given share of all deliveries, with estimated counts, in one pass."""
     return sketches.heavy_customers(read_table(spark, source, "deliveries"), share)
 
 
 def approx_table_profile(spark: SparkSession, source: str) -> DataFrame:
-    """A cheap profile of the large tables' measures: estimated distinct values and quartiles."""
-    tables = {name: read_table(spark, source, name) for name in PROFILED_MEASURES}
-    return sketches.measure_profiles(tables, PROFILED_MEASURES)
+    """A cheap profile of the large tables' measures after a load: estimated distinct values and quartiles."""
+
+    def profiles(name: str) -> DataFrame:
+        found = sketches.measure_profiles(read_table(spark, source, name), PROFILED_MEASURES[name])
+        return found.select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(map(profiles, PROFILED_MEASURES))

@@ -1,14 +1,13 @@
 """Distinct counts, quantiles and frequent values without shuffling the values themselves."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from haulhouse.functions.measures import LATENESS
-from haulhouse.functions.sql import exprs, literal
+from haulhouse.functions.measures import lateness_minutes
 from haulhouse.functions.times import month_key
-from haulhouse.operators.frames import union_all
 from haulhouse.plans.deliveries import with_destinations
 from haulhouse.schemas import Table
 
@@ -23,28 +22,34 @@ REACH_SKETCHES = Table(
 )
 
 
-def _distinct_sketch(value: str) -> str:
-    """The value is hashed first, since the sketch takes no decimals and would skip the empty string."""
-    return f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {DISTINCT_PRECISION})"
+def _hashed(column: str) -> Column:
+    """A value as a distinct-count sketch takes it: the sketch refuses decimals and would skip the empty string."""
+    return F.when(F.isnotnull(column), F.xxhash64(column))
+
+
+def _percentiles(column: str, percents: Sequence[int], suffix: str = "") -> list[Column]:
+    """Aggregates named ``p<percent><suffix>`` that share one sketch."""
+    estimates = F.percentile_approx(column, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    return [estimates[index].alias(f"p{percent}{suffix}") for index, percent in enumerate(percents)]
 
 
 def reach_sketches(deliveries: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Per destination city and scheduled month, the deliveries and a sketch of their customers."""
     # An eight-byte hash goes through the join in place of the name.
-    slim = deliveries.selectExpr(
-        "trip_id", f"{month_key('scheduled_datetime')} AS month_key", "xxhash64(customer_name) AS customer"
+    packages = deliveries.select(
+        "trip_id", month_key("scheduled_datetime").alias("month_key"), _hashed("customer_name").alias("customer")
     )
     return (
-        with_destinations(slim, trips, routes)
+        with_destinations(packages, trips, routes)
         .groupBy("destination_city", "month_key")
-        .agg(*exprs("count(*) AS deliveries", f"{_distinct_sketch('customer')} AS customers"))
+        .agg(F.count("*").alias("deliveries"), F.hll_sketch_agg("customer", DISTINCT_PRECISION).alias("customers"))
     )
 
 
 def reach_totals(sketches: DataFrame) -> DataFrame:
     """Estimated customers per city and month, per city, and over any selection of sketches; null marks a total."""
     return sketches.rollup("destination_city", "month_key").agg(
-        *exprs("sum(deliveries) AS deliveries", "hll_sketch_estimate(hll_union_agg(customers)) AS customers")
+        F.sum("deliveries").alias("deliveries"), F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers")
     )
 
 
@@ -53,12 +58,10 @@ def lateness_percentiles(
 ) -> DataFrame:
     """Per route, the deliveries with both times and percentiles of their signed lateness in minutes."""
     timed = deliveries.dropna(subset=["scheduled_datetime", "delivered_datetime"])
-    fractions = ", ".join(str(percent / 100) for percent in percents)
-    percentiles = f"percentile_approx(lateness, array({fractions}), {QUANTILE_ACCURACY})"
     return (
-        with_destinations(timed.selectExpr("trip_id", f"{LATENESS} AS lateness"), trips, routes)
+        with_destinations(timed.select("trip_id", lateness_minutes().alias("lateness")), trips, routes)
         .groupBy("route_id")
-        .agg(*exprs("count(*) AS deliveries", *(f"{percentiles}[{n}] AS p{p}_minutes" for n, p in enumerate(percents))))
+        .agg(F.count("*").alias("deliveries"), *_percentiles("lateness", percents, "_minutes"))
     )
 
 
@@ -69,30 +72,25 @@ def heavy_customers(deliveries: DataFrame, share: float) -> DataFrame:
     of the share, and names are reported from nine tenths of the share.
     """
     candidates, counters = ceil(1.25 / share), ceil(40 / share)
-    sketch = deliveries.selectExpr(
-        f"approx_top_k(customer_name, {candidates}, {counters}) AS frequent", "count(*) AS total_deliveries"
-    )
-    return sketch.selectExpr("inline(frequent) AS (customer_name, estimated_deliveries)", "total_deliveries").where(
-        f"estimated_deliveries >= {literal(0.9 * share)} * total_deliveries"
+    most_frequent = F.call_function("approx_top_k", "customer_name", F.lit(candidates), F.lit(counters))
+    return (
+        deliveries.agg(most_frequent.alias("most_frequent"), F.count("*").alias("total_deliveries"))
+        .select(F.inline("most_frequent").alias("customer_name", "estimated_deliveries"), "total_deliveries")
+        .where(F.col("estimated_deliveries") >= F.col("total_deliveries") * (0.9 * share))
     )
 
 
-def measure_profiles(tables: Mapping[str, DataFrame], measures: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per measure column: exact counts, and estimated distinct values and quartiles, in one scan of each table."""
-
-    def profile(column: str) -> str:
-        quartiles = f"percentile_approx({column}, array(0.25, 0.5, 0.75), {QUANTILE_ACCURACY})"
-        return f"""struct(
-            {literal(column)} AS column_name,
-            count({column}) AS value_count,
-            count(*) - count({column}) AS null_count,
-            hll_sketch_estimate({_distinct_sketch(column)}) AS distinct_values,
-            {quartiles}[0] AS p25, {quartiles}[1] AS p50, {quartiles}[2] AS p75
-        )"""
-
-    return union_all(
-        tables[name]
-        .selectExpr(f"array({', '.join(map(profile, columns))}) AS profiles")
-        .selectExpr(f"{literal(name)} AS table_name", "inline(profiles)")
-        for name, columns in measures.items()
-    )
+def measure_profiles(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per measure column: exact counts, and estimated distinct values and quartiles, all in one scan."""
+
+    def profile(column: str) -> Column:
+        distinct_values = F.hll_sketch_estimate(F.hll_sketch_agg(_hashed(column), DISTINCT_PRECISION))
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.count(column).alias("value_count"),
+            F.count_if(F.isnull(column)).alias("null_count"),
+            distinct_values.alias("distinct_values"),
+            *_percentiles(column, (25, 50, 75)),
+        )
+
+    return rows.agg(F.array(*map(profile, measures)).alias("profiles")).select(F.inline("profiles"))

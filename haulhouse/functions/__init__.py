@@ -1,5 +1 @@
-"""Scalar and aggregate formulas.
-
-Unless a function says otherwise it takes and returns Spark SQL expression text, so a formula can be used in
-``selectExpr``, ``where``, ``F.expr`` and ``spark.sql`` alike.
-"""
+"""Column expressions: the business measures, and the arithmetic on numbers, times and text that they rest on."""

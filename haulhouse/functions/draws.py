@@ -1,54 +1,55 @@
 """Random draws that are the same on any cluster.
 
-``rand(seed)`` changes with the partitioning and so with every retry on different executors. These draws hash the
-seed, the purpose of the draw and the row's identity instead.
+``rand(seed)`` depends on how rows fall into partitions, so its values can change when a lost task is run again.
+These draws hash the seed, the purpose of the draw and the identity of the row instead.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
 
-from haulhouse.functions.sql import array_of, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from haulhouse.functions.columns import ColumnOrName, as_column, item_at
+
+# The bits of a hash that a double holds exactly, with room for adding one half.
+_FRACTION_BITS = 52
 
 
-@dataclass(frozen=True)
 class Draws:
-    """Draws for the rows that the comma-separated columns in ``identity`` tell apart.
+    """Draws for the rows that the ``identity`` columns tell apart. Draws with different tags are independent."""
+
+    def __init__(self, seed: int, *identity: ColumnOrName) -> None:
+        self._seed = seed
+        self._identity = [as_column(column) for column in identity]
 
-    Draws with different tags are independent.
-    """
+    def unit(self, tag: str) -> Column:
+        """A double strictly between 0 and 1."""
+        return (F.shiftrightunsigned(self._hash(tag), 64 - _FRACTION_BITS) + 0.5) / 2**_FRACTION_BITS
 
-    seed: int
-    identity: str
+    def uniform(self, tag: str, low: float, high: float) -> Column:
+        """A double between ``low`` and ``high``."""
+        return self.unit(tag) * (high - low) + low
 
-    def unit(self, tag: str) -> str:
-        """Uniform strictly between 0 and 1."""
-        bits = f"shiftrightunsigned(xxhash64(xxhash64({self.seed}L, {literal(tag)}), {self.identity}), 12)"
-        return f"(({bits} + 0.5D) / {2**52}D)"
+    def exponential(self, tag: str) -> Column:
+        """A positive double with mean 1."""
+        return -F.ln(self.unit(tag))
 
-    def uniform(self, tag: str, low: float, high: float) -> str:
-        return f"({low}D + {self.unit(tag)} * ({high}D - {low}D))"
+    def chance(self, tag: str, probability: float) -> Column:
+        """True with the given probability."""
+        return self.unit(tag) < probability
 
-    def integer(self, tag: str, low: int | str, high: int | str) -> str:
+    def integer(self, tag: str, low: int | Column, high: int | Column) -> Column:
         """A bigint from ``low`` to ``high``, both included."""
-        return f"({low} + floor({self.unit(tag)} * (({high}) - ({low}) + 1)))"
+        return F.pmod(self._hash(tag), F.lit(high - low + 1)) + low
 
-    def exponential(self, tag: str) -> str:
-        return f"(-ln({self.unit(tag)}))"
+    def choice(self, tag: str, values: Sequence[object]) -> Column:
+        """One of the values, all equally likely."""
+        return item_at(values, F.pmod(self._hash(tag), len(values)))
 
-    def chance(self, tag: str, probability: float) -> str:
-        return f"({self.unit(tag)} < {probability}D)"
+    def weighted_choice(self, tag: str, weights: Mapping[object, int]) -> Column:
+        """One of the keys, in proportion to its weight, which is a small whole number."""
+        return self.choice(tag, [value for value, weight in weights.items() for _ in range(weight)])
 
-    def choice(self, tag: str, values: Sequence[object]) -> str:
-        """One of the values, all equally likely."""
-        return f"{array_of(values)}[int({self.integer(tag, 0, len(values) - 1)})]"
-
-    def weighted_choice(self, tag: str, weights: Mapping[object, float]) -> str:
-        """One of the keys, in proportion to its weight."""
-        point = self.uniform(tag, 0, sum(weights.values()))
-        *values, last = weights
-        branches = "".join(
-            f"WHEN {point} < {limit} THEN {literal(value)} "
-            for value, limit in zip(values, accumulate(weights.values()))
-        )
-        return f"CASE {branches}ELSE {literal(last)} END" if values else literal(last)
+    def _hash(self, tag: str) -> Column:
+        # The inner hash is a constant, so it is computed once per query and not per row.
+        return F.xxhash64(F.xxhash64(F.lit(f"{self._seed}:{tag}")), *self._identity)

@@ -1,30 +1,23 @@
-"""The business measures of a delivery and its trip, written over the operational tables' column names."""
+"""The business measures of a delivery and its trip, written over the operational tables' column names.
+
+Loads, reports, streams and models all take their definitions from here, so they agree on every number.
+"""
 
 from dataclasses import dataclass
+from datetime import timedelta
 from decimal import Decimal
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from haulhouse.functions.numbers import round_even
 from haulhouse.functions.times import hours_between, minutes_between
 from haulhouse.schemas import AMOUNT
 
-# Signed minutes from the scheduled to the real time of delivery: lateness, not travel time.
-LATENESS = minutes_between("scheduled_datetime", "delivered_datetime")
-DELIVERY_TIME_MINUTES = round_even(LATENESS)
-
-# Early and undelivered packages have no delay, so they count as on time.
-DELAY_MINUTES = f"greatest({DELIVERY_TIME_MINUTES}, 0D)"
-
-TRIP_HOURS = hours_between("departure_datetime", "arrival_datetime")
-TRIP_DURATION_HOURS = f"IF({round_even(TRIP_HOURS)} > 0, {round_even(TRIP_HOURS)}, NULL)"
-
-# Both rates are 0 where they are undefined.
-DELIVERIES_PER_HOUR = f"coalesce({round_even(f'deliveries_in_trip / {TRIP_DURATION_HOURS}')}, 0D)"
-FUEL_EFFICIENCY = f"coalesce({round_even('try_divide(double(distance_km), double(fuel_consumed_liters))')}, 0D)"
-
 
 @dataclass(frozen=True)
 class Terms:
-    """The company's prices and service limits, with the formulas that depend on them."""
+    """The company's prices and service limits."""
 
     base_fee: int | Decimal = 20_000
     fee_per_kg: int | Decimal = 500
@@ -32,30 +25,73 @@ class Terms:
     tolerance_minutes: int = 30
     weight_limit_kg: int = 10_000
 
-    @property
-    def valid_weight(self) -> str:
-        """Whether a package's weight is believable. Null for an unweighed package."""
-        return f"(package_weight_kg > 0 AND package_weight_kg < {self.weight_limit_kg})"
 
-    @property
-    def is_on_time(self) -> str:
-        return f"({DELAY_MINUTES} <= {self.tolerance_minutes})"
+STANDARD_TERMS = Terms()
 
-    @property
-    def revenue(self) -> str:
-        """What a package earns, whatever its status."""
-        return f"try_cast({self.base_fee} + package_weight_kg * {self.fee_per_kg} AS {AMOUNT})"
 
-    @property
-    def trip_cost(self) -> str:
-        """A trip's exact fuel and toll cost; what is unknown counts 0."""
-        return f"(coalesce(fuel_consumed_liters, 0) * {self.fuel_price} + coalesce(toll_cost, 0))"
+def has_valid_weight(terms: Terms = STANDARD_TERMS) -> Column:
+    """Whether a package weighs more than nothing and less than the limit. Null if it was not weighed."""
+    weight = F.col("package_weight_kg")
+    return (weight > 0) & (weight < terms.weight_limit_kg)
 
-    @property
-    def cost_per_delivery(self) -> str:
-        """A package's equal share of its trip's cost, worked out in doubles."""
-        cost = f"coalesce(double(fuel_consumed_liters), 0D) * {self.fuel_price} + coalesce(double(toll_cost), 0D)"
-        return round_even(f"({cost}) / deliveries_in_trip")
 
+def lateness_minutes() -> Column:
+    """Signed, unrounded minutes from the scheduled to the real time of delivery; null if either is missing."""
+    return minutes_between("scheduled_datetime", "delivered_datetime")
 
-STANDARD_TERMS = Terms()
+
+def delivery_time_minutes() -> Column:
+    """The lateness to two decimals. Despite its name, this is not a travel time."""
+    return round_even(lateness_minutes())
+
+
+def delay_minutes() -> Column:
+    """The lateness to two decimals, or 0 for a package that is early or not delivered yet."""
+    return F.greatest(delivery_time_minutes(), F.lit(0.0))
+
+
+def is_on_time(terms: Terms = STANDARD_TERMS) -> Column:
+    """Whether the delay is within the tolerance. An undelivered package has no delay, so it counts as on time."""
+    return delay_minutes() <= terms.tolerance_minutes
+
+
+def deadline(terms: Terms = STANDARD_TERMS) -> Column:
+    """The moment at which a package's tolerance runs out."""
+    return F.col("scheduled_datetime") + timedelta(minutes=terms.tolerance_minutes)
+
+
+def revenue_per_delivery(terms: Terms = STANDARD_TERMS) -> Column:
+    """What a package earns, whatever its status, as an exact decimal."""
+    return (F.col("package_weight_kg") * terms.fee_per_kg + terms.base_fee).try_cast(AMOUNT)
+
+
+def trip_hours() -> Column:
+    """Signed, unrounded hours from departure to arrival."""
+    return hours_between("departure_datetime", "arrival_datetime")
+
+
+def trip_duration_hours() -> Column:
+    """A trip's hours to two decimals; null unless the rounded value is positive."""
+    hours = round_even(trip_hours())
+    return F.when(hours > 0, hours)
+
+
+def deliveries_per_hour() -> Column:
+    """``deliveries_in_trip`` over the trip's rounded duration; 0 where that is undefined."""
+    return F.zeroifnull(round_even(F.col("deliveries_in_trip") / trip_duration_hours()))
+
+
+def fuel_efficiency() -> Column:
+    """The route's kilometers per liter that the trip burned; 0 where that is undefined."""
+    return F.zeroifnull(round_even(F.try_divide(F.col("distance_km").cast("double"), "fuel_consumed_liters")))
+
+
+def trip_cost(terms: Terms = STANDARD_TERMS) -> Column:
+    """A trip's fuel and toll cost as an exact decimal. An unknown amount counts 0."""
+    return F.zeroifnull("fuel_consumed_liters") * terms.fuel_price + F.zeroifnull("toll_cost")
+
+
+def cost_per_delivery(terms: Terms = STANDARD_TERMS) -> Column:
+    """A package's equal share of its trip's cost, computed in doubles from ``deliveries_in_trip``."""
+    cost = F.zeroifnull("fuel_consumed_liters").cast("double") * terms.fuel_price + F.zeroifnull("toll_cost")
+    return round_even(cost / F.col("deliveries_in_trip"))

@@ -1,48 +1,72 @@
-"""Rounding and totals. Measures round half to even in doubles; stored values round half away from zero."""
+"""Rounding, division and totals.
 
-from haulhouse.schemas import TOTAL
+Measures are computed in doubles and round half to even. Values that are stored or reported as integers or decimals
+round half away from zero, as SQL does.
+"""
 
+from decimal import Decimal
 
-def round_even(value: str) -> str:
-    """A double rounded half to even at two decimals. Adding zero clears a negative zero."""
-    return f"(rint(({value}) * 100) / 100 + 0D)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from haulhouse.functions.columns import ColumnOrName, as_column
+from haulhouse.schemas import RATE, TOTAL
 
-def round_whole(value: str) -> str:
+HUNDREDTH = Decimal("0.01")
+
+
+def round_even(value: Column) -> Column:
+    """A double rounded half to even at two decimals.
+
+    This rounds the scaled double, as NumPy does. ``bround`` rounds the decimal text of the value instead and gives
+    another result on some ties. Adding zero clears a negative zero.
+    """
+    return F.rint(value * 100) / 100 + 0.0
+
+
+def round_to_int(value: ColumnOrName) -> Column:
     """A double with two decimals rounded half away from zero; null if it does not fit an int."""
-    return f"try_cast({value} + signum({value}) * 0.5D AS int)"
+    value = as_column(value)
+    return (value + F.signum(value) * 0.5).try_cast("int")
+
+
+def quotient(dividend: ColumnOrName, divisor: object) -> Column:
+    """Exact integer division of numbers or intervals, truncated toward zero. The divisor may be a constant."""
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
-def rounded_ratio(numerator: str, denominator: str) -> str:
-    """A quotient rounded half away from zero to two decimals; null for a zero denominator.
+def rounded_ratio(numerator: Column, denominator: Column) -> Column:
+    """A ratio rounded half away from zero to two decimals; null for a zero denominator.
 
-    It is worked out by integer division, because decimal division would round once before the final rounding.
+    It uses integer division, because decimal division would already round once before the final rounding.
     """
-    scaled = f"(CAST({numerator} AS decimal(30,2)) * 200)"
-    half = f"IF({numerator} < 0, -({denominator}), {denominator})"
-    return f"((({scaled} + {half}) div nullif(2 * ({denominator}), 0)) * 0.01)"
+    half = F.when(numerator < 0, -denominator).otherwise(denominator)
+    hundredths = quotient(numerator.cast("decimal(30,2)") * 200 + half, denominator * 2)
+    return F.when(denominator != 0, hundredths * HUNDREDTH)
 
 
-def percent_of_total(part: str, whole: str) -> str:
+def percent_of_total(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """A share in percent, to two decimals."""
-    return f"CAST({rounded_ratio(f'100 * ({part})', whole)} AS decimal(5,2))"
+    return rounded_ratio(as_column(part) * 100, as_column(whole)).cast(RATE)
 
 
-def or_zero(amount: str) -> str:
-    """An amount in the type of totals, with 0 for null."""
-    return f"CAST(coalesce({amount}, 0) AS {TOTAL})"
+def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+    """An unrounded ratio as a double; null unless the denominator is positive."""
+    denominator = as_column(denominator).cast("double")
+    return F.when(denominator > 0, as_column(numerator) / denominator)
 
 
-def total(amount: str) -> str:
-    """The exact sum of an amount, 0 if there is nothing to add."""
-    return or_zero(f"sum({amount})")
+def as_total(amount: ColumnOrName) -> Column:
+    """An amount in the decimal type of totals, with 0 for null."""
+    return F.zeroifnull(amount).cast(TOTAL)
 
 
-def ratio(numerator: str, denominator: str) -> str:
-    """An unrounded quotient, null unless the denominator is positive."""
-    return f"IF({denominator} > 0, double({numerator}) / double({denominator}), NULL)"
+def total(amount: ColumnOrName) -> Column:
+    """Aggregate: the exact sum of an amount, 0 if there is nothing to add."""
+    return as_total(F.sum(amount))
 
 
-def clipped(value: str, low: float, high: float) -> str:
-    """A value as a double kept within limits; null stays null."""
-    return f"IF({value} IS NULL, NULL, least(greatest({value}, {low}D), {high}D))"
+def clipped(value: ColumnOrName, low: float, high: float) -> Column:
+    """A value kept within two limits, as a double. Null stays null."""
+    value = as_column(value).cast("double")
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -1,20 +1,41 @@
-"""Names and addresses."""
+"""Names, addresses and codes."""
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FULL_NAME = "concat(first_name, ' ', last_name)"
+from haulhouse.functions.columns import ColumnOrName, as_column
 
 
-def place_of(address: str) -> str:
-    """An address without its lines of notes, trimmed and in lower case."""
-    return f"lower(trim(substring_index({address}, '\\n', 1)))"
+def full_name() -> Column:
+    """A driver's first and last name as they are stored, with one space between them."""
+    return F.concat("first_name", F.lit(" "), "last_name")
 
 
-def folded_name(column: str) -> Column:
-    """A name without accents, capitals or extra spacing, as a column.
+def is_blank(text: ColumnOrName) -> Column:
+    """Whether a text is empty or only spaces."""
+    return F.trim(text) == ""
+
+
+def is_null_or_empty(text: ColumnOrName) -> Column:
+    """Whether a text is missing. A text of spaces counts as present."""
+    return F.coalesce(text, F.lit("")) == ""
+
+
+def first_line(text: ColumnOrName) -> Column:
+    """A text up to its first line feed, without the spaces around it."""
+    return F.trim(F.substring_index(text, "\n", 1))
+
+
+def numbered_code(prefix: str, number: ColumnOrName, digits: int) -> Column:
+    """A prefix and a positive number that is padded with zeros but, unlike with ``lpad`` alone, never cut."""
+    text = as_column(number).cast("string")
+    return F.concat(F.lit(prefix), F.lpad(text, F.greatest(F.length(text), F.lit(digits)), "0"))
+
+
+def folded_name(name: ColumnOrName) -> Column:
+    """A name without accents, capitals or extra spacing.
 
     Spark has no Unicode normalization, so that one step is an Arrow kernel.
     """
@@ -23,5 +44,5 @@ def folded_name(column: str) -> Column:
     def decompose(names: pa.Array) -> pa.Array:
         return pc.utf8_normalize(names, form="NFD")
 
-    unaccented = F.regexp_replace(decompose(column), r"\p{M}+", "")
+    unaccented = F.regexp_replace(decompose(name), r"\p{M}+", "")
     return F.trim(F.regexp_replace(F.lower(unaccented), r"[ \t\r\n]+", " "))

@@ -1,77 +1,116 @@
-"""Arithmetic on local times. Nothing here depends on the session's time zone."""
+"""Arithmetic on local times (``timestamp_ntz``) and the integer keys derived from them.
 
-from datetime import date, timedelta
+Several built-ins, such as ``timestamp_diff``, ``date_trunc`` and ``date_format``, first convert a local time to the
+session's time zone, which shifts it on the nights when clocks change. Nothing here depends on that zone.
+"""
 
-from haulhouse.functions.sql import literal
+from datetime import date, datetime, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def micros_between(start: str, end: str) -> str:
+from haulhouse.functions.columns import ColumnOrName, as_column
+from haulhouse.functions.numbers import quotient
+from haulhouse.schemas import LOCAL_TIME
+
+MICROSECOND = timedelta(microseconds=1)
+
+
+def local_time(value: date | datetime | None) -> Column:
+    """A constant local time. A date stands for its midnight."""
+    return F.lit(value and value.isoformat()).cast(LOCAL_TIME)
+
+
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Signed whole microseconds."""
-    return f"((({end}) - ({start})) div INTERVAL '0.000001' SECOND)"
+    return quotient(as_column(end) - as_column(start), MICROSECOND)
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Signed seconds, fractions included."""
-    return f"({micros_between(start, end)} / 1e6)"
+    return micros_between(start, end) / 1e6
 
 
-def minutes_between(start: str, end: str) -> str:
+def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Signed, unrounded minutes."""
-    return f"({seconds_between(start, end)} / 60)"
+    return seconds_between(start, end) / 60
 
 
-def hours_between(start: str, end: str) -> str:
+def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Signed, unrounded hours."""
-    return f"({seconds_between(start, end)} / 3600)"
+    return seconds_between(start, end) / 3600
+
 
+def whole_days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Complete periods of 24 hours, where ``datediff`` would count calendar days."""
+    return quotient(as_column(end) - as_column(start), timedelta(days=1))
 
-def completed_months(start: str, end: str) -> str:
-    """Whole months between two dates: 0 if the start is later, null if it is unknown."""
-    months = f"(year({end}) - year({start})) * 12 + month({end}) - month({start}) - int(day({end}) < day({start}))"
-    return f"IF({start} > {end}, 0, {months})"
 
+def completed_months(start: ColumnOrName, end: date) -> Column:
+    """Whole months from a date to a fixed day: 0 if the date is later, null if it is unknown."""
+    calendar_months = (end.year - F.year(start)) * 12 + end.month - F.month(start)
+    months = calendar_months - (F.dayofmonth(start) > end.day).cast("int")
+    return F.when(months < 0, 0).otherwise(months)
 
-def midnight(time: str) -> str:
-    """The start of the day of a date or time."""
-    return f"CAST(date({time}) AS timestamp_ntz)"
 
+def day_start(time: ColumnOrName) -> Column:
+    """The midnight that begins the day of a date or time."""
+    return F.to_date(time).cast(LOCAL_TIME)
 
-def hour_start(time: str) -> str:
+
+def hour_start(time: ColumnOrName) -> Column:
     """The start of the clock hour."""
-    return f"({midnight(time)} + make_dt_interval(0, hour({time})))"
+    return day_start(time) + F.make_dt_interval(hours=F.hour(time))
+
+
+def month_start(time: ColumnOrName) -> Column:
+    """The first day of the month, as a date."""
+    return F.trunc(F.to_date(time), "month")
 
 
-def within_days(time: str, first_day: date | None, last_day: date | None) -> str:
-    """A filter on a time's date that reaches the Parquet scan. Both days count; None leaves a side open."""
-    bounds = [f"{time} IS NOT NULL"]
+def within_days(time: ColumnOrName, first_day: date | None, last_day: date | None) -> Column:
+    """Whether a time falls in a range of days, both ends included. None leaves that end open.
+
+    The column is compared as it is stored, so the filter reaches the Parquet scan.
+    """
+    time = as_column(time)
+    within = time.isNotNull()
     if first_day:
-        bounds.append(f"{time} >= {midnight(literal(first_day))}")
+        within &= time >= local_time(first_day)
     if last_day:
-        bounds.append(f"{time} < {midnight(literal(last_day + timedelta(days=1)))}")
-    return f"({' AND '.join(bounds)})"
+        within &= time < local_time(last_day + timedelta(days=1))
+    return within
 
 
-def iso_weekday(time: str) -> str:
+def iso_weekday(time: ColumnOrName) -> Column:
     """Monday 1 to Sunday 7."""
-    return f"(weekday({time}) + 1)"
+    return F.weekday(time) + 1
+
+
+def is_weekend(time: ColumnOrName) -> Column:
+    """Whether the day is a Saturday or Sunday."""
+    return F.weekday(time) >= 5
 
 
-def date_key(time: str) -> str:
+def date_key(time: ColumnOrName) -> Column:
     """The date as the integer yyyymmdd, 0 if missing."""
-    return f"coalesce(year({time}) * 10000 + month({time}) * 100 + day({time}), 0)"
+    day = F.to_date(time)
+    return F.zeroifnull(F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day))
 
 
-def month_key(time: str) -> str:
+def month_key(time: ColumnOrName) -> Column:
     """The month as the integer yyyymm, 0 if missing."""
-    return f"coalesce(year({time}) * 100 + month({time}), 0)"
+    day = F.to_date(time)
+    return F.zeroifnull(F.year(day) * 100 + F.month(day))
 
 
-def time_key(time: str) -> str:
+def time_key(time: ColumnOrName) -> Column:
     """The minute of the day as the integer hhmm00. A missing time shares 0 with midnight."""
-    return f"coalesce(hour({time}) * 10000 + minute({time}) * 100, 0)"
+    return F.zeroifnull(F.hour(time) * 10_000 + F.minute(time) * 100)
 
 
-def time_text(time: str) -> str:
-    """``yyyy-MM-dd HH:mm:ss`` with six fraction digits."""
-    fraction = f"rpad(split_part(string({time}), '.', 2), 6, '0')"
-    return f"concat(split_part(string({time}), '.', 1), '.', {fraction})"
+def time_text(time: ColumnOrName) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` followed by six fraction digits."""
+    parts = F.split(as_column(time).cast("string"), r"\.")
+    fraction = F.rpad(F.coalesce(F.get(parts, 1), F.lit("")), 6, "0")
+    return F.concat(parts[0], F.lit("."), fraction)

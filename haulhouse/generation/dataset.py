@@ -1,13 +1,17 @@
 """A whole data set: six related tables in a folder that every other job can read, checked and summarized."""
 
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from haulhouse.generation import activity, fleet
+from haulhouse.generation.deliveries import numbered_deliveries, plan_stops
+from haulhouse.generation.fleet import generate_drivers, generate_vehicles
+from haulhouse.generation.maintenance import numbered_maintenance, plan_services
+from haulhouse.generation.routes import generate_routes
+from haulhouse.generation.trips import generate_trips
 from haulhouse.operators.frames import concurrently
-from haulhouse.operators.ordering import running_totals
 from haulhouse.quality.checks import impossible_deliveries
 from haulhouse.quality.profile import dataset_summary, write_summary
 from haulhouse.schemas import DELIVERIES, DRIVERS, MAINTENANCE, ROUTES, TRIPS, VEHICLES, Table
@@ -27,37 +31,35 @@ class Sizes:
     maintenance_limit: int | None = None
 
 
-def write_dataset(city_distances: DataFrame, hub: str, sizes: Sizes, seed: int, as_of: date, folder: str) -> DataFrame:
-    """Write the tables, parents first, and their summary; return the summary. Existing tables are an error."""
+def write_tables(city_distances: DataFrame, hub: str, sizes: Sizes, seed: int, as_of: date, folder: str) -> None:
+    """Write the six tables, each built on the written tables before it. A table that exists already is an error."""
     spark = city_distances.sparkSession
 
     def write(table: Table, rows: DataFrame, limit: int | None = None) -> DataFrame:
         # Ids count from 1 in parent, then child order, so the first rows can be kept without sorting.
-        kept = rows if limit is None else rows.where(f"{table.key} <= {limit}")
+        kept = rows if limit is None else rows.where(F.col(table.key) <= limit)
         conform(kept, table).write.parquet(table_path(folder, table.name))
         return read_table(spark, folder, table.name)
 
-    def write_deliveries() -> None:
-        planned = running_totals(activity.plan_stops(trips, routes, seed), ["trip_id"], {"last_id": "stops"}).rows
-        packages = activity.generate_deliveries(planned, seed, as_of, "last_id - stops + stop_number AS delivery_id")
-        write(DELIVERIES, packages, sizes.delivery_limit)
-
-    def write_maintenance() -> None:
-        planned = running_totals(activity.plan_services(vehicles, trips), ["vehicle_id"], {"last_id": "services"}).rows
-        services = activity.generate_maintenance(planned, seed, "last_id - services + service AS maintenance_id")
-        write(MAINTENANCE, services, sizes.maintenance_limit)
-
     vehicles, drivers, routes = concurrently(
         spark,
-        lambda: write(VEHICLES, fleet.generate_vehicles(spark, sizes.vehicles, seed, as_of)),
-        lambda: write(DRIVERS, fleet.generate_drivers(spark, sizes.drivers, seed, as_of)),
-        lambda: write(ROUTES, fleet.generate_routes(city_distances, hub, seed), sizes.route_limit),
+        lambda: write(VEHICLES, generate_vehicles(spark, sizes.vehicles, seed, as_of)),
+        lambda: write(DRIVERS, generate_drivers(spark, sizes.drivers, seed, as_of)),
+        lambda: write(ROUTES, generate_routes(city_distances, hub, seed), sizes.route_limit),
     )
-    trips = write(TRIPS, activity.generate_trips(vehicles, drivers, routes, sizes.trips, seed, as_of))
-    concurrently(spark, write_deliveries, write_maintenance)
+    trips = write(TRIPS, generate_trips(vehicles, drivers, routes, sizes.trips, seed, as_of))
+    stops, services = plan_stops(trips, routes, seed), plan_services(vehicles, trips)
+    concurrently(
+        spark,
+        lambda: write(DELIVERIES, numbered_deliveries(stops, seed, as_of), sizes.delivery_limit),
+        lambda: write(MAINTENANCE, numbered_maintenance(services, seed), sizes.maintenance_limit),
+    )
+
 
-    written = read_operational_tables(spark, folder)
-    impossible = impossible_deliveries(written["deliveries"], trips).selectExpr("count(*) AS impossible_deliveries")
-    summary = checkpointed(dataset_summary(written, datetime.combine(as_of, time()), impossible))
+def check_and_summarize(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
+    """Count and check the tables as they were written, store the JSON summary, and return it as one row."""
+    tables = read_operational_tables(spark, folder)
+    impossible = impossible_deliveries(tables["deliveries"], tables["trips"])
+    summary = checkpointed(dataset_summary(tables, as_of, impossible.agg(F.count("*").alias("impossible_deliveries"))))
     write_summary(summary, folder)
     return summary

@@ -1,117 +1,96 @@
-"""Vehicles, drivers and routes."""
+"""Vehicles and drivers."""
 
 from datetime import date
+from string import ascii_uppercase
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from haulhouse.functions.columns import item_at
 from haulhouse.functions.draws import Draws
-from haulhouse.functions.sql import array_of, literal
+from haulhouse.functions.numbers import quotient
+from haulhouse.functions.text import numbered_code
 from haulhouse.generation import names
-from haulhouse.operators.joins import lookup
-from haulhouse.operators.ordering import number_rows
-from haulhouse.plans.trips import with_listed_distances
-from haulhouse.schemas import AMOUNT, DRIVERS, RATE, VEHICLES
-from haulhouse.sources.files import conform
+from haulhouse.generation.ids import row_ids, scrambled
+from haulhouse.schemas import AMOUNT
 
-ROWS_PER_TASK = 2_000_000
-YEAR = 365
 
-# Vehicle type, capacity in kg, fuel, and weight in the fleet's mix.
-VEHICLE_MIX = [
-    ("Camión Grande", 5000, "diesel", 3),
-    ("Camión Mediano", 3000, "diesel", 3),
-    ("Van", 1500, "gasolina", 3),
-    ("Motocicleta", 50, "gasolina", 1),
-]
+class VehicleModel(NamedTuple):
+    """A type of vehicle and its weight in the fleet's mix."""
 
-_PLATES = 26**3 * 900
-_LICENSES = 9 * 10**9
+    name: str
+    capacity_kg: int
+    fuel_type: str
+    weight: int
 
 
-def counting(spark: SparkSession, size: int, name: str) -> DataFrame:
-    """The ids from 1 to ``size``, in as many tasks as that size needs."""
-    tasks = max(spark.sparkContext.defaultParallelism, size // ROWS_PER_TASK)
-    return spark.range(1, size + 1, numPartitions=tasks).toDF(name)
+VEHICLE_MIX = (
+    VehicleModel("Camión Grande", 5000, "diesel", 3),
+    VehicleModel("Camión Mediano", 3000, "diesel", 3),
+    VehicleModel("Van", 1500, "gasolina", 3),
+    VehicleModel("Motocicleta", 50, "gasolina", 1),
+)
 
+ACTIVE_VEHICLE_SHARE = 0.9
+ACTIVE_DRIVER_SHARE = 0.95
 
-def zero_padded(number: str, digits: int) -> str:
-    """A number that is not negative, padded but never cut."""
-    return f"lpad({number}, greatest({digits}, length({number})), '0')"
+# A plate has three letters and a number from 100 to 999. A license has ten digits, the first not 0.
+_PLATE_NUMBERS = range(100, 1000)
+PLATES = len(ascii_uppercase) ** 3 * len(_PLATE_NUMBERS)
+LICENSE_NUMBERS = range(10**9, 10**10)
 
+_DAYS_PER_YEAR = 365
 
-def _scrambled(number: str, seed: int, space: int) -> str:
-    """A number below ``space`` that looks random, yet differs for any ``space`` consecutive inputs.
 
-    The multiplier is a prime that does not divide the space, so the mapping is one to one.
-    """
-    return f"(({number} % {space} * 982451653 + pmod(xxhash64({seed}L), {space})) % {space})"
+def _day_near(as_of: date, draws: Draws, tag: str, earliest: int, latest: int) -> Column:
+    """A day from ``earliest`` to ``latest`` days after ``as_of``; negative numbers lie before it."""
+    return F.date_add(F.lit(as_of), draws.integer(tag, earliest, latest).cast("int"))
+
+
+def _license_plate(seed: int) -> Column:
+    """A plate that no other vehicle id gets. Once all 15.8 million are used, a series number is added."""
+    plate = scrambled("vehicle_id", seed, PLATES)
+    alphabet, numbers = len(ascii_uppercase), len(_PLATE_NUMBERS)
+    letters = (item_at(ascii_uppercase, quotient(plate, numbers * alphabet**place) % alphabet) for place in range(3))
+    number = (plate % numbers + _PLATE_NUMBERS.start).cast("string")
+    series = quotient(F.col("vehicle_id") - 1, PLATES)
+    return F.concat_ws("-", F.concat(*letters, number), F.when(series > 0, series.cast("string")))
 
 
 def generate_vehicles(spark: SparkSession, size: int, seed: int, as_of: date) -> DataFrame:
-    """Vehicles acquired in the last five years. Once all 15.8 million plates are used, a series number is added."""
+    """Vehicles with unique plates, acquired in the last five years."""
     draws = Draws(seed, "vehicle_id")
-    types, capacities, fuels, weights = zip(*VEHICLE_MIX)
-    letters = ", ".join(f"char(ascii('A') + plate div {900 * 26**place} % 26)" for place in range(3))
-    series = f"IF(vehicle_id > {_PLATES}, concat('-', (vehicle_id - 1) div {_PLATES}), '')"
-    vehicles = counting(spark, size, "vehicle_id").selectExpr(
-        "*",
-        f"{draws.weighted_choice('type', dict(enumerate(weights)))} AS kind",
-        f"{_scrambled('vehicle_id', seed, _PLATES)} AS plate",
-        f"concat({letters}, 100 + plate % 900, {series}) AS license_plate",
-        f"{array_of(types)}[kind] AS vehicle_type",
-        f"{array_of(capacities)}[kind] AS capacity_kg",
-        f"{array_of(fuels)}[kind] AS fuel_type",
-        f"{literal(as_of)} - int({draws.integer('acquired', 1, 5 * YEAR)}) AS acquisition_date",
-        f"IF({draws.chance('vehicle in service', 0.9)}, 'active', 'maintenance') AS status",
+    drawn = draws.weighted_choice("type", {index: model.weight for index, model in enumerate(VEHICLE_MIX)})
+    is_active = draws.chance("vehicle in service", ACTIVE_VEHICLE_SHARE)
+    return row_ids(spark, size, "vehicle_id").withColumns(
+        {
+            "license_plate": _license_plate(seed),
+            "vehicle_type": item_at([model.name for model in VEHICLE_MIX], drawn),
+            "capacity_kg": item_at([model.capacity_kg for model in VEHICLE_MIX], drawn).cast(AMOUNT),
+            "fuel_type": item_at([model.fuel_type for model in VEHICLE_MIX], drawn),
+            "acquisition_date": _day_near(as_of, draws, "acquired", -5 * _DAYS_PER_YEAR, -1),
+            "status": F.when(is_active, "active").otherwise("maintenance"),
+        }
     )
-    return conform(vehicles, VEHICLES)
 
 
 def generate_drivers(spark: SparkSession, size: int, seed: int, as_of: date) -> DataFrame:
-    """Drivers hired in the last five years, whose unique licenses run out within three."""
-    if size > _LICENSES:
-        raise ValueError(f"there are only {_LICENSES} license numbers")
+    """Drivers hired five years to a week ago, whose unique licenses run out within three years."""
+    if size > len(LICENSE_NUMBERS):
+        raise ValueError(f"there are only {len(LICENSE_NUMBERS)} license numbers")
     draws = Draws(seed, "driver_id")
-    drivers = counting(spark, size, "driver_id").selectExpr(
-        "*",
-        f"concat('EMP', {zero_padded('driver_id', 4)}) AS employee_code",
-        f"{names.given_name(draws)} AS first_name",
-        f"{names.family_name(draws)} AS last_name",
-        f"{10**9} + {_scrambled('driver_id', seed, _LICENSES)} AS license_number",
-        f"{literal(as_of)} + int({draws.integer('expiry', 1, 3 * YEAR)}) AS license_expiry",
-        f"concat('3', {draws.integer('phone', 10**8, 10**9 - 1)}) AS phone",
-        f"{literal(as_of)} - int({draws.integer('hired', 7, 5 * YEAR)}) AS hire_date",
-        f"IF({draws.chance('driver in service', 0.95)}, 'active', 'inactive') AS status",
-    )
-    return conform(drivers, DRIVERS)
-
-
-def generate_routes(city_distances: DataFrame, hub: str, seed: int) -> DataFrame:
-    """Two routes from every listed city to every other, or three where the hub is one of them.
-
-    The network is complete by definition, so each of its links is decoded from a counter and looks up its two cities.
-    """
-    listed = city_distances.selectExpr("explode(array(city_a, city_b)) AS city").distinct()
-    cities, size = number_rows(listed, ["city"], "place", start=0)
-    others = max(size - 1, 1)
-    links = counting(city_distances.sparkSession, size * (size - 1), "link").selectExpr(
-        f"(link - 1) div {others} AS origin", f"(origin + 1 + link % {others}) % {others + 1} AS destination"
-    )
-    for end in ("origin", "destination"):
-        links = lookup(links, cities.toDF(f"{end}_city", end), end)
-    variants = with_listed_distances(links, city_distances).selectExpr(
-        "*", f"explode(sequence(1, IF({literal(hub)} IN (origin_city, destination_city), 3, 2))) AS alternative"
-    )
-    draws = Draws(seed, "route_id")
-    shortest, longest = (f"least(greatest(bigint((base_km {side} 50) * 100), 1), {10**10 - 1})" for side in "-+")
-    distance = f"IF(base_km > -50, {draws.integer('distance', shortest, longest)} * 0.01, 1)"
-    return number_rows(variants, ["origin", "destination", "alternative"], "route_id").rows.selectExpr(
-        "route_id",
-        f"concat('R', {zero_padded('route_id', 3)}) AS route_code",
-        "origin_city",
-        "destination_city",
-        "base_km",
-        f"CAST({distance} AS {AMOUNT}) AS distance_km",
-        f"try_cast(distance_km / {draws.uniform('speed', 60, 80)} AS {RATE}) AS estimated_duration_hours",
-        f"try_cast(15000 * (distance_km div 100) AS {AMOUNT}) AS toll_cost",
+    license_number = scrambled("driver_id", seed, len(LICENSE_NUMBERS)) + LICENSE_NUMBERS.start
+    is_active = draws.chance("driver in service", ACTIVE_DRIVER_SHARE)
+    return row_ids(spark, size, "driver_id").withColumns(
+        {
+            "employee_code": numbered_code("EMP", "driver_id", digits=4),
+            "first_name": names.given_name(draws),
+            "last_name": names.family_name(draws),
+            "license_number": license_number.cast("string"),
+            "license_expiry": _day_near(as_of, draws, "expiry", 1, 3 * _DAYS_PER_YEAR),
+            "phone": numbered_code("3", draws.integer("phone", 0, 10**9 - 1), digits=9),
+            "hire_date": _day_near(as_of, draws, "hired", -5 * _DAYS_PER_YEAR, -7),
+            "status": F.when(is_active, "active").otherwise("inactive"),
+        }
     )

@@ -1,74 +1,104 @@
-"""Entry points for data generation. They take their sizes, cities and parent rows from a source folder."""
+"""Entry points for data generation. They take their default sizes, cities and parent rows from a source folder."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulhouse.defaults import AS_OF, HUB, SEED
-from haulhouse.generation import activity, fleet
-from haulhouse.generation.dataset import Sizes, write_dataset
+from haulhouse.generation import dataset, deliveries, fleet, maintenance, routes, trips
+from haulhouse.generation.dataset import Sizes
 from haulhouse.quality.profile import row_counts
 from haulhouse.schemas import OPERATIONAL_TABLES
 from haulhouse.sources.files import read_table, read_tables
 from haulhouse.sources.scratch import output_folder
 
 
-def _size(spark: SparkSession, source: str, table: str, size: int | None) -> int:
+def _size_or_count(size: int | None, spark: SparkSession, source: str, table: str) -> int:
     return read_table(spark, source, table).count() if size is None else size
 
 
+def generate_dataset(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    sizes: Sizes | None = None,
+    hub: str = HUB,
+    seed: int = SEED,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Write six new related tables of any size, run the quality checks on them, and write their JSON summary.
+
+    Without ``sizes`` there are as many vehicles, drivers and trips as in the source; with them, only the source's
+    list of city distances is read. Returns one row with the written row counts and the verdict.
+    """
+    if sizes is None:
+        given = {name: read_table(spark, source, name) for name in ("vehicles", "drivers", "trips")}
+        sizes = Sizes(*row_counts(given).first())
+    folder = output_folder(spark, output)
+    dataset.write_tables(read_table(spark, source, "city_distances"), hub, sizes, seed, as_of, folder)
+    return dataset.check_and_summarize(spark, folder, as_of).select(
+        *(f"{name}_rows" for name in OPERATIONAL_TABLES), "total_records", "validations_passed", "impossible_deliveries"
+    )
+
+
 def gen_vehicles(
     spark: SparkSession, source: str, size: int | None = None, seed: int = SEED, as_of: date = AS_OF
 ) -> DataFrame:
-    """New vehicles in the set mix of types; by default as many as the source has."""
-    return fleet.generate_vehicles(spark, _size(spark, source, "vehicles", size), seed, as_of)
+    """New vehicles with unique plates in the set mix of types; by default as many as the source has."""
+    return fleet.generate_vehicles(spark, _size_or_count(size, spark, source, "vehicles"), seed, as_of)
 
 
 def gen_drivers(
     spark: SparkSession, source: str, size: int | None = None, seed: int = SEED, as_of: date = AS_OF
 ) -> DataFrame:
     """New drivers with unique codes and licenses; by default as many as the source has."""
-    return fleet.generate_drivers(spark, _size(spark, source, "drivers", size), seed, as_of)
+    return fleet.generate_drivers(spark, _size_or_count(size, spark, source, "drivers"), seed, as_of)
 
 
 def gen_routes(spark: SparkSession, source: str, hub: str = HUB, seed: int = SEED) -> DataFrame:
     """A route network between all cities of the distance list, with more routes at the hub."""
-    return fleet.generate_routes(read_table(spark, source, "city_distances"), hub, seed)
+    return routes.generate_routes(read_table(spark, source, "city_distances"), hub, seed)
 
 
 def gen_trips(
     spark: SparkSession, source: str, size: int | None = None, seed: int = SEED, as_of: date = AS_OF
 ) -> DataFrame:
-    """Two years of trips for the source's active vehicles and drivers; by default as many as it has."""
+    """Two years of trips for the source's active vehicles and drivers; by default as many as it has.
+
+    More trips leave in working hours than at night.
+    """
     parents = read_tables(spark, source, "vehicles", "drivers", "routes")
-    return activity.generate_trips(*parents, _size(spark, source, "trips", size), seed, as_of)
+    return trips.generate_trips(*parents, _size_or_count(size, spark, source, "trips"), seed, as_of)
 
 
 def gen_deliveries(spark: SparkSession, source: str, seed: int = SEED, as_of: date = AS_OF) -> DataFrame:
-    """Packages for the source's completed trips: the load split up, stops spread over the trip, and delays."""
-    planned = activity.plan_stops(*read_tables(spark, source, "trips", "routes"), seed)
-    return activity.generate_deliveries(planned, seed, as_of)
+    """Two to six packages for each completed trip of the source: its load split up, its stops timed, delays drawn."""
+    planned = deliveries.plan_stops(*read_tables(spark, source, "trips", "routes"), seed)
+    return deliveries.generate_deliveries(planned, seed, as_of).select(
+        "trip_id",
+        "stop_number",
+        "tracking_number",
+        "customer_name",
+        "delivery_address",
+        "package_weight_kg",
+        "scheduled_datetime",
+        "delivered_datetime",
+        "delivery_status",
+        "recipient_signature",
+    )
 
 
 def gen_maintenance(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
     """One service per twenty of the source's trips, spread evenly over each vehicle's time in use."""
-    return activity.generate_maintenance(activity.plan_services(*read_tables(spark, source, "vehicles", "trips")), seed)
-
-
-def generate_dataset(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    sizes: Sizes | None = None,
-    hub: str = HUB,
-    seed: int = SEED,
-    as_of: date = AS_OF,
-) -> DataFrame:
-    """Write six new related tables, check them and summarize them; by default in the source's sizes."""
-    if sizes is None:
-        given = {name: read_table(spark, source, name) for name in ("vehicles", "drivers", "trips")}
-        sizes = Sizes(*row_counts(given).first())
-    cities = read_table(spark, source, "city_distances")
-    summary = write_dataset(cities, hub, sizes, seed, as_of, output_folder(spark, output))
-    counts = [f"{name}_rows" for name in OPERATIONAL_TABLES]
-    return summary.selectExpr(*counts, "total_records", "validations_passed", "impossible_deliveries")
+    planned = maintenance.plan_services(*read_tables(spark, source, "vehicles", "trips"))
+    return maintenance.generate_maintenance(planned, seed).select(
+        "vehicle_id",
+        F.col("service_number").cast("int"),
+        "maintenance_date",
+        "maintenance_type",
+        "description",
+        "cost",
+        "next_maintenance_date",
+        "performed_by",
+    )

@@ -1,5 +1,10 @@
 """Invented names and addresses, put together from syllables."""
 
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from haulhouse.functions.draws import Draws
 
 _OPENINGS = "Al Bel Car Dor El Fer Gal Her Is Jor Lu Mar Nor Ol Pal Ros Sal Tor Val Zu".split()
@@ -8,25 +13,36 @@ _GIVEN_ENDINGS = "na no lia lio ra ro".split()
 _FAMILY_ENDINGS = "dez rrez nes les ldo zar".split()
 _STREET_KINDS = "Calle Carrera Avenida Diagonal Transversal".split()
 
+_HIGHEST_STREET_NUMBER = 199
+
 
-def _word(draws: Draws, tag: str, endings: list[str]) -> str:
-    parts = (draws.choice(f"{tag} {place}", choices) for place, choices in enumerate((_OPENINGS, _MIDDLES, endings)))
-    return f"concat({', '.join(parts)})"
+def _word(draws: Draws, tag: str, endings: Sequence[str]) -> Column:
+    return F.concat(
+        draws.choice(f"{tag} opening", _OPENINGS),
+        draws.choice(f"{tag} middle", _MIDDLES),
+        draws.choice(f"{tag} ending", endings),
+    )
 
 
-def given_name(draws: Draws) -> str:
+def given_name(draws: Draws) -> Column:
+    """A first name such as "Belmira"."""
     return _word(draws, "given name", _GIVEN_ENDINGS)
 
 
-def family_name(draws: Draws) -> str:
+def family_name(draws: Draws) -> Column:
+    """A last name such as "Torvedez"."""
     return _word(draws, "family name", _FAMILY_ENDINGS)
 
 
-def person_name(draws: Draws) -> str:
-    return f"concat({given_name(draws)}, ' ', {family_name(draws)})"
+def person_name(draws: Draws) -> Column:
+    """A first and a last name."""
+    return F.concat_ws(" ", given_name(draws), family_name(draws))
 
 
-def address(draws: Draws, city: str) -> str:
-    street, block, door = (draws.integer(part, 1, 199) for part in ("street", "block", "door"))
+def address(draws: Draws, city: str) -> Column:
+    """An address such as "Calle 12 # 34-56" that ends with the value of the column ``city``."""
+    street, block, door = (
+        draws.integer(part, 1, _HIGHEST_STREET_NUMBER).cast("string") for part in ("street", "block", "door")
+    )
     kind = draws.choice("street kind", _STREET_KINDS)
-    return f"concat({kind}, ' ', {street}, ' # ', {block}, '-', {door}, ', ', {city})"
+    return F.concat(kind, F.lit(" "), street, F.lit(" # "), block, F.lit("-"), door, F.lit(", "), city)

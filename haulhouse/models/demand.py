@@ -1,71 +1,85 @@
 """A forecast of daily packages per city.
 
 Most cities get too few packages a day to show a pattern of their own. So the whole network is forecast, as the
-usual volume of the weekday times factors for the present level, the season and holidays, and each city gets its
-share of the last year.
+usual volume of the weekday times factors for the present level, the season and holidays, and each city gets the
+share that it had in the last year.
 """
 
 from datetime import date, timedelta
+from math import sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulhouse.functions.numbers import ratio
-from haulhouse.functions.sql import literal
+from haulhouse.operators.frames import flagged
 from haulhouse.operators.joins import lookup
 from haulhouse.plans.deliveries import with_destinations
 from haulhouse.sources.scratch import checkpointed
 
+DAY = timedelta(days=1)
+WEEK = timedelta(weeks=1)
 YEAR = timedelta(weeks=52)
+
+# The present level of demand is measured over this time before the cut-off.
 LEVEL_PERIOD = timedelta(weeks=8)
 
 
 def daily_demand(deliveries: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """The ``packages`` per destination city and scheduled date that has any."""
     per_trip = (
-        deliveries.where("scheduled_datetime IS NOT NULL")
-        .groupBy("trip_id", F.expr("date(scheduled_datetime) AS full_date"))
-        .agg(F.expr("count(*) AS packages"))
+        deliveries.where(F.isnotnull("scheduled_datetime"))
+        .groupBy("trip_id", F.to_date("scheduled_datetime").alias("full_date"))
+        .count()
     )
     return (
         with_destinations(per_trip, trips, routes)
         .groupBy("destination_city", "full_date")
-        .agg(F.expr("sum(packages) AS packages"))
+        .agg(F.sum("count").alias("packages"))
     )
 
 
-def _network_forecast(history: DataFrame, holidays: DataFrame, cutoff: date, end: date) -> DataFrame:
-    """The ``network_packages`` expected on each day from the cut-off up to, but excluding, ``end``."""
-    calendar = history.selectExpr("min(full_date) AS first_day").selectExpr(
-        f"explode(sequence(first_day, {literal(end)} - 1)) AS full_date"
-    )
-    is_ordinary = f"full_date < {literal(cutoff)} AND is_holiday IS NULL"
-    days = checkpointed(
-        calendar.join(history.groupBy("full_date").agg(F.expr("sum(packages) AS packages")), "full_date", "left")
-        .join(holidays.selectExpr("holiday_date AS full_date", "true AS is_holiday").distinct(), "full_date", "left")
-        .fillna({"packages": 0})
-        .selectExpr("*", f"avg(IF({is_ordinary}, packages, NULL)) OVER (PARTITION BY weekday(full_date)) AS usual")
+def _network_days(history: DataFrame, holidays: DataFrame, cutoff: date, last_day: date) -> DataFrame:
+    """Every day up to ``last_day`` with all cities' ``packages``, null from the cut-off on, and its weekday's mean."""
+    calendar = history.agg(F.sequence(F.min("full_date"), F.lit(last_day)).alias("days"))
+    daily = history.groupBy("full_date").agg(F.sum("packages").alias("packages"))
+    days_off = flagged(holidays.withColumnRenamed("holiday_date", "full_date"), "is_holiday", "full_date").distinct()
+    # A weekday's window holds one row per calendar week.
+    usual = F.avg(F.when(~F.col("is_holiday"), F.col("packages"))).over(Window.partitionBy(F.weekday("full_date")))
+    return (
+        calendar.select(F.explode("days").alias("full_date"))
+        .join(daily, "full_date", "left")
+        .join(days_off, "full_date", "left")
+        .fillna({"is_holiday": False})
+        .withColumn("packages", F.when(F.col("full_date") < cutoff, F.zeroifnull("packages")))
+        .withColumn("usual", usual)
     )
 
-    def level(condition: str) -> str:
-        """How the volume of some days compares with the usual volume of their weekdays."""
-        return ratio(f"sum(packages) FILTER (WHERE {condition})", f"sum(usual) FILTER (WHERE {condition})")
-
-    def ordinary(first_day: date, end_day: date) -> str:
-        return f"{is_ordinary} AND full_date >= {literal(first_day)} AND full_date < {literal(end_day)}"
-
-    lately, a_year_ago, what_followed, on_holidays = days.selectExpr(
-        level(ordinary(cutoff - LEVEL_PERIOD, cutoff)),
-        level(ordinary(cutoff - LEVEL_PERIOD - YEAR, cutoff - YEAR)),
-        level(ordinary(cutoff - YEAR, end - YEAR)),
-        level(f"full_date < {literal(cutoff)} AND is_holiday"),
-    ).first()
-    # One year is thin evidence for a season, so half of its effect is believed.
-    season = (what_followed / a_year_ago) ** 0.5 if a_year_ago and what_followed else 1.0
-    holiday = f"IF(is_holiday, coalesce({literal(on_holidays)}, 1), 1)"
-    return days.where(f"full_date >= {literal(cutoff)}").selectExpr(
-        "full_date", f"coalesce(usual * {literal(lately)} * {literal(season)} * {holiday}, 0) AS network_packages"
+
+def _level(condition: Column) -> Column:
+    """Aggregate: how the volume of some days compares with the usual volume of their weekdays."""
+    return ratio(F.sum(F.when(condition, F.col("packages"))), F.sum(F.when(condition, F.col("usual"))))
+
+
+def _ordinary_days(first_day: date, last_day: date) -> Column:
+    return ~F.col("is_holiday") & F.col("full_date").between(first_day, last_day)
+
+
+def _network_forecast(history: DataFrame, holidays: DataFrame, cutoff: date, last_day: date) -> DataFrame:
+    """The ``network_packages`` expected on each day from the cut-off through ``last_day``."""
+    days = checkpointed(_network_days(history, holidays, cutoff, last_day))
+    is_past = F.col("full_date") < cutoff
+    levels = days.where(is_past).agg(
+        F.zeroifnull(_level(_ordinary_days(cutoff - LEVEL_PERIOD, cutoff - DAY))),
+        _level(_ordinary_days(cutoff - LEVEL_PERIOD - YEAR, cutoff - DAY - YEAR)),
+        _level(_ordinary_days(cutoff - YEAR, last_day - YEAR)),
+        F.coalesce(_level(F.col("is_holiday")), F.lit(1.0)),
     )
+    lately, a_year_ago, what_followed, on_holidays = levels.first()
+    # One year is thin evidence for a season, so only half of its effect is applied.
+    season = sqrt(what_followed / a_year_ago) if a_year_ago and what_followed else 1.0
+    expected = F.col("usual") * lately * season * F.when(F.col("is_holiday"), on_holidays).otherwise(1.0)
+    return days.where(~is_past).select("full_date", F.zeroifnull(expected).alias("network_packages"))
 
 
 def forecast(demand: DataFrame, holidays: DataFrame, cutoff: date, days: int) -> DataFrame:
@@ -74,26 +88,28 @@ def forecast(demand: DataFrame, holidays: DataFrame, cutoff: date, days: int) ->
     The baseline repeats the last week before the cut-off.
     """
     demand = checkpointed(demand)
-    first_day, end = literal(cutoff), cutoff + timedelta(days=days)
-    history = demand.where(f"full_date < {first_day}")
-    last_year = f"sum(packages) FILTER (WHERE full_date >= {literal(cutoff - YEAR)})"
+    last_day = cutoff + (days - 1) * DAY
+    history = demand.where(F.col("full_date") < cutoff)
+
+    last_year = F.sum(F.when(F.col("full_date") >= cutoff - YEAR, F.col("packages")))
+    baseline_date = F.date_add(F.lit(cutoff - WEEK), F.datediff("full_date", F.lit(cutoff)) % WEEK.days)
     city_days = (
         history.groupBy("destination_city")
-        .agg(F.expr(f"{last_year} AS in_city"))
-        .withColumn("in_network", history.selectExpr(last_year).scalar())
-        .selectExpr("*", f"explode(sequence({first_day}, {literal(end)} - 1)) AS full_date")
-        .withColumn("baseline_date", F.expr(f"{first_day} - 7 + datediff(full_date, {first_day}) % 7"))
+        .agg(last_year.alias("in_city"))
+        .withColumn("in_network", history.agg(last_year).scalar())
+        .withColumn("full_date", F.explode(F.sequence(F.lit(cutoff), F.lit(last_day))))
+        .withColumn("baseline_date", baseline_date)
     )
-    last_week = history.selectExpr("destination_city", "full_date AS baseline_date", "packages AS packages_before")
+    baselines = history.withColumnsRenamed({"full_date": "baseline_date", "packages": "baseline"})
     return (
-        lookup(city_days, _network_forecast(history, holidays, cutoff, end), "full_date")
+        lookup(city_days, _network_forecast(history, holidays, cutoff, last_day), "full_date")
         .join(demand, ["destination_city", "full_date"], "left")
-        .join(last_week, ["destination_city", "baseline_date"], "left")
-        .selectExpr(
+        .join(baselines, ["destination_city", "baseline_date"], "left")
+        .select(
             "destination_city",
             "full_date",
-            "coalesce(packages, 0) AS actual_deliveries",
-            "coalesce(packages_before, 0) AS baseline_deliveries",
-            f"network_packages * coalesce({ratio('in_city', 'in_network')}, 0) AS forecast_deliveries",
+            F.zeroifnull("packages").alias("actual_deliveries"),
+            F.zeroifnull("baseline").alias("baseline_deliveries"),
+            F.zeroifnull(F.col("network_packages") * ratio("in_city", "in_network")).alias("forecast_deliveries"),
         )
     )

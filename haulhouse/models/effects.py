@@ -1,7 +1,7 @@
 """A linear regression with a learned offset for each route, driver or vehicle.
 
 There are too many drivers to give each a coefficient in a model that one machine holds. So the regression covers
-the few general features, and what it leaves over is averaged per id into tables that are joined in for scoring.
+the few general features, and what it leaves unexplained is averaged per id into tables that are joined for scoring.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,68 +9,74 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.sql import exprs
 from haulhouse.operators.joins import lookup
 from haulhouse.sources.filesystem import FileSystem
-from haulhouse.sources.scratch import checkpointed, spooled
+from haulhouse.sources.scratch import checkpointed, scratch_space
 
 _HASHED_FEATURES = 512
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class EffectsModel:
-    """What to learn. The learned values live in a folder, which ``train`` fills and ``score`` reads.
+    """What to learn, and the ``folder`` that ``train`` fills and ``score`` reads.
 
-    ``features`` are SQL expressions: text is a category, and a null adds nothing. Each column in ``ids`` gets
-    offsets, in that order. They are shrunk as if every id had ``prior_rows`` further rows without any error.
+    Among the ``features``, text is a category and a null adds nothing. Each column in ``ids`` gets offsets, in that
+    order. They are shrunk as if every id had ``prior_rows`` further rows without any error.
     """
 
-    target: str
-    features: Mapping[str, str]
+    folder: str
+    target: Column
+    features: Mapping[str, Column]
     ids: Sequence[str]
-    prior_rows: int = 2
+    prior_rows: int
+
+    def train(self, rows: DataFrame) -> bool:
+        """Learn from the rows and save the result. Returns whether there were any."""
+        spark = rows.sparkSession
+        labeled = rows.withColumns({"label": self.target, **self.features}).select("label", *self.features, *self.ids)
+        with scratch_space(spark) as scratch:
+            examples, found = scratch.write(labeled, examples=F.count("*"))
+            if not found["examples"]:
+                FileSystem(spark, self.folder).make_folder(f"{self.folder}/untrained")
+                return False
+            regression = self._fit_regression(examples)
+            regression.save(f"{self.folder}/regression")
 
-    def train(self, rows: DataFrame, folder: str) -> int:
-        """Learn from the rows and save the result in a new folder. Returns the number of rows."""
-        columns = (f"{value} AS {name}" for name, value in self.features.items())
-        labelled = rows.selectExpr(f"{self.target} AS label", *columns, *self.ids)
-        with spooled(labelled, "count(*) AS rows") as (examples, found):
-            if not found.get("rows"):
-                FileSystem(rows.sparkSession, folder).make_folder(f"{folder}/untrained")
-                return 0
-            # Least squares gives the same fit on the weighted means of rows with equal features.
-            cells = examples.groupBy(*self.features).agg(*exprs("avg(label) AS label", "count(*) AS rows"))
-            learner = LinearRegression(solver="normal", regParam=1e-4, weightCol="rows", predictionCol="estimate")
-            regression = learner.fit(self._hashed(checkpointed(cells)))
-            regression.save(f"{folder}/regression")
             fitted = regression.transform(self._hashed(examples))
+            offset = F.sum(F.col("label") - F.col("estimate")) / (F.count("*") + self.prior_rows)
             for key in self.ids:
-                offset = F.expr(f"sum(label - estimate) / (count(*) + {self.prior_rows}) AS correction")
-                fitted.groupBy(key).agg(offset).write.parquet(f"{folder}/{key}_offsets")
-                fitted = self._corrected(fitted, key, folder)
-        return found["rows"]
+                fitted.groupBy(key).agg(offset.alias("offset")).write.parquet(f"{self.folder}/{key}_offsets")
+                fitted = self._with_offset(fitted, key)
+        return True
 
-    def score(self, rows: DataFrame, folder: str) -> DataFrame:
+    def score(self, rows: DataFrame) -> DataFrame:
         """Add the saved model's ``estimate``. An unknown id has no offset, and a model that saw no rows gives 0."""
-        if FileSystem(rows.sparkSession, folder).exists(f"{folder}/untrained"):
+        if FileSystem(rows.sparkSession, self.folder).exists(f"{self.folder}/untrained"):
             return rows.withColumn("estimate", F.lit(0.0))
-        described = rows.withColumns({name: F.expr(value) for name, value in self.features.items()})
-        scored = LinearRegressionModel.load(f"{folder}/regression").transform(self._hashed(described))
-        scored = scored.selectExpr(*rows.columns, "estimate")
+        regression = LinearRegressionModel.load(f"{self.folder}/regression")
+        scored = regression.transform(self._hashed(rows.withColumns(dict(self.features))))
+        scored = scored.select(*rows.columns, "estimate")
         for key in self.ids:
-            scored = self._corrected(scored, key, folder)
+            scored = self._with_offset(scored, key)
         return scored
 
+    def _fit_regression(self, examples: DataFrame) -> LinearRegressionModel:
+        """Least squares gives the same fit on the weighted means of rows with equal features, which are few."""
+        cells = examples.groupBy(*self.features).agg(F.avg("label").alias("label"), F.count("*").alias("rows"))
+        learner = LinearRegression(solver="normal", regParam=1e-4, weightCol="rows", predictionCol="estimate")
+        return learner.fit(self._hashed(checkpointed(cells)))
+
     def _hashed(self, rows: DataFrame) -> DataFrame:
         hasher = FeatureHasher(inputCols=list(self.features), outputCol="features", numFeatures=_HASHED_FEATURES)
         return hasher.transform(rows)
 
-    @staticmethod
-    def _corrected(rows: DataFrame, key: str, folder: str) -> DataFrame:
-        offsets = rows.sparkSession.read.schema(f"{key} bigint, correction double").parquet(f"{folder}/{key}_offsets")
-        return lookup(rows, offsets, key, "left").selectExpr(
-            "* EXCEPT (estimate, correction)", "estimate + coalesce(correction, 0) AS estimate"
+    def _with_offset(self, rows: DataFrame, key: str) -> DataFrame:
+        reader = rows.sparkSession.read.schema(f"{key} bigint, offset double")
+        return (
+            lookup(rows, reader.parquet(f"{self.folder}/{key}_offsets"), key, "left")
+            .withColumn("estimate", F.col("estimate") + F.zeroifnull("offset"))
+            .drop("offset")
         )

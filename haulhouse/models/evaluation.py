@@ -1,47 +1,63 @@
 """Keeping a model's predictions together with how good they were."""
 
-import json
 import logging
 from collections.abc import Callable
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from haulhouse.sources.filesystem import FileSystem
+from haulhouse.sources.filesystem import write_json
 
 logger = logging.getLogger(__name__)
 
 EVALUATION_FILE = "evaluation.json"
 
+# Probabilities that fall into the same of this many equal bins count as ties.
+PROBABILITY_BINS = 1_000
+
 Figures = dict[str, float | None]
 
 
 def errors(predictions: DataFrame, actual: str, baseline: str, predicted: str) -> Figures:
     """Mean absolute and root mean squared error of the model and of its baseline."""
-    figures = ["count(*) AS rows"]
+    figures = [F.count("*").alias("rows")]
     for name, column in (("baseline", baseline), ("model", predicted)):
-        figures += [
-            f"avg(abs(double({column} - {actual}))) AS {name}_mae",
-            f"sqrt(avg(pow({column} - {actual}, 2))) AS {name}_rmse",
-        ]
-    return predictions.selectExpr(*figures).first().asDict()
+        error = (F.col(column) - F.col(actual)).cast("double")
+        figures += [F.avg(F.abs(error)).alias(f"{name}_mae"), F.sqrt(F.avg(error * error)).alias(f"{name}_rmse")]
+    return predictions.agg(*figures).first().asDict()
 
 
 def ranking_quality(predictions: DataFrame, outcome: str, probability: str) -> Figures:
-    """The area under the ROC curve, which needs both outcomes, and the mean probability beside the real share."""
-    scored = predictions.selectExpr(f"double({outcome}) AS label", f"{probability} AS probability")
-    figures = scored.selectExpr("count(*) AS rows", "avg(label) AS share", "avg(probability) AS mean_probability").first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    area = evaluator.evaluate(scored) if figures.rows and 0 < figures.share < 1 else None
-    return {**figures.asDict(), "area_under_roc": area}
+    """The area under the ROC curve, which needs both outcomes, and the mean probability beside the real share.
+
+    The predictions are counted into bins in one pass, so they are never sorted.
+    """
+    histogram = predictions.groupBy(F.floor(F.col(probability) * PROBABILITY_BINS).alias("bin")).agg(
+        F.count_if(outcome).alias("positives"),
+        F.count_if(~F.col(outcome)).alias("negatives"),
+        F.sum(probability).alias("expected"),
+    )
+    positives = negatives = ordered_pairs = expected = 0
+    for found in sorted(histogram.collect()):
+        ordered_pairs += found.positives * (negatives + found.negatives / 2)
+        positives += found.positives
+        negatives += found.negatives
+        expected += found.expected
+    rows = positives + negatives
+    return {
+        "rows": rows,
+        "share": positives / rows if rows else None,
+        "mean_probability": expected / rows if rows else None,
+        "area_under_roc": ordered_pairs / (positives * negatives) if positives and negatives else None,
+    }
 
 
 def keep_evaluated(predictions: DataFrame, folder: str, evaluate: Callable[[DataFrame], Figures]) -> DataFrame:
     """Write the predictions and their figures into the folder, and return the predictions as written."""
-    path = f"{folder}/predictions"
+    spark, path = predictions.sparkSession, f"{folder}/predictions"
     predictions.write.parquet(path)
-    written = predictions.sparkSession.read.schema(predictions.schema).parquet(path)
+    written = spark.read.schema(predictions.schema).parquet(path)
     figures = evaluate(written)
     logger.info("evaluated %s: %s", path, figures)
-    FileSystem(written.sparkSession, folder).write_text(f"{folder}/{EVALUATION_FILE}", json.dumps(figures) + "\n")
+    write_json(spark, f"{folder}/{EVALUATION_FILE}", figures)
     return written

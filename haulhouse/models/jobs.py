@@ -1,6 +1,7 @@
 """Entry points for the models.
 
-``output`` is a new folder. It receives the saved ``model``, the ``predictions`` and their ``evaluation.json``.
+Each learns from the rows before ``cutoff`` and returns its predictions for the later ones beside what really
+happened. ``output`` is a new folder. It receives the saved ``model``, the ``predictions`` and ``evaluation.json``.
 """
 
 from datetime import date
@@ -9,8 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.defaults import AS_OF, SEED
-from haulhouse.models import demand, segments, trips
+from haulhouse.models import demand, duration, fuel, lateness, segments
 from haulhouse.models.evaluation import errors, keep_evaluated, ranking_quality
+from haulhouse.models.features import described_trips
 from haulhouse.plans.deliveries import Operations, facts
 from haulhouse.sources.files import read_table, read_tables
 from haulhouse.sources.scratch import output_folder
@@ -20,7 +22,7 @@ FORECAST_START = date(2025, 12, 1)
 
 
 def _described_trips(spark: SparkSession, source: str) -> DataFrame:
-    return trips.described_trips(*read_tables(spark, source, "trips", "routes", "vehicles"))
+    return described_trips(*read_tables(spark, source, "trips", "routes", "vehicles"))
 
 
 def predict_trip_duration(
@@ -28,7 +30,7 @@ def predict_trip_duration(
 ) -> DataFrame:
     """Learn how long trips really take, for an estimate at departure that beats the route's fixed hours."""
     folder = output_folder(spark, output)
-    predictions = trips.predict_durations(_described_trips(spark, source), cutoff, f"{folder}/model")
+    predictions = duration.backtest(_described_trips(spark, source), cutoff, f"{folder}/model")
     evaluate = partial(errors, actual="actual_hours", baseline="baseline_hours", predicted="predicted_hours")
     return keep_evaluated(predictions, folder, evaluate)
 
@@ -38,7 +40,7 @@ def predict_fuel_use(
 ) -> DataFrame:
     """Learn the fuel that a trip should need from its route, vehicle and load, for cost planning."""
     folder = output_folder(spark, output)
-    predictions = trips.predict_fuel(_described_trips(spark, source), cutoff, f"{folder}/model")
+    predictions = fuel.backtest(_described_trips(spark, source), cutoff, f"{folder}/model")
     evaluate = partial(errors, actual="fuel_consumed_liters", baseline="baseline_liters", predicted="predicted_liters")
     return keep_evaluated(predictions, folder, evaluate)
 
@@ -46,10 +48,10 @@ def predict_fuel_use(
 def predict_late_delivery(
     spark: SparkSession, source: str, output: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Score each package's risk of being late, at the moment its trip leaves."""
+    """Score each package's risk of being late at the moment its trip leaves, so that customers can be warned."""
     folder = output_folder(spark, output)
-    tables = read_tables(spark, source, "deliveries", "trips", "routes", "vehicles")
-    predictions = trips.predict_lateness(*tables, cutoff, f"{folder}/model")
+    deliveries = read_table(spark, source, "deliveries")
+    predictions = lateness.backtest(deliveries, _described_trips(spark, source), cutoff, f"{folder}/model")
     evaluate = partial(ranking_quality, outcome="is_late", probability="late_probability")
     return keep_evaluated(predictions, folder, evaluate)
 
@@ -67,5 +69,5 @@ def forecast_city_demand(
 
 
 def segment_customers(spark: SparkSession, source: str, as_of: date = AS_OF, seed: int = SEED) -> DataFrame:
-    """Learn the three customer categories from recency, frequency and revenue."""
+    """Learn the three customer categories from recency, frequency and revenue, in place of a constant."""
     return segments.with_segments(segments.customer_activity(facts(Operations.read(spark, source)), as_of), seed)

@@ -4,50 +4,56 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions.columns import first_label
 from haulhouse.functions.numbers import total
-from haulhouse.functions.sql import array_of, exprs, literal
 from haulhouse.sources.scratch import checkpointed
 
 # From the highest mean revenue to the lowest.
 SEGMENTS = ("Premium", "Regular", "Ocasional")
 
-_TRAITS = ("deliveries", "revenue", "recency_days")
+TRAITS = ("deliveries", "revenue", "recency_days")
 
 
 def customer_activity(facts: DataFrame, as_of: date) -> DataFrame:
     """Each customer's scheduled facts, their revenue, and the days since the last one."""
+    days_since_last = F.datediff(F.lit(as_of), F.max("scheduled_datetime"))
     return (
-        facts.where("scheduled_datetime IS NOT NULL")
+        facts.where(F.isnotnull("scheduled_datetime"))
         .groupBy("customer_name")
         .agg(
-            *exprs(
-                "count(*) AS deliveries",
-                f"{total('revenue_per_delivery')} AS revenue",
-                f"greatest(datediff({literal(as_of)}, max(scheduled_datetime)), 0) AS recency_days",
-            )
+            F.count("*").alias("deliveries"),
+            total("revenue_per_delivery").alias("revenue"),
+            F.greatest(days_since_last, F.lit(0)).alias("recency_days"),
         )
     )
 
 
-def with_segments(customers: DataFrame, seed: int) -> DataFrame:
-    """Add a ``segment`` by k-means on standardized logarithms, which keep a few giant accounts from dominating."""
-    customers = checkpointed(customers)
-    spreads = customers.selectExpr(
-        *(f"struct(min({trait}) < max({trait}), avg(log1p({trait})), stddev_pop(log1p({trait})))" for trait in _TRAITS)
+def _standardized_logarithms(customers: DataFrame) -> list[Column]:
+    """The logarithm of each trait, scaled to mean 0 and variance 1. A trait that never varies is left out."""
+    logarithms = [F.log1p(trait) for trait in TRAITS]
+    spreads = customers.agg(
+        *(F.struct(F.min(value) < F.max(value), F.avg(value), F.stddev_pop(value)) for value in logarithms)
     ).first()
-    coordinates = [
-        f"(log1p({trait}) - {literal(mean)}) / {literal(deviation)}"
-        for trait, (varies, mean, deviation) in zip(_TRAITS, spreads)
+    return [
+        (value - mean) / deviation
+        for value, (varies, mean, deviation) in zip(logarithms, spreads, strict=True)
         if varies
     ]
+
+
+def with_segments(customers: DataFrame, seed: int) -> DataFrame:
+    """Add a ``segment`` by k-means on standardized logarithms, which keep a few giant accounts from dominating."""
+    customers = checkpointed(customers)
+    coordinates = _standardized_logarithms(customers)
     if not coordinates:
         return customers.withColumn("segment", F.lit(SEGMENTS[0]))
-    points = customers.withColumn("features", array_to_vector(F.array(*exprs(*coordinates))))
+
+    points = customers.withColumn("features", array_to_vector(F.array(*coordinates)))
     clustered = KMeans(k=len(SEGMENTS), seed=seed, tol=0.01, predictionCol="cluster").fit(points).transform(points)
-    by_revenue = clustered.groupBy("cluster").agg(F.expr("avg(revenue) AS mean")).collect()
-    ranked = [row.cluster for row in sorted(by_revenue, key=lambda row: (-row.mean, row.cluster))]
-    place = f"int(array_position({array_of(ranked)}, cluster))"
-    return clustered.selectExpr(*customers.columns, f"element_at({array_of(SEGMENTS)}, {place}) AS segment")
+    clusters = clustered.groupBy("cluster").agg(F.avg("revenue").alias("mean_revenue")).collect()
+    by_revenue = sorted(clusters, key=lambda found: (-found.mean_revenue, found.cluster))
+    members = {SEGMENTS[rank]: F.col("cluster") == found.cluster for rank, found in enumerate(by_revenue)}
+    return clustered.select(*customers.columns, first_label(members).alias("segment"))

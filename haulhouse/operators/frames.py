@@ -4,11 +4,11 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-
-from haulhouse.functions.sql import literal
+from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,13 +19,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
     """One row with the columns of all the frames, each of which has a single row."""
     stacked = union_all(one_row_frames)
-    return stacked.selectExpr(*(f"max({column}) AS {column}" for column in stacked.columns))
+    return stacked.agg(*(F.max(column).alias(column) for column in stacked.columns))
+
 
+def constant_rows(spark: SparkSession, **columns: Sequence[object]) -> DataFrame:
+    """A few rows known in advance, such as the rules that a report must list, given column by column."""
+    arrays = (F.array(*map(F.lit, values)).alias(name) for name, values in columns.items())
+    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*arrays))).toDF(*columns)
 
-def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[object]]) -> DataFrame:
-    """A few rows known in advance, such as the list of rules that a report must show."""
-    values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)
-    return spark.sql(f"VALUES {values} AS constants({', '.join(columns)})")
+
+def flagged(rows: DataFrame, flag: str, *columns: str) -> DataFrame:
+    """Some columns and a constant true ``flag``, which a left join turns into null where it finds no match."""
+    return rows.select(*columns, F.lit(True).alias(flag))
 
 
 @contextmanager
@@ -38,9 +43,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions side by side. All of them end before the first failure is raised."""
-    in_this_session = inheritable_thread_target(spark)
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side and return their results.
+
+    All of them end before the first failure is raised, so none is still writing when the caller cleans up.
+    """
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        outcomes = [pool.submit(in_this_session(action)) for action in actions]
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [outcome.result() for outcome in outcomes]

@@ -1,46 +1,55 @@
-"""Graph searches that repeat until they are done. Every pass ends in a written table, which cuts the lineage."""
+"""Graph searches that repeat until nothing changes.
+
+Every pass ends in a table in the shared folder, so plans do not grow and a lost executor repeats one pass at most.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.operators.joins import lookup
-from haulhouse.sources.scratch import checkpointed, materialized, work_folder
+from haulhouse.sources.scratch import checkpointed, scratch_space
 
 
 def least_labels(
     seeds: DataFrame, keys: Sequence[str], label: Sequence[str], extend: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The least label of every key that can be reached from the seeds (a Bellman-Ford search).
+    """The least label, such as a distance or an arrival time, of every key that the seeds lead to (Bellman-Ford).
 
-    ``extend`` turns labelled rows into the labelled rows one step further. Each pass extends only the labels that
-    the pass before improved, and the search ends when none improves.
+    ``extend`` turns labeled rows into the labeled rows one step further. Each pass extends only the labels that the
+    pass before improved, and the search ends when none improves.
     """
-    columns = [*keys, *label]
-    least = F.expr(f"min(struct({', '.join(label)}, improved)) AS least")
-    candidates = seeds.selectExpr(*columns, "true AS improved")
-    with work_folder(seeds.sparkSession) as folder:
+
+    def marked(rows: DataFrame, is_new: bool) -> DataFrame:
+        return rows.select(*keys, *label, F.lit(is_new).alias("is_new"))
+
+    # False sorts first, so an offer that only equals the known label does not count as new.
+    least = F.min(F.struct(*label, "is_new")).alias("least")
+    candidates = marked(seeds, True)
+    with scratch_space(seeds.sparkSession) as scratch:
         while True:
-            best, found = materialized(
-                candidates.groupBy(*keys).agg(least).selectExpr(*keys, "least.*"),
-                folder,
-                "count_if(improved) AS improved",
+            best, found = scratch.write(
+                candidates.groupBy(*keys).agg(least).select(*keys, "least.*"), improved=F.count_if("is_new")
             )
-            if not found.get("improved"):
-                return checkpointed(best.drop("improved"))
-            offers = extend(best.where("improved")).selectExpr(*columns, "true AS improved")
-            candidates = best.selectExpr(*columns, "false AS improved").unionByName(offers)
+            if not found["improved"]:
+                return checkpointed(best.drop("is_new"))
+            candidates = marked(best, False).unionByName(marked(extend(best.where("is_new")), True))
+
+
+def _ranked(node: str, salt: int) -> Column:
+    """A node behind a hashed rank, which gives all tasks of a pass the same random order of the nodes."""
+    return F.struct(F.xxhash64(F.lit(salt), node).alias("rank"), F.col(node).alias("node"))
 
 
 def _local_roots(edges: DataFrame, tasks: int, salt: int) -> DataFrame:
-    """Spread the edges over tasks and name, for each node in a task, the root of its component within that task.
+    """Spread the edges evenly over tasks, and give each ``node`` of a task the ``root`` of its component there.
 
-    Roots are chosen by a hashed rank that all tasks share, and a node's edges to lower ranks stay together. So each
-    node at least merges with its lowest neighbour, and a constant share of the nodes stops being a root.
+    The root is the node of lowest rank. A node's edges to lower ranks lie next to each other, so every node at least
+    merges with its lowest neighbor, and a constant share of the nodes stops being a root.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,57 +57,66 @@ def _local_roots(edges: DataFrame, tasks: int, salt: int) -> DataFrame:
         if not batches:
             return
         table = pa.Table.from_batches(batches)
+
+        # Number the task's nodes in the order of their ranks.
         ends = pa.chunked_array(table["high"].chunks + table["low"].chunks).combine_chunks().dictionary_encode()
         codes = ends.indices.to_numpy()
         ranks = np.empty(len(ends.dictionary), np.int64)
         ranks[codes] = np.concatenate([table["high_rank"].to_numpy(), table["low_rank"].to_numpy()])
         by_rank = np.argsort(ranks)
+        nodes = ends.dictionary.take(by_rank)
         high, low = np.split(np.argsort(by_rank)[codes], 2)
-        root = np.arange(len(by_rank))
+
+        # Hook each root under the lowest root that it touches, then flatten the trees, until all edges are inside one.
+        root = np.arange(len(nodes))
         while (root[high] != root[low]).any():
             np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
             while (root != root[root]).any():
                 root = root[root]
-        nodes = ends.dictionary.take(by_rank)
         yield pa.record_batch([nodes, nodes.take(root)], names=["node", "root"])
 
-    ends = ", ".join(f"struct(xxhash64({salt}, {end}) AS rank, {end} AS node)" for end in ("a", "b"))
-    ranked = edges.selectExpr(f"greatest({ends}) AS upper", f"least({ends}) AS lower").selectExpr(
-        "upper.node AS high", "lower.node AS low", "upper.rank AS high_rank", "lower.rank AS low_rank"
+    ends = _ranked("a", salt), _ranked("b", salt)
+    directed = (
+        edges.select(F.greatest(*ends).alias("upper"), F.least(*ends).alias("lower"))
+        .select("upper.*", "lower.*")
+        .toDF("high_rank", "high", "low_rank", "low")
     )
     node_type = edges.schema["a"].dataType.simpleString()
-    spread = ranked.repartitionByRange(tasks, "high_rank", "low_rank")
+    spread = directed.repartitionByRange(tasks, "high_rank", "low_rank")
     return spread.mapInArrow(contract, f"node {node_type}, root {node_type}")
 
 
+def _task_count(edges: int, edges_per_task: int, cores: int) -> int:
+    """Enough tasks to respect the limit. If that leaves cores idle, tasks may shrink to a tenth of it."""
+    full_tasks = edges / edges_per_task
+    return ceil(max(full_tasks, min(10 * full_tasks, cores)))
+
+
 def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
-    """For each ``node`` on an edge (``a``, ``b``) to another node, one ``component`` member that stands for all.
+    """For each ``node`` on an edge (``a``, ``b``) to another node, one member of its ``component`` to stand for all.
 
-    Each pass contracts about ``edges_per_task`` edges per task, or down to a tenth of that if cores would be idle,
-    wherever the hubs are. It then links the roots that share a node, and that graph of roots is the next pass's
-    input. Passes grow with the logarithm of the graph's size, not with the length of its chains (randomized
-    contraction: Bögeholz, Brand and Todor, 2020).
+    Each pass contracts about ``edges_per_task`` edges per task, wherever the hubs are. It then links the roots that
+    share a node, and that smaller graph of roots is the next pass's input. The number of passes grows with the
+    logarithm of the graph's size, not with the length of its chains (randomized contraction: Bögeholz, Brand and
+    Todor, 2020).
     """
+    spark = edges.sparkSession
     levels = []
-    with work_folder(edges.sparkSession) as folder:
+    with scratch_space(spark) as scratch:
         while True:
-            edges, found = materialized(edges.where("a != b").distinct(), folder, "count(*) AS edges")
-            if not found.get("edges"):
+            edges, found = scratch.write(edges.where(F.col("a") != F.col("b")).distinct(), edges=F.count("*"))
+            if not found["edges"]:
                 break
             salt = len(levels)
-            full_tasks = found["edges"] / edges_per_task
-            tasks = ceil(max(full_tasks, min(10 * full_tasks, edges.sparkSession.sparkContext.defaultParallelism)))
-            roots, _ = materialized(_local_roots(edges, tasks, salt), folder)
-            chosen = roots.groupBy("node").agg(
-                F.expr(f"min(struct(xxhash64({salt}, root), root)).root AS component")
-            )
-            levels.append(chosen)
-            edges = lookup(roots, chosen, "node").selectExpr("root AS a", "component AS b")
+            tasks = _task_count(found["edges"], edges_per_task, spark.sparkContext.defaultParallelism)
+            roots = scratch.write(_local_roots(edges, tasks, salt)).rows
+            lowest = roots.groupBy("node").agg(F.min(_ranked("root", salt))["node"].alias("component"))
+            levels.append(scratch.write(lowest).rows)
+            edges = lookup(roots, levels[-1], "node").select("root", "component").toDF("a", "b")
 
+        # Each level names the nodes of the next, so the final labels are handed back from the last one to the first.
         components = levels.pop() if levels else edges.toDF("node", "component")
         for level in reversed(levels):
             merged = lookup(level, components.toDF("component", "merged_into"), "component", "left")
-            components, _ = materialized(
-                merged.selectExpr("node", "coalesce(merged_into, component) AS component"), folder
-            )
+            components = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
         return checkpointed(components)

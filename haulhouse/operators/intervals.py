@@ -5,14 +5,19 @@ An interval runs from ``starts_at`` up to, but excluding, a later ``ends_at``, s
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.functions.sql import exprs
 from haulhouse.operators.ordering import SLICE, running_totals, sliced
 from haulhouse.sources.scratch import checkpointed
 
 
+def with_boundaries(intervals: DataFrame) -> DataFrame:
+    """Two rows per interval: ``step`` is 1 at the ``instant`` of its start and -1 at that of its end."""
+    boundaries = F.stack(F.lit(2), "starts_at", F.lit(1), "ends_at", F.lit(-1))
+    return intervals.select("*", boundaries.alias("instant", "step")).drop("starts_at", "ends_at")
+
+
 def count_overlaps(intervals: DataFrame, group_by: Sequence[str], identity: str) -> DataFrame:
     """For each interval, the number of others in its group that overlap it, as ``others``.
 
@@ -20,27 +25,30 @@ def count_overlaps(intervals: DataFrame, group_by: Sequence[str], identity: str)
     come from one sweep over all starts and ends. An earlier group adds the same amount to both, so the sweep need
     not restart for each group and can be cut anywhere.
     """
-    events = intervals.selectExpr(
-        *group_by, identity, "stack(2, starts_at, true, ends_at, false) AS (instant, is_start)"
-    )
+    is_start = F.col("step") > 0
     swept = running_totals(
-        events,
-        [*group_by, "instant", "is_start", identity],
-        {"started": "int(is_start)", "ended": "int(NOT is_start)"},
+        with_boundaries(intervals).select(*group_by, identity, "instant", "step"),
+        [*group_by, "instant", "step", identity],
+        {"started": is_start.cast("int"), "ended": (~is_start).cast("int")},
     ).rows
-    return swept.groupBy(*group_by, identity).agg(F.expr("sum(IF(is_start, -ended, started)) - 1 AS others"))
+    including_itself = F.sum(F.when(is_start, -F.col("ended")).otherwise(F.col("started")))
+    return swept.groupBy(*group_by, identity).agg((including_itself - 1).alias("others"))
 
 
-def _by_start(intervals: DataFrame, *group_by: str) -> DataFrame:
-    return intervals.groupBy(*group_by, "starts_at").agg(*exprs("max(ends_at) AS ends_at", "sum(parts) AS parts"))
+def _merge_equal_starts(intervals: DataFrame, *group_by: str) -> DataFrame:
+    return intervals.groupBy(*group_by, "starts_at").agg(
+        F.max("ends_at").alias("ends_at"), F.sum("parts").alias("parts")
+    )
 
 
 def _merge_within(intervals: DataFrame, *group_by: str) -> DataFrame:
-    """Merge intervals with distinct starts, in groups small enough for one task."""
-    frame = f"PARTITION BY {', '.join(group_by)} ORDER BY starts_at ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    opened = intervals.withColumn("covered_until", F.expr(f"max(ends_at) OVER ({frame} 1 PRECEDING)"))
-    run_start = f"max(IF(starts_at < covered_until, NULL, starts_at)) OVER ({frame} CURRENT ROW)"
-    return _by_start(opened.withColumn("starts_at", F.expr(run_start)), *group_by)
+    """Merge intervals with distinct starts, in groups that are small enough for one task."""
+    by_start = Window.partitionBy(*group_by).orderBy("starts_at")
+    covered_until = F.max("ends_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    own_start = F.when(F.col("starts_at") < F.col("covered_until"), None).otherwise(F.col("starts_at"))
+    merged_start = F.max(own_start).over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    restarted = intervals.withColumn("covered_until", covered_until).withColumn("starts_at", merged_start)
+    return _merge_equal_starts(restarted, *group_by)
 
 
 def merge_intervals(intervals: DataFrame, key: str) -> DataFrame:
@@ -50,36 +58,34 @@ def merge_intervals(intervals: DataFrame, key: str) -> DataFrame:
     a slice's last interval can reach into later slices. These are merged into bridges, and every interval that
     starts on a bridge joins it.
     """
-    local = checkpointed(_merge_within(sliced(_by_start(intervals, key), [key, "starts_at"]), SLICE, key))
-    last_of_slices = local.groupBy(SLICE).agg(F.expr(f"max(struct({key}, starts_at, ends_at, parts)) AS last"))
-    bridges = _merge_within(last_of_slices.select("last.*"), key).selectExpr(
-        f"{key} AS bridge_key", "starts_at AS bridge_start", "ends_at AS bridge_end"
+    slices = sliced(_merge_equal_starts(intervals, key), [key, "starts_at"])
+    local = checkpointed(_merge_within(slices, SLICE, key))
+    last_of_slices = local.groupBy(SLICE).agg(F.max(F.struct(key, "starts_at", "ends_at", "parts")).alias("last"))
+    bridges = _merge_within(last_of_slices.select("last.*"), key).select(
+        F.struct(key, "starts_at", "ends_at").alias("bridge")
     )
-    on_bridge = F.expr(f"{key} = bridge_key AND starts_at >= bridge_start AND starts_at < bridge_end")
-    # There is at most one bridge per shuffle partition.
+    start, bridge = F.col("starts_at"), F.col("bridge")
+    on_bridge = (F.col(key) == bridge[key]) & (start >= bridge["starts_at"]) & (start < bridge["ends_at"])
+    # There is at most one bridge per shuffle partition, however large the data.
     bridged = local.join(F.broadcast(bridges), on_bridge, "left")
-    return _by_start(bridged.withColumn("starts_at", F.expr("coalesce(bridge_start, starts_at)")), key)
+    return _merge_equal_starts(bridged.withColumn("starts_at", F.coalesce(bridge["starts_at"], start)), key)
 
 
-def daily_open_totals(spans: DataFrame, key: str, amounts: Mapping[str, str]) -> DataFrame:
-    """Per key and ``day`` on which any span is open: ``open_spans`` and the sums of their non-null amounts.
+def daily_open_totals(spans: DataFrame, key: str, amounts: Mapping[str, Column]) -> DataFrame:
+    """Per key and ``day`` on which any span is open: ``open_spans`` and the sums of their non-null ``amounts``.
 
     Here ``starts_at`` and ``ends_at`` are dates. A span costs two rows however long it is, and a key's window holds
     at most one row per calendar day.
     """
-    amounts = {"open_spans": "1", **amounts}
+    amounts = {"open_spans": F.lit(1), **amounts}
     changes = (
-        spans.selectExpr("*", "stack(2, starts_at, 1, ends_at, -1) AS (changed_on, direction)")
-        .groupBy(key, "changed_on")
-        .agg(*exprs(*(f"sum(direction * {amount}) AS {name}" for name, amount in amounts.items())))
-    )
-    by_day = f"OVER (PARTITION BY {key} ORDER BY changed_on)"
-    levels = changes.selectExpr(
-        key,
-        "changed_on",
-        f"lead(changed_on) {by_day} AS next_change",
-        *(f"sum({name}) {by_day} AS {name}" for name in amounts),
+        with_boundaries(spans)
+        .groupBy(key, "instant")
+        .agg(*(F.sum(F.col("step") * amount).alias(name) for name, amount in amounts.items()))
     )
-    return levels.where("open_spans > 0").selectExpr(
-        key, "explode(sequence(changed_on, next_change - 1)) AS day", *amounts
+    by_day = Window.partitionBy(key).orderBy("instant")
+    levels = changes.withColumns(
+        {"next_change": F.lead("instant").over(by_day), **{name: F.sum(name).over(by_day) for name in amounts}}
     )
+    days = F.explode(F.sequence("instant", F.date_sub("next_change", 1)))
+    return levels.where(F.col("open_spans") > 0).select(key, days.alias("day"), *amounts)

@@ -1,50 +1,52 @@
-"""Joins that tolerate hot keys, and scans narrowed to the ids that a join needs."""
+"""Joins that tolerate hot keys, and filters that narrow a scan to the ids that a join needs."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.sql import exprs
+from haulhouse.functions.columns import any_of
 
+# Ids are summarized in blocks of 2^20. A batch that touches more blocks than this is too spread out to narrow a scan.
 _BLOCK_BITS = 20
 _MAX_BLOCKS = 100_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, in which any key may be hot, to a table that has few rows per key.
+    """Join ``rows``, in which any key may be hot, to a ``table`` that has few rows per key.
 
-    Spark broadcasts the table if it measures small enough, and otherwise splits oversized partitions of ``rows``
-    over many tasks. It only splits when both sides come straight from a shuffle and no later step reuses the join's
-    partitioning, which fails as soon as the table is an aggregate on the same key. Passing the keys through an
-    expression that leaves their values alone hides that partitioning, so the split is always possible.
+    The result is that of a plain join. Adaptive execution broadcasts the table if it measures small enough, and
+    otherwise splits oversized partitions of ``rows`` over many tasks. But it splits only if both sides come straight
+    from a shuffle and no later step relies on the join's partitioning. A plain join loses that as soon as the table
+    is an aggregate on the same key, or the result is grouped by it. ``greatest(key, key)`` keeps each key's value and
+    hides its partitioning from the planner, so the split stays possible in both cases.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    same_keys = {key: F.expr(f"greatest({key}, {key})") for key in keys}
+    same_keys = {key: F.greatest(key, key) for key in keys}
     return rows.join(table.withColumns(same_keys), keys, how).withColumns(same_keys)
 
 
-def id_ranges(rows: DataFrame, column: str, max_ranges: int = 32) -> str:
-    """A filter of a few ranges that covers every id in ``column``.
+def id_ranges(rows: DataFrame, column: str, max_ranges: int = 32) -> Column:
+    """A filter of a few ranges that covers every id that ``rows`` has in ``column``.
 
-    Ids follow the order of entry, so Parquet statistics let this filter skip most of a large table before a small
-    batch is joined to it. The ranges are cut at the widest gaps, which keeps a stray id from widening them. Ids
-    that are spread too widely to list give a filter that keeps everything.
+    Ids follow the order of entry, so with this filter Parquet statistics skip most of a large table before a small
+    batch is joined to it. The filter only saves work: it lets more ids through than needed, never fewer. Ranges are
+    cut at the widest gaps, which keeps a stray id from widening them.
     """
+    ids = F.col(column)
     blocks = (
-        rows.where(f"{column} IS NOT NULL")
-        .groupBy(F.expr(f"shiftright({column}, {_BLOCK_BITS})"))
-        .agg(*exprs(f"min({column}) AS low", f"max({column}) AS high"))
+        rows.where(ids.isNotNull())
+        .groupBy(F.shiftright(ids, _BLOCK_BITS))
+        .agg(F.min(ids).alias("low"), F.max(ids).alias("high"))
         .orderBy("low")
         .take(_MAX_BLOCKS + 1)
     )
     if not blocks:
-        return "false"
+        return F.lit(False)
     if len(blocks) > _MAX_BLOCKS:
-        return "true"
-    widest_first = sorted(range(1, len(blocks)), key=lambda block: blocks[block - 1].high - blocks[block].low)
-    cuts = sorted(widest_first[: max_ranges - 1])
-    return " OR ".join(
-        f"({column} >= {blocks[first].low}L AND {column} <= {blocks[after - 1].high}L)"
-        for first, after in zip([0, *cuts], [*cuts, len(blocks)])
-    )
+        return F.lit(True)
+    gap_before = {index: blocks[index].low - blocks[index - 1].high for index in range(1, len(blocks))}
+    cuts = sorted(gap_before, key=gap_before.get, reverse=True)[: max_ranges - 1]
+    spans = pairwise([0, *sorted(cuts), len(blocks)])
+    return any_of(ids.between(blocks[first].low, blocks[end - 1].high) for first, end in spans)

@@ -1,7 +1,8 @@
-"""Row numbers, running totals, neighbours and medians over tables too large for one task.
+"""Row numbers, running totals, neighbors and medians over tables too large for one task.
 
-The order is cut into ranges of about equal size, called slices. Every slice is worked on its own, and then shifted
-by the totals of the slices before it. Only those totals, one row per shuffle partition, leave the executors.
+A window over a whole table, or over one hot key, runs in a single task. Here the order is cut into ranges of about
+equal size, called slices. Each slice is processed on its own and then shifted by the totals of the slices before it.
+Only those totals, one row per shuffle partition, leave the executors.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,64 +13,67 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.functions.sql import array_of, exprs
+from haulhouse.functions.columns import ColumnOrName, item_at
 from haulhouse.operators.joins import lookup
 from haulhouse.sources.scratch import checkpointed
 
 SLICE = "_slice"
 
-Order = Sequence[str | Column]
+Order = Sequence[ColumnOrName]
 
 
 class Numbered(NamedTuple):
+    """Numbered rows and how many there are."""
+
     rows: DataFrame
     size: int
 
 
 class RunningTotals(NamedTuple):
+    """Rows with running totals, and the value that each total ends at."""
+
     rows: DataFrame
     grand_totals: dict[str, int | Decimal]
 
 
 def sliced(rows: DataFrame, order_by: Order) -> DataFrame:
-    """Add the number of each row's slice.
+    """Partition the rows by ranges of the order, and add the number of each row's slice.
 
-    Spark samples new bounds on every run, so the result has to be checkpointed before it is used twice.
+    Spark samples new bounds for every action, so the result has to be checkpointed before it is used twice.
     """
     return rows.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id())
 
 
-def _per_slice(rows: DataFrame, *aggregates: str) -> list[list]:
-    """For each aggregate, its value in every slice, with 0 for an empty one."""
-    found = {row[0]: row[1:] for row in rows.groupBy(SLICE).agg(*exprs(*aggregates)).collect()}
+def _per_slice(rows: DataFrame, *aggregates: Column) -> list[list[int | Decimal]]:
+    """For each aggregate, its value in every slice, with 0 for an empty slice."""
+    found = {row[0]: row[1:] for row in rows.groupBy(SLICE).agg(*aggregates).collect()}
     empty = [0] * len(aggregates)
     slices = [found.get(number, empty) for number in range(max(found, default=0) + 1)]
-    return [[value or 0 for value in values] for values in zip(*slices)]
+    return [[value or 0 for value in values] for values in zip(*slices, strict=True)]
 
 
 def number_rows(rows: DataFrame, order_by: Order, name: str, start: int = 1) -> Numbered:
-    """Add gapless numbers from ``start``. They are repeatable if ``order_by`` tells all rows apart."""
+    """Add gapless numbers from ``start`` in column ``name``. They are repeatable if the order has no ties."""
+    # The marks count up by one within a slice, so a single shift per slice turns them into the numbers.
     marked = checkpointed(
         sliced(rows, order_by).sortWithinPartitions(*order_by).withColumn(name, F.monotonically_increasing_id())
     )
-    sizes, first_marks = _per_slice(marked, "count(*)", f"min({name})")
-    shifts = [first - mark for first, mark in zip(accumulate(sizes, initial=start), first_marks)]
-    numbered = marked.withColumn(name, F.expr(f"{name} + {array_of(shifts)}[{SLICE}]"))
-    return Numbered(numbered.drop(SLICE), sum(sizes))
-
-
-def running_totals(rows: DataFrame, order_by: Order, totals: Mapping[str, str]) -> RunningTotals:
-    """For each name in ``totals``, add the sum of its integer or decimal expression up to and including the row."""
-    so_far = Window.partitionBy(SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    local = checkpointed(
-        sliced(rows, order_by).withColumns(
-            {name: F.expr(f"sum(coalesce({amount}, 0))").over(so_far) for name, amount in totals.items()}
-        )
-    )
-    slice_totals = _per_slice(local, *(f"sum({amount})" for amount in totals.values()))
-    before = {name: list(accumulate(sums, initial=0)) for name, sums in zip(totals, slice_totals)}
-    shifted = local.withColumns({name: F.expr(f"{name} + {array_of(before[name])}[{SLICE}]") for name in totals})
-    return RunningTotals(shifted.drop(SLICE), {name: sums[-1] for name, sums in before.items()})
+    sizes, first_marks = _per_slice(marked, F.count("*"), F.min(name))
+    first_numbers = accumulate(sizes[:-1], initial=start)
+    shifts = [number - mark for number, mark in zip(first_numbers, first_marks, strict=True)]
+    return Numbered(marked.withColumn(name, F.col(name) + item_at(shifts, SLICE)).drop(SLICE), sum(sizes))
+
+
+def running_totals(rows: DataFrame, order_by: Order, totals: Mapping[str, ColumnOrName]) -> RunningTotals:
+    """For each name in ``totals``, add the sum of its integer or decimal amount up to and including the row."""
+    so_far = Window.partitionBy(SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within_slice = {name: F.sum(F.zeroifnull(amount)).over(so_far) for name, amount in totals.items()}
+    summed = checkpointed(sliced(rows, order_by).withColumns(within_slice))
+
+    slice_totals = _per_slice(summed, *(F.sum(amount) for amount in totals.values()))
+    offsets = {name: list(accumulate(sums, initial=0)) for name, sums in zip(totals, slice_totals, strict=True)}
+    shifted = summed.withColumns({name: F.col(name) + item_at(offsets[name], SLICE) for name in totals})
+    return RunningTotals(shifted.drop(SLICE), {name: sums[-1] for name, sums in offsets.items()})
 
 
 def consecutive_pairs(rows: DataFrame, key: str, order_by: Order) -> DataFrame:
@@ -77,21 +81,25 @@ def consecutive_pairs(rows: DataFrame, key: str, order_by: Order) -> DataFrame:
 
     This is ``lag`` for keys whose rows are too many for one task.
     """
-    numbered = number_rows(rows, [key, *order_by], "_place").rows
-    before = numbered.selectExpr(key, "_place + 1 AS _place", f"struct({', '.join(rows.columns)}) AS previous")
-    return numbered.join(before, [key, "_place"]).drop("_place")
+    numbered = number_rows(rows, [key, *order_by], "_position").rows
+    predecessors = numbered.select(
+        key, (F.col("_position") + 1).alias("_position"), F.struct(*rows.columns).alias("previous")
+    )
+    return numbered.join(predecessors, [key, "_position"]).drop("_position")
 
 
 def exact_medians(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
     """Each group's ``size`` and ``median``; an even size gives the mean of the two middle values.
 
-    Spark's own median holds all of a group's values in one task. Here the distinct values are counted and ranked
-    across tasks, and the one or two at the middle ranks are picked. Group columns and values must not be null.
+    Spark's own ``median`` holds all of a group's values in one task. Here the distinct values are counted and ranked
+    across tasks, and those whose ranks reach the middle are picked. Group columns and values must not be null.
     """
-    histogram = rows.groupBy(*group_by, value).agg(F.expr("count(*) AS copies"))
+    histogram = rows.groupBy(*group_by, value).agg(F.count("*").alias("copies"))
     ranked = running_totals(histogram, [*group_by, value], {"last_rank": "copies"}).rows
-    groups = ranked.groupBy(*group_by).agg(*exprs("sum(copies) AS size", "min(last_rank - copies) AS ranks_before"))
-    middle = lookup(ranked, groups, group_by).where(
-        "last_rank - ranks_before >= (size + 1) div 2 AND last_rank - copies - ranks_before <= size div 2"
+    groups = ranked.groupBy(*group_by).agg(
+        F.sum("copies").alias("size"), F.min(F.col("last_rank") - F.col("copies")).alias("ranks_before")
     )
-    return middle.groupBy(*group_by, "size").agg(F.expr(f"(min({value}) + max({value})) / 2 AS median"))
+    up_to_value = F.col("last_rank") - F.col("ranks_before")
+    below_value = up_to_value - F.col("copies")
+    middle = lookup(ranked, groups, group_by).where(F.col("size").between(below_value * 2, up_to_value * 2))
+    return middle.groupBy(*group_by, "size").agg(((F.min(value) + F.max(value)) / 2).alias("median"))

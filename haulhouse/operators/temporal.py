@@ -1,11 +1,12 @@
 """Point-in-time joins: the version of something that held on a row's day."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulhouse.functions.times import month_start
 from haulhouse.operators.joins import lookup
 
 
@@ -20,32 +21,32 @@ class History(NamedTuple):
     columns: Sequence[str]
 
     @classmethod
-    def of_events(cls, events: DataFrame, key: str, day: str, columns: Sequence[str]) -> "History":
+    def of_events(cls, events: DataFrame, key: str, day: str, columns: Sequence[str]) -> Self:
         """The history in which each event holds until the key's next one, for an as-of join."""
-        daily = events.groupBy(key, F.expr(f"{day} AS valid_from")).agg(
-            F.expr(f"max(struct({', '.join(columns)})) AS event")
-        )
-        next_day = f"lead(valid_from) OVER (PARTITION BY {key} ORDER BY valid_from)"
-        return cls(daily.selectExpr(key, "valid_from", f"{next_day} AS valid_to", "event.*"), key, columns)
+        daily = events.groupBy(key, F.col(day).alias("valid_from")).agg(F.max(F.struct(*columns)).alias("event"))
+        # A key's window holds at most one row per calendar day.
+        next_day = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+        return cls(daily.select(key, "valid_from", next_day.alias("valid_to"), "event.*"), key, columns)
 
 
 def _spans_by_month(history: History, months: DataFrame) -> DataFrame:
-    """Per key and month, the best version for each span of days. A month has at most 496 different spans."""
-    key = history.key
+    """Per key and month in use, the list ``_spans``: for each span of days, the best version that covers just it.
+
+    The list is bounded however many versions there are, because 31 days have only 496 different spans.
+    """
     return (
-        lookup(history.versions, months, key)
-        .selectExpr(
-            key,
-            "_month",
-            "greatest(valid_from, _month) AS first_day",
-            "least(valid_to, add_months(_month, 1)) AS end_day",
-            f"struct(valid_from, {', '.join(history.columns)}) AS version",
+        lookup(history.versions, months, history.key)
+        .withColumns(
+            {
+                "first_day": F.greatest("valid_from", "_month"),
+                "end_day": F.least("valid_to", F.add_months("_month", 1)),
+            }
         )
-        .where("first_day < end_day")
-        .groupBy(key, "_month", "first_day", "end_day")
-        .agg(F.expr("max(version) AS version"))
-        .groupBy(key, "_month")
-        .agg(F.expr("collect_list(struct(version, first_day, end_day)) AS _spans"))
+        .where(F.col("first_day") < F.col("end_day"))
+        .groupBy(history.key, "_month", "first_day", "end_day")
+        .agg(F.max(F.struct("valid_from", *history.columns)).alias("version"))
+        .groupBy(history.key, "_month")
+        .agg(F.collect_list(F.struct("version", "first_day", "end_day")).alias("_spans"))
     )
 
 
@@ -55,14 +56,14 @@ def attach_versions(rows: DataFrame, day: str, *histories: History) -> DataFrame
     A plain range join would compare every row of a key with every version of it. Here versions are cut to the
     months in use, so that each row meets one short list.
     """
-    dated = rows.withColumn("_month", F.expr(f"trunc({day}, 'MM')"))
-    holding = f"array_max(filter(_spans, span -> span.first_day <= {day} AND {day} < span.end_day)).version"
+    dated = rows.withColumn("_month", month_start(day))
+    holding = F.filter("_spans", lambda span: (span["first_day"] <= F.col(day)) & (F.col(day) < span["end_day"]))
     result = dated
     for history in histories:
         spans = _spans_by_month(history, dated.select(history.key, "_month").distinct())
         result = (
             lookup(result, spans, [history.key, "_month"], "left")
-            .withColumn("_version", F.expr(holding))
-            .selectExpr("* EXCEPT (_spans, _version)", *(f"_version.{column}" for column in history.columns))
+            .withColumn("_version", F.array_max(holding)["version"])
+            .select(*result.columns, *(f"_version.{column}" for column in history.columns))
         )
     return result.drop("_month")

@@ -1,17 +1,18 @@
 """From the operational tables to measured deliveries.
 
 A delivery is *extracted* if its trip and that trip's vehicle, driver and route all exist. It is a *fact* if its
-weight is also believable. Trips are completed first, so the deliveries, by far the largest table, are joined once.
+weight is also valid. Trips get their details and measures first, so that the deliveries, by far the largest table,
+take part in one join only.
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulhouse.functions import measures
 from haulhouse.functions.measures import STANDARD_TERMS, Terms
-from haulhouse.functions.sql import exprs
-from haulhouse.functions.text import FULL_NAME
+from haulhouse.functions.text import full_name
 from haulhouse.functions.times import date_key, time_key
 from haulhouse.operators.joins import lookup
 from haulhouse.schemas import DELIVERIES, DRIVERS, ROUTES, TRIPS, VEHICLES, Table
@@ -39,7 +40,8 @@ class Operations(NamedTuple):
     routes: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "Operations":
+    def read(cls, spark: SparkSession, folder: str) -> Self:
+        """The tables of a source folder, with their declared schemas."""
         return cls(*read_tables(spark, folder, *cls._fields))
 
 
@@ -50,14 +52,15 @@ def trip_details(operations: Operations, per_trip: DataFrame | None = None) -> D
     """
     trips = operations.trips if per_trip is None else operations.trips.join(per_trip, "trip_id")
     vehicles = operations.vehicles.drop("acquisition_date", "status")
-    drivers = operations.drivers.selectExpr("driver_id", "employee_code", f"{FULL_NAME} AS full_name")
-    crewed = lookup(lookup(trips, vehicles, "vehicle_id"), drivers, "driver_id")
-    return lookup(crewed, operations.routes, "route_id")
+    drivers = operations.drivers.select("driver_id", "employee_code", full_name().alias("full_name"))
+    with_vehicle = lookup(trips, vehicles, "vehicle_id")
+    with_driver = lookup(with_vehicle, drivers, "driver_id")
+    return lookup(with_driver, operations.routes, "route_id")
 
 
-def trip_sizes(deliveries: DataFrame, *aggregates: str) -> DataFrame:
+def trip_sizes(deliveries: DataFrame, *aggregates: Column) -> DataFrame:
     """``deliveries_in_trip`` per ``trip_id``. Packages of any weight count, as all of them share the trip's cost."""
-    return deliveries.groupBy("trip_id").agg(*exprs("count(*) AS deliveries_in_trip", *aggregates))
+    return deliveries.groupBy("trip_id").agg(F.count("*").alias("deliveries_in_trip"), *aggregates)
 
 
 def with_destinations(rows: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
@@ -68,45 +71,46 @@ def with_destinations(rows: DataFrame, trips: DataFrame, routes: DataFrame) -> D
 
 def extract(operations: Operations) -> DataFrame:
     """One wide row per extracted delivery."""
-    return lookup(operations.deliveries, trip_details(operations), "trip_id").selectExpr(*EXTRACT.columns)
+    return lookup(operations.deliveries, trip_details(operations), "trip_id").select(EXTRACT.columns)
 
 
 def measured_packages(deliveries: DataFrame, terms: Terms = STANDARD_TERMS) -> DataFrame:
-    """The deliveries of believable weight, with the measures that need only the package: punctuality and revenue."""
-    return deliveries.where(terms.valid_weight).selectExpr(
-        "*",
-        f"{measures.DELIVERY_TIME_MINUTES} AS delivery_time_minutes",
-        f"{measures.DELAY_MINUTES} AS delay_minutes",
-        f"{terms.is_on_time} AS is_on_time",
-        f"{terms.revenue} AS revenue_per_delivery",
-        f"{date_key('scheduled_datetime')} AS date_key",
-        f"{time_key('scheduled_datetime')} AS scheduled_time_key",
+    """The deliveries of valid weight, with what needs only the package: punctuality, revenue, date and time keys."""
+    return deliveries.where(measures.has_valid_weight(terms)).withColumns(
+        {
+            "delivery_time_minutes": measures.delivery_time_minutes(),
+            "delay_minutes": measures.delay_minutes(),
+            "is_on_time": measures.is_on_time(terms),
+            "revenue_per_delivery": measures.revenue_per_delivery(terms),
+            "date_key": date_key("scheduled_datetime"),
+            "scheduled_time_key": time_key("scheduled_datetime"),
+        }
     )
 
 
 def measured_trips(operations: Operations, sizes: DataFrame, terms: Terms = STANDARD_TERMS) -> DataFrame:
-    """The details of each trip in ``sizes``, with the measures that all of its packages share."""
-    return trip_details(operations, sizes).selectExpr(
-        "*",
-        f"{measures.TRIP_DURATION_HOURS} AS trip_duration_hours",
-        f"{measures.DELIVERIES_PER_HOUR} AS deliveries_per_hour",
-        f"{measures.FUEL_EFFICIENCY} AS fuel_efficiency_km_per_liter",
-        f"{terms.cost_per_delivery} AS cost_per_delivery",
+    """The details of each trip in ``sizes`` (see ``trip_sizes``), with the measures that all its packages share."""
+    return trip_details(operations, sizes).withColumns(
+        {
+            "trip_duration_hours": measures.trip_duration_hours(),
+            "deliveries_per_hour": measures.deliveries_per_hour(),
+            "fuel_efficiency_km_per_liter": measures.fuel_efficiency(),
+            "cost_per_delivery": measures.cost_per_delivery(terms),
+        }
     )
 
 
 def facts(operations: Operations, terms: Terms = STANDARD_TERMS) -> DataFrame:
-    """The facts with their own measures and their trip's details."""
+    """The facts with their own measures and their trip's details, for jobs that need no count per trip."""
     return lookup(measured_packages(operations.deliveries, terms), trip_details(operations), "trip_id")
 
 
-def transform(operations: Operations, terms: Terms = STANDARD_TERMS, sizes: DataFrame | None = None) -> DataFrame:
-    """The facts with all measures. Those of a trip are worked out once, before the join.
+def transform(operations: Operations, terms: Terms = STANDARD_TERMS) -> DataFrame:
+    """The facts with all measures.
 
-    When ``operations`` holds only part of a trip's deliveries, ``sizes`` must give the ``trip_sizes`` of the whole.
-    Trips that it lacks are left out.
+    A trip's packages are counted by an aggregate and joined back. A window would put a very large trip in one task.
     """
-    trips = measured_trips(operations, trip_sizes(operations.deliveries) if sizes is None else sizes, terms)
+    trips = measured_trips(operations, trip_sizes(operations.deliveries), terms)
     return lookup(measured_packages(operations.deliveries, terms), trips, "trip_id")
 
 
@@ -116,8 +120,8 @@ def trip_totals(operations: Operations, terms: Terms = STANDARD_TERMS) -> DataFr
     For totals by vehicle, driver or route this shuffles one row per trip instead of one per package.
     """
     totals = (
-        measured_packages(operations.deliveries, terms)
+        operations.deliveries.where(measures.has_valid_weight(terms))
         .groupBy("trip_id")
-        .agg(*exprs("count(*) AS deliveries", "count_if(is_on_time) AS on_time_deliveries"))
+        .agg(F.count("*").alias("deliveries"), F.count_if(measures.is_on_time(terms)).alias("on_time_deliveries"))
     )
     return trip_details(operations, totals)

@@ -2,14 +2,17 @@
 
 
 def rounded(value: str) -> str:
+    """A double rounded half to even at two decimals."""
     return f"(round_even(({value}) * 100, 0) / 100)"
 
 
 def seconds(start: str, end: str) -> str:
+    """Signed seconds, fractions included."""
     return f"((epoch_us({end}) - epoch_us({start})) / 1e6)"
 
 
 def key_of(time: str, pattern: str) -> str:
+    """A time's digits in a ``strftime`` pattern as an integer, 0 if it is missing."""
     return f"coalesce(strftime({time}, '{pattern}')::INT, 0)"
 
 

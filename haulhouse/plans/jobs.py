@@ -1,22 +1,29 @@
-"""Entry points for the extract, the transform and the basic trip lists."""
+"""Entry points for the extract, the transform and the basic lists of trips and fleet."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulhouse.functions.measures import STANDARD_TERMS, Terms
-from haulhouse.functions.text import FULL_NAME
+from haulhouse.functions.text import full_name
 from haulhouse.plans import deliveries, trips
 from haulhouse.plans.deliveries import Operations
-from haulhouse.sources.files import read_tables
+from haulhouse.sources.files import read_table, read_tables
 
 
 def extract_deliveries(spark: SparkSession, source: str) -> DataFrame:
-    """Each delivery with its trip, vehicle, driver and route as one wide row; a broken link drops the delivery."""
+    """Each delivery with its trip, vehicle, driver and route as one wide row.
+
+    A null or unknown reference at any step drops the delivery. There is no filter on date, status or weight.
+    """
     return deliveries.extract(Operations.read(spark, source))
 
 
 def transform_deliveries(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
-    """Punctuality, productivity, fuel, cost and revenue of each delivery with a believable weight."""
-    return deliveries.transform(Operations.read(spark, source), terms).selectExpr(
+    """Punctuality, productivity, fuel, cost and revenue of each extracted delivery with a valid weight.
+
+    A trip's cost is shared by all its packages, also by those that are then dropped for their weight.
+    """
+    return deliveries.transform(Operations.read(spark, source), terms).select(
         "delivery_id",
         "trip_id",
         "delivery_time_minutes",
@@ -27,25 +34,28 @@ def transform_deliveries(spark: SparkSession, source: str, terms: Terms = STANDA
         "deliveries_per_hour",
         "fuel_efficiency_km_per_liter",
         "cost_per_delivery",
-        "double(revenue_per_delivery) AS revenue_per_delivery",
+        F.col("revenue_per_delivery").cast("double"),
         "date_key",
         "scheduled_time_key",
     )
 
 
 def active_resources(spark: SparkSession, source: str) -> DataFrame:
-    """The vehicles and drivers that can be booked, as one roster."""
-    vehicles, drivers = map(trips.active, read_tables(spark, source, "vehicles", "drivers"))
-    return vehicles.selectExpr("'vehicle' AS resource", "vehicle_id AS resource_id", "license_plate AS label").union(
-        drivers.selectExpr("'driver'", "driver_id", FULL_NAME)
+    """The vehicles and drivers that can be booked, as one roster labeled by plate or name."""
+    vehicles = trips.active(read_table(spark, source, "vehicles"))
+    drivers = trips.active(read_table(spark, source, "drivers"))
+    return (
+        vehicles.select(F.lit("vehicle"), "vehicle_id", "license_plate")
+        .union(drivers.select(F.lit("driver"), "driver_id", full_name()))
+        .toDF("resource", "resource_id", "label")
     )
 
 
 def completed_trip_destinations(spark: SparkSession, source: str) -> DataFrame:
-    """Completed trips with their times, load and destination city."""
+    """Completed trips on a known route, with their times, load and destination city."""
     return trips.completed_trip_destinations(*read_tables(spark, source, "trips", "routes"))
 
 
 def vehicle_trip_stats(spark: SparkSession, source: str) -> DataFrame:
-    """Trip count and first and last departure of every vehicle, idle ones included."""
+    """Trip count and first and last departure of every vehicle. An idle vehicle gets 0 and nulls."""
     return trips.vehicle_trip_stats(*read_tables(spark, source, "vehicles", "trips"))

@@ -1,9 +1,8 @@
-"""Selections of trips and fleet that reports, audits and the generator share."""
+"""Selections of the fleet, its trips and their packages that reports, audits, models and the generator share."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.sql import exprs
 from haulhouse.operators.joins import lookup
 from haulhouse.schemas import AMOUNT
 
@@ -11,22 +10,38 @@ UNLISTED_DISTANCE_KM = 500
 
 
 def active(resources: DataFrame) -> DataFrame:
-    """The vehicles or drivers in service."""
-    return resources.where("status = 'active'")
+    """The vehicles or drivers in service. Here and below, a status has to match exactly, case included."""
+    return resources.where(F.col("status") == "active")
 
 
 def completed(trips: DataFrame) -> DataFrame:
-    return trips.where("status = 'completed'")
+    """The trips that have ended."""
+    return trips.where(F.col("status") == "completed")
 
 
-def fuelled(trips: DataFrame) -> DataFrame:
+def delivered(deliveries: DataFrame) -> DataFrame:
+    """The packages that were handed over."""
+    return deliveries.where(F.col("delivery_status") == "delivered")
+
+
+def fueled(trips: DataFrame) -> DataFrame:
     """The completed trips that report a positive amount of fuel."""
-    return completed(trips).where("fuel_consumed_liters > 0")
+    return completed(trips).where(F.col("fuel_consumed_liters") > 0)
 
 
 def timed(trips: DataFrame) -> DataFrame:
     """The trips that arrive strictly after they depart."""
-    return trips.where("arrival_datetime > departure_datetime")
+    return trips.where(F.col("arrival_datetime") > F.col("departure_datetime"))
+
+
+def trip_intervals(trips: DataFrame) -> DataFrame:
+    """The timed trips, with their times named as the interval operators expect."""
+    return timed(trips).withColumnsRenamed({"departure_datetime": "starts_at", "arrival_datetime": "ends_at"})
+
+
+def departures(trips: DataFrame) -> DataFrame:
+    """Each trip's vehicle, driver and ``departure_date``, for looking up what held on that day."""
+    return trips.select("trip_id", "vehicle_id", "driver_id", F.to_date("departure_datetime").alias("departure_date"))
 
 
 def with_distances(trips: DataFrame, routes: DataFrame) -> DataFrame:
@@ -44,29 +59,29 @@ def completed_trip_destinations(trips: DataFrame, routes: DataFrame) -> DataFram
 def vehicle_trip_stats(vehicles: DataFrame, trips: DataFrame) -> DataFrame:
     """Every vehicle's number of trips and its first and last departure."""
     usage = trips.groupBy("vehicle_id").agg(
-        *exprs("count(*) AS trips", "min(departure_datetime) AS first_trip", "max(departure_datetime) AS last_trip")
+        F.count("*").alias("trips"),
+        F.min("departure_datetime").alias("first_trip"),
+        F.max("departure_datetime").alias("last_trip"),
     )
-    return vehicles.join(usage, "vehicle_id", "left").selectExpr(
-        "vehicle_id", "vehicle_type", "coalesce(trips, 0) AS trip_count", "first_trip", "last_trip"
+    return vehicles.join(usage, "vehicle_id", "left").select(
+        "vehicle_id", "vehicle_type", F.zeroifnull("trips").alias("trip_count"), "first_trip", "last_trip"
     )
 
 
 def with_listed_distances(
     pairs: DataFrame, city_distances: DataFrame, unlisted_km: int = UNLISTED_DISTANCE_KM
 ) -> DataFrame:
-    """Add ``base_km`` and ``is_listed`` for ``origin_city`` and ``destination_city``.
+    """Add ``base_km`` and ``is_listed`` for each row's ``origin_city`` and ``destination_city``.
 
     The list is read in both directions, and the least distance counts where it has both.
     """
+    cities = ["origin_city", "destination_city"]
+    both_directions = F.stack(F.lit(2), "city_a", "city_b", "city_b", "city_a")
     listed = (
-        city_distances.selectExpr(
-            "stack(2, city_a, city_b, city_b, city_a) AS (origin_city, destination_city)", "distance_km"
-        )
-        .groupBy("origin_city", "destination_city")
-        .agg(F.expr("min(distance_km) AS listed_km"))
+        city_distances.select(both_directions.alias(*cities), "distance_km")
+        .groupBy(*cities)
+        .agg(F.min("distance_km").alias("base_km"))
     )
-    return lookup(pairs, listed, ["origin_city", "destination_city"], "left").selectExpr(
-        "* EXCEPT (listed_km)",
-        f"CAST(coalesce(listed_km, {unlisted_km}) AS {AMOUNT}) AS base_km",
-        "listed_km IS NOT NULL AS is_listed",
+    return lookup(pairs, listed, cities, "left").withColumns(
+        {"base_km": F.coalesce("base_km", F.lit(unlisted_km)).cast(AMOUNT), "is_listed": F.isnotnull("base_km")}
     )

@@ -1,68 +1,75 @@
-"""The business rules that every data set must pass."""
+"""The business rules that every data set must pass. A comparison with a missing value passes."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.sql import literal
+from haulhouse.functions.columns import any_of
+from haulhouse.functions.text import is_null_or_empty
 from haulhouse.functions.times import seconds_between
-from haulhouse.operators.frames import side_by_side
+from haulhouse.operators.frames import flagged, side_by_side
 from haulhouse.operators.joins import lookup
+from haulhouse.schemas import DELIVERIES, TRIPS, Table
 
-# Each check with the condition under which a row fails it. A comparison with a missing value passes.
-TRIP_CHECKS = {
-    "trips_without_vehicle": "has_parent IS NULL",
-    "arrival_before_departure": "arrival_datetime < departure_datetime",
-    "over_capacity": "total_weight_kg > capacity_kg",
-}
-DELIVERY_CHECKS = {
-    "deliveries_without_trip": "has_parent IS NULL",
-    "missing_tracking": "is_untracked",
-}
+# Each check's name with the condition under which a row fails it.
+Checks = Mapping[str, Column]
 
-_IS_UNTRACKED = "coalesce(tracking_number, '') = '' AS is_untracked"
 
+def _trip_checks() -> Checks:
+    return {
+        "trips_without_vehicle": F.isnull("has_vehicle"),
+        "arrival_before_departure": F.col("arrival_datetime") < F.col("departure_datetime"),
+        "over_capacity": F.col("total_weight_kg") > F.col("capacity_kg"),
+    }
 
-def _checkable_trips(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
-    return lookup(trips, vehicles.selectExpr("vehicle_id", "capacity_kg", "true AS has_parent"), "vehicle_id", "left")
 
+def _delivery_checks() -> Checks:
+    return {"deliveries_without_trip": F.isnull("has_trip"), "missing_tracking": F.col("is_untracked")}
 
-def _checkable_packages(packages: DataFrame, trips: DataFrame) -> DataFrame:
-    return lookup(packages, trips.selectExpr("trip_id", "true AS has_parent"), "trip_id", "left")
 
+def _is_untracked() -> Column:
+    return is_null_or_empty("tracking_number").alias("is_untracked")
 
-def failures(rows: DataFrame, table: str, key: str, checks: Mapping[str, str]) -> DataFrame:
-    """One row per check and row that meets its condition: ``check_name``, ``table_name`` and ``row_id``."""
-    verdicts = ", ".join(f"{literal(name)}, {condition}" for name, condition in checks.items())
+
+def _with_vehicles(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
+    return lookup(trips, flagged(vehicles, "has_vehicle", "vehicle_id", "capacity_kg"), "vehicle_id", "left")
+
+
+def _with_trips(packages: DataFrame, trips: DataFrame) -> DataFrame:
+    return lookup(packages, flagged(trips, "has_trip", "trip_id"), "trip_id", "left")
+
+
+def failures(rows: DataFrame, table: Table, checks: Checks) -> DataFrame:
+    """One row per check and row of a table that fails it: ``check_name``, ``table_name`` and ``row_id``."""
     return (
-        rows.where(" OR ".join(checks.values()))
-        .selectExpr(key, f"stack({len(checks)}, {verdicts}) AS (check_name, failed)")
+        rows.where(any_of(checks.values()))
+        .select(F.col(table.key).alias("row_id"), *(fails.alias(name) for name, fails in checks.items()))
+        .unpivot("row_id", list(checks), "check_name", "failed")
         .where("failed")
-        .selectExpr("check_name", f"{literal(table)} AS table_name", f"{key} AS row_id")
+        .select("check_name", F.lit(table.name).alias("table_name"), "row_id")
     )
 
 
 def offending_rows(trips: DataFrame, vehicles: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per check and row that fails it. All checks of a table share one pass over it."""
-    packages = _checkable_packages(deliveries.selectExpr("delivery_id", "trip_id", _IS_UNTRACKED), trips)
-    return failures(_checkable_trips(trips, vehicles), "trips", "trip_id", TRIP_CHECKS).union(
-        failures(packages, "deliveries", "delivery_id", DELIVERY_CHECKS)
-    )
+    packages = deliveries.select("delivery_id", "trip_id", _is_untracked())
+    failed_trips = failures(_with_vehicles(trips, vehicles), TRIPS, _trip_checks())
+    failed_deliveries = failures(_with_trips(packages, trips), DELIVERIES, _delivery_checks())
+    return failed_trips.unionByName(failed_deliveries)
 
 
 def violation_counts(trips: DataFrame, vehicles: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row with a count for each check and ``all_passed``. Packages are counted per trip before the join."""
-    packages = deliveries.groupBy("trip_id", F.expr(_IS_UNTRACKED)).agg(F.expr("count(*) AS packages"))
-    counts = side_by_side(
-        _checkable_trips(trips, vehicles).selectExpr(
-            *(f"count_if({fails}) AS {name}" for name, fails in TRIP_CHECKS.items())
-        ),
-        _checkable_packages(packages, trips).selectExpr(
-            *(f"coalesce(sum(IF({fails}, packages, 0)), 0) AS {name}" for name, fails in DELIVERY_CHECKS.items())
-        ),
+    trip_counts = _with_vehicles(trips, vehicles).agg(
+        *(F.count_if(fails).alias(name) for name, fails in _trip_checks().items())
+    )
+    packages = deliveries.groupBy("trip_id", _is_untracked()).count()
+    delivery_counts = _with_trips(packages, trips).agg(
+        *(F.zeroifnull(F.sum(F.when(fails, F.col("count")))).alias(name) for name, fails in _delivery_checks().items())
     )
-    return counts.selectExpr("*", f"{' + '.join(counts.columns)} = 0 AS all_passed")
+    counts = side_by_side(trip_counts, delivery_counts)
+    return counts.withColumn("all_passed", F.greatest(*counts.columns) == 0)
 
 
 def check_report(trips: DataFrame, vehicles: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -70,7 +77,7 @@ def check_report(trips: DataFrame, vehicles: DataFrame, deliveries: DataFrame) -
     return (
         violation_counts(trips, vehicles, deliveries)
         .unpivot("all_passed", None, "check_name", "violations")
-        .selectExpr("check_name", "violations", "violations = 0 AS passed", "all_passed")
+        .select("check_name", "violations", (F.col("violations") == 0).alias("passed"), "all_passed")
     )
 
 
@@ -78,12 +85,12 @@ def impossible_deliveries(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
     """The packages that were delivered before their trip left."""
     return (
         lookup(deliveries, trips, "trip_id")
-        .where("delivered_datetime < departure_datetime")
-        .selectExpr(
+        .where(F.col("delivered_datetime") < F.col("departure_datetime"))
+        .select(
             "delivery_id",
             "trip_id",
             "departure_datetime",
             "delivered_datetime",
-            f"{seconds_between('delivered_datetime', 'departure_datetime')} AS seconds_early",
+            seconds_between("delivered_datetime", "departure_datetime").alias("seconds_early"),
         )
     )

@@ -1,162 +1,88 @@
-"""The constraints declared in ``schemas``. Parquet enforces none of them, so they are audited and applied here."""
+"""Audits of the constraints that ``schemas`` declares and that Parquet, unlike a database, does not enforce."""
 
 from collections.abc import Iterator, Mapping
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.sql import exprs, literal
-from haulhouse.operators.frames import concurrently, constant_rows, union_all
-from haulhouse.operators.joins import lookup
+from haulhouse.operators.frames import constant_rows, flagged, union_all
 from haulhouse.schemas import OPERATIONAL_TABLES, Table
-from haulhouse.sources.tables import StoredTable
-
-Tables = Mapping[str, DataFrame]
-
-# Why a row is rejected; the first reason that applies counts.
-REASONS = ("missing", "too_long", "duplicate", "orphan")
 
 
 class Rule(NamedTuple):
-    """A rule on one column. ``broken_if`` tests a row alone, and is None where values must not repeat."""
+    """A rule on one column. ``broken_if`` tests a row on its own; it is None where values must not repeat."""
 
     table_name: str
     column_name: str
     rule_name: str
-    broken_if: str | None = None
+    broken_if: Column | None = None
 
 
 def rules_of(table: Table) -> Iterator[Rule]:
+    """A table's primary key, unique, not-null and length rules."""
     yield Rule(table.name, table.key, "primary_key")
     for column, field in table.fields.items():
         if field.unique:
             yield Rule(table.name, column, "unique")
         if field.required:
-            yield Rule(table.name, column, "not_null", f"{column} IS NULL")
+            yield Rule(table.name, column, "not_null", F.isnull(column))
         if field.max_length:
-            yield Rule(table.name, column, "max_length", f"length({column}) > {field.max_length}")
+            yield Rule(table.name, column, "max_length", F.length(column) > field.max_length)
+
 
+def _evidence(rows: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:
+    """In one scan and per rule number: the values that must not repeat, or a marker for each row that breaks it."""
+    cells = []
+    for number, rule in rules.items():
+        is_marker = rule.broken_if is not None
+        value = F.when(rule.broken_if, "") if is_marker else F.col(rule.column_name).cast("string")
+        cells += [F.lit(number), F.lit(is_marker), value]
+    return rows.select(F.stack(F.lit(len(rules)), *cells).alias("rule", "is_marker", "value")).dropna(subset="value")
 
-def _foreign_keys(table: Table) -> dict[str, str]:
-    return {column: field.parent for column, field in table.fields.items() if field.parent}
 
+def column_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of rows that break each rule, 0 included. Of rows that share a value, the first does not count."""
+    rules = dict(enumerate(rule for name in tables for rule in rules_of(OPERATIONAL_TABLES[name])))
+    evidence = union_all(
+        _evidence(rows, {number: rule for number, rule in rules.items() if rule.table_name == name})
+        for name, rows in tables.items()
+    )
+    faulty_rows = F.when(F.col("is_marker"), F.col("count")).otherwise(F.col("count") - 1)
+    counted = evidence.groupBy(*evidence.columns).count().groupBy("rule").agg(F.sum(faulty_rows).alias("violations"))
+    listed = constant_rows(
+        evidence.sparkSession,
+        rule=list(rules),
+        table_name=[rule.table_name for rule in rules.values()],
+        column_name=[rule.column_name for rule in rules.values()],
+        rule_name=[rule.rule_name for rule in rules.values()],
+    )
+    return listed.join(counted, "rule", "left").drop("rule").fillna({"violations": 0})
 
-def column_violations(tables: Tables) -> DataFrame:
-    """The number of rows that break each rule. Of rows that share a value, the first does not count.
 
-    Every table is scanned once. It emits the values that must not repeat, and a marker for each other broken rule.
-    """
-    rules = [rule for name in tables for rule in rules_of(OPERATIONAL_TABLES[name])]
+def _reference_audit(tables: Mapping[str, DataFrame], child: str, column: str, parent: str) -> DataFrame:
+    """One row on one foreign key. The children are counted per value first, so a hot parent is joined once."""
+    values = tables[child].groupBy(column).count()
+    is_orphan = F.isnotnull(column) & F.isnull("has_parent")
 
-    def findings(name: str) -> DataFrame:
-        emitted = [
-            f"{number}, true, IF({rule.broken_if}, '', NULL)"
-            if rule.broken_if
-            else f"{number}, false, string({rule.column_name})"
-            for number, rule in enumerate(rules)
-            if rule.table_name == name
-        ]
-        return tables[name].selectExpr(f"stack({len(emitted)}, {', '.join(emitted)}) AS (rule, is_marker, value)")
+    def children(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
 
-    counted = (
-        union_all(map(findings, tables))
-        .where("value IS NOT NULL")
-        .groupBy("rule", "is_marker", "value")
-        .agg(F.expr("count(*) - IF(is_marker, 0, 1) AS faulty"))
-        .groupBy("rule")
-        .agg(F.expr("sum(faulty) AS faulty"))
+    return values.join(flagged(tables[parent], "has_parent", column), column, "left").agg(
+        F.lit(child).alias("child_table"),
+        F.lit(column).alias("child_column"),
+        F.lit(parent).alias("parent_table"),
+        children(F.col("has_parent")).alias("matched_rows"),
+        children(F.isnull(column)).alias("null_rows"),
+        children(is_orphan).alias("orphan_rows"),
+        F.count_if(is_orphan).alias("orphan_values"),
     )
-    labels = ["table_name", "column_name", "rule_name"]
-    listed = constant_rows(counted.sparkSession, ["rule", *labels], ((n, *rule[:3]) for n, rule in enumerate(rules)))
-    return listed.join(counted, "rule", "left").selectExpr(*labels, "coalesce(faulty, 0) AS violations")
 
 
-def foreign_key_audit(tables: Tables) -> DataFrame:
+def foreign_key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each foreign key, the child rows that match a parent, are null, or are orphans."""
-
-    def audit(child: str, column: str, parent: str) -> DataFrame:
-        values = tables[child].groupBy(column).agg(F.expr("count(*) AS children"))
-        known = tables[parent].selectExpr(column, "true AS has_parent")
-        is_orphan = f"{column} IS NOT NULL AND has_parent IS NULL"
-        return values.join(known, column, "left").selectExpr(
-            f"{literal(child)} AS child_table",
-            f"{literal(column)} AS child_column",
-            f"{literal(parent)} AS parent_table",
-            "coalesce(sum(children) FILTER (WHERE has_parent), 0) AS matched_rows",
-            f"coalesce(sum(children) FILTER (WHERE {column} IS NULL), 0) AS null_rows",
-            f"coalesce(sum(children) FILTER (WHERE {is_orphan}), 0) AS orphan_rows",
-            f"count_if({is_orphan}) AS orphan_values",
-        )
-
     return union_all(
-        audit(child, column, parent)
+        _reference_audit(tables, child, column, parent)
         for child in tables
-        for column, parent in _foreign_keys(OPERATIONAL_TABLES[child]).items()
-    )
-
-
-def with_rejection_reasons(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """Add the ``reason`` for which a database would refuse each row, or null.
-
-    Of rows that share a unique value, the one with the least id is not a duplicate.
-    """
-    rules = list(rules_of(table))
-    faults = {
-        "missing": [rule.broken_if for rule in rules if rule.rule_name == "not_null"],
-        "too_long": [rule.broken_if for rule in rules if rule.rule_name == "max_length"],
-        "duplicate": [],
-        "orphan": [],
-    }
-    judged = rows
-    # Only the faulty values are joined back. They are usually few, and then the wide rows are never shuffled.
-    for column in (rule.column_name for rule in rules if rule.rule_name == "unique"):
-        repeated = (
-            rows.groupBy(column)
-            .agg(*exprs(f"min({table.key}) AS first_with_{column}", "count(*) AS copies"))
-            .where("copies > 1")
-        )
-        judged = lookup(judged, repeated.drop("copies"), column, "left")
-        faults["duplicate"].append(f"{table.key} > first_with_{column}")
-    for column, parent in _foreign_keys(table).items():
-        unknown = rows.select(column).distinct().join(parents[parent], column, "left_anti")
-        judged = lookup(judged, unknown.selectExpr(column, f"true AS unknown_{column}"), column, "left")
-        faults["orphan"].append(f"unknown_{column}")
-    branches = " ".join(
-        f"WHEN {' OR '.join(faults[reason])} THEN {literal(reason)}" for reason in REASONS if faults[reason]
+        for column, parent in OPERATIONAL_TABLES[child].parents.items()
     )
-    return judged.selectExpr(*table.columns, f"CASE {branches} END AS reason")
-
-
-class ConstrainedStore:
-    """The operational tables in a folder, holding only rows that keep the constraints, and the rejects beside them."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.accepted = {name: StoredTable(spark, folder, table) for name, table in OPERATIONAL_TABLES.items()}
-        self.rejected = {
-            name: StoredTable(spark, folder, Table(f"rejected_{name}", **table.fields, reason="string"))
-            for name, table in OPERATIONAL_TABLES.items()
-        }
-
-    def load(self, tables: Tables) -> None:
-        """Replace the content. A child is checked against its stored parents, so rejections pass down to it."""
-        loaded: dict[str, DataFrame] = {}
-        while waiting := [table for name, table in OPERATIONAL_TABLES.items() if name not in loaded]:
-            ready = [table for table in waiting if set(_foreign_keys(table).values()) <= set(loaded)]
-            concurrently(self.spark, *(partial(self._load_table, tables[t.name], t, loaded) for t in ready))
-            loaded |= {table.name: self.accepted[table.name].read() for table in ready}
-
-    def _load_table(self, rows: DataFrame, table: Table, parents: Tables) -> None:
-        judged = with_rejection_reasons(rows, table, parents)
-        self.accepted[table.name].replace_split(judged, "reason IS NULL", self.rejected[table.name])
-
-    def outcomes(self) -> DataFrame:
-        """Per table, the stored rows by what became of them."""
-        parts = [constant_rows(self.spark, ["table_name"], zip(OPERATIONAL_TABLES))]
-        for name in OPERATIONAL_TABLES:
-            parts.append(self.accepted[name].read().selectExpr(f"'{name}' AS table_name", "'loaded' AS outcome"))
-            parts.append(self.rejected[name].read().selectExpr(f"'{name}' AS table_name", "reason AS outcome"))
-        by_outcome = (f"count_if(outcome = '{outcome}') AS {outcome}_rows" for outcome in (*REASONS, "loaded"))
-        return union_all(parts).groupBy("table_name").agg(*exprs("count(outcome) AS input_rows", *by_outcome))

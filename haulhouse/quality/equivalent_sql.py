@@ -99,7 +99,10 @@ def _judged(table: str, key: str) -> str:
             if owner == table
         ),
         *(
-            (f"{column} IS NOT NULL AND {column} NOT IN (SELECT id FROM judged_{parent} WHERE fate = 'loaded')", "orphan")
+            (
+                f"{column} IS NOT NULL AND {column} NOT IN (SELECT id FROM judged_{parent} WHERE fate = 'loaded')",
+                "orphan",
+            )
             for child, column, parent in _FOREIGN_KEYS
             if child == table
         ),
@@ -204,7 +207,8 @@ WITH versions AS (
 compared AS (
     SELECT a.*, bool_or(b.k != a.k AND b.s < a.e AND a.s < b.e) AS has_overlap,
            bool_or(b.s < a.s) AND NOT bool_or(b.s < a.s AND b.e >= a.s) AS follows_gap
-    FROM versions a LEFT JOIN versions b ON b.member = a.member AND b.member_id = a.member_id AND a.s < a.e AND b.s < b.e
+    FROM versions a LEFT JOIN versions b
+         ON b.member = a.member AND b.member_id = a.member_id AND a.s < a.e AND b.s < b.e
     GROUP BY ALL
 )
 SELECT member, member_id, count(*) AS versions, count(*) FILTER (is_current) AS current_versions,

@@ -1,35 +1,41 @@
-"""Entry points for the audits."""
+"""Entry points for the audits. They report what they find and never stop at a failure."""
 
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulhouse.defaults import AS_OF
 from haulhouse.operators.frames import union_all
 from haulhouse.plans.deliveries import Operations
 from haulhouse.quality import checks, constraints, plausibility, profile, reconciliation, star_audit
+from haulhouse.quality.constrained_store import ConstrainedStore
 from haulhouse.sources.files import read_operational_tables, read_table, read_tables
 from haulhouse.sources.scratch import checkpointed, output_folder
 from haulhouse.warehouse.jobs import batch_load, open_warehouse
 
 
+def dq_report(spark: SparkSession, source: str) -> DataFrame:
+    """Run the five quality checks and give a verdict, with one row per check.
+
+    The checks find trips without a vehicle, arrivals before departure, loads over capacity, deliveries without a
+    trip, and missing tracking numbers.
+    """
+    return checks.check_report(*read_tables(spark, source, "trips", "vehicles", "deliveries"))
+
+
 def dq_offending_rows(spark: SparkSession, source: str) -> DataFrame:
     """The rows behind each of the five quality checks, so that they can be repaired."""
     return checks.offending_rows(*read_tables(spark, source, "trips", "vehicles", "deliveries"))
 
 
-def dq_report(spark: SparkSession, source: str) -> DataFrame:
-    """The violations of each of the five quality checks, and whether all passed."""
-    return checks.check_report(*read_tables(spark, source, "trips", "vehicles", "deliveries"))
-
-
 def dq_impossible_deliveries(spark: SparkSession, source: str) -> DataFrame:
-    """The packages that were delivered before their trip left."""
+    """The packages that were delivered before their trip left. The check passes if there are none."""
     return checks.impossible_deliveries(*read_tables(spark, source, "deliveries", "trips"))
 
 
 def dq_column_constraints(spark: SparkSession, source: str) -> DataFrame:
-    """The violations of every declared primary key, unique, not-null and length rule."""
+    """The number of violations of every declared primary key, unique, not-null and length rule."""
     return constraints.column_violations(read_operational_tables(spark, source))
 
 
@@ -39,20 +45,26 @@ def dq_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dq_star_keys(spark: SparkSession, source: str, output: str | None = None, run_date: date = AS_OF) -> DataFrame:
-    """Load the day's batch into the warehouse if it is missing, and count the facts that got a stand-in key."""
+    """Audit the seven dimension keys of the stored facts, to expose those that silently got a stand-in.
+
+    The run date's batch is loaded first if the warehouse in ``output`` lacks it. Returns one row per key.
+    """
     load = batch_load(open_warehouse(spark, source, output), source, run_date)
     load.store_facts()
     return star_audit.key_audit(load.warehouse, load.operations, load.batch_id)
 
 
 def dq_dimension_history(spark: SparkSession, source: str) -> DataFrame:
-    """Vehicles and drivers whose stored versions have gaps, overlaps, or other than one current row."""
-    return union_all(
-        star_audit.history_faults(read_table(spark, source, f"prior_dim_{member}"), f"{member}_id").selectExpr(
-            f"'{member}' AS member", "*"
-        )
-        for member in ("vehicle", "driver")
-    )
+    """Vehicles and drivers whose stored versions have gaps, overlaps, or other than one current row.
+
+    A point-in-time lookup of such a member can miss, or has to choose between versions.
+    """
+
+    def faults(member: str) -> DataFrame:
+        found = star_audit.history_faults(read_table(spark, source, f"prior_dim_{member}"), f"{member}_id")
+        return found.select(F.lit(member).alias("member"), "*")
+
+    return union_all([faults("vehicle"), faults("driver")])
 
 
 def dq_status_conflicts(spark: SparkSession, source: str) -> DataFrame:
@@ -61,51 +73,60 @@ def dq_status_conflicts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dq_doubtful_services(spark: SparkSession, source: str, cost_factor: int = 5) -> DataFrame:
-    """Services entered twice, or with a cost or due date that cannot be right."""
+    """Services that were entered twice, or have a cost or due date that cannot be right."""
     return plausibility.doubtful_services(read_table(spark, source, "maintenance"), cost_factor)
 
 
 def load_source_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store the rows that keep the declared constraints, set the others aside with a reason, and count both."""
-    store = constraints.ConstrainedStore(spark, output_folder(spark, output))
+    """Store the operational rows that keep the declared constraints, and set the others aside with a reason.
+
+    Parents are stored first, so the children of a rejected row become orphans. Returns one row per table, in which
+    the rejected and the loaded rows add up to the input.
+    """
+    store = ConstrainedStore(spark, output_folder(spark, output))
     store.load(read_operational_tables(spark, source))
     return store.outcomes()
 
 
 def table_row_counts(spark: SparkSession, source: str) -> DataFrame:
-    """The row count of each operational table, largest first."""
+    """Verify a load by the row count of each operational table, largest first."""
     return profile.tables_by_size(read_operational_tables(spark, source))
 
 
 def table_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Rows, nulls, distinct values and range of every column of the operational tables."""
+    """Rows, nulls, exact distinct values and range of every column of the operational tables."""
     return profile.column_profiles(read_operational_tables(spark, source))
 
 
 def deliveries_per_trip_stats(spark: SparkSession, source: str) -> DataFrame:
-    """The mean, least and greatest number of deliveries on a trip."""
+    """The mean, least and greatest number of deliveries on a trip that has any."""
     return profile.deliveries_per_trip(read_table(spark, source, "deliveries"))
 
 
 def summary_json(spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
-    """Write the data set's sizes and quality verdict as JSON, and return them with the deliveries per trip."""
+    """Write the data set's row counts and quality verdict to ``summary.json``, also when checks fail.
+
+    Returns the same figures as one row, with the deliveries per trip.
+    """
     tables = read_operational_tables(spark, source)
-    per_trip = profile.deliveries_per_trip(tables["deliveries"])
-    summary = checkpointed(profile.dataset_summary(tables, datetime.combine(as_of, time()), per_trip))
+    summary = checkpointed(profile.dataset_summary(tables, as_of, profile.deliveries_per_trip(tables["deliveries"])))
     profile.write_summary(summary, output_folder(spark, output))
     return summary
 
 
 def load_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Account for every delivery: loaded into the warehouse, or dropped for a named reason."""
+    """Account for every delivery per scheduled month: loaded into the warehouse, or dropped for a named reason."""
     return reconciliation.load_outcomes(Operations.read(spark, source))
 
 
 def trip_weight_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Each trip's declared load beside the sum of its packages."""
+    """Each trip's declared load beside the sum of its packages, to find trips where the two disagree."""
     return reconciliation.trip_weights(*read_tables(spark, source, "trips", "deliveries"))
 
 
 def duplicate_deliveries(spark: SparkSession, source: str) -> DataFrame:
-    """Packages entered twice and tracking numbers used again, which inflate counts and revenue."""
+    """Packages entered twice and tracking numbers used again, which inflate counts and revenue.
+
+    Removing the listed rows leaves every tracking number once.
+    """
     return reconciliation.repeated_tracking_numbers(read_table(spark, source, "deliveries"))

@@ -1,27 +1,29 @@
 """Rows that keep every constraint and still cannot be right."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.ordering import exact_medians
 from haulhouse.quality.checks import failures
-from haulhouse.schemas import MAINTENANCE
+from haulhouse.quality.reconciliation import with_copy_flag
+from haulhouse.schemas import DELIVERIES, MAINTENANCE
 
-STATUS_CHECKS: Mapping[str, str] = {
-    "unknown_status": "coalesce(delivery_status, '') NOT IN ('delivered', 'pending', 'failed', 'cancelled')",
-    "delivered_without_time": "delivery_status = 'delivered' AND delivered_datetime IS NULL",
-    "time_without_delivery": "delivery_status IN ('pending', 'failed', 'cancelled') AND delivered_datetime IS NOT NULL",
-    "pending_on_completed_trip": "delivery_status = 'pending' AND status = 'completed'",
-    "delivered_on_cancelled_trip": "delivery_status = 'delivered' AND status = 'cancelled'",
-}
+UNDELIVERED_STATUSES = ("pending", "failed", "cancelled")
 
 
 def status_conflicts(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
     """Deliveries whose status is unknown or at odds with their own time or their trip, once per conflict."""
-    return failures(lookup(deliveries, trips, "trip_id", "left"), "deliveries", "delivery_id", STATUS_CHECKS)
+    status, trip_status = F.col("delivery_status"), F.col("status")
+    has_time = F.isnotnull("delivered_datetime")
+    conflicts = {
+        "unknown_status": status.isNull() | ~status.isin("delivered", *UNDELIVERED_STATUSES),
+        "delivered_without_time": (status == "delivered") & ~has_time,
+        "time_without_delivery": status.isin(*UNDELIVERED_STATUSES) & has_time,
+        "pending_on_completed_trip": (status == "pending") & (trip_status == "completed"),
+        "delivered_on_cancelled_trip": (status == "delivered") & (trip_status == "cancelled"),
+    }
+    return failures(lookup(deliveries, trips, "trip_id", "left"), DELIVERIES, conflicts)
 
 
 def doubtful_services(maintenance: DataFrame, cost_factor: int) -> DataFrame:
@@ -30,16 +32,13 @@ def doubtful_services(maintenance: DataFrame, cost_factor: int) -> DataFrame:
     A cost is excessive above ``cost_factor`` times the median positive cost of its type, in whatever case that is
     written. A service is entered twice if an earlier one equals it in everything but the id.
     """
-    services = maintenance.selectExpr("*", "lower(maintenance_type) AS kind")
-    usual_costs = exact_medians(services.where("cost > 0"), ["kind"], "cost")
-    firsts = maintenance.groupBy(*MAINTENANCE.columns[1:]).agg(F.expr("min(maintenance_id) AS maintenance_id"))
-    compared = lookup(services, usual_costs, "kind", "left").join(
-        firsts.selectExpr("maintenance_id", "true AS is_first"), "maintenance_id", "left"
-    )
+    cost, kind = F.col("cost"), F.lower("maintenance_type")
+    usual_costs = exact_medians(maintenance.where(cost > 0).withColumn("kind", kind), ["kind"], "cost")
+    services = with_copy_flag(maintenance, MAINTENANCE).withColumn("kind", kind)
     doubts = {
-        "entered_twice": "is_first IS NULL",
-        "cost_not_positive": "cost <= 0",
-        "excessive_cost": f"cost > {cost_factor} * median",
-        "due_before_service": "next_maintenance_date < maintenance_date",
+        "entered_twice": F.col("is_copy"),
+        "cost_not_positive": cost <= 0,
+        "excessive_cost": cost > F.col("median") * cost_factor,
+        "due_before_service": F.col("next_maintenance_date") < F.col("maintenance_date"),
     }
-    return failures(compared, "maintenance", "maintenance_id", doubts)
+    return failures(lookup(services, usual_costs, "kind", "left"), MAINTENANCE, doubts)

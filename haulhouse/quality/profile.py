@@ -1,18 +1,16 @@
 """Row counts, column profiles and the summary of a data set."""
 
-import json
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.sql import exprs, literal
-from haulhouse.functions.times import time_text
-from haulhouse.operators.frames import constant_rows, side_by_side, union_all
+from haulhouse.functions.times import local_time, time_text
+from haulhouse.operators.frames import side_by_side, union_all
 from haulhouse.quality.checks import violation_counts
 from haulhouse.schemas import LOCAL_TIME, OPERATIONAL_TABLES
-from haulhouse.sources.filesystem import FileSystem
+from haulhouse.sources.filesystem import write_json
 
 Tables = Mapping[str, DataFrame]
 
@@ -20,30 +18,40 @@ SUMMARY_FILE = "summary.json"
 
 
 def row_counts(tables: Tables) -> DataFrame:
-    """One row with a ``<table>_rows`` column for each table."""
-    marks = union_all(rows.selectExpr(f"{number} AS origin") for number, rows in enumerate(tables.values()))
-    return marks.selectExpr(*(f"count_if(origin = {number}) AS {name}_rows" for number, name in enumerate(tables)))
+    """One row with a ``<table>_rows`` column for each table. All tables are counted in one stage."""
+    origins = union_all(rows.select(F.lit(number).alias("origin")) for number, rows in enumerate(tables.values()))
+    counts = (F.count_if(F.col("origin") == number).alias(f"{name}_rows") for number, name in enumerate(tables))
+    return origins.agg(*counts)
 
 
 def tables_by_size(tables: Tables) -> DataFrame:
-    """One row per table, largest first and ties by name."""
-    sizes = ", ".join(f"struct(-{name}_rows AS minus_rows, {literal(name)} AS name)" for name in tables)
-    ranked = row_counts(tables).selectExpr(f"posexplode(sort_array(array({sizes}))) AS (place, size)")
-    return ranked.selectExpr("size.name AS table_name", "-size.minus_rows AS row_count", "place + 1 AS size_order")
+    """One row per table with its ``size_order``: largest first, and ties by name."""
+    sizes = (F.struct(F.negative(f"{name}_rows").alias("negated_count"), F.lit(name).alias("name")) for name in tables)
+    ranked = row_counts(tables).select(F.posexplode(F.sort_array(F.array(*sizes))).alias("position", "size"))
+    return ranked.select(
+        F.col("size.name").alias("table_name"),
+        F.negative("size.negated_count").alias("row_count"),
+        (F.col("position") + 1).alias("size_order"),
+    )
 
 
 def deliveries_per_trip(deliveries: DataFrame) -> DataFrame:
     """The mean, least and greatest number of deliveries under one ``trip_id``; null ids form one group."""
-    sizes = deliveries.groupBy("trip_id").agg(F.expr("count(*) AS size"))
-    return sizes.selectExpr(*(f"{measure}(size) AS {measure}_deliveries_per_trip" for measure in ("avg", "min", "max")))
+    sizes = deliveries.groupBy("trip_id").count()
+    return sizes.agg(
+        F.avg("count").alias("avg_deliveries_per_trip"),
+        F.min("count").alias("min_deliveries_per_trip"),
+        F.max("count").alias("max_deliveries_per_trip"),
+    )
 
 
-def dataset_summary(tables: Tables, run_time: datetime, *more: DataFrame) -> DataFrame:
+def dataset_summary(tables: Tables, run_date: date, *more: DataFrame) -> DataFrame:
     """One row with the size of each table and the verdict of the checks, beside any ``more`` one-row results."""
     counts = row_counts(tables)
     violations = violation_counts(tables["trips"], tables["vehicles"], tables["deliveries"])
-    return side_by_side(counts, *more, violations.selectExpr("all_passed AS validations_passed")).selectExpr(
-        f"{literal(run_time)} AS generation_date", f"{' + '.join(counts.columns)} AS total_records", "*"
+    verdict = violations.select(F.col("all_passed").alias("validations_passed"))
+    return side_by_side(counts, *more, verdict).select(
+        local_time(run_date).alias("generation_date"), sum(map(F.col, counts.columns)).alias("total_records"), "*"
     )
 
 
@@ -56,53 +64,66 @@ def write_summary(summary: DataFrame, folder: str) -> None:
         "table_counts": {name: row[f"{name}_rows"] for name in OPERATIONAL_TABLES},
         "validations_passed": row.validations_passed,
     }
-    FileSystem(summary.sparkSession, folder).write_text(f"{folder}/{SUMMARY_FILE}", json.dumps(document) + "\n")
+    write_json(summary.sparkSession, f"{folder}/{SUMMARY_FILE}", document)
 
 
-def column_profiles(tables: Tables) -> DataFrame:
-    """Per column of any tables: rows, nulls, the exact number of distinct values, and their range as text.
+def _as_text(value: Column, column_type: str) -> Column:
+    return time_text(value) if column_type == LOCAL_TIME else value.cast("string")
 
-    Each table is scanned once and unpivoted into cells, which have one slot per data type so that values keep
-    their own order. Equal cells are counted before the shuffle, so a common value costs no more than a rare one.
-    """
-    columns = [(name, column, kind) for name, rows in tables.items() for column, kind in rows.dtypes]
-    slots = {kind: f"slot_{number}" for number, kind in enumerate(sorted({kind for *_, kind in columns}))}
-    cell = ["position", *slots.values()]
-
-    def cells(name: str) -> DataFrame:
-        own = [
-            ", ".join([str(number), *(column if kind == other else f"CAST(NULL AS {other})" for other in slots)])
-            for number, (table, column, kind) in enumerate(columns)
-            if table == name
-        ]
-        return tables[name].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS ({', '.join(cell)})")
-
-    def extreme(aggregate: str) -> str:
-        texts = (
-            time_text(f"{aggregate}({slot})") if kind == LOCAL_TIME else f"string({aggregate}({slot}))"
-            for kind, slot in slots.items()
-        )
-        return f"coalesce({', '.join(texts)})"
 
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
+def _counts_and_ranges(rows: DataFrame) -> DataFrame:
+    """One row per column ``position``, from a single aggregate that shuffles none of the values."""
+    row_count = F.count("*")
     profiles = (
-        union_all(map(cells, tables))
-        .groupBy(*cell)
-        .agg(F.expr("count(*) AS copies"))
-        .groupBy("position")
-        .agg(
-            *exprs(
-                "sum(copies) AS row_count",
-                f"sum(IF({is_null}, copies, 0)) AS null_count",
-                f"count_if(NOT ({is_null})) AS distinct_count",
-                f"{extreme('min')} AS min_value",
-                f"{extreme('max')} AS max_value",
-            )
+        F.struct(
+            F.lit(column).alias("column_name"),
+            row_count.alias("row_count"),
+            (row_count - F.count(column)).alias("null_count"),
+            _as_text(F.min(column), column_type).alias("min_value"),
+            _as_text(F.max(column), column_type).alias("max_value"),
         )
+        for column, column_type in rows.dtypes
+    )
+    return (
+        rows.agg(F.array(*profiles).alias("profiles"))
+        .select(F.posexplode("profiles").alias("position", "profile"))
+        .select("position", "profile.*")
     )
-    listed = constant_rows(
-        profiles.sparkSession,
-        ["position", "table_name", "column_name"],
-        ((number, table, column) for number, (table, column, _) in enumerate(columns)),
+
+
+def _distinct_counts(rows: DataFrame) -> DataFrame:
+    """The exact ``distinct_count`` per column ``position`` that has any value.
+
+    The table is unpivoted into cells, which have one slot per data type so that no value has to be converted. Equal
+    cells are dropped before the shuffle, so a common value costs no more than a rare one.
+    """
+    empty_slots = {column_type: F.lit(None).cast(column_type) for _, column_type in rows.dtypes}
+    slots = [f"slot_{number}" for number in range(len(empty_slots))]
+    cells = []
+    for position, (column, column_type) in enumerate(rows.dtypes):
+        cells += [F.lit(position), *(empty_slots | {column_type: F.col(column)}).values()]
+    return (
+        rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias("position", *slots))
+        .dropna(how="all", subset=slots)
+        .distinct()
+        .groupBy("position")
+        .agg(F.count("*").alias("distinct_count"))
+    )
+
+
+def column_profiles(tables: Tables) -> DataFrame:
+    """Per column of any tables: rows, nulls, the exact number of distinct values, and their range as text."""
+    return union_all(
+        _counts_and_ranges(rows)
+        .join(_distinct_counts(rows), "position", "left")
+        .select(
+            F.lit(name).alias("table_name"),
+            "column_name",
+            "row_count",
+            "null_count",
+            F.zeroifnull("distinct_count").alias("distinct_count"),
+            "min_value",
+            "max_value",
+        )
+        for name, rows in tables.items()
     )
-    return listed.join(profiles, "position", "left").drop("position").fillna(0)

@@ -1,100 +1,123 @@
-"""Audits of the stored star."""
+"""Audits of the stored star: the facts' keys, and the dimensions' histories."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.functions.sql import exprs, literal
 from haulhouse.operators.frames import constant_rows, union_all
 from haulhouse.operators.intervals import merge_intervals
 from haulhouse.plans.deliveries import Operations
+from haulhouse.sources.tables import StoredTable
 from haulhouse.warehouse.star import Warehouse
 
-_MINUTE = "hour * 60 + minute"
 
-# For each key of a fact: its dimension, what identifies a member there, and the same value in the source row.
-_PACKAGE_LINKS = {
-    "date_key": ("dim_date", "unix_date(full_date)", "unix_date(date(scheduled_datetime))"),
-    "scheduled_time_key": ("dim_time", _MINUTE, "hour(scheduled_datetime) * 60 + minute(scheduled_datetime)"),
-    "delivered_time_key": ("dim_time", _MINUTE, "hour(delivered_datetime) * 60 + minute(delivered_datetime)"),
-    "customer_key": ("dim_customer", "customer_name", "customer_name"),
-}
-_TRIP_LINKS = {
-    "route_key": ("dim_route", "route_id", "route_id"),
-    "vehicle_key": ("dim_vehicle", "IF(is_current, vehicle_id, NULL)", "vehicle_id"),
-    "driver_key": ("dim_driver", "IF(is_current, driver_id, NULL)", "driver_id"),
-}
-_LINKS = _PACKAGE_LINKS | _TRIP_LINKS
+class Link(NamedTuple):
+    """A key of the facts, its dimension, what identifies a member there, and the same value in the source row."""
+
+    key_column: str
+    dimension: StoredTable
+    stored_member: Column
+    source_member: Column
+
+
+def _package_links(warehouse: Warehouse) -> list[Link]:
+    def minute_of(time: str) -> Column:
+        return F.hour(time) * 60 + F.minute(time)
+
+    stored_minute = F.col("hour") * 60 + F.col("minute")
+    return [
+        Link("date_key", warehouse.dim_date, F.unix_date("full_date"), F.unix_date(F.to_date("scheduled_datetime"))),
+        Link("scheduled_time_key", warehouse.dim_time, stored_minute, minute_of("scheduled_datetime")),
+        Link("delivered_time_key", warehouse.dim_time, stored_minute, minute_of("delivered_datetime")),
+        Link("customer_key", warehouse.dim_customer, F.col("customer_name"), F.col("customer_name")),
+    ]
+
+
+def _trip_links(warehouse: Warehouse) -> list[Link]:
+    is_current = F.col("is_current")
+    return [
+        Link("route_key", warehouse.dim_route, F.col("route_id"), F.col("route_id")),
+        Link("vehicle_key", warehouse.dim_vehicle, F.when(is_current, F.col("vehicle_id")), F.col("vehicle_id")),
+        Link("driver_key", warehouse.dim_driver, F.when(is_current, F.col("driver_id")), F.col("driver_id")),
+    ]
+
+
+def _claims(rows: DataFrame, links: Sequence[Link]) -> DataFrame:
+    """For each key of each row, the member that it should stand for, with the row's number of ``facts``."""
+    cells = []
+    for link in links:
+        cells += [F.lit(link.key_column), F.col(link.key_column).cast("bigint"), link.source_member.cast("string")]
+    return rows.select(F.stack(F.lit(len(links)), *cells).alias("key_column", "key", "member"), "facts")
 
 
-def _claims(rows: DataFrame, links: dict[str, tuple[str, str, str]]) -> DataFrame:
-    """For each key of each row, the member that the key should stand for."""
-    cells = ", ".join(f"{literal(key)}, bigint({key}), string({own})" for key, (_, _, own) in links.items())
-    return rows.selectExpr(f"stack({len(links)}, {cells}) AS (key_column, key, member)", "facts")
+def _stored_members(link: Link) -> DataFrame:
+    return link.dimension.read().select(
+        F.lit(link.key_column).alias("key_column"),
+        F.col(link.dimension.schema.key).cast("bigint").alias("key"),
+        link.stored_member.cast("string").alias("member"),
+        link.stored_member.isNotNull().alias("is_stored"),
+    )
 
 
 def key_audit(warehouse: Warehouse, operations: Operations, batch_id: int) -> DataFrame:
     """Per dimension key of a batch's facts: how many lead to the delivery's own member, and how many do not.
 
     A stand-in key is also the key of a real member, so its mere presence in the dimension proves nothing. The
-    dimension must have that key for the very member that the source delivery names.
+    dimension must have that key for the very member that the source delivery names. Claims and stored members of all
+    seven keys meet in one aggregation, which takes the place of seven joins.
     """
     stored = warehouse.facts.read_batch(batch_id)
-    packages = stored.selectExpr("delivery_id", *_PACKAGE_LINKS, "1L AS facts")
-    trips = stored.groupBy("trip_id", *_TRIP_LINKS).agg(F.expr("count(*) AS facts"))
-    members = (
-        warehouse.tables[dimension]
-        .read()
-        .selectExpr(
-            f"{literal(key)} AS key_column",
-            f"bigint({warehouse.tables[dimension].schema.key}) AS key",
-            f"string({member}) AS member",
-            "member IS NOT NULL AS is_stored",
-        )
-        for key, (dimension, member, _) in _LINKS.items()
-    )
+    package_links, trip_links = _package_links(warehouse), _trip_links(warehouse)
+    links = package_links + trip_links
+    packages = stored.select("delivery_id", *(link.key_column for link in package_links), F.lit(1).alias("facts"))
+    trips = stored.groupBy("trip_id", *(link.key_column for link in trip_links)).agg(F.count("*").alias("facts"))
     parts = [
-        _claims(packages.join(operations.deliveries, "delivery_id", "left"), _PACKAGE_LINKS),
-        _claims(trips.join(operations.trips, "trip_id", "left"), _TRIP_LINKS),
-        constant_rows(warehouse.spark, ["key_column"], zip(_LINKS)),
-        *members,
+        _claims(packages.join(operations.deliveries, "delivery_id", "left"), package_links),
+        _claims(trips.join(operations.trips, "trip_id", "left"), trip_links),
+        constant_rows(warehouse.spark, key_column=[link.key_column for link in links]),
+        *map(_stored_members, links),
     ]
+    resolved = F.sum(F.when(F.col("resolves"), F.col("facts")).otherwise(0))
     return (
         union_all(parts)
         .groupBy("key_column", "key", "member")
-        .agg(*exprs("coalesce(sum(facts), 0) AS facts", "any(is_stored) AS resolves"))
+        .agg(F.zeroifnull(F.sum("facts")).alias("facts"), F.bool_or("is_stored").alias("resolves"))
         .groupBy("key_column")
-        .agg(*exprs("sum(IF(resolves, facts, 0)) AS resolved_rows", "sum(IF(resolves, 0, facts)) AS fallback_rows"))
+        .agg(resolved.alias("resolved_rows"), (F.sum("facts") - resolved).alias("fallback_rows"))
     )
 
 
 def history_faults(history: DataFrame, member_id: str) -> DataFrame:
     """The members of a type-2 dimension whose versions are not one unbroken chain with one current version.
 
-    A gap is a stretch without a version between two that have one, and an empty version ends no later than it starts.
+    A gap is a stretch without a version between two that have one. An empty version ends no later than it starts.
     """
-    spans = history.selectExpr(
-        f"{member_id} AS member_id",
+    spans = history.select(
+        F.col(member_id).alias("member_id"),
         "is_current",
-        "coalesce(valid_from, DATE'0001-01-01') AS starts_at",
-        "coalesce(valid_to, DATE'9999-12-31') AS ends_at",
-        "1 AS parts",
+        F.coalesce("valid_from", F.lit(str(date.min)).cast("date")).alias("starts_at"),
+        F.coalesce("valid_to", F.lit(str(date.max)).cast("date")).alias("ends_at"),
+        F.lit(1).alias("parts"),
     )
+    is_empty = F.col("ends_at") <= F.col("starts_at")
     counted = spans.groupBy("member_id").agg(
-        *exprs(
-            "count(*) AS versions",
-            "count_if(is_current) AS current_versions",
-            "count_if(ends_at <= starts_at) AS empty_versions",
-        )
+        F.count("*").alias("versions"),
+        F.count_if("is_current").alias("current_versions"),
+        F.count_if(is_empty).alias("empty_versions"),
     )
-    # Merged spans are disjoint, so a member has at most one per calendar day.
+    # Merged spans are disjoint, so a member's window holds at most one per calendar day.
+    previous_end = F.lag("ends_at").over(Window.partitionBy("member_id").orderBy("starts_at"))
     chained = (
-        merge_intervals(spans.where("starts_at < ends_at"), "member_id")
-        .selectExpr("*", "starts_at > lag(ends_at) OVER (PARTITION BY member_id ORDER BY starts_at) AS follows_gap")
+        merge_intervals(spans.where(~is_empty), "member_id")
+        .withColumn("follows_gap", F.col("starts_at") > previous_end)
         .groupBy("member_id")
-        .agg(*exprs("sum(IF(parts > 1, parts, 0)) AS overlapping_versions", "count_if(follows_gap) AS gaps"))
-    )
-    return (
-        counted.join(chained, "member_id", "left")
-        .fillna(0)
-        .where("current_versions != 1 OR empty_versions + overlapping_versions + gaps > 0")
+        .agg(
+            F.sum(F.when(F.col("parts") > 1, F.col("parts"))).alias("overlapping_versions"),
+            F.count_if("follows_gap").alias("gaps"),
+        )
     )
+    is_broken = (F.col("current_versions") != 1) | (F.greatest("empty_versions", "overlapping_versions", "gaps") > 0)
+    return counted.join(chained, "member_id", "left").fillna(0).where(is_broken)

@@ -1,12 +1,11 @@
 """Who the customers are and how much they bring in. The name is a customer's only identity."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulhouse.functions.numbers import ratio, total
-from haulhouse.functions.sql import exprs, literal
-from haulhouse.functions.text import folded_name, place_of
-from haulhouse.functions.times import month_key
+from haulhouse.functions.text import first_line, folded_name, is_blank
+from haulhouse.functions.times import month_key, month_start
 from haulhouse.operators.graphs import connected_components
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.ordering import running_totals
@@ -16,75 +15,87 @@ from haulhouse.sources.scratch import checkpointed
 def revenue_concentration(facts: DataFrame) -> DataFrame:
     """All customers ranked by revenue, then name, with the share of revenue up to and including each."""
     customers = facts.groupBy("customer_name").agg(
-        *exprs("count(*) AS deliveries", f"{total('revenue_per_delivery')} AS revenue")
+        F.count("*").alias("deliveries"), total("revenue_per_delivery").alias("revenue")
     )
-    ranked, totals = running_totals(
-        customers, [F.desc("revenue"), "customer_name"], {"revenue_rank": "1", "revenue_so_far": "revenue"}
+    ranked, grand_totals = running_totals(
+        customers, [F.desc("revenue"), "customer_name"], {"revenue_rank": F.lit(1), "revenue_so_far": "revenue"}
     )
-    share = ratio("revenue_so_far", literal(totals["revenue_so_far"]))
-    return ranked.selectExpr("* EXCEPT (revenue_so_far)", f"{share} AS cumulative_share")
+    share = ratio("revenue_so_far", F.lit(grand_totals["revenue_so_far"]))
+    return ranked.withColumn("cumulative_share", share).drop("revenue_so_far")
 
 
 def retention(facts: DataFrame) -> DataFrame:
     """Of the customers first served in each month, how many were served again some months later."""
     # A customer's window holds one row per calendar month, and a cohort's one per later month.
-    active_months = facts.selectExpr("customer_name", "trunc(date(scheduled_datetime), 'MM') AS month").dropna().distinct()
+    active_months = facts.select("customer_name", month_start("scheduled_datetime").alias("month")).dropna().distinct()
+    cohort_size = F.max("customers").over(Window.partitionBy("first_month"))
     return (
-        active_months.selectExpr("month", "min(month) OVER (PARTITION BY customer_name) AS first_month")
+        active_months.withColumn("first_month", F.min("month").over(Window.partitionBy("customer_name")))
         .groupBy("first_month", "month")
-        .agg(F.expr("count(*) AS customers"))
-        .selectExpr(
-            f"{month_key('first_month')} AS cohort_month_key",
-            "int(months_between(month, first_month)) AS months_later",
+        .agg(F.count("*").alias("customers"))
+        .select(
+            month_key("first_month").alias("cohort_month_key"),
+            F.months_between("month", "first_month").cast("int").alias("months_later"),
             "customers",
-            "customers / max(customers) OVER (PARTITION BY first_month) AS retained_share",
+            (F.col("customers") / cohort_size).alias("retained_share"),
         )
     )
 
 
 def name_variants(deliveries: DataFrame) -> DataFrame:
-    """Spellings that differ only in case, accents, spacing or Unicode form, each with the most used one."""
+    """Spellings that differ only in case, accents, spacing or Unicode form, each with the most used one.
+
+    Names are counted before they are folded, so each spelling is folded once however many packages it has.
+    """
     spellings = checkpointed(
         deliveries.groupBy("customer_name")
-        .agg(F.expr("count(*) AS deliveries"))
+        .agg(F.count("*").alias("deliveries"))
         .withColumn("folded_name", folded_name("customer_name"))
     )
+    most_deliveries_then_least_name = F.struct(-F.col("deliveries"), "customer_name")
     groups = (
-        spellings.groupBy("folded_name")
-        .agg(*exprs("min(struct(-deliveries, customer_name)).customer_name AS main_name", "count(*) AS spellings"))
-        .where("spellings > 1 AND folded_name != ''")
+        spellings.where(F.col("folded_name") != "")
+        .groupBy("folded_name")
+        .agg(
+            F.min_by("customer_name", most_deliveries_then_least_name).alias("main_name"),
+            F.count("*").alias("spellings"),
+        )
+        .where(F.col("spellings") > 1)
     )
-    return lookup(spellings, groups, "folded_name").selectExpr(
+    return lookup(spellings, groups, "folded_name").select(
         "customer_name", "folded_name", "main_name", "spellings", "deliveries"
     )
 
 
 def households(deliveries: DataFrame) -> DataFrame:
-    """Every name with its household: all names that chains of shared addresses join to it.
+    """Every name with its household: all names that chains of shared places join to it.
 
-    The names at a place are linked to its least name only, so a crowded address adds one edge per name.
+    A place is the first line of an address in lower case. The names at a place are linked to its least name only,
+    so a crowded address adds one edge per name and not one per pair of names.
     """
     visits = checkpointed(
-        deliveries.where("trim(customer_name) != ''")
-        .selectExpr("customer_name", f"{place_of('delivery_address')} AS place")
+        deliveries.where(~is_blank("customer_name"))
+        .select("customer_name", first_line("delivery_address").alias("place"))
         .distinct()
+        .withColumn("place", F.lower("place"))
     )
     shared_places = (
-        visits.where("place != ''")
+        visits.where(F.col("place") != "")
         .groupBy("place")
-        .agg(*exprs("min(customer_name) AS least_name", "count(*) AS names"))
-        .where("names > 1")
+        .agg(F.min("customer_name").alias("least_name"), F.count("*").alias("visits"))
+        .where(F.col("visits") > 1)
     )
-    edges = lookup(visits, shared_places, "place").selectExpr("customer_name AS a", "least_name AS b")
-    members = connected_components(edges).toDF("customer_name", "component")
-    described = members.groupBy("component").agg(*exprs("min(customer_name) AS least_name", "count(*) AS names"))
+    links = lookup(visits, shared_places, "place").select("customer_name", "least_name").toDF("a", "b")
+
+    linked = connected_components(links).withColumnRenamed("node", "customer_name")
+    described = linked.groupBy("component").agg(F.min("customer_name").alias("least_name"), F.count("*").alias("size"))
     return (
         visits.select("customer_name")
         .distinct()
-        .join(lookup(members, described, "component"), "customer_name", "left")
-        .selectExpr(
+        .join(lookup(linked, described, "component"), "customer_name", "left")
+        .select(
             "customer_name",
-            "coalesce(least_name, customer_name) AS household_name",
-            "coalesce(names, 1) AS household_size",
+            F.coalesce("least_name", "customer_name").alias("household_name"),
+            F.coalesce("size", F.lit(1)).alias("household_size"),
         )
     )

@@ -2,84 +2,97 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.measures import DELAY_MINUTES, STANDARD_TERMS, Terms
-from haulhouse.functions.numbers import or_zero, ratio, total
-from haulhouse.functions.sql import exprs, literal
-from haulhouse.functions.times import iso_weekday, month_key, within_days
-from haulhouse.operators.frames import union_all
+from haulhouse.functions.columns import first_label
+from haulhouse.functions.measures import STANDARD_TERMS, Terms, deadline, delay_minutes, is_on_time
+from haulhouse.functions.numbers import as_total, ratio, total
+from haulhouse.functions.times import MICROSECOND, is_weekend, iso_weekday, within_days
+from haulhouse.operators.frames import flagged
 from haulhouse.operators.intervals import daily_open_totals
-from haulhouse.operators.joins import lookup
-from haulhouse.plans.deliveries import Operations, measured_packages, trip_details, with_destinations
+from haulhouse.plans.deliveries import with_destinations
+from haulhouse.plans.trips import delivered
 from haulhouse.sources.scratch import checkpointed
-from haulhouse.warehouse.calendar import seconds_of_the_day
+from haulhouse.warehouse import calendar
+
+DAYS_IN_WEEK = 7
 
 # Fifty-two weeks, so that a day is compared with the same weekday.
 DAYS_TO_YEAR_BEFORE = 364
 
 
-def delivered(deliveries: DataFrame) -> DataFrame:
-    return deliveries.where("delivery_status = 'delivered'")
-
-
 def by_city(deliveries: DataFrame, trips: DataFrame, routes: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Delivered packages scheduled in a date range, with their trips and weight, per destination city."""
     by_trip = (
         delivered(deliveries)
         .where(within_days("scheduled_datetime", first_day, last_day))
         .groupBy("trip_id")
-        .agg(*exprs("count(*) AS packages", "count(package_weight_kg) AS weighed", "sum(package_weight_kg) AS kg"))
+        .agg(
+            F.count("*").alias("packages"),
+            F.count("package_weight_kg").alias("weighed"),
+            F.sum("package_weight_kg").alias("kg"),
+        )
     )
     return (
         with_destinations(by_trip, trips, routes)
         .groupBy("destination_city")
         .agg(
-            *exprs(
-                "sum(packages) AS deliveries",
-                "count(*) AS trips",
-                f"{total('kg')} AS weight_kg",
-                f"{ratio('sum(kg)', 'sum(weighed)')} AS avg_weight_kg",
-            )
+            F.sum("packages").alias("deliveries"),
+            F.count("*").alias("trips"),
+            total("kg").alias("weight_kg"),
+            ratio(F.sum("kg"), F.sum("weighed")).alias("avg_weight_kg"),
         )
     )
 
 
 def schedule_profile(deliveries: DataFrame, terms: Terms = STANDARD_TERMS) -> DataFrame:
     """Delivered packages and their delay by scheduled weekday and hour."""
-    slots = exprs(f"{iso_weekday('scheduled_datetime')} AS day_of_week", "hour(scheduled_datetime) AS hour_of_day")
+    scheduled = F.col("scheduled_datetime")
     return (
         delivered(deliveries)
-        .where("scheduled_datetime IS NOT NULL")
-        .groupBy(*slots)
+        .where(scheduled.isNotNull())
+        .groupBy(iso_weekday(scheduled).alias("day_of_week"), F.hour(scheduled).alias("hour_of_day"))
         .agg(
-            *exprs(
-                "count(*) AS deliveries",
-                f"avg({DELAY_MINUTES}) AS avg_delay_minutes",
-                f"avg(int({terms.is_on_time})) AS on_time_share",
-            )
+            F.count("*").alias("deliveries"),
+            F.avg(delay_minutes()).alias("avg_delay_minutes"),
+            F.avg(is_on_time(terms).cast("int")).alias("on_time_share"),
         )
     )
 
 
-def shift_performance(facts: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Volume, punctuality and revenue by the kind of day and the time dimension's labels of the scheduled time."""
-    labels = ["shift", "time_of_day", "is_business_hour"]
-    by_minute = (
-        facts.where("scheduled_datetime IS NOT NULL")
-        .groupBy(*exprs("date(scheduled_datetime) AS day", "scheduled_time_key AS time_key"))
-        .agg(*exprs("count(*) AS facts", "count_if(is_on_time) AS on_time", "sum(revenue_per_delivery) AS earned"))
+def _totals_by(facts: DataFrame, *periods: Column) -> DataFrame:
+    """The additive measures of the facts that have a scheduled time."""
+    return (
+        facts.where(F.isnotnull("scheduled_datetime"))
+        .groupBy(*periods)
+        .agg(
+            F.count("*").alias("facts"),
+            F.count_if("is_on_time").alias("on_time"),
+            F.sum("delay_minutes").alias("delay"),
+            F.sum("revenue_per_delivery").alias("earned"),
+        )
     )
-    days_off = holidays.selectExpr("holiday_date AS day", "'holiday' AS day_off").distinct()
+
+
+def shift_performance(facts: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Volume, punctuality and revenue by the kind of day and the time dimension's labels of the scheduled hour."""
+    hourly = _totals_by(facts, F.to_date("scheduled_datetime").alias("day"), F.hour("scheduled_datetime").alias("hour"))
+    days_off = flagged(holidays.withColumnRenamed("holiday_date", "day"), "is_holiday", "day").distinct()
+    day_kind = first_label({"holiday": F.col("is_holiday"), "weekend": is_weekend("day")}, otherwise="weekday")
+    hour = F.col("hour")
     return (
-        lookup(by_minute, seconds_of_the_day(facts.sparkSession).where("second = 0"), "time_key")
-        .join(days_off, "day", "left")
-        .groupBy(F.expr("coalesce(day_off, IF(weekday(day) >= 5, 'weekend', 'weekday')) AS day_kind"), *labels)
+        hourly.join(days_off, "day", "left")
+        .groupBy(
+            day_kind.alias("day_kind"),
+            calendar.shift(hour).alias("shift"),
+            calendar.time_of_day(hour).alias("time_of_day"),
+            calendar.is_business_hour(hour).alias("is_business_hour"),
+        )
         .agg(
-            *exprs(
-                "sum(facts) AS deliveries", "sum(on_time) / sum(facts) AS on_time_share", f"{total('earned')} AS revenue"
-            )
+            F.sum("facts").alias("deliveries"),
+            (F.sum("on_time") / F.sum("facts")).alias("on_time_share"),
+            total("earned").alias("revenue"),
         )
     )
 
@@ -89,92 +102,34 @@ def daily_trend(facts: DataFrame) -> DataFrame:
 
     Each day's totals are handed to the later days that look back on it, so no single ordered pass is needed.
     """
-    daily = checkpointed(
-        facts.where("scheduled_datetime IS NOT NULL")
-        .groupBy(F.expr("date(scheduled_datetime) AS day"))
-        .agg(
-            *exprs(
-                "count(*) AS facts",
-                "count_if(is_on_time) AS on_time",
-                "sum(delay_minutes) AS delay",
-                "sum(revenue_per_delivery) AS earned",
-            )
-        )
-    )
+    daily = checkpointed(_totals_by(facts, F.to_date("scheduled_datetime").alias("day")))
+
+    def sum_over(column: str, days_back: Column) -> Column:
+        return F.sum(F.when(days_back, F.col(column)))
+
+    age = F.col("age")
+    same_day, same_week, year_before = age == 0, age < DAYS_IN_WEEK, age == DAYS_TO_YEAR_BEFORE
     looked_back = (
-        daily.selectExpr("*", f"explode(array(0, 1, 2, 3, 4, 5, 6, {DAYS_TO_YEAR_BEFORE})) AS age")
-        .groupBy(F.expr("day + age AS full_date"))
+        daily.withColumn("age", F.explode(F.lit([*range(DAYS_IN_WEEK), DAYS_TO_YEAR_BEFORE])))
+        .groupBy(F.date_add("day", age).alias("full_date"))
         .agg(
-            *exprs(
-                *(f"sum({name}) FILTER (WHERE age = 0) AS {name}" for name in ("facts", "on_time", "delay", "earned")),
-                "sum(on_time) FILTER (WHERE age < 7) / sum(facts) FILTER (WHERE age < 7) AS on_time_share_7d",
-                f"sum(earned) FILTER (WHERE age = {DAYS_TO_YEAR_BEFORE}) AS earned_before",
-            )
+            *(sum_over(column, same_day).alias(column) for column in ("facts", "on_time", "delay", "earned")),
+            (sum_over("on_time", same_week) / sum_over("facts", same_week)).alias("on_time_share_7d"),
+            sum_over("earned", year_before).alias("earned_before"),
         )
     )
-    calendar = daily.selectExpr("min(day) AS first_day", "max(day) AS last_day").selectExpr(
-        "posexplode(sequence(first_day, last_day)) AS (days_before, full_date)"
+
+    all_days = daily.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(
+        F.posexplode("days").alias("earlier_days", "full_date")
     )
-    return calendar.join(looked_back, "full_date", "left").selectExpr(
+    return all_days.join(looked_back, "full_date", "left").select(
         "full_date",
-        "coalesce(facts, 0) AS deliveries",
-        f"{or_zero('earned')} AS revenue",
-        "delay / facts AS avg_delay_minutes",
-        "on_time / facts AS on_time_share",
+        F.zeroifnull("facts").alias("deliveries"),
+        as_total("earned").alias("revenue"),
+        ratio("delay", "facts").alias("avg_delay_minutes"),
+        ratio("on_time", "facts").alias("on_time_share"),
         "on_time_share_7d",
-        f"IF(days_before >= {DAYS_TO_YEAR_BEFORE}, {or_zero('earned_before')}, NULL) AS revenue_year_before",
-    )
-
-
-def kpi_cube(operations: Operations, terms: Terms = STANDARD_TERMS) -> DataFrame:
-    """The facts by scheduled month, destination and vehicle type, with every subtotal; null marks a total.
-
-    A cube with two distinct counts would shuffle every fact 24 times. Instead, a trip has one destination and one
-    vehicle type, so trips add up once each is counted in its first month only. Customers are reduced to one row per
-    cell that they appear in, and each customer's few rows are brought together to be spread over the subtotals.
-    """
-    cell = ["month_key", "destination_city", "vehicle_type"]
-    trips = trip_details(operations).select("trip_id", "destination_city", "vehicle_type")
-    packages = measured_packages(operations.deliveries, terms).withColumn(
-        "month_key", F.expr(month_key("scheduled_datetime"))
-    )
-    trip_months = (
-        packages.groupBy("trip_id", "month_key")
-        .agg(*exprs("count(*) AS facts", "count_if(NOT is_on_time) AS late", "sum(revenue_per_delivery) AS earned"))
-        .selectExpr("*", "month_key = min(month_key) OVER (PARTITION BY trip_id) AS is_first_month")
-    )
-    sums = exprs("sum(facts) AS facts", "sum(late) AS late", "sum(earned) AS earned")
-    additive = (
-        lookup(trip_months, trips, "trip_id")
-        .groupBy(*cell)
-        .agg(*sums, *exprs("count(*) AS trips_seen", "count_if(is_first_month) AS trips_begun"))
-        .cube(*cell)
-        .agg(*sums, F.expr("IF(grouping(month_key) = 1, sum(trips_begun), sum(trips_seen)) AS trips"))
-    )
-    subtotal = (f"IF(getbit(subset, {bit}) = 1, {column}, NULL) AS {column}" for bit, column in enumerate(cell))
-    customers = (
-        lookup(packages, trips, "trip_id")
-        .select("customer_name", *cell)
-        .distinct()
-        .repartition("customer_name")
-        .selectExpr("*", f"explode(sequence(0, {2 ** len(cell) - 1})) AS subset")
-        .selectExpr("customer_name", *subtotal)
-        .distinct()
-        .groupBy(*cell)
-        .agg(F.expr("count(*) AS customers"))
-    )
-    return (
-        union_all([additive, customers])
-        .groupBy(*cell)
-        .agg(
-            *exprs(
-                "sum(facts) AS deliveries",
-                "sum(trips) AS trips",
-                "sum(customers) AS customers",
-                "sum(late) AS late_deliveries",
-                f"{total('earned')} AS revenue",
-            )
-        )
+        F.when(F.col("earlier_days") >= DAYS_TO_YEAR_BEFORE, as_total("earned_before")).alias("revenue_year_before"),
     )
 
 
@@ -186,20 +141,24 @@ def overdue_backlog(
     A package is overdue once its tolerance has run out, until it is delivered. One without a delivered time counts
     only while it is pending.
     """
-    spans = (
-        deliveries.where("delivered_datetime IS NOT NULL OR delivery_status = 'pending'")
-        .selectExpr(
+    # A delivery at midnight sharp is made by the end of the day before.
+    delivery_day = F.to_date(F.col("delivered_datetime") - MICROSECOND)
+    overdue_spans = (
+        deliveries.where(F.isnotnull("delivered_datetime") | (F.col("delivery_status") == "pending"))
+        .select(
             "trip_id",
             "package_weight_kg",
-            f"date(scheduled_datetime + INTERVAL {terms.tolerance_minutes} MINUTES) AS starts_at",
-            # A delivery at midnight sharp is made by the end of the day before.
-            f"least(date(delivered_datetime - INTERVAL 1 MICROSECOND), {literal(as_of)}) AS ends_at",
+            F.to_date(deadline(terms)).alias("starts_at"),
+            F.least(delivery_day, F.lit(as_of)).alias("ends_at"),
         )
-        .where("starts_at < ends_at")
+        .where(F.col("starts_at") < F.col("ends_at"))
     )
     backlog = daily_open_totals(
-        with_destinations(spans, trips, routes), "destination_city", {"kg": "coalesce(package_weight_kg, 0)"}
+        with_destinations(overdue_spans, trips, routes), "destination_city", {"kg": F.zeroifnull("package_weight_kg")}
     )
-    return backlog.selectExpr(
-        "destination_city", "day AS full_date", "open_spans AS overdue_packages", f"{or_zero('kg')} AS overdue_kg"
+    return backlog.select(
+        "destination_city",
+        F.col("day").alias("full_date"),
+        F.col("open_spans").alias("overdue_packages"),
+        as_total("kg").alias("overdue_kg"),
     )

@@ -2,14 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.functions.measures import STANDARD_TERMS, Terms
-from haulhouse.functions.numbers import or_zero, ratio
-from haulhouse.functions.sql import exprs, literal
-from haulhouse.functions.text import FULL_NAME
-from haulhouse.functions.times import month_key
+from haulhouse.functions.measures import STANDARD_TERMS, Terms, is_on_time
+from haulhouse.functions.numbers import as_total, ratio
+from haulhouse.functions.text import full_name
+from haulhouse.functions.times import month_key, month_start
 from haulhouse.operators.joins import lookup
 from haulhouse.plans.trips import active, completed, with_distances
 from haulhouse.sources.scratch import checkpointed
@@ -17,16 +16,17 @@ from haulhouse.sources.scratch import checkpointed
 
 def expiring_licenses(drivers: DataFrame, as_of: date, days: int) -> DataFrame:
     """Active drivers whose license's last valid day is past, or at most ``days`` ahead."""
+    days_left = F.datediff("license_expiry", F.lit(as_of))
     return (
         active(drivers)
-        .where(f"license_expiry <= {literal(as_of + timedelta(days=days))}")
-        .selectExpr(
+        .where(F.col("license_expiry") <= as_of + timedelta(days=days))
+        .select(
             "driver_id",
-            f"{FULL_NAME} AS full_name",
+            full_name().alias("full_name"),
             "license_number",
             "license_expiry",
-            f"datediff(license_expiry, {literal(as_of)}) AS days_left",
-            "days_left < 0 AS is_expired",
+            days_left.alias("days_left"),
+            (days_left < 0).alias("is_expired"),
         )
     )
 
@@ -34,29 +34,33 @@ def expiring_licenses(drivers: DataFrame, as_of: date, days: int) -> DataFrame:
 def performance(
     drivers: DataFrame, trips: DataFrame, routes: DataFrame, deliveries: DataFrame, terms: Terms = STANDARD_TERMS
 ) -> DataFrame:
-    """Each active driver's completed trips, their distance, and all packages on them."""
+    """Each active driver's completed trips, their distance, and all packages on them.
+
+    Packages are counted per trip first, so that a trip's distance counts once.
+    """
     carried = deliveries.groupBy("trip_id").agg(
-        *exprs("count(*) AS packages", f"count_if({terms.is_on_time}) AS on_time")
+        F.count("*").alias("packages"), F.count_if(is_on_time(terms)).alias("on_time")
     )
     worked = (
         with_distances(completed(trips).join(carried, "trip_id", "left"), routes)
         .groupBy("driver_id")
         .agg(
-            *exprs(
-                "count(*) AS trips", "sum(distance_km) AS km", "sum(packages) AS packages", "sum(on_time) AS on_time"
-            )
+            F.count("*").alias("trips"),
+            F.sum("distance_km").alias("km"),
+            F.sum("packages").alias("packages"),
+            F.sum("on_time").alias("on_time"),
         )
     )
     return (
         active(drivers)
         .join(worked, "driver_id", "left")
-        .selectExpr(
+        .select(
             "driver_id",
-            f"{FULL_NAME} AS full_name",
-            "coalesce(trips, 0) AS completed_trips",
-            f"{or_zero('km')} AS total_km",
-            "coalesce(packages, 0) AS deliveries",
-            f"{ratio('on_time', 'packages')} AS on_time_share",
+            full_name().alias("full_name"),
+            F.zeroifnull("trips").alias("completed_trips"),
+            as_total("km").alias("total_km"),
+            F.zeroifnull("packages").alias("deliveries"),
+            ratio("on_time", "packages").alias("on_time_share"),
         )
     )
 
@@ -64,27 +68,27 @@ def performance(
 def monthly_ranking(trip_totals: DataFrame) -> DataFrame:
     """Drivers ranked in each departure month by packages on time, beside their rank in the month before.
 
-    Ties share a rank. Ranks are worked out on a month's distinct scores, which stay few however many drivers
-    there are, so no task has to sort a whole month.
+    Ties share a rank. Ranks are computed on a month's distinct scores, which stay few however many drivers there
+    are, so no task has to sort a whole month.
     """
     scores = checkpointed(
-        trip_totals.groupBy(F.expr("trunc(date(departure_datetime), 'MM') AS month_start"), "driver_id").agg(
-            *exprs("sum(deliveries) AS deliveries", "sum(on_time_deliveries) AS on_time_deliveries")
+        trip_totals.groupBy(month_start("departure_datetime").alias("month"), "driver_id").agg(
+            F.sum("deliveries").alias("deliveries"), F.sum("on_time_deliveries").alias("on_time_deliveries")
         )
     )
-    at_least_as_good = "sum(drivers) OVER (PARTITION BY month_start ORDER BY on_time_deliveries DESC)"
+    at_least_as_good = F.sum("drivers").over(Window.partitionBy("month").orderBy(F.desc("on_time_deliveries")))
     ranks = (
-        scores.groupBy("month_start", "on_time_deliveries")
-        .agg(F.expr("count(*) AS drivers"))
-        .selectExpr("month_start", "on_time_deliveries", f"{at_least_as_good} - drivers + 1 AS month_rank")
+        scores.groupBy("month", "on_time_deliveries")
+        .agg(F.count("*").alias("drivers"))
+        .withColumn("month_rank", at_least_as_good - F.col("drivers") + 1)
     )
-    by_month = "OVER (PARTITION BY driver_id ORDER BY month_start)"
-    worked_before = f"lag(month_start) {by_month} = add_months(month_start, -1)"
-    return lookup(scores, ranks, ["month_start", "on_time_deliveries"]).selectExpr(
-        f"{month_key('month_start')} AS month_key",
+    by_month = Window.partitionBy("driver_id").orderBy("month")
+    worked_month_before = F.lag("month").over(by_month) == F.add_months("month", -1)
+    return lookup(scores, ranks, ["month", "on_time_deliveries"]).select(
+        month_key("month").alias("month_key"),
         "driver_id",
         "deliveries",
         "on_time_deliveries",
         "month_rank",
-        f"IF({worked_before}, lag(month_rank) {by_month}, NULL) AS previous_rank",
+        F.when(worked_month_before, F.lag("month_rank").over(by_month)).alias("previous_rank"),
     )

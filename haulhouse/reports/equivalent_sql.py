@@ -342,7 +342,8 @@ RETENTION_SQL = f"""
 WITH {FACTS},
 cohorts AS (SELECT customer_name, date_trunc('month', min(scheduled_datetime)) AS cohort FROM facts GROUP BY 1)
 SELECT strftime(cohort, '%Y%m')::INT AS cohort_month_key,
-       ((year(scheduled_datetime) - year(cohort)) * 12 + month(scheduled_datetime) - month(cohort))::INT AS months_later,
+       ((year(scheduled_datetime) - year(cohort)) * 12 + month(scheduled_datetime) - month(cohort))::INT
+           AS months_later,
        count(DISTINCT customer_name) AS customers,
        count(DISTINCT customer_name) / (SELECT count(*) FROM cohorts WHERE cohort = c.cohort) AS retained_share
 FROM facts JOIN cohorts c USING (customer_name) WHERE scheduled_datetime IS NOT NULL GROUP BY cohort, months_later

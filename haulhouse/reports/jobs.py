@@ -1,4 +1,8 @@
-"""Entry points for the reports."""
+"""Entry points for the reports. They read a source folder and store no tables.
+
+A *fact* is a delivery with a valid weight whose trip, vehicle, driver and route all exist. Names, cities and
+statuses compare exactly as they are stored.
+"""
 
 from datetime import date
 from decimal import Decimal
@@ -6,25 +10,57 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.defaults import AS_OF, HUB
+from haulhouse.functions.measures import STANDARD_TERMS, Terms
 from haulhouse.plans.deliveries import Operations, facts, trip_totals
-from haulhouse.reports import customers, deliveries, drivers, maintenance, network, routes, vehicles
+from haulhouse.plans.trips import delivered
+from haulhouse.reports import cube, customers, deliveries, drivers, maintenance, network, routes, vehicles
 from haulhouse.sources.files import read_table, read_tables
 
-LAST_YEAR = date(AS_OF.year - 1, 1, 1), date(AS_OF.year - 1, 12, 31)
+LAST_YEAR_START = date(AS_OF.year - 1, 1, 1)
+LAST_YEAR_END = date(AS_OF.year - 1, 12, 31)
+
+
+# Vehicles
 
 
 def trip_occupancy(spark: SparkSession, source: str) -> DataFrame:
-    """Each trip's load as a percentage of its vehicle's capacity."""
+    """Each trip's load as a percentage of its vehicle's capacity, where that capacity is known and positive."""
     return vehicles.trip_occupancy(*read_tables(spark, source, "trips", "vehicles"))
 
 
 def occupancy_distribution(spark: SparkSession, source: str) -> DataFrame:
-    """How full the vehicles run: trips and their percentage per occupancy band."""
+    """How full the vehicles run: the number and percentage of trips in each of four occupancy bands."""
     return vehicles.occupancy_bands(trip_occupancy(spark, source))
 
 
+def double_bookings(spark: SparkSession, source: str) -> DataFrame:
+    """Trips whose vehicle or driver is booked on another trip at the same time.
+
+    Returns one row per resource and trip, with the number of other trips that overlap it.
+    """
+    return vehicles.double_bookings(read_table(spark, source, "trips"))
+
+
+def vehicle_utilization(spark: SparkSession, source: str) -> DataFrame:
+    """Hours that each vehicle spent on the road per month, counting overlapping trips once."""
+    return vehicles.monthly_utilization(*read_tables(spark, source, "vehicles", "trips"))
+
+
+def peak_fleet_demand(spark: SparkSession, source: str) -> DataFrame:
+    """The most trips under way at once per vehicle type and day, which is the fleet that the day needed."""
+    return vehicles.daily_peaks(*read_tables(spark, source, "vehicles", "trips"))
+
+
+def vehicle_repositioning(spark: SparkSession, source: str) -> DataFrame:
+    """The unrecorded empty runs between the city where a vehicle ended one trip and where it began the next."""
+    return vehicles.repositioning(*read_tables(spark, source, "trips", "routes", "city_distances"))
+
+
+# Maintenance
+
+
 def report_maintenance_cost(spark: SparkSession, source: str) -> DataFrame:
-    """Maintenance cost per vehicle and per kilometer driven."""
+    """Every vehicle's maintenance cost, in all and per kilometer of its completed trips."""
     return maintenance.cost_per_vehicle(*read_tables(spark, source, "vehicles", "maintenance", "trips", "routes"))
 
 
@@ -39,124 +75,134 @@ def trip_compliance(spark: SparkSession, source: str) -> DataFrame:
 
 
 def report_maintenance_due(spark: SparkSession, source: str, as_of: date = AS_OF, days: int = 30) -> DataFrame:
-    """Active vehicles whose next service is overdue or due soon."""
+    """Active vehicles whose next service is overdue or due within the given days, to plan the workshop."""
     return maintenance.services_due(*read_tables(spark, source, "vehicles", "maintenance"), as_of, days)
 
 
-def double_bookings(spark: SparkSession, source: str) -> DataFrame:
-    """Trips whose vehicle or driver is booked on another trip at the same time."""
-    return vehicles.double_bookings(read_table(spark, source, "trips"))
-
-
-def vehicle_utilization(spark: SparkSession, source: str) -> DataFrame:
-    """Hours that each vehicle spent on the road per month, counting overlapping trips once."""
-    return vehicles.monthly_utilization(*read_tables(spark, source, "vehicles", "trips"))
-
-
-def peak_fleet_demand(spark: SparkSession, source: str) -> DataFrame:
-    """The most trips under way at once per vehicle type and day, which is the fleet that the day needed."""
-    return vehicles.daily_peaks(*read_tables(spark, source, "vehicles", "trips"))
-
-
-def vehicle_repositioning(spark: SparkSession, source: str) -> DataFrame:
-    """The unrecorded moves between where vehicles ended one trip and began the next."""
-    return vehicles.repositioning(*read_tables(spark, source, "trips", "routes", "city_distances"))
+# Drivers
 
 
 def report_license_expiry(spark: SparkSession, source: str, as_of: date = AS_OF, days: int = 30) -> DataFrame:
-    """Active drivers whose license has expired or expires soon."""
+    """Active drivers whose license has expired or expires within the given days."""
     return drivers.expiring_licenses(read_table(spark, source, "drivers"), as_of, days)
 
 
-def report_driver_performance(spark: SparkSession, source: str) -> DataFrame:
-    """Completed trips, distance, deliveries and punctuality of each active driver."""
-    return drivers.performance(*read_tables(spark, source, "drivers", "trips", "routes", "deliveries"))
+def report_driver_performance(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
+    """Completed trips, distance, deliveries and punctuality of each active driver, idle ones included."""
+    return drivers.performance(*read_tables(spark, source, "drivers", "trips", "routes", "deliveries"), terms)
 
 
-def driver_monthly_ranking(spark: SparkSession, source: str) -> DataFrame:
-    """Rank drivers each month by packages delivered on time, beside their rank of the month before."""
+def driver_monthly_ranking(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
+    """Rank drivers each month by facts delivered on time, beside their rank of the month before."""
     operations = Operations.read(spark, source)
-    handed_over = operations._replace(deliveries=deliveries.delivered(operations.deliveries))
-    return drivers.monthly_ranking(trip_totals(handed_over))
+    handed_over = operations._replace(deliveries=delivered(operations.deliveries))
+    return drivers.monthly_ranking(trip_totals(handed_over, terms))
+
+
+# Routes
 
 
 def report_fuel_by_route(spark: SparkSession, source: str) -> DataFrame:
-    """Fuel used per 100 km on each route, over completed trips."""
+    """Fuel used per 100 km on each route, over completed trips that report fuel."""
     return routes.fuel_by_route(*read_tables(spark, source, "trips", "routes"))
 
 
 def fuel_outliers(spark: SparkSession, source: str, factor: Decimal = Decimal("1.5")) -> DataFrame:
-    """Trips that burned far more than the median for their route and vehicle type."""
+    """Trips that burned far more than the median for their route and vehicle type: leaks, theft or typing errors."""
     return routes.fuel_outliers(*read_tables(spark, source, "trips", "vehicles", "routes"), factor)
 
 
 def city_distance_lookup(spark: SparkSession, source: str) -> DataFrame:
-    """The listed distance between each trip's two cities, and how much longer its route is."""
+    """The listed distance between each trip's two cities, in either order, and how much longer its route is.
+
+    A pair that is not listed gets 500 km.
+    """
     return routes.distance_comparison(*read_tables(spark, source, "trips", "routes", "city_distances"))
 
 
-def route_profitability(spark: SparkSession, source: str) -> DataFrame:
+def route_profitability(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
     """Revenue, cost and margin per route and month, charging each trip's fuel and toll once."""
-    return routes.profitability(Operations.read(spark, source))
+    return routes.profitability(Operations.read(spark, source), terms)
 
 
 def route_detours(spark: SparkSession, source: str) -> DataFrame:
-    """Kilometers driven beyond the shortest chain of routes between the same two cities."""
+    """Kilometers driven on each route beyond the shortest chain of routes between the same two cities."""
     return network.detours(*read_tables(spark, source, "routes", "trips"))
 
 
 def earliest_arrival_from_hub(spark: SparkSession, source: str, hub: str = HUB) -> DataFrame:
-    """For each day, how soon a parcel at the hub could have reached each city by changing between real trips."""
+    """For each day, how soon a parcel at the hub could have reached each city by changing between real trips.
+
+    The parcel is ready at midnight and may wait any time for any number of completed trips.
+    """
     return network.earliest_arrivals(*read_tables(spark, source, "trips", "routes"), hub)
 
 
+# Deliveries
+
+
 def report_deliveries_by_city(
-    spark: SparkSession, source: str, first_day: date = LAST_YEAR[0], last_day: date = LAST_YEAR[1]
+    spark: SparkSession, source: str, first_day: date = LAST_YEAR_START, last_day: date = LAST_YEAR_END
 ) -> DataFrame:
-    """Delivered packages and weight per destination city in a date range."""
+    """Delivered packages, their trips and their weight per destination city, for a range of scheduled days."""
     return deliveries.by_city(*read_tables(spark, source, "deliveries", "trips", "routes"), first_day, last_day)
 
 
-def report_schedule_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Delivered volume and delay by scheduled weekday and hour."""
-    return deliveries.schedule_profile(read_table(spark, source, "deliveries"))
+def report_schedule_profile(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
+    """Delivered volume and delay by scheduled weekday and hour, to show when the schedule is too tight."""
+    return deliveries.schedule_profile(read_table(spark, source, "deliveries"), terms)
 
 
-def report_shift_performance(spark: SparkSession, source: str) -> DataFrame:
-    """Volume, punctuality and revenue by shift, part of the day and kind of day, for staffing."""
-    return deliveries.shift_performance(facts(Operations.read(spark, source)), read_table(spark, source, "holidays"))
+def report_shift_performance(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
+    """The facts' volume, punctuality and revenue by shift, part of the day and kind of day, for staffing."""
+    holidays = read_table(spark, source, "holidays")
+    return deliveries.shift_performance(facts(Operations.read(spark, source), terms), holidays)
 
 
-def daily_kpi_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Daily volume, punctuality and revenue with a trailing week and the year before."""
-    return deliveries.daily_trend(facts(Operations.read(spark, source)))
+def daily_kpi_trend(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
+    """The facts' daily volume, punctuality and revenue, with a trailing week and the same weekday a year before."""
+    return deliveries.daily_trend(facts(Operations.read(spark, source), terms))
 
 
-def kpi_cube(spark: SparkSession, source: str) -> DataFrame:
-    """Deliveries, customers, punctuality and revenue by month, destination and vehicle type, with all subtotals."""
-    return deliveries.kpi_cube(Operations.read(spark, source))
+def kpi_cube(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
+    """Facts, trips, customers, lateness and revenue by month, destination and vehicle type, with every subtotal.
 
+    A null month, city or type marks a total over that column.
+    """
+    return cube.kpi_cube(Operations.read(spark, source), terms)
 
-def daily_overdue_backlog(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
-    """Overdue packages at each day's end, per destination city."""
-    return deliveries.overdue_backlog(*read_tables(spark, source, "deliveries", "trips", "routes"), as_of)
 
+def daily_overdue_backlog(
+    spark: SparkSession, source: str, as_of: date = AS_OF, terms: Terms = STANDARD_TERMS
+) -> DataFrame:
+    """Overdue packages and their weight at each day's end, per destination city."""
+    return deliveries.overdue_backlog(*read_tables(spark, source, "deliveries", "trips", "routes"), as_of, terms)
+
+
+# Customers
 
-def customer_revenue_concentration(spark: SparkSession, source: str) -> DataFrame:
+
+def customer_revenue_concentration(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
     """All customers ranked by revenue with their cumulative share, to show how much depends on a few accounts."""
-    return customers.revenue_concentration(facts(Operations.read(spark, source)))
+    return customers.revenue_concentration(facts(Operations.read(spark, source), terms))
 
 
-def customer_retention(spark: SparkSession, source: str) -> DataFrame:
+def customer_retention(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
     """The share of each month's new customers who receive packages again in later months."""
-    return customers.retention(facts(Operations.read(spark, source)))
+    return customers.retention(facts(Operations.read(spark, source), terms))
 
 
 def customer_name_variants(spark: SparkSession, source: str) -> DataFrame:
-    """Spellings of one name that the dimension stores as different customers, and the main one."""
+    """Spellings of one name that the dimension stores as different customers, each with the main spelling.
+
+    Spellings belong together if they differ only in case, accents, spacing or Unicode form.
+    """
     return customers.name_variants(read_table(spark, source, "deliveries"))
 
 
 def customer_households(spark: SparkSession, source: str) -> DataFrame:
-    """Groups of customer names that are linked by shared delivery addresses."""
+    """Group the customer names that shared delivery addresses link, since the name alone is a weak identity.
+
+    Returns one row per name, with the least name and the size of its household.
+    """
     return customers.households(read_table(spark, source, "deliveries"))

@@ -2,36 +2,55 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.functions.numbers import or_zero, ratio
-from haulhouse.functions.sql import exprs, literal
-from haulhouse.operators.frames import union_all
+from haulhouse.functions.numbers import as_total, ratio
+from haulhouse.operators.frames import flagged, union_all
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.temporal import History, attach_versions
-from haulhouse.plans.trips import active, completed, with_distances
+from haulhouse.plans.trips import active, completed, departures, with_distances
 
 
 def cost_per_vehicle(vehicles: DataFrame, maintenance: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each vehicle's services and completed trips, totalled apart so that neither multiplies the other."""
-    serviced = maintenance.groupBy("vehicle_id").agg(*exprs("count(*) AS service_count", "sum(cost) AS cost"))
+    """Each vehicle's services and completed trips, totaled apart so that neither multiplies the other."""
+    serviced = maintenance.groupBy("vehicle_id").agg(F.count("*").alias("services"), F.sum("cost").alias("cost"))
     driven = (
         with_distances(completed(trips), routes)
         .groupBy("vehicle_id")
-        .agg(*exprs("count(*) AS trip_count", "sum(distance_km) AS km"))
+        .agg(F.count("*").alias("trips"), F.sum("distance_km").alias("km"))
     )
     return (
         vehicles.join(serviced, "vehicle_id", "left")
         .join(driven, "vehicle_id", "left")
-        .selectExpr(
+        .select(
             "vehicle_id",
             "vehicle_type",
-            "coalesce(service_count, 0) AS services",
-            f"{or_zero('cost')} AS total_cost",
-            "coalesce(trip_count, 0) AS completed_trips",
-            f"{or_zero('km')} AS total_km",
-            f"{ratio('total_cost', 'total_km')} AS cost_per_km",
+            F.zeroifnull("services").alias("services"),
+            as_total("cost").alias("total_cost"),
+            F.zeroifnull("trips").alias("completed_trips"),
+            as_total("km").alias("total_km"),
+        )
+        .withColumn("cost_per_km", ratio("total_cost", "total_km"))
+    )
+
+
+def _vehicle_days(maintenance: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """One row per vehicle and day on which it completed a trip or was serviced, however busy the vehicle."""
+    driving = with_distances(completed(trips), routes).withColumn("day", F.to_date("departure_datetime"))
+    servicing = maintenance.withColumnRenamed("maintenance_date", "day")
+    events = [
+        flagged(driving, "is_trip", "vehicle_id", "day", "distance_km"),
+        flagged(servicing, "is_service", "vehicle_id", "day", "cost"),
+    ]
+    return (
+        union_all(events)
+        .groupBy("vehicle_id", "day")
+        .agg(
+            F.count("is_trip").alias("trips"),
+            F.sum("distance_km").alias("km"),
+            F.bool_or("is_service").alias("was_serviced"),
+            F.sum("cost").alias("cost"),
         )
     )
 
@@ -39,36 +58,31 @@ def cost_per_vehicle(vehicles: DataFrame, maintenance: DataFrame, trips: DataFra
 def service_intervals(vehicles: DataFrame, maintenance: DataFrame, trips: DataFrame, routes: DataFrame) -> DataFrame:
     """For each service day of a vehicle, the completed trips since the service day before.
 
-    Trips and services form one timeline with a row per vehicle and day, however busy the vehicle. Its running totals
-    work like an odometer that is read on the morning of each service day.
+    Running totals over the vehicle's days work like an odometer that is read on the morning of each service day, so
+    trips are never joined to services.
     """
-    driving = with_distances(completed(trips), routes).selectExpr(
-        "vehicle_id", "date(departure_datetime) AS day", "true AS is_trip", "distance_km"
-    )
-    servicing = maintenance.selectExpr("vehicle_id", "maintenance_date AS day", "true AS is_service", "cost")
-    days = (
-        union_all([driving, servicing])
-        .groupBy("vehicle_id", "day")
-        .agg(
-            *exprs(
-                "count(is_trip) AS trips", "sum(distance_km) AS km", "any(is_service) AS serviced", "sum(cost) AS cost"
-            )
+    by_day = Window.partitionBy("vehicle_id").orderBy("day")
+
+    def reading(amount: str) -> Column:
+        return F.zeroifnull(F.sum(amount).over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+
+    def since_last_service(odometer: str) -> Column:
+        return F.col(odometer) - F.lag(odometer, default=0).over(by_day)
+
+    return (
+        _vehicle_days(maintenance, trips, routes)
+        .withColumns({"trips_so_far": reading("trips"), "km_so_far": reading("km")})
+        .where("was_serviced")
+        .select(
+            "vehicle_id",
+            F.col("day").alias("maintenance_date"),
+            F.lag("day").over(by_day).alias("previous_date"),
+            as_total("cost").alias("cost"),
+            since_last_service("trips_so_far").alias("trips"),
+            as_total(since_last_service("km_so_far")).alias("total_km"),
         )
+        .join(vehicles, "vehicle_id", "left_semi")
     )
-    by_day = "PARTITION BY vehicle_id ORDER BY day"
-    before = f"OVER ({by_day} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    readings = days.selectExpr(
-        "*", f"coalesce(sum(trips) {before}, 0) AS trips_so_far", f"coalesce(sum(km) {before}, 0) AS km_so_far"
-    ).where("serviced")
-    intervals = readings.selectExpr(
-        "vehicle_id",
-        "day AS maintenance_date",
-        f"lag(day) OVER ({by_day}) AS previous_date",
-        f"{or_zero('cost')} AS cost",
-        f"trips_so_far - lag(trips_so_far, 1, 0) OVER ({by_day}) AS trips",
-        f"{or_zero(f'km_so_far - lag(km_so_far, 1, 0) OVER ({by_day})')} AS total_km",
-    )
-    return intervals.join(vehicles, "vehicle_id", "left_semi")
 
 
 def trip_compliance(trips: DataFrame, maintenance: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -76,28 +90,27 @@ def trip_compliance(trips: DataFrame, maintenance: DataFrame, drivers: DataFrame
     services = History.of_events(
         maintenance, "vehicle_id", "maintenance_date", ["maintenance_id", "maintenance_date", "next_maintenance_date"]
     )
-    departures = trips.selectExpr("trip_id", "vehicle_id", "driver_id", "date(departure_datetime) AS departure_date")
-    serviced = attach_versions(departures, "departure_date", services)
-    return lookup(serviced, drivers, "driver_id", "left").selectExpr(
+    serviced = attach_versions(departures(trips), "departure_date", services)
+    departure_date = F.col("departure_date")
+    return lookup(serviced, drivers, "driver_id", "left").select(
         "trip_id",
         "maintenance_id",
-        "datediff(departure_date, maintenance_date) AS days_since_service",
-        "departure_date > next_maintenance_date AS service_overdue",
-        "departure_date > license_expiry AS license_expired",
+        F.datediff(departure_date, "maintenance_date").alias("days_since_service"),
+        (departure_date > F.col("next_maintenance_date")).alias("service_overdue"),
+        (departure_date > F.col("license_expiry")).alias("license_expired"),
     )
 
 
 def services_due(vehicles: DataFrame, maintenance: DataFrame, as_of: date, days: int) -> DataFrame:
     """Active vehicles whose last service up to ``as_of`` set a due date that is past or at most ``days`` ahead."""
+    service = F.struct("maintenance_date", "maintenance_id", "maintenance_type", "next_maintenance_date")
     last_services = (
-        maintenance.where(f"maintenance_date <= {literal(as_of)}")
-        .groupBy("vehicle_id")
-        .agg(F.expr("max(struct(maintenance_date, maintenance_id, maintenance_type, next_maintenance_date)) AS last"))
+        maintenance.where(F.col("maintenance_date") <= as_of).groupBy("vehicle_id").agg(F.max(service).alias("last"))
     )
     return (
         active(vehicles)
         .join(last_services, "vehicle_id")
-        .selectExpr("vehicle_id", "license_plate", "last.*")
-        .where(f"next_maintenance_date <= {literal(as_of + timedelta(days=days))}")
-        .selectExpr("*", f"datediff(next_maintenance_date, {literal(as_of)}) AS days_left")
+        .select("vehicle_id", "license_plate", "last.*")
+        .where(F.col("next_maintenance_date") <= as_of + timedelta(days=days))
+        .withColumn("days_left", F.datediff("next_maintenance_date", F.lit(as_of)))
     )

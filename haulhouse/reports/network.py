@@ -1,115 +1,121 @@
 """Searches of the route network: the shortest chains of routes, and the fastest chains of real trips."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.functions.sql import exprs, literal
-from haulhouse.functions.times import hour_start, hours_between, midnight
-from haulhouse.operators.frames import union_all
+from haulhouse.functions.times import day_start, hour_start, hours_between
+from haulhouse.operators.frames import flagged, union_all
 from haulhouse.operators.graphs import least_labels
 from haulhouse.operators.joins import lookup
 from haulhouse.plans.trips import completed, timed
 from haulhouse.schemas import TOTAL
-from haulhouse.sources.scratch import materialized, work_folder
+from haulhouse.sources.scratch import scratch_space
 
 
-def detours(routes: DataFrame, trips: DataFrame) -> DataFrame:
-    """Each route between two cities beside the shortest chain of routes, and the distance driven beyond that."""
-    network = routes.where("distance_km > 0 AND origin_city != destination_city")
-    links = network.selectExpr("origin_city AS city", "destination_city AS next_city", "distance_km")
+def _links(routes: DataFrame) -> DataFrame:
+    """Routes as steps from a ``city`` to a ``next_city``."""
+    return routes.withColumnsRenamed({"origin_city": "city", "destination_city": "next_city"})
+
+
+def _shortest_chains(network: DataFrame) -> DataFrame:
+    """Per ``origin_city`` and ``city`` within reach of its longest route: ``shortest_km`` and its fewest ``legs``."""
+    links = _links(network).select("city", "next_city", "distance_km")
 
     def extend(chains: DataFrame) -> DataFrame:
-        longer = lookup(chains, links, "city").selectExpr(
-            "origin_city",
-            "longest_route_km",
-            "next_city AS city",
-            f"CAST(shortest_km + distance_km AS {TOTAL}) AS shortest_km",
-            "legs + 1 AS legs",
+        longer = lookup(chains, links, "city").withColumns(
+            {
+                "city": F.col("next_city"),
+                "shortest_km": (F.col("shortest_km") + F.col("distance_km")).cast(TOTAL),
+                "legs": F.col("legs") + 1,
+            }
         )
         # A chain that is longer than every route from its origin cannot beat any of them.
-        return longer.where("shortest_km <= longest_route_km AND city != origin_city")
+        return longer.where((F.col("shortest_km") <= F.col("reach_km")) & (F.col("city") != F.col("origin_city")))
 
-    radius = network.groupBy("origin_city").agg(F.expr("max(distance_km) AS longest_route_km"))
-    direct = lookup(network, radius, "origin_city").selectExpr(
-        "*", "destination_city AS city", f"CAST(distance_km AS {TOTAL}) AS shortest_km", "1 AS legs"
+    reach = network.groupBy("origin_city").agg(F.max("distance_km").alias("reach_km"))
+    direct = lookup(network, reach, "origin_city").withColumns(
+        {"city": F.col("destination_city"), "shortest_km": F.col("distance_km").cast(TOTAL), "legs": F.lit(1)}
     )
-    shortest = least_labels(direct, ["origin_city", "longest_route_km", "city"], ["shortest_km", "legs"], extend)
-    driven = completed(trips).groupBy("route_id").agg(F.expr("count(*) AS trips"))
+    return least_labels(direct, ["origin_city", "reach_km", "city"], ["shortest_km", "legs"], extend)
+
+
+def detours(routes: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each route between two cities beside the shortest chain of routes, and the distance driven beyond that."""
+    network = routes.where((F.col("distance_km") > 0) & (F.col("origin_city") != F.col("destination_city")))
+    shortest = _shortest_chains(network).withColumnRenamed("city", "destination_city")
+    driven = completed(trips).groupBy("route_id").agg(F.count("*").alias("completed_trips"))
+    excess_km = F.col("completed_trips") * (F.col("distance_km") - F.col("shortest_km"))
     return (
-        lookup(network, shortest.withColumnRenamed("city", "destination_city"), ["origin_city", "destination_city"])
+        lookup(network, shortest, ["origin_city", "destination_city"])
         .join(driven, "route_id", "left")
-        .selectExpr(
-            "route_id",
-            "distance_km",
-            "shortest_km",
-            "legs",
-            "coalesce(trips, 0) AS completed_trips",
-            f"CAST(completed_trips * (distance_km - shortest_km) AS {TOTAL}) AS excess_km",
-        )
+        .select("route_id", "distance_km", "shortest_km", "legs", "completed_trips")
+        .fillna({"completed_trips": 0})
+        .withColumn("excess_km", excess_km.cast(TOTAL))
     )
 
 
-def _worthwhile_legs(trips: DataFrame, routes: DataFrame, hub: str) -> DataFrame:
-    """The completed trips as legs from ``city`` to ``next_city``.
+def _useful_legs(trips: DataFrame, routes: DataFrame, hub: str) -> DataFrame:
+    """The completed trips as legs from ``city`` to ``next_city``, with the ``day`` on which they leave.
 
     A leg is dropped if a later one of the same hour arrives no later, which thins out busy links the most.
     """
-    links = routes.where(f"origin_city = {hub} OR destination_city NOT IN (origin_city, {hub})").selectExpr(
-        "route_id", "origin_city AS city", "destination_city AS next_city"
-    )
+    city, next_city = F.col("city"), F.col("next_city")
+    links = _links(routes).where((city == hub) | ((next_city != city) & (next_city != hub)))
     fastest = (
         lookup(timed(completed(trips)), links, "route_id")
-        .groupBy("city", "next_city", F.expr("departure_datetime AS leaves_at"))
-        .agg(F.expr("min(arrival_datetime) AS arrives_at"))
+        .groupBy("city", "next_city", F.col("departure_datetime").alias("leaves_at"))
+        .agg(F.min("arrival_datetime").alias("arrives_at"))
     )
-    later_legs = (
-        f"PARTITION BY city, next_city, {hour_start('leaves_at')} ORDER BY leaves_at DESC"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    later_that_hour = (
+        Window.partitionBy("city", "next_city", hour_start("leaves_at"))
+        .orderBy(F.desc("leaves_at"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        fastest.selectExpr("*", "date(leaves_at) AS day", f"min(arrives_at) OVER ({later_legs}) AS by_waiting")
-        .where("by_waiting IS NULL OR arrives_at < by_waiting")
-        .drop("by_waiting")
+        fastest.withColumn("by_waiting", F.min("arrives_at").over(later_that_hour))
+        .where(F.isnull("by_waiting") | (F.col("arrives_at") < F.col("by_waiting")))
+        .select("city", "next_city", F.to_date("leaves_at").alias("day"), "leaves_at", "arrives_at")
     )
 
 
 def _timetable(legs: DataFrame, starts: DataFrame) -> DataFrame:
     """For each city and day on which a parcel can be there, its ways onward.
 
-    Those are the day's own legs and, for each neighbouring city, one row for the best of all later days, listed as
-    leaving at the day's end. A parcel is so compared with one day's rows, however long it has to wait.
+    Those are the day's own legs and, for each neighboring city, one row for the best of all later days, listed as
+    leaving at the day's end. So a parcel is compared with one day's rows, however long it has to wait.
     """
-    legs = legs.where("city != next_city")
-    stays = legs.selectExpr("next_city AS city", "date(arrives_at) AS day").union(starts).distinct()
-    waits = lookup(stays, legs.select("city", "next_city").distinct(), "city").selectExpr("*", "true AS is_wait")
-    later_days = "PARTITION BY city, next_city ORDER BY day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    legs = legs.where(F.col("city") != F.col("next_city"))
+    stays = starts.union(legs.select("next_city", F.to_date("arrives_at"))).distinct()
+    waits = flagged(lookup(stays, legs.select("city", "next_city").distinct(), "city"), "is_wait", "*")
+    later_days = (
+        Window.partitionBy("city", "next_city").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    )
     overnight = (
         union_all([legs, waits])
         .groupBy("city", "next_city", "day")
-        .agg(*exprs("min(arrives_at) AS best_of_day", "any(is_wait) AS is_wait"))
-        .selectExpr("*", f"{midnight('day + 1')} AS leaves_at", f"min(best_of_day) OVER ({later_days}) AS arrives_at")
-        .where("is_wait AND arrives_at IS NOT NULL")
+        .agg(F.min("arrives_at").alias("best_of_day"), F.bool_or("is_wait").alias("is_wait"))
+        .withColumn("leaves_at", day_start(F.date_add("day", 1)))
+        .withColumn("arrives_at", F.min("best_of_day").over(later_days))
+        .where(F.col("is_wait") & F.isnotnull("arrives_at"))
     )
-    return legs.unionByName(overnight.select(*legs.columns))
+    return legs.unionByName(overnight.select(legs.columns))
 
 
 def earliest_arrivals(trips: DataFrame, routes: DataFrame, hub: str) -> DataFrame:
     """For each day on which a trip leaves the hub, how soon a parcel waiting there could have reached each city."""
-    hub = literal(hub)
-    with work_folder(trips.sparkSession) as folder:
-        legs, _ = materialized(_worthwhile_legs(trips, routes, hub), folder)
-        starts = legs.where(f"city = {hub}").select("city", "day").distinct()
-        timetable, _ = materialized(_timetable(legs, starts), folder)
+    with scratch_space(trips.sparkSession) as scratch:
+        legs = scratch.write(_useful_legs(trips, routes, hub)).rows
+        starts = legs.where(F.col("city") == hub).select("city", "day").distinct()
+        timetable = scratch.write(_timetable(legs, starts)).rows
 
         def extend(reached: DataFrame) -> DataFrame:
             return (
-                lookup(timetable, reached.selectExpr("*", "date(earliest_arrival) AS day"), ["city", "day"])
-                .where("leaves_at >= earliest_arrival")
-                .selectExpr("start_date", "next_city AS city", "arrives_at AS earliest_arrival")
+                lookup(timetable, reached.withColumn("day", F.to_date("earliest_arrival")), ["city", "day"])
+                .where(F.col("leaves_at") >= F.col("earliest_arrival"))
+                .withColumns({"city": F.col("next_city"), "earliest_arrival": F.col("arrives_at")})
             )
 
-        ready = starts.selectExpr("day AS start_date", "city", f"{midnight('day')} AS earliest_arrival")
+        ready = starts.withColumns({"start_date": F.col("day"), "earliest_arrival": day_start("day")})
         earliest = least_labels(ready, ["start_date", "city"], ["earliest_arrival"], extend)
-    return earliest.where(f"city != {hub}").selectExpr(
-        "*", f"{hours_between(midnight('start_date'), 'earliest_arrival')} AS transit_hours"
-    )
+    transit_hours = hours_between(day_start("start_date"), "earliest_arrival")
+    return earliest.where(F.col("city") != hub).withColumn("transit_hours", transit_hours)

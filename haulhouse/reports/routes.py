@@ -5,77 +5,74 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.measures import STANDARD_TERMS, Terms
+from haulhouse.functions.measures import STANDARD_TERMS, Terms, has_valid_weight, revenue_per_delivery, trip_cost
 from haulhouse.functions.numbers import ratio, total
-from haulhouse.functions.sql import exprs
 from haulhouse.functions.times import month_key
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.ordering import exact_medians
 from haulhouse.plans.deliveries import Operations, trip_details
-from haulhouse.plans.trips import fuelled, with_listed_distances
+from haulhouse.plans.trips import fueled, with_listed_distances
 from haulhouse.schemas import TOTAL
 
 
 def fuel_by_route(trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Liters in all and per 100 km on each route, over completed trips that report fuel."""
     burned = (
-        fuelled(trips)
+        fueled(trips)
         .groupBy("route_id")
-        .agg(*exprs("count(*) AS trips", f"{total('fuel_consumed_liters')} AS total_liters"))
+        .agg(F.count("*").alias("trips"), total("fuel_consumed_liters").alias("total_liters"))
     )
-    return burned.join(routes, "route_id").selectExpr(
-        "route_id",
-        "route_code",
-        "destination_city",
-        "trips",
-        "total_liters",
-        f"{ratio('100 * total_liters', 'trips * distance_km')} AS liters_per_100km",
+    per_100km = ratio(F.col("total_liters") * 100, F.col("trips") * F.col("distance_km"))
+    return burned.join(routes, "route_id").select(
+        "route_id", "route_code", "destination_city", "trips", "total_liters", per_100km.alias("liters_per_100km")
     )
 
 
 def fuel_outliers(trips: DataFrame, vehicles: DataFrame, routes: DataFrame, factor: Decimal) -> DataFrame:
     """Completed trips that burned over ``factor`` times the exact median of their route and vehicle type."""
-    peers = ["route_id", "vehicle_type"]
-    typed = lookup(fuelled(trips), vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id")
-    taken = lookup(typed, routes, "route_id", "left_semi")
+    peer_group = ["route_id", "vehicle_type"]
+    typed = lookup(fueled(trips), vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id")
+    medians = exact_medians(typed, peer_group, "fuel_consumed_liters").join(routes.select("route_id"), "route_id")
     return (
-        lookup(taken, exact_medians(taken, peers, "fuel_consumed_liters"), peers)
-        .where(f"fuel_consumed_liters > {factor} * median")
-        .selectExpr("trip_id", *peers, "fuel_consumed_liters", "size AS peer_trips", "double(median) AS median_liters")
+        lookup(typed, medians, peer_group)
+        .where(F.col("fuel_consumed_liters") > F.col("median") * factor)
+        .select(
+            "trip_id",
+            *peer_group,
+            "fuel_consumed_liters",
+            F.col("size").alias("peer_trips"),
+            F.col("median").cast("double").alias("median_liters"),
+        )
     )
 
 
 def distance_comparison(trips: DataFrame, routes: DataFrame, city_distances: DataFrame) -> DataFrame:
     """Each trip's route beside the listed distance between its cities. The list is consulted once per route."""
-    return lookup(trips, with_listed_distances(routes, city_distances), "route_id").selectExpr(
-        "trip_id",
-        "origin_city",
-        "destination_city",
-        "base_km",
-        "is_listed",
-        f"CAST(IF(is_listed, distance_km - base_km, NULL) AS {TOTAL}) AS extra_km",
+    extra_km = F.when(F.col("is_listed"), F.col("distance_km") - F.col("base_km")).cast(TOTAL)
+    compared = with_listed_distances(routes, city_distances).withColumn("extra_km", extra_km)
+    return lookup(trips, compared, "route_id").select(
+        "trip_id", "origin_city", "destination_city", "base_km", "is_listed", "extra_km"
     )
 
 
 def profitability(operations: Operations, terms: Terms = STANDARD_TERMS) -> DataFrame:
     """Revenue, cost and margin per route and departure month. A trip's cost counts once, also if it ran empty."""
     earned = (
-        operations.deliveries.where(terms.valid_weight)
+        operations.deliveries.where(has_valid_weight(terms))
         .groupBy("trip_id")
-        .agg(*exprs("count(*) AS packages", f"sum({terms.revenue}) AS earnings"))
+        .agg(F.count("*").alias("packages"), F.sum(revenue_per_delivery(terms)).alias("earnings"))
     )
     return (
         trip_details(operations)
         .join(earned, "trip_id", "left")
-        .groupBy("route_id", F.expr(f"{month_key('departure_datetime')} AS month_key"))
+        .groupBy("route_id", month_key("departure_datetime").alias("month_key"))
         .agg(
-            *exprs(
-                "count(*) AS trips",
-                "count_if(packages IS NULL) AS empty_trips",
-                "coalesce(sum(packages), 0) AS deliveries",
-                f"{total('earnings')} AS revenue",
-                f"{total(terms.trip_cost)} AS cost",
-            )
+            F.count("*").alias("trips"),
+            F.count_if(F.isnull("packages")).alias("empty_trips"),
+            F.zeroifnull(F.sum("packages")).alias("deliveries"),
+            total("earnings").alias("revenue"),
+            total(trip_cost(terms)).alias("cost"),
         )
-        .selectExpr("*", f"CAST(revenue - cost AS {TOTAL}) AS margin", f"{ratio('margin', 'revenue')} AS margin_share")
+        .withColumn("margin", (F.col("revenue") - F.col("cost")).cast(TOTAL))
+        .withColumn("margin_share", ratio("margin", "revenue"))
     )

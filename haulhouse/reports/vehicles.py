@@ -1,98 +1,95 @@
 """How the vehicles are loaded and used."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions.columns import first_label, label_order
 from haulhouse.functions.numbers import percent_of_total, ratio
-from haulhouse.functions.sql import exprs, label_order, literal
-from haulhouse.functions.times import micros_between, midnight, month_key
-from haulhouse.operators.intervals import count_overlaps, merge_intervals
+from haulhouse.functions.times import day_start, micros_between, month_key, month_start
+from haulhouse.operators.intervals import count_overlaps, merge_intervals, with_boundaries
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.ordering import consecutive_pairs, running_totals
-from haulhouse.plans.trips import completed, timed, with_listed_distances
+from haulhouse.plans.trips import completed, trip_intervals, with_listed_distances
 from haulhouse.schemas import TOTAL
 
-# The occupancy bands from low to high, with the upper limit of each in percent. The last takes all other trips,
-# those without a known load included.
-OCCUPANCY_BANDS = {"Baja (<30%)": "< 30", "Normal (30-70%)": "<= 70", "Óptima (70-95%)": "<= 95", "Sobre (>95%)": None}
+# The labels of the occupancy bands, from low to high.
+OCCUPANCY_BANDS = ("Baja (<30%)", "Normal (30-70%)", "Óptima (70-95%)", "Sobre (>95%)")
+
+MICROS_PER_HOUR = 3.6e9
 
 
 def trip_occupancy(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Each trip's load in percent of its vehicle's capacity, where that is known and positive."""
-    capacities = vehicles.where("capacity_kg > 0").select("vehicle_id", "capacity_kg")
-    return lookup(trips, capacities, "vehicle_id").selectExpr(
-        "trip_id",
-        "vehicle_id",
-        "total_weight_kg",
-        "capacity_kg",
-        f"{ratio('100 * total_weight_kg', 'capacity_kg')} AS occupancy_pct",
+    return (
+        lookup(trips, vehicles.where(F.col("capacity_kg") > 0).select("vehicle_id", "capacity_kg"), "vehicle_id")
+        .select("trip_id", "vehicle_id", "total_weight_kg", "capacity_kg")
+        .withColumn("occupancy_pct", ratio(F.col("total_weight_kg") * 100, "capacity_kg"))
     )
 
 
+def _occupancy_band() -> Column:
+    """The limits are compared without dividing, so exactly. The top band also takes trips without a known load."""
+    low, normal, optimal, over = OCCUPANCY_BANDS
+    load, capacity = F.col("total_weight_kg") * 100, F.col("capacity_kg")
+    limits = {low: load < capacity * 30, normal: load <= capacity * 70, optimal: load <= capacity * 95}
+    return first_label(limits, otherwise=over)
+
+
 def occupancy_bands(occupancy: DataFrame) -> DataFrame:
-    """The number and percentage of trips in each band that has any. Limits are compared without dividing."""
-    band = " ".join(
-        f"WHEN 100 * total_weight_kg {limit} * capacity_kg THEN {literal(label)}" if limit else f"ELSE {literal(label)}"
-        for label, limit in OCCUPANCY_BANDS.items()
-    )
-    counts = occupancy.selectExpr(f"CASE {band} END AS band").selectExpr(
-        "count(*) AS trips", *(f"count_if(band = {literal(label)}) AS `{label}`" for label in OCCUPANCY_BANDS)
+    """The number and percentage of the trips of ``trip_occupancy`` in each band that has any."""
+    counts = occupancy.withColumn("band", _occupancy_band()).agg(
+        F.count("*").alias("trips"), *(F.count_if(F.col("band") == band).alias(band) for band in OCCUPANCY_BANDS)
     )
     return (
         counts.unpivot("trips", None, "occupancy_band", "trip_count")
-        .where("trip_count > 0")
-        .selectExpr(
+        .where(F.col("trip_count") > 0)
+        .select(
             "occupancy_band",
-            f"{label_order('occupancy_band', OCCUPANCY_BANDS)} AS band_order",
+            label_order("occupancy_band", OCCUPANCY_BANDS).alias("band_order"),
             "trip_count",
-            f"{percent_of_total('trip_count', 'trips')} AS percentage",
+            percent_of_total("trip_count", "trips").alias("percentage"),
         )
     )
 
 
 def double_bookings(trips: DataFrame) -> DataFrame:
     """Trips during which their vehicle, or their driver, is also booked on others, and on how many."""
+    resources = F.stack(F.lit(2), F.lit("vehicle"), "vehicle_id", F.lit("driver"), "driver_id")
     bookings = (
-        timed(trips)
-        .selectExpr(
-            "stack(2, 'vehicle', vehicle_id, 'driver', driver_id) AS (resource, resource_id)",
-            "trip_id",
-            "departure_datetime AS starts_at",
-            "arrival_datetime AS ends_at",
-        )
-        .where("resource_id IS NOT NULL")
+        trip_intervals(trips)
+        .select(resources.alias("resource", "resource_id"), "trip_id", "starts_at", "ends_at")
+        .where(F.isnotnull("resource_id"))
     )
     return (
         count_overlaps(bookings, ["resource_id", "resource"], "trip_id")
-        .where("others > 0")
-        .selectExpr("resource", "trip_id", "resource_id", "others AS overlapping_trips")
+        .where(F.col("others") > 0)
+        .select("resource", "trip_id", "resource_id", F.col("others").alias("overlapping_trips"))
     )
 
 
 def monthly_utilization(vehicles: DataFrame, trips: DataFrame) -> DataFrame:
     """The hours and the share of each month that a vehicle was on the road, overlapping trips counted once."""
-    busy = merge_intervals(
-        timed(trips)
-        .where("vehicle_id IS NOT NULL")
-        .selectExpr("vehicle_id", "departure_datetime AS starts_at", "arrival_datetime AS ends_at", "1 AS parts"),
-        "vehicle_id",
-    )
-    first_month, last_month = "trunc(date(starts_at), 'MM')", "trunc(date(ends_at), 'MM')"
-    in_month = micros_between(
-        f"greatest(starts_at, {midnight('month_start')})", f"least(ends_at, {midnight('add_months(month_start, 1)')})"
+    bookings = trip_intervals(trips).where(F.isnotnull("vehicle_id")).withColumn("parts", F.lit(1))
+    busy = merge_intervals(bookings, "vehicle_id")
+
+    first_month = month_start("starts_at")
+    months_spanned = F.months_between(month_start("ends_at"), first_month).cast("int")
+    micros_in_month = micros_between(
+        F.greatest("starts_at", day_start("month")), F.least("ends_at", day_start(F.add_months("month", 1)))
     )
+    hours_of_month = F.dayofmonth(F.last_day("month")) * 24
     return (
-        busy.selectExpr("*", f"explode(sequence(0, int(months_between({last_month}, {first_month})))) AS months_later")
-        .withColumn("month_start", F.expr(f"add_months({first_month}, months_later)"))
-        .groupBy("vehicle_id", "month_start")
-        .agg(F.expr(f"sum({in_month}) / 3.6e9 AS busy_hours"))
-        .where("busy_hours > 0")
+        busy.withColumn("months_later", F.explode(F.sequence(F.lit(0), months_spanned)))
+        .withColumn("month", F.add_months(first_month, "months_later"))
+        .groupBy("vehicle_id", "month")
+        .agg((F.sum(micros_in_month) / MICROS_PER_HOUR).alias("busy_hours"))
+        .where(F.col("busy_hours") > 0)
         .join(vehicles, "vehicle_id", "left_semi")
-        .selectExpr(
+        .select(
             "vehicle_id",
-            f"{month_key('month_start')} AS month_key",
+            month_key("month").alias("month_key"),
             "busy_hours",
-            "busy_hours / (24 * day(last_day(month_start))) AS utilization",
+            (F.col("busy_hours") / hours_of_month).alias("utilization"),
         )
     )
 
@@ -103,16 +100,15 @@ def daily_peaks(vehicles: DataFrame, trips: DataFrame) -> DataFrame:
     Every departure adds one and every arrival takes one away, so the running total is back at zero between types.
     """
     changes = (
-        lookup(timed(trips), vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id")
-        .selectExpr("vehicle_type", "stack(2, departure_datetime, 1, arrival_datetime, -1) AS (instant, step)")
+        with_boundaries(lookup(trip_intervals(trips), vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id"))
         .groupBy("vehicle_type", "instant")
-        .agg(*exprs("sum(step) AS step", "count_if(step > 0) AS departures"))
+        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("departures"))
     )
+    levels = running_totals(changes, ["vehicle_type", "instant"], {"under_way": "change"}).rows
     return (
-        running_totals(changes, ["vehicle_type", "instant"], {"under_way": "step"})
-        .rows.where("departures > 0")
-        .groupBy("vehicle_type", F.expr("date(instant) AS full_date"))
-        .agg(*exprs("sum(departures) AS departures", "max(under_way) AS peak_trips"))
+        levels.where(F.col("departures") > 0)
+        .groupBy("vehicle_type", F.to_date("instant").alias("full_date"))
+        .agg(F.sum("departures").alias("departures"), F.max("under_way").alias("peak_trips"))
     )
 
 
@@ -121,16 +117,16 @@ def repositioning(trips: DataFrame, routes: DataFrame, city_distances: DataFrame
 
     No trip records these moves. Their distance is the listed one, and null for a pair that is not listed.
     """
-    legs = lookup(completed(trips).where("vehicle_id IS NOT NULL"), routes, "route_id").select(
+    legs = lookup(completed(trips).where(F.isnotnull("vehicle_id")), routes, "route_id").select(
         "vehicle_id", "departure_datetime", "trip_id", "origin_city", "destination_city"
     )
     moves = (
         consecutive_pairs(legs, "vehicle_id", ["departure_datetime", "trip_id"])
-        .selectExpr("previous.destination_city AS origin_city", "origin_city AS destination_city")
-        .where("origin_city != destination_city")
+        .select("previous.destination_city", "origin_city")
+        .toDF("origin_city", "destination_city")
+        .where(F.col("origin_city") != F.col("destination_city"))
         .groupBy("origin_city", "destination_city")
-        .agg(F.expr("count(*) AS moves"))
-    )
-    return with_listed_distances(moves, city_distances).selectExpr(
-        *moves.columns, f"CAST(IF(is_listed, moves * base_km, NULL) AS {TOTAL}) AS empty_km"
+        .agg(F.count("*").alias("moves"))
     )
+    empty_km = F.when(F.col("is_listed"), F.col("moves") * F.col("base_km")).cast(TOTAL)
+    return with_listed_distances(moves, city_distances).select(*moves.columns, empty_km.alias("empty_km"))

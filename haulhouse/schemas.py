@@ -1,7 +1,5 @@
 """The declared shape of every input table: types, defaults and the rules that the audits check."""
 
-from __future__ import annotations
-
 from dataclasses import dataclass
 
 AMOUNT = "decimal(10,2)"
@@ -31,6 +29,7 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The column names in their declared order."""
         return list(self.fields)
 
     @property
@@ -38,8 +37,14 @@ class Table:
         """The first column, which identifies a row in the operational tables and the dimensions."""
         return self.columns[0]
 
+    @property
+    def parents(self) -> dict[str, str]:
+        """The foreign keys: each such column with the name of the table that it points to."""
+        return {column: field.parent for column, field in self.fields.items() if field.parent}
+
     @property
     def ddl(self) -> str:
+        """The schema as Spark's readers take it."""
         return ", ".join(f"{column} {field.type}" for column, field in self.fields.items())
 
     def pick(self, *columns: str) -> dict[str, Field]:

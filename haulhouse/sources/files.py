@@ -1,23 +1,30 @@
 """Input tables, each a Parquet file or folder named ``<table>.parquet``, read with its declared schema."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from haulhouse.functions.sql import literal
-from haulhouse.schemas import INPUT_TABLES, OPERATIONAL_TABLES, Table
+from haulhouse.functions.columns import ColumnOrName
+from haulhouse.schemas import INPUT_TABLES, OPERATIONAL_TABLES, Field, Table
 from haulhouse.sources.filesystem import FileSystem
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a source folder keeps a table."""
     return f"{folder}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a source folder holds a table."""
+    return FileSystem(spark, folder).exists(table_path(folder, name))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An input table. Its schema is declared, so no file is opened before the first action."""
     return spark.read.schema(INPUT_TABLES[name].ddl).parquet(table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several input tables, in the order of their names."""
     return [read_table(spark, folder, name) for name in names]
 
 
@@ -27,23 +34,23 @@ def read_operational_tables(spark: SparkSession, folder: str) -> dict[str, DataF
 
 
 def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table that counts as empty where the folder lacks it."""
-    if FileSystem(spark, folder).exists(table_path(folder, name)):
-        return read_table(spark, folder, name)
-    return no_rows(spark, INPUT_TABLES[name])
+    """An input table that counts as empty where the folder lacks it."""
+    return read_table(spark, folder, name) if has_table(spark, folder, name) else no_rows(spark, INPUT_TABLES[name])
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of the files that it has now and that are added later."""
+    """An input table as a stream of the files that it has now and that are added later."""
     reader = spark.readStream.schema(INPUT_TABLES[name].ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path has to be a folder here, while a pattern matches a single file as well.
-    return reader.parquet(re.sub(r"parquet$", "{parquet}", table_path(folder, name)))
+    # A plain path has to be a folder here, while a glob pattern matches a single file as well.
+    return reader.parquet(table_path(folder, f"{{{name}}}"))
 
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
-    return conform(spark.range(0).where("false"), table)
+    """An empty table, which the optimizer removes from any plan that uses it."""
+    columns = (f"CAST(NULL AS {field.type}) AS {column}" for column, field in table.fields.items())
+    return spark.range(0).limit(0).selectExpr(*columns)
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
@@ -52,10 +59,12 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     An omitted column gets its default, while an explicit null stays null. A value that its type cannot hold, such
     as an unreadable time or too large a number, becomes null.
     """
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"try_cast({column if column in present else literal(field.default)} AS {field.type}) AS {column}"
-            for column, field in table.fields.items()
-        )
-    )
+    present_types = dict(rows.dtypes)
+
+    def conformed(column: str, field: Field) -> ColumnOrName:
+        if present_types.get(column) == field.type:
+            return column
+        value = F.col(column) if column in present_types else F.lit(field.default)
+        return value.try_cast(field.type).alias(column)
+
+    return rows.select(*(conformed(column, field) for column, field in table.fields.items()))

@@ -1,7 +1,8 @@
 """The few file operations that DataFrames lack, on whichever Hadoop file system a path names."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import json
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,16 +16,17 @@ class FileSystem:
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if the folder is missing."""
-        path = self._path(folder)
-        if not self._files.exists(path):
+        if not self.exists(folder):
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(path)]
+        return [status.getPath().getName() for status in self._files.listStatus(self._path(folder))]
 
     def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless they exist."""
         self._files.mkdirs(self._path(folder))
 
     def move(self, source: str, target: str) -> None:
@@ -35,11 +37,8 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Make ``text`` the content of a small file."""
-        stream = self._files.create(self._path(path))
-        try:
+        with closing(self._files.create(self._path(path))) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
@@ -50,3 +49,8 @@ class FileSystem:
             yield folder
         finally:
             self._files.delete(self._path(folder), True)
+
+
+def write_json(spark: SparkSession, path: str, document: Mapping[str, object]) -> None:
+    """Write a report as one JSON object on one line, in the place of an earlier one."""
+    FileSystem(spark, path).write_text(path, json.dumps(document) + "\n")

@@ -7,10 +7,9 @@ opens one folder, and a read of a range skips the files and row groups whose sta
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulhouse.functions.sql import exprs, literal
 from haulhouse.schemas import DELIVERIES, MAINTENANCE, TRIPS, Table
 from haulhouse.sources.files import table_path
 
@@ -33,11 +32,13 @@ LAYOUTS = (
 )
 
 
-def _folder_of(status: str) -> str:
+def _folder_of(status: Column) -> Column:
     """A plain status names its folder itself. Any other gets a digest, which is safe on every file system."""
-    return f"""CASE WHEN {status} RLIKE '^[a-z_]{{1,40}}\\\\z' THEN {status}
-                    WHEN {status} != '' THEN concat('other-', md5({status}))
-                    ELSE 'no-status' END"""
+    return (
+        F.when(status.rlike(r"\A[a-z_]{1,40}\z"), status)
+        .when(status != "", F.concat(F.lit("other-"), F.md5(status)))
+        .otherwise("no-status")
+    )
 
 
 def write_clustered(rows: DataFrame, layout: Layout, folder: str) -> None:
@@ -45,9 +46,10 @@ def write_clustered(rows: DataFrame, layout: Layout, folder: str) -> None:
 
     Tasks get equal ranges of the order rather than one status each, as most rows have the same status.
     """
-    splits = [STATUS_FOLDER] if layout.split_by else []
+    splits = []
     if layout.split_by:
-        rows = rows.withColumn(STATUS_FOLDER, F.expr(_folder_of(layout.split_by)))
+        rows = rows.withColumn(STATUS_FOLDER, _folder_of(F.col(layout.split_by)))
+        splits.append(STATUS_FOLDER)
     ordered = rows.sort(*splits, *layout.sort_by, layout.table.key)
     ordered.write.partitionBy(*splits).parquet(table_path(folder, layout.table.name))
 
@@ -55,24 +57,19 @@ def write_clustered(rows: DataFrame, layout: Layout, folder: str) -> None:
 def read_clustered(spark: SparkSession, layout: Layout, folder: str, status: str | None = None) -> DataFrame:
     """A written copy, or only its rows with exactly the given status; '' stands for null as well."""
     path = table_path(folder, layout.table.name)
-    if status is None:
-        return spark.read.schema(layout.table.ddl).parquet(path).drop(STATUS_FOLDER)
     rows = spark.read.schema(f"{layout.table.ddl}, {STATUS_FOLDER} string").parquet(path)
-    return rows.where(f"{STATUS_FOLDER} = {_folder_of(literal(status))}").drop(STATUS_FOLDER)
+    if status is not None:
+        rows = rows.where(F.col(STATUS_FOLDER) == _folder_of(F.lit(status)))
+    return rows.drop(STATUS_FOLDER)
 
 
 def inventory(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Per status, the rows and the range of their ids and dates."""
-    labels = exprs(
-        f"{literal(layout.table.name)} AS table_name", f"coalesce({layout.split_by or 'NULL'}, '') AS status"
-    )
-    key, time = layout.table.key, layout.dated_by
-    return rows.groupBy(*labels).agg(
-        *exprs(
-            "count(*) AS row_count",
-            f"min({key}) AS min_id",
-            f"max({key}) AS max_id",
-            f"date(min({time})) AS first_date",
-            f"date(max({time})) AS last_date",
-        )
+    """Per status, the number of rows and the range of their ids and dates. A missing status shows as ''."""
+    status = F.coalesce(layout.split_by, F.lit("")) if layout.split_by else F.lit("")
+    return rows.groupBy(F.lit(layout.table.name).alias("table_name"), status.alias("status")).agg(
+        F.count("*").alias("row_count"),
+        F.min(layout.table.key).alias("min_id"),
+        F.max(layout.table.key).alias("max_id"),
+        F.to_date(F.min(layout.dated_by)).alias("first_date"),
+        F.to_date(F.max(layout.dated_by)).alias("last_date"),
     )

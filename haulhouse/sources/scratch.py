@@ -1,14 +1,14 @@
-"""Intermediate results that outlive any executor, kept in the folder that ``spark.checkpoint.dir`` names."""
+"""Intermediate results that outlive any executor, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
+from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from haulhouse.functions.sql import exprs
 from haulhouse.sources.filesystem import FileSystem
 
 
@@ -31,32 +31,48 @@ def output_folder(spark: SparkSession, output: str | None = None) -> str:
     return output or f"{shared_folder(spark)}/haulhouse-{uuid4().hex}"
 
 
-def work_folder(spark: SparkSession) -> AbstractContextManager[str]:
-    """A shared folder for tables that are needed only inside a ``with`` block."""
-    parent = shared_folder(spark)
-    return FileSystem(spark, parent).temporary_folder(parent)
-
-
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage."""
+    """Compute the rows once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialized(rows: DataFrame, folder: str, *metrics: str) -> tuple[DataFrame, dict]:
-    """Write the rows to a new table in ``folder``; return them read back, and the aggregates in ``metrics``.
+def write_observed(rows: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
+    """Write a new Parquet folder, and return the named aggregates over its rows at no extra pass.
 
-    Unlike a checkpoint, the table lets later steps read single columns and plan with its real size. The metrics
-    are gathered by the write itself.
+    Spark skips a plan that it finds to be empty, in which case every metric is None.
     """
-    path = f"{folder}/{uuid4().hex}"
+    if not metrics:
+        rows.write.parquet(path)
+        return {}
     observation = Observation()
-    (rows.observe(observation, *exprs(*metrics)) if metrics else rows).write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get if metrics else {}
+    rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())).write.parquet(path)
+    return dict.fromkeys(metrics) | observation.get
+
+
+class Written(NamedTuple):
+    """A scratch table read back, and the metrics that were gathered while it was written."""
+
+    rows: DataFrame
+    metrics: dict[str, Any]
+
+
+class Scratch(NamedTuple):
+    """A folder for tables that are needed only inside a ``scratch_space`` block."""
+
+    spark: SparkSession
+    folder: str
+
+    def write(self, rows: DataFrame, /, **metrics: Column) -> Written:
+        """Compute the rows once. Unlike a checkpoint, a table lets later steps prune columns and know its real size."""
+        path = f"{self.folder}/{uuid4().hex}"
+        found = write_observed(rows, path, **metrics)
+        return Written(self.spark.read.schema(rows.schema).parquet(path), found)
 
 
 @contextmanager
-def spooled(rows: DataFrame, *metrics: str) -> Iterator[tuple[DataFrame, dict]]:
-    """``materialized`` for rows that are needed only inside a ``with`` block."""
-    with work_folder(rows.sparkSession) as folder:
-        yield materialized(rows, folder, *metrics)
+def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
+    """A new folder inside the shared one, removed with its tables when the block ends."""
+    parent = shared_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        yield Scratch(spark, folder)

@@ -10,13 +10,14 @@ has one writer at a time, and its file system must rename folders atomically.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.operators.joins import lookup
-from haulhouse.schemas import Table
+from haulhouse.schemas import Field, Table
 from haulhouse.sources.files import conform, no_rows
 from haulhouse.sources.filesystem import FileSystem
+from haulhouse.sources.scratch import write_observed
 
 BATCH = "etl_batch_id"
 APPENDED = "appended"
@@ -27,7 +28,7 @@ class StoredTable:
     """The table declared by ``schema``, kept under its name in ``folder``.
 
     Batch ids rise with time; a write that names none takes the next free one. A schema that declares
-    ``etl_batch_id`` gets each row's batch in that column.
+    ``etl_batch_id`` gets each row's batch in that column. Written rows are conformed to the schema.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: Table) -> None:
@@ -40,11 +41,12 @@ class StoredTable:
         """Make the table's folder if it is missing."""
         self._files.make_folder(self.path)
 
-    def batches(self, as_of: int | None = None) -> list[int]:
+    def batches(self) -> list[int]:
         """The ids of the stored batches, oldest first."""
-        return sorted({*self._ids(APPENDED, as_of), *self._ids(REPLACED, as_of)})
+        return sorted({*self._ids(APPENDED), *self._ids(REPLACED)})
 
     def is_empty(self) -> bool:
+        """Whether the table has no rows now."""
         return not self.batches() or self.read().isEmpty()
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -64,63 +66,68 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Add a batch unless it is stored already. Returns the number of rows written."""
-        return self._write(conform(rows, self.schema), APPENDED, batch_id)
+        return self._write_once(conform(rows, self.schema), APPENDED, batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Make the rows the whole content, unless the batch is stored already. They may come from this table."""
-        return self._write(conform(rows, self.schema), REPLACED, batch_id)
+        return self._write_once(conform(rows, self.schema), REPLACED, batch_id)
 
     def append_batches(self, rows: DataFrame) -> None:
-        """Add many batches in one pass, each row naming its own in ``etl_batch_id``."""
+        """Add many batches in one pass, each row naming its own in ``etl_batch_id``. Stored batches are skipped."""
         with self._files.temporary_folder(self.path) as pending:
             conform(rows, self.schema).hint("rebalance", BATCH).write.partitionBy(BATCH).parquet(f"{pending}/rows")
-            for batch_id in sorted(set(self._ids_in(f"{pending}/rows")) - set(self.batches())):
+            new_batches = sorted(set(self._ids_in(f"{pending}/rows")) - set(self.batches()))
+            if new_batches:
+                self._require_newest(new_batches[0])
+            for batch_id in new_batches:
                 self._publish(f"{pending}/rows/{BATCH}={batch_id}", APPENDED, batch_id)
 
-    def replace_split(self, rows: DataFrame, accept: str, rejects: "StoredTable") -> None:
+    def replace_split(self, rows: DataFrame, accept: Column, rejects: "StoredTable") -> None:
         """In one pass, replace this table by the rows that meet ``accept`` and ``rejects`` by the others."""
-        columns = Table("split", **(rejects.schema.fields | self.schema.fields), accepted="boolean")
-        flagged = conform(rows.withColumn("accepted", F.expr(f"({accept}) IS TRUE")), columns)
+        both = Table("split", **(rejects.schema.fields | self.schema.fields), accepted="boolean")
+        judged = conform(rows.withColumn("accepted", accept.eqNullSafe(True)), both)
         with self._files.temporary_folder(self.path) as pending:
-            flagged.write.partitionBy("accepted").parquet(f"{pending}/rows")
-            for table, flag in ((rejects, "false"), (self, "true")):
-                part = f"{pending}/rows/accepted={flag}"
+            judged.write.partitionBy("accepted").parquet(f"{pending}/rows")
+            for table, accepted in ((rejects, "false"), (self, "true")):
+                part = f"{pending}/rows/accepted={accepted}"
                 self._files.make_folder(part)
-                table._publish(part, REPLACED, table._claim(None))
+                table._publish(part, REPLACED, table._next_id())
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> int:
-        batch_id = self._claim(batch_id)
-        return 0 if batch_id is None else self._store(rows, kind, batch_id)
+    def _next_id(self) -> int:
+        return max(self.batches(), default=-1) + 1
 
-    def _claim(self, batch_id: int | None) -> int | None:
-        """The id to write under, or None if that batch is stored already."""
-        stored = self.batches()
+    def _require_newest(self, batch_id: int) -> None:
+        """A batch slipped in before stored ones would change what the table held at an earlier time."""
+        newest = max(self.batches(), default=batch_id)
+        if batch_id < newest:
+            raise ValueError(f"batch {batch_id} is older than batch {newest} of {self.path}")
+
+    def _write_once(self, rows: DataFrame, kind: str, batch_id: int | None) -> int:
         if batch_id is None:
-            return stored[-1] + 1 if stored else 0
-        if batch_id in stored:
-            return None
-        if stored and batch_id < stored[-1]:
-            raise ValueError(f"batch {batch_id} is older than batch {stored[-1]} of {self.path}")
-        return batch_id
-
-    def _store(self, rows: DataFrame, kind: str, batch_id: int) -> int:
-        written = Observation()
+            return self._write(rows, kind, self._next_id())
+        if batch_id in self.batches():
+            return 0
+        self._require_newest(batch_id)
+        return self._write(rows, kind, batch_id)
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> int:
         with self._files.temporary_folder(self.path) as pending:
-            rows.drop(BATCH).observe(written, F.expr("count(*) AS rows")).write.parquet(f"{pending}/rows")
+            found = write_observed(rows.drop(BATCH), f"{pending}/rows", written=F.count("*"))
             self._publish(f"{pending}/rows", kind, batch_id)
-        return written.get.get("rows", 0)
+        return found["written"] or 0
 
     def _publish(self, folder: str, kind: str, batch_id: int) -> None:
         self._files.move(folder, f"{self.path}/{kind}/{BATCH}={batch_id}")
 
     def _ids_in(self, folder: str) -> list[int]:
         prefix = f"{BATCH}="
-        return sorted(int(name[len(prefix) :]) for name in self._files.names_in(folder) if name.startswith(prefix))
+        names = self._files.names_in(folder)
+        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
     def _ids(self, kind: str, as_of: int | None = None) -> list[int]:
         return [batch for batch in self._ids_in(f"{self.path}/{kind}") if as_of is None or batch <= as_of]
 
-    def _live_batches(self, as_of: int | None) -> tuple[list[int], list[int]]:
+    def _live_batches(self, as_of: int | None = None) -> tuple[list[int], list[int]]:
         """The last replacement, if any, and the batches appended after it."""
         base = self._ids(REPLACED, as_of)[-1:]
         return base, [batch for batch in self._ids(APPENDED, as_of) if not base or batch > base[0]]
@@ -130,7 +137,7 @@ class StoredTable:
             return no_rows(self.spark, schema)
         folder = f"{self.path}/{kind}"
         reader = self.spark.read.schema(schema.ddl).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/{BATCH}={batch}" for batch in batch_ids)).selectExpr(*schema.columns)
+        return reader.parquet(*(f"{folder}/{BATCH}={batch}" for batch in batch_ids)).select(schema.columns)
 
 
 class KeyedTable(StoredTable):
@@ -145,52 +152,54 @@ class KeyedTable(StoredTable):
     ) -> None:
         super().__init__(spark, folder, schema)
         self.key = list(key)
+        self.values = [column for column in schema.columns if column not in self.key]
         self.compact_after = compact_after
-        self._values = ", ".join(column for column in schema.columns if column not in self.key)
-        self._change_schema = Table(schema.name, **schema.fields, is_deleted="boolean")
+        self._changes = Table(schema.name, **schema.fields, is_deleted=Field("boolean", default=False))
 
-    def read(self, as_of: int | None = None, where: str = "true", among: DataFrame | None = None) -> DataFrame:
+    def read(self, as_of: int | None = None, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows after batch ``as_of`` that meet ``where`` and match a row of ``among``.
 
-        Both may use key columns only, and so apply before the changes are resolved.
+        Both may use key columns only, because they are applied before the changes are resolved.
         """
 
         def wanted(rows: DataFrame) -> DataFrame:
-            rows = rows.where(where)
+            rows = rows if where is None else rows.where(where)
             return rows if among is None else lookup(rows, among, among.columns, "left_semi")
 
         base, later = self._live_batches(as_of)
         rows = wanted(self._scan(REPLACED, base, self.schema))
         if later:
-            numbered = Table(self.schema.name, **self._change_schema.fields, etl_batch_id="bigint")
+            numbered = Table(self.schema.name, **self._changes.fields, etl_batch_id="bigint")
             newest = (
                 wanted(self._scan(APPENDED, later, numbered))
                 .groupBy(*self.key)
-                .agg(F.expr(f"max_by(struct({self._values}, is_deleted), {BATCH}) AS change"))
+                .agg(F.max_by(F.struct(*self.values, "is_deleted"), BATCH).alias("change"))
+                .select(*self.key, "change.*")
             )
-            standing = newest.where("change.is_deleted IS NOT TRUE").select(*self.key, "change.*").drop("is_deleted")
+            standing = newest.where(~F.col("is_deleted")).drop("is_deleted")
             rows = rows.join(newest, self.key, "left_anti").unionByName(standing)
-        return rows.selectExpr(*self.schema.columns)
+        return rows.select(self.schema.columns)
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> int:
-        """Insert or replace rows by key, and delete those marked in an optional ``is_deleted`` column."""
-        changes = conform(changes, self._change_schema)
+        """Insert or replace rows by key, and delete those that an optional ``is_deleted`` column marks."""
+        changes = conform(changes, self._changes).fillna({"is_deleted": False})
         if not self.batches():
-            return self.replace(changes.where("is_deleted IS NOT TRUE"), batch_id)
-        written = self._write(changes, APPENDED, batch_id)
-        if len(self._live_batches(None)[1]) >= self.compact_after:
+            return self.replace(changes.where(~F.col("is_deleted")), batch_id)
+        written = self._write_once(changes, APPENDED, batch_id)
+        _, later = self._live_batches()
+        if len(later) >= self.compact_after:
             self.compact()
         return written
 
     def exchange(self, stored: DataFrame, wanted: DataFrame, batch_id: int | None = None) -> int:
-        """Put ``wanted`` in the place of the ``stored`` rows, writing only the differences."""
-        old = stored.selectExpr(*self.key, f"struct({self._values}) AS old")
-        new = conform(wanted, self.schema).selectExpr(*self.key, f"struct({self._values}) AS new")
-        differing = old.join(new, self.key, "full").where("old IS DISTINCT FROM new")
-        return self.upsert(differing.selectExpr(*self.key, "new.*", "new IS NULL AS is_deleted"), batch_id)
+        """Put ``wanted`` in the place of some ``stored`` rows, writing only the differences."""
+        old = stored.select(*self.key, F.struct(*self.values).alias("old"))
+        new = conform(wanted, self.schema).select(*self.key, F.struct(*self.values).alias("new"))
+        differing = old.join(new, self.key, "full").where(~F.equal_null("old", "new"))
+        return self.upsert(differing.select(*self.key, "new.*", F.isnull("new").alias("is_deleted")), batch_id)
 
     def compact(self) -> None:
         """Fold the changes into a full copy in key order, so that reads of a key range skip most files."""
-        _, later = self._live_batches(None)
+        _, later = self._live_batches()
         if later:
-            self._store(self.read().sort(*self.key), REPLACED, later[-1])
+            self._write(self.read().sort(*self.key), REPLACED, later[-1])

@@ -18,7 +18,8 @@ def _text(key: str) -> str:
 def _time(key: str) -> str:
     pattern = "[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
     text = _text(key)
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND {text} >= '0001' THEN try_cast({text} AS TIMESTAMP) END"
+    is_readable = f"regexp_full_match({text}, '{pattern}') AND {text} >= '0001'"
+    return f"CASE WHEN {is_readable} THEN try_cast({text} AS TIMESTAMP) END"
 
 
 _WEIGHT = _value("package_weight_kg", "'BIGINT', 'UBIGINT', 'DOUBLE'", "DECIMAL(10,2)")

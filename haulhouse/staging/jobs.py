@@ -1,47 +1,59 @@
-"""Entry points that process the whole landing table. ``output`` is the folder for the tables that they write."""
+"""Entry points that process all landed JSON records. ``output`` is the folder for the tables that they write."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulhouse.operators.frames import concurrently
 from haulhouse.schemas import DELIVERIES, LANDED_RECORDS, LOCAL_TIME, Table
 from haulhouse.sources.files import read_table
 from haulhouse.sources.scratch import checkpointed, output_folder
 from haulhouse.sources.tables import StoredTable
-from haulhouse.staging import landing, merge, transitions
-from haulhouse.staging.records import IS_VALID, RECORD, REJECTED_RECORDS, latest_versions, typed_records
+from haulhouse.staging import landing, merge, records, transitions
 
-CONFORMED_RECORDS = Table("conformed_records", **RECORD.fields, load_timestamp=LOCAL_TIME)
+CONFORMED_RECORDS = Table("conformed_records", **records.RECORD.fields, load_timestamp=LOCAL_TIME)
 
 
 def stage_raw_records(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Land every record as a semi-structured value, and report per day what arrived and how late."""
+    """Land every record as a semi-structured value with its load time, and report what arrived.
+
+    Nothing is dropped: unknown keys stay, and malformed rows keep their text. Returns one row per load date and
+    outcome of the written table, with the longest time that a valid record took to land.
+    """
     table = StoredTable(spark, output_folder(spark, output), landing.RAW_RECORDS)
     table.replace(landing.raw_records(read_table(spark, source, LANDED_RECORDS.name)))
     return landing.arrivals_by_day(table.read())
 
 
 def write_conformed(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Turn the valid records into a typed table with defaults, and set the others aside with their text."""
+    """Turn the valid records into a typed table, and set the others aside with their text and the reason.
+
+    Absent keys get their column's default, and values of the wrong type become null. Repeats and older versions
+    all stay. Returns the typed table as written.
+    """
     folder = output_folder(spark, output)
-    records = typed_records(read_table(spark, source, LANDED_RECORDS.name))
+    typed = records.typed_records(read_table(spark, source, LANDED_RECORDS.name))
     table = StoredTable(spark, folder, CONFORMED_RECORDS)
     table.replace_split(
-        records.selectExpr("* EXCEPT (raw_data)", f"IF({IS_VALID}, NULL, raw_data) AS raw_data"),
-        accept=IS_VALID,
-        rejects=StoredTable(spark, folder, REJECTED_RECORDS),
+        typed.withColumn("raw_data", F.when(~records.is_valid(), F.col("raw_data"))),
+        accept=records.is_valid(),
+        rejects=StoredTable(spark, folder, records.REJECTED_RECORDS),
     )
     return table.read()
 
 
 def upsert_staged_deliveries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store the deliveries with the latest staged version of each merged in, and set invalid records aside."""
+    """Store the deliveries with the latest staged version of each merged in, and set invalid records aside.
+
+    The source files are left untouched, and an earlier merged table stays readable until the new one is complete.
+    Returns the merged table with each row's ``row_action``: 'updated', 'inserted' or 'kept'.
+    """
     folder = output_folder(spark, output)
     deliveries = read_table(spark, source, DELIVERIES.name)
-    records = typed_records(read_table(spark, source, LANDED_RECORDS.name))
+    landed = read_table(spark, source, LANDED_RECORDS.name)
     versions, _ = concurrently(
         spark,
-        lambda: checkpointed(latest_versions(records)),
-        lambda: StoredTable(spark, folder, REJECTED_RECORDS).replace(records.where(f"NOT {IS_VALID}")),
+        lambda: checkpointed(records.latest_versions(landed)),
+        lambda: StoredTable(spark, folder, records.REJECTED_RECORDS).replace(records.invalid_records(landed)),
     )
     table = StoredTable(spark, folder, DELIVERIES)
     table.replace(merge.upsert_deliveries(deliveries, versions))
@@ -49,5 +61,5 @@ def upsert_staged_deliveries(spark: SparkSession, source: str, output: str | Non
 
 
 def delivery_status_transitions(spark: SparkSession, source: str) -> DataFrame:
-    """How often packages go from one status to another, and how long they take to do so."""
-    return transitions.status_transitions(typed_records(read_table(spark, source, LANDED_RECORDS.name)))
+    """How often packages go from one status to another and how long they take, to show where they get stuck."""
+    return transitions.status_transitions(read_table(spark, source, LANDED_RECORDS.name))

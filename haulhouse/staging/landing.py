@@ -1,41 +1,47 @@
 """The landing table, which keeps everything that arrived, and its daily report."""
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.sql import exprs
 from haulhouse.functions.times import date_key, micros_between
 from haulhouse.schemas import LOCAL_TIME, Table
-from haulhouse.staging.records import IS_VALID, json_value, typed_records
+from haulhouse.staging.records import is_valid, json_value, typed_records
 
 RAW_RECORDS = Table("raw_records", record="variant", raw_text="string", outcome="string", load_timestamp=LOCAL_TIME)
 
 
+def _is_json_object() -> Column:
+    return F.col("outcome") != "malformed"
+
+
 def raw_records(landed: DataFrame) -> DataFrame:
-    """Each landed row as a variant with all its keys, or as its text if it is malformed or repeats a key."""
-    return typed_records(landed).selectExpr(
-        "IF(outcome = 'malformed', NULL, try_parse_json(raw_data)) AS record",
-        "IF(record IS NULL, raw_data, NULL) AS raw_text",
-        "outcome",
-        "load_timestamp",
+    """Each landed row as a variant with all its keys.
+
+    A row keeps its text instead if it is malformed, or if it repeats a key, which a variant cannot hold.
+    """
+    return (
+        typed_records(landed, attributes=())
+        .withColumn("record", F.when(_is_json_object(), F.try_parse_json("raw_data")))
+        .withColumn("raw_text", F.when(F.isnull("record"), F.col("raw_data")))
+        .select(RAW_RECORDS.columns)
     )
 
 
-def _stored_key(key: str) -> str:
+def _stored_value(key: str) -> Column:
     """A key of a raw record as a variant, in whichever of the two forms the record is stored."""
-    from_text = f"from_json(IF(outcome = 'malformed', NULL, raw_text), '{key} variant').{key}"
-    return f"coalesce(variant_get(record, '$.{key}'), {from_text})"
+    from_text = F.from_json(F.when(_is_json_object(), F.col("raw_text")), f"{key} variant")[key]
+    return F.coalesce(F.variant_get("record", f"$.{key}", "variant"), from_text)
 
 
 def arrivals_by_day(raw: DataFrame) -> DataFrame:
     """Per load date and outcome: the records, those that name a device, and the longest wait of a valid one."""
-    device_model = json_value(f"variant_get({_stored_key('device')}, '$.model')", "string")
-    updated_at = json_value(_stored_key("updated_at"), LOCAL_TIME)
-    longest_wait = f"max(IF({IS_VALID}, {micros_between(updated_at, 'load_timestamp')}, NULL))"
-    return raw.groupBy(F.expr(f"{date_key('load_timestamp')} AS load_date_key"), "outcome").agg(
-        *exprs(
-            "count(*) AS records",
-            f"count({device_model}) AS with_device",
-            f"bigint(floor({longest_wait} * 0.000001)) AS max_lag_seconds",
-        )
+    device_model = json_value(F.variant_get(_stored_value("device"), "$.model", "variant"), "string")
+    lag_micros = micros_between(json_value(_stored_value("updated_at"), LOCAL_TIME), "load_timestamp")
+    longest_lag = F.max(F.when(is_valid(), lag_micros))
+    return raw.groupBy(date_key("load_timestamp").alias("load_date_key"), "outcome").agg(
+        F.count("*").alias("records"),
+        F.count(device_model).alias("with_device"),
+        F.floor(longest_lag * Decimal("0.000001")).cast("bigint").alias("max_lag_seconds"),
     )

@@ -1,23 +1,26 @@
 """Merging new versions of deliveries into the deliveries table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from haulhouse.operators.frames import flagged
 from haulhouse.schemas import DELIVERIES
 
 
 def upsert_deliveries(deliveries: DataFrame, versions: DataFrame) -> DataFrame:
     """The deliveries after each version has replaced its whole row or been added."""
     untouched = deliveries.join(versions.select("delivery_id"), "delivery_id", "left_anti")
-    return untouched.selectExpr(*DELIVERIES.columns).union(versions.selectExpr(*DELIVERIES.columns))
+    return untouched.unionByName(versions.select(DELIVERIES.columns))
 
 
 def with_row_actions(merged: DataFrame, deliveries: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add what merging ``versions`` into ``deliveries`` did to each row: 'updated', 'inserted' or 'kept'."""
+    """Add what merging ``versions`` into ``deliveries`` did to each row: 'updated', 'inserted' or 'kept'.
+
+    The action is not stored with the row, so that merging the same versions again changes no stored value.
+    """
     changed = versions.select("delivery_id")
-    known = deliveries.join(changed, "delivery_id", "left_semi").selectExpr("delivery_id", "true AS was_stored")
-    actions = changed.join(known, "delivery_id", "left").selectExpr(
-        "delivery_id", "IF(was_stored, 'updated', 'inserted') AS action"
-    )
-    return merged.join(actions, "delivery_id", "left").selectExpr(
-        "* EXCEPT (action)", "coalesce(action, 'kept') AS row_action"
+    known = flagged(deliveries.join(changed, "delivery_id", "left_semi"), "was_stored", "delivery_id")
+    actions = changed.join(known, "delivery_id", "left").select(
+        "delivery_id", F.when(F.col("was_stored"), "updated").otherwise("inserted").alias("row_action")
     )
+    return merged.join(actions, "delivery_id", "left").fillna({"row_action": "kept"})

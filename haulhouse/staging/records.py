@@ -1,91 +1,117 @@
 """Reading landed JSON text strictly.
 
-A record is one whole version of a delivery: an object with the delivery's columns as keys, plus ``updated_at``. A
-value counts only if it has the JSON type of its column, so the text "12" is not an id and 1 is not a signature.
+A record is one whole version of a delivery: an object with the delivery's columns as keys, plus ``updated_at``. It
+is valid if it has an integer ``delivery_id`` and a readable ``updated_at``. A value counts only if it has the JSON
+type of its column, so the text "12" is not an id and the number 1 is not a signature.
+
+Everything here works on batches and on streams alike.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from haulhouse.functions.sql import exprs, literal
+from haulhouse.functions.columns import first_label
 from haulhouse.schemas import AMOUNT, DELIVERIES, LOCAL_TIME, Field, Table
 
 RECORD = Table("delivery_records", **DELIVERIES.fields, updated_at=LOCAL_TIME)
 REJECTED_RECORDS = Table("rejected_records", raw_data="string", load_timestamp=LOCAL_TIME, outcome="string")
 
-IS_VALID = "outcome = 'valid'"
+# What a record says about its delivery, besides the id and the time of the version.
+ATTRIBUTES = tuple(column for column in DELIVERIES.columns if column != DELIVERIES.key)
 
-_TIME_FORMAT = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
-_STRICT_JSON = """map(
-    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error'
-)"""
+_READABLE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
 
+# The variant types that a column of each type accepts.
+_ACCEPTED_TYPES = {
+    "bigint": ["BIGINT"],
+    "string": ["STRING"],
+    "boolean": ["BOOLEAN"],
+    AMOUNT: ["BIGINT", "DECIMAL", "DOUBLE"],
+}
 
-def json_value(value: str, column_type: str) -> str:
-    """A variant as a column value: null if it is of another JSON type, too large, or not a readable time."""
-    kind = f"schema_of_variant({value})"
-    if column_type == LOCAL_TIME:
-        return f"try_cast(regexp_substr(try_cast({value} AS string), {literal(_TIME_FORMAT)}) AS {LOCAL_TIME})"
-    fits = {
-        "bigint": f"{kind} = 'BIGINT'",
-        "string": f"{kind} = 'STRING'",
-        "boolean": f"{kind} = 'BOOLEAN'",
-        AMOUNT: f"substring_index({kind}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')",
-    }
-    return f"IF({fits[column_type]}, try_variant_get({value}, '$', '{column_type}'), NULL)"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
-def _column(key: str, field: Field) -> str:
-    """An absent key is a SQL null and gets the default, while an explicit null is a variant and stays null."""
-    value = json_value(f"keys.{key}", field.type)
-    return value if field.default is None else f"IF(keys.{key} IS NULL, {literal(field.default)}, {value})"
+def is_valid() -> Column:
+    """Whether a row of ``typed_records`` holds a valid record."""
+    return F.col("outcome") == "valid"
+
+
+def json_value(variant: Column, column_type: str) -> Column:
+    """A JSON value in a column's type: null if it is of another JSON type, too large, or not a readable time."""
+    if column_type == LOCAL_TIME:
+        return F.regexp_extract(variant.try_cast("string"), _READABLE_TIME, 0).try_cast(LOCAL_TIME)
+    json_type = F.substring_index(F.schema_of_variant(variant), "(", 1)
+    return F.when(json_type.isin(_ACCEPTED_TYPES[column_type]), variant.try_cast(column_type))
 
 
-def _with_keys(landed: DataFrame) -> DataFrame:
-    """Add ``keys``: the known keys' values as variants, or null unless the text is exactly one JSON object.
+def _parse_sealed(text: Column, keys: Sequence[str]) -> Column:
+    """Parse a text as the first item of an array whose second item is the text's checksum.
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first element of an array,
-    and counts only if the second is the checksum that was put right behind it.
+    Spark's parser ignores whatever follows the first JSON value, so on its own it would accept ``{...} junk``.
+    Inside the array, the checksum is found in its place only if the text was exactly one complete value.
     """
-    checksum = "xxhash64(raw_data)"
-    sealed = f"""concat('{{"items": [', raw_data, ', {{"checksum": ', {checksum}, '}}]}}')"""
-    item = ", ".join(f"{key}: variant" for key in (*RECORD.columns, "checksum"))
-    parsed = f"from_json({sealed}, 'items array<struct<{item}>>, error string', {_STRICT_JSON})"
-    is_whole = f"parsed.error IS NULL AND try_cast(get(parsed.items, 1).checksum AS bigint) = {checksum}"
+    sealed = F.concat(
+        F.lit('{"items": ['), text, F.lit(', {"checksum": '), F.xxhash64(text).cast("string"), F.lit("}]}")
+    )
+    fields = ", ".join(f"{key}: variant" for key in (*keys, "checksum"))
+    return F.from_json(sealed, f"items array<struct<{fields}>>, error string", _STRICT_JSON)
+
+
+def _with_json_object(landed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``json``: the given keys' values as variants, or null unless ``raw_data`` is exactly one JSON object."""
+    text, parsed = F.col("raw_data"), F.col("parsed")
+    checksum = F.get(parsed["items"], 1)["checksum"].try_cast("bigint")
+    is_whole = parsed["error"].isNull() & (checksum == F.xxhash64(text))
     # Passing the result through a generator keeps the optimizer from parsing again for every filter on it.
-    return landed.selectExpr("*", f"explode(array({parsed})) AS parsed").selectExpr(
-        *landed.columns, f"IF({is_whole}, get(parsed.items, 0), NULL) AS keys"
+    return landed.withColumn("parsed", F.explode(F.array(_parse_sealed(text, keys)))).select(
+        *landed.columns, F.when(is_whole, F.get(parsed["items"], 0)).alias("json")
     )
 
 
-def typed_records(landed: DataFrame) -> DataFrame:
-    """Landed rows with their record's typed columns and an ``outcome``. Works on batches and on streams.
+def _typed_value(key: str, field: Field) -> Column:
+    """An absent key is a SQL null and gets the default, while an explicit null is a variant and stays null."""
+    variant = F.col("json")[key]
+    value = json_value(variant, field.type)
+    return value if field.default is None else F.when(variant.isNull(), field.default).otherwise(value)
+
+
+def typed_records(landed: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """Landed rows with their record's ``delivery_id``, ``updated_at``, the given attributes and an ``outcome``.
 
     The outcome is the first that applies of 'malformed', 'no_id', 'no_time' and 'valid'. Of a repeated key, the
     last value counts.
     """
-    return _with_keys(landed).selectExpr(
-        *landed.columns,
-        *(f"{_column(key, field)} AS {key}" for key, field in RECORD.fields.items()),
-        """CASE WHEN keys IS NULL THEN 'malformed'
-                WHEN delivery_id IS NULL THEN 'no_id'
-                WHEN updated_at IS NULL THEN 'no_time'
-                ELSE 'valid' END AS outcome""",
+    fields = RECORD.pick("delivery_id", *attributes, "updated_at")
+    faults = {"malformed": F.isnull("json"), "no_id": F.isnull("delivery_id"), "no_time": F.isnull("updated_at")}
+    return (
+        _with_json_object(landed, list(fields))
+        .withColumns({key: _typed_value(key, field) for key, field in fields.items()})
+        .withColumn("outcome", first_label(faults, otherwise="valid"))
+        .drop("json")
     )
 
 
-def latest_versions(
-    records: DataFrame, columns: Sequence[str] = tuple(DELIVERIES.columns[1:]), aggregates: Sequence[str] = ()
-) -> DataFrame:
-    """Per delivery, ``updated_at`` and the ``columns`` of its latest valid record, and any further aggregates.
+def latest_versions(landed: DataFrame, attributes: Sequence[str] = ATTRIBUTES, **aggregates: Column) -> DataFrame:
+    """Per delivery, ``updated_at`` and the attributes of its latest valid record, and any further named aggregates.
 
-    The text breaks ties, so the order of landing never matters. Works on batches and on streams.
+    Versions with the same time are told apart by their text, so the order of landing never matters.
     """
-    latest = f"max(struct(updated_at, raw_data, {', '.join(columns)})) AS latest"
     return (
-        records.where(IS_VALID)
+        typed_records(landed, attributes)
+        .where(is_valid())
         .groupBy("delivery_id")
-        .agg(*exprs(latest, *aggregates))
-        .selectExpr("delivery_id", "latest.* EXCEPT (raw_data)", "* EXCEPT (delivery_id, latest)")
+        .agg(
+            F.max(F.struct("updated_at", "raw_data", *attributes)).alias("latest"),
+            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+        )
+        .select("delivery_id", "latest.*", *aggregates)
+        .drop("raw_data")
     )
+
+
+def invalid_records(landed: DataFrame) -> DataFrame:
+    """The landed rows that hold no valid record, with the reason in ``outcome``."""
+    return typed_records(landed, attributes=()).where(~is_valid()).select(REJECTED_RECORDS.columns)

@@ -1,27 +1,29 @@
 """How packages move from status to status in the landed records."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from haulhouse.functions.sql import exprs
 from haulhouse.functions.times import minutes_between
 from haulhouse.operators.ordering import consecutive_pairs
-from haulhouse.staging.records import IS_VALID
+from haulhouse.staging.records import is_valid, typed_records
 
 
-def status_transitions(records: DataFrame) -> DataFrame:
+def status_transitions(landed: DataFrame) -> DataFrame:
     """Per pair of statuses: how often one version of a package followed another, and how long that took.
 
     Of the records with one ``updated_at``, only the one that a merge would keep counts, so repeats add nothing.
     """
     versions = (
-        records.where(IS_VALID)
+        typed_records(landed, ["delivery_status"])
+        .where(is_valid())
         .groupBy("delivery_id", "updated_at")
-        .agg(*exprs("max_by(delivery_status, raw_data) AS status"))
+        .agg(F.max_by("delivery_status", "raw_data").alias("status"))
     )
     return (
         consecutive_pairs(versions, "delivery_id", ["updated_at"])
-        .groupBy(*exprs("previous.status AS from_status", "status AS to_status"))
+        .groupBy(F.col("previous.status").alias("from_status"), F.col("status").alias("to_status"))
         .agg(
-            *exprs("count(*) AS transitions", f"avg({minutes_between('previous.updated_at', 'updated_at')}) AS avg_minutes")
+            F.count("*").alias("transitions"),
+            F.avg(minutes_between("previous.updated_at", "updated_at")).alias("avg_minutes"),
         )
     )

@@ -1,9 +1,11 @@
 """Drivers' spells on duty, from a stream of trips."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.sql import literal
+from haulhouse.functions.times import local_time
 from haulhouse.operators.frames import cached
 from haulhouse.operators.intervals import merge_intervals
 from haulhouse.operators.joins import lookup
@@ -14,36 +16,51 @@ from haulhouse.streaming.runner import LiveTable, follow
 
 DUTY_SPELLS = Table("duty_spells", driver_id="bigint", spell_start=LOCAL_TIME, spell_end=LOCAL_TIME, trips="bigint")
 
+FULL_REST = timedelta(hours=8)
+
 
-def join_spells(spells: DataFrame, rest_hours: int) -> DataFrame:
+def join_spells(spells: DataFrame, rest: timedelta = FULL_REST) -> DataFrame:
     """Unite each driver's spells that are less than a full rest apart."""
-    rest = f"INTERVAL {rest_hours} HOURS"
-    until_rested = spells.selectExpr(
-        "driver_id", "spell_start AS starts_at", f"spell_end + {rest} AS ends_at", "trips AS parts"
+    until_rested = spells.select(
+        "driver_id",
+        F.col("spell_start").alias("starts_at"),
+        (F.col("spell_end") + rest).alias("ends_at"),
+        F.col("trips").alias("parts"),
     )
-    return merge_intervals(until_rested, "driver_id").selectExpr(
-        "driver_id", "starts_at AS spell_start", f"ends_at - {rest} AS spell_end", "parts AS trips"
+    return merge_intervals(until_rested, "driver_id").select(
+        "driver_id",
+        F.col("starts_at").alias("spell_start"),
+        (F.col("ends_at") - rest).alias("spell_end"),
+        F.col("parts").alias("trips"),
     )
 
 
-def track_spells(trips: DataFrame, folder: str, every: str | None = None, rest_hours: int = 8) -> LiveTable:
+def _within_reach(spells: KeyedTable, arrived: DataFrame, rest: timedelta) -> DataFrame:
+    """The stored spells that new ones could join: those not followed by a full rest before their driver's first."""
+    horizon = (F.min("spell_start") - rest).alias("horizon")
+    (earliest,) = arrived.agg(horizon).first()
+    recent = spells.read(where=F.col("spell_end") > local_time(earliest))
+    horizons = arrived.groupBy("driver_id").agg(horizon)
+    return lookup(recent, horizons, "driver_id").where(F.col("spell_end") > F.col("horizon")).drop("horizon")
+
+
+def track_spells(trips: DataFrame, folder: str, every: str | None = None, rest: timedelta = FULL_REST) -> LiveTable:
     """Keep every driver's spells. A trip starts as a spell of its own, and a late one may join two stored ones.
 
     A session window would report a spell only after a watermark has closed it, and drop trips that come later.
     """
     # Keyed by their end, so that a batch can skip all spells that were over before its first trip.
     spells = KeyedTable(trips.sparkSession, folder, DUTY_SPELLS, ["spell_end", "driver_id"])
-    not_rested_by = f"spell_end > first_start - INTERVAL {rest_hours} HOURS"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            (earliest,) = batch.selectExpr(f"min(spell_start) - INTERVAL {rest_hours} HOURS").first()
-            drivers = batch.groupBy("driver_id").agg(F.expr("min(spell_start) AS first_start"))
-            recent = spells.read(where=f"spell_end > {literal(earliest)}")
-            in_reach = lookup(recent, drivers, "driver_id").where(not_rested_by).drop("first_start")
-            spells.exchange(in_reach, join_spells(batch.unionByName(in_reach), rest_hours), batch_id)
-
-    alone = timed(trips).where("driver_id IS NOT NULL").selectExpr(
-        "driver_id", "departure_datetime AS spell_start", "arrival_datetime AS spell_end", "1L AS trips"
+            stored = _within_reach(spells, batch, rest)
+            spells.exchange(stored, join_spells(stored.unionByName(batch), rest), batch_id)
+
+    single_trips = timed(trips).select(
+        "driver_id",
+        F.col("departure_datetime").alias("spell_start"),
+        F.col("arrival_datetime").alias("spell_end"),
+        F.lit(1).alias("trips"),
     )
-    return follow(alone, spells, step, every)
+    return follow(single_trips.where(F.isnotnull("driver_id")), spells, step, every)

@@ -1,101 +1,50 @@
-"""Tables that follow the stream of landed JSON records."""
+"""Tables that follow the stream of landed JSON records: every distinct record, and each package's present state."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.measures import STANDARD_TERMS, Terms
-from haulhouse.functions.sql import literal
-from haulhouse.functions.times import minutes_between
-from haulhouse.operators.frames import cached, concurrently, union_all
+from haulhouse.operators.frames import cached
 from haulhouse.operators.joins import id_ranges
 from haulhouse.schemas import LOCAL_TIME, Table
-from haulhouse.sources.scratch import spooled
 from haulhouse.sources.tables import KeyedTable, StoredTable
-from haulhouse.staging.records import IS_VALID, RECORD, REJECTED_RECORDS, latest_versions, typed_records
+from haulhouse.staging.records import RECORD, REJECTED_RECORDS, is_valid, latest_versions, typed_records
 from haulhouse.streaming.runner import LiveTable, follow
 
 INGESTED_RECORDS = Table("ingested_records", **RECORD.fields, text_digest="binary")
 
-_STATE_COLUMNS = ("tracking_number", "delivery_status", "delivered_datetime", "recipient_signature")
+_STATE_ATTRIBUTES = ("tracking_number", "delivery_status", "delivered_datetime", "recipient_signature")
 DELIVERY_STATE = Table(
     "delivery_state",
-    **RECORD.pick("delivery_id", "updated_at", *_STATE_COLUMNS),
+    **RECORD.pick("delivery_id", "updated_at", *_STATE_ATTRIBUTES),
     first_updated_at=LOCAL_TIME,
     records="bigint",
 )
 
-ALERTS = Table("alerts", **RECORD.pick("delivery_id", "scheduled_datetime", "delivered_datetime"), alert="string")
-WATCHED = Table("alert_watch_list", **RECORD.pick("delivery_id", "scheduled_datetime", "delivery_status"))
-CLOCK = Table("alert_clock", clock=LOCAL_TIME)
-
 
 def ingest(landed: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Append each distinct valid text once as a typed row, and set invalid rows aside with their reason.
 
-    A repeated text has the same delivery id, so only the stored rows near the batch's ids are compared.
+    A text is recognized by its SHA-256 digest. Its repeats have the same delivery id, so only the stored rows in the
+    batch's id ranges are compared.
     """
     ingested = StoredTable(landed.sparkSession, folder, INGESTED_RECORDS)
     rejected = StoredTable(landed.sparkSession, folder, REJECTED_RECORDS)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            rejected.append(batch.where(f"NOT {IS_VALID}"), batch_id)
-            valid = batch.where(IS_VALID).selectExpr(*RECORD.columns, "unhex(sha2(raw_data, 256)) AS text_digest")
+            rejected.append(batch.where(~is_valid()), batch_id)
+            valid = batch.where(is_valid()).select(INGESTED_RECORDS.columns)
             seen = ingested.read().where(id_ranges(valid, "delivery_id"))
             ingested.append(valid.distinct().join(seen, "text_digest", "left_anti"), batch_id)
 
-    return follow(typed_records(landed), ingested, step, every)
+    digested = typed_records(landed).withColumns(
+        {"text_digest": F.unhex(F.sha2("raw_data", 256)), "raw_data": F.when(~is_valid(), F.col("raw_data"))}
+    )
+    return follow(digested, ingested, step, every)
 
 
 def track_state(landed: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep each package's latest version, when it was first reported, and how many valid records it has had."""
     state = KeyedTable(landed.sparkSession, folder, DELIVERY_STATE, ["delivery_id"])
-    changed = latest_versions(
-        typed_records(landed), _STATE_COLUMNS, ["min(updated_at) AS first_updated_at", "count(*) AS records"]
-    )
+    changed = latest_versions(landed, _STATE_ATTRIBUTES, first_updated_at=F.min("updated_at"), records=F.count("*"))
     return follow(changed, state, state.upsert, every)
-
-
-def raise_alerts(landed: DataFrame, folder: str, every: str | None = None, terms: Terms = STANDARD_TERMS) -> LiveTable:
-    """Keep the standing alerts: 'late' for a late delivery, and 'overdue' for a package that is pending too long.
-
-    The clock is the newest ``updated_at`` seen. Pending packages that are not overdue yet wait on a watch list, which
-    is judged again whenever the clock moves, so a package raises its alert without sending another record. How far
-    an overdue package is behind is worked out when the alerts are read, so they need no rewriting as time passes.
-    """
-    spark = landed.sparkSession
-    alerts = KeyedTable(spark, folder, ALERTS, ["delivery_id"])
-    watched = StoredTable(spark, folder, WATCHED)
-    clock = StoredTable(spark, folder, CLOCK)
-    deadline = f"scheduled_datetime + INTERVAL {terms.tolerance_minutes} MINUTES"
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        with spooled(batch) as (changed, _):
-            (now,) = clock.read().union(changed.select("updated_at")).selectExpr("max(clock)").first()
-            still_watched = watched.read(batch_id - 1).join(changed, "delivery_id", "left_anti")
-            judged = union_all([still_watched, changed]).selectExpr(
-                "*",
-                f"""CASE WHEN delivery_status = 'delivered' AND delivered_datetime > {deadline} THEN 'late'
-                         WHEN delivery_status = 'pending' AND {literal(now)} > {deadline} THEN 'overdue'
-                    END AS alert""",
-                "alert IS NULL AS is_deleted",
-            )
-            can_become_overdue = "alert IS NULL AND delivery_status = 'pending' AND scheduled_datetime IS NOT NULL"
-            concurrently(
-                spark,
-                lambda: alerts.upsert(judged.where("alert IS NOT NULL OR updated_at IS NOT NULL"), batch_id),
-                lambda: watched.replace(judged.where(can_become_overdue), batch_id),
-            )
-        clock.replace(spark.sql(f"SELECT {literal(now)} AS clock"), batch_id)
-
-    def standing() -> DataFrame:
-        last_complete = max(clock.batches(), default=-1)
-        behind = minutes_between("scheduled_datetime", "IF(alert = 'late', delivered_datetime, clock)")
-        return (
-            alerts.read(last_complete)
-            .withColumn("clock", clock.read(last_complete).agg(F.max("clock")).scalar())
-            .selectExpr("delivery_id", "alert", "scheduled_datetime", f"{behind} AS minutes_behind")
-        )
-
-    versions = latest_versions(typed_records(landed), ["delivery_status", "scheduled_datetime", "delivered_datetime"])
-    return follow(versions, clock, step, every)._replace(read=standing)

@@ -1,17 +1,18 @@
-"""Starting a stream that writes to stored tables exactly once.
+"""Running a stream that writes to stored tables exactly once.
 
 After a stop, Spark repeats the last micro-batch under the same id. A step therefore reads its tables as of the batch
 before, and writes under the batch's id. Tables that already have that batch skip it, and the others catch up.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulhouse.sources.tables import StoredTable
+from haulhouse.sources.tables import KeyedTable, StoredTable
 
 # State grows with the packages seen, so it must not live on the heap.
 _STATE_ON_DISK = {
@@ -35,8 +36,8 @@ class LiveTable(NamedTuple):
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them as it starts."""
+def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for one block, the settings that the session leaves open. A stream copies them as it starts."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
@@ -48,26 +49,35 @@ def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterato
 
 
 def follow(
-    stream: DataFrame, table: StoredTable, step: Callable[[DataFrame, int], object], every: str | None = None
+    stream: DataFrame,
+    table: StoredTable,
+    step: Callable[[DataFrame, int], object],
+    every: str | None = None,
+    read: Callable[[], DataFrame] | None = None,
 ) -> LiveTable:
-    """Run ``step`` on the new or changed rows of each micro-batch. ``table`` is the last one that a step writes.
+    """Run ``step`` on the new or changed rows of each micro-batch.
 
-    With an interval such as "30 seconds" in ``every`` the stream keeps running; without one it ends when it has
-    caught up. Its progress is kept inside the table's folder, so the two cannot be separated by accident.
+    ``table`` is the last one that a step writes, so a batch is complete once it is stored there. The stream's
+    progress is kept inside that table's folder, so the two cannot be separated by accident. With an interval such as
+    "30 seconds" in ``every`` the stream keeps running; without one it ends when it has caught up. ``read`` gives the
+    result, if that is not simply the table.
     """
 
-    def once(batch: DataFrame, batch_id: int) -> None:
+    def step_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id in table.batches():
             # Spark commits its own state only for a batch that was read to the end.
             batch.write.format("noop").mode("append").save()
         else:
             step(batch, batch_id)
 
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(once)
-        .option("checkpointLocation", f"{table.path}/_stream")
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(step_once)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _unless_configured(stream.sparkSession, _STATE_ON_DISK):
-        return LiveTable(writer.start(), table.read)
+        return LiveTable(writer.start(checkpointLocation=f"{table.path}/_stream"), read or table.read)
+
+
+def add_to_totals(totals: KeyedTable, additions: DataFrame, batch_id: int, where: Column | None = None) -> None:
+    """Raise stored totals by one row of additions per key. ``where`` narrows the scan to the keys in question."""
+    before = totals.read(batch_id - 1, where, among=additions.select(totals.key))
+    sums = (F.sum(column).alias(column) for column in totals.values)
+    totals.upsert(additions.unionByName(before).groupBy(totals.key).agg(*sums), batch_id)

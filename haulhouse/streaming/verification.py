@@ -1,9 +1,17 @@
-"""Verifying reported deliveries against their trips while both are still arriving."""
+"""Verifying reported deliveries against their trips while both are still arriving.
 
-from pyspark.sql import DataFrame
+Only a package whose trip is still unknown has to wait, for as long as it takes. A join of the two streams would keep
+every package in its state for ever.
+"""
 
-from haulhouse.operators.frames import cached, concurrently, union_all
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from haulhouse.functions.columns import first_label
+from haulhouse.functions.text import is_null_or_empty
+from haulhouse.operators.frames import cached, concurrently, flagged, union_all
 from haulhouse.operators.joins import id_ranges, lookup
+from haulhouse.plans.trips import delivered
 from haulhouse.schemas import DELIVERIES, TRIPS, Table
 from haulhouse.sources.tables import KeyedTable, StoredTable
 from haulhouse.streaming.runner import LiveTable, follow
@@ -12,48 +20,61 @@ VERDICTS = Table("delivery_verdicts", delivery_id="bigint", trip_id="bigint", ve
 SEEN_TRIPS = Table("seen_trips", **TRIPS.pick("trip_id", "departure_datetime", "arrival_datetime"))
 WAITING = Table(
     "deliveries_awaiting_trip",
-    **DELIVERIES.pick("delivery_id", "trip_id", "tracking_number", "delivered_datetime", "recipient_signature"),
+    **DELIVERIES.pick("delivery_id", "trip_id", "delivered_datetime", "recipient_signature"),
+    is_untracked="boolean",
 )
 
-VERDICT = """CASE
-    WHEN coalesce(tracking_number, '') = '' THEN 'no_tracking'
-    WHEN delivered_datetime IS NULL THEN 'no_time'
-    WHEN delivered_datetime < departure_datetime THEN 'before_departure'
-    WHEN delivered_datetime > arrival_datetime THEN 'after_arrival'
-    WHEN recipient_signature THEN 'verified'
-    ELSE 'unsigned'
-END"""
+
+def _verdict() -> Column:
+    """The first fault of a package and its trip, or else 'verified'."""
+    delivered_at = F.col("delivered_datetime")
+    faults = {
+        "no_tracking": F.col("is_untracked"),
+        "no_time": delivered_at.isNull(),
+        "before_departure": delivered_at < F.col("departure_datetime"),
+        "after_arrival": delivered_at > F.col("arrival_datetime"),
+        "unsigned": ~F.col("recipient_signature").eqNullSafe(True),
+    }
+    return first_label(faults, otherwise="verified")
+
+
+class Verifier:
+    """The stored verdicts, with the trips seen so far and the packages that still wait for theirs."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.verdicts = StoredTable(spark, folder, VERDICTS)
+        self.seen_trips = StoredTable(spark, folder, SEEN_TRIPS)
+        self.waiting = KeyedTable(spark, folder, WAITING, ["trip_id", "delivery_id"])
+
+    def update(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Take in a mix of packages and trips, of which only packages have a ``delivery_id``. Verdicts come last."""
+        new_trips = arrivals.where(F.isnull("delivery_id"))
+        new_packages = arrivals.where(F.isnotnull("delivery_id")).select(WAITING.columns)
+        near_trips, _ = concurrently(
+            self.spark, lambda: id_ranges(arrivals, "trip_id"), lambda: self.seen_trips.append(new_trips, batch_id)
+        )
+
+        new_trip_ids = self.seen_trips.read_batch(batch_id).select("trip_id")
+        released = self.waiting.read(batch_id - 1, near_trips, among=new_trip_ids)
+        packages = union_all([flagged(released, "was_waiting", "*"), new_packages])
+        known_trips = flagged(self.seen_trips.read().where(near_trips), "has_trip", "*")
+        judged = lookup(packages, known_trips, "trip_id", "left").select(
+            *WAITING.columns, "was_waiting", F.when(F.col("has_trip"), _verdict()).alias("verdict")
+        )
+        with cached(judged):
+            starts_or_stops_waiting = judged.where(F.isnull("verdict") | F.col("was_waiting"))
+            self.waiting.upsert(starts_or_stops_waiting.withColumnRenamed("was_waiting", "is_deleted"), batch_id)
+            self.verdicts.append(judged.where(F.isnotnull("verdict")), batch_id)
 
 
 def verify(deliveries: DataFrame, trips: DataFrame, folder: str, every: str | None = None) -> LiveTable:
-    """Append one verdict for each delivered package, as soon as both it and its trip have arrived.
-
-    Only a package whose trip is still unknown has to wait, for as long as it takes. A join of the two streams would
-    keep every package for ever.
-    """
-    spark = trips.sparkSession
-    verdicts = StoredTable(spark, folder, VERDICTS)
-    seen_trips = StoredTable(spark, folder, SEEN_TRIPS)
-    waiting = KeyedTable(spark, folder, WAITING, ["trip_id", "delivery_id"])
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            new_trips = batch.where("delivery_id IS NULL")
-            near, _ = concurrently(
-                spark, lambda: id_ranges(batch, "trip_id"), lambda: seen_trips.append(new_trips, batch_id)
-            )
-            released = waiting.read(batch_id - 1, near, among=new_trips.select("trip_id"))
-            packages = union_all(
-                [
-                    batch.where("delivery_id IS NOT NULL").selectExpr(*WAITING.columns),
-                    released.selectExpr("*", "true AS is_deleted"),
-                ]
-            )
-            known_trips = seen_trips.read().where(near).selectExpr("*", "true AS has_trip")
-            with cached(lookup(packages, known_trips, "trip_id", "left")) as paired:
-                waiting.upsert(paired.where("has_trip IS NULL OR is_deleted"), batch_id)
-                verdicts.append(paired.where("has_trip").selectExpr("*", f"{VERDICT} AS verdict"), batch_id)
-
-    reported = deliveries.where("delivery_status = 'delivered' AND trip_id IS NOT NULL")
-    both = union_all([reported.selectExpr(*WAITING.columns), trips.selectExpr(*SEEN_TRIPS.columns)])
-    return follow(both, verdicts, step, every)
+    """Append one verdict for each delivered package, as soon as both it and its trip have arrived."""
+    verifier = Verifier(trips.sparkSession, folder)
+    packages = (
+        delivered(deliveries)
+        .where(F.isnotnull("trip_id"))
+        .withColumn("is_untracked", is_null_or_empty("tracking_number"))
+    )
+    arrivals = union_all([packages.select(WAITING.columns), trips.select(SEEN_TRIPS.columns)])
+    return follow(arrivals, verifier.verdicts, verifier.update, every)

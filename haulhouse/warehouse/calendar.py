@@ -2,16 +2,28 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulhouse.functions.sql import array_of, exprs, literal
-from haulhouse.functions.times import date_key, iso_weekday
+from haulhouse.functions.columns import item_at
+from haulhouse.functions.numbers import quotient
+from haulhouse.functions.times import date_key, is_weekend, iso_weekday
 
 # Labels as the company's reports show them.
 DAY_NAMES = "Lunes Martes Miércoles Jueves Viernes Sábado Domingo".split()
 MONTH_NAMES = "Enero Febrero Marzo Abril Mayo Junio Julio Agosto Septiembre Octubre Noviembre Diciembre".split()
 QUARTERS_OF_THE_DAY = ["Madrugada", "Mañana", "Tarde", "Noche"]
+SHIFTS = ["Turno 1", "Turno 2", "Turno 3"]
+
+# The first and the last clock hour of business, so that it ends at 18:59:59.
+BUSINESS_HOURS = (8, 18)
+FIRST_SHIFT_HOUR = 6
+SECONDS_PER_DAY = 86_400
+
+
+def day_number(day: date) -> int:
+    """The days since 1970 began."""
+    return (day - date(1970, 1, 1)).days
 
 
 def calendar_days(
@@ -19,53 +31,79 @@ def calendar_days(
 ) -> DataFrame:
     """One row per day of the years, with ISO weekdays and weeks; none if the years are unknown.
 
-    A fiscal year is named for the calendar year in which it ends.
+    A date with several holidays shows the first name in code point order. A fiscal year is named for the calendar
+    year in which it ends.
     """
     if not 1 <= fiscal_start_month <= 12:
         raise ValueError(f"there is no month {fiscal_start_month}")
-    first_day = date(first_year or 1, 1, 1)
-    length = (date(last_year, 12, 31) - first_day).days + 1 if last_year else 0
-    days = holidays.sparkSession.range(0, length, numPartitions=1 + length // 100_000).selectExpr(
-        f"{literal(first_day)} + int(id) AS full_date"
+    start = end = 0
+    if first_year and last_year:
+        start, end = day_number(date(first_year, 1, 1)), day_number(date(last_year, 12, 31)) + 1
+    days = holidays.sparkSession.range(start, end, numPartitions=1).select(
+        F.date_from_unix_date("id").alias("full_date")
     )
-    named = holidays.groupBy(F.expr("holiday_date AS full_date")).agg(
-        *exprs("min(holiday_name) AS holiday_name", "count(*) AS listings")
+    named = holidays.groupBy(F.col("holiday_date").alias("full_date")).agg(
+        F.min("holiday_name").alias("holiday_name"), F.count("*").alias("listings")
     )
-    fiscal_date = f"add_months(full_date, {(13 - fiscal_start_month) % 12})"
-    return days.join(named, "full_date", "left").selectExpr(
-        f"{date_key('full_date')} AS date_key",
-        "full_date",
-        f"{iso_weekday('full_date')} AS day_of_week",
-        f"{array_of(DAY_NAMES)}[weekday(full_date)] AS day_name",
-        "day(full_date) AS day_of_month",
-        "dayofyear(full_date) AS day_of_year",
-        "weekofyear(full_date) AS week_of_year",
-        "month(full_date) AS month_num",
-        f"{array_of(MONTH_NAMES)}[month(full_date) - 1] AS month_name",
-        "quarter(full_date) AS quarter",
-        "year(full_date) AS year",
-        "weekday(full_date) >= 5 AS is_weekend",
-        "listings IS NOT NULL AS is_holiday",
+    day = F.col("full_date")
+    fiscal_day = F.add_months(day, (13 - fiscal_start_month) % 12)
+    return days.join(named, "full_date", "left").select(
+        date_key(day).alias("date_key"),
+        day,
+        iso_weekday(day).alias("day_of_week"),
+        item_at(DAY_NAMES, F.weekday(day)).alias("day_name"),
+        F.dayofmonth(day).alias("day_of_month"),
+        F.dayofyear(day).alias("day_of_year"),
+        F.weekofyear(day).alias("week_of_year"),
+        F.month(day).alias("month_num"),
+        item_at(MONTH_NAMES, F.month(day) - 1).alias("month_name"),
+        F.quarter(day).alias("quarter"),
+        F.year(day).alias("year"),
+        is_weekend(day).alias("is_weekend"),
+        F.isnotnull("listings").alias("is_holiday"),
         "holiday_name",
-        f"quarter({fiscal_date}) AS fiscal_quarter",
-        f"year({fiscal_date}) AS fiscal_year",
+        F.quarter(fiscal_day).alias("fiscal_quarter"),
+        F.year(fiscal_day).alias("fiscal_year"),
     )
 
 
-def seconds_of_the_day(spark: SparkSession, first_shift_hour: int = 6) -> DataFrame:
-    """One row per second, keyed hhmmss. Business hours are 08:00:00 to 18:59:59, and shifts last eight hours."""
-    clock = spark.range(0, 86_400, numPartitions=1).selectExpr(
-        "int(id div 3600) AS hour", "int(id div 60 % 60) AS minute", "int(id % 60) AS second"
+def time_of_day(hour: Column) -> Column:
+    """The name of the six hours of the day in which a clock hour lies."""
+    return item_at(QUARTERS_OF_THE_DAY, quotient(hour, 6))
+
+
+def is_business_hour(hour: Column) -> Column:
+    """Whether a clock hour is one of business."""
+    return hour.between(*BUSINESS_HOURS)
+
+
+def shift(hour: Column) -> Column:
+    """The name of the eight-hour shift in which a clock hour lies."""
+    return item_at(SHIFTS, quotient(F.pmod(hour - FIRST_SHIFT_HOUR, 24), 8))
+
+
+def _clock_text(hour: Column, minute: Column) -> Column:
+    return F.concat_ws(":", F.lpad(hour, 2, "0"), F.lpad(minute, 2, "0"))
+
+
+def seconds_of_the_day(spark: SparkSession) -> DataFrame:
+    """The time dimension: one row per second, keyed hhmmss."""
+    clock = spark.range(SECONDS_PER_DAY, numPartitions=1).select(
+        quotient("id", 3600).cast("int").alias("hour"),
+        (quotient("id", 60) % 60).cast("int").alias("minute"),
+        (F.col("id") % 60).cast("int").alias("second"),
     )
-    minutes = "lpad(minute, 2, '0')"
-    half = "IF(hour < 12, 'AM', 'PM')"
-    return clock.selectExpr(
-        "hour * 10000 + minute * 100 + second AS time_key",
-        "*",
-        f"{array_of(QUARTERS_OF_THE_DAY)}[int(hour div 6)] AS time_of_day",
-        f"concat(lpad(hour, 2, '0'), ':', {minutes}) AS hour_24",
-        f"concat(lpad((hour + 11) % 12 + 1, 2, '0'), ':', {minutes}, ' ', {half}) AS hour_12",
-        f"{half} AS am_pm",
-        "hour >= 8 AND hour < 19 AS is_business_hour",
-        f"concat('Turno ', pmod(hour - {first_shift_hour}, 24) div 8 + 1) AS shift",
+    hour, minute, second = F.col("hour"), F.col("minute"), F.col("second")
+    am_pm = F.when(hour < 12, "AM").otherwise("PM")
+    return clock.select(
+        (hour * 10_000 + minute * 100 + second).alias("time_key"),
+        hour,
+        minute,
+        second,
+        time_of_day(hour).alias("time_of_day"),
+        _clock_text(hour, minute).alias("hour_24"),
+        F.concat_ws(" ", _clock_text((hour + 11) % 12 + 1, minute), am_pm).alias("hour_12"),
+        am_pm.alias("am_pm"),
+        is_business_hour(hour).alias("is_business_hour"),
+        shift(hour).alias("shift"),
     )

@@ -2,46 +2,55 @@
 
 ``output`` is the warehouse's folder. Without one, a job starts a new warehouse in the shared folder. A dimension
 that the warehouse does not have yet starts from the ``prior_dim_*`` table in the source folder, if there is one.
+
+A *fact* is a delivery with a valid weight whose trip, vehicle, driver and route all exist.
 """
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.defaults import AS_OF
 from haulhouse.functions.measures import STANDARD_TERMS, Terms
-from haulhouse.functions.sql import exprs
-from haulhouse.operators.frames import concurrently, constant_rows
-from haulhouse.plans.deliveries import Operations, facts, transform, trip_totals
-from haulhouse.schemas import TOTAL
-from haulhouse.sources.files import read_optional_table, read_table, read_tables
+from haulhouse.operators.frames import concurrently
+from haulhouse.plans.deliveries import Operations, facts, trip_totals
+from haulhouse.schemas import INPUT_TABLES, LANDED_RECORDS
+from haulhouse.sources.files import has_table, read_optional_table, read_table, read_tables
 from haulhouse.sources.scratch import output_folder
-from haulhouse.sources.tables import StoredTable
-from haulhouse.staging.records import latest_versions, typed_records
-from haulhouse.warehouse import attributes, calendar, history, keys, ledger, members, views
-from haulhouse.warehouse.load import BatchLoad, batch_summary, packages_as_stored, trips_as_stored
+from haulhouse.sources.tables import BATCH, StoredTable
+from haulhouse.staging.records import latest_versions
+from haulhouse.warehouse import attributes, calendar, fact_rows, history, keys, ledger, members, views
+from haulhouse.warehouse.load import BatchLoad
 from haulhouse.warehouse.star import DIM_DATE, DIM_ROUTE, Warehouse, batch_of
 
-# Batch id, first day and last day of each load. Ranges may overlap, and a load may be listed again.
-Load = tuple[int, date | None, date | None]
+INHERITED_DIMENSIONS = ("dim_customer", "dim_vehicle", "dim_driver")
 
-BACKFILL: Sequence[Load] = (
-    (1, None, date(2024, 12, 17)),
-    (2, date(2024, 12, 1), date(2025, 6, 30)),
-    (3, date(2025, 7, 1), date(2025, 12, 30)),
-    (4, date(2025, 12, 31), None),
-    (2, date(2024, 12, 1), date(2025, 6, 30)),
-)
 
-_KEPT_DIMENSIONS = ("dim_customer", "dim_vehicle", "dim_driver")
+class RangeLoad(NamedTuple):
+    """A load of the facts scheduled from one day to another, both included. None leaves that end open."""
+
+    batch_id: int
+    first_day: date | None
+    last_day: date | None
+
+
+# Ranges may overlap and a load may be repeated: neither stores a fact twice.
+BACKFILL = (
+    RangeLoad(1, None, date(2024, 12, 17)),
+    RangeLoad(2, date(2024, 12, 1), date(2025, 6, 30)),
+    RangeLoad(3, date(2025, 7, 1), date(2025, 12, 30)),
+    RangeLoad(4, date(2025, 12, 31), None),
+    RangeLoad(2, date(2024, 12, 1), date(2025, 6, 30)),
+)
 
 
 def open_warehouse(
-    spark: SparkSession, source: str, output: str | None, dimensions: Sequence[str] = _KEPT_DIMENSIONS
+    spark: SparkSession, source: str, output: str | None, dimensions: Sequence[str] = INHERITED_DIMENSIONS
 ) -> Warehouse:
-    """The warehouse in ``output``, with the named dimensions adopted from the source folder."""
+    """The warehouse in ``output``, with those of the named dimensions that it lacks adopted from the source folder."""
     warehouse = Warehouse(spark, output_folder(spark, output))
     warehouse.adopt(**{name: read_optional_table(spark, source, f"prior_{name}") for name in dimensions})
     return warehouse
@@ -52,15 +61,18 @@ def batch_load(
 ) -> BatchLoad:
     """The load of a source folder, under the run date's batch id unless another is given."""
     return BatchLoad(
-        Operations.read(warehouse.spark, source),
-        warehouse,
-        batch_of(run_date) if batch_id is None else batch_id,
-        run_date,
-        read_optional_table(warehouse.spark, source, "holidays"),
-        terms,
+        operations=Operations.read(warehouse.spark, source),
+        holidays=read_optional_table(warehouse.spark, source, "holidays"),
+        warehouse=warehouse,
+        batch_id=batch_of(run_date) if batch_id is None else batch_id,
+        run_date=run_date,
+        terms=terms,
     )
 
 
+# Loading and serving the star
+
+
 def run_etl(
     spark: SparkSession,
     source: str,
@@ -69,86 +81,106 @@ def run_etl(
     run_date: date = AS_OF,
     terms: Terms = STANDARD_TERMS,
 ) -> DataFrame:
-    """The whole load: extract, transform, merge dimensions, append facts and summarize the batch."""
+    """The whole load: extract and transform deliveries, merge dimensions, append facts and summarize the batch.
+
+    A run that failed is completed by running it again with the same batch id. Returns one row: the batch's stored
+    summary and the run's counters.
+    """
     load = batch_load(open_warehouse(spark, source, output), source, run_date, batch_id, terms)
     load.run()
     return load.report()
 
 
-def load_facts(
-    spark: SparkSession, source: str, output: str | None = None, batch_id: int | None = None, run_date: date = AS_OF
-) -> DataFrame:
-    """Load a batch's members and facts, and return its facts as stored."""
-    load = batch_load(open_warehouse(spark, source, output), source, run_date, batch_id)
-    load.store_facts()
-    return load.warehouse.facts.read_batch(load.batch_id)
-
-
 def run_etl_restart(spark: SparkSession, source: str, output: str | None = None, run_date: date = AS_OF) -> DataFrame:
-    """A recovery drill: stop the next day's load before its summary, restart it, repeat it, and take stock."""
+    """A recovery drill that shows that a restart neither loses nor doubles members, facts or summaries.
+
+    It loads the run date's batch, stops the next day's load before its summary, restarts that from the stored state
+    alone, and then repeats it. Returns what the warehouse holds for each of the two batches.
+    """
     warehouse = open_warehouse(spark, source, output)
     next_day = run_date + timedelta(days=1)
     batch_load(warehouse, source, run_date).run()
     batch_load(warehouse, source, next_day).store_facts()
-    for _ in ("restart", "repeat"):
-        batch_load(Warehouse(spark, warehouse.folder), source, next_day).run()
-    return _batch_inventory(warehouse, [batch_of(run_date), batch_of(next_day)])
-
-
-def _batch_inventory(warehouse: Warehouse, batch_ids: Sequence[int]) -> DataFrame:
-    """What is stored for each batch, beside the sizes of the merged dimensions."""
-    batches = constant_rows(warehouse.spark, ["id"], zip(batch_ids)).selectExpr("bigint(id) AS batch_id")
-    stored = (
-        warehouse.facts.read()
-        .groupBy(F.expr("etl_batch_id AS batch_id"))
-        .agg(*exprs("count(*) AS facts", "count(DISTINCT delivery_id) AS ids", "sum(revenue_per_delivery) AS revenue"))
-    )
-    summaries = warehouse.summaries.read().groupBy("batch_id").agg(F.expr("count(*) AS summaries"))
-    return (
-        batches.join(stored, "batch_id", "left")
-        .join(summaries, "batch_id", "left")
-        .selectExpr(
-            "batch_id",
-            "coalesce(facts, 0) AS fact_rows",
-            "coalesce(ids, 0) AS distinct_deliveries",
-            f"CAST(revenue AS {TOTAL}) AS total_revenue",
-            "coalesce(summaries, 0) AS summary_rows",
-        )
-        .withColumn("customer_rows", warehouse.dim_customer.read().selectExpr("count(*)").scalar())
-        .withColumn("vehicle_rows", warehouse.dim_vehicle.read().selectExpr("count(*)").scalar())
-    )
 
+    reopened = Warehouse(spark, warehouse.folder)
+    batch_load(reopened, source, next_day).run()
+    batch_load(reopened, source, next_day).run()
+    return reopened.inventory([batch_of(run_date), batch_of(next_day)])
 
-def daily_performance_summary(spark: SparkSession, source: str, run_date: date = AS_OF) -> DataFrame:
-    """The summary that a full load would store, worked out without writing anything."""
-    as_stored = packages_as_stored(trips_as_stored(transform(Operations.read(spark, source))))
-    return batch_summary(as_stored, batch_of(run_date), run_date)
+
+def load_facts(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    batch_id: int | None = None,
+    run_date: date = AS_OF,
+    terms: Terms = STANDARD_TERMS,
+) -> DataFrame:
+    """Merge a batch's new members, then fill the fact table with one keyed and measured row per fact.
+
+    Returns the batch's facts as stored.
+    """
+    load = batch_load(open_warehouse(spark, source, output), source, run_date, batch_id, terms)
+    load.store_facts()
+    return load.warehouse.facts.read_batch(load.batch_id)
+
+
+def daily_performance_summary(
+    spark: SparkSession, source: str, run_date: date = AS_OF, terms: Terms = STANDARD_TERMS
+) -> DataFrame:
+    """A dry run: the summary that a full load would store, computed without writing anything."""
+    as_stored = fact_rows.facts_as_stored(Operations.read(spark, source), terms)
+    return fact_rows.batch_summary(as_stored, batch_of(run_date), run_date)
 
 
 def sales_view(spark: SparkSession, source: str, output: str | None = None, run_date: date = AS_OF) -> DataFrame:
-    """Load the day's batch if it is missing, and serve revenue per delivery with government customers hidden."""
+    """Serve revenue per delivery by date and customer, with government customers hidden.
+
+    The run date's batch is loaded first if the warehouse lacks it. The result is also the view ``v_sales_deliveries``.
+    """
     warehouse = open_warehouse(spark, source, output)
     batch_load(warehouse, source, run_date).store_facts()
     return views.publish_sales_view(warehouse, batch_of(run_date))
 
 
 def operations_view(spark: SparkSession, source: str, output: str | None = None, run_date: date = AS_OF) -> DataFrame:
-    """Load the day's batch under the present vehicles and drivers, and serve its punctuality without revenue."""
+    """Serve each delivery's date, time, vehicle, driver, route, customer and punctuality, without any revenue.
+
+    If the warehouse lacks the run date's batch, vehicles and drivers are brought up to date and the batch is loaded
+    first. The result is also the view ``v_operations_deliveries``.
+    """
     warehouse = Warehouse(spark, output_folder(spark, output))
-    vehicles, drivers = read_tables(spark, source, "vehicles", "drivers")
-    concurrently(
-        spark,
-        lambda: history.store_snapshot(warehouse.dim_vehicle, vehicles, run_date),
-        lambda: history.store_snapshot(warehouse.dim_driver, history.driver_snapshot(drivers), run_date),
-    )
-    batch_load(warehouse, source, run_date).store_facts()
+    if batch_of(run_date) not in warehouse.facts.batches():
+        vehicles, drivers = read_tables(spark, source, "vehicles", "drivers")
+        concurrently(
+            spark,
+            lambda: history.store_snapshot(warehouse.dim_vehicle, vehicles, run_date),
+            lambda: history.store_snapshot(warehouse.dim_driver, history.driver_snapshot(drivers), run_date),
+        )
+        batch_load(warehouse, source, run_date).store_facts()
     return views.publish_operations_view(warehouse, batch_of(run_date))
 
 
+def run_sql(spark: SparkSession, query: str, source: str | None = None, output: str | None = None) -> DataFrame:
+    """Run a Spark SQL query over the tables of a source folder, the tables and views of a warehouse, or both."""
+    for name in INPUT_TABLES:
+        if source and has_table(spark, source, name):
+            read_table(spark, source, name).createOrReplaceTempView(name)
+    if output:
+        views.publish_all(Warehouse(spark, output))
+    return spark.sql(query)
+
+
+# Dimensions
+
+
 def dim_date(spark: SparkSession, source: str, output: str | None = None, fiscal_start_month: int = 1) -> DataFrame:
-    """Rebuild the calendar, with holidays, for all years in which deliveries are scheduled."""
+    """Rebuild the calendar dimension, with holidays, for all years in which deliveries are scheduled.
+
+    Stored days of other years stay. Returns the dimension as written.
+    """
     deliveries, holidays = read_tables(spark, source, "deliveries", "holidays")
-    years = deliveries.selectExpr("year(min(scheduled_datetime))", "year(max(scheduled_datetime))").first()
+    years = deliveries.agg(F.year(F.min("scheduled_datetime")), F.year(F.max("scheduled_datetime"))).first()
     days = calendar.calendar_days(*years, holidays, fiscal_start_month)
     table = StoredTable(spark, output_folder(spark, output), DIM_DATE)
     table.replace(days.unionByName(table.read().join(days, "date_key", "left_anti")))
@@ -156,14 +188,14 @@ def dim_date(spark: SparkSession, source: str, output: str | None = None, fiscal
 
 
 def dim_route(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Fill the route dimension with keys, difficulty and route type."""
+    """Fill the route dimension with lasting keys, a difficulty by distance, and a type: urban, rural or intercity."""
     table = StoredTable(spark, output_folder(spark, output), DIM_ROUTE)
     members.refresh_routes(table, read_table(spark, source, "routes"))
     return table.read()
 
 
 def dim_driver(spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
-    """Store every driver's present attributes, experience and performance grade."""
+    """Store every driver's present attributes, months of experience, and a grade by the share of facts on time."""
     operations = Operations.read(spark, source)
     table = StoredTable(spark, output_folder(spark, output), attributes.DRIVER_ATTRIBUTES)
     table.replace(attributes.driver_attributes(operations.drivers, trip_totals(operations), as_of))
@@ -171,81 +203,95 @@ def dim_driver(spark: SparkSession, source: str, output: str | None = None, as_o
 
 
 def dim_vehicle_attributes(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
-    """Every vehicle's age and last maintenance date."""
+    """Every vehicle's age in completed months and the date of its last service."""
     return attributes.vehicle_attributes(*read_tables(spark, source, "vehicles", "maintenance"), as_of)
 
 
 def dim_customer_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Every customer's real first date, total, main city and category, where the merge stores constants."""
+    """Every customer's real main city, first date, total and category, where the merge only stores constants."""
     return attributes.customer_profiles(facts(Operations.read(spark, source)))
 
 
 def distinct_customers(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
-    """The customers that a load would offer to the customer dimension."""
+    """The customers that a load would offer to their dimension: one per name and destination city of the facts."""
     return members.staged_customers(facts(Operations.read(spark, source)), as_of)
 
 
 def distinct_vehicles(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
-    """The vehicles that a load would offer to the vehicle dimension."""
+    """The vehicles that a load would offer to their dimension: those that carried a fact."""
     return members.staged_vehicles(trip_totals(Operations.read(spark, source)), as_of)
 
 
 def dim_customer_merge(spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
-    """Insert customers with a new name, and return the dimension with each row's key from before."""
+    """Insert the facts' customers whose name is new into their dimension, never updating stored rows.
+
+    Returns the whole dimension; ``prior_key`` is null for the inserted rows.
+    """
     table = open_warehouse(spark, source, output, ["dim_customer"]).dim_customer
     before = table.read()
     members.merge_customers(table, facts(Operations.read(spark, source)), as_of)
-    return _with_prior_keys(before, table)
+    return keys.with_prior_keys(before, table.read(), table.schema.key)
 
 
 def dim_vehicle_merge(spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
-    """Insert vehicles with a new plate, and return the dimension with each row's key from before."""
+    """Insert the facts' vehicles whose plate is new into their dimension, never updating stored rows.
+
+    Returns the whole dimension; ``prior_key`` is null for the inserted rows.
+    """
     table = open_warehouse(spark, source, output, ["dim_vehicle"]).dim_vehicle
     before = table.read()
     members.merge_vehicles(table, trip_totals(Operations.read(spark, source)), as_of)
-    return _with_prior_keys(before, table)
-
-
-def _with_prior_keys(before: DataFrame, table: StoredTable) -> DataFrame:
-    """New keys lie above all earlier ones, so no join is needed to tell them apart."""
-    key, *others = table.schema.columns
-    was_stored = F.col(key) <= before.selectExpr(f"max({key})").scalar()
-    return table.read().select(key, F.when(was_stored, F.col(key)).alias("prior_key"), *others)
+    return keys.with_prior_keys(before, table.read(), table.schema.key)
 
 
 def scd2_vehicles(spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
-    """Close the versions of changed vehicles and open new ones; return the history and what happened to each row."""
+    """Keep vehicle history: close the versions that differ from the source and open new ones.
+
+    Returns the whole history with each row's ``row_action``: 'added', 'closed' or 'kept'.
+    """
     table = open_warehouse(spark, source, output, ["dim_vehicle"]).dim_vehicle
     return history.store_snapshot(table, read_table(spark, source, "vehicles"), as_of)
 
 
 def scd2_drivers(spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
-    """Close the versions of changed drivers and open new ones; return the history and what happened to each row."""
+    """Keep driver history: close the versions that differ from the source and open new ones.
+
+    Returns the whole history with each row's ``row_action``: 'added', 'closed' or 'kept'.
+    """
     table = open_warehouse(spark, source, output, ["dim_driver"]).dim_driver
     return history.store_snapshot(table, history.driver_snapshot(read_table(spark, source, "drivers")), as_of)
 
 
+# Surrogate keys
+
+
 def assign_surrogate_keys(spark: SparkSession, source: str) -> DataFrame:
-    """Gapless, repeatable keys for the customers that the prior dimension lacks, in name order."""
+    """Gapless, repeatable keys in name order for the customers that the prior dimension lacks."""
     return keys.new_customer_keys(*read_tables(spark, source, "deliveries", "prior_dim_customer"))
 
 
 def resolve_surrogate_keys(spark: SparkSession, source: str, missing_key: int = keys.STAND_IN_KEY) -> DataFrame:
-    """Each fact's customer, vehicle and driver keys in the prior dimensions, and which lookups miss."""
+    """Each fact's customer, vehicle and driver keys in the prior dimensions, and which of the lookups miss.
+
+    A miss gets ``missing_key`` and never drops the fact.
+    """
     operations = Operations.read(spark, source)
-    customers, vehicles, drivers = read_tables(spark, source, *(f"prior_{name}" for name in _KEPT_DIMENSIONS))
+    customers, vehicles, drivers = read_tables(spark, source, *(f"prior_{name}" for name in INHERITED_DIMENSIONS))
     keyed_trips = keys.resolve_crew_keys(operations.trips, vehicles, drivers, missing_key)
     keyed = keys.resolve_customer_keys(facts(operations._replace(trips=keyed_trips)), customers, missing_key)
-    return keyed.selectExpr(
+    return keyed.select(
         "delivery_id", "customer_key", "customer_found", "vehicle_key", "vehicle_found", "driver_key", "driver_found"
     )
 
 
 def resolve_keys_at_departure(spark: SparkSession, source: str) -> DataFrame:
-    """The vehicle and driver versions valid on each trip's departure day, for backfills and late facts."""
+    """The vehicle and driver versions that were valid on each trip's departure day, for backfills and late facts."""
     return keys.versions_at_departure(*read_tables(spark, source, "trips", "prior_dim_vehicle", "prior_dim_driver"))
 
 
+# The ledger: facts that are loaded and corrected piecemeal
+
+
 def load_date_range(
     spark: SparkSession,
     source: str,
@@ -254,40 +300,56 @@ def load_date_range(
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> DataFrame:
-    """The recurring load: add the unstored facts scheduled in a date range to the ledger, and return them."""
+    """The recurring load: add the facts scheduled in a range of days that the ledger lacks, and return them."""
     table = ledger.appended_ledger(spark, output)
-    ledger.load_date_range(table, Operations.read(spark, source), first_day, last_day, batch_id)
+    ledger.load_date_range(table, Operations.read(spark, source), batch_id, first_day, last_day)
     return table.read_batch(batch_id)
 
 
 def incremental_load(
-    spark: SparkSession, source: str, output: str | None = None, loads: Sequence[Load] = BACKFILL
+    spark: SparkSession, source: str, output: str | None = None, loads: Sequence[RangeLoad] = BACKFILL
 ) -> DataFrame:
-    """Fill the ledger by a series of date-range loads, and return all that it holds."""
+    """Fill the ledger by a series of date-range loads, each adding only the facts that are not stored yet.
+
+    Cost shares equal those of a full load, also for a trip that spans two ranges. Returns every stored fact with the
+    batch that added it.
+    """
     table = ledger.appended_ledger(spark, output_folder(spark, output))
     operations = Operations.read(spark, source)
-    for batch_id, first_day, last_day in loads:
-        ledger.load_date_range(table, operations, first_day, last_day, batch_id)
-    return table.read().selectExpr("delivery_id", "trip_id", "etl_batch_id", "date_key", *ledger.SHARES)
+    for load in loads:
+        ledger.load_date_range(table, operations, *load)
+    return table.read().select("delivery_id", "trip_id", BATCH, "date_key", *ledger.COST_AND_REVENUE)
 
 
 def facts_as_of_batch(
     spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF, days: int = 30
 ) -> DataFrame:
-    """Store the facts in daily batches and describe the table as it stood on each of the last days."""
+    """Store the facts in one batch per departure day, and describe the ledger as it stood on each of the last days.
+
+    Returns one row per day before ``as_of`` with the facts, customers and revenue stored by then.
+    """
     first_day, last_day = as_of - timedelta(days=days), as_of - timedelta(days=1)
     table = ledger.appended_ledger(spark, output_folder(spark, output))
     ledger.load_by_departure_day(table, Operations.read(spark, source), first_day)
     return ledger.daily_states(table, first_day, last_day)
 
 
+def read_ledger(spark: SparkSession, output: str, batch_id: int | None = None) -> DataFrame:
+    """The ledger's facts as they stood after a batch, or as they stand now. Later batches are not opened."""
+    return ledger.appended_ledger(spark, output).read(as_of=batch_id)
+
+
 def restate_changed_facts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Correct the stored facts of the trips that staged records change, after a first load if there are none."""
+    """Bring the stored facts up to date after staged records have added, delivered or corrected packages.
+
+    The first run stores the facts of the source as it is. Facts then appear, change or vanish, and the cost shares
+    of their trips' other packages move with them. Returns all stored facts.
+    """
     table = ledger.corrected_ledger(spark, output_folder(spark, output))
     operations = Operations.read(spark, source)
     if not table.batches():
-        table.replace(transform(operations))
-    ledger.restate(table, operations, latest_versions(typed_records(read_table(spark, source, "staging_daily_load"))))
-    return table.read().selectExpr(
-        "delivery_id", "trip_id", "delivery_status", "delay_minutes", "is_on_time", *ledger.SHARES
+        table.replace(ledger.ledger_rows(operations))
+    ledger.restate(table, operations, latest_versions(read_table(spark, source, LANDED_RECORDS.name)))
+    return table.read().select(
+        "delivery_id", "trip_id", "delivery_status", "delay_minutes", "is_on_time", *ledger.COST_AND_REVENUE
     )

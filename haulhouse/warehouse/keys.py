@@ -6,18 +6,30 @@ from pyspark.sql import functions as F
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.ordering import Numbered, Order, number_rows
 from haulhouse.operators.temporal import History, attach_versions
+from haulhouse.plans.trips import departures
 
-# What a fact gets when its member is not in the dimension. A real member can have this key too.
+# What a fact gets when its member is not in the dimension. A real member can have this key too, which is why
+# ``quality.star_audit`` checks the members behind the keys.
 STAND_IN_KEY = 1
 
 
 def with_new_keys(members: DataFrame, dimension: DataFrame, key: str, order_by: Order) -> Numbered:
     """Give members gapless keys in the given order, continuing after the dimension's greatest."""
     numbered, size = number_rows(members, order_by, key)
-    greatest = dimension.selectExpr(f"coalesce(max({key}), 0)").scalar()
+    greatest = dimension.agg(F.zeroifnull(F.max(key))).scalar()
     return Numbered(numbered.withColumn(key, F.col(key) + greatest), size)
 
 
+def with_prior_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The rows of a dimension after a merge with their ``prior_key``, which is null for the rows that it added.
+
+    New keys lie above all earlier ones, so no join is needed to tell them apart.
+    """
+    was_stored = F.col(key) <= before.agg(F.max(key)).scalar()
+    others = [column for column in after.columns if column != key]
+    return after.select(key, F.when(was_stored, F.col(key)).alias("prior_key"), *others)
+
+
 def new_customer_keys(deliveries: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """A key for each customer name that the dimension lacks, in code point order of the names."""
     names = deliveries.select("customer_name").distinct()
@@ -26,12 +38,11 @@ def new_customer_keys(deliveries: DataFrame, dim_customer: DataFrame) -> DataFra
 
 
 def _resolve(rows: DataFrame, dimension: DataFrame, member: str, natural_key: str, missing_key: int) -> DataFrame:
+    """The dimension is first reduced to one key per member, so its repeated rows never multiply the facts."""
     key = f"{member}_key"
-    newest = dimension.groupBy(natural_key).agg(F.expr(f"max({key}) AS found_key"))
-    return lookup(rows, newest, natural_key, "left").selectExpr(
-        "* EXCEPT (found_key)",
-        f"coalesce(found_key, {missing_key}) AS {key}",
-        f"found_key IS NOT NULL AS {member}_found",
+    newest = dimension.groupBy(natural_key).agg(F.max(key).alias(key))
+    return lookup(rows, newest, natural_key, "left").withColumns(
+        {key: F.coalesce(key, F.lit(missing_key)), f"{member}_found": F.isnotnull(key)}
     )
 
 
@@ -50,9 +61,8 @@ def resolve_crew_keys(
 
 def versions_at_departure(trips: DataFrame, dim_vehicle: DataFrame, dim_driver: DataFrame) -> DataFrame:
     """Each trip with the vehicle and driver versions that were valid on its departure day."""
-    departures = trips.selectExpr("trip_id", "vehicle_id", "driver_id", "date(departure_datetime) AS departure_date")
     return attach_versions(
-        departures,
+        departures(trips),
         "departure_date",
         History(dim_vehicle, "vehicle_id", ["vehicle_key", "license_plate", "capacity_kg"]),
         History(dim_driver, "driver_id", ["driver_key", "full_name"]),

@@ -1,7 +1,7 @@
-"""The delivery ledger: every fact once, under its natural keys, kept up to date piece by piece.
+"""The delivery ledger: a fact table that holds every fact once, under its natural keys, and is updated piecemeal.
 
-Where a full load rewrites all facts, these loads touch only a date range or the trips that changed. A package's
-cost share depends on its whole trip, so each of them counts over whole trips before it picks its rows.
+Where a full load of the star writes all facts again, these loads touch only a date range or the trips that changed.
+A package's cost share depends on its whole trip, so each of them counts over whole trips before it picks its rows.
 """
 
 from datetime import date, timedelta
@@ -9,17 +9,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulhouse.functions.measures import STANDARD_TERMS, Terms
-from haulhouse.functions.numbers import total
-from haulhouse.functions.sql import exprs, literal
+from haulhouse.functions.measures import STANDARD_TERMS, Terms, cost_per_delivery
+from haulhouse.functions.numbers import quotient, total
 from haulhouse.functions.times import within_days
-from haulhouse.operators.frames import concurrently, union_all
+from haulhouse.operators.frames import concurrently, constant_rows, union_all
 from haulhouse.operators.joins import id_ranges, lookup
-from haulhouse.plans.deliveries import Operations, transform, trip_sizes
+from haulhouse.plans.deliveries import Operations, measured_packages, trip_details, trip_sizes
 from haulhouse.schemas import AMOUNT, DELIVERIES, TOTAL, TRIPS, Table
-from haulhouse.sources.scratch import checkpointed
+from haulhouse.sources.scratch import scratch_space
 from haulhouse.sources.tables import BATCH, KeyedTable, StoredTable
 from haulhouse.staging.merge import upsert_deliveries
+from haulhouse.warehouse.calendar import SECONDS_PER_DAY
 from haulhouse.warehouse.star import batch_of
 
 LEDGER = Table(
@@ -34,7 +34,7 @@ LEDGER = Table(
     revenue_per_delivery=AMOUNT,
 )
 
-SHARES = ("deliveries_in_trip", "cost_per_delivery", "revenue_per_delivery")
+COST_AND_REVENUE = ("deliveries_in_trip", "cost_per_delivery", "revenue_per_delivery")
 
 
 def appended_ledger(spark: SparkSession, folder: str) -> StoredTable:
@@ -47,53 +47,73 @@ def corrected_ledger(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, LEDGER, key=["trip_id", "delivery_id"])
 
 
+def costed_trips(operations: Operations, sizes: DataFrame, terms: Terms = STANDARD_TERMS) -> DataFrame:
+    """The details of each trip in ``sizes`` (see ``trip_sizes``), with the cost share that its packages store."""
+    return trip_details(operations, sizes).withColumn("cost_per_delivery", cost_per_delivery(terms).cast(TOTAL))
+
+
+def ledger_rows(operations: Operations, terms: Terms = STANDARD_TERMS, sizes: DataFrame | None = None) -> DataFrame:
+    """The facts with the ledger's columns, among others.
+
+    When ``operations`` holds only part of a trip's deliveries, ``sizes`` must give the ``trip_sizes`` of the whole.
+    Trips that it lacks are left out.
+    """
+    trips = costed_trips(operations, trip_sizes(operations.deliveries) if sizes is None else sizes, terms)
+    return lookup(measured_packages(operations.deliveries, terms), trips, "trip_id")
+
+
 def load_date_range(
     ledger: StoredTable,
     operations: Operations,
+    batch_id: int,
     first_day: date | None,
     last_day: date | None,
-    batch_id: int,
     terms: Terms = STANDARD_TERMS,
 ) -> int:
     """Append the facts scheduled in the range that are not stored yet. Returns their number.
 
-    The stored facts, the trips and the trips' other packages are read only where their ids can matter.
+    The stored facts, the trips and the trips' other packages are read only where their ids can matter, so the cost
+    of a load follows the size of its range and not that of the whole history.
     """
     if batch_id in ledger.batches():
         return 0
     due = operations.deliveries.where(within_days("scheduled_datetime", first_day, last_day))
-    their_ids, their_trips = concurrently(
+    near_deliveries, near_trips = concurrently(
         ledger.spark, lambda: id_ranges(due, "delivery_id"), lambda: id_ranges(due, "trip_id")
     )
-    unstored = due.join(ledger.read().where(their_ids).select("delivery_id"), "delivery_id", "left_anti")
-    part = operations._replace(deliveries=unstored, trips=operations.trips.where(their_trips))
-    return ledger.append(transform(part, terms, trip_sizes(operations.deliveries.where(their_trips))), batch_id)
+    unstored = due.join(ledger.read().where(near_deliveries), "delivery_id", "left_anti")
+    sizes = trip_sizes(operations.deliveries.where(near_trips))
+    part = operations._replace(deliveries=unstored, trips=operations.trips.where(near_trips))
+    return ledger.append(ledger_rows(part, terms, sizes), batch_id)
 
 
 def restate(ledger: KeyedTable, operations: Operations, versions: DataFrame, terms: Terms = STANDARD_TERMS) -> int:
     """Make a ledger of ``operations`` equal a full load after new ``versions`` of some deliveries.
 
-    Only the trips that a version leaves or joins are worked out again, and only rows that differ are written.
+    Only the trips that a version leaves or joins are computed again, and only rows that differ are written.
     Returns the number of facts inserted, updated or deleted.
     """
-    versions = checkpointed(versions)
-    left_behind = operations.deliveries.where(id_ranges(versions, "delivery_id")).join(
-        versions, "delivery_id", "left_semi"
-    )
-    touched = checkpointed(left_behind.select("trip_id").union(versions.select("trip_id")).dropna().distinct())
-    near = id_ranges(touched, "trip_id")
-    changed = upsert_deliveries(operations.deliveries.where(near), versions)
-    part = operations._replace(deliveries=changed, trips=operations.trips.where(near))
-    restated = transform(part, terms, trip_sizes(changed).join(touched, "trip_id"))
-    return ledger.exchange(ledger.read(where=near, among=touched), restated)
+    with scratch_space(ledger.spark) as scratch:
+        versions = scratch.write(versions).rows
+        replaced = operations.deliveries.where(id_ranges(versions, "delivery_id")).join(
+            versions, "delivery_id", "left_semi"
+        )
+        touched = scratch.write(replaced.select("trip_id").union(versions.select("trip_id")).dropna().distinct()).rows
+        near_trips = id_ranges(touched, "trip_id")
+
+        merged = upsert_deliveries(operations.deliveries.where(near_trips), versions)
+        packages = lookup(merged, touched, "trip_id", "left_semi")
+        part = operations._replace(deliveries=packages, trips=operations.trips.where(near_trips))
+        return ledger.exchange(ledger.read(where=near_trips, among=touched), ledger_rows(part, terms))
 
 
 def load_by_departure_day(
     ledger: StoredTable, operations: Operations, opening_day: date, terms: Terms = STANDARD_TERMS
 ) -> None:
     """Store each departure day's facts as that day's batch; earlier departures go into the opening day's."""
-    batch = f"unix_date(greatest(date(departure_datetime), {literal(opening_day)})) * 86400L"
-    ledger.append_batches(transform(operations, terms).withColumn(BATCH, F.expr(batch)))
+    batch_day = F.greatest(F.to_date("departure_datetime"), F.lit(opening_day))
+    batch_id = F.unix_date(batch_day).cast("bigint") * SECONDS_PER_DAY
+    ledger.append_batches(ledger_rows(operations, terms).withColumn(BATCH, batch_id))
 
 
 def daily_states(ledger: StoredTable, first_day: date, last_day: date) -> DataFrame:
@@ -102,21 +122,27 @@ def daily_states(ledger: StoredTable, first_day: date, last_day: date) -> DataFr
     Reading the table once per day would scan the old batches again and again. Instead each day's additions, with
     a customer added on the day of their first batch, are carried forward to the later days.
     """
-    first, last = literal(first_day), literal(last_day)
-    stored = ledger.read(as_of=batch_of(last_day + timedelta(days=1)) - 1).withColumn(
-        "added_on", F.expr(f"greatest(date_from_unix_date(int({BATCH} div 86400)), {first})")
+    batch_day = F.date_from_unix_date(quotient(BATCH, SECONDS_PER_DAY).cast("int"))
+    last_batch = batch_of(last_day + timedelta(days=1)) - 1
+    stored = ledger.read(as_of=last_batch).withColumn("added_on", F.greatest(batch_day, F.lit(first_day)))
+
+    opening = constant_rows(ledger.spark, added_on=[first_day], facts=[0], customers=[0])
+    new_facts = stored.groupBy("added_on").agg(
+        F.count("*").alias("facts"), F.sum("revenue_per_delivery").alias("revenue")
     )
-    new_facts = stored.groupBy("added_on").agg(*exprs("count(*) AS facts", "sum(revenue_per_delivery) AS revenue"))
     new_customers = (
         stored.groupBy("customer_name")
-        .agg(F.expr("min(added_on) AS added_on"))
+        .agg(F.min("added_on").alias("added_on"))
         .groupBy("added_on")
-        .agg(F.expr("count(*) AS customers"))
+        .agg(F.count("*").alias("customers"))
     )
-    opening = ledger.spark.sql(f"SELECT {first} AS added_on, 0L AS facts, 0L AS customers")
     return (
         union_all([opening, new_facts, new_customers])
-        .withColumn("as_of_date", F.expr(f"explode(sequence(added_on, {last}))"))
+        .withColumn("as_of_date", F.explode(F.sequence("added_on", F.lit(last_day))))
         .groupBy("as_of_date")
-        .agg(*exprs("sum(facts) AS fact_rows", "sum(customers) AS customers", f"{total('revenue')} AS total_revenue"))
+        .agg(
+            F.sum("facts").alias("fact_rows"),
+            F.sum("customers").alias("customers"),
+            total("revenue").alias("total_revenue"),
+        )
     )

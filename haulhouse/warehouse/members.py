@@ -3,8 +3,8 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from haulhouse.functions.sql import literal
 from haulhouse.operators.joins import lookup
 from haulhouse.sources.tables import StoredTable
 from haulhouse.warehouse.attributes import route_attributes
@@ -13,26 +13,20 @@ from haulhouse.warehouse.keys import with_new_keys
 
 def staged_customers(facts: DataFrame, as_of: date) -> DataFrame:
     """One candidate per name and destination city, with the attributes that every new customer starts with."""
-    return (
-        facts.selectExpr("customer_name", "destination_city AS city")
-        .distinct()
-        .selectExpr(
-            "*",
-            "'Individual' AS customer_type",
-            f"{literal(as_of)} AS first_delivery_date",
-            "1 AS total_deliveries",
-            "'Regular' AS customer_category",
-        )
-    )
-
-
-def staged_vehicles(facts: DataFrame, as_of: date) -> DataFrame:
-    """One candidate per vehicle. Having carried a delivery, it starts as active whatever the source says."""
-    return (
-        facts.selectExpr("vehicle_id", "license_plate", "vehicle_type", "capacity_kg", "fuel_type")
-        .distinct()
-        .selectExpr("*", "'active' AS status", f"{literal(as_of)} AS valid_from", "true AS is_current")
-    )
+    initial = {
+        "customer_type": F.lit("Individual"),
+        "first_delivery_date": F.lit(as_of),
+        "total_deliveries": F.lit(1),
+        "customer_category": F.lit("Regular"),
+    }
+    return facts.select("customer_name", F.col("destination_city").alias("city")).distinct().withColumns(initial)
+
+
+def staged_vehicles(trips: DataFrame, as_of: date) -> DataFrame:
+    """One candidate per vehicle of the trips. Having carried a delivery, it is active whatever the source says."""
+    initial = {"status": F.lit("active"), "valid_from": F.lit(as_of), "is_current": F.lit(True)}
+    vehicles = trips.select("vehicle_id", "license_plate", "vehicle_type", "capacity_kg", "fuel_type")
+    return vehicles.distinct().withColumns(initial)
 
 
 def insert_new_members(dimension: StoredTable, staged: DataFrame, match_on: str, tie_break: str) -> int:
@@ -48,9 +42,9 @@ def merge_customers(dim_customer: StoredTable, facts: DataFrame, as_of: date) ->
     return insert_new_members(dim_customer, staged_customers(facts, as_of), "customer_name", "city")
 
 
-def merge_vehicles(dim_vehicle: StoredTable, facts: DataFrame, as_of: date) -> int:
-    """Insert vehicles whose exact plate is new. Stored versions are not closed; ``history`` does that."""
-    return insert_new_members(dim_vehicle, staged_vehicles(facts, as_of), "license_plate", "vehicle_id")
+def merge_vehicles(dim_vehicle: StoredTable, trips: DataFrame, as_of: date) -> int:
+    """Insert the trips' vehicles whose exact plate is new. Stored versions are not closed; ``history`` does that."""
+    return insert_new_members(dim_vehicle, staged_vehicles(trips, as_of), "license_plate", "vehicle_id")
 
 
 def refresh_routes(dim_route: StoredTable, routes: DataFrame) -> None:
@@ -58,4 +52,5 @@ def refresh_routes(dim_route: StoredTable, routes: DataFrame) -> None:
     stored, present = dim_route.read(), route_attributes(routes)
     known = present.join(stored.select("route_id", "route_key"), "route_id")
     new = with_new_keys(present.join(stored, "route_id", "left_anti"), stored, "route_key", ["route_id"]).rows
-    dim_route.replace(known.unionByName(new).unionByName(stored.join(routes, "route_id", "left_anti")))
+    retired = stored.join(routes, "route_id", "left_anti")
+    dim_route.replace(known.unionByName(new).unionByName(retired))

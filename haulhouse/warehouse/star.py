@@ -1,11 +1,13 @@
 """The tables of the star and the folder that holds them."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from haulhouse.operators.frames import concurrently
+from haulhouse.operators.frames import concurrently, constant_rows
 from haulhouse.schemas import (
     AMOUNT,
     LOCAL_TIME,
@@ -17,7 +19,8 @@ from haulhouse.schemas import (
     TOTAL,
     Table,
 )
-from haulhouse.sources.tables import StoredTable
+from haulhouse.sources.tables import BATCH, StoredTable
+from haulhouse.warehouse.calendar import SECONDS_PER_DAY, day_number
 
 DIM_CUSTOMER = Table("dim_customer", **PRIOR_DIM_CUSTOMER.fields)
 DIM_VEHICLE = Table("dim_vehicle", **PRIOR_DIM_VEHICLE.fields)
@@ -102,7 +105,7 @@ BATCH_SUMMARY = Table(
 
 def batch_of(day: date) -> int:
     """The id of a day's batch: the seconds from 1970 to the day's start."""
-    return (day - date(1970, 1, 1)).days * 86_400
+    return day_number(day) * SECONDS_PER_DAY
 
 
 class Warehouse:
@@ -122,9 +125,11 @@ class Warehouse:
 
     @property
     def tables(self) -> dict[str, StoredTable]:
+        """All tables of the star by name."""
         return {table.schema.name: table for table in vars(self).values() if isinstance(table, StoredTable)}
 
     def create_missing_tables(self) -> None:
+        """Make every table that does not exist yet, without rows."""
         for table in self.tables.values():
             table.create()
 
@@ -132,3 +137,24 @@ class Warehouse:
         """Start dimensions from rows kept elsewhere, with their keys. One that is in use already is left alone."""
         unused = {name: rows for name, rows in dimensions.items() if not self.tables[name].batches()}
         concurrently(self.spark, *(partial(self.tables[name].replace, rows) for name, rows in unused.items()))
+
+    def inventory(self, batch_ids: Sequence[int]) -> DataFrame:
+        """What is stored for each of the batches, beside the present sizes of the merged dimensions."""
+        batches = constant_rows(self.spark, batch_id=batch_ids).select(F.col("batch_id").cast("bigint"))
+        facts = (
+            self.facts.read()
+            .groupBy(F.col(BATCH).alias("batch_id"))
+            .agg(
+                F.count("*").alias("fact_rows"),
+                F.count_distinct("delivery_id").alias("distinct_deliveries"),
+                F.sum("revenue_per_delivery").alias("total_revenue"),
+            )
+        )
+        summaries = self.summaries.read().groupBy("batch_id").agg(F.count("*").alias("summary_rows"))
+        return (
+            batches.join(facts, "batch_id", "left")
+            .join(summaries, "batch_id", "left")
+            .fillna(0, ["fact_rows", "distinct_deliveries", "summary_rows"])
+            .withColumn("customer_rows", self.dim_customer.read().agg(F.count("*")).scalar())
+            .withColumn("vehicle_rows", self.dim_vehicle.read().agg(F.count("*")).scalar())
+        )

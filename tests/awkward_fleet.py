@@ -141,7 +141,8 @@ def awkward_tables(seed=7):
         for key in chance.sample(sorted(record), pick([0, 1, 3])):
             record[key] = pick(WRONG_VALUES)
         kept = chance.sample(sorted(record), len(record) - pick([0, 1, 2]))
-        return pick(["", " \n"]) + json.dumps({key: record[key] for key in kept}, default=str, ensure_ascii=pick([0, 1]))
+        padding = pick(["", " \n"])
+        return padding + json.dumps({key: record[key] for key in kept}, default=str, ensure_ascii=pick([0, 1]))
 
     texts = [*DAMAGED_TEXTS, *(landed_text() for _ in range(400))]
     texts += chance.sample(texts, 60)
@@ -151,7 +152,8 @@ def awkward_tables(seed=7):
         return [
             pick([members[2], pick(members), pick(members)])
             | pick([{}, {}, {}, {changeable: None}, {changeable: "SAME"}, {key.replace("key", "id"): 555}])
-            | {key: number, "valid_from": pick(DAYS), "valid_to": pick(DAYS), "is_current": pick([None, False, True, True])}
+            | {key: number, "valid_from": pick(DAYS), "valid_to": pick(DAYS)}
+            | {"is_current": pick([None, False, True, True])}
             for number in range(1, 30)
         ]
 

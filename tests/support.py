@@ -61,10 +61,11 @@ def one_trip(packages, **trip):
         "total_weight_kg": 500,
         "status": "completed",
     }
+    driver = {"driver_id": 1, "employee_code": "E1", "first_name": "Bo", "last_name": "Li", "license_number": "1"}
     route = {"route_id": 1, "route_code": "R1", "origin_city": "A", "destination_city": "B"}
     return {
         "vehicles": [{"vehicle_id": 1, "license_plate": "AAA100", "vehicle_type": "Van", "capacity_kg": 1000}],
-        "drivers": [{"driver_id": 1, "employee_code": "E1", "first_name": "Bo", "last_name": "Li", "license_number": "1"}],
+        "drivers": [driver],
         "routes": [route | {"distance_km": 400, "estimated_duration_hours": 5, "toll_cost": 60_000}],
         "trips": [usual_trip | trip],
         "deliveries": [

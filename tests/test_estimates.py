@@ -40,7 +40,8 @@ def test_delay_percentiles(spark, source):
         SELECT route_id, list(late ORDER BY late)
         FROM (SELECT *, (epoch_us(delivered_datetime) - epoch_us(scheduled_datetime)) / 1e6 / 60 AS late FROM {ROUTED})
         WHERE late IS NOT NULL GROUP BY 1 ORDER BY 1""")
-    for found, (route, values) in zip(rows(jobs.approx_delay_percentiles(spark, source)), exact.fetchall(), strict=True):
+    estimates = rows(jobs.approx_delay_percentiles(spark, source))
+    for found, (route, values) in zip(estimates, exact.fetchall(), strict=True):
         assert found[:2] == (route, len(values))
         for estimate, fraction in zip(found[2:], (0.5, 0.9, 0.99), strict=True):
             assert_near_quantile(estimate, values, fraction, 0.005)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from haulhouse.defaults import AS_OF, HUB
-from haulhouse.generation import fleet, jobs
+from haulhouse.generation import fleet, jobs, maintenance
 from haulhouse.generation.dataset import Sizes
 from haulhouse.quality.jobs import dq_column_constraints, dq_foreign_keys
 from haulhouse.quality.profile import SUMMARY_FILE
@@ -112,13 +112,16 @@ def test_trips(spark, medium):
                estimated_duration_hours AS planned, epoch(arrival_datetime - departure_datetime) / 3600 AS hours
         FROM made LEFT JOIN vehicles v USING (vehicle_id) LEFT JOIN drivers d USING (driver_id)
              LEFT JOIN routes USING (route_id))"""
-    assert db.sql("SELECT count(DISTINCT trip_id), min(trip_id), max(trip_id) FROM made").fetchall() == [(SIZE, 1, SIZE)]
+    ids = db.sql("SELECT count(DISTINCT trip_id), min(trip_id), max(trip_id) FROM made").fetchall()
+    assert ids == [(SIZE, 1, SIZE)]
     assert_all(
         db,
-        "vehicle_status = 'active' AND driver_status = 'active' AND capacity_kg > 0 AND distance_km > 0 AND planned > 0",
+        "vehicle_status = 'active' AND driver_status = 'active'",
+        "capacity_kg > 0 AND distance_km > 0 AND planned > 0",
         f"departure_date = DATE '2024-01-02' + ((trip_id - 1) * 730 // {SIZE})::INT",
         "departure_datetime::DATE = departure_date",
-        "if(status = 'completed', arrival_datetime < '2026-01-01', status = 'in_progress' AND arrival_datetime IS NULL)",
+        "status = if(arrival_datetime IS NULL, 'in_progress', 'completed')",
+        "arrival_datetime IS NULL OR arrival_datetime < '2026-01-01'",
         "coalesce(hours BETWEEN planned * 0.8 - 0.001 AND planned * 1.3 + 0.001, departure_date > '2025-12-28')",
         "fuel_consumed_liters BETWEEN distance_km * 0.08 - 0.01 AND distance_km * 0.15 + 0.01",
         "total_weight_kg BETWEEN capacity_kg * 0.4 - 0.01 AND capacity_kg * 0.9 + 0.01",
@@ -127,7 +130,8 @@ def test_trips(spark, medium):
     hours = {h: 8 if 8 <= h <= 11 else 7 if 14 <= h <= 17 else 6 if 6 <= h <= 19 else 2 for h in range(24)}
     assert_weighted(db, "hour(departure_datetime)", hours)
     assert_weighted(db, "minute(departure_datetime)", dict.fromkeys(range(60), 1))
-    assert_weighted(db, "driver_id", dict(db.sql("SELECT driver_id, 1 FROM drivers WHERE status = 'active'").fetchall()))
+    active_drivers = db.sql("SELECT driver_id, 1 FROM drivers WHERE status = 'active'").fetchall()
+    assert_weighted(db, "driver_id", dict(active_drivers))
     assert_uniform(db, "total_weight_kg / capacity_kg", 0.4, 0.9, joined)
 
 
@@ -170,7 +174,7 @@ def test_maintenance_also_of_a_vehicle_with_most_trips(spark, medium):
     trips = read_table(spark, medium, "trips")
     crowded = trips.selectExpr("*", "explode(sequence(1, IF(vehicle_id = 1, 800, 1)))").drop("col")
     vehicles = read_table(spark, medium, "vehicles")
-    made = jobs.activity.generate_maintenance(jobs.activity.plan_services(vehicles, crowded), 1)
+    made = maintenance.generate_maintenance(maintenance.plan_services(vehicles, crowded), 1)
     db = duck(medium, made=made, crowded=crowded)
     expected = """
         WITH used AS (

@@ -1,15 +1,17 @@
 """The business measures on cases worked out by hand."""
 
+from datetime import date, datetime
 from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from haulhouse.functions.columns import label_order
 from haulhouse.functions.measures import Terms
-from haulhouse.functions.numbers import percent_of_total, round_even, round_whole, rounded_ratio
-from haulhouse.functions.sql import label_order, literal
-from haulhouse.functions.text import folded_name
-from haulhouse.functions.times import completed_months
+from haulhouse.functions.numbers import percent_of_total, round_even, round_to_int, rounded_ratio
+from haulhouse.functions.text import folded_name, numbered_code
+from haulhouse.functions.times import completed_months, hour_start, local_time, minutes_between, time_text
 from haulhouse.plans.jobs import transform_deliveries
 from haulhouse.reports.jobs import occupancy_distribution
 from tests.support import one_trip, rows, write_source
@@ -17,15 +19,21 @@ from tests.support import one_trip, rows, write_source
 TRIP_MEASURES = ("deliveries_per_hour", "fuel_efficiency_km_per_liter", "cost_per_delivery")
 
 
-def value(spark, expression):
-    return spark.sql(f"SELECT {expression}").first()[0]
+def values(spark, columns):
+    return list(spark.range(1).select(*columns).first())
 
 
 def test_punctuality_at_its_limits(spark, tmp_path):
     times = ["2025-03-01 09:50", "2025-03-01 10:30", "2025-03-01 10:30:01", "2025-03-01 10:30:00.25", None]
     source = write_source(tmp_path, **one_trip([{"delivered_datetime": time} for time in times]))
-    found = rows(transform_deliveries(spark, source), "delivery_id", "delivery_time_minutes", "delay_minutes", "is_on_time")
-    assert found == [(1, -10, 0, True), (2, 30, 30, True), (3, 30.02, 30.02, False), (4, 30, 30, True), (5, None, 0, True)]
+    found = transform_deliveries(spark, source)
+    assert rows(found, "delivery_id", "delivery_time_minutes", "delay_minutes", "is_on_time") == [
+        (1, -10, 0, True),
+        (2, 30, 30, True),
+        (3, 30.02, 30.02, False),
+        (4, 30, 30, True),
+        (5, None, 0, True),
+    ]
 
 
 def test_dropped_packages_still_share_the_cost(spark, tmp_path):
@@ -51,7 +59,8 @@ def test_undefined_rates_are_zero(spark, tmp_path, trip, expected):
 
 
 def test_date_and_time_keys(spark, tmp_path):
-    source = write_source(tmp_path, **one_trip([{"scheduled_datetime": time} for time in ("2024-02-29 14:30:59", None)]))
+    times = ["2024-02-29 14:30:59", None]
+    source = write_source(tmp_path, **one_trip([{"scheduled_datetime": time} for time in times]))
     assert rows(transform_deliveries(spark, source), "date_key", "scheduled_time_key") == [(0, 0), (20240229, 143000)]
 
 
@@ -74,34 +83,39 @@ def test_occupancy_bands_at_their_limits(spark, tmp_path):
 
 
 def test_rounding_of_measures_equals_numpy(spark):
-    rounded = spark.range(-50_000, 50_000).selectExpr(round_even("id / 1000D")).toArrow().column(0).to_numpy()
+    rounded = spark.range(-50_000, 50_000).select(round_even(F.col("id") / 1000)).toArrow().column(0).to_numpy()
     assert np.array_equal(rounded, np.round(np.arange(-50_000, 50_000) / 1000, 2))
     assert not np.signbit(rounded[rounded == 0]).any()
 
 
 def test_stored_values_round_half_away_from_zero(spark):
-    minutes = ["0.5D", "-0.5D", "2.5D", "30.49D", "-0.49D", "3e9D"]
-    assert value(spark, f"array({', '.join(map(round_whole, minutes))})") == [1, -1, 3, 30, 0, None]
-    ratios = [("1", "200"), ("-1", "200"), ("49999999", "10000000000"), ("5", "0")]
-    found = value(spark, f"array({', '.join(rounded_ratio(*ratio) for ratio in ratios)})")
+    minutes = [0.5, -0.5, 2.5, 30.49, -0.49, 3e9]
+    assert values(spark, [round_to_int(F.lit(value)) for value in minutes]) == [1, -1, 3, 30, 0, None]
+    ratios = [(1, 200), (-1, 200), (49_999_999, 10_000_000_000), (5, 0)]
+    found = values(spark, [rounded_ratio(F.lit(part), F.lit(whole)) for part, whole in ratios])
     assert found == [Decimal("0.01"), Decimal("-0.01"), 0, None]
-    assert value(spark, percent_of_total("1", "800")) == Decimal("0.13")
+    assert values(spark, [percent_of_total(F.lit(1), F.lit(800))]) == [Decimal("0.13")]
 
 
 def test_completed_months(spark):
-    starts = ["DATE'2025-05-15'", "DATE'2025-05-16'", "DATE'2025-07-01'", "date(NULL)"]
-    months = ", ".join(completed_months(start, "DATE'2025-06-15'") for start in starts)
-    assert value(spark, f"array({months})") == [1, 0, 0, None]
+    starts = [F.lit(start).cast("date") for start in ("2025-05-15", "2025-05-16", "2025-07-01", None)]
+    assert values(spark, [completed_months(start, date(2025, 6, 15)) for start in starts]) == [1, 0, 0, None]
+
+
+def test_local_times_ignore_the_hour_that_the_sessions_zone_skips(spark):
+    before, skipped = local_time(datetime(2024, 9, 7, 23, 30)), local_time(datetime(2024, 9, 8, 0, 30, 0, 500))
+    after = local_time(datetime(2024, 9, 8, 1, 30))
+    found = values(spark, [minutes_between(before, after), hour_start(skipped), time_text(skipped)])
+    assert found == [120, datetime(2024, 9, 8), "2024-09-08 00:30:00.000500"]
 
 
 def test_unlisted_labels_sort_last(spark):
-    places = ", ".join(label_order(label, ["low", "high"]) for label in ("'high'", "'low'", "'other'", "string(NULL)"))
-    assert value(spark, f"array({places})") == [2, 1, 3, 3]
+    places = [label_order(F.lit(label).cast("string"), ["low", "high"]) for label in ("high", "low", "other", None)]
+    assert values(spark, places) == [2, 1, 3, 3]
 
 
-@pytest.mark.parametrize("text", ["O'Duna", "back\\slash", "${spark.app.name}", "two\nlines", ""])
-def test_any_text_survives_as_a_literal(spark, text):
-    assert value(spark, literal(text)) == text
+def test_codes_are_padded_but_never_cut(spark):
+    assert values(spark, [numbered_code("R", F.lit(number), 3) for number in (7, 12_345)]) == ["R007", "R12345"]
 
 
 def test_names_fold_in_any_script(spark):

@@ -40,7 +40,8 @@ SCORED_ROWS = {
         wanted AS (SELECT DISTINCT city, unnest(range(28))::INT AS n FROM demand WHERE d < '2025-12-01')
         SELECT city AS destination_city, DATE '2025-12-01' + n AS full_date,
                (SELECT count(*) FROM demand WHERE city = w.city AND d = DATE '2025-12-01' + n) AS actual_deliveries,
-               (SELECT count(*) FROM demand WHERE city = w.city AND d = DATE '2025-11-24' + n % 7) AS baseline_deliveries
+               (SELECT count(*) FROM demand WHERE city = w.city AND d = DATE '2025-11-24' + n % 7)
+                   AS baseline_deliveries
         FROM wanted w""",
     jobs.segment_customers: f"""
         WITH {FACTS}
@@ -119,7 +120,8 @@ def test_late_packages_rank_higher_without_seeing_the_future(spark, medium, rewr
 
 def test_without_training_rows(spark, small):
     cutoff = date(2000, 1, 1)
-    assert rows(jobs.predict_trip_duration(spark, small, cutoff=cutoff), "every(predicted_hours = baseline_hours)")[0][0]
+    durations = jobs.predict_trip_duration(spark, small, cutoff=cutoff)
+    assert rows(durations, "every(predicted_hours = baseline_hours)") == [(True,)]
     assert jobs.predict_fuel_use(spark, small, cutoff=cutoff).isEmpty()
     assert rows(jobs.predict_late_delivery(spark, small, cutoff=cutoff), "every(late_probability = 0.5)")[0][0]
 

@@ -130,7 +130,8 @@ def test_open_totals_equal_counting_every_day(session, chance):
     spans = [(key, start.date(), end.date()) for key, _, start, end, _ in random_intervals(chance)]
     spans = [span for span in spans if span[1] < span[2]]
     days = Counter((key, start + timedelta(n)) for key, start, end in spans for n in range((end - start).days))
-    found = daily_open_totals(session.createDataFrame(spans, "key int, starts_at date, ends_at date"), "key", {"kg": "2"})
+    table = session.createDataFrame(spans, "key int, starts_at date, ends_at date")
+    found = daily_open_totals(table, "key", {"kg": F.lit(2)})
     assert rows(found) == sorted((*day, count, 2 * count) for day, count in days.items())
 
 

@@ -6,12 +6,13 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from haulhouse.schemas import TRIPS, Table
 from haulhouse.sources.files import conform, read_table
 from haulhouse.sources.jobs import write_clustered
 from haulhouse.sources.layout import LAYOUTS, read_clustered
-from haulhouse.sources.scratch import output_folder, shared_folder, spooled
+from haulhouse.sources.scratch import output_folder, scratch_space, shared_folder
 from haulhouse.sources.tables import KeyedTable, StoredTable
 from tests.support import rows
 
@@ -74,7 +75,7 @@ def test_keyed_changes_deletions_and_compaction(spark, output, pairs):
     table.upsert(pairs("(1, 'a'), (2, 'b'), (3, 'c')"))
     table.upsert(pairs("(1, NULL, false), (2, NULL, true), (9, NULL, true)", "id, label, is_deleted"))
     table.upsert(pairs("(2, 'again'), (4, 'd')"))
-    assert rows(table.read(where="id > 1", among=spark.range(4))) == [(2, "again"), (3, "c")]
+    assert rows(table.read(where=F.col("id") > 1, among=spark.range(4))) == [(2, "again"), (3, "c")]
     table.upsert(pairs("(4, 'e')"))
     assert all("replaced/etl_batch_id=3" in file for file in table.read().inputFiles())
     assert rows(table.read()) == [(1, None), (2, "again"), (3, "c"), (4, "e")]
@@ -84,7 +85,7 @@ def test_keyed_changes_deletions_and_compaction(spark, output, pairs):
 def test_an_exchange_writes_only_the_differences(spark, output, pairs):
     table = KeyedTable(spark, output, PAIRS, ["id"])
     table.upsert(pairs("(1, NULL), (2, 'b'), (3, 'c'), (8, 'apart')"))
-    assert table.exchange(table.read(where="id < 8"), pairs("(1, NULL), (2, 'new'), (4, 'd')")) == 3
+    assert table.exchange(table.read(where=F.col("id") < 8), pairs("(1, NULL), (2, 'new'), (4, 'd')")) == 3
     assert rows(table.read()) == [(1, None), (2, "new"), (4, "d"), (8, "apart")]
 
 
@@ -110,7 +111,8 @@ def test_clustered_copies_are_whole_sorted_and_split(cluster_like, awkward, outp
 def test_scratch_tables_live_in_the_configured_folder_and_only_as_long_as_needed(spark):
     shared = shared_folder(spark)
     assert output_folder(spark).startswith(shared)
-    with spooled(spark.range(5), "sum(id) AS total") as (table, metrics):
+    with scratch_space(spark) as scratch:
+        table, metrics = scratch.write(spark.range(5), total=F.sum("id"))
         files = table.inputFiles()
         assert metrics == {"total": 10}
         assert files and all(shared.removeprefix("file:") in file for file in files)

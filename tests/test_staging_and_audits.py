@@ -4,7 +4,7 @@ import json
 from decimal import Decimal
 from pathlib import Path
 
-from haulhouse.quality.constraints import ConstrainedStore
+from haulhouse.quality.constrained_store import ConstrainedStore
 from haulhouse.quality.jobs import dq_column_constraints, load_source_tables, summary_json
 from haulhouse.quality.profile import SUMMARY_FILE
 from haulhouse.schemas import OPERATIONAL_TABLES
@@ -68,7 +68,8 @@ def test_merging_again_changes_neither_the_result_nor_the_input(spark, awkward,
         return {file: file.read_bytes() for file in Path(awkward).rglob("*") if file.is_file()}
 
     before = input_files()
-    assert rows(upsert_staged_deliveries(spark, awkward, output)) == rows(upsert_staged_deliveries(spark, awkward, output))
+    first = rows(upsert_staged_deliveries(spark, awkward, output))
+    assert rows(upsert_staged_deliveries(spark, awkward, output)) == first
     assert input_files() == before
 
 

@@ -95,10 +95,8 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_newer_record(spark,
 
 def test_a_late_trip_joins_two_spells(spark, tmp_path, output):
     def spells_after(*hours):
-        trips = [
-            {"driver_id": 1, "departure_datetime": datetime(2025, 3, 1, h), "arrival_datetime": datetime(2025, 3, 1, h + 1)}
-            for h in hours
-        ]
+        times = [(datetime(2025, 3, 1, hour), datetime(2025, 3, 1, hour + 1)) for hour in hours]
+        trips = [{"driver_id": 1, "departure_datetime": start, "arrival_datetime": end} for start, end in times]
         add_file(tmp_path, "trips", trips)
         spells = jobs.stream_driver_duty_spells(spark, str(tmp_path), output)
         return rows(spells, "hour(spell_start)", "hour(spell_end)", "trips")

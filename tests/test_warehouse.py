@@ -12,7 +12,7 @@ from haulhouse.defaults import AS_OF
 from haulhouse.plans.deliveries import Operations
 from haulhouse.schemas import HOLIDAYS
 from haulhouse.sources.files import no_rows, read_table
-from haulhouse.staging.records import latest_versions, typed_records
+from haulhouse.staging.records import latest_versions
 from haulhouse.warehouse import calendar, jobs, ledger, views
 from haulhouse.warehouse.load import RUN_LOG
 from haulhouse.warehouse.star import Warehouse, batch_of
@@ -29,8 +29,8 @@ def test_a_failed_fact_write_counts_as_an_error_and_a_restart_completes_the_batc
     before = {name: rows(table.read()) for name, table in warehouse.tables.items()}
 
     append = warehouse.facts.append
-    damage = F.expr("IF(delivery_id % 100 = 0, raise_error('disk full'), tracking_number)")
-    monkeypatch.setattr(warehouse.facts, "append", lambda f, batch: append(f.withColumn("tracking_number", damage), batch))
+    damage = {"tracking_number": F.expr("IF(delivery_id % 100 = 0, raise_error('disk full'), tracking_number)")}
+    monkeypatch.setattr(warehouse.facts, "append", lambda facts, batch: append(facts.withColumns(damage), batch))
     with pytest.raises(Exception, match="disk full"):
         jobs.batch_load(warehouse, small, AS_OF, batch_id=2).run()
     assert {name: rows(table.read()) for name, table in warehouse.tables.items()} == before
@@ -73,7 +73,9 @@ def test_stored_measures_and_named_views_from_the_five_tables_alone(spark, tmp_p
     assert rows(spark.table(views.OPERATIONS_VIEW)) == [(*labels, 30, 30, False, Decimal("0.01"))]
 
 
-@pytest.mark.parametrize("job", [jobs.dim_customer_merge, jobs.dim_vehicle_merge, jobs.scd2_vehicles, jobs.scd2_drivers])
+@pytest.mark.parametrize(
+    "job", [jobs.dim_customer_merge, jobs.dim_vehicle_merge, jobs.scd2_vehicles, jobs.scd2_drivers]
+)
 def test_a_second_merge_changes_nothing(spark, awkward, output, job):
     first, second = (job(spark, awkward, output) for _ in range(2))
     assert not first.where("prior_key IS NULL").isEmpty()
@@ -87,7 +89,8 @@ def test_routes_keep_their_keys_as_the_network_changes(spark, tmp_path, output):
     later = [route | {"route_id": 2}, route | {"route_id": 6, "distance_km": 900}]
     jobs.dim_route(spark, write_source(tmp_path / "earlier", routes=earlier), output)
     found = jobs.dim_route(spark, write_source(tmp_path / "later", routes=later), output)
-    assert rows(found, "route_key", "route_id", "difficulty_level") == [(1, 5, "Medio"), (2, 6, "Difícil"), (3, 2, "Medio")]
+    expected = [(1, 5, "Medio"), (2, 6, "Difícil"), (3, 2, "Medio")]
+    assert rows(found, "route_key", "route_id", "difficulty_level") == expected
 
 
 def test_a_miss_can_get_a_key_that_no_member_has(spark, tmp_path):
@@ -123,7 +126,7 @@ def test_restating_moves_shares_and_writes_nothing_the_second_time(spark, tmp_pa
     assert found == [(1, 2, Decimal(260_000)), (3, 1, Decimal(130_000)), (4, 3, Decimal(260_000))]
     table = ledger.corrected_ledger(spark, output)
     assert (3,) not in rows(table.read_batch(1), "trip_id")
-    versions = latest_versions(typed_records(read_table(spark, source, "staging_daily_load")))
+    versions = latest_versions(read_table(spark, source, "staging_daily_load"))
     assert ledger.restate(table, Operations.read(spark, source), versions) == 0
 
 
