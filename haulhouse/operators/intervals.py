@@ -8,8 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.operators.ordering import SLICE, running_totals, sliced
-from haulhouse.sources.scratch import checkpointed
+from haulhouse.operators.ordering import SLICE, one_task_per_slice, running_totals, sliced
 
 
 def with_boundaries(intervals: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ def merge_intervals(intervals: DataFrame, key: str) -> DataFrame:
     starts on a bridge joins it.
     """
     slices = sliced(_merge_equal_starts(intervals, key), [key, "starts_at"])
-    local = checkpointed(_merge_within(slices, SLICE, key))
+    local = _merge_within(one_task_per_slice(slices), SLICE, key)
     last_of_slices = local.groupBy(SLICE).agg(F.max(F.struct(key, "starts_at", "ends_at", "parts")).alias("last"))
     bridges = _merge_within(last_of_slices.select("last.*"), key).select(
         F.struct(key, "starts_at", "ends_at").alias("bridge")

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from haulhouse.functions.columns import any_of
 
-# Ids are summarized in blocks of 2^20. A batch that touches more blocks than this is too spread out to narrow a scan.
-_BLOCK_BITS = 20
-_MAX_BLOCKS = 100_000
+# Ids are summarized in blocks that get wider away from zero, so that all 64-bit ids fit in 46,000 blocks.
+_NARROWEST_BLOCK = 1_000_000
+_BLOCK_GROWTH = 0.001
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,26 +27,28 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumns(same_keys), keys, how).withColumns(same_keys)
 
 
-def id_ranges(rows: DataFrame, column: str, max_ranges: int = 32) -> Column:
-    """A filter of a few ranges that covers every id that ``rows`` has in ``column``.
-
-    Ids follow the order of entry, so with this filter Parquet statistics skip most of a large table before a small
-    batch is joined to it. The filter only saves work: it lets more ids through than needed, never fewer. Ranges are
-    cut at the widest gaps, which keeps a stray id from widening them.
-    """
+def _occupied_blocks(rows: DataFrame, column: str) -> list[Row]:
+    """The ``low`` and ``high`` id of each block that has any, in order."""
     ids = F.col(column)
-    blocks = (
+    magnitude = F.log1p(F.abs(ids * (_BLOCK_GROWTH / _NARROWEST_BLOCK))) / _BLOCK_GROWTH
+    bounds = (
         rows.where(ids.isNotNull())
-        .groupBy(F.shiftright(ids, _BLOCK_BITS))
+        .groupBy(F.floor(F.signum(ids) * magnitude))
         .agg(F.min(ids).alias("low"), F.max(ids).alias("high"))
-        .orderBy("low")
-        .take(_MAX_BLOCKS + 1)
     )
-    if not blocks:
-        return F.lit(False)
-    if len(blocks) > _MAX_BLOCKS:
-        return F.lit(True)
+    return sorted(bounds.select("low", "high").collect())
+
+
+def id_ranges(rows: DataFrame, column: str, max_ranges: int = 32) -> Column:
+    """A filter of a few ranges that covers every id that ``rows`` has in ``column``.
+
+    Ids mostly follow the order of entry, so with this filter Parquet statistics skip most of a large table before a
+    small batch is joined to it. The filter only saves work: it may let more ids through than needed, never fewer.
+    Ranges are cut at the widest gaps, which keeps a stray id from widening them.
+    """
+    blocks = _occupied_blocks(rows, column)
     gap_before = {index: blocks[index].low - blocks[index - 1].high for index in range(1, len(blocks))}
-    cuts = sorted(gap_before, key=gap_before.get, reverse=True)[: max_ranges - 1]
-    spans = pairwise([0, *sorted(cuts), len(blocks)])
-    return any_of(ids.between(blocks[first].low, blocks[end - 1].high) for first, end in spans)
+    widest = sorted(gap_before, key=gap_before.get, reverse=True)[: max_ranges - 1]
+    cuts = sorted(index for index in widest if gap_before[index] > _NARROWEST_BLOCK)
+    runs = (blocks[first:end] for first, end in pairwise([0, *cuts, len(blocks)]))
+    return any_of(F.col(column).between(run[0].low, max(block.high for block in run)) for run in runs if run)

@@ -36,12 +36,19 @@ class RunningTotals(NamedTuple):
     grand_totals: dict[str, int | Decimal]
 
 
+def _cut(rows: DataFrame, order_by: Order) -> DataFrame:
+    """Spark samples new bounds for every action, so these slices must be checkpointed before they are used twice."""
+    return rows.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id())
+
+
 def sliced(rows: DataFrame, order_by: Order) -> DataFrame:
-    """Partition the rows by ranges of the order, and add the number of each row's slice.
+    """Cut the rows once into ranges of the order, and add the number of each row's slice."""
+    return checkpointed(_cut(rows, order_by))
 
-    Spark samples new bounds for every action, so the result has to be checkpointed before it is used twice.
-    """
-    return rows.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id())
+
+def one_task_per_slice(slices: DataFrame) -> DataFrame:
+    """Prepare ``sliced`` rows for a window by slice, which on its own would hash several slices into one task."""
+    return slices.repartitionById(max(slices.rdd.getNumPartitions(), 1), SLICE)
 
 
 def _per_slice(rows: DataFrame, *aggregates: Column) -> list[list[int | Decimal]]:
@@ -56,7 +63,7 @@ def number_rows(rows: DataFrame, order_by: Order, name: str, start: int = 1) ->
     """Add gapless numbers from ``start`` in column ``name``. They are repeatable if the order has no ties."""
     # The marks count up by one within a slice, so a single shift per slice turns them into the numbers.
     marked = checkpointed(
-        sliced(rows, order_by).sortWithinPartitions(*order_by).withColumn(name, F.monotonically_increasing_id())
+        _cut(rows, order_by).sortWithinPartitions(*order_by).withColumn(name, F.monotonically_increasing_id())
     )
     sizes, first_marks = _per_slice(marked, F.count("*"), F.min(name))
     first_numbers = accumulate(sizes[:-1], initial=start)
@@ -66,14 +73,15 @@ def number_rows(rows: DataFrame, order_by: Order, name: str, start: int = 1) ->
 
 def running_totals(rows: DataFrame, order_by: Order, totals: Mapping[str, ColumnOrName]) -> RunningTotals:
     """For each name in ``totals``, add the sum of its integer or decimal amount up to and including the row."""
-    so_far = Window.partitionBy(SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within_slice = {name: F.sum(F.zeroifnull(amount)).over(so_far) for name, amount in totals.items()}
-    summed = checkpointed(sliced(rows, order_by).withColumns(within_slice))
-
-    slice_totals = _per_slice(summed, *(F.sum(amount) for amount in totals.values()))
+    slices = sliced(rows, order_by)
+    slice_totals = _per_slice(slices, *(F.sum(amount) for amount in totals.values()))
     offsets = {name: list(accumulate(sums, initial=0)) for name, sums in zip(totals, slice_totals, strict=True)}
-    shifted = summed.withColumns({name: F.col(name) + item_at(offsets[name], SLICE) for name in totals})
-    return RunningTotals(shifted.drop(SLICE), {name: sums[-1] for name, sums in offsets.items()})
+
+    so_far = Window.partitionBy(SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = one_task_per_slice(slices).withColumns(
+        {name: F.sum(F.zeroifnull(totals[name])).over(so_far) + item_at(offsets[name], SLICE) for name in totals}
+    )
+    return RunningTotals(summed.drop(SLICE), {name: sums[-1] for name, sums in offsets.items()})
 
 
 def consecutive_pairs(rows: DataFrame, key: str, order_by: Order) -> DataFrame:

@@ -12,7 +12,8 @@ class FileSystem:
     """The file system that holds ``location``, with the session's Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -23,7 +24,15 @@ class FileSystem:
         """The names of a folder's entries; none if the folder is missing."""
         if not self.exists(folder):
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path(folder))]
+        # The paths are fetched as one text, because a call to the JVM for each entry is slow in a large folder.
+        entries = self._files.listStatus(self._path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return [path.rsplit("/", 1)[-1] for path in listing.splitlines()]
+
+    def size_of(self, folder: str) -> int:
+        """The bytes of all files in a folder."""
+        return self._files.getContentSummary(self._path(folder)).getLength()
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""

@@ -23,6 +23,8 @@ BATCH = "etl_batch_id"
 APPENDED = "appended"
 REPLACED = "replaced"
 
+_CHANGES_WORTH_A_COPY = 0.1
+
 
 class StoredTable:
     """The table declared by ``schema``, kept under its name in ``folder``.
@@ -117,7 +119,10 @@ class StoredTable:
         return found["written"] or 0
 
     def _publish(self, folder: str, kind: str, batch_id: int) -> None:
-        self._files.move(folder, f"{self.path}/{kind}/{BATCH}={batch_id}")
+        self._files.move(folder, self._folder_of(kind, batch_id))
+
+    def _folder_of(self, kind: str, batch_id: int) -> str:
+        return f"{self.path}/{kind}/{BATCH}={batch_id}"
 
     def _ids_in(self, folder: str) -> list[int]:
         prefix = f"{BATCH}="
@@ -135,16 +140,16 @@ class StoredTable:
     def _scan(self, kind: str, batch_ids: Sequence[int], schema: Table) -> DataFrame:
         if not batch_ids:
             return no_rows(self.spark, schema)
-        folder = f"{self.path}/{kind}"
-        reader = self.spark.read.schema(schema.ddl).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/{BATCH}={batch}" for batch in batch_ids)).select(schema.columns)
+        reader = self.spark.read.schema(schema.ddl).option("basePath", f"{self.path}/{kind}")
+        return reader.parquet(*(self._folder_of(kind, batch) for batch in batch_ids)).select(schema.columns)
 
 
 class KeyedTable(StoredTable):
     """A table with one row per non-null ``key``, updated by writing only what changed.
 
-    A read lays the changes over the last full copy. After ``compact_after`` batches of changes a new full copy is
-    written, which keeps reads short.
+    A read lays the changes over the last full copy. After every ``compact_after`` batches of changes, a new full
+    copy is written if they have grown to a tenth of the last one. That keeps reads short, while the cost of all
+    copies stays in proportion to the changes and not to the number of batches.
     """
 
     def __init__(
@@ -186,8 +191,7 @@ class KeyedTable(StoredTable):
         if not self.batches():
             return self.replace(changes.where(~F.col("is_deleted")), batch_id)
         written = self._write_once(changes, APPENDED, batch_id)
-        _, later = self._live_batches()
-        if len(later) >= self.compact_after:
+        if self._is_due_for_compaction():
             self.compact()
         return written
 
@@ -203,3 +207,11 @@ class KeyedTable(StoredTable):
         _, later = self._live_batches()
         if later:
             self._write(self.read().sort(*self.key), REPLACED, later[-1])
+
+    def _is_due_for_compaction(self) -> bool:
+        base, later = self._live_batches()
+        if not later or len(later) % self.compact_after:
+            return False
+        copy_bytes = sum(self._files.size_of(self._folder_of(REPLACED, batch)) for batch in base)
+        change_bytes = sum(self._files.size_of(self._folder_of(APPENDED, batch)) for batch in later)
+        return change_bytes >= _CHANGES_WORTH_A_COPY * copy_bytes

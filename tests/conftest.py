@@ -13,7 +13,8 @@ from tests.support import write_source
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[4]",
+        # As on a cluster, a failed task gets a second attempt.
+        "local[4,2]",
         {
             "spark.driver.memory": "4g",
             # The tests run many tiny jobs, for which the optimizing compiler never pays off.

@@ -1,8 +1,10 @@
 """Building small source folders and comparing results."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 from uuid import uuid4
 
@@ -109,6 +111,13 @@ def assert_matches_sql(frame, sql, folder):
             assert math.isclose(got, want, rel_tol=1e-12) if both_floats else got == want, (found_row, wanted_row)
 
 
+def physical_plan(frame):
+    """The physical plan before running, with the filters and columns of its scans in full."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def executed_plan(frame):
     """The physical plan after running, with the choices that were made at run time."""
     frame.collect()

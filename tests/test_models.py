@@ -2,15 +2,18 @@
 
 import json
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from haulhouse.models import jobs
+from haulhouse.models import duration, fuel, jobs, lateness
 from haulhouse.models.evaluation import EVALUATION_FILE
+from haulhouse.models.features import described_trips
 from haulhouse.plans.equivalent_sql import FACTS, MINUTES, seconds
 from haulhouse.schemas import INPUT_TABLES
+from haulhouse.sources.files import read_tables
 from tests.support import assert_matches_sql, duck, one_trip, rows, write_source
 
 LATER = "departure_datetime >= '2025-07-01'"
@@ -118,6 +121,21 @@ def test_late_packages_rank_higher_without_seeing_the_future(spark, medium, rewr
     assert_same_predictions(found, jobs.predict_late_delivery(spark, rewritten_future))
 
 
+def test_saved_models_score_rows_that_have_no_outcome_yet(spark, small, tmp_path):
+    deliveries, trips, routes, vehicles = read_tables(spark, small, "deliveries", "trips", "routes", "vehicles")
+    planned = described_trips(trips.drop("arrival_datetime", "fuel_consumed_liters", "status"), routes, vehicles)
+    loaded = deliveries.select("delivery_id", "trip_id", "scheduled_datetime")
+    scorers = {
+        jobs.predict_trip_duration: partial(duration.with_predicted_hours, planned),
+        jobs.predict_fuel_use: partial(fuel.with_predicted_liters, planned),
+        jobs.predict_late_delivery: partial(lateness.with_late_probability, loaded, planned),
+    }
+    for job, score in scorers.items():
+        backtest = job(spark, small, str(tmp_path / job.__name__))
+        columns = backtest.columns[0], backtest.columns[-1]
+        assert set(rows(backtest, *columns)) < set(rows(score(str(tmp_path / job.__name__ / "model")), *columns))
+
+
 def test_without_training_rows(spark, small):
     cutoff = date(2000, 1, 1)
     durations = jobs.predict_trip_duration(spark, small, cutoff=cutoff)

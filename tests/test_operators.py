@@ -5,7 +5,7 @@ import statistics
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +14,15 @@ from haulhouse.operators.frames import concurrently
 from haulhouse.operators.graphs import connected_components, least_labels
 from haulhouse.operators.intervals import count_overlaps, daily_open_totals, merge_intervals
 from haulhouse.operators.joins import id_ranges, lookup
-from haulhouse.operators.ordering import SLICE, exact_medians, number_rows, running_totals, sliced
+from haulhouse.operators.ordering import (
+    SLICE,
+    consecutive_pairs,
+    exact_medians,
+    number_rows,
+    one_task_per_slice,
+    running_totals,
+    sliced,
+)
 from haulhouse.operators.temporal import History, attach_versions
 from tests.support import executed_plan, rows
 
@@ -74,12 +82,20 @@ def test_id_ranges_cover_all_ids_and_skip_the_widest_gaps(spark):
     assert not rows(table.where(id_ranges(batch.where("id IS NULL"), "id")))
 
 
+def test_id_ranges_cover_ids_that_are_scattered_at_random(spark):
+    scattered = spark.range(50_000).select(F.xxhash64("id").alias("id"))
+    assert scattered.where(id_ranges(scattered, "id")).count() == 50_000
+
+
 def test_slices_share_out_a_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "20")
     facts = session.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
-    assert max(size for _, size in rows(sliced(facts, ["key", "id"]).groupBy(SLICE).count())) < 3_000
+    slices = sliced(facts, ["key", "id"])
+    assert max(size for _, size in rows(slices.groupBy(SLICE).count())) < 3_000
+    windowed = one_task_per_slice(slices).selectExpr(f"count(*) OVER (PARTITION BY {SLICE}) AS size")
+    assert max(Counter(task for task, _ in rows(windowed, "spark_partition_id()", "size")).values()) < 3_000
 
 
 def test_numbers_are_gapless_and_in_order(session, chance):
@@ -98,6 +114,13 @@ def test_running_totals_are_exact(session, chance):
     assert totals == {"so_far": expected[-1]}
 
 
+def test_each_row_meets_the_one_before_it_of_its_key(session, chance):
+    events = [(skewed_key(chance), time) for time in chance.sample(range(1000), 300)]
+    found = consecutive_pairs(session.createDataFrame(events, "key int, time int"), "key", ["time"])
+    expected = [(key, before, time) for (other, before), (key, time) in pairwise(sorted(events)) if key == other]
+    assert rows(found, "key", "previous.time", "time") == expected
+
+
 def test_medians_are_exact(session, chance):
     values = [(skewed_key(chance), Decimal(chance.randrange(60)) / 100) for _ in range(400)] + [(99, Decimal(7))]
     groups = {key: [value for other, value in values if other == key] for key, _ in values}

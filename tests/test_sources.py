@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from haulhouse.schemas import TRIPS, Table
@@ -63,11 +64,25 @@ def test_a_write_that_fails_midway_leaves_nothing(spark, output, pairs, write):
     assert rows(table.read()) == [(1, "a")]
 
 
+def test_tasks_that_fail_midway_and_run_again_neither_double_rows_nor_counts(spark, output):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    table = StoredTable(spark, output, PAIRS)
+    assert table.append(spark.range(0, 60_000, numPartitions=2).mapInArrow(lose_first_attempt, "id bigint")) == 60_000
+    assert rows(table.read(), "count(*)", "count(DISTINCT id)") == [(60_000, 60_000)]
+
+
 def test_many_batches_in_one_pass_skip_the_stored_ones(spark, output, pairs):
     table = StoredTable(spark, output, Table("pairs", id="bigint", etl_batch_id="bigint"))
     table.append_batches(pairs("(1, 5), (2, 6)", "id, etl_batch_id"))
     table.append_batches(pairs("(9, 6), (3, 7), (4, 7)", "id, etl_batch_id"))
     assert rows(table.read()) == [(1, 5), (2, 6), (3, 7), (4, 7)]
+    with pytest.raises(ValueError, match="older"):
+        table.append_batches(pairs("(8, 4), (9, 8)", "id, etl_batch_id"))
+    assert table.batches() == [5, 6, 7]
 
 
 def test_keyed_changes_deletions_and_compaction(spark, output, pairs):
@@ -82,6 +97,14 @@ def test_keyed_changes_deletions_and_compaction(spark, output, pairs):
     assert rows(table.read(as_of=1)) == [(1, None), (3, "c")]
 
 
+def test_a_few_changes_do_not_rewrite_a_large_table(spark, output, pairs):
+    table = KeyedTable(spark, output, PAIRS, ["id"], compact_after=1)
+    table.upsert(spark.range(5_000).selectExpr("id", "md5(string(id)) AS label"))
+    table.upsert(pairs("(1, 'changed')"))
+    assert [path.name for path in Path(table.path, "replaced").iterdir()] == ["etl_batch_id=0"]
+    assert rows(table.read(where=F.col("id") == 1)) == [(1, "changed")]
+
+
 def test_an_exchange_writes_only_the_differences(spark, output, pairs):
     table = KeyedTable(spark, output, PAIRS, ["id"])
     table.upsert(pairs("(1, NULL), (2, 'b'), (3, 'c'), (8, 'apart')"))

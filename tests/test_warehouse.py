@@ -109,11 +109,10 @@ def test_date_ranges_share_the_cost_of_a_trip_that_spans_them(spark, tmp_path, o
 
 def test_daily_states_equal_reading_the_table_as_of_each_day(spark, awkward, output):
     states = rows(jobs.facts_as_of_batch(spark, awkward, output))
-    table = ledger.appended_ledger(spark, output)
     for day, *state in (states[0], states[1], states[-1]):
-        then = rows(table.read(batch_of(day)), "count(*)", "count(DISTINCT customer_name)", "sum(revenue_per_delivery)")
-        assert then == [tuple(state)]
-    assert table.read().count() > states[-1][1]
+        then = jobs.read_ledger(spark, output, batch_of(day))
+        assert rows(then, "count(*)", "count(DISTINCT customer_name)", "sum(revenue_per_delivery)") == [tuple(state)]
+    assert jobs.read_ledger(spark, output).count() > states[-1][1]
 
 
 def test_restating_moves_shares_and_writes_nothing_the_second_time(spark, tmp_path, output):
@@ -142,6 +141,11 @@ def test_the_time_dimension(spark):
     ]
 
 
+def test_the_calendar_covers_a_mistyped_year(spark):
+    days = calendar.calendar_days(204, 205, no_rows(spark, HOLIDAYS))
+    assert rows(days, "min(date_key)", "max(date_key)", "count(*)") == [(2040101, 2051231, 731)]
+
+
 def test_a_fiscal_year_is_named_for_its_end(spark):
     days = calendar.calendar_days(2024, 2024, no_rows(spark, HOLIDAYS), fiscal_start_month=4)
     found = rows(days.where("date_key IN (20240331, 20240401, 20241231)"), "date_key", "fiscal_year", "fiscal_quarter")
