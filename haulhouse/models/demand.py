@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulhouse.functions.numbers import ratio
-from haulhouse.operators.frames import flagged
 from haulhouse.operators.joins import lookup
 from haulhouse.plans.deliveries import with_destinations
 from haulhouse.sources.scratch import checkpointed
+from haulhouse.warehouse.calendar import with_holiday_flag
 
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
@@ -43,14 +43,12 @@ def _network_days(history: DataFrame, holidays: DataFrame, cutoff: date, last_da
     """Every day up to ``last_day`` with all cities' ``packages``, null from the cut-off on, and its weekday's mean."""
     calendar = history.agg(F.sequence(F.min("full_date"), F.lit(last_day)).alias("days"))
     daily = history.groupBy("full_date").agg(F.sum("packages").alias("packages"))
-    days_off = flagged(holidays.withColumnRenamed("holiday_date", "full_date"), "is_holiday", "full_date").distinct()
     # A weekday's window holds one row per calendar week.
     usual = F.avg(F.when(~F.col("is_holiday"), F.col("packages"))).over(Window.partitionBy(F.weekday("full_date")))
     return (
         calendar.select(F.explode("days").alias("full_date"))
         .join(daily, "full_date", "left")
-        .join(days_off, "full_date", "left")
-        .fillna({"is_holiday": False})
+        .transform(with_holiday_flag, holidays)
         .withColumn("packages", F.when(F.col("full_date") < cutoff, F.zeroifnull("packages")))
         .withColumn("usual", usual)
     )

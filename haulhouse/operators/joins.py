@@ -39,7 +39,7 @@ def _occupied_blocks(rows: DataFrame, column: str) -> list[Row]:
     return sorted(bounds.select("low", "high").collect())
 
 
-def id_ranges(rows: DataFrame, column: str, max_ranges: int = 32) -> Column:
+def id_ranges(rows: DataFrame, column: str, max_ranges: int = 8) -> Column:
     """A filter of a few ranges that covers every id that ``rows`` has in ``column``.
 
     Ids mostly follow the order of entry, so with this filter Parquet statistics skip most of a large table before a

@@ -239,3 +239,19 @@ QUALIFY (cost * 100)::BIGINT > 5 * median((cost * 100)::BIGINT) OVER (PARTITION
 UNION ALL SELECT 'due_before_service', 'maintenance', maintenance_id FROM maintenance
 WHERE next_maintenance_date < maintenance_date
 """
+
+UNUSUAL_DAYS_SQL = """
+WITH days AS (
+    SELECT unnest(generate_series(min(scheduled_datetime)::DATE, max(scheduled_datetime)::DATE, INTERVAL 1 DAY))::DATE
+               AS full_date
+    FROM deliveries
+),
+counted AS (
+    SELECT full_date, count(delivery_id) AS n
+    FROM days LEFT JOIN deliveries ON scheduled_datetime::DATE = full_date GROUP BY 1
+)
+SELECT a.full_date, a.n AS deliveries, median(b.n) AS usual_deliveries,
+       a.full_date IN (SELECT holiday_date FROM holidays) AS is_holiday
+FROM counted a JOIN counted b ON a.full_date - b.full_date IN (7, 14, 21, 28, 35, 42, 49, 56)
+GROUP BY 1, 2 HAVING abs(a.n - median(b.n)) > greatest(0.4 * median(b.n), 3 * sqrt(median(b.n) + 1))
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulhouse.defaults import AS_OF
 from haulhouse.operators.frames import union_all
 from haulhouse.plans.deliveries import Operations
-from haulhouse.quality import checks, constraints, plausibility, profile, reconciliation, star_audit
+from haulhouse.quality import checks, constraints, plausibility, profile, reconciliation, star_audit, volume
 from haulhouse.quality.constrained_store import ConstrainedStore
 from haulhouse.sources.files import read_operational_tables, read_table, read_tables
 from haulhouse.sources.scratch import checkpointed, output_folder
@@ -77,6 +77,14 @@ def dq_doubtful_services(spark: SparkSession, source: str, cost_factor: int = 5)
     return plausibility.doubtful_services(read_table(spark, source, "maintenance"), cost_factor)
 
 
+def dq_volume_anomalies(spark: SparkSession, source: str, tolerance: float = 0.4) -> DataFrame:
+    """Days with far fewer or more deliveries than their weekday usually has, to catch lost or doubled loads.
+
+    Holidays are marked, as they explain many quiet days.
+    """
+    return volume.unusual_days(*read_tables(spark, source, "deliveries", "holidays"), tolerance)
+
+
 def load_source_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the operational rows that keep the declared constraints, and set the others aside with a reason.
 

@@ -9,7 +9,6 @@ from haulhouse.functions.columns import first_label
 from haulhouse.functions.measures import STANDARD_TERMS, Terms, deadline, delay_minutes, is_on_time
 from haulhouse.functions.numbers import as_total, ratio, total
 from haulhouse.functions.times import MICROSECOND, is_weekend, iso_weekday, within_days
-from haulhouse.operators.frames import flagged
 from haulhouse.operators.intervals import daily_open_totals
 from haulhouse.plans.deliveries import with_destinations
 from haulhouse.plans.trips import delivered
@@ -77,12 +76,12 @@ def _totals_by(facts: DataFrame, *periods: Column) -> DataFrame:
 
 def shift_performance(facts: DataFrame, holidays: DataFrame) -> DataFrame:
     """Volume, punctuality and revenue by the kind of day and the time dimension's labels of the scheduled hour."""
-    hourly = _totals_by(facts, F.to_date("scheduled_datetime").alias("day"), F.hour("scheduled_datetime").alias("hour"))
-    days_off = flagged(holidays.withColumnRenamed("holiday_date", "day"), "is_holiday", "day").distinct()
-    day_kind = first_label({"holiday": F.col("is_holiday"), "weekend": is_weekend("day")}, otherwise="weekday")
+    scheduled = F.col("scheduled_datetime")
+    hourly = _totals_by(facts, F.to_date(scheduled).alias("full_date"), F.hour(scheduled).alias("hour"))
+    day_kind = first_label({"holiday": F.col("is_holiday"), "weekend": is_weekend("full_date")}, otherwise="weekday")
     hour = F.col("hour")
     return (
-        hourly.join(days_off, "day", "left")
+        calendar.with_holiday_flag(hourly, holidays)
         .groupBy(
             day_kind.alias("day_kind"),
             calendar.shift(hour).alias("shift"),

@@ -10,6 +10,7 @@ from haulhouse.functions.numbers import as_total, ratio
 from haulhouse.functions.text import full_name
 from haulhouse.functions.times import month_key, month_start
 from haulhouse.operators.joins import lookup
+from haulhouse.operators.ordering import consecutive_pairs
 from haulhouse.plans.trips import active, completed, with_distances
 from haulhouse.sources.scratch import checkpointed
 
@@ -65,6 +66,27 @@ def performance(
     )
 
 
+def stop_order(deliveries: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per driver, how often a stop was served before the one that was scheduled just ahead of it on its trip.
+
+    A stop is a delivery with both times. Stops that are scheduled for the same moment may be served in any order.
+    """
+    times = ["scheduled_datetime", "delivered_datetime"]
+    stops = deliveries.select("trip_id", *times, "delivery_id").dropna()
+    was_swapped = F.col("delivered_datetime") < F.col("previous.delivered_datetime")
+    per_trip = (
+        consecutive_pairs(stops, "trip_id", [*times, "delivery_id"])
+        .groupBy("trip_id")
+        .agg(F.count("*").alias("pairs"), F.count_if(was_swapped).alias("swaps"))
+    )
+    return (
+        per_trip.join(trips.where(F.isnotnull("driver_id")), "trip_id")
+        .groupBy("driver_id")
+        .agg(F.count("*").alias("trips"), F.sum("pairs").alias("stop_pairs"), F.sum("swaps").alias("swapped_pairs"))
+        .withColumn("swapped_share", ratio("swapped_pairs", "stop_pairs"))
+    )
+
+
 def monthly_ranking(trip_totals: DataFrame) -> DataFrame:
     """Drivers ranked in each departure month by packages on time, beside their rank in the month before.
 

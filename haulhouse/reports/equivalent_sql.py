@@ -348,3 +348,40 @@ SELECT strftime(cohort, '%Y%m')::INT AS cohort_month_key,
        count(DISTINCT customer_name) / (SELECT count(*) FROM cohorts WHERE cohort = c.cohort) AS retained_share
 FROM facts JOIN cohorts c USING (customer_name) WHERE scheduled_datetime IS NOT NULL GROUP BY cohort, months_later
 """
+
+VEHICLE_PROFITABILITY_SQL = f"""
+WITH {FACTS},
+run AS (FROM trips JOIN routes USING (route_id) SEMI JOIN drivers USING (driver_id))
+SELECT vehicle_id, vehicle_type, acquisition_date,
+       (SELECT count(*) FROM run WHERE vehicle_id = v.vehicle_id) AS trips, revenue, running_cost, maintenance_cost,
+       (revenue - running_cost - maintenance_cost)::DECIMAL(20,2) AS margin
+FROM vehicles v,
+     LATERAL (SELECT coalesce(sum(revenue_per_delivery), 0)::DECIMAL(20,2) AS revenue
+              FROM facts WHERE vehicle_id = v.vehicle_id),
+     LATERAL (SELECT (5000 * coalesce(sum(fuel_consumed_liters), 0) + coalesce(sum(toll_cost), 0))::DECIMAL(20,2)
+                         AS running_cost
+              FROM run WHERE vehicle_id = v.vehicle_id),
+     LATERAL (SELECT coalesce(sum(cost), 0)::DECIMAL(20,2) AS maintenance_cost
+              FROM maintenance WHERE vehicle_id = v.vehicle_id)
+"""
+
+CONSOLIDATION_SQL = """
+SELECT route_id, departure_datetime::DATE AS full_date, count(*) AS trips,
+       sum(total_weight_kg)::DECIMAL(20,2) AS load_kg, max(capacity_kg) AS largest_capacity_kg,
+       ((100 * load_kg)::BIGINT - 1) // (100 * largest_capacity_kg)::BIGINT + 1 AS trips_needed,
+       ((count(*) - trips_needed) * distance_km)::DECIMAL(20,2) AS avoidable_km
+FROM trips t JOIN vehicles USING (vehicle_id) JOIN routes USING (route_id)
+WHERE t.status = 'completed' AND total_weight_kg > 0 AND capacity_kg > 0
+GROUP BY route_id, full_date, distance_km HAVING count(*) > trips_needed
+"""
+
+STOP_ORDER_SQL = """
+WITH stops AS (
+    SELECT trip_id, delivered_datetime < lag(delivered_datetime) OVER planned AS swapped
+    FROM deliveries WHERE scheduled_datetime IS NOT NULL AND delivered_datetime IS NOT NULL
+    WINDOW planned AS (PARTITION BY trip_id ORDER BY scheduled_datetime, delivered_datetime)
+)
+SELECT driver_id, count(DISTINCT trip_id) AS trips, count(*) AS stop_pairs, count_if(swapped)::BIGINT AS swapped_pairs,
+       avg(swapped::INT) AS swapped_share
+FROM stops JOIN trips USING (trip_id) WHERE swapped IS NOT NULL AND driver_id IS NOT NULL GROUP BY 1
+"""

@@ -13,7 +13,7 @@ from haulhouse.defaults import AS_OF, HUB
 from haulhouse.functions.measures import STANDARD_TERMS, Terms
 from haulhouse.plans.deliveries import Operations, facts, trip_totals
 from haulhouse.plans.trips import delivered
-from haulhouse.reports import cube, customers, deliveries, drivers, maintenance, network, routes, vehicles
+from haulhouse.reports import cube, customers, deliveries, drivers, maintenance, network, profit, routes, vehicles
 from haulhouse.sources.files import read_table, read_tables
 
 LAST_YEAR_START = date(AS_OF.year - 1, 1, 1)
@@ -56,6 +56,11 @@ def vehicle_repositioning(spark: SparkSession, source: str) -> DataFrame:
     return vehicles.repositioning(*read_tables(spark, source, "trips", "routes", "city_distances"))
 
 
+def vehicle_profitability(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
+    """Every vehicle's revenue less its fuel, tolls and maintenance, to decide which ones to replace."""
+    return profit.by_vehicle(Operations.read(spark, source), read_table(spark, source, "maintenance"), terms)
+
+
 # Maintenance
 
 
@@ -99,6 +104,11 @@ def driver_monthly_ranking(spark: SparkSession, source: str, terms: Terms = STAN
     return drivers.monthly_ranking(trip_totals(handed_over, terms))
 
 
+def stop_order_adherence(spark: SparkSession, source: str) -> DataFrame:
+    """How often each driver serves stops out of their planned order, a sign of plans that do not suit the road."""
+    return drivers.stop_order(*read_tables(spark, source, "deliveries", "trips"))
+
+
 # Routes
 
 
@@ -122,7 +132,12 @@ def city_distance_lookup(spark: SparkSession, source: str) -> DataFrame:
 
 def route_profitability(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
     """Revenue, cost and margin per route and month, charging each trip's fuel and toll once."""
-    return routes.profitability(Operations.read(spark, source), terms)
+    return profit.by_route(Operations.read(spark, source), terms)
+
+
+def trip_consolidation(spark: SparkSession, source: str) -> DataFrame:
+    """The routes and days on which fewer, fuller trips would have carried the load, and the kilometers at stake."""
+    return routes.consolidation(*read_tables(spark, source, "trips", "vehicles", "routes"))
 
 
 def route_detours(spark: SparkSession, source: str) -> DataFrame:

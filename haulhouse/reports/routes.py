@@ -1,17 +1,14 @@
-"""Fuel, distance and profit per route."""
+"""Fuel, distance and spare trips per route."""
 
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.measures import STANDARD_TERMS, Terms, has_valid_weight, revenue_per_delivery, trip_cost
 from haulhouse.functions.numbers import ratio, total
-from haulhouse.functions.times import month_key
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.ordering import exact_medians
-from haulhouse.plans.deliveries import Operations, trip_details
-from haulhouse.plans.trips import fueled, with_listed_distances
+from haulhouse.plans.trips import completed, fueled, with_listed_distances
 from haulhouse.schemas import TOTAL
 
 
@@ -55,24 +52,23 @@ def distance_comparison(trips: DataFrame, routes: DataFrame, city_distances: Dat
     )
 
 
-def profitability(operations: Operations, terms: Terms = STANDARD_TERMS) -> DataFrame:
-    """Revenue, cost and margin per route and departure month. A trip's cost counts once, also if it ran empty."""
-    earned = (
-        operations.deliveries.where(has_valid_weight(terms))
-        .groupBy("trip_id")
-        .agg(F.count("*").alias("packages"), F.sum(revenue_per_delivery(terms)).alias("earnings"))
-    )
-    return (
-        trip_details(operations)
-        .join(earned, "trip_id", "left")
-        .groupBy("route_id", month_key("departure_datetime").alias("month_key"))
+def consolidation(trips: DataFrame, vehicles: DataFrame, routes: DataFrame) -> DataFrame:
+    """The routes and days whose load would have fitted into fewer trips of the largest vehicle that ran there.
+
+    Only completed trips with a positive load and capacity are considered.
+    """
+    capacities = vehicles.where(F.col("capacity_kg") > 0).select("vehicle_id", "capacity_kg")
+    route_days = (
+        lookup(completed(trips).where(F.col("total_weight_kg") > 0), capacities, "vehicle_id")
+        .groupBy("route_id", F.to_date("departure_datetime").alias("full_date"))
         .agg(
             F.count("*").alias("trips"),
-            F.count_if(F.isnull("packages")).alias("empty_trips"),
-            F.zeroifnull(F.sum("packages")).alias("deliveries"),
-            total("earnings").alias("revenue"),
-            total(trip_cost(terms)).alias("cost"),
+            total("total_weight_kg").alias("load_kg"),
+            F.max("capacity_kg").alias("largest_capacity_kg"),
         )
-        .withColumn("margin", (F.col("revenue") - F.col("cost")).cast(TOTAL))
-        .withColumn("margin_share", ratio("margin", "revenue"))
+        .withColumn("trips_needed", F.ceil(F.col("load_kg") / F.col("largest_capacity_kg")).cast("bigint"))
+    )
+    spare_trips = F.col("trips") - F.col("trips_needed")
+    return lookup(route_days.where(spare_trips > 0), routes, "route_id").select(
+        *route_days.columns, (spare_trips * F.col("distance_km")).cast(TOTAL).alias("avoidable_km")
     )

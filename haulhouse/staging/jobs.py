@@ -52,7 +52,7 @@ def upsert_staged_deliveries(spark: SparkSession, source: str, output: str | Non
     landed = read_table(spark, source, LANDED_RECORDS.name)
     versions, _ = concurrently(
         spark,
-        lambda: checkpointed(records.latest_versions(landed)),
+        lambda: checkpointed(records.latest_versions(records.valid_records(landed))),
         lambda: StoredTable(spark, folder, records.REJECTED_RECORDS).replace(records.invalid_records(landed)),
     )
     table = StoredTable(spark, folder, DELIVERIES)

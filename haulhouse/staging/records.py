@@ -65,8 +65,7 @@ def _with_json_object(landed: DataFrame, keys: Sequence[str]) -> DataFrame:
     text, parsed = F.col("raw_data"), F.col("parsed")
     checksum = F.get(parsed["items"], 1)["checksum"].try_cast("bigint")
     is_whole = parsed["error"].isNull() & (checksum == F.xxhash64(text))
-    # Passing the result through a generator keeps the optimizer from parsing again for every filter on it.
-    return landed.withColumn("parsed", F.explode(F.array(_parse_sealed(text, keys)))).select(
+    return landed.withColumn("parsed", _parse_sealed(text, keys)).select(
         *landed.columns, F.when(is_whole, F.get(parsed["items"], 0)).alias("json")
     )
 
@@ -85,24 +84,36 @@ def typed_records(landed: DataFrame, attributes: Sequence[str] = ATTRIBUTES) ->
     last value counts.
     """
     fields = RECORD.pick("delivery_id", *attributes, "updated_at")
-    faults = {"malformed": F.isnull("json"), "no_id": F.isnull("delivery_id"), "no_time": F.isnull("updated_at")}
+    record = F.struct(
+        F.isnull("json").alias("is_malformed"), *(_typed_value(key, field).alias(key) for key, field in fields.items())
+    )
+    faults = {"malformed": F.col("is_malformed"), "no_id": F.isnull("delivery_id"), "no_time": F.isnull("updated_at")}
     return (
         _with_json_object(landed, list(fields))
-        .withColumns({key: _typed_value(key, field) for key, field in fields.items()})
-        .withColumn("outcome", first_label(faults, otherwise="valid"))
-        .drop("json")
+        # No filter is pushed below a generator, so the text is not parsed again for each filter on its values.
+        .select(*landed.columns, F.inline(F.array(record)))
+        .select(*landed.columns, *fields, first_label(faults, otherwise="valid").alias("outcome"))
     )
 
 
-def latest_versions(landed: DataFrame, attributes: Sequence[str] = ATTRIBUTES, **aggregates: Column) -> DataFrame:
-    """Per delivery, ``updated_at`` and the attributes of its latest valid record, and any further named aggregates.
+def valid_records(landed: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """The ``typed_records`` that are valid."""
+    return typed_records(landed, attributes).where(is_valid()).drop("outcome")
+
+
+def invalid_records(landed: DataFrame) -> DataFrame:
+    """The landed rows that hold no valid record, with the reason in ``outcome``."""
+    return typed_records(landed, attributes=()).where(~is_valid()).select(REJECTED_RECORDS.columns)
+
+
+def latest_versions(records: DataFrame, /, **aggregates: Column) -> DataFrame:
+    """Per delivery, ``updated_at`` and the attributes of the latest of its ``valid_records``, and any named aggregates.
 
     Versions with the same time are told apart by their text, so the order of landing never matters.
     """
+    attributes = [column for column in ATTRIBUTES if column in records.columns]
     return (
-        typed_records(landed, attributes)
-        .where(is_valid())
-        .groupBy("delivery_id")
+        records.groupBy("delivery_id")
         .agg(
             F.max(F.struct("updated_at", "raw_data", *attributes)).alias("latest"),
             *(aggregate.alias(name) for name, aggregate in aggregates.items()),
@@ -110,8 +121,3 @@ def latest_versions(landed: DataFrame, attributes: Sequence[str] = ATTRIBUTES, *
         .select("delivery_id", "latest.*", *aggregates)
         .drop("raw_data")
     )
-
-
-def invalid_records(landed: DataFrame) -> DataFrame:
-    """The landed rows that hold no valid record, with the reason in ``outcome``."""
-    return typed_records(landed, attributes=()).where(~is_valid()).select(REJECTED_RECORDS.columns)

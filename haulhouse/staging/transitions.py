@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions.times import minutes_between
 from haulhouse.operators.ordering import consecutive_pairs
-from haulhouse.staging.records import is_valid, typed_records
+from haulhouse.staging.records import valid_records
 
 
 def status_transitions(landed: DataFrame) -> DataFrame:
@@ -14,8 +14,7 @@ def status_transitions(landed: DataFrame) -> DataFrame:
     Of the records with one ``updated_at``, only the one that a merge would keep counts, so repeats add nothing.
     """
     versions = (
-        typed_records(landed, ["delivery_status"])
-        .where(is_valid())
+        valid_records(landed, ["delivery_status"])
         .groupBy("delivery_id", "updated_at")
         .agg(F.max_by("delivery_status", "raw_data").alias("status"))
     )

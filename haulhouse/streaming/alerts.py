@@ -15,7 +15,7 @@ from haulhouse.operators.frames import concurrently, constant_rows, flagged, uni
 from haulhouse.schemas import LOCAL_TIME, Table
 from haulhouse.sources.scratch import scratch_space
 from haulhouse.sources.tables import KeyedTable, StoredTable
-from haulhouse.staging.records import RECORD, latest_versions
+from haulhouse.staging.records import RECORD, latest_versions, valid_records
 from haulhouse.streaming.runner import LiveTable, follow
 
 ALERTS = Table("alerts", **RECORD.pick("delivery_id", "scheduled_datetime", "delivered_datetime"), alert="string")
@@ -78,5 +78,5 @@ class AlertBoard:
 def raise_alerts(landed: DataFrame, folder: str, every: str | None = None, terms: Terms = STANDARD_TERMS) -> LiveTable:
     """Keep an ``AlertBoard`` up to date with each package's latest valid record."""
     board = AlertBoard(landed.sparkSession, folder, terms)
-    versions = latest_versions(landed, ["delivery_status", "scheduled_datetime", "delivered_datetime"])
+    versions = latest_versions(valid_records(landed, ["delivery_status", "scheduled_datetime", "delivered_datetime"]))
     return follow(versions, board.clock, board.update, every, board.standing)

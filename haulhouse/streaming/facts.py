@@ -10,7 +10,10 @@ from haulhouse.plans.deliveries import Operations, measured_packages, trip_sizes
 from haulhouse.schemas import Table
 from haulhouse.sources.tables import KeyedTable
 from haulhouse.streaming.runner import LiveTable, add_to_totals, follow
-from haulhouse.warehouse.ledger import LEDGER, corrected_ledger, costed_trips
+from haulhouse.warehouse.ledger import LEDGER, LEDGER_KEY, costed_trips
+
+# A stream numbers the batches of its tables itself, so it shares none of them with a batch job.
+STREAMED_LEDGER = Table("streamed_ledger", **LEDGER.fields)
 
 # Packages of invalid weight share their trip's cost but are not in the ledger, so the counts are kept beside it.
 TRIP_SIZES = Table("trip_sizes", trip_id="bigint", deliveries_in_trip="bigint")
@@ -28,7 +31,7 @@ def load_facts(
     trips and the ledger, a batch reads only the id ranges of its own trips.
     """
     spark = operations.trips.sparkSession
-    ledger = corrected_ledger(spark, folder)
+    ledger = KeyedTable(spark, folder, STREAMED_LEDGER, LEDGER_KEY)
     sizes = KeyedTable(spark, folder, TRIP_SIZES, ["trip_id"])
 
     def step(batch: DataFrame, batch_id: int) -> None:

@@ -7,7 +7,7 @@ from haulhouse.operators.frames import cached
 from haulhouse.operators.joins import id_ranges
 from haulhouse.schemas import LOCAL_TIME, Table
 from haulhouse.sources.tables import KeyedTable, StoredTable
-from haulhouse.staging.records import RECORD, REJECTED_RECORDS, is_valid, latest_versions, typed_records
+from haulhouse.staging.records import RECORD, REJECTED_RECORDS, is_valid, latest_versions, typed_records, valid_records
 from haulhouse.streaming.runner import LiveTable, follow
 
 INGESTED_RECORDS = Table("ingested_records", **RECORD.fields, text_digest="binary")
@@ -46,5 +46,6 @@ def ingest(landed: DataFrame, folder: str, every: str | None = None) -> LiveTabl
 def track_state(landed: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep each package's latest version, when it was first reported, and how many valid records it has had."""
     state = KeyedTable(landed.sparkSession, folder, DELIVERY_STATE, ["delivery_id"])
-    changed = latest_versions(landed, _STATE_ATTRIBUTES, first_updated_at=F.min("updated_at"), records=F.count("*"))
+    versions = valid_records(landed, _STATE_ATTRIBUTES)
+    changed = latest_versions(versions, first_updated_at=F.min("updated_at"), records=F.count("*"))
     return follow(changed, state, state.upsert, every)

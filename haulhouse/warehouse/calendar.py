@@ -18,12 +18,20 @@ SHIFTS = ["Turno 1", "Turno 2", "Turno 3"]
 # The first and the last clock hour of business, so that it ends at 18:59:59.
 BUSINESS_HOURS = (8, 18)
 FIRST_SHIFT_HOUR = 6
+
+EPOCH = date(1970, 1, 1)
 SECONDS_PER_DAY = 86_400
 
 
-def day_number(day: date) -> int:
-    """The days since 1970 began."""
-    return (day - date(1970, 1, 1)).days
+def scheduled_years(deliveries: DataFrame) -> tuple[int | None, int | None]:
+    """The first and the last year in which a delivery is scheduled."""
+    return tuple(deliveries.agg(F.year(F.min("scheduled_datetime")), F.year(F.max("scheduled_datetime"))).first())
+
+
+def with_holiday_flag(days: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add ``is_holiday`` by ``full_date``. A date that is listed twice does not repeat its rows."""
+    listed = holidays.select(F.col("holiday_date").alias("full_date"), F.lit(True).alias("is_holiday")).distinct()
+    return days.join(listed, "full_date", "left").fillna({"is_holiday": False})
 
 
 def calendar_days(
@@ -38,7 +46,7 @@ def calendar_days(
         raise ValueError(f"there is no month {fiscal_start_month}")
     start = end = 0
     if first_year and last_year:
-        start, end = day_number(date(first_year, 1, 1)), day_number(date(last_year, 12, 31)) + 1
+        start, end = (date(first_year, 1, 1) - EPOCH).days, (date(last_year, 12, 31) - EPOCH).days + 1
     days = holidays.sparkSession.range(start, end, numPartitions=1).select(
         F.date_from_unix_date("id").alias("full_date")
     )

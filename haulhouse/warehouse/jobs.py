@@ -11,20 +11,18 @@ from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulhouse.defaults import AS_OF
 from haulhouse.functions.measures import STANDARD_TERMS, Terms
-from haulhouse.operators.frames import concurrently
 from haulhouse.plans.deliveries import Operations, facts, trip_totals
 from haulhouse.schemas import INPUT_TABLES, LANDED_RECORDS
 from haulhouse.sources.files import has_table, read_optional_table, read_table, read_tables
 from haulhouse.sources.scratch import output_folder
 from haulhouse.sources.tables import BATCH, StoredTable
-from haulhouse.staging.records import latest_versions
 from haulhouse.warehouse import attributes, calendar, fact_rows, history, keys, ledger, members, views
 from haulhouse.warehouse.load import BatchLoad
-from haulhouse.warehouse.star import DIM_DATE, DIM_ROUTE, Warehouse, batch_of
+from haulhouse.warehouse.star import DIM_DATE, DIM_ROUTE, Star, Warehouse, batch_of
+from haulhouse.warehouse.virtual_star import virtual_star
 
 INHERITED_DIMENSIONS = ("dim_customer", "dim_vehicle", "dim_driver")
 
@@ -133,32 +131,26 @@ def daily_performance_summary(
     return fact_rows.batch_summary(as_stored, batch_of(run_date), run_date)
 
 
-def sales_view(spark: SparkSession, source: str, output: str | None = None, run_date: date = AS_OF) -> DataFrame:
-    """Serve revenue per delivery by date and customer, with government customers hidden.
+def _virtual_star(spark: SparkSession, source: str, terms: Terms) -> Star:
+    known_customers = read_optional_table(spark, source, "prior_dim_customer")
+    holidays = read_optional_table(spark, source, "holidays")
+    return virtual_star(Operations.read(spark, source), known_customers, holidays, terms)
 
-    The run date's batch is loaded first if the warehouse lacks it. The result is also the view ``v_sales_deliveries``.
+
+def sales_view(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
+    """Serve ``v_sales_deliveries``: revenue per delivery by date and customer, with government customers hidden.
+
+    This shows the source as it is now. ``run_sql`` offers the same view over a stored warehouse.
     """
-    warehouse = open_warehouse(spark, source, output)
-    batch_load(warehouse, source, run_date).store_facts()
-    return views.publish_sales_view(warehouse, batch_of(run_date))
+    return views.publish_sales_view(_virtual_star(spark, source, terms))
 
 
-def operations_view(spark: SparkSession, source: str, output: str | None = None, run_date: date = AS_OF) -> DataFrame:
-    """Serve each delivery's date, time, vehicle, driver, route, customer and punctuality, without any revenue.
+def operations_view(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
+    """Serve ``v_operations_deliveries``: each delivery's time, vehicle, driver, route, customer and punctuality.
 
-    If the warehouse lacks the run date's batch, vehicles and drivers are brought up to date and the batch is loaded
-    first. The result is also the view ``v_operations_deliveries``.
+    The view holds no revenue. This shows the source as it is now; ``run_sql`` offers it over a stored warehouse.
     """
-    warehouse = Warehouse(spark, output_folder(spark, output))
-    if batch_of(run_date) not in warehouse.facts.batches():
-        vehicles, drivers = read_tables(spark, source, "vehicles", "drivers")
-        concurrently(
-            spark,
-            lambda: history.store_snapshot(warehouse.dim_vehicle, vehicles, run_date),
-            lambda: history.store_snapshot(warehouse.dim_driver, history.driver_snapshot(drivers), run_date),
-        )
-        batch_load(warehouse, source, run_date).store_facts()
-    return views.publish_operations_view(warehouse, batch_of(run_date))
+    return views.publish_operations_view(_virtual_star(spark, source, terms))
 
 
 def run_sql(spark: SparkSession, query: str, source: str | None = None, output: str | None = None) -> DataFrame:
@@ -167,7 +159,7 @@ def run_sql(spark: SparkSession, query: str, source: str | None = None, output:
         if source and has_table(spark, source, name):
             read_table(spark, source, name).createOrReplaceTempView(name)
     if output:
-        views.publish_all(Warehouse(spark, output))
+        views.publish_warehouse(Warehouse(spark, output))
     return spark.sql(query)
 
 
@@ -180,8 +172,7 @@ def dim_date(spark: SparkSession, source: str, output: str | None = None, fiscal
     Stored days of other years stay. Returns the dimension as written.
     """
     deliveries, holidays = read_tables(spark, source, "deliveries", "holidays")
-    years = deliveries.agg(F.year(F.min("scheduled_datetime")), F.year(F.max("scheduled_datetime"))).first()
-    days = calendar.calendar_days(*years, holidays, fiscal_start_month)
+    days = calendar.calendar_days(*calendar.scheduled_years(deliveries), holidays, fiscal_start_month)
     table = StoredTable(spark, output_folder(spark, output), DIM_DATE)
     table.replace(days.unionByName(table.read().join(days, "date_key", "left_anti")))
     return table.read()
@@ -349,7 +340,7 @@ def restate_changed_facts(spark: SparkSession, source: str, output: str | None =
     operations = Operations.read(spark, source)
     if not table.batches():
         table.replace(ledger.ledger_rows(operations))
-    ledger.restate(table, operations, latest_versions(read_table(spark, source, LANDED_RECORDS.name)))
+    ledger.restate(table, operations, read_table(spark, source, LANDED_RECORDS.name))
     return table.read().select(
         "delivery_id", "trip_id", "delivery_status", "delay_minutes", "is_on_time", *ledger.COST_AND_REVENUE
     )

@@ -19,8 +19,9 @@ from haulhouse.schemas import AMOUNT, DELIVERIES, TOTAL, TRIPS, Table
 from haulhouse.sources.scratch import scratch_space
 from haulhouse.sources.tables import BATCH, KeyedTable, StoredTable
 from haulhouse.staging.merge import upsert_deliveries
+from haulhouse.staging.records import latest_versions, valid_records
 from haulhouse.warehouse.calendar import SECONDS_PER_DAY
-from haulhouse.warehouse.star import batch_of
+from haulhouse.warehouse.star import batch_of, day_of
 
 LEDGER = Table(
     "delivery_ledger",
@@ -34,6 +35,9 @@ LEDGER = Table(
     revenue_per_delivery=AMOUNT,
 )
 
+# The trip comes first, so that the facts of a range of trips lie together.
+LEDGER_KEY = ("trip_id", "delivery_id")
+
 COST_AND_REVENUE = ("deliveries_in_trip", "cost_per_delivery", "revenue_per_delivery")
 
 
@@ -44,7 +48,7 @@ def appended_ledger(spark: SparkSession, folder: str) -> StoredTable:
 
 def corrected_ledger(spark: SparkSession, folder: str) -> KeyedTable:
     """A ledger whose rows are corrected when their trip changes."""
-    return KeyedTable(spark, folder, LEDGER, key=["trip_id", "delivery_id"])
+    return KeyedTable(spark, folder, LEDGER, LEDGER_KEY)
 
 
 def costed_trips(operations: Operations, sizes: DataFrame, terms: Terms = STANDARD_TERMS) -> DataFrame:
@@ -87,33 +91,41 @@ def load_date_range(
     return ledger.append(ledger_rows(part, terms, sizes), batch_id)
 
 
-def restate(ledger: KeyedTable, operations: Operations, versions: DataFrame, terms: Terms = STANDARD_TERMS) -> int:
-    """Make a ledger of ``operations`` equal a full load after new ``versions`` of some deliveries.
+def restate(ledger: KeyedTable, operations: Operations, landed: DataFrame, terms: Terms = STANDARD_TERMS) -> int:
+    """Make a ledger of ``operations`` equal a full load with the latest ``landed`` version of each delivery merged in.
 
-    Only the trips that a version leaves or joins are computed again, and only rows that differ are written.
-    Returns the number of facts inserted, updated or deleted.
+    Only the trips that a changed package has ever been on are computed again, as an earlier run may have put it on
+    any of them, and only rows that differ are written. Returns the number of facts inserted, updated or deleted.
     """
     with scratch_space(ledger.spark) as scratch:
-        versions = scratch.write(versions).rows
-        replaced = operations.deliveries.where(id_ranges(versions, "delivery_id")).join(
-            versions, "delivery_id", "left_semi"
-        )
-        touched = scratch.write(replaced.select("trip_id").union(versions.select("trip_id")).dropna().distinct()).rows
+        records = scratch.write(valid_records(landed)).rows
+        versions = scratch.write(latest_versions(records)).rows
+        near_versions = operations.deliveries.where(id_ranges(versions, "delivery_id"))
+        replaced = near_versions.join(versions, "delivery_id", "left_semi")
+        touched = scratch.write(replaced.select("trip_id").union(records.select("trip_id")).dropna().distinct()).rows
         near_trips = id_ranges(touched, "trip_id")
 
-        merged = upsert_deliveries(operations.deliveries.where(near_trips), versions)
-        packages = lookup(merged, touched, "trip_id", "left_semi")
-        part = operations._replace(deliveries=packages, trips=operations.trips.where(near_trips))
+        on_touched_trips = lookup(operations.deliveries.where(near_trips), touched, "trip_id", "left_semi")
+        part = operations._replace(
+            deliveries=upsert_deliveries(on_touched_trips, versions), trips=operations.trips.where(near_trips)
+        )
         return ledger.exchange(ledger.read(where=near_trips, among=touched), ledger_rows(part, terms))
 
 
 def load_by_departure_day(
     ledger: StoredTable, operations: Operations, opening_day: date, terms: Terms = STANDARD_TERMS
 ) -> None:
-    """Store each departure day's facts as that day's batch; earlier departures go into the opening day's."""
-    batch_day = F.greatest(F.to_date("departure_datetime"), F.lit(opening_day))
-    batch_id = F.unix_date(batch_day).cast("bigint") * SECONDS_PER_DAY
-    ledger.append_batches(ledger_rows(operations, terms).withColumn(BATCH, batch_id))
+    """Store each unstored fact in the batch of its departure day.
+
+    Departures before the opening day go into its batch. A stored day never changes, so a fact that turns up late
+    goes into the first day that is still open.
+    """
+    stored = ledger.batches()
+    first_open_day = max(opening_day, day_of(stored[-1]) + timedelta(days=1)) if stored else opening_day
+    batch_day = F.greatest(F.to_date("departure_datetime"), F.lit(first_open_day))
+    unstored = operations.deliveries.join(ledger.read(), "delivery_id", "left_anti")
+    facts = ledger_rows(operations._replace(deliveries=unstored), terms, trip_sizes(operations.deliveries))
+    ledger.append_batches(facts.withColumn(BATCH, F.unix_date(batch_day).cast("bigint") * SECONDS_PER_DAY))
 
 
 def daily_states(ledger: StoredTable, first_day: date, last_day: date) -> DataFrame:

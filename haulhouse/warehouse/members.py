@@ -10,11 +10,13 @@ from haulhouse.sources.tables import StoredTable
 from haulhouse.warehouse.attributes import route_attributes
 from haulhouse.warehouse.keys import with_new_keys
 
+NEW_CUSTOMER_TYPE = "Individual"
+
 
 def staged_customers(facts: DataFrame, as_of: date) -> DataFrame:
     """One candidate per name and destination city, with the attributes that every new customer starts with."""
     initial = {
-        "customer_type": F.lit("Individual"),
+        "customer_type": F.lit(NEW_CUSTOMER_TYPE),
         "first_delivery_date": F.lit(as_of),
         "total_deliveries": F.lit(1),
         "customer_category": F.lit("Regular"),

@@ -1,8 +1,9 @@
 """The tables of the star and the folder that holds them."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from haulhouse.schemas import (
     Table,
 )
 from haulhouse.sources.tables import BATCH, StoredTable
-from haulhouse.warehouse.calendar import SECONDS_PER_DAY, day_number
+from haulhouse.warehouse.calendar import EPOCH, SECONDS_PER_DAY
 
 DIM_CUSTOMER = Table("dim_customer", **PRIOR_DIM_CUSTOMER.fields)
 DIM_VEHICLE = Table("dim_vehicle", **PRIOR_DIM_VEHICLE.fields)
@@ -105,7 +106,24 @@ BATCH_SUMMARY = Table(
 
 def batch_of(day: date) -> int:
     """The id of a day's batch: the seconds from 1970 to the day's start."""
-    return day_number(day) * SECONDS_PER_DAY
+    return (day - EPOCH).days * SECONDS_PER_DAY
+
+
+def day_of(batch_id: int) -> date:
+    """The day in which a batch id, read as seconds from 1970, falls."""
+    return EPOCH + timedelta(seconds=batch_id)
+
+
+class Star(NamedTuple):
+    """One full set of facts and the six dimensions that their keys point to."""
+
+    facts: DataFrame
+    dim_date: DataFrame
+    dim_time: DataFrame
+    dim_customer: DataFrame
+    dim_vehicle: DataFrame
+    dim_driver: DataFrame
+    dim_route: DataFrame
 
 
 class Warehouse:
@@ -138,6 +156,11 @@ class Warehouse:
         unused = {name: rows for name, rows in dimensions.items() if not self.tables[name].batches()}
         concurrently(self.spark, *(partial(self.tables[name].replace, rows) for name, rows in unused.items()))
 
+    def star(self, batch_id: int) -> Star:
+        """The facts of one batch with the dimensions as they are now."""
+        dimensions = {name: table.read() for name, table in self.tables.items() if name in Star._fields}
+        return Star(facts=self.facts.read_batch(batch_id), **dimensions)
+
     def inventory(self, batch_ids: Sequence[int]) -> DataFrame:
         """What is stored for each of the batches, beside the present sizes of the merged dimensions."""
         batches = constant_rows(self.spark, batch_id=batch_ids).select(F.col("batch_id").cast("bigint"))

@@ -1,0 +1,56 @@
+"""The star that the source tables stand for right now, as plans over them, with nothing stored.
+
+It serves the views between loads, or where there is no warehouse. Having no history, it needs no surrogate keys:
+each member's natural key stands in for one.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from haulhouse.functions.measures import STANDARD_TERMS, Terms
+from haulhouse.operators.joins import lookup
+from haulhouse.plans.deliveries import Operations, trip_details
+from haulhouse.warehouse import calendar
+from haulhouse.warehouse.attributes import route_attributes
+from haulhouse.warehouse.fact_rows import packages_as_stored
+from haulhouse.warehouse.history import driver_snapshot
+from haulhouse.warehouse.members import NEW_CUSTOMER_TYPE
+from haulhouse.warehouse.star import FACT_DELIVERIES, Star
+
+_NATURAL_KEYS = {
+    "customer_key": "customer_name",
+    "vehicle_key": "vehicle_id",
+    "driver_key": "driver_id",
+    "route_key": "route_id",
+}
+
+
+def _keyed(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.withColumns({key: F.col(_NATURAL_KEYS[key]) for key in keys})
+
+
+def _customers(deliveries: DataFrame, known_customers: DataFrame) -> DataFrame:
+    """One row per name, with the type of its known row with the greatest key, or else that of a new customer."""
+    known = known_customers.groupBy("customer_name").agg(
+        F.max(F.struct("customer_key", "customer_type")).alias("known")
+    )
+    customer_type = F.when(F.isnull("known"), NEW_CUSTOMER_TYPE).otherwise(F.col("known.customer_type"))
+    names = deliveries.select("customer_name").distinct()
+    return names.join(known, "customer_name", "left").select("customer_name", customer_type.alias("customer_type"))
+
+
+def virtual_star(
+    operations: Operations, known_customers: DataFrame, holidays: DataFrame, terms: Terms = STANDARD_TERMS
+) -> Star:
+    """The facts, without the measures that a trip's packages share, and six dimensions that cover all of them."""
+    deliveries = operations.deliveries
+    facts = _keyed(lookup(packages_as_stored(deliveries, terms), trip_details(operations), "trip_id"), *_NATURAL_KEYS)
+    return Star(
+        facts=facts.select([column for column in FACT_DELIVERIES.columns if column in facts.columns]),
+        dim_date=calendar.calendar_days(*calendar.scheduled_years(deliveries), holidays),
+        dim_time=calendar.seconds_of_the_day(deliveries.sparkSession),
+        dim_customer=_keyed(_customers(deliveries, known_customers), "customer_key"),
+        dim_vehicle=_keyed(operations.vehicles, "vehicle_key"),
+        dim_driver=_keyed(driver_snapshot(operations.drivers), "driver_key"),
+        dim_route=_keyed(route_attributes(operations.routes), "route_key"),
+    )

@@ -114,7 +114,7 @@ def test_a_batch_rewrites_only_the_facts_of_its_own_trips(spark, tmp_path, outpu
     add_file(source, "deliveries", [unweighed])
     found = jobs.stream_fact_load(spark, source, output)
     assert rows(found, "delivery_id", "cost_per_delivery") == [(1, 130_000), (2, 260_000)]
-    assert rows(spark.read.parquet(str(Path(output, "delivery_ledger", "appended"))), "delivery_id") == [(1,)]
+    assert rows(spark.read.parquet(str(Path(output, "streamed_ledger", "appended"))), "delivery_id") == [(1,)]
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, output):

@@ -12,17 +12,23 @@ from haulhouse.defaults import AS_OF
 from haulhouse.plans.deliveries import Operations
 from haulhouse.schemas import HOLIDAYS
 from haulhouse.sources.files import no_rows, read_table
-from haulhouse.staging.records import latest_versions
 from haulhouse.warehouse import calendar, jobs, ledger, views
+from haulhouse.warehouse.equivalent_sql import OPERATIONS_VIEW_SQL, SALES_VIEW_SQL
 from haulhouse.warehouse.load import RUN_LOG
 from haulhouse.warehouse.star import Warehouse, batch_of
-from tests.support import add_file, one_trip, rows, write_source
+from tests.support import add_file, assert_matches_sql, one_trip, rows, write_source
 
 
 def run_log(folder):
     return [json.loads(file.read_text()) for file in Path(folder, RUN_LOG).glob("*.json")]
 
 
+def load_and_publish(spark, source, output):
+    for job in (jobs.scd2_vehicles, jobs.scd2_drivers, jobs.run_etl):
+        job(spark, source, output)
+    views.publish_warehouse(Warehouse(spark, output))
+
+
 def test_a_failed_fact_write_counts_as_an_error_and_a_restart_completes_the_batch(spark, small, output, monkeypatch):
     first = jobs.run_etl(spark, small, output, batch_id=1).first()
     warehouse = Warehouse(spark, output)
@@ -63,8 +69,7 @@ def test_stored_measures_and_named_views_from_the_five_tables_alone(spark, tmp_p
     tables = one_trip([{"delivered_datetime": "2025-03-01 10:30:24"}], fuel_consumed_liters="0.01")
     for name, table in tables.items():
         add_file(tmp_path, name, table)
-    jobs.operations_view(spark, str(tmp_path), output)
-    views.publish_all(Warehouse(spark, output))
+    load_and_publish(spark, str(tmp_path), output)
     stored = spark.sql("SELECT delay_minutes, is_on_time, fuel_efficiency_km_per_liter FROM fact_deliveries")
     assert rows(stored) == [(30, False, None)]
     day = date(2025, 3, 1)
@@ -73,6 +78,12 @@ def test_stored_measures_and_named_views_from_the_five_tables_alone(spark, tmp_p
     assert rows(spark.table(views.OPERATIONS_VIEW)) == [(*labels, 30, 30, False, Decimal("0.01"))]
 
 
+def test_the_views_of_a_stored_warehouse_equal_those_of_its_source(spark, awkward, output):
+    load_and_publish(spark, awkward, output)
+    assert_matches_sql(spark.table(views.SALES_VIEW), SALES_VIEW_SQL, awkward)
+    assert_matches_sql(spark.table(views.OPERATIONS_VIEW), OPERATIONS_VIEW_SQL, awkward)
+
+
 @pytest.mark.parametrize(
     "job", [jobs.dim_customer_merge, jobs.dim_vehicle_merge, jobs.scd2_vehicles, jobs.scd2_drivers]
 )
@@ -115,6 +126,17 @@ def test_daily_states_equal_reading_the_table_as_of_each_day(spark, awkward, out
     assert jobs.read_ledger(spark, output).count() > states[-1][1]
 
 
+def test_a_late_fact_goes_into_the_first_open_day_and_no_fact_is_stored_twice(spark, tmp_path, output):
+    tables = one_trip([{}, {}])
+    late = tables["deliveries"].pop()
+    source = write_source(tmp_path, **tables)
+    jobs.facts_as_of_batch(spark, source, output, as_of=date(2025, 3, 2), days=1)
+    add_file(source, "deliveries", [late])
+    states = jobs.facts_as_of_batch(spark, source, output, as_of=date(2025, 3, 3), days=3)
+    assert rows(states, "string(as_of_date)", "fact_rows") == [("2025-02-28", 0), ("2025-03-01", 1), ("2025-03-02", 2)]
+    assert rows(jobs.facts_as_of_batch(spark, source, output, days=1), "fact_rows") == [(2,)]
+
+
 def test_restating_moves_shares_and_writes_nothing_the_second_time(spark, tmp_path, output):
     tables = one_trip([{}, {}, {}, {"trip_id": 3}])
     tables["trips"] += [tables["trips"][0] | {"trip_id": number} for number in (2, 3)]
@@ -125,8 +147,22 @@ def test_restating_moves_shares_and_writes_nothing_the_second_time(spark, tmp_pa
     assert found == [(1, 2, Decimal(260_000)), (3, 1, Decimal(130_000)), (4, 3, Decimal(260_000))]
     table = ledger.corrected_ledger(spark, output)
     assert (3,) not in rows(table.read_batch(1), "trip_id")
-    versions = latest_versions(read_table(spark, source, "staging_daily_load"))
-    assert ledger.restate(table, Operations.read(spark, source), versions) == 0
+    assert ledger.restate(table, Operations.read(spark, source), read_table(spark, source, "staging_daily_load")) == 0
+
+
+def test_a_package_that_moves_again_leaves_the_trip_that_the_last_run_put_it_on(spark, tmp_path, output):
+    tables = one_trip([{}, {"trip_id": 2}])
+    tables["trips"] += [tables["trips"][0] | {"trip_id": number} for number in (2, 3)]
+    source = write_source(tmp_path, **tables)
+
+    def shares_after_move(trip_id):
+        move = {"delivery_id": 1, "trip_id": trip_id, "package_weight_kg": 5}
+        record = json.dumps(move | {"updated_at": f"2025-03-0{trip_id} 00:00:00"})
+        add_file(source, "staging_daily_load", [{"raw_data": record}])
+        return rows(jobs.restate_changed_facts(spark, source, output), "delivery_id", "trip_id", "deliveries_in_trip")
+
+    assert shares_after_move(2) == [(1, 2, 2), (2, 2, 2)]
+    assert shares_after_move(3) == [(1, 3, 1), (2, 2, 1)]
 
 
 def test_the_time_dimension(spark):
