@@ -1,7 +1,7 @@
 """Audits of the stored star: the facts' keys, and the dimensions' histories."""
 
 from collections.abc import Sequence
-from datetime import date
+from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -98,8 +98,8 @@ def history_faults(history: DataFrame, member_id: str) -> DataFrame:
     spans = history.select(
         F.col(member_id).alias("member_id"),
         "is_current",
-        F.coalesce("valid_from", F.lit(str(date.min)).cast("date")).alias("starts_at"),
-        F.coalesce("valid_to", F.lit(str(date.max)).cast("date")).alias("ends_at"),
+        F.coalesce(F.unix_date("valid_from"), F.lit(-inf)).alias("starts_at"),
+        F.coalesce(F.unix_date("valid_to"), F.lit(inf)).alias("ends_at"),
         F.lit(1).alias("parts"),
     )
     is_empty = F.col("ends_at") <= F.col("starts_at")

@@ -34,7 +34,8 @@ def output_folder(spark: SparkSession, output: str | None = None) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Naming the columns anew lets the result be joined to its own input, whose columns Spark would take for the same.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def write_observed(rows: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
