@@ -1,7 +1,11 @@
-"""What a job assumes when its caller does not say. Results never depend on the wall clock."""
+"""What a job assumes when its caller does not say."""
 
 from datetime import date
 
+# The day as of which a job loads or reports. It is not taken from the clock, so that a run can be repeated later.
 AS_OF = date(2026, 1, 1)
+
+# The city at the center of the route network.
 HUB = "Brevoloquí"
+
 SEED = 42

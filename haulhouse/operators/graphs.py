@@ -52,7 +52,7 @@ def _local_roots(edges: DataFrame, tasks: int, salt: int) -> DataFrame:
     merges with its lowest neighbor, and a constant share of the nodes stops being a root.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
@@ -83,7 +83,7 @@ def _local_roots(edges: DataFrame, tasks: int, salt: int) -> DataFrame:
     )
     node_type = edges.schema["a"].dataType.simpleString()
     spread = directed.repartitionByRange(tasks, "high_rank", "low_rank")
-    return spread.mapInArrow(contract, f"node {node_type}, root {node_type}")
+    return spread.mapInArrow(find_roots, f"node {node_type}, root {node_type}")
 
 
 def _task_count(edges: int, edges_per_task: int, cores: int) -> int:

@@ -1,5 +1,6 @@
 """Intermediate results that outlive any executor, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
+import logging
 import re
 import tempfile
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from haulhouse.sources.filesystem import FileSystem
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -28,7 +31,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output: str | None = None) -> str:
     """The folder that the caller chose for a job's tables, or else a new one in the shared folder."""
-    return output or f"{shared_folder(spark)}/haulhouse-{uuid4().hex}"
+    if output:
+        return output
+    folder = f"{shared_folder(spark)}/haulhouse-{uuid4().hex}"
+    logger.info("no output folder was given; writing to %s", folder)
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Standing alerts from the stream of landed records: 'late' for a late delivery, 'overdue' for one that is pending.
 
 The clock is the newest ``updated_at`` seen. Pending packages that are not overdue yet wait on a watch list, which is
-judged again in every batch, so a package raises its alert without sending another record. How far an overdue package
+assessed again in every batch, so a package raises its alert without sending another record. How far an overdue package
 is behind is computed when the alerts are read, so they need no rewriting as time passes.
 """
 
@@ -45,18 +45,18 @@ class AlertBoard:
         self.clock = StoredTable(spark, folder, CLOCK)
 
     def update(self, versions: DataFrame, batch_id: int) -> None:
-        """Judge the packages with a new latest version and those on watch. The clock is written last."""
+        """Assess the packages with a new latest version and those on watch. The clock is written last."""
         with scratch_space(self.spark) as scratch:
             changed = scratch.write(versions).rows
             (now,) = self.clock.read().union(changed.select("updated_at")).agg(F.max("clock")).first()
             unchanged = self.watch_list.read(batch_id - 1).join(changed, "delivery_id", "left_anti")
-            judged = union_all([unchanged, flagged(changed, "has_changed", "*")]).withColumn(
+            assessed = union_all([unchanged, flagged(changed, "has_changed", "*")]).withColumn(
                 "alert", _alert(local_time(now), self.terms)
             )
 
             is_quiet = F.isnull("alert")
-            raised_or_withdrawn = judged.where(~is_quiet | F.col("has_changed")).withColumn("is_deleted", is_quiet)
-            watched = judged.where(is_quiet & (F.col("delivery_status") == "pending")).dropna(
+            raised_or_withdrawn = assessed.where(~is_quiet | F.col("has_changed")).withColumn("is_deleted", is_quiet)
+            watched = assessed.where(is_quiet & (F.col("delivery_status") == "pending")).dropna(
                 subset="scheduled_datetime"
             )
             concurrently(

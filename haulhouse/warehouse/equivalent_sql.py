@@ -41,7 +41,7 @@ SELECT DISTINCT vehicle_id, license_plate, vehicle_type, capacity_kg, fuel_type,
 FROM facts
 """
 
-# Every column but delivery_key and etl_timestamp, which differ from run to run.
+# Every column but delivery_key, which depends on how the work is split.
 STORED_FACTS_SQL = f"""
 WITH {_MERGED_DIMENSIONS}
 SELECT date_key, scheduled_time_key, {key_of("delivered_datetime", "%H%M00")} AS delivered_time_key,
@@ -58,7 +58,7 @@ SELECT date_key, scheduled_time_key, {key_of("delivered_datetime", "%H%M00")} AS
        try_cast(fuel_efficiency_km_per_liter AS DECIMAL(5,2)) AS fuel_efficiency_km_per_liter,
        try_cast(cost_per_delivery AS DECIMAL(10,2)) AS cost_per_delivery, revenue_per_delivery, is_on_time,
        NULL::BOOLEAN AS is_damaged, recipient_signature AS has_signature, delivery_status,
-       1767225600::BIGINT AS etl_batch_id
+       1767225600::BIGINT AS etl_batch_id, TIMESTAMP '2026-01-01' AS etl_timestamp
 FROM facts f
 """
 

@@ -28,6 +28,7 @@ STEPS = [timedelta(minutes=minutes) for minutes in (0, 0, 30, 60, 90, 480, 540,
 DURATIONS = [timedelta(seconds=seconds) for seconds in (-60, 0, 10, 18, 1800, 3600, 3600, 3600, 28_800, 40 * 86_400)]
 DELAYS = [timedelta(seconds=seconds) for seconds in (-7200, -90, 0, 0.3, 30, 1800, 1800.2, 1801, 1824, 86_400, 250_000)]
 
+# Landed texts and values that are corrupted on purpose, made up for the tests.
 DAMAGED_TEXTS = [
     *[None, "", "null", "[]", "12", "not json", '{"delivery_id": 1, "updated_at": "2025-'],
     '{"delivery_id": 1, "updated_at": "2025-01-01 00:00:00"} trailing',

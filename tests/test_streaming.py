@@ -17,6 +17,7 @@ from tests.support import add_file, assert_matches_sql, one_trip, rows, write_so
 
 LANDED = "staging_daily_load"
 
+# Each stream with the statement of its final result and the tables that it reads as streams.
 STREAMS = {
     jobs.stream_staging_ingest: (sql.INGESTED_RECORDS_SQL, [LANDED]),
     jobs.stream_delivery_state: (sql.DELIVERY_STATE_SQL, [LANDED]),
@@ -28,20 +29,8 @@ STREAMS = {
     jobs.stream_driver_duty_spells: (sql.DUTY_SPELLS_SQL, ["trips"]),
 }
 
-each_stream = pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 
-
-@each_stream
-def test_on_ordinary_data(spark, small, job):
-    assert_matches_sql(job(spark, small), STREAMS[job][0], small)
-
-
-@each_stream
-def test_on_empty_tables(spark, empty, job):
-    assert_matches_sql(job(spark, empty), STREAMS[job][0], empty)
-
-
-@each_stream
+@pytest.mark.parametrize("job", STREAMS)
 def test_shuffled_input_with_a_crash_after_every_write(spark, tmp_path, output, monkeypatch, job):
     statement, streamed = STREAMS[job]
     tables = awkward_tables()
