@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.defaults import AS_OF, SEED
+from haulhouse.functions.measures import STANDARD_TERMS, Terms
 from haulhouse.models import demand, duration, fuel, lateness, segments
 from haulhouse.models.evaluation import errors, keep_evaluated, ranking_quality
 from haulhouse.models.features import described_trips
@@ -46,12 +47,16 @@ def predict_fuel_use(
 
 
 def predict_late_delivery(
-    spark: SparkSession, source: str, output: str | None = None, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+    terms: Terms = STANDARD_TERMS,
 ) -> DataFrame:
     """Score each package's risk of being late at the moment its trip leaves, so that customers can be warned."""
     folder = output_folder(spark, output)
     deliveries = read_table(spark, source, "deliveries")
-    predictions = lateness.backtest(deliveries, _described_trips(spark, source), cutoff, f"{folder}/model")
+    predictions = lateness.backtest(deliveries, _described_trips(spark, source), cutoff, f"{folder}/model", terms)
     evaluate = partial(ranking_quality, outcome="is_late", probability="late_probability")
     return keep_evaluated(predictions, folder, evaluate)
 
@@ -68,6 +73,9 @@ def forecast_city_demand(
     return keep_evaluated(predictions, output_folder(spark, output), evaluate)
 
 
-def segment_customers(spark: SparkSession, source: str, as_of: date = AS_OF, seed: int = SEED) -> DataFrame:
+def segment_customers(
+    spark: SparkSession, source: str, as_of: date = AS_OF, seed: int = SEED, terms: Terms = STANDARD_TERMS
+) -> DataFrame:
     """Learn the three customer categories from recency, frequency and revenue, in place of a constant."""
-    return segments.with_segments(segments.customer_activity(facts(Operations.read(spark, source)), as_of), seed)
+    activity = segments.customer_activity(facts(Operations.read(spark, source), terms), as_of)
+    return segments.with_segments(activity, seed)

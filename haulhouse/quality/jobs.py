@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.defaults import AS_OF
+from haulhouse.functions.measures import STANDARD_TERMS, Terms
 from haulhouse.operators.frames import union_all
 from haulhouse.plans.deliveries import Operations
 from haulhouse.quality import checks, constraints, plausibility, profile, reconciliation, star_audit, volume
@@ -44,12 +45,14 @@ def dq_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     return constraints.foreign_key_audit(read_operational_tables(spark, source))
 
 
-def dq_star_keys(spark: SparkSession, source: str, output: str | None = None, run_date: date = AS_OF) -> DataFrame:
+def dq_star_keys(
+    spark: SparkSession, source: str, output: str | None = None, run_date: date = AS_OF, terms: Terms = STANDARD_TERMS
+) -> DataFrame:
     """Audit the seven dimension keys of the stored facts, to expose those that silently got a stand-in.
 
     The run date's batch is loaded first if the warehouse in ``output`` lacks it. Returns one row per key.
     """
-    load = batch_load(open_warehouse(spark, source, output), source, run_date)
+    load = batch_load(open_warehouse(spark, source, output), source, run_date, terms=terms)
     load.store_facts()
     return star_audit.key_audit(load.warehouse, load.operations, load.batch_id)
 
@@ -122,9 +125,9 @@ def summary_json(spark: SparkSession, source: str, output: str | None = None, as
     return summary
 
 
-def load_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+def load_reconciliation(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
     """Account for every delivery per scheduled month: loaded into the warehouse, or dropped for a named reason."""
-    return reconciliation.load_outcomes(Operations.read(spark, source))
+    return reconciliation.load_outcomes(Operations.read(spark, source), terms)
 
 
 def trip_weight_reconciliation(spark: SparkSession, source: str) -> DataFrame:

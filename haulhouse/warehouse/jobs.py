@@ -185,11 +185,13 @@ def dim_route(spark: SparkSession, source: str, output: str | None = None) -> Da
     return table.read()
 
 
-def dim_driver(spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def dim_driver(
+    spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF, terms: Terms = STANDARD_TERMS
+) -> DataFrame:
     """Store every driver's present attributes, months of experience, and a grade by the share of facts on time."""
     operations = Operations.read(spark, source)
     table = StoredTable(spark, output_folder(spark, output), attributes.DRIVER_ATTRIBUTES)
-    table.replace(attributes.driver_attributes(operations.drivers, trip_totals(operations), as_of))
+    table.replace(attributes.driver_attributes(operations.drivers, trip_totals(operations, terms), as_of))
     return table.read()
 
 
@@ -198,40 +200,48 @@ def dim_vehicle_attributes(spark: SparkSession, source: str, as_of: date = AS_OF
     return attributes.vehicle_attributes(*read_tables(spark, source, "vehicles", "maintenance"), as_of)
 
 
-def dim_customer_profile(spark: SparkSession, source: str) -> DataFrame:
+def dim_customer_profile(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
     """Every customer's real main city, first date, total and category, where the merge only stores constants."""
-    return attributes.customer_profiles(facts(Operations.read(spark, source)))
+    return attributes.customer_profiles(facts(Operations.read(spark, source), terms))
 
 
-def distinct_customers(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def distinct_customers(
+    spark: SparkSession, source: str, as_of: date = AS_OF, terms: Terms = STANDARD_TERMS
+) -> DataFrame:
     """The customers that a load would offer to their dimension: one per name and destination city of the facts."""
-    return members.staged_customers(facts(Operations.read(spark, source)), as_of)
+    return members.staged_customers(facts(Operations.read(spark, source), terms), as_of)
 
 
-def distinct_vehicles(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+def distinct_vehicles(
+    spark: SparkSession, source: str, as_of: date = AS_OF, terms: Terms = STANDARD_TERMS
+) -> DataFrame:
     """The vehicles that a load would offer to their dimension: those that carried a fact."""
-    return members.staged_vehicles(trip_totals(Operations.read(spark, source)), as_of)
+    return members.staged_vehicles(trip_totals(Operations.read(spark, source), terms), as_of)
 
 
-def dim_customer_merge(spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def dim_customer_merge(
+    spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF, terms: Terms = STANDARD_TERMS
+) -> DataFrame:
     """Insert the facts' customers whose name is new into their dimension, never updating stored rows.
 
     Returns the whole dimension; ``prior_key`` is null for the inserted rows.
     """
     table = open_warehouse(spark, source, output, ["dim_customer"]).dim_customer
     before = table.read()
-    members.merge_customers(table, facts(Operations.read(spark, source)), as_of)
+    members.merge_customers(table, facts(Operations.read(spark, source), terms), as_of)
     return keys.with_prior_keys(before, table.read(), table.schema.key)
 
 
-def dim_vehicle_merge(spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def dim_vehicle_merge(
+    spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF, terms: Terms = STANDARD_TERMS
+) -> DataFrame:
     """Insert the facts' vehicles whose plate is new into their dimension, never updating stored rows.
 
     Returns the whole dimension; ``prior_key`` is null for the inserted rows.
     """
     table = open_warehouse(spark, source, output, ["dim_vehicle"]).dim_vehicle
     before = table.read()
-    members.merge_vehicles(table, trip_totals(Operations.read(spark, source)), as_of)
+    members.merge_vehicles(table, trip_totals(Operations.read(spark, source), terms), as_of)
     return keys.with_prior_keys(before, table.read(), table.schema.key)
 
 
@@ -261,7 +271,9 @@ def assign_surrogate_keys(spark: SparkSession, source: str) -> DataFrame:
     return keys.new_customer_keys(*read_tables(spark, source, "deliveries", "prior_dim_customer"))
 
 
-def resolve_surrogate_keys(spark: SparkSession, source: str, missing_key: int = keys.STAND_IN_KEY) -> DataFrame:
+def resolve_surrogate_keys(
+    spark: SparkSession, source: str, missing_key: int = keys.STAND_IN_KEY, terms: Terms = STANDARD_TERMS
+) -> DataFrame:
     """Each fact's customer, vehicle and driver keys in the prior dimensions, and which of the lookups miss.
 
     A miss gets ``missing_key`` and never drops the fact.
@@ -269,7 +281,7 @@ def resolve_surrogate_keys(spark: SparkSession, source: str, missing_key: int =
     operations = Operations.read(spark, source)
     customers, vehicles, drivers = read_tables(spark, source, *(f"prior_{name}" for name in INHERITED_DIMENSIONS))
     keyed_trips = keys.resolve_crew_keys(operations.trips, vehicles, drivers, missing_key)
-    keyed = keys.resolve_customer_keys(facts(operations._replace(trips=keyed_trips)), customers, missing_key)
+    keyed = keys.resolve_customer_keys(facts(operations._replace(trips=keyed_trips), terms), customers, missing_key)
     return keyed.select(
         "delivery_id", "customer_key", "customer_found", "vehicle_key", "vehicle_found", "driver_key", "driver_found"
     )
@@ -290,15 +302,20 @@ def load_date_range(
     batch_id: int,
     first_day: date | None = None,
     last_day: date | None = None,
+    terms: Terms = STANDARD_TERMS,
 ) -> DataFrame:
     """The recurring load: add the facts scheduled in a range of days that the ledger lacks, and return them."""
     table = ledger.appended_ledger(spark, output)
-    ledger.load_date_range(table, Operations.read(spark, source), batch_id, first_day, last_day)
+    ledger.load_date_range(table, Operations.read(spark, source), batch_id, first_day, last_day, terms)
     return table.read_batch(batch_id)
 
 
 def incremental_load(
-    spark: SparkSession, source: str, output: str | None = None, loads: Sequence[RangeLoad] = BACKFILL
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    loads: Sequence[RangeLoad] = BACKFILL,
+    terms: Terms = STANDARD_TERMS,
 ) -> DataFrame:
     """Fill the ledger by a series of date-range loads, each adding only the facts that are not stored yet.
 
@@ -308,12 +325,17 @@ def incremental_load(
     table = ledger.appended_ledger(spark, output_folder(spark, output))
     operations = Operations.read(spark, source)
     for load in loads:
-        ledger.load_date_range(table, operations, *load)
+        ledger.load_date_range(table, operations, *load, terms)
     return table.read().select("delivery_id", "trip_id", BATCH, "date_key", *ledger.COST_AND_REVENUE)
 
 
 def facts_as_of_batch(
-    spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF, days: int = 30
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    days: int = 30,
+    terms: Terms = STANDARD_TERMS,
 ) -> DataFrame:
     """Store the facts in one batch per departure day, and describe the ledger as it stood on each of the last days.
 
@@ -321,7 +343,7 @@ def facts_as_of_batch(
     """
     first_day, last_day = as_of - timedelta(days=days), as_of - timedelta(days=1)
     table = ledger.appended_ledger(spark, output_folder(spark, output))
-    ledger.load_by_departure_day(table, Operations.read(spark, source), first_day)
+    ledger.load_by_departure_day(table, Operations.read(spark, source), first_day, terms)
     return ledger.daily_states(table, first_day, last_day)
 
 
@@ -330,7 +352,9 @@ def read_ledger(spark: SparkSession, output: str, batch_id: int | None = None) -
     return ledger.appended_ledger(spark, output).read(as_of=batch_id)
 
 
-def restate_changed_facts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def restate_changed_facts(
+    spark: SparkSession, source: str, output: str | None = None, terms: Terms = STANDARD_TERMS
+) -> DataFrame:
     """Bring the stored facts up to date after staged records have added, delivered or corrected packages.
 
     The first run stores the facts of the source as it is. Facts then appear, change or vanish, and the cost shares
@@ -339,8 +363,8 @@ def restate_changed_facts(spark: SparkSession, source: str, output: str | None =
     table = ledger.corrected_ledger(spark, output_folder(spark, output))
     operations = Operations.read(spark, source)
     if not table.batches():
-        table.replace(ledger.ledger_rows(operations))
-    ledger.restate(table, operations, read_table(spark, source, LANDED_RECORDS.name))
+        table.replace(ledger.ledger_rows(operations, terms))
+    ledger.restate(table, operations, read_table(spark, source, LANDED_RECORDS.name), terms)
     return table.read().select(
         "delivery_id", "trip_id", "delivery_status", "delay_minutes", "is_on_time", *ledger.COST_AND_REVENUE
     )

@@ -14,6 +14,8 @@ from haulhouse.functions.text import folded_name, numbered_code
 from haulhouse.functions.times import completed_months, hour_start, local_time, minutes_between, time_text
 from haulhouse.plans.jobs import transform_deliveries
 from haulhouse.reports.jobs import occupancy_distribution
+from haulhouse.streaming.jobs import stream_fact_load
+from haulhouse.warehouse.jobs import incremental_load, load_facts, restate_changed_facts
 from tests.support import one_trip, rows, write_source
 
 TRIP_MEASURES = ("deliveries_per_hour", "fuel_efficiency_km_per_liter", "cost_per_delivery")
@@ -64,11 +66,16 @@ def test_date_and_time_keys(spark, tmp_path):
     assert rows(transform_deliveries(spark, source), "date_key", "scheduled_time_key") == [(0, 0), (20240229, 143000)]
 
 
-def test_other_terms_change_prices_and_limits(spark, tmp_path):
+@pytest.mark.parametrize(
+    "job", [transform_deliveries, load_facts, incremental_load, restate_changed_facts, stream_fact_load]
+)
+def test_other_terms_change_prices_and_limits_in_every_kind_of_load(spark, tmp_path, job):
     packages = [{"delivered_datetime": "2025-03-01 10:06"}, {"package_weight_kg": 50}]
     terms = Terms(base_fee=100, fee_per_kg=Decimal("2.5"), fuel_price=1_000, tolerance_minutes=5, weight_limit_kg=50)
-    found = transform_deliveries(spark, write_source(tmp_path, **one_trip(packages)), terms)
-    assert rows(found, "revenue_per_delivery", "cost_per_delivery", "is_on_time") == [(125, 50_000, False)]
+    found = job(spark, write_source(tmp_path, **one_trip(packages)), terms=terms)
+    assert rows(found, "revenue_per_delivery", "cost_per_delivery") == [(125, 50_000)]
+    if job is not incremental_load:
+        assert rows(found, "is_on_time") == [(False,)]
 
 
 def test_occupancy_bands_at_their_limits(spark, tmp_path):

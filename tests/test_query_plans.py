@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from haulhouse.plans import jobs as plans
+from haulhouse.plans.deliveries import Operations, extract, transform
 from haulhouse.quality import jobs as quality
 from haulhouse.reports import jobs as reports
 from haulhouse.warehouse import jobs as warehouse
@@ -57,3 +59,21 @@ def test_all_checks_share_one_scan_of_the_deliveries(cluster_like, small, job):
 )
 def test_nothing_that_grows_is_broadcast_paired_or_put_in_one_task(cluster_like, small, job):
     assert not re.findall("Broadcast|CartesianProduct|SinglePartition", physical_plan(job(cluster_like, small)))
+
+
+@pytest.mark.parametrize("plan", [extract, transform])
+def test_a_trip_with_a_third_of_all_packages_is_shared_by_many_tasks(spark, small, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "30")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    operations = Operations.read(session, small)
+    busy_trip = extract(operations).first().trip_id
+    copies = operations.deliveries.withColumn("copy", F.explode(F.lit(list(range(30))))).repartition(10)
+    crowded = copies.withColumn("trip_id", F.when(F.col("copy") < 10, busy_trip).otherwise(F.col("trip_id")))
+
+    found = plan(operations._replace(deliveries=crowded)).withColumn("task", F.spark_partition_id()).toPandas()
+    assert (found.trip_id == busy_trip).mean() > 0.3
+    assert found.task.value_counts(normalize=True).max() < 0.1

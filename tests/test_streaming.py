@@ -106,6 +106,14 @@ def test_a_batch_rewrites_only_the_facts_of_its_own_trips(spark, tmp_path, outpu
     assert rows(spark.read.parquet(str(Path(output, "streamed_ledger", "appended"))), "delivery_id") == [(1,)]
 
 
+def test_one_run_takes_a_backlog_in_several_batches(spark, tmp_path, output):
+    for time, status in (("09:00", "pending"), ("11:00", "delivered"), ("10:00", "failed")):
+        add_file(tmp_path, LANDED, [version(1, time, delivery_status=status)])
+    state = jobs.stream_delivery_state(spark, str(tmp_path), output, files_per_batch=1)
+    assert rows(state, "delivery_status", "hour(first_updated_at)", "records") == [("delivered", 9, 3)]
+    assert StoredTable(spark, output, records.DELIVERY_STATE).batches() == [0, 1, 2]
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, output):
     source = write_source(tmp_path, staging_daily_load=[version(1, "08:00"), {"raw_data": "not json"}])
     live = records.ingest(stream_table(spark, source, LANDED), output, every="100 milliseconds")
