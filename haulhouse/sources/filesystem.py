@@ -1,7 +1,7 @@
 """The few file operations that DataFrames lack, on whichever Hadoop file system a path names."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
@@ -44,10 +44,11 @@ class FileSystem:
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def write_text(self, path: str, text: str) -> None:
-        """Make ``text`` the content of a small file."""
+    def write(self, path: str, chunks: Iterable[bytes]) -> None:
+        """Make the chunks, one after another, the content of a file."""
         with closing(self._files.create(self._path(path))) as stream:
-            stream.write(text.encode())
+            for chunk in chunks:
+                stream.write(chunk)
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
@@ -62,4 +63,4 @@ class FileSystem:
 
 def write_json(spark: SparkSession, path: str, document: Mapping[str, object]) -> None:
     """Write a report as one JSON object on one line, in the place of an earlier one."""
-    FileSystem(spark, path).write_text(path, json.dumps(document) + "\n")
+    FileSystem(spark, path).write(path, [json.dumps(document).encode(), b"\n"])

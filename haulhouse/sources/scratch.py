@@ -14,6 +14,9 @@ from haulhouse.sources.filesystem import FileSystem
 
 logger = logging.getLogger(__name__)
 
+_CODEC = "zstd"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -51,10 +54,11 @@ def write_observed(rows: DataFrame, path: str, **metrics: Column) -> dict[str, A
     Spark skips a plan that it finds to be empty, in which case every metric is None.
     """
     if not metrics:
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=_CODEC)
         return {}
     observation = Observation()
-    rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())).write.parquet(path)
+    observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+    observed.write.parquet(path, compression=_CODEC)
     return dict.fromkeys(metrics) | observation.get
 
 
@@ -84,3 +88,18 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
     parent = shared_folder(spark)
     with FileSystem(spark, parent).temporary_folder(parent) as folder:
         yield Scratch(spark, folder)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each action in the block as soon as that action ends.
+
+    Spark otherwise keeps them until a garbage collection. A job whose steps each end in a table then needs the disk
+    of its largest step instead of that of all steps.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
