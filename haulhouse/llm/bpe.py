@@ -103,7 +103,7 @@ def _encode_packets(packets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in small_batches(batches, "words"):
             sizes, ids = [], []
             for packet in batch["words"].to_pylist():
-                encoded = list(map(ids_of, unpack_texts(packet).to_arrow().to_numpy(False)))
+                encoded = list(map(ids_of, unpack_texts(packet).to_arrow().to_numpy(zero_copy_only=False)))
                 sizes.append(pack_integers(np.fromiter(map(len, encoded), np.int64) // 4))
                 ids.append(pack_integers(np.frombuffer(b"".join(encoded), np.int32)))
             yield pa.record_batch({"block": batch["block"], "route": batch["route"], "sizes": sizes, "ids": ids})

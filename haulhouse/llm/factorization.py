@@ -10,6 +10,10 @@ import numpy as np
 
 from haulhouse.llm.ragged import offsets_of, piece_numbers, ranges
 
+# Every feature counts as if it had also been seen in this many average examples.
+_SMOOTHING = 30
+_INITIAL_SPREAD = 0.02
+
 
 class Examples(NamedTuple):
     """The feature numbers of all examples end to end, and how many each example has."""
@@ -22,12 +26,12 @@ class Training(NamedTuple):
     """How a machine is fitted. The penalties are in units of one example's loss."""
 
     rank: int = 8
-    steps: int = 600
+    steps: int = 300
     batch_size: int = 256
     weight_rate: float = 1.0
     factor_rate: float = 0.1
-    weight_penalty: float = 0.5
-    factor_penalty: float = 2.0
+    weight_penalty: float = 1.0
+    factor_penalty: float = 4.0
     seed: int = 0
 
 
@@ -36,6 +40,10 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
+def _logit(rate: np.ndarray | float) -> np.ndarray:
+    return np.log(rate / (1 - rate))
+
+
 class Machine(NamedTuple):
     """A bias, a weight per feature, and factors with one row per dimension and one column per feature."""
 
@@ -57,9 +65,9 @@ class Machine(NamedTuple):
 class _ShrinkingAdagrad:
     """Steps for one block of parameters, a column per feature. A column that does not earn its penalty becomes zero."""
 
-    def __init__(self, values: np.ndarray, rate: float, penalty: float, damping: float) -> None:
+    def __init__(self, values: np.ndarray, rate: float, penalty: float) -> None:
         self.values, self._rate, self._penalty = values, rate, penalty
-        self._squares = np.full(values.shape[1], damping**2)
+        self._squares = np.ones(values.shape[1])
 
     def step(self, gradient: np.ndarray) -> None:
         self._squares += np.square(gradient).sum(axis=0)
@@ -69,34 +77,42 @@ class _ShrinkingAdagrad:
         self.values = moved * (np.maximum(norms - rates * self._penalty, 0) / np.maximum(norms, 1e-12))
 
 
+def _evidence(examples: Examples, labels: np.ndarray, feature_count: int, base_rate: float) -> np.ndarray:
+    """The square of how far each feature alone moves the log-odds, smoothed toward zero where it is rare."""
+    positives = np.bincount(examples.features, np.repeat(labels, examples.sizes), feature_count)
+    rates = (positives + _SMOOTHING * base_rate) / (np.bincount(examples.features, None, feature_count) + _SMOOTHING)
+    return np.square(_logit(rates) - _logit(base_rate))
+
+
 def fit_machine(examples: Examples, labels: np.ndarray, feature_count: int, training: Training) -> Machine:
-    """Minimize the logistic loss in random batches, with a lasso on the weights and a group lasso on the factors.
+    """Minimize the logistic loss in random batches: first with weights alone, then with factors for what those miss.
 
-    The penalties leave most features at exactly zero, so the many words of a long text add no noise to its score.
+    A weight pays a penalty that is the lower the more its feature tells alone (adaptive lasso: Zou, 2006), and each
+    feature's factors pay for their length. Most end at exactly zero, so a long text adds no noise to its score.
     """
     count, random = len(labels), np.random.default_rng(training.seed)
     batch_size, starts = min(training.batch_size, count), offsets_of(examples.sizes)
-    prior = np.log((labels.sum() + 0.5) / (count - labels.sum() + 1))
-    share = batch_size / max(count, 1)
-    bias = _ShrinkingAdagrad(np.full((1, 1), prior), training.weight_rate, 0, 1)
-    weights = _ShrinkingAdagrad(np.zeros((1, feature_count)), training.weight_rate, training.weight_penalty * share, 1)
-    factors = _ShrinkingAdagrad(
-        random.normal(0, 0.05, (training.rank, feature_count)), training.factor_rate, training.factor_penalty * share, 1
-    )
+    base_rate, share = (labels.sum() + 0.5) / (count + 1.5), batch_size / max(count, 1)
+    scales = _evidence(examples, labels, feature_count, base_rate)
+    bias = _ShrinkingAdagrad(np.full((1, 1), _logit(base_rate)), training.weight_rate, 0)
+    weights = _ShrinkingAdagrad(np.zeros((1, feature_count)), training.weight_rate, training.weight_penalty * share)
 
     def machine() -> Machine:
-        return Machine(bias.values.item(), weights.values[0], factors.values)
-
-    for _ in range(training.steps if count else 0):
-        chosen = random.choice(count, batch_size, replace=False)
-        sizes = examples.sizes[chosen]
-        features = examples.features[ranges(starts[chosen], sizes)]
-        log_odds, sums = machine().evaluate(Examples(features, sizes))
-        errors = sigmoid(log_odds) - labels[chosen]
-
-        by_example = np.vstack([errors, errors * sums])
-        by_feature = np.array([np.bincount(features, np.repeat(row, sizes), feature_count) for row in by_example])
-        bias.step(errors.sum().reshape(1, 1))
-        weights.step(by_feature[:1])
-        factors.step(by_feature[1:] - by_feature[0] * factors.values)
+        return Machine(bias.values.item(), weights.values[0] * scales, factors.values)
+
+    for rank in (0, training.rank):
+        initial = random.normal(0, _INITIAL_SPREAD, (rank, feature_count))
+        factors = _ShrinkingAdagrad(initial, training.factor_rate, training.factor_penalty * share)
+        for _ in range(training.steps):
+            chosen = random.choice(count, batch_size, replace=False)
+            sizes = examples.sizes[chosen]
+            features = examples.features[ranges(starts[chosen], sizes)]
+            log_odds, sums = machine().evaluate(Examples(features, sizes))
+            errors = sigmoid(log_odds) - labels[chosen]
+
+            by_example = np.vstack([errors, errors * sums])
+            by_feature = np.array([np.bincount(features, np.repeat(row, sizes), feature_count) for row in by_example])
+            bias.step(errors.sum().reshape(1, 1))
+            weights.step(by_feature[:1] * scales)
+            factors.step(by_feature[1:] - by_feature[0] * factors.values)
     return machine()

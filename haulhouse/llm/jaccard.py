@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from haulhouse.llm.columns import digest, shuffle_partitions, spare_name, text_bytes, text_udf, with_fields
 from haulhouse.llm.overlaps import overlap_counts
 from haulhouse.llm.ragged import changes, distinct_per_piece, list_lengths, lists_of, offsets_of, ranges
-from haulhouse.llm.texts import WHITE_SPACE, Texts, range_hashes, small_batches
+from haulhouse.llm.texts import WHITE_SPACE, Texts, range_hashes, small_batches, word_hashes
 from haulhouse.operators.graphs import connected_components
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.ordering import running_totals
@@ -46,7 +46,8 @@ class Similarity(NamedTuple):
         sizes = np.diff(words.offsets)
         counts = np.maximum(sizes - self.words + 1, sizes > 0)
         starts = ranges(words.offsets[:-1], counts)
-        hashes = range_hashes(words.hashes(), starts, starts + np.repeat(np.minimum(sizes, self.words), counts))
+        ends = starts + np.repeat(np.minimum(sizes, self.words), counts)
+        hashes = range_hashes(word_hashes(words.values), starts, ends)
         return lists_of(*distinct_per_piece(hashes, offsets_of(counts)))
 
     def sizes(self, column: pa.Array) -> pa.Array:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.llm.columns import digest, spare_name, text_bytes
 from haulhouse.llm.ragged import changes, list_lengths, piece_numbers, ranges, runs
-from haulhouse.llm.texts import Texts, range_hashes, small_batches
+from haulhouse.llm.texts import Texts, range_hashes, small_batches, word_hashes
 from haulhouse.operators.joins import lookup
 from haulhouse.sources.scratch import Scratch, checkpointed, scratch_space, shuffles_released
 
@@ -74,7 +74,7 @@ def _mark_stretches(batch: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
     """Where the stretches of each text lie. Every window of a text is in exactly one of them."""
     texts = Texts.of(batch["data"])
     words = texts.words(windows.separators) if windows.separators else None
-    units, offsets = (words.hashes(), words.offsets) if words else texts
+    units, offsets = (word_hashes(words.values), words.offsets) if words else texts
     least, is_last = _minimisers(units, windows.length, windows.gram)
 
     is_first = changes(least)

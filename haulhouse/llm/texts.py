@@ -42,11 +42,12 @@ class Words(NamedTuple):
     ends: np.ndarray
     offsets: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        coded = self.values.dictionary_encode()
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64)
-        return distinct[coded.indices.to_numpy()]
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    coded = words.dictionary_encode()
+    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+    return distinct[coded.indices.to_numpy()]
 
 
 class Texts(NamedTuple):
@@ -90,6 +91,12 @@ class Texts(NamedTuple):
         return Words(values, starts, ends, np.searchsorted(starts, self.offsets))
 
 
+def plain_words(column: pa.Array) -> Words:
+    """The runs of letters and digits of any script in a string column, in lower case."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(column), r"[^\pL\pM\pN\x00-\x7f]", " ")
+    return Texts.of(spaced).words(NOT_ALPHANUMERIC)
+
+
 def range_hashes(values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
     """A polynomial 64-bit hash of each range of values. Equal ranges get equal hashes, wherever they lie."""
     powers = np.cumprod(np.full(len(values), _HASH_BASE, np.uint64))

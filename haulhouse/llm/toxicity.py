@@ -15,17 +15,21 @@ from pyspark.sql import functions as F
 from haulhouse.llm.columns import text_udf, valid_text
 from haulhouse.llm.factorization import Examples, Machine, Training, fit_machine, sigmoid
 from haulhouse.llm.ragged import distinct_per_piece, list_lengths, lists_of, offsets_of
-from haulhouse.llm.texts import NOT_ALPHANUMERIC, Texts
+from haulhouse.llm.texts import plain_words, word_hashes
 from haulhouse.operators.frames import union_all
 from haulhouse.sources.scratch import scratch_space
 
-_OTHER_SIGNS = r"[^\pL\pM\pN\x00-\x7f]"
+_STEM_BYTES = range(4, 8)
 
 
 def _hashed_terms(column: pa.Array) -> pa.ListArray:
-    """The distinct hashes of each text's runs of letters and digits, in lower case."""
-    words = Texts.of(pc.replace_substring_regex(pc.utf8_lower(column), _OTHER_SIGNS, " ")).words(NOT_ALPHANUMERIC)
-    return lists_of(*distinct_per_piece(words.hashes().view(np.int64), words.offsets))
+    """The distinct hashes of each text's words and of their beginnings, which stand for a word's other forms."""
+    words = plain_words(column)
+    coded = words.values.dictionary_encode()
+    stems = (~word_hashes(pc.binary_slice(coded.dictionary, 0, size)) for size in _STEM_BYTES)
+    terms_of = np.column_stack([word_hashes(coded.dictionary), *stems]).view(np.int64)
+    numbers, offsets = distinct_per_piece(coded.indices.to_numpy(), words.offsets)
+    return lists_of(*distinct_per_piece(terms_of[numbers].ravel(), offsets * terms_of.shape[1]))
 
 
 def _as_examples(term_lists: pa.ListArray, terms: np.ndarray) -> Examples:
@@ -84,7 +88,7 @@ def train_toxicity(
     text: str = "text",
     label: str = "toxic",
     max_examples: int = 12_000,
-    max_bytes: int = 48 << 20,
+    max_bytes: int = 64 << 20,
     max_terms: int = 8192,
     training: Training = Training(),
 ) -> ToxicityModel:
