@@ -8,13 +8,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.llm.columns import text_udf, valid_text, with_fields
-from haulhouse.llm.ragged import piece_numbers, ranges, struct_of
-from haulhouse.llm.texts import Texts
+from haulhouse.llm.ragged import lists_of, piece_numbers, ranges, struct_of
+from haulhouse.llm.texts import Texts, plain_words
 
 UNDETERMINED = "und"
 
@@ -22,11 +23,22 @@ _LETTER = r"\p{L}"
 _EXCERPT_CHARACTERS = 256
 # A long text would soon serve as its own dictionary, so it is compressed in pieces of about this size.
 _PIECE_BYTES = 1024
-_LEVEL = 3
+_LEVEL = 6
+_SHORTEST_MATCH = 4
+# A very short piece would be stored as it is, whatever the dictionary. With this after it, it is always compressed.
+_PADDING = bytes(64)
 
 Dictionaries = dict[str, bytes]
 
 
+def _normalized(column: pa.Array) -> Texts:
+    """Each text's words in lower case, each between spaces. Case and punctuation say little about a language."""
+    words = plain_words(column)
+    nothing, space = pa.array([b"", b" "], words.values.type)
+    joined = pc.binary_join(lists_of(words.values, words.offsets), space)
+    return Texts.of(pc.binary_join_element_wise(nothing, joined, nothing, space))
+
+
 def train_languages(
     documents: DataFrame,
     *,
@@ -58,7 +70,7 @@ def train_languages(
         texts[row.language] += row.texts
     if len(samples) > max_languages:
         raise ValueError(f"column {language} has more different values than max_languages allows")
-    return {name: "\n".join(samples[name]).encode() for name, _ in texts.most_common()}
+    return {name: _normalized(pa.array(samples[name])).data.tobytes() for name, _ in texts.most_common()}
 
 
 def _compressed_sizes(texts: Texts, dictionaries: list[bytes]) -> np.ndarray:
@@ -66,18 +78,22 @@ def _compressed_sizes(texts: Texts, dictionaries: list[bytes]) -> np.ndarray:
     counts = np.maximum(texts.lengths // _PIECE_BYTES, 1)
     rows = piece_numbers(counts)
     starts = texts.offsets[rows] + ranges(0, counts) * _PIECE_BYTES
-    pieces = Texts(texts.data, np.append(starts, len(texts.data))).to_arrow().to_numpy(False)
+    pieces = [piece + _PADDING for piece in Texts(texts.data, np.append(starts, len(texts.data))).to_arrow().to_pylist()]
 
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        _LEVEL, source_size=_PIECE_BYTES, dict_size=max(map(len, dictionaries)), min_match=_SHORTEST_MATCH
+    )
     sizes = []
     for content in dictionaries:
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        compress = zstandard.ZstdCompressor(_LEVEL, dictionary).compress
+        dictionary.precompute_compress(compression_params=settings)
+        compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
         sizes.append(np.bincount(rows, [len(compress(piece)) for piece in pieces], len(counts)))
     return np.array(sizes)
 
 
 def identify_languages(
-    documents: DataFrame, dictionaries: Dictionaries, *, text: str = "text", min_margin: float = 0.02
+    documents: DataFrame, dictionaries: Dictionaries, *, text: str = "text", min_margin: float = 0.01
 ) -> DataFrame:
     """Add the ``language`` that compresses each whole text best, its ``margin``, and whether it is ``rejected``.
 
@@ -90,7 +106,7 @@ def identify_languages(
     dictionaries = dictionaries or {UNDETERMINED: b""}
 
     def best_languages(column: pa.Array, has_letter: pa.Array) -> pa.Array:
-        sizes, texts = _compressed_sizes(Texts.of(column), [*dictionaries.values(), b""]), np.arange(len(column))
+        sizes, texts = _compressed_sizes(_normalized(column), [*dictionaries.values(), b""]), np.arange(len(column))
         best = sizes[:-1].argmin(axis=0)
         least = sizes[best, texts]
         sizes[best, texts] = np.inf
