@@ -19,11 +19,10 @@ import regex
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
 
-from haulhouse.llm.columns import shuffle_partitions, spare_name, valid_text
+from haulhouse.llm.columns import shuffle_partitions, text_udf, valid_text
 from haulhouse.llm.packing import pack_integers, pack_texts, unpack_integers, unpack_texts
-from haulhouse.llm.ragged import changes, chunks, lists_of, offsets_of, runs
+from haulhouse.llm.ragged import changes, chunks, list_lengths, lists_of, offsets_of, runs
 from haulhouse.llm.texts import Texts, small_batches
 from haulhouse.llm.vocabulary import Vocabulary
 from haulhouse.sources.scratch import checkpointed
@@ -172,47 +171,19 @@ def encode(
     )
 
 
-def _concatenated(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    """Join the bytes of whole rows' tokens. Only a row's first token carries the row."""
-    firsts = np.flatnonzero(tokens["row"].is_valid())
-    borders = np.append(firsts, len(tokens))
-    pieces = Texts.of(tokens["bytes"])
-    is_whole = np.diff(np.searchsorted(np.flatnonzero(tokens["bytes"].is_null()), borders)) == 0
-    decoded = pc.if_else(is_whole, Texts(pieces.data, pieces.offsets[borders]).to_arrow(), None)
-    return pa.record_batch({"row": tokens["row"].take(firsts), "decoded": decoded})
-
-
-def _concatenate_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting = []
-    for batch in batches:
-        firsts = np.flatnonzero(batch["row"].is_valid())
-        if len(firsts):
-            yield _concatenated(pa.concat_batches([*waiting, batch[: firsts[-1]]]))
-            waiting, batch = [], batch[firsts[-1] :]
-        waiting.append(batch)
-    if waiting:
-        yield _concatenated(pa.concat_batches(waiting))
-
-
 def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes that each row's ids stand for, in the place of any column of that name.
 
-    The ids are exploded and joined to the table of token bytes. That table is as small as the vocabulary and is
-    broadcast, so the tokens stay in their task and in their order, and nothing is shuffled. A null or empty list
-    gives no bytes, and a list with an unknown or null id gives null. Other columns pass through.
+    The ids are joined to the table of token bytes. That table is as small as the vocabulary, so it goes to every
+    task and is hash-joined there, a column of ids at a time: nothing is shuffled, and the tokens stay in their order.
+    A null or empty list gives no bytes, and a list with an unknown or null id gives null. Other columns pass through.
     """
-    token_bytes = rows.sparkSession.createDataFrame(
-        pa.table({"token": pa.array(vocabulary.ranks.values(), pa.int32()), "bytes": list(vocabulary.ranks)})
-    )
-    position = F.col("position")
-    tokens = (
-        rows.select(F.struct("*").alias("row"), F.posexplode_outer(ids).alias("position", "token"))
-        .join(F.broadcast(token_bytes), "token", "left")
-        .select(
-            F.when(position.isNull() | (position == 0), F.col("row")).alias("row"),
-            F.when(position.isNull(), F.lit(b"")).otherwise(F.col("bytes")).alias("bytes"),
-        )
-    )
-    joined = tokens.mapInArrow(_concatenate_tokens, StructType([tokens.schema["row"]]).add("decoded", BinaryType()))
-    result = spare_name(rows, "result")
-    return joined.select("row.*", F.col("decoded").alias(result)).withColumn("decoded", F.col(result)).drop(result)
+    token_bytes = pa.table({"id": pa.array(vocabulary.ranks.values(), pa.int32()), "bytes": list(vocabulary.ranks)})
+
+    def join_token_bytes(lists: pa.ListArray) -> pa.Array:
+        matches = pc.index_in(lists.flatten(), token_bytes["id"])
+        pieces, first_tokens = Texts.of(token_bytes["bytes"].chunk(0).take(matches)), offsets_of(list_lengths(lists))
+        unmatched = np.diff(np.searchsorted(np.flatnonzero(matches.is_null()), first_tokens))
+        return pc.if_else(unmatched == 0, Texts(pieces.data, pieces.offsets[first_tokens]).to_arrow(), None)
+
+    return rows.withColumn("decoded", text_udf(join_token_bytes, "binary")(ids))

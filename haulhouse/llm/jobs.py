@@ -113,7 +113,6 @@ def benchmark_contamination(spark: SparkSession, source: str, *, window: int = 1
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        "longest_match",
     )
 
 
