@@ -12,31 +12,55 @@ from haulhouse.functions.columns import any_of
 _NARROWEST_BLOCK = 1_000_000
 _BLOCK_GROWTH = 0.001
 
+_ANY_PARTITIONS = 2**31 - 1
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", *, final: bool = False
+) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` that has few rows per key.
 
     The result is that of a plain join. Adaptive execution broadcasts the table if it measures small enough, and
     otherwise splits oversized partitions of ``rows`` over many tasks. But it splits only if both sides come straight
     from a shuffle and no later step relies on the join's partitioning. A plain join loses that as soon as the table
-    is an aggregate on the same key, or the result is grouped by it. ``greatest(key, key)`` keeps each key's value and
-    hides its partitioning from the planner, so the split stays possible in both cases.
+    is an aggregate on the same key, or the result is grouped by it. So both partitionings are hidden from the
+    planner: the table's by a ``coalesce`` that merges nothing, and the result's by ``greatest(key, key)``.
+
+    After a ``final`` join nothing groups or joins on the key. It is left as it is, so filters on it reach the scans.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    same_keys = {key: F.greatest(key, key) for key in keys}
-    return rows.join(table.withColumns(same_keys), keys, how).withColumns(same_keys)
+    joined = rows.join(table.coalesce(_ANY_PARTITIONS), keys, how)
+    return joined if final else joined.withColumns({key: F.greatest(key, key) for key in keys})
 
 
-def _occupied_blocks(rows: DataFrame, column: str) -> list[Row]:
-    """The ``low`` and ``high`` id of each block that has any, in order."""
-    ids = F.col(column)
+def _occupied_blocks(rows: DataFrame, columns: Sequence[str]) -> list[Row]:
+    """The ``low`` and ``high`` id of each block that has any, in order, with the ``place`` of its column."""
+    ids = F.col("id")
     magnitude = F.log1p(F.abs(ids * (_BLOCK_GROWTH / _NARROWEST_BLOCK))) / _BLOCK_GROWTH
     bounds = (
-        rows.where(ids.isNotNull())
-        .groupBy(F.floor(F.signum(ids) * magnitude))
+        rows.select(F.posexplode(F.array(*columns)).alias("place", "id"))
+        .where(ids.isNotNull())
+        .groupBy("place", F.floor(F.signum(ids) * magnitude))
         .agg(F.min(ids).alias("low"), F.max(ids).alias("high"))
     )
-    return sorted(bounds.select("low", "high").collect())
+    return sorted(bounds.select("low", "high", "place").collect())
+
+
+def _covering(column: str, blocks: Sequence[Row], max_ranges: int) -> Column:
+    gap_before = {index: blocks[index].low - blocks[index - 1].high for index in range(1, len(blocks))}
+    widest = sorted(gap_before, key=gap_before.get, reverse=True)[: max_ranges - 1]
+    cuts = sorted(index for index in widest if gap_before[index] > _NARROWEST_BLOCK)
+    runs = (blocks[first:end] for first, end in pairwise([0, *cuts, len(blocks)]))
+    return any_of(F.col(column).between(run[0].low, max(block.high for block in run)) for run in runs if run)
+
+
+def id_ranges_of(rows: DataFrame, *columns: str, max_ranges: int = 8) -> list[Column]:
+    """The ``id_ranges`` of several columns, from one pass over the rows."""
+    blocks = _occupied_blocks(rows, columns)
+    return [
+        _covering(column, [block for block in blocks if block.place == place], max_ranges)
+        for place, column in enumerate(columns)
+    ]
 
 
 def id_ranges(rows: DataFrame, column: str, max_ranges: int = 8) -> Column:
@@ -46,9 +70,4 @@ def id_ranges(rows: DataFrame, column: str, max_ranges: int = 8) -> Column:
     small batch is joined to it. The filter only saves work: it may let more ids through than needed, never fewer.
     Ranges are cut at the widest gaps, which keeps a stray id from widening them.
     """
-    blocks = _occupied_blocks(rows, column)
-    gap_before = {index: blocks[index].low - blocks[index - 1].high for index in range(1, len(blocks))}
-    widest = sorted(gap_before, key=gap_before.get, reverse=True)[: max_ranges - 1]
-    cuts = sorted(index for index in widest if gap_before[index] > _NARROWEST_BLOCK)
-    runs = (blocks[first:end] for first, end in pairwise([0, *cuts, len(blocks)]))
-    return any_of(F.col(column).between(run[0].low, max(block.high for block in run)) for run in runs if run)
+    return id_ranges_of(rows, column, max_ranges=max_ranges)[0]

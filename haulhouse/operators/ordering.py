@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulhouse.functions.columns import ColumnOrName, item_at
+from haulhouse.operators.frames import union_all
 from haulhouse.operators.joins import lookup
 from haulhouse.sources.scratch import checkpointed
 
 SLICE = "_slice"
+_BORROWED = "_borrowed"
 
 Order = Sequence[ColumnOrName]
 
@@ -46,9 +48,13 @@ def sliced(rows: DataFrame, order_by: Order) -> DataFrame:
     return checkpointed(_cut(rows, order_by))
 
 
+def _count_of(slices: DataFrame) -> int:
+    return max(slices.rdd.getNumPartitions(), 1)
+
+
 def one_task_per_slice(slices: DataFrame) -> DataFrame:
     """Prepare ``sliced`` rows for a window by slice, which on its own would hash several slices into one task."""
-    return slices.repartitionById(max(slices.rdd.getNumPartitions(), 1), SLICE)
+    return slices.repartitionById(_count_of(slices), SLICE)
 
 
 def _per_slice(rows: DataFrame, *aggregates: Column) -> list[list[int | Decimal]]:
@@ -84,16 +90,32 @@ def running_totals(rows: DataFrame, order_by: Order, totals: Mapping[str, Column
     return RunningTotals(summed.drop(SLICE), {name: sums[-1] for name, sums in offsets.items()})
 
 
-def consecutive_pairs(rows: DataFrame, key: str, order_by: Order) -> DataFrame:
-    """Each row that follows another of its key, with that other row's columns in the struct ``previous``.
+def with_previous(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """The rows that have a key, with the row before each of the same key in the struct ``previous``, or else null.
 
-    This is ``lag`` for keys whose rows are too many for one task.
+    This is ``lag`` for keys whose rows are too many for one task. It runs within each slice, after the slice has
+    borrowed the last row of the one before it.
     """
-    numbered = number_rows(rows, [key, *order_by], "_position").rows
-    predecessors = numbered.select(
-        key, (F.col("_position") + 1).alias("_position"), F.struct(*rows.columns).alias("previous")
+    whole_row = F.struct(*rows.columns)
+    slices = sliced(rows.dropna(subset=key), [key, *order_by])
+    borrowed = (
+        slices.groupBy(SLICE)
+        .agg(F.max_by(whole_row, F.struct(key, *order_by)).alias("last"))
+        .select("last.*", F.lead(SLICE).over(Window.orderBy(SLICE)).alias(SLICE), F.lit(True).alias(_BORROWED))
+        .dropna(subset=SLICE)
+    )
+    return (
+        union_all([slices, borrowed])
+        .repartitionById(_count_of(slices), SLICE)
+        .withColumn("previous", F.lag(whole_row).over(Window.partitionBy(SLICE, key).orderBy(*order_by)))
+        .where(F.isnull(_BORROWED))
+        .drop(SLICE, _BORROWED)
     )
-    return numbered.join(predecessors, [key, "_position"]).drop("_position")
+
+
+def consecutive_pairs(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """Each row that follows another of its key, with that other row's columns in the struct ``previous``."""
+    return with_previous(rows, key, order_by).where(F.isnotnull("previous"))
 
 
 def exact_medians(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:

@@ -71,7 +71,7 @@ def with_destinations(rows: DataFrame, trips: DataFrame, routes: DataFrame) -> D
 
 def extract(operations: Operations) -> DataFrame:
     """One wide row per extracted delivery."""
-    return lookup(operations.deliveries, trip_details(operations), "trip_id").select(EXTRACT.columns)
+    return lookup(operations.deliveries, trip_details(operations), "trip_id", final=True).select(EXTRACT.columns)
 
 
 def measured_packages(deliveries: DataFrame, terms: Terms = STANDARD_TERMS) -> DataFrame:
@@ -111,7 +111,7 @@ def transform(operations: Operations, terms: Terms = STANDARD_TERMS) -> DataFram
     A trip's packages are counted by an aggregate and joined back. A window would put a very large trip in one task.
     """
     trips = measured_trips(operations, trip_sizes(operations.deliveries), terms)
-    return lookup(measured_packages(operations.deliveries, terms), trips, "trip_id")
+    return lookup(measured_packages(operations.deliveries, terms), trips, "trip_id", final=True)
 
 
 def trip_totals(operations: Operations, terms: Terms = STANDARD_TERMS) -> DataFrame:
