@@ -1,19 +1,30 @@
 """A generalised suffix automaton over the words of many test items (Blumer et al., 1987).
 
 It accepts every run of consecutive words of any item, and has at most two states per word. Reading a text through it
-gives, at each word, the longest run ending there that some item has too, in constant time per word on average.
+gives, at each word, the longest run ending there that some item has too, in a constant number of moves per word on
+average. A state stands for the runs that end at the same places. ``longest`` is the length of its longest run, and
+``shorter`` the state of that run's longest suffix that ends at more places.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple, Self
 
+import numpy as np
 
-class SuffixAutomaton:
-    """The automaton of sequences of word numbers.
+from haulhouse.llm.ragged import changes, lists_of, piece_numbers, ranges
+
+UNKNOWN_WORD = -1
+
+_LANE_WORDS = 32
+
+
+def _paired(states: np.ndarray | int, values: np.ndarray | int) -> np.ndarray:
+    """A state and a word or a length as one sort key."""
+    return np.left_shift(states, 32, dtype=np.int64) | values
 
-    A state stands for the runs that end at the same places. ``longest`` is the length of its longest run, and
-    ``shorter`` the state of that run's longest suffix that ends at more places.
-    """
+
+class _Builder:
+    """Grows an automaton word by word."""
 
     def __init__(self, items: Iterable[Sequence[int]]) -> None:
         self.moves: list[dict[int, int]] = [{}]
@@ -52,49 +63,122 @@ class SuffixAutomaton:
             self.shorter[new] = self._exact_successor(state, word)
         return new
 
-    def matches(self, words: Iterable[int], at_least: int) -> Iterator[tuple[int, int, int]]:
-        """The end, state and length of the longest match at each word where that is ``at_least`` long."""
-        moves, longest, shorter = self.moves, self.longest, self.shorter
-        state = length = 0
-        for end, word in enumerate(words, 1):
-            while state and word not in moves[state]:
-                state = shorter[state]
-                length = longest[state]
-            if state := moves[state].get(word, 0):
-                length += 1
-                if length >= at_least:
-                    yield end, state, length
-
-
-class WindowFinder:
-    """Finds the windows of items: any ``window`` consecutive words of one, or the whole of a shorter one."""
-
-    def __init__(self, items: Sequence[Sequence[int]], window: int) -> None:
-        self._automaton = automaton = SuffixAutomaton(items)
-        self.shortest = min([window, *(len(item) for item in items if item)])
-
-        # For each state, the one that the last ``window`` words of its runs lead to.
-        self._trimmed = list(range(len(automaton.moves)))
-        for state in sorted(self._trimmed[1:], key=automaton.longest.__getitem__):
-            if automaton.longest[automaton.shorter[state]] >= window:
-                self._trimmed[state] = self._trimmed[automaton.shorter[state]]
-
-        # A state and a length name one run of words.
-        holders = defaultdict(lambda: defaultdict(set))
-        for number, item in enumerate(items):
-            size = min(len(item), window)
-            for _, state, _ in automaton.matches(item, size):
-                holders[self._trimmed[state]][size].add(number)
-        self._windows = {
-            state: [(size, frozenset(numbers)) for size, numbers in sizes.items()] for state, sizes in holders.items()
-        }
-
-    def find(self, words: Iterable[int]) -> Iterator[tuple[int, int, int, frozenset[int]]]:
-        """For each occurrence of a window: its start and end, the longest match that ends there, and its items."""
-        for end, state, length in self._automaton.matches(words, self.shortest):
-            state = self._trimmed[state]
-            while state > 0:
-                for size, numbers in self._windows.get(state, ()):
-                    if size <= length:
-                        yield end - size, end, length, numbers
-                state = self._automaton.shorter[state]
+
+class SuffixAutomaton(NamedTuple):
+    """The automaton as flat arrays. ``moves`` are its sorted pairs of state and word, which lead to ``targets``."""
+
+    moves: np.ndarray
+    targets: np.ndarray
+    longest: np.ndarray
+    shorter: np.ndarray
+
+    @classmethod
+    def of(cls, items: Iterable[Sequence[int]]) -> Self:
+        """The automaton of sequences of word numbers."""
+        built = _Builder(items)
+        states = piece_numbers(np.fromiter(map(len, built.moves), np.int64))
+        words = np.fromiter((word for moves in built.moves for word in moves), np.int64)
+        targets = np.fromiter((target for moves in built.moves for target in moves.values()), np.int32)
+        moves = _paired(states, words)
+        order = np.argsort(moves)
+        return cls(moves[order], targets[order], np.array(built.longest), np.maximum(built.shorter, 0))
+
+    def _step(self, states: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The states and lengths of many matches after one more word each. A match is shortened until the word fits."""
+        reached, lanes = np.zeros((2, len(words)), np.int32), np.flatnonzero(words != UNKNOWN_WORD)
+        states, lengths = states[lanes], lengths[lanes]
+        while len(lanes):
+            wanted = _paired(states, words[lanes])
+            slots = self.moves.searchsorted(wanted)
+            fits = self.moves.take(slots, mode="clip") == wanted
+            reached[:, lanes[fits]] = self.targets[slots[fits]], lengths[fits] + 1
+            lanes, states = lanes[~fits], self.shorter[states[~fits]]
+            lengths = self.longest[states]
+        return reached
+
+    def matches(self, words: np.ndarray, lane_words: int = _LANE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+        """The state and length of the longest match that ends at each word. A word that no item has is unknown.
+
+        The words are read in many short lanes side by side, each starting without a match. A match that reaches the
+        end of its lane is then carried on for as long as it is longer than what the next lane found on its own.
+        """
+        padded = np.append(words, np.full(lane_words - len(words) % lane_words, UNKNOWN_WORD))
+        states, lengths = np.zeros((2, len(padded)), np.int32)
+
+        def read(places: np.ndarray) -> None:
+            states[places], lengths[places] = self._step(states[places - 1], lengths[places - 1], padded[places])
+
+        starts = np.arange(0, len(padded), lane_words)
+        for step in range(lane_words):
+            read(starts + step)
+
+        # A lane that is one match may have missed its beginning, so the lane before reads all the way through it.
+        is_unsure = (lengths[lane_words - 1 :: lane_words] == lane_words) & (starts > 0)
+        places = starts[1:][~is_unsure[:-1]]
+        while len(places):
+            on_its_own = lengths[places]
+            read(places)
+            places = places[(lengths[places] > on_its_own) | is_unsure[places // lane_words]] + 1
+        return states[: len(words)], lengths[: len(words)]
+
+
+class Occurrences(NamedTuple):
+    """Occurrences of windows: the place of each one's last word, the longest match that ends there, and the window."""
+
+    lasts: np.ndarray
+    matched: np.ndarray
+    windows: np.ndarray
+
+
+class WindowIndex(NamedTuple):
+    """The windows of an automaton's items: any ``size`` consecutive words of one, or the whole of a shorter one.
+
+    A state and a length name one run of words, and ``windows`` are these pairs in order. ``holders`` lists the items
+    of one window after another, each from its place in ``first_holders``. ``trimmed`` gives for each state the one
+    that the last ``size`` words of its runs lead to.
+    """
+
+    trimmed: np.ndarray
+    windows: np.ndarray
+    first_holders: np.ndarray
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, automaton: SuffixAutomaton, words: np.ndarray, offsets: np.ndarray, size: int) -> Self:
+        """The index of the items whose words lie end to end."""
+        is_trimmed = automaton.longest[automaton.shorter] < size
+        trimmed = np.where(is_trimmed, np.arange(len(is_trimmed)), automaton.shorter)
+        while not is_trimmed[trimmed].all():
+            trimmed = trimmed[trimmed]
+
+        states, lengths = automaton.matches(np.insert(words, offsets[1:], UNKNOWN_WORD))
+        items = piece_numbers(np.diff(offsets) + 1)
+        sizes = np.clip(np.diff(offsets), 1, size)[items]
+        held = np.column_stack([_paired(trimmed[states], sizes), items])[lengths >= sizes]
+        windows, holders = np.unique(held, axis=0).T
+        firsts = np.flatnonzero(changes(windows))
+        return cls(trimmed, windows[firsts], np.append(firsts, len(holders)), holders)
+
+    def sizes(self, windows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The number of words of each window."""
+        return self.windows[windows] & 0xFFFFFFFF
+
+    def items(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of a place in ``windows`` and an item that has the window there."""
+        held = lists_of(self.holders, self.first_holders).take(windows)
+        return held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
+
+    def find(self, automaton: SuffixAutomaton, words: np.ndarray, shortest: int = 1) -> Occurrences:
+        """Every occurrence of a window among the words. No window may have fewer than ``shortest`` words."""
+        states, lengths = automaton.matches(words)
+        places = np.flatnonzero(lengths >= shortest)
+        states, found = self.trimmed[states[places]], [np.empty((2, 0), np.int64)]
+        while len(places):
+            firsts = self.windows.searchsorted(_paired(states, 0))
+            counts = self.windows.searchsorted(_paired(states, lengths[places]), "right") - firsts
+            found.append([np.repeat(places, counts), ranges(firsts, counts)])
+            states = automaton.shorter[states]
+            is_long_enough = automaton.longest[states] >= shortest
+            places, states = places[is_long_enough], states[is_long_enough]
+        lasts, windows = np.hstack(found)
+        return Occurrences(lasts, lengths[lasts], windows)

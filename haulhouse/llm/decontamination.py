@@ -1,10 +1,11 @@
 """Benchmark decontamination: find and remove the passages that training texts share with test items.
 
-The items become a suffix automaton that goes to every task, and the texts stream through it without a shuffle.
+The items are dealt into parts, and each part becomes a suffix automaton in a task of its own. Every executor maps
+these from one file, and the texts stream through them in a single pass and without a shuffle.
 """
 
-from collections.abc import Callable
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,62 +13,90 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.llm.automaton import WindowFinder
-from haulhouse.llm.columns import spare_name, text_bytes, text_udf, with_fields
-from haulhouse.llm.ragged import changes, lists_of, runs, struct_of
+from haulhouse.llm.automaton import UNKNOWN_WORD, SuffixAutomaton, WindowIndex
+from haulhouse.llm.columns import text_bytes, text_udf, with_fields
+from haulhouse.llm.mapped import MOST_MAPPED_BYTES, SERIALIZED, MappedFile, publish, serialized
+from haulhouse.llm.ragged import changes, lists_of, offsets_of, ranges, runs, struct_of
 from haulhouse.llm.texts import NOT_ALPHANUMERIC, SPANS, Spans, Texts, Words
-from haulhouse.sources.scratch import checkpointed
 
-_FINDINGS = (
-    f"struct<n_words: long, n_hit: long, longest_match: long, hits: {SPANS}, item_ids: array<string>, kept: binary>"
-)
+_FINDINGS = f"n_words long, n_hit long, longest_match long, hits {SPANS}, item_ids array<string>, kept binary"
+
+# A part is stored as one row, with each of its arrays as a list.
+_ARRAY_TYPES = dict.fromkeys([*SuffixAutomaton._fields, *WindowIndex._fields, "sizes"], pa.int32()) | {
+    "moves": pa.int64(),
+    "windows": pa.int64(),
+    "words": pa.large_binary(),
+    "item_ids": pa.string(),
+}
+_PART = pa.schema({name: pa.list_(kind) for name, kind in _ARRAY_TYPES.items()})
 
 
 def _normalized_words(column: pa.Array) -> Words:
     return Texts.of(column).lower().words(NOT_ALPHANUMERIC)
 
 
-def _scanner(items: pa.Table, window: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
-    """A function from texts, and what other items have found in them, to the findings with these items added."""
-    item_ids, item_words = items["item_id"].to_pylist(), _normalized_words(items["data"].combine_chunks())
-    coded = item_words.values.dictionary_encode()
-    known_words = coded.dictionary
-    finder = WindowFinder(lists_of(coded.indices, item_words.offsets).to_pylist(), window)
+def _publish_items(benchmark: DataFrame, window: int, part_bytes: int, max_bytes: int) -> MappedFile:
+    def build(part: pa.Table) -> pa.Table:
+        words = _normalized_words(part["data"].combine_chunks())
+        coded = words.values.dictionary_encode()
+        automaton = SuffixAutomaton.of(lists_of(coded.indices, words.offsets).to_pylist())
+        index = WindowIndex.of(automaton, coded.indices.to_numpy(), words.offsets, window)
+        arrays = automaton._asdict() | index._asdict() | {"sizes": np.unique(index.sizes())}
+        arrays |= {"words": coded.dictionary, "item_ids": part["item_id"].combine_chunks()}
+        row = pa.record_batch({name: lists_of(values, np.array([0, len(values)])) for name, values in arrays.items()})
+        return pa.table(serialized(row, _PART))
+
+    items = benchmark.select(F.col("item_id").cast("string"), text_bytes("text").alias("data")).distinct()
+    parts = ceil((items.agg(F.sum(F.length("data") + 1)).first()[0] or 1) / part_bytes)
+    dealt = items.withColumn("part", F.pmod(F.xxhash64("item_id", "data"), parts)).repartition(parts, "part")
+    return publish(dealt.groupBy("part").applyInArrow(build, SERIALIZED), _PART, max_bytes)
+
+
+class _Hits(NamedTuple):
+    """What one part finds. ``windows`` has a row each for their texts, starts, ends and longest matches."""
+
+    windows: np.ndarray
+    item_rows: np.ndarray
+    item_ids: pa.Array
+
+
+_NO_HITS = _Hits(np.empty((4, 0), np.int64), np.empty(0, np.int64), pa.array([], pa.string()))
 
-    def find_items(column: pa.Array, earlier: pa.Array) -> pa.Array:
-        words = _normalized_words(column)
-        numbers = pc.index_in(words.values, known_words).fill_null(-1).to_numpy()
-        hits = np.column_stack(Spans.of(pc.struct_field(earlier, "hits"), words.offsets)).tolist()
-        longest = pc.struct_field(earlier, "longest_match").fill_null(0).to_pylist()
-        found_ids = [set(ids or ()) for ids in pc.struct_field(earlier, "item_ids").to_pylist()]
-
-        # A word that no item has ends every match, so only long enough runs of known words are read.
-        is_first = changes(numbers >= 0)
-        is_first[words.offsets[words.offsets < len(numbers)]] = True
-        firsts, sizes = runs(is_first)
-        is_read = (numbers[firsts] >= 0) & (sizes >= finder.shortest)
-        firsts, sizes = firsts[is_read], sizes[is_read]
-        rows = np.searchsorted(words.offsets, firsts, "right") - 1
-        for row, first, size in zip(rows.tolist(), firsts.tolist(), sizes.tolist()):
-            item_sets = set()
-            for start, end, length, item_numbers in finder.find(numbers[first : first + size].tolist()):
-                hits.append((row, first + start, first + end))
-                longest[row] = max(longest[row], length)
-                item_sets.add(item_numbers)
-            found_ids[row].update(item_ids[number] for item_numbers in item_sets for number in item_numbers)
-
-        spans = Spans.union(*np.array(hits, np.int64).reshape(-1, 3).T)
-        in_bytes = Spans(spans.rows, words.starts[spans.starts], words.ends[spans.ends - 1])
-        return struct_of(
-            n_words=np.diff(words.offsets),
-            n_hit=spans.covered(len(column)),
-            longest_match=np.array(longest, np.int64),
-            hits=spans.to_arrow(words.offsets),
-            item_ids=pa.array([sorted(ids - {None}) for ids in found_ids], pa.list_(pa.string())),
-            kept=in_bytes.cut_from(Texts.of(column)).to_arrow(),
-        )
 
-    return find_items
+def _known_runs(numbers: np.ndarray, offsets: np.ndarray, at_least: int) -> np.ndarray:
+    """The places of the long enough runs of known words inside a text, with -1 after each. Nothing else can match."""
+    is_first = changes(numbers == UNKNOWN_WORD)
+    is_first[offsets[offsets < len(numbers)]] = True
+    firsts, sizes = runs(is_first)
+    is_read = (numbers[firsts] != UNKNOWN_WORD) & (sizes >= at_least)
+    return np.insert(ranges(firsts[is_read], sizes[is_read]), offsets_of(sizes[is_read])[1:], -1)
+
+
+def _scan(part: pa.RecordBatch, words: pa.DictionaryArray, offsets: np.ndarray) -> _Hits:
+    arrays = {name: part[name].flatten() for name in _PART.names}
+    if not len(arrays["sizes"]):
+        return _NO_HITS
+    automaton = SuffixAutomaton(*(arrays[name].to_numpy() for name in SuffixAutomaton._fields))
+    index = WindowIndex(*(arrays[name].to_numpy() for name in WindowIndex._fields))
+    shortest = arrays["sizes"][0].as_py()
+
+    numbers = pc.index_in(words.dictionary, arrays["words"]).fill_null(UNKNOWN_WORD).take(words.indices).to_numpy()
+    places = _known_runs(numbers, offsets, shortest)
+    found = index.find(automaton, np.append(numbers, UNKNOWN_WORD)[places], shortest)
+    ends = places[found.lasts] + 1
+    rows = np.searchsorted(offsets, ends) - 1
+
+    window_rows, windows = np.unique([rows, found.windows], axis=1)
+    pairs, items = index.items(windows)
+    located = np.array([rows, ends - index.sizes(found.windows), ends, found.matched])
+    item_rows, items = np.unique([window_rows[pairs], items], axis=1)
+    return _Hits(located, item_rows, arrays["item_ids"].take(items))
+
+
+def _sorted_ids(rows: np.ndarray, ids: pa.Array, texts: int) -> pa.ListArray:
+    pairs = pa.table({"row": rows, "id": ids}).drop_null().group_by(["row", "id"], use_threads=False).aggregate([])
+    pairs = pairs.sort_by([("row", "ascending"), ("id", "ascending")])
+    return lists_of(pairs["id"].combine_chunks(), np.searchsorted(pairs["row"].to_numpy(), np.arange(texts + 1)))
 
 
 def decontaminate(
@@ -77,7 +106,8 @@ def decontaminate(
     window: int = 13,
     coverage_percent: int = 5,
     text: str = "text",
-    automaton_bytes: int = 1 << 20,
+    part_bytes: int = 2 << 20,
+    max_bytes: int = MOST_MAPPED_BYTES,
 ) -> DataFrame:
     """Find the windows of the benchmark's items (``item_id``, ``text``) in each text, and cut them out.
 
@@ -91,22 +121,32 @@ def decontaminate(
     - ``kept``: the text without its hit spans;
     - ``contaminated``: whether any word, and at least ``coverage_percent`` of the words, are hit.
 
-    A null text is empty and has no words. An item without words matches nothing, and one with a null id hits words
-    without being listed. An automaton holds about ``automaton_bytes`` of items, which bounds what is sent to the
-    tasks. A larger benchmark takes one pass over the documents for each such part, with the same result.
+    A null text is empty and has no words, and a repeated row is judged like any other. An item without words matches
+    nothing, and one with a null id hits words without being listed. An automaton holds about ``part_bytes`` of items,
+    which bounds the memory to build it and does not change the result. All automata together take some twelve times
+    the items' size of each executor's disk, and may take ``max_bytes``.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes("text").alias("data")).distinct()
-    parts = ceil((items.agg(F.sum(F.length("data") + 1)).first()[0] or 1) / automaton_bytes)
+    parts = _publish_items(benchmark, window, part_bytes, max_bytes)
 
-    findings = spare_name(documents, "findings")
-    rows = documents.withColumn(findings, F.lit(None).cast(_FINDINGS))
-    for part in range(parts):
-        scan = _scanner(items.where(F.pmod(F.xxhash64("item_id", "data"), parts) == part).toArrow(), window)
-        rows = checkpointed(rows) if part else rows
-        rows = rows.withColumn(findings, text_udf(scan, _FINDINGS)(text_bytes(text), findings))
+    def find_items(column: pa.Array) -> pa.Array:
+        words = _normalized_words(column)
+        coded = words.values.dictionary_encode()
+        windows, item_rows, item_ids = zip(_NO_HITS, *(_scan(part, coded, words.offsets) for part in parts.batches()))
+        rows, starts, ends, matched = np.hstack(windows)
+        spans, longest = Spans.union(rows, starts, ends), np.zeros(len(column), np.int64)
+        np.maximum.at(longest, rows, matched)
+        in_bytes = Spans(spans.rows, words.starts[spans.starts], words.ends[spans.ends - 1])
+        return struct_of(
+            n_words=np.diff(words.offsets),
+            n_hit=spans.covered(len(column)),
+            longest_match=longest,
+            hits=spans.to_arrow(words.offsets),
+            item_ids=_sorted_ids(np.concatenate(item_rows), pa.concat_arrays(item_ids), len(column)),
+            kept=in_bytes.cut_from(Texts.of(column)).to_arrow(),
+        )
 
+    judged = with_fields(documents, text_udf(find_items, _FINDINGS)(text_bytes(text)))
     is_contaminated = (F.col("n_hit") > 0) & (F.col("n_hit") * 100 >= F.col("n_words") * coverage_percent)
-    rows = with_fields(rows, F.col(findings)).drop(findings)
-    return rows.withColumns({"kept": F.col("kept").cast("string"), "contaminated": is_contaminated})
+    return judged.withColumns({"kept": F.col("kept").cast("string"), "contaminated": is_contaminated})

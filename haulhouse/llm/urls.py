@@ -1,40 +1,36 @@
 """Allow and block lists of URLs, held as a sorted array of 64-bit digests in a memory-mapped file.
 
-All workers of a machine share the file's pages, so a list of many millions of rules takes no heap, and judging a
-table shuffles nothing. A digest only points to a rule: the stored host and path confirm it.
+A list of many millions of rules takes no heap, and judging a table shuffles nothing. A digest only points to a rule:
+the stored host and path confirm it.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.llm.columns import ascii_lower, text_udf, valid_text, with_fields
+from haulhouse.llm.mapped import MOST_MAPPED_BYTES, SERIALIZED, MappedFile, publish, serialized
 from haulhouse.llm.ragged import changes, struct_of
-from haulhouse.sources.filesystem import FileSystem
-from haulhouse.sources.scratch import scratch_space, shared_folder
 
 _URL = r"://([^/?#]*)([^?#]*)"
 # No host or path of a URL has this sign, so it keeps the two apart in a stored rule.
 _BETWEEN = "#"
 _RUN = pa.schema({"digest": pa.int64(), "entry": pa.string(), "is_blocked": pa.bool_()})
-_FIXED_BYTES_PER_RULE = 13
 
 Hash = Callable[[str], int]
 
 
 class UrlRules(NamedTuple):
-    """A published list: its file's name, its hash, and the path lengths that its hosts of each depth have."""
+    """A published list: its file, its hash, and the path lengths that its hosts of each depth have."""
 
-    file: str
+    file: MappedFile
     hash: Hash
     path_lengths: dict[int, list[int]]
 
@@ -43,7 +39,9 @@ def _digests(entries: Iterable[str], hash_of: Hash) -> np.ndarray:
     return np.fromiter(map(hash_of, entries), np.uint64).view(np.int64)
 
 
-def publish_rules(rules: DataFrame, max_bytes: int = 16 << 30, hash_of: Hash = xxhash.xxh64_intdigest) -> UrlRules:
+def publish_rules(
+    rules: DataFrame, max_bytes: int = MOST_MAPPED_BYTES, hash_of: Hash = xxhash.xxh64_intdigest
+) -> UrlRules:
     """Sort rules (``host``, ``path``, ``verdict``) into a file in the shared folder, and hand it to all executors.
 
     A verdict is ``allow`` or ``block``. Of repeated rules, ``block`` wins. A null path is empty and fits every path.
@@ -55,28 +53,21 @@ def publish_rules(rules: DataFrame, max_bytes: int = 16 << 30, hash_of: Hash = x
         return pa.array(_digests(entries.to_pylist(), hash_of))
 
     def serialize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"run": [batch.cast(_RUN).serialize().to_pybytes()]}) for batch in batches)
+        return (serialized(run, _RUN) for run in batches)
 
-    spark = rules.sparkSession
-    distinct = (
-        rules.where(F.col("verdict").isin("allow", "block") & (F.col("host") != ""))
-        .groupBy(ascii_lower(valid_text("host")).alias("host"), valid_text("path").alias("path"))
+    valid = rules.where(F.col("verdict").isin("allow", "block") & (F.col("host") != "")).select(
+        ascii_lower(valid_text("host")).alias("host"), valid_text("path").alias("path"), "verdict"
+    )
+    runs = (
+        valid.groupBy(F.concat_ws(_BETWEEN, "host", "path").alias("entry"))
         .agg(F.bool_or(F.col("verdict") == "block").alias("is_blocked"))
-        .withColumn("entry", F.concat_ws(_BETWEEN, "host", "path"))
         .withColumn("digest", text_udf(digests, "long")("entry"))
+        .sort("digest")
+        .mapInArrow(serialize, SERIALIZED)
     )
-    file = f"url-rules-{uuid4().hex}.arrows"
-    path = f"{shared_folder(spark)}/{file}"
-    with scratch_space(spark) as scratch:
-        distinct, found = scratch.write(distinct, bytes=F.sum(F.octet_length("entry") + _FIXED_BYTES_PER_RULE))
-        if (found["bytes"] or 0) > max_bytes:
-            raise ValueError(f"the rules take {found['bytes']} bytes on every executor, which is above max_bytes")
-        depth = F.size(F.split("host", r"\."))
-        path_lengths = dict(distinct.groupBy(depth).agg(F.collect_set(F.length("path"))).collect())
-        runs = distinct.select(_RUN.names).sort("digest").mapInArrow(serialize, "run binary").toLocalIterator()
-        FileSystem(spark, path).write(path, chain([_RUN.serialize().to_pybytes()], (row.run for row in runs)))
-    spark.sparkContext.addFile(path)
-    return UrlRules(file, hash_of, path_lengths)
+    file = publish(runs, _RUN, max_bytes)
+    depth = F.size(F.split("host", r"\."))
+    return UrlRules(file, hash_of, dict(valid.groupBy(depth).agg(F.collect_set(F.length("path"))).collect()))
 
 
 def _possible_entries(host: str, path: str, path_lengths: dict[int, list[int]]) -> list[str]:
@@ -97,19 +88,18 @@ def _probe(rules: UrlRules, entries: list[str]) -> tuple[np.ndarray, np.ndarray]
     order = np.argsort(digests)
     ordered_digests = digests[order]
     is_rule, is_blocked = np.zeros(len(entries), bool), np.zeros(len(entries), bool)
-    with pa.memory_map(SparkFiles.get(rules.file)) as mapped:
-        for run in pa.ipc.open_stream(mapped):
-            stored = run["digest"].to_numpy()
-            sought = order[ordered_digests.searchsorted(stored[0]) : ordered_digests.searchsorted(stored[-1], "right")]
-            slots = stored.searchsorted(digests[sought])
-            # Rules that share a digest are neighbors, and each of them is tried.
-            while len(sought):
-                has_digest = (slots < len(stored)) & (stored.take(slots, mode="clip") == digests[sought])
-                sought, slots = sought[has_digest], slots[has_digest]
-                is_same = np.asarray(pc.equal(run["entry"].take(slots), texts.take(sought)))
-                is_rule[sought[is_same]] = True
-                is_blocked[sought[is_same]] = run["is_blocked"].take(slots[is_same])
-                slots += 1
+    for run in rules.file.batches():
+        stored = run["digest"].to_numpy()
+        sought = order[ordered_digests.searchsorted(stored[0]) : ordered_digests.searchsorted(stored[-1], "right")]
+        slots = stored.searchsorted(digests[sought])
+        # Rules that share a digest are neighbors, and each of them is tried.
+        while len(sought):
+            has_digest = (slots < len(stored)) & (stored.take(slots, mode="clip") == digests[sought])
+            sought, slots = sought[has_digest], slots[has_digest]
+            is_same = np.asarray(pc.equal(run["entry"].take(slots), texts.take(sought)))
+            is_rule[sought[is_same]] = True
+            is_blocked[sought[is_same]] = run["is_blocked"].take(slots[is_same])
+            slots += 1
     return is_rule, is_blocked
 
 

@@ -3,14 +3,16 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from haulhouse.llm import jobs
-from haulhouse.llm.automaton import SuffixAutomaton, WindowFinder
+from haulhouse.llm.automaton import UNKNOWN_WORD, SuffixAutomaton, WindowIndex
 from haulhouse.llm.decontamination import decontaminate
 from haulhouse.llm.equivalent_sql import CONTAMINATION_SQL
+from haulhouse.llm.ragged import offsets_of
 from tests.llm.support import ODD_ROWS, checked, documents, in_order, prose, with_clashing_columns
 from tests.support import assert_matches_sql, physical_plan
 
@@ -34,18 +36,22 @@ def words_of(text):
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(SEQUENCES, max_size=6), SEQUENCES, st.integers(1, 5))
-def test_the_automaton_finds_the_longest_matches_and_all_windows(items, words, window):
-    longest = {
-        end: max(size for size in range(end + 1) if any(words[end - size : end] in item for item in [b"", *items]))
+@given(st.lists(SEQUENCES, max_size=6), SEQUENCES, st.integers(1, 5), st.integers(1, 5))
+def test_the_automaton_finds_the_longest_matches_and_all_windows(items, words, window, lane_words):
+    all_words, words = b"".join(items), words + b"".join(items[:1])
+    longest = [
+        max(size for size in range(end + 1) if any(words[end - size : end] in item for item in [b"", *items]))
         for end in range(1, len(words) + 1)
-    }
-    matches = {end: length for end, _, length in SuffixAutomaton(items).matches(words, 1)}
-    assert matches == {end: length for end, length in longest.items() if length}
-    found = WindowFinder(items, window).find(words)
-    assert {(start, end, number) for start, end, _, numbers in found for number in numbers} == set(
-        occurrences(items, words, window)
-    )
+    ]
+    automaton = SuffixAutomaton.of(items)
+    numbers = np.array([word if word in all_words else UNKNOWN_WORD for word in words], int)
+    assert automaton.matches(numbers, lane_words)[1].tolist() == longest
+
+    index = WindowIndex.of(automaton, np.array(list(all_words), int), offsets_of(list(map(len, items))), window)
+    lasts, _, windows = index.find(automaton, numbers)
+    found, holders = index.items(windows)
+    ends = lasts[found] + 1
+    assert sorted(zip(ends - index.sizes(windows[found]), ends, holders)) == sorted(occurrences(items, words, window))
 
 
 def test_a_hand_worked_case(spark):
@@ -61,8 +67,8 @@ def test_a_hand_worked_case(spark):
     assert "Exchange" not in physical_plan(judged)
 
 
-@pytest.mark.parametrize("automaton_bytes", [150, 1 << 20], ids=["several passes", "one pass"])
-def test_odd_rows_and_items(spark, automaton_bytes):
+@pytest.mark.parametrize("part_bytes", [30, 1 << 20], ids=["many automata", "one automaton"])
+def test_odd_rows_and_items(spark, part_bytes):
     source = random.Random(1)
     items = [(key, prose(source, source.randrange(3, 12), 4)) for key in range(20)]
     items += [items[0], (0, "another text"), (None, "without a key"), (77, None), (78, ""), (79, "ñ 語")]
@@ -75,10 +81,17 @@ def test_odd_rows_and_items(spark, automaton_bytes):
         hit = {place for start, end, _ in found for place in range(start, end)}
         ids = {items[number][0] for *_, number in found} - {None}
         expected.append((key, len(words_of(text)), len(hit), sorted(map(str, ids))))
-    judged = decontaminate(documents(spark, corpus), benchmark(spark, items), window=5, automaton_bytes=automaton_bytes)
+    judged = decontaminate(documents(spark, corpus), benchmark(spark, items), window=5, part_bytes=part_bytes)
     assert checked(judged, "doc_id", "n_words", "n_hit", "item_ids") == in_order(expected)
 
 
+def test_a_long_item_is_one_match_that_ends_with_its_text(spark):
+    words = prose(random.Random(1), 3000).split()
+    halves = documents(spark, [(1, " ".join(words[:2000])), (2, " ".join(words[2000:]))], partitions=1)
+    judged = decontaminate(halves, benchmark(spark, [(1, " ".join(words))]))
+    assert checked(judged, "doc_id", "n_hit", "longest_match", "kept") == [(1, 2000, 2000, ""), (2, 1000, 1000, "")]
+
+
 def test_an_empty_table_on_either_side(spark):
     untouched = decontaminate(documents(spark, [(1, "a b")]), benchmark(spark, []))
     assert checked(untouched, "kept", "contaminated") == [("a b", False)]
