@@ -19,7 +19,7 @@ from haulhouse.llm.texts import Texts, small_batches
 from haulhouse.llm.vocabulary import read_tokenizer_file
 from haulhouse.operators.joins import lookup
 from haulhouse.schemas import Table
-from haulhouse.sources.scratch import output_folder, shuffles_released
+from haulhouse.sources.scratch import output_folder, scratch_space, shuffles_released
 from haulhouse.sources.tables import StoredTable
 
 TOKEN_COUNTS = Table("token_counts", tokenizer_digest="binary", content_digest="binary", n_tokens="bigint")
@@ -120,10 +120,12 @@ def count_tokens(
     spark, content, release = documents.sparkSession, valid_text(text), F.lit(tokenizer.digest)
     table = StoredTable(spark, output_folder(spark, cache), TOKEN_COUNTS)
     contents = documents.select(digest(content).alias("content_digest"), content.alias("content"))
-    misses = contents.dropDuplicates(["content_digest"]).join(stored_counts(), "content_digest", "left_anti")
-    with shuffles_released(spark):
-        # This test moves digests only, so a run that misses nothing shuffles no text.
-        if not table.batches() or not misses.isEmpty():
+    unknown = contents.select("content_digest").distinct().join(stored_counts(), "content_digest", "left_anti")
+    with scratch_space(spark) as scratch, shuffles_released(spark):
+        unknown, found = scratch.write(unknown, texts=F.count("*"))
+        if found["texts"]:
+            # Spark knows the size of the written digests. If they are few, only their texts reach the shuffle.
+            misses = contents.dropDuplicates(["content_digest"]).join(unknown, "content_digest", "left_semi")
             counted = misses.mapInArrow(encode, "content_digest binary, n_tokens long")
             table.append(counted.withColumn("tokenizer_digest", release))
 
