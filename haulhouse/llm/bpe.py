@@ -7,23 +7,20 @@
 """
 
 from array import array
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.llm.columns import shuffle_partitions, text_udf, valid_text
 from haulhouse.llm.packing import pack_integers, pack_texts, unpack_integers, unpack_texts
 from haulhouse.llm.ragged import changes, chunks, list_lengths, lists_of, offsets_of, runs
-from haulhouse.llm.texts import Texts, small_batches
+from haulhouse.llm.splitting import Splitter, splitter
+from haulhouse.llm.texts import Texts, small_batches, text_chunks, word_hashes
 from haulhouse.llm.vocabulary import Vocabulary
 from haulhouse.sources.scratch import checkpointed
 
@@ -35,29 +32,27 @@ _WORDS_PER_BATCH = 1 << 18
 class _Block:
     """Gathers texts as their distinct words and the word at each position."""
 
-    def __init__(self, pattern: str) -> None:
+    def __init__(self) -> None:
         self.bytes = 0
-        self._split = regex.compile(pattern).findall
-        self._number_of = defaultdict(count().__next__)
-        self._keys, self._word_counts, self._positions = [], [], array("i")
+        self._keys, self._word_counts, self._words = [], [], []
 
-    def add(self, batch: pa.RecordBatch) -> None:
+    def add(self, batch: pa.RecordBatch, words: pa.ListArray) -> None:
         self.bytes += batch.nbytes
         self._keys.append(pa.concat_arrays([batch["key"]]))
-        for text in batch["text"].to_pylist():
-            words = self._split(text)
-            self._word_counts.append(len(words))
-            self._positions.extend(map(self._number_of.__getitem__, words))
+        self._word_counts.append(list_lengths(words))
+        self._words.append(words.flatten().dictionary_encode())
 
     def to_row(self, partitions: int) -> pa.RecordBatch:
         """Renumber the words from the most frequent, which packs best, and sort them into packets."""
-        words = [word.encode() for word in self._number_of]
-        positions = np.frombuffer(self._positions, np.int32)
-        routes = (np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64) % partitions).astype(np.int32)
+        coded = pa.chunked_array(self._words).unify_dictionaries()
+        words, positions = coded.chunk(0).dictionary, np.concatenate([part.indices.to_numpy() for part in coded.chunks])
+        routes = np.empty(len(words), np.int32)
+        for part in text_chunks(words):
+            routes[part] = word_hashes(words[part]) % partitions
         by_frequency = np.lexsort([routes, -np.bincount(positions)])
         routes = routes[by_frequency]
         by_route = np.argsort(routes, kind="stable")
-        outgoing, targets = pa.array(words, pa.large_binary()).take(by_frequency[by_route]), routes[by_route]
+        outgoing, targets = words.take(by_frequency[by_route]), routes[by_route]
         packets = [
             {"route": targets[first], "words": pack_texts(Texts.of(outgoing.slice(first, size)))}
             for first, size in zip(*runs(changes(targets)))
@@ -66,7 +61,7 @@ class _Block:
         return pa.record_batch(
             {
                 "keys": lists_of(keys, np.array([0, len(keys)])),
-                "word_counts": [pack_integers(np.array(self._word_counts))],
+                "word_counts": [pack_integers(np.concatenate(self._word_counts))],
                 "positions": [pack_integers(np.argsort(by_frequency).astype(np.int32)[positions])],
                 "routes": [pack_integers(routes)],
                 "packets": pa.array([packets], pa.list_(pa.struct({"route": pa.int32(), "words": pa.binary()}))),
@@ -74,14 +69,14 @@ class _Block:
         )
 
 
-def _split_into_blocks(texts: DataFrame, pattern: str, block_bytes: int, partitions: int) -> DataFrame:
+def _split_into_blocks(texts: DataFrame, split: Splitter, block_bytes: int, partitions: int) -> DataFrame:
     def split_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = _Block(pattern)
+        block = _Block()
         for batch in small_batches(batches, "text", min(block_bytes, 1 << 20)):
-            block.add(batch)
+            block.add(batch, split(batch["text"]))
             if block.bytes >= block_bytes:
                 yield block.to_row(partitions)
-                block = _Block(pattern)
+                block = _Block()
         if block.bytes:
             yield block.to_row(partitions)
 
@@ -146,8 +141,6 @@ def encode(
     no tokens, and broken UTF-8 is encoded as the replacement character. Other columns are ignored. ``block_bytes``
     bounds a task's memory and does not change the result.
     """
-    if regex.compile(vocabulary.pattern).groups:
-        raise ValueError("the split pattern must not have capturing groups")
 
     def reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,7 +149,7 @@ def encode(
 
     texts = documents.select(F.col(key).alias("key"), valid_text(text).alias("text"))
     partitions = shuffle_partitions(texts)
-    blocks = _split_into_blocks(texts, vocabulary.pattern, block_bytes, partitions)
+    blocks = _split_into_blocks(texts, splitter(vocabulary.pattern), block_bytes, partitions)
     packets = blocks.select("block", F.inline("packets")).repartitionById(partitions, "route")
     replies = (
         _encode_packets(packets, vocabulary)

@@ -6,8 +6,7 @@ from heapq import heapify, heappop, heappush
 from pathlib import Path
 from typing import NamedTuple
 
-# The usual split into words: contractions, then letters, digits or signs with one space before, then white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from haulhouse.llm.splitting import SPLIT_PATTERN
 
 # A tokenizer goes to every executor, so its size is bounded.
 MOST_TOKENIZER_BYTES = 64 << 20

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from haulhouse.llm import bpe, jobs
 from haulhouse.llm.packing import pack_integers, pack_texts, unpack_integers, unpack_texts
+from haulhouse.llm.splitting import SPLIT_PATTERN, splitter
 from haulhouse.llm.texts import Texts
 from haulhouse.llm.vocabulary import Vocabulary, read_vocabulary
 from tests.llm.support import ODD_ROWS, checked, documents, in_order, prose, stored, with_clashing_columns
@@ -43,6 +44,19 @@ def test_packing_loses_nothing(integers, texts):
     assert unpack_texts(pack_texts(Texts.of(pa.array(texts, pa.binary())))).to_arrow().to_pylist() == texts
 
 
+@pytest.fixture(scope="module")
+def splitters():
+    """The usual split, and the same pattern written so that it goes to the regular expression engine."""
+    return splitter(SPLIT_PATTERN), splitter(f"(?:{SPLIT_PATTERN})")
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(texts=st.lists(st.text("'''   \n\xa0sstrevmlld1½.é語😀", max_size=12) | st.text(max_size=5), max_size=6))
+def test_the_usual_split_gives_the_matches_of_its_pattern(splitters, texts):
+    by_kinds, by_pattern = (split(pa.array(texts, pa.string())).to_pylist() for split in splitters)
+    assert by_kinds == by_pattern
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(word=st.text("aaeenthñ語", min_size=1, max_size=40))
 def test_a_word_is_merged_as_the_library_merges_it(vocabulary, library, word):
