@@ -5,14 +5,17 @@ before anything is multiplied (Bayardo, Ma and Srikant, 2007):
 
 1. Copies of a text are one row.
 2. A row goes if too many of its shingles occur in no other row.
-3. The remaining rows are cut into blocks, similar rows together. Two rows can be linked only if their sizes are close
-   and they share one of their rarest shingles, so a row is sent only to the pairs of blocks where it has such a partner.
-4. Each pair of blocks is multiplied in one task. It returns link counts and a spanning forest instead of its pairs,
-   so even a huge group of near copies is spread over many tasks and never listed pair by pair.
+3. Rows that lie very close to one leader are all linked to each other, because the Jaccard distance is a metric. Such
+   a clique is never multiplied with itself, so a huge group of close copies costs one comparison per row.
+4. The rows are cut into blocks, similar rows together. Two rows can be linked only if their sizes are close and they
+   share one of their rarest shingles, so a row is sent only to the pairs of blocks where it has such a partner.
+5. Each pair of blocks is multiplied in one task. It returns link counts and a spanning forest instead of its pairs,
+   so a large group of looser copies is spread over many tasks and never listed pair by pair.
 """
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from math import ceil
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +61,10 @@ class Similarity(NamedTuple):
         """Whether the part is at least the threshold's share of the whole."""
         return part * 100 >= whole * self.percent
 
+    def halved(self) -> Self:
+        """The similarity of half the distance. Two texts that have it with a third are linked to each other."""
+        return self._replace(percent=ceil((100 + self.percent) / 2))
+
 
 def _lone_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each ``row`` that has any, the number of ``lone`` shingles, which occur in no other row."""
@@ -93,39 +100,74 @@ def _lone_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _blocked_rows(texts: DataFrame, similarity: Similarity, block_rows: int, scratch: Scratch) -> DataFrame:
-    """The rows that share enough shingles to have a link, each with its ``shingles`` and its ``block``."""
+def _hopeful_sets(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The rows that share enough shingles to have a link, each with its ``shingles``."""
     size = F.col("size")
     counted = texts.select("row", "size").join(_lone_shingles(texts, similarity), "row", "left")
     hopeful = scratch.write(counted.where((size > 0) & similarity.reaches(size - F.zeroifnull("lone"), size))).rows
     shingles = text_udf(similarity.shingles, "array<long>")("data")
-    sets = texts.join(hopeful, "row", "left_semi").select("row", "size", "copies", shingles.alias("shingles"))
-    sets = scratch.write(sets).rows
+    return texts.join(hopeful, "row", "left_semi").select("row", "size", "copies", shingles.alias("shingles"))
 
-    # Two sets have the same least hash as often as they are similar, so this order keeps most links inside a block.
-    placed = sets.select("row", "size", F.array_min("shingles").alias("least"))
-    places = F.ceil(size / _SHINGLES_PER_PLACE)
-    placed = running_totals(placed, ["least", "size", "row"], {"place": places}).rows
-    blocks = placed.select("row", F.floor((F.col("place") - places) / block_rows).alias("block"))
-    return scratch.write(sets.join(blocks, "row")).rows
 
+def _rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough of each ``row``'s rarest shingles that it has one of them in common with every row linked to it.
 
-def _partner_blocks(rows: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """For each ``row``, every ``other`` block that may hold a row linked to it, its own block included."""
-    size = F.col("size")
-    entries = rows.select("row", "size", "block", F.explode("shingles").alias("shingle"))
+    A row's commonest shingles, if fewer than the overlap it needs, cannot link it. The rarest one in common with
+    any linked row is therefore among the rest of both.
+    """
+    entries = sets.select("row", "size", F.explode("shingles").alias("shingle"))
     shared = lookup(entries, entries.groupBy("shingle").count().where("count > 1"), "shingle")
-    # A row's commonest shingles, if fewer than the overlap it needs, cannot link it. The rarest one in common with
-    # any linked row is therefore among the rest of both.
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("count"), "shingle")).cast("long")
-    rarest = shared.withColumn("rank", rank).where(similarity.reaches(F.col("rank"), size))
-    rarest = scratch.write(rarest.select(entries.columns)).rows
+    ranked = shared.withColumn("rank", rank)
+    return ranked.where(similarity.reaches(F.col("rank"), F.col("size"))).select("row", "shingle")
+
+
+def _leaders(sets: DataFrame, rarest: DataFrame, closeness: Similarity) -> DataFrame:
+    """Each row's ``leader``, and the ``order`` in which it is to be placed.
+
+    Every shingle draws one of its rows, and a row is compared with the one that its most crowded shingle drew. It
+    follows that row if the two have the given closeness, and otherwise leads itself.
+    """
+    draws = rarest.groupBy("shingle").agg(F.struct(F.count("*"), F.min_by("row", F.xxhash64("row")).alias("drawn")))
+    offered = lookup(rarest, draws.toDF("shingle", "draw"), "shingle")
+    chosen = offered.groupBy("row").agg(F.max("draw")["drawn"].alias("drawn"))
+    compared = lookup(sets.join(chosen, "row"), sets.select("row", "shingles").toDF("drawn", "theirs"), "drawn")
+
+    overlap = F.size(F.array_intersect("shingles", "theirs")).cast("long")
+    is_close = closeness.reaches(overlap, F.col("size") + F.size("theirs") - overlap)
+    leader = F.when(F.col("is_close"), F.col("drawn")).otherwise(F.col("row"))
+    leading = F.when(F.col("is_close"), F.col("theirs")).otherwise(F.col("shingles"))
+    # Two sets have the same least hash as often as they are similar, so this order keeps most links inside a block.
+    order = F.array(F.array_min(leading), F.size(leading), leader, "row")
+    return compared.withColumn("is_close", is_close).select(
+        "row", "size", "copies", leader.alias("leader"), order.alias("order")
+    )
+
 
-    holders = rarest.groupBy("shingle", F.col("block").alias("other")).agg(
+def _placed(led: DataFrame, block_rows: int) -> DataFrame:
+    """Add each row's ``block``, and the documents in its leader's ``clique``."""
+    places = F.ceil(F.col("size") / _SHINGLES_PER_PLACE)
+    lined_up = running_totals(led, ["order"], {"place": places}).rows
+    cliques = led.groupBy("leader").agg(F.sum("copies").alias("clique"))
+    blocked = lined_up.withColumn("block", F.floor((F.col("place") - places) / block_rows)).drop("order", "place")
+    return lookup(blocked, cliques, "leader")
+
+
+def _partner_blocks(placed: DataFrame, rarest: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``row``, every ``other`` block, or its own, that may hold a linked row outside its clique."""
+    size = F.col("size")
+    entries = rarest.join(placed, "row")
+    largest_cliques = entries.groupBy("shingle").agg(F.max(F.struct("clique", "leader"))["leader"].alias("main"))
+    entries = lookup(entries, largest_cliques, "shingle").withColumn("in_main", F.col("leader") == F.col("main"))
+    holders = entries.groupBy("shingle", "in_main", F.col("block").alias("other")).agg(
         F.min(size).alias("smallest"), F.max(size).alias("largest")
     )
+
+    # The rows of a shingle's largest clique look only for its other rows, so that clique never joins itself.
+    sought = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True]))
+    met = lookup(entries.withColumn("in_main", F.explode(sought)), holders, ["shingle", "in_main"])
     sizes_fit = similarity.reaches(size, F.col("smallest")) & similarity.reaches(F.col("largest"), size)
-    return lookup(rarest, holders, "shingle").where(sizes_fit).select("row", "other").distinct()
+    return met.where(sizes_fit).select(*placed.columns, "other").distinct()
 
 
 def _roots(is_linked: np.ndarray) -> np.ndarray:
@@ -138,32 +180,49 @@ def _roots(is_linked: np.ndarray) -> np.ndarray:
         roots = least[least]
 
 
-def _links(rows: DataFrame, partners: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each pair of blocks in which a ``row`` has links: to how many documents, and a ``root`` that they lead to."""
+def _multiplied_links(sets: DataFrame, partners: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each pair of blocks in which a ``row`` has links outside its clique: how many, and a ``root`` they lead to."""
 
     def multiply(tile: pa.Table) -> pa.Table:
         row, size, copies, block = (tile[name].to_numpy() for name in ("row", "size", "copies", "block"))
         left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-        sets = tile["shingles"].combine_chunks()
-        overlaps = overlap_counts(sets.take(left), sets.take(right))
+        shingles, leader = tile["shingles"].combine_chunks(), tile["leader"].to_numpy()
+        overlaps = overlap_counts(shingles.take(left), shingles.take(right))
 
         is_linked = np.zeros((len(tile), len(tile)), bool)
         is_linked[np.ix_(left, right)] = similarity.reaches(overlaps, size[left, None] + size[right] - overlaps)
-        is_linked |= is_linked.T
-        np.fill_diagonal(is_linked, False)
+        is_linked = (is_linked | is_linked.T) & (leader != leader[:, None])
         links = is_linked @ copies
         return pa.table({"row": row, "links": links, "root": row[_roots(is_linked)]}).filter(links > 0)
 
     return (
-        lookup(partners, rows, "row")
+        lookup(partners, sets.select("row", "shingles"), "row")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .groupBy("low", "high")
         .applyInArrow(multiply, "row long, links long, root long")
     )
 
 
-def _text_groups(documents: DataFrame, similarity: Similarity, key: str, text: str, block_rows: int) -> DataFrame:
-    """Each distinct text's ``digest``, ``size`` and ``links``, and the least key and digest, ``first``, of its group."""
+def _links(
+    texts: DataFrame, similarity: Similarity, closeness: Similarity, block_rows: int, scratch: Scratch
+) -> DataFrame:
+    """Rows of (row, links, root). A row's links add up to its number of them, and the roots span its component."""
+    sets = scratch.write(_hopeful_sets(texts, similarity, scratch)).rows
+    rarest = scratch.write(_rarest_shingles(sets, similarity)).rows
+    led = scratch.write(_leaders(sets, rarest, closeness)).rows
+    placed = scratch.write(_placed(led, block_rows)).rows
+    in_cliques = placed.select("row", F.col("clique") - F.col("copies"), "leader")
+    return _multiplied_links(sets, _partner_blocks(placed, rarest, similarity), similarity).union(in_cliques)
+
+
+def _text_groups(
+    documents: DataFrame, similarity: Similarity, closeness: Similarity, key: str, text: str, block_rows: int
+) -> DataFrame:
+    """Each distinct text's ``digest``, ``size`` and ``links``, and the least key and digest, ``first``, of its group.
+
+    A row follows a leader at the given ``closeness``. The groups are exact if that is at least the similarity, and
+    the numbers of links if it is at least the halved one.
+    """
     if similarity.words < 1 or not 0 < similarity.percent <= 100:
         raise ValueError("a shingle needs at least one word, and the threshold must be from 1 to 100 percent")
     spark = documents.sparkSession
@@ -175,8 +234,7 @@ def _text_groups(documents: DataFrame, similarity: Similarity, key: str, text: s
     )
     with scratch_space(spark) as scratch, shuffles_released(spark):
         texts = scratch.write(texts).rows
-        rows = _blocked_rows(texts, similarity, block_rows, scratch)
-        links = scratch.write(_links(rows, _partner_blocks(rows, similarity, scratch), similarity)).rows
+        links = scratch.write(_links(texts, similarity, closeness, block_rows, scratch)).rows
         components = connected_components(links.select("row", "root").toDF("a", "b")).toDF("row", "group")
 
         to_copies = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
@@ -206,9 +264,9 @@ def link_similar(
     ``block_rows`` bounds a task's memory and does not change the result.
     """
     own_digest, holder = spare_name(documents, "digest"), spare_name(documents, "group")
-    groups = _text_groups(documents, similarity, key, text, block_rows).select("digest", F.struct("*"))
+    groups = _text_groups(documents, similarity, similarity.halved(), key, text, block_rows)
     rows = documents.withColumn(own_digest, digest(text_bytes(text)))
-    rows = lookup(rows, groups.toDF(own_digest, holder), own_digest, "left")
+    rows = lookup(rows, groups.select("digest", F.struct("*")).toDF(own_digest, holder), own_digest, "left")
 
     group = F.col(holder)
     component = F.when(group["size"] > 0, group["first"]["key"]).otherwise(F.col(key))
@@ -228,7 +286,7 @@ def keep_one_of_similar(
 
     Texts without words belong to no group and all stay. Of rows with the same key and text, any one stays.
     """
-    groups = _text_groups(documents, similarity, key, text, block_rows)
+    groups = _text_groups(documents, similarity, similarity, key, text, block_rows)
     identity = spare_name(documents, "identity")
     rows = documents.withColumn(identity, F.struct(F.col(key).alias("key"), digest(text_bytes(text)).alias("digest")))
 

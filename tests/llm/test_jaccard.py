@@ -6,7 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from haulhouse.llm import jobs
+from haulhouse.llm import jaccard, jobs
 from haulhouse.llm.jaccard import Similarity, keep_one_of_similar, link_similar
 from haulhouse.llm.overlaps import overlap_counts
 from tests.llm.support import ODD_ROWS, checked, documents, in_order, prose, stored
@@ -37,7 +37,8 @@ def drifting_copies(seed, count):
     """Each text is new or a slightly edited earlier one, which makes chains and pairs on both sides of a threshold."""
     source, texts = random.Random(seed), []
     for _ in range(count):
-        words = (source.choice(texts) if texts and source.random() < 0.8 else "the same start " + prose(source, 60)).split()
+        is_copy = texts and source.random() < 0.8
+        words = (source.choice(texts) if is_copy else "the same start " + prose(source, 60)).split()
         for _ in range(source.randrange(3)):
             place = source.randrange(len(words))
             words[place : place + source.randrange(2)] = source.choice([[], [words[place].upper()], [prose(source, 1)]])
@@ -68,6 +69,13 @@ def test_odd_rows_and_drifting_copies(cluster_like, size, percent, block_rows):
     assert checked(linked, *RESULT) == by_all_pairs(corpus, size, percent)
 
 
+def test_close_copies_are_all_linked_without_being_multiplied(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "overlap_counts", None)
+    page = prose(random.Random(5), 200)
+    corpus = documents(spark, [(key, f"{page} visitor{key}") for key in range(3000)])
+    assert rows(link_similar(corpus).groupBy("component_id", "n_links").count()) == [(0, 2999, 3000)]
+
+
 def test_very_long_texts_are_compared_whole(spark):
     source = random.Random(3)
     start, end = prose(source, 150_000), prose(source, 50_000)
@@ -78,8 +86,10 @@ def test_very_long_texts_are_compared_whole(spark):
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(4), 50)
     corpus = [(8, text), (4, f"{text} more"), (None, text), (9, "other words"), (907, ""), *ODD_ROWS]
-    kept = checked(keep_one_of_similar(documents(spark, corpus)), "doc_id", "text")
-    assert kept == in_order(set(corpus) - {(8, text), (None, text)})
+    drifting = {1000 + key: text for key, text in drifting_copies(6, 150)}
+    firsts = {(first, drifting[first]) for _, _, first, _ in by_all_pairs(list(drifting.items()), 5, 80)}
+    kept = keep_one_of_similar(documents(spark, [*corpus, *drifting.items()]), block_rows=16)
+    assert checked(kept, "doc_id", "text") == in_order(set(corpus) - {(8, text), (None, text)} | firsts)
 
 
 def test_an_empty_table(spark):
