@@ -12,11 +12,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.llm.columns import shuffle_partitions, text_udf, valid_text
+from haulhouse.llm.columns import bound_batches, shuffle_partitions, spare_name, valid_text
 from haulhouse.llm.packing import pack_integers, pack_texts, unpack_integers, unpack_texts
 from haulhouse.llm.ragged import changes, chunks, list_lengths, lists_of, offsets_of, runs
 from haulhouse.llm.splitting import Splitter, splitter
@@ -45,12 +44,13 @@ class _Block:
     def to_row(self, partitions: int) -> pa.RecordBatch:
         """Renumber the words from the most frequent, which packs best, and sort them into packets."""
         coded = pa.chunked_array(self._words).unify_dictionaries()
-        words, positions = coded.chunk(0).dictionary, np.concatenate([part.indices.to_numpy() for part in coded.chunks])
+        self._words.clear()
+        words, positions = coded.chunk(0).dictionary, [part.indices.to_numpy() for part in coded.chunks]
         routes = np.empty(len(words), np.int32)
         for part in text_chunks(words):
             routes[part] = word_hashes(words[part]) % partitions
-        by_frequency = np.lexsort([routes, -np.bincount(positions)])
-        routes = routes[by_frequency]
+        by_frequency = np.lexsort([routes, -sum(np.bincount(part, minlength=len(words)) for part in positions)])
+        routes, number_of = routes[by_frequency], np.argsort(by_frequency).astype(np.int32)
         by_route = np.argsort(routes, kind="stable")
         outgoing, targets = words.take(by_frequency[by_route]), routes[by_route]
         packets = [
@@ -62,7 +62,7 @@ class _Block:
             {
                 "keys": lists_of(keys, np.array([0, len(keys)])),
                 "word_counts": [pack_integers(np.concatenate(self._word_counts))],
-                "positions": [pack_integers(np.argsort(by_frequency).astype(np.int32)[positions])],
+                "positions": [pack_integers(np.concatenate([number_of[part] for part in positions]))],
                 "routes": [pack_integers(routes)],
                 "packets": pa.array([packets], pa.list_(pa.struct({"route": pa.int32(), "words": pa.binary()}))),
             }
@@ -147,6 +147,7 @@ def encode(
             for block in batch.to_struct_array():
                 yield from _reassemble(block)
 
+    bound_batches(documents)
     texts = documents.select(F.col(key).alias("key"), valid_text(text).alias("text"))
     partitions = shuffle_partitions(texts)
     blocks = _split_into_blocks(texts, splitter(vocabulary.pattern), block_bytes, partitions)
@@ -167,16 +168,18 @@ def encode(
 def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes that each row's ids stand for, in the place of any column of that name.
 
-    The ids are joined to the table of token bytes. That table is as small as the vocabulary, so it goes to every
-    task and is hash-joined there, a column of ids at a time: nothing is shuffled, and the tokens stay in their order.
+    The ids are joined to the table of token bytes on the map side. That table is as small as the vocabulary, so every
+    task gets it in the order of its ids, and an id finds its row by position. Nothing is exploded or shuffled, and a
+    task that also encodes needs no second Python worker.
+
     A null or empty list gives no bytes, and a list with an unknown or null id gives null. Other columns pass through.
     """
-    token_bytes = pa.table({"id": pa.array(vocabulary.ranks.values(), pa.int32()), "bytes": list(vocabulary.ranks)})
-
-    def join_token_bytes(lists: pa.ListArray) -> pa.Array:
-        matches = pc.index_in(lists.flatten(), token_bytes["id"])
-        pieces, first_tokens = Texts.of(token_bytes["bytes"].chunk(0).take(matches)), offsets_of(list_lengths(lists))
-        unmatched = np.diff(np.searchsorted(np.flatnonzero(matches.is_null()), first_tokens))
-        return pc.if_else(unmatched == 0, Texts(pieces.data, pieces.offsets[first_tokens]).to_arrow(), None)
-
-    return rows.withColumn("decoded", text_udf(join_token_bytes, "binary")(ids))
+    token_of = {rank: token for token, rank in vocabulary.ranks.items()}
+    token_bytes = pa.table({"bytes": [[token_of.get(rank) for rank in range(max(token_of) + 1)]]})
+    # Only strings can be concatenated from a list, and a cast leaves their bytes as they are.
+    by_id = rows.sparkSession.createDataFrame(token_bytes).select(F.col("bytes").cast("array<string>")).scalar()
+
+    table, pieces = spare_name(rows, "token_bytes"), F.col("decoded")
+    matched = F.transform(F.coalesce(ids, F.array()), lambda token: F.get(table, token))
+    joined = rows.withColumn(table, by_id).withColumn("decoded", matched).drop(table)
+    return joined.withColumn("decoded", F.when(F.forall(pieces, F.isnotnull), F.array_join(pieces, "").cast("binary")))

@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 from haulhouse.functions.columns import ColumnOrName
 from haulhouse.llm.texts import text_chunks
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(rows: DataFrame) -> None:
+    """Have the rows' session hand Python 4 MB at a time from now on, unless it has a limit of its own.
+
+    A batch is held several times outside the heap, and Spark's usual one is 10,000 whole documents. The setting is
+    read when a plan runs, so it has to outlast the call that makes the plan.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, 4 << 20)
+
 
 def text_bytes(text: str) -> Column:
     """A text column as UTF-8 bytes, with null as empty."""

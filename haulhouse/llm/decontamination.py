@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.llm.automaton import UNKNOWN_WORD, SuffixAutomaton, WindowIndex
-from haulhouse.llm.columns import text_bytes, text_udf, with_fields
+from haulhouse.llm.columns import bound_batches, text_bytes, text_udf, with_fields
 from haulhouse.llm.mapped import MOST_MAPPED_BYTES, SERIALIZED, MappedFile, publish, serialized
 from haulhouse.llm.ragged import changes, lists_of, offsets_of, ranges, runs, struct_of
 from haulhouse.llm.texts import NOT_ALPHANUMERIC, SPANS, Spans, Texts, Words
@@ -147,6 +147,7 @@ def decontaminate(
             kept=in_bytes.cut_from(Texts.of(column)).to_arrow(),
         )
 
+    bound_batches(documents)
     judged = with_fields(documents, text_udf(find_items, _FINDINGS)(text_bytes(text)))
     is_contaminated = (F.col("n_hit") > 0) & (F.col("n_hit") * 100 >= F.col("n_words") * coverage_percent)
     return judged.withColumns({"kept": F.col("kept").cast("string"), "contaminated": is_contaminated})

@@ -22,7 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.llm.columns import digest, shuffle_partitions, spare_name, text_bytes, text_udf, with_fields
+from haulhouse.llm.columns import (
+    bound_batches,
+    digest,
+    shuffle_partitions,
+    spare_name,
+    text_bytes,
+    text_udf,
+    with_fields,
+)
 from haulhouse.llm.overlaps import overlap_counts
 from haulhouse.llm.ragged import changes, distinct_per_piece, list_lengths, lists_of, offsets_of, ranges
 from haulhouse.llm.texts import WHITE_SPACE, Texts, range_hashes, small_batches, word_hashes
@@ -225,6 +233,7 @@ def _text_groups(
     """
     if similarity.words < 1 or not 0 < similarity.percent <= 100:
         raise ValueError("a shingle needs at least one word, and the threshold must be from 1 to 100 percent")
+    bound_batches(documents)
     spark = documents.sparkSession
     texts = (
         documents.select(F.col(key).alias("key"), text_bytes(text).alias("data"))

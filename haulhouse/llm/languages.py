@@ -13,7 +13,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.llm.columns import text_udf, valid_text, with_fields
+from haulhouse.llm.columns import bound_batches, text_udf, valid_text, with_fields
 from haulhouse.llm.ragged import lists_of, piece_numbers, ranges, struct_of
 from haulhouse.llm.texts import Texts, plain_words
 
@@ -115,5 +115,6 @@ def identify_languages(
         rejected = (margin < min_margin) | (names == UNDETERMINED)
         return struct_of(language=pa.array(names, pa.string()), margin=margin, rejected=rejected)
 
+    bound_batches(documents)
     identify = text_udf(best_languages, "language string, margin double, rejected boolean")
     return with_fields(documents, identify(valid_text(text), valid_text(text).rlike(_LETTER)))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.llm.columns import digest, spare_name, text_bytes
+from haulhouse.llm.columns import bound_batches, digest, spare_name, text_bytes
 from haulhouse.llm.ragged import changes, list_lengths, piece_numbers, ranges, runs
 from haulhouse.llm.texts import Texts, range_hashes, small_batches, word_hashes
 from haulhouse.operators.joins import lookup
@@ -218,6 +218,7 @@ def with_repeats(documents: DataFrame, text: str, owner: Column, windows: Window
     """
     if not 0 < windows.gram <= windows.length:
         raise ValueError("the window must not be empty, and the minimiser must be a part of it")
+    bound_batches(documents)
     spark, data, source = documents.sparkSession, text_bytes(text), spare_name(documents, "source")
     texts = documents.select(digest(data), data, F.lit(1).cast("long"), owner.cast("long"))
     with scratch_space(spark) as scratch, shuffles_released(spark):

@@ -23,9 +23,8 @@ _INVERSE_HASH_BASE = pow(_HASH_BASE, -1, 1 << 64)
 
 
 def text_chunks(column: pa.Array, limit: int = _CHUNK_BYTES) -> Iterator[slice]:
-    """Slices of whole texts with about ``limit`` bytes or tokens, which bound memory whatever Spark's batch size."""
-    lengths = column.value_lengths() if pa.types.is_list(column.type) else pc.binary_length(column)
-    return chunks(lengths.fill_null(0).to_numpy(), limit)
+    """Slices of whole texts with about ``limit`` bytes, which bound working memory whatever Spark's batch size."""
+    return chunks(pc.binary_length(column).fill_null(0).to_numpy(), limit)
 
 
 def small_batches(

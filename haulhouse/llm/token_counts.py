@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from haulhouse.llm.columns import digest, spare_name, valid_text
+from haulhouse.llm.columns import bound_batches, digest, spare_name, valid_text
 from haulhouse.llm.ragged import offsets_of
 from haulhouse.llm.texts import Texts, small_batches
 from haulhouse.llm.vocabulary import read_tokenizer_file
@@ -117,6 +117,7 @@ def count_tokens(
     def stored_counts() -> DataFrame:
         return table.read().where(F.col("tokenizer_digest") == release).drop("tokenizer_digest")
 
+    bound_batches(documents)
     spark, content, release = documents.sparkSession, valid_text(text), F.lit(tokenizer.digest)
     table = StoredTable(spark, output_folder(spark, cache), TOKEN_COUNTS)
     contents = documents.select(digest(content).alias("content_digest"), content.alias("content"))

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.llm.columns import text_udf, valid_text
+from haulhouse.llm.columns import bound_batches, text_udf, valid_text
 from haulhouse.llm.factorization import Examples, Machine, Training, fit_machine, sigmoid
 from haulhouse.llm.ragged import distinct_per_piece, list_lengths, lists_of, offsets_of
 from haulhouse.llm.texts import plain_words, word_hashes
@@ -120,4 +120,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text: str = "t
         log_odds, _ = model.machine.evaluate(_as_examples(_hashed_terms(column), model.terms))
         return pa.array(sigmoid(log_odds))
 
+    bound_batches(documents)
     return documents.withColumn("toxicity", text_udf(toxicity, "double")(valid_text(text)))
