@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.generation.deliveries import numbered_deliveries, plan_stops
-from haulhouse.generation.fleet import generate_drivers, generate_vehicles
+from haulhouse.generation.fleet import LICENSE_DIGITS, PLATE_LETTERS, generate_drivers, generate_vehicles
 from haulhouse.generation.maintenance import numbered_maintenance, plan_services
 from haulhouse.generation.routes import generate_routes
 from haulhouse.generation.trips import generate_trips
@@ -21,7 +21,10 @@ from haulhouse.sources.scratch import checkpointed
 
 @dataclass(frozen=True)
 class Sizes:
-    """How many rows to make. The other tables follow from these, unless a limit keeps only their first rows."""
+    """How many rows to make. The other tables follow from these, unless a limit keeps only their first rows.
+
+    Plates and licenses have one length throughout their table, and a table that it cannot keep unique is refused.
+    """
 
     vehicles: int
     drivers: int
@@ -29,6 +32,8 @@ class Sizes:
     route_limit: int | None = None
     delivery_limit: int | None = None
     maintenance_limit: int | None = None
+    plate_letters: int = PLATE_LETTERS
+    license_digits: int = LICENSE_DIGITS
 
 
 def write_tables(city_distances: DataFrame, hub: str, sizes: Sizes, seed: int, as_of: date, folder: str) -> None:
@@ -41,10 +46,12 @@ def write_tables(city_distances: DataFrame, hub: str, sizes: Sizes, seed: int, a
         conform(kept, table).write.parquet(table_path(folder, table.name))
         return read_table(spark, folder, table.name)
 
+    fleet = generate_vehicles(spark, sizes.vehicles, seed, as_of, sizes.plate_letters)
+    staff = generate_drivers(spark, sizes.drivers, seed, as_of, sizes.license_digits)
     vehicles, drivers, routes = concurrently(
         spark,
-        lambda: write(VEHICLES, generate_vehicles(spark, sizes.vehicles, seed, as_of)),
-        lambda: write(DRIVERS, generate_drivers(spark, sizes.drivers, seed, as_of)),
+        lambda: write(VEHICLES, fleet),
+        lambda: write(DRIVERS, staff),
         lambda: write(ROUTES, generate_routes(city_distances, hub, seed), sizes.route_limit),
     )
     trips = write(TRIPS, generate_trips(vehicles, drivers, routes, sizes.trips, seed, as_of))

@@ -1,6 +1,7 @@
 """Vehicles and drivers."""
 
 from datetime import date
+from itertools import count
 from string import ascii_uppercase
 from typing import NamedTuple
 
@@ -35,10 +36,10 @@ VEHICLE_MIX = (
 ACTIVE_VEHICLE_SHARE = 0.9
 ACTIVE_DRIVER_SHARE = 0.95
 
-# A plate has three letters and a number from 100 to 999. A license has ten digits, the first not 0.
+# A plate is some letters and a number from 100 to 999. A license is some digits, the first not 0.
+PLATE_LETTERS = 3
+LICENSE_DIGITS = 10
 _PLATE_NUMBERS = range(100, 1000)
-PLATES = len(ascii_uppercase) ** 3 * len(_PLATE_NUMBERS)
-LICENSE_NUMBERS = range(10**9, 10**10)
 
 _DAYS_PER_YEAR = 365
 
@@ -48,24 +49,35 @@ def _day_near(as_of: date, draws: Draws, tag: str, earliest: int, latest: int) -
     return F.date_add(F.lit(as_of), draws.integer(tag, earliest, latest).cast("int"))
 
 
-def _license_plate(seed: int) -> Column:
-    """A plate that no other vehicle id gets. Once all 15.8 million are used, a series number is added."""
-    plate = scrambled("vehicle_id", seed, PLATES)
-    alphabet, numbers = len(ascii_uppercase), len(_PLATE_NUMBERS)
-    letters = (item_at(ascii_uppercase, quotient(plate, numbers * alphabet**place) % alphabet) for place in range(3))
-    number = (plate % numbers + _PLATE_NUMBERS.start).cast("string")
-    series = quotient(F.col("vehicle_id") - 1, PLATES)
-    return F.concat_ws("-", F.concat(*letters, number), F.when(series > 0, series.cast("string")))
+def _plates_with(letters: int) -> int:
+    return len(ascii_uppercase) ** letters * len(_PLATE_NUMBERS)
 
 
-def generate_vehicles(spark: SparkSession, size: int, seed: int, as_of: date) -> DataFrame:
-    """Vehicles with unique plates, acquired in the last five years."""
+def plate_letters_for(vehicles: int) -> int:
+    """The fewest letters, from the usual three on, that give each of so many vehicles a plate of its own."""
+    return next(letters for letters in count(PLATE_LETTERS) if _plates_with(letters) >= vehicles)
+
+
+def _license_plate(seed: int, length: int) -> Column:
+    """A plate with ``length`` letters that no other vehicle id gets."""
+    plate = scrambled("vehicle_id", seed, _plates_with(length))
+    places = (quotient(plate, _plates_with(place)) % len(ascii_uppercase) for place in range(length))
+    number = plate % len(_PLATE_NUMBERS) + _PLATE_NUMBERS.start
+    return F.concat(*(item_at(ascii_uppercase, place) for place in places), number.cast("string"))
+
+
+def generate_vehicles(
+    spark: SparkSession, size: int, seed: int, as_of: date, plate_letters: int = PLATE_LETTERS
+) -> DataFrame:
+    """Vehicles with unique plates of one format, acquired in the last five years."""
+    if size > _plates_with(plate_letters):
+        raise ValueError(f"{size} vehicles need plate_letters of {plate_letters_for(size)}, not {plate_letters}")
     draws = Draws(seed, "vehicle_id")
     drawn = draws.weighted_choice("type", {index: model.weight for index, model in enumerate(VEHICLE_MIX)})
     is_active = draws.chance("vehicle in service", ACTIVE_VEHICLE_SHARE)
     return row_ids(spark, size, "vehicle_id").withColumns(
         {
-            "license_plate": _license_plate(seed),
+            "license_plate": _license_plate(seed, plate_letters),
             "vehicle_type": item_at([model.name for model in VEHICLE_MIX], drawn),
             "capacity_kg": item_at([model.capacity_kg for model in VEHICLE_MIX], drawn).cast(AMOUNT),
             "fuel_type": item_at([model.fuel_type for model in VEHICLE_MIX], drawn),
@@ -75,12 +87,15 @@ def generate_vehicles(spark: SparkSession, size: int, seed: int, as_of: date) ->
     )
 
 
-def generate_drivers(spark: SparkSession, size: int, seed: int, as_of: date) -> DataFrame:
+def generate_drivers(
+    spark: SparkSession, size: int, seed: int, as_of: date, license_digits: int = LICENSE_DIGITS
+) -> DataFrame:
     """Drivers hired five years to a week ago, whose unique licenses run out within three years."""
-    if size > len(LICENSE_NUMBERS):
-        raise ValueError(f"there are only {len(LICENSE_NUMBERS)} license numbers")
+    licenses = range(10 ** (license_digits - 1), 10**license_digits)
+    if size > len(licenses):
+        raise ValueError(f"{size} drivers need more license_digits than {license_digits}")
     draws = Draws(seed, "driver_id")
-    license_number = scrambled("driver_id", seed, len(LICENSE_NUMBERS)) + LICENSE_NUMBERS.start
+    license_number = scrambled("driver_id", seed, len(licenses)) + licenses.start
     is_active = draws.chance("driver in service", ACTIVE_DRIVER_SHARE)
     return row_ids(spark, size, "driver_id").withColumns(
         {

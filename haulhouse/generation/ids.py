@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 2_000_000
 
-# Any prime that does not divide a space maps it one to one. This one keeps the products within 64 bits.
+# Any prime that does not divide a space maps it one to one.
 _MULTIPLIER = 982_451_653
 
 
@@ -21,4 +21,4 @@ def scrambled(row_id: str, seed: int, space: int) -> Column:
     Drawing such numbers at random would repeat some, and finding the repeats would take a shuffle.
     """
     offset = F.pmod(F.xxhash64(F.lit(str(seed))), space)
-    return (F.col(row_id) % space * _MULTIPLIER + offset) % space
+    return ((F.col(row_id).cast("decimal(19,0)") * _MULTIPLIER + offset) % space).cast("bigint")

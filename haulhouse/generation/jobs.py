@@ -29,12 +29,14 @@ def generate_dataset(
 ) -> DataFrame:
     """Write six new related tables of any size, run the quality checks on them, and write their JSON summary.
 
-    Without ``sizes`` there are as many vehicles, drivers and trips as in the source; with them, only the source's
-    list of city distances is read. Returns one row with the written row counts and the verdict.
+    Without ``sizes`` there are as many vehicles, drivers and trips as in the source, and plates as long as that
+    takes. With them, only the source's list of city distances is read. Returns one row with the written row counts
+    and the verdict.
     """
     if sizes is None:
         given = {name: read_table(spark, source, name) for name in ("vehicles", "drivers", "trips")}
-        sizes = Sizes(*row_counts(given).first())
+        counts = row_counts(given).first()
+        sizes = Sizes(*counts, plate_letters=fleet.plate_letters_for(counts[0]))
     folder = output_folder(spark, output)
     dataset.write_tables(read_table(spark, source, "city_distances"), hub, sizes, seed, as_of, folder)
     return dataset.check_and_summarize(spark, folder, as_of).select(
@@ -43,17 +45,33 @@ def generate_dataset(
 
 
 def gen_vehicles(
-    spark: SparkSession, source: str, size: int | None = None, seed: int = SEED, as_of: date = AS_OF
+    spark: SparkSession,
+    source: str,
+    size: int | None = None,
+    seed: int = SEED,
+    as_of: date = AS_OF,
+    plate_letters: int | None = None,
 ) -> DataFrame:
-    """New vehicles with unique plates in the set mix of types; by default as many as the source has."""
-    return fleet.generate_vehicles(spark, _size_or_count(size, spark, source, "vehicles"), seed, as_of)
+    """New vehicles with unique plates in the set mix of types.
+
+    All plates have ``plate_letters`` letters, three by default, and a ``size`` for which that is too few is an
+    error. With neither given, the table is as large as the source's and has plates as long as that takes.
+    """
+    vehicles = _size_or_count(size, spark, source, "vehicles")
+    usual_letters = fleet.plate_letters_for(vehicles) if size is None else fleet.PLATE_LETTERS
+    return fleet.generate_vehicles(spark, vehicles, seed, as_of, plate_letters or usual_letters)
 
 
 def gen_drivers(
-    spark: SparkSession, source: str, size: int | None = None, seed: int = SEED, as_of: date = AS_OF
+    spark: SparkSession,
+    source: str,
+    size: int | None = None,
+    seed: int = SEED,
+    as_of: date = AS_OF,
+    license_digits: int = fleet.LICENSE_DIGITS,
 ) -> DataFrame:
     """New drivers with unique codes and licenses; by default as many as the source has."""
-    return fleet.generate_drivers(spark, _size_or_count(size, spark, source, "drivers"), seed, as_of)
+    return fleet.generate_drivers(spark, _size_or_count(size, spark, source, "drivers"), seed, as_of, license_digits)
 
 
 def gen_routes(spark: SparkSession, source: str, hub: str = HUB, seed: int = SEED) -> DataFrame:

@@ -64,6 +64,20 @@ def test_plates_stay_unique_after_all_are_used(spark):
     assert rows(vehicles, "count(*)", "count(DISTINCT license_plate)") == [(1001, 1001)]
 
 
+def test_plates_and_licenses_have_one_format_and_too_short_a_one_is_refused(spark, small):
+    db = duck(made=jobs.gen_vehicles(spark, small, 26 * 900, plate_letters=1))
+    assert_unique(db, "license_plate")
+    assert_all(db, "regexp_full_match(license_plate, '[A-Z][1-9][0-9]{2}')")
+    assert_all(duck(made=jobs.gen_vehicles(spark, small, 100, plate_letters=11)), "length(license_plate) = 14")
+    assert [fleet.plate_letters_for(size) for size in (0, 15_818_400, 15_818_401)] == [3, 3, 4]
+    with pytest.raises(ValueError, match="plate_letters of 4"):
+        jobs.gen_vehicles(spark, small, 15_818_401)
+
+    assert_unique(duck(made=jobs.gen_drivers(spark, small, 90, license_digits=2)), "license_number")
+    with pytest.raises(ValueError, match="license_digits"):
+        jobs.gen_drivers(spark, small, 91, license_digits=2)
+
+
 def test_drivers(spark, small):
     db = duck(made=jobs.gen_drivers(spark, small, SIZE))
     assert_unique(db, "driver_id", "license_number")
