@@ -1,20 +1,21 @@
 """Distinct counts, quantiles and frequent values without shuffling the values themselves."""
 
 from collections.abc import Sequence
-from math import ceil
+from math import ceil, isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from haulhouse.functions.measures import lateness_minutes
+from haulhouse.functions.numbers import HUNDREDTH
 from haulhouse.functions.times import month_key
 from haulhouse.plans.deliveries import with_destinations
-from haulhouse.schemas import Table
+from haulhouse.schemas import AMOUNT, Table
 
 # 2^14 registers, at most 16 kB per sketch, give a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 
-# A quantile's rank is off by at most the number of values over this.
+# The size of a quantile sketch. It keeps a quantile's rank within about a thousandth of all values.
 QUANTILE_ACCURACY = 2_000
 
 REACH_SKETCHES = Table(
@@ -27,7 +28,7 @@ def _hashed(column: str) -> Column:
     return F.when(F.isnotnull(column), F.xxhash64(column))
 
 
-def _percentiles(column: str, percents: Sequence[int], suffix: str = "") -> list[Column]:
+def _percentiles(column: str, percents: Sequence[int], suffix: str) -> list[Column]:
     """Aggregates named ``p<percent><suffix>`` that share one sketch."""
     estimates = F.percentile_approx(column, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return [estimates[index].alias(f"p{percent}{suffix}") for index, percent in enumerate(percents)]
@@ -65,32 +66,60 @@ def lateness_percentiles(
     )
 
 
+def _by_groups_of_tasks(rows: DataFrame) -> GroupedData:
+    """The first of two levels in which one sketch of a whole table is merged.
+
+    A plain aggregate would send the sketches of all n scanning tasks to a single one. With a group for each of about
+    the square root of n, no task on either level gets more than that many.
+    """
+    groups = isqrt(rows.rdd.getNumPartitions()) + 1
+    return rows.withColumn("group", F.spark_partition_id() % groups).groupBy("group")
+
+
 def heavy_customers(deliveries: DataFrame, share: float) -> DataFrame:
     """Every name with at least ``share`` of the deliveries, and none with less than four fifths of that.
 
-    A frequent-items sketch of k counters is off by at most 3.5/k of all rows. It is sized to keep that below a tenth
-    of the share, and names are reported from nine tenths of the share.
+    A frequent-items sketch of k counters is off by at most 3.5/k of all rows, however it was merged. It is sized to
+    keep that below a tenth of the share, and names are reported from nine tenths of the share.
     """
-    candidates, counters = ceil(1.25 / share), ceil(40 / share)
-    most_frequent = F.call_function("approx_top_k", "customer_name", F.lit(candidates), F.lit(counters))
+    candidates, counters = F.lit(ceil(1.25 / share)), F.lit(ceil(40 / share))
+    parts = _by_groups_of_tasks(deliveries).agg(
+        F.call_function("approx_top_k_accumulate", "customer_name", counters).alias("names"), F.count("*").alias("rows")
+    )
+    merged = F.call_function("approx_top_k_combine", "names", counters)
+    most_frequent = F.call_function("approx_top_k_estimate", "names", candidates)
     return (
-        deliveries.agg(most_frequent.alias("most_frequent"), F.count("*").alias("total_deliveries"))
-        .select(F.inline("most_frequent").alias("customer_name", "estimated_deliveries"), "total_deliveries")
+        parts.groupBy(F.lit("all"))
+        .agg(merged.alias("names"), F.sum("rows").alias("total_deliveries"))
+        .select(F.inline(most_frequent).alias("customer_name", "estimated_deliveries"), "total_deliveries")
         .where(F.col("estimated_deliveries") >= F.col("total_deliveries") * (0.9 * share))
     )
 
 
 def measure_profiles(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Per measure column: exact counts, and estimated distinct values and quartiles, all in one scan."""
+    """Per column of amounts: exact counts, and estimated distinct values and quartiles, all in one scan."""
+
+    def summary(column: str) -> Column:
+        return F.struct(
+            F.count(column).alias("values"),
+            F.count_if(F.isnull(column)).alias("nulls"),
+            F.hll_sketch_agg(_hashed(column), DISTINCT_PRECISION).alias("distinct"),
+            F.kll_sketch_agg_bigint((F.col(column) * 100).cast("bigint"), QUANTILE_ACCURACY).alias("hundredths"),
+        ).alias(column)
 
     def profile(column: str) -> Column:
-        distinct_values = F.hll_sketch_estimate(F.hll_sketch_agg(_hashed(column), DISTINCT_PRECISION))
+        part = F.col(column)
+        values, ranked = F.sum(part["values"]), F.kll_merge_agg_bigint(part["hundredths"], QUANTILE_ACCURACY)
+        quartiles = {
+            f"p{percent}": F.kll_sketch_get_quantile_bigint(ranked, F.lit(percent / 100)) for percent in (25, 50, 75)
+        }
         return F.struct(
             F.lit(column).alias("column_name"),
-            F.count(column).alias("value_count"),
-            F.count_if(F.isnull(column)).alias("null_count"),
-            distinct_values.alias("distinct_values"),
-            *_percentiles(column, (25, 50, 75)),
+            F.zeroifnull(values).alias("value_count"),
+            F.zeroifnull(F.sum(part["nulls"])).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(part["distinct"])).alias("distinct_values"),
+            *(F.when(values > 0, found * HUNDREDTH).cast(AMOUNT).alias(name) for name, found in quartiles.items()),
         )
 
-    return rows.agg(F.array(*map(profile, measures)).alias("profiles")).select(F.inline("profiles"))
+    parts = _by_groups_of_tasks(rows).agg(*map(summary, measures))
+    return parts.agg(F.array(*map(profile, measures)).alias("profiles")).select(F.inline("profiles"))

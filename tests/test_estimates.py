@@ -1,11 +1,12 @@
 """Estimates stay within their stated error of the exact answers."""
 
 import math
+from collections import Counter
 
 import pytest
 
 from haulhouse.estimates import jobs, sketches
-from tests.support import duck, rows
+from tests.support import duck, physical_plan, rows
 
 ROUTED = "deliveries JOIN trips USING (trip_id) JOIN routes USING (route_id)"
 
@@ -78,3 +79,17 @@ def test_heavy_customers_at_the_limit_among_far_more_names_than_counters(spark):
     found = rows(sketches.heavy_customers(deliveries, 0.005))
     assert len(found) == 20
     assert_heavy(found, counts)
+
+
+def test_no_task_merges_the_sketches_of_all_others(spark):
+    columns = "string(IF(id % 10 = 0, 0, id)) AS customer_name", "CAST(id / 100 AS decimal(10,2)) AS cost"
+    table = spark.range(0, 100_000, numPartitions=100).selectExpr(*columns)
+    heavy, profiles = sketches.heavy_customers(table, 0.005), sketches.measure_profiles(table, ["cost"])
+    for result in (heavy, profiles):
+        plan = physical_plan(result)
+        assert "(SPARK_PARTITION_ID() % 11) AS group" in plan and "hashpartitioning(group" in plan
+
+    assert_heavy(rows(heavy), Counter(str(number * bool(number % 10)) for number in range(100_000)))
+    (profile,) = profiles.collect()
+    assert_near_count(profile.distinct_values, 100_000)
+    assert [round(quartile / 10) for quartile in (profile.p25, profile.p50, profile.p75)] == [25, 50, 75]
