@@ -242,8 +242,7 @@ WHERE next_maintenance_date < maintenance_date
 
 UNUSUAL_DAYS_SQL = """
 WITH days AS (
-    SELECT unnest(generate_series(min(scheduled_datetime)::DATE, max(scheduled_datetime)::DATE, INTERVAL 1 DAY))::DATE
-               AS full_date
+    SELECT unnest(generate_series(min(scheduled_datetime)::DATE, DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS full_date
     FROM deliveries
 ),
 counted AS (

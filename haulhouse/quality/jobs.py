@@ -80,12 +80,12 @@ def dq_doubtful_services(spark: SparkSession, source: str, cost_factor: int = 5)
     return plausibility.doubtful_services(read_table(spark, source, "maintenance"), cost_factor)
 
 
-def dq_volume_anomalies(spark: SparkSession, source: str, tolerance: float = 0.4) -> DataFrame:
+def dq_volume_anomalies(spark: SparkSession, source: str, as_of: date = AS_OF, tolerance: float = 0.4) -> DataFrame:
     """Days with far fewer or more deliveries than their weekday usually has, to catch lost or doubled loads.
 
-    Holidays are marked, as they explain many quiet days.
+    All days before ``as_of`` are judged. Holidays are marked, as they explain many quiet days.
     """
-    return volume.unusual_days(*read_tables(spark, source, "deliveries", "holidays"), tolerance)
+    return volume.unusual_days(*read_tables(spark, source, "deliveries", "holidays"), as_of, tolerance)
 
 
 def load_source_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

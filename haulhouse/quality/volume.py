@@ -1,8 +1,11 @@
 """Days with far fewer or far more deliveries than usual, which is how a lost or doubled load shows."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulhouse.functions.times import within_days
 from haulhouse.sources.scratch import checkpointed
 from haulhouse.warehouse.calendar import with_holiday_flag
 
@@ -12,15 +15,19 @@ COMPARED_WEEKS = 8
 CHANCE_DEVIATIONS = 3
 
 
-def unusual_days(deliveries: DataFrame, holidays: DataFrame, tolerance: float) -> DataFrame:
-    """The scheduled days, empty ones included, that differ from the usual volume by more than the ``tolerance`` share.
+def unusual_days(deliveries: DataFrame, holidays: DataFrame, as_of: date, tolerance: float) -> DataFrame:
+    """The days, empty ones included, that differ from the usual volume by more than the ``tolerance`` share.
 
-    The usual volume is the median of the same weekday in up to eight weeks before, so one odd day does not move it.
+    Every day from the first scheduled one to the one before ``as_of`` is judged, so a lost latest load shows too. The
+    usual volume is the median of the same weekday in up to eight weeks before, so one odd day does not move it.
     """
+    last_day = as_of - timedelta(days=1)
     daily = checkpointed(
-        deliveries.groupBy(F.to_date("scheduled_datetime").alias("full_date")).agg(F.count("*").alias("deliveries"))
+        deliveries.where(within_days("scheduled_datetime", None, last_day))
+        .groupBy(F.to_date("scheduled_datetime").alias("full_date"))
+        .agg(F.count("*").alias("deliveries"))
     )
-    all_days = daily.agg(F.sequence(F.min("full_date"), F.max("full_date")).alias("days")).select(
+    all_days = daily.agg(F.sequence(F.min("full_date"), F.lit(last_day)).alias("days")).select(
         F.explode("days").alias("full_date")
     )
     # A weekday's window holds one row per calendar week.

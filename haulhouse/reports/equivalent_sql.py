@@ -305,25 +305,35 @@ FROM vehicles JOIN last_service USING (vehicle_id) WHERE status = 'active' AND d
 
 DAILY_PEAKS_SQL = """
 WITH typed AS (
-    SELECT trip_id, vehicle_type, departure_datetime AS s, arrival_datetime AS e
+    SELECT vehicle_type, departure_datetime AS s, arrival_datetime AS e
     FROM trips JOIN vehicles USING (vehicle_id) WHERE s < e
 ),
+moments AS (
+    SELECT vehicle_type, moment, sum(departs) AS departures
+    FROM (SELECT vehicle_type, s AS moment, 1 AS departs FROM typed
+          UNION ALL
+          SELECT vehicle_type, unnest(generate_series(s::DATE, e::DATE, INTERVAL 1 DAY)), 0 FROM typed)
+    GROUP BY ALL
+),
 under_way AS (
-    SELECT a.trip_id, vehicle_type, a.s, count(*) AS n
-    FROM typed a JOIN typed b USING (vehicle_type) WHERE b.s <= a.s AND a.s < b.e GROUP BY ALL
+    SELECT vehicle_type, moment, departures, count(*) AS n
+    FROM moments JOIN typed USING (vehicle_type) WHERE s <= moment AND moment < e GROUP BY ALL
 )
-SELECT vehicle_type, s::DATE AS full_date, count(*) AS departures, max(n) AS peak_trips FROM under_way GROUP BY 1, 2
+SELECT vehicle_type, moment::DATE AS full_date, sum(departures)::BIGINT AS departures, max(n) AS peak_trips
+FROM under_way GROUP BY 1, 2
 """
 
 REPOSITIONING_SQL = """
 WITH moved AS (
-    SELECT lag(destination_city) OVER (PARTITION BY vehicle_id ORDER BY departure_datetime, trip_id) AS a,
-           origin_city AS b
-    FROM trips JOIN routes USING (route_id) WHERE status = 'completed' AND vehicle_id IS NOT NULL QUALIFY a != b
-)
+    SELECT lower(trim(lag(destination_city) OVER w, ' ')) AS a, lower(trim(origin_city, ' ')) AS b
+    FROM trips LEFT JOIN routes USING (route_id)
+    WHERE lower(status) IS DISTINCT FROM 'cancelled' AND vehicle_id IS NOT NULL
+    WINDOW w AS (PARTITION BY vehicle_id ORDER BY departure_datetime, trip_id)
+    QUALIFY a != b AND lag(arrival_datetime) OVER w BETWEEN lag(departure_datetime) OVER w AND departure_datetime
+),
+listed AS (SELECT [lower(trim(city_a, ' ')), lower(trim(city_b, ' '))] AS cities, distance_km FROM city_distances)
 SELECT a AS origin_city, b AS destination_city, count(*) AS moves,
-       (count(*) * (SELECT min(distance_km) FROM city_distances WHERE [city_a, city_b] IN ([a, b], [b, a])))
-           ::DECIMAL(20,2) AS empty_km
+       (count(*) * (SELECT min(distance_km) FROM listed WHERE cities IN ([a, b], [b, a])))::DECIMAL(20,2) AS empty_km
 FROM moved GROUP BY a, b
 """
 
@@ -349,15 +359,15 @@ SELECT strftime(cohort, '%Y%m')::INT AS cohort_month_key,
 FROM facts JOIN cohorts c USING (customer_name) WHERE scheduled_datetime IS NOT NULL GROUP BY cohort, months_later
 """
 
-VEHICLE_PROFITABILITY_SQL = f"""
-WITH {FACTS},
-run AS (FROM trips JOIN routes USING (route_id) SEMI JOIN drivers USING (driver_id))
+VEHICLE_PROFITABILITY_SQL = """
+WITH run AS (FROM trips LEFT JOIN routes USING (route_id)),
+carried AS (FROM deliveries JOIN trips USING (trip_id) WHERE package_weight_kg > 0 AND package_weight_kg < 10000)
 SELECT vehicle_id, vehicle_type, acquisition_date,
        (SELECT count(*) FROM run WHERE vehicle_id = v.vehicle_id) AS trips, revenue, running_cost, maintenance_cost,
        (revenue - running_cost - maintenance_cost)::DECIMAL(20,2) AS margin
 FROM vehicles v,
-     LATERAL (SELECT coalesce(sum(revenue_per_delivery), 0)::DECIMAL(20,2) AS revenue
-              FROM facts WHERE vehicle_id = v.vehicle_id),
+     LATERAL (SELECT coalesce(sum(20000 + 500 * package_weight_kg), 0)::DECIMAL(20,2) AS revenue
+              FROM carried WHERE vehicle_id = v.vehicle_id),
      LATERAL (SELECT (5000 * coalesce(sum(fuel_consumed_liters), 0) + coalesce(sum(toll_cost), 0))::DECIMAL(20,2)
                          AS running_cost
               FROM run WHERE vehicle_id = v.vehicle_id),

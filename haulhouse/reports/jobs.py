@@ -4,6 +4,7 @@ A *fact* is a delivery with a valid weight whose trip, vehicle, driver and route
 statuses compare exactly as they are stored.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -51,9 +52,12 @@ def peak_fleet_demand(spark: SparkSession, source: str) -> DataFrame:
     return vehicles.daily_peaks(*read_tables(spark, source, "vehicles", "trips"))
 
 
-def vehicle_repositioning(spark: SparkSession, source: str) -> DataFrame:
-    """The unrecorded empty runs between the city where a vehicle ended one trip and where it began the next."""
-    return vehicles.repositioning(*read_tables(spark, source, "trips", "routes", "city_distances"))
+def vehicle_repositioning(spark: SparkSession, source: str, pooled_vehicles: Sequence[int] = ()) -> DataFrame:
+    """The unrecorded empty runs between the city where a vehicle ended one trip and where it began the next.
+
+    ``pooled_vehicles`` are ids under which many vehicles are booked, such as that of hired carriers. They are left out.
+    """
+    return vehicles.repositioning(*read_tables(spark, source, "trips", "routes", "city_distances"), pooled_vehicles)
 
 
 def vehicle_profitability(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:

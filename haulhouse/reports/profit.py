@@ -10,24 +10,25 @@ from pyspark.sql import functions as F
 from haulhouse.functions.measures import STANDARD_TERMS, Terms, has_valid_weight, revenue_per_delivery, trip_cost
 from haulhouse.functions.numbers import as_total, ratio, total
 from haulhouse.functions.times import month_key
+from haulhouse.operators.joins import lookup
 from haulhouse.plans.deliveries import Operations, trip_details
 from haulhouse.schemas import TOTAL
 
 
-def _trip_results(operations: Operations, terms: Terms) -> DataFrame:
-    """Each trip's details with its ``running_cost``, and its earning ``packages`` and ``earnings`` if it has any."""
+def _with_results(trips: DataFrame, deliveries: DataFrame, terms: Terms) -> DataFrame:
+    """Add each trip's ``running_cost``, and its earning ``packages`` and ``earnings`` if it has any."""
     earned = (
-        operations.deliveries.where(has_valid_weight(terms))
+        deliveries.where(has_valid_weight(terms))
         .groupBy("trip_id")
         .agg(F.count("*").alias("packages"), F.sum(revenue_per_delivery(terms)).alias("earnings"))
     )
-    return trip_details(operations).withColumn("running_cost", trip_cost(terms)).join(earned, "trip_id", "left")
+    return trips.withColumn("running_cost", trip_cost(terms)).join(earned, "trip_id", "left")
 
 
 def by_route(operations: Operations, terms: Terms = STANDARD_TERMS) -> DataFrame:
     """Revenue, cost and margin per route and departure month."""
     return (
-        _trip_results(operations, terms)
+        _with_results(trip_details(operations), operations.deliveries, terms)
         .groupBy("route_id", month_key("departure_datetime").alias("month_key"))
         .agg(
             F.count("*").alias("trips"),
@@ -42,9 +43,13 @@ def by_route(operations: Operations, terms: Terms = STANDARD_TERMS) -> DataFrame
 
 
 def by_vehicle(operations: Operations, maintenance: DataFrame, terms: Terms = STANDARD_TERMS) -> DataFrame:
-    """Every vehicle's revenue, less its running cost and its maintenance. An idle one has only the latter."""
+    """Every vehicle's revenue, less its running cost and its maintenance. An idle one has only the latter.
+
+    All of a vehicle's trips count, also those whose driver or route is unknown. An unknown route costs no toll.
+    """
+    trips = lookup(operations.trips, operations.routes.select("route_id", "toll_cost"), "route_id", "left")
     driven = (
-        _trip_results(operations, terms)
+        _with_results(trips, operations.deliveries, terms)
         .groupBy("vehicle_id")
         .agg(F.count("*").alias("trips"), F.sum("earnings").alias("earned"), F.sum("running_cost").alias("spent"))
     )

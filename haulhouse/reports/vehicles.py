@@ -1,6 +1,8 @@
 """How the vehicles are loaded and used."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulhouse.functions.columns import first_label, label_order
@@ -95,9 +97,10 @@ def monthly_utilization(vehicles: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def daily_peaks(vehicles: DataFrame, trips: DataFrame) -> DataFrame:
-    """Per vehicle type and departure day: the departures, and the most trips under way just after one of them.
+    """Per vehicle type and day on which any trip is under way: the departures, and the most trips under way at once.
 
-    Every departure adds one and every arrival takes one away, so the running total is back at zero between types.
+    Every departure adds one and every arrival takes one away, so the running total is back at zero between types. A
+    day opens at the level at which the one before closed, and a day without any change stays there.
     """
     changes = (
         with_boundaries(lookup(trip_intervals(trips), vehicles.select("vehicle_id", "vehicle_type"), "vehicle_id"))
@@ -105,28 +108,58 @@ def daily_peaks(vehicles: DataFrame, trips: DataFrame) -> DataFrame:
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("departures"))
     )
     levels = running_totals(changes, ["vehicle_type", "instant"], {"under_way": "change"}).rows
+    eventful_days = levels.groupBy("vehicle_type", F.to_date("instant").alias("day")).agg(
+        F.sum("departures").alias("departures"),
+        F.max("under_way").alias("highest"),
+        F.max_by("under_way", "instant").alias("closing"),
+        F.min("instant").alias("first_change"),
+    )
+
+    # A type's window holds at most one row per calendar day.
+    by_day = Window.partitionBy("vehicle_type").orderBy("day")
+    opening = F.when(F.col("first_change") > day_start("day"), F.lag("closing").over(by_day))
+    unchanged_until = F.when(F.col("closing") > 0, F.date_sub(F.lead("day").over(by_day), 1)).otherwise(F.col("day"))
+    is_eventful = F.col("full_date") == F.col("day")
     return (
-        levels.where(F.col("departures") > 0)
-        .groupBy("vehicle_type", F.to_date("instant").alias("full_date"))
-        .agg(F.sum("departures").alias("departures"), F.max("under_way").alias("peak_trips"))
+        eventful_days.withColumns({"highest": F.greatest("highest", opening), "unchanged_until": unchanged_until})
+        .withColumn("full_date", F.explode(F.sequence("day", "unchanged_until")))
+        .select(
+            "vehicle_type",
+            "full_date",
+            F.when(is_eventful, F.col("departures")).otherwise(0).alias("departures"),
+            F.when(is_eventful, F.col("highest")).otherwise(F.col("closing")).alias("peak_trips"),
+        )
+        .where(F.col("peak_trips") > 0)
     )
 
 
-def repositioning(trips: DataFrame, routes: DataFrame, city_distances: DataFrame) -> DataFrame:
-    """Per pair of cities, how often a vehicle ended a completed trip in one and began its next in the other.
+def _with_plain_cities(rows: DataFrame, *cities: str) -> DataFrame:
+    return rows.withColumns({city: F.lower(F.trim(city)) for city in cities})
+
+
+def repositioning(
+    trips: DataFrame, routes: DataFrame, city_distances: DataFrame, pooled_vehicles: Sequence[int] = ()
+) -> DataFrame:
+    """Per pair of cities, how often a vehicle arrived in one and afterwards began its next trip in the other.
 
-    No trip records these moves. Their distance is the listed one, and null for a pair that is not listed.
+    No trip records these moves. Canceled trips are skipped, and nothing is assumed next to a trip with an unknown
+    route or after one without a credible arrival. Cities are compared, and shown, trimmed and in lower case. The
+    distance is the listed one, and null for a pair that is not listed.
     """
-    legs = lookup(completed(trips).where(F.isnotnull("vehicle_id")), routes, "route_id").select(
-        "vehicle_id", "departure_datetime", "trip_id", "origin_city", "destination_city"
+    driven = trips.where(~F.lower("status").eqNullSafe("cancelled") & ~F.col("vehicle_id").isin(*pooled_vehicles))
+    legs = lookup(driven, _with_plain_cities(routes, "origin_city", "destination_city"), "route_id", "left").select(
+        "vehicle_id", "departure_datetime", "arrival_datetime", "trip_id", "origin_city", "destination_city"
     )
+    previous = F.col("previous")
     moves = (
         consecutive_pairs(legs, "vehicle_id", ["departure_datetime", "trip_id"])
+        .where(previous["arrival_datetime"].between(previous["departure_datetime"], F.col("departure_datetime")))
         .select("previous.destination_city", "origin_city")
         .toDF("origin_city", "destination_city")
         .where(F.col("origin_city") != F.col("destination_city"))
         .groupBy("origin_city", "destination_city")
         .agg(F.count("*").alias("moves"))
     )
+    measured = with_listed_distances(moves, _with_plain_cities(city_distances, "city_a", "city_b"))
     empty_km = F.when(F.col("is_listed"), F.col("moves") * F.col("base_km")).cast(TOTAL)
-    return with_listed_distances(moves, city_distances).select(*moves.columns, empty_km.alias("empty_km"))
+    return measured.select(*moves.columns, empty_km.alias("empty_km"))

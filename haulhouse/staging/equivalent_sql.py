@@ -73,9 +73,13 @@ SELECT {_DELIVERY_COLUMNS}, if(delivery_id IN (SELECT delivery_id FROM deliverie
 STATUS_TRANSITIONS_SQL = f"""
 WITH {RECORDS},
 versions AS (FROM valid QUALIFY row_number() OVER (PARTITION BY delivery_id, updated_at ORDER BY raw_data DESC) = 1),
+entries AS (
+    SELECT * FROM versions WINDOW w AS (PARTITION BY delivery_id ORDER BY updated_at)
+    QUALIFY row_number() OVER w = 1 OR delivery_status IS DISTINCT FROM lag(delivery_status) OVER w
+),
 steps AS (
     SELECT *, lag(delivery_status) OVER w AS from_status, lag(updated_at) OVER w AS since
-    FROM versions WINDOW w AS (PARTITION BY delivery_id ORDER BY updated_at)
+    FROM entries WINDOW w AS (PARTITION BY delivery_id ORDER BY updated_at)
 )
 SELECT from_status, delivery_status AS to_status, count(*) AS transitions,
        avg({seconds("since", "updated_at")} / 60) AS avg_minutes

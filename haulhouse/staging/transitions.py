@@ -4,22 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.functions.times import minutes_between
-from haulhouse.operators.ordering import consecutive_pairs
+from haulhouse.operators.ordering import consecutive_pairs, with_previous
 from haulhouse.staging.records import valid_records
 
 
 def status_transitions(landed: DataFrame) -> DataFrame:
-    """Per pair of statuses: how often one version of a package followed another, and how long that took.
+    """Per pair of statuses: how often a package went from one to the other, and how long it had been in the first.
 
-    Of the records with one ``updated_at``, only the one that a merge would keep counts, so repeats add nothing.
+    A package enters a status with the first of its consecutive versions that have it. Of the records with one
+    ``updated_at``, only the one that a merge would keep counts, so repeats add nothing.
     """
     versions = (
         valid_records(landed, ["delivery_status"])
         .groupBy("delivery_id", "updated_at")
         .agg(F.max_by("delivery_status", "raw_data").alias("status"))
     )
+    enters_status = F.isnull("previous") | ~F.equal_null("status", "previous.status")
+    entries = with_previous(versions, "delivery_id", ["updated_at"]).where(enters_status).drop("previous")
     return (
-        consecutive_pairs(versions, "delivery_id", ["updated_at"])
+        consecutive_pairs(entries, "delivery_id", ["updated_at"])
         .groupBy(F.col("previous.status").alias("from_status"), F.col("status").alias("to_status"))
         .agg(
             F.count("*").alias("transitions"),
