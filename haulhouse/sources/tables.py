@@ -6,6 +6,7 @@ has one writer at a time, and its file system must rename folders atomically.
 
     <table>/replaced/etl_batch_id=<id>    a whole new content
     <table>/appended/etl_batch_id=<id>    rows added since
+    <table>/merged/<first id>-<last id>   a sorted copy of some appended batches, read in their place
 """
 
 from collections.abc import Sequence
@@ -22,6 +23,10 @@ from haulhouse.sources.scratch import write_observed
 BATCH = "etl_batch_id"
 APPENDED = "appended"
 REPLACED = "replaced"
+MERGED = "merged"
+
+# Folders are merged once they hold this many times the batches of the largest among them.
+MERGE_FACTOR = 8
 
 _CHANGES_WORTH_A_COPY = 0.1
 
@@ -31,12 +36,17 @@ class StoredTable:
 
     Batch ids rise with time; a write that names none takes the next free one. A schema that declares
     ``etl_batch_id`` gets each row's batch in that column. Written rows are conformed to the schema.
+
+    A table that gets many small batches names the columns to ``order_by``, and its batches are then merged into ever
+    longer sorted runs. After n batches, a read opens and a row has been copied a number of times that follows log n.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: Table) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: Table, order_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.schema = schema
         self.path = f"{folder}/{schema.name}"
+        self._order_by = order_by
+        self._appended = Table(schema.name, **(schema.fields | {BATCH: "bigint"}))
         self._files = FileSystem(spark, self.path)
 
     def create(self) -> None:
@@ -47,6 +57,10 @@ class StoredTable:
         """The ids of the stored batches, oldest first."""
         return sorted({*self._ids(APPENDED), *self._ids(REPLACED)})
 
+    def replacements(self) -> list[int]:
+        """The ids of the batches that hold a whole content, oldest first."""
+        return self._ids(REPLACED)
+
     def is_empty(self) -> bool:
         """Whether the table has no rows now."""
         return not self.batches() or self.read().isEmpty()
@@ -55,9 +69,14 @@ class StoredTable:
         """The rows as they are now, or as they were after batch ``as_of``. Later batches are not opened."""
         base, later = self._live_batches(as_of)
         if not base:
-            return self._scan(APPENDED, later, self.schema)
+            return self._scan_appended(later, self.schema)
         rows = self._scan(REPLACED, base, self.schema)
-        return rows.unionByName(self._scan(APPENDED, later, self.schema)) if later else rows
+        return rows.unionByName(self._scan_appended(later, self.schema)) if later else rows
+
+    def read_all_batches(self) -> DataFrame:
+        """The rows of every batch, also of those that a later one has replaced."""
+        replaced = self._scan(REPLACED, self.replacements(), self.schema)
+        return replaced.unionByName(self._scan_appended(self._ids(APPENDED), self.schema))
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote; none if it is not stored."""
@@ -68,7 +87,10 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Add a batch unless it is stored already. Returns the number of rows written."""
-        return self._write_once(conform(rows, self.schema), APPENDED, batch_id)
+        written = self._write_once(conform(rows, self.schema), APPENDED, batch_id)
+        if self._order_by:
+            self._merge_newest_runs()
+        return written
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Make the rows the whole content, unless the batch is stored already. They may come from this table."""
@@ -143,6 +165,40 @@ class StoredTable:
         reader = self.spark.read.schema(schema.ddl).option("basePath", f"{self.path}/{kind}")
         return reader.parquet(*(self._folder_of(kind, batch) for batch in batch_ids)).select(schema.columns)
 
+    def _runs(self, batch_ids: list[int]) -> list[list[int]]:
+        """Appended batches, grouped into the longest runs that have a merged copy."""
+        place_of = {batch: place for place, batch in enumerate(batch_ids)}
+        ends = [place + 1 for place in place_of.values()]
+        for name in self._files.names_in(f"{self.path}/{MERGED}") if len(batch_ids) > 1 else []:
+            first, last = (place_of.get(int(batch)) for batch in name.split("-"))
+            if first is not None and last is not None:
+                ends[first] = max(ends[first], last + 1)
+        runs, start = [], 0
+        while start < len(batch_ids):
+            runs.append(batch_ids[start : ends[start]])
+            start = ends[start]
+        return runs
+
+    def _folder_of_run(self, run: list[int]) -> str:
+        return f"{self.path}/{MERGED}/{run[0]}-{run[-1]}"
+
+    def _scan_appended(self, batch_ids: list[int], schema: Table) -> DataFrame:
+        runs = self._runs(batch_ids)
+        rows = self._scan(APPENDED, [run[0] for run in runs if len(run) == 1], schema)
+        copies = [self._folder_of_run(run) for run in runs if len(run) > 1]
+        return rows.unionByName(self.spark.read.schema(schema.ddl).parquet(*copies)) if copies else rows
+
+    def _merge_newest_runs(self) -> None:
+        newest, longest, due = [], 0, []
+        for run in reversed(self._runs(self._live_batches()[1])):
+            newest, longest = run + newest, max(longest, len(run))
+            if len(newest) >= MERGE_FACTOR * longest:
+                due = newest
+        if due:
+            with self._files.temporary_folder(self.path) as pending:
+                write_observed(self._scan_appended(due, self._appended).sort(*self._order_by), f"{pending}/rows")
+                self._files.move(f"{pending}/rows", self._folder_of_run(due))
+
 
 class KeyedTable(StoredTable):
     """A table with one row per non-null ``key``, updated by writing only what changed.
@@ -155,11 +211,11 @@ class KeyedTable(StoredTable):
     def __init__(
         self, spark: SparkSession, folder: str, schema: Table, key: Sequence[str], compact_after: int = 100
     ) -> None:
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, order_by=key)
         self.key = list(key)
         self.values = [column for column in schema.columns if column not in self.key]
         self.compact_after = compact_after
-        self._changes = Table(schema.name, **schema.fields, is_deleted=Field("boolean", default=False))
+        self._appended = Table(schema.name, **self._appended.fields, is_deleted=Field("boolean", default=False))
 
     def read(self, as_of: int | None = None, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows after batch ``as_of`` that meet ``where`` and match a row of ``among``.
@@ -174,9 +230,8 @@ class KeyedTable(StoredTable):
         base, later = self._live_batches(as_of)
         rows = wanted(self._scan(REPLACED, base, self.schema))
         if later:
-            numbered = Table(self.schema.name, **self._changes.fields, etl_batch_id="bigint")
             newest = (
-                wanted(self._scan(APPENDED, later, numbered))
+                wanted(self._scan_appended(later, self._appended))
                 .groupBy(*self.key)
                 .agg(F.max_by(F.struct(*self.values, "is_deleted"), BATCH).alias("change"))
                 .select(*self.key, "change.*")
@@ -187,12 +242,14 @@ class KeyedTable(StoredTable):
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> int:
         """Insert or replace rows by key, and delete those that an optional ``is_deleted`` column marks."""
-        changes = conform(changes, self._changes).fillna({"is_deleted": False})
+        changes = conform(changes, self._appended).fillna({"is_deleted": False})
         if not self.batches():
             return self.replace(changes.where(~F.col("is_deleted")), batch_id)
         written = self._write_once(changes, APPENDED, batch_id)
         if self._is_due_for_compaction():
             self.compact()
+        else:
+            self._merge_newest_runs()
         return written
 
     def exchange(self, stored: DataFrame, wanted: DataFrame, batch_id: int | None = None) -> int:

@@ -21,6 +21,9 @@ REJECTED_RECORDS = Table("rejected_records", raw_data="string", load_timestamp=L
 # What a record says about its delivery, besides the id and the time of the version.
 ATTRIBUTES = tuple(column for column in DELIVERIES.columns if column != DELIVERIES.key)
 
+# Of two versions of a delivery, the one that is greater in these columns is the later.
+VERSION_ORDER = ("updated_at", "raw_data")
+
 _READABLE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
 
 # The variant types that a column of each type accepts.
@@ -107,7 +110,7 @@ def invalid_records(landed: DataFrame) -> DataFrame:
 
 
 def latest_versions(records: DataFrame, /, **aggregates: Column) -> DataFrame:
-    """Per delivery, ``updated_at`` and the attributes of the latest of its ``valid_records``, and any named aggregates.
+    """Per delivery, the time, text and attributes of the latest of its ``valid_records``, and any named aggregates.
 
     Versions with the same time are told apart by their text, so the order of landing never matters.
     """
@@ -115,9 +118,8 @@ def latest_versions(records: DataFrame, /, **aggregates: Column) -> DataFrame:
     return (
         records.groupBy("delivery_id")
         .agg(
-            F.max(F.struct("updated_at", "raw_data", *attributes)).alias("latest"),
+            F.max(F.struct(*VERSION_ORDER, *attributes)).alias("latest"),
             *(aggregate.alias(name) for name, aggregate in aggregates.items()),
         )
         .select("delivery_id", "latest.*", *aggregates)
-        .drop("raw_data")
     )

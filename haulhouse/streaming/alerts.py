@@ -1,8 +1,8 @@
 """Standing alerts from the stream of landed records: 'late' for a late delivery, 'overdue' for one that is pending.
 
-The clock is the newest ``updated_at`` seen. Pending packages that are not overdue yet wait on a watch list, which is
-assessed again in every batch, so a package raises its alert without sending another record. How far an overdue package
-is behind is computed when the alerts are read, so they need no rewriting as time passes.
+The clock is the newest ``updated_at`` seen. Pending packages that are not overdue yet wait on a watch list, so a
+package raises its alert without sending another record. A batch writes only the entries that changed or fell due. How
+far an overdue package is behind is computed when the alerts are read, so they need no rewriting as time passes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from haulhouse.functions.columns import first_label
 from haulhouse.functions.measures import STANDARD_TERMS, Terms, deadline
 from haulhouse.functions.times import local_time, minutes_between
-from haulhouse.operators.frames import concurrently, constant_rows, flagged, union_all
+from haulhouse.operators.frames import concurrently, constant_rows, union_all
 from haulhouse.schemas import LOCAL_TIME, Table
 from haulhouse.sources.scratch import scratch_space
 from haulhouse.sources.tables import KeyedTable, StoredTable
@@ -41,28 +41,25 @@ class AlertBoard:
         self.spark = spark
         self.terms = terms
         self.alerts = KeyedTable(spark, folder, ALERTS, ["delivery_id"])
-        self.watch_list = StoredTable(spark, folder, WATCH_LIST)
+        self.watch_list = KeyedTable(spark, folder, WATCH_LIST, ["delivery_id"])
         self.clock = StoredTable(spark, folder, CLOCK)
 
     def update(self, versions: DataFrame, batch_id: int) -> None:
-        """Assess the packages with a new latest version and those on watch. The clock is written last."""
+        """Assess the packages with a new latest version and those that fell due. The clock is written last."""
         with scratch_space(self.spark) as scratch:
-            changed = scratch.write(versions).rows
+            changed = scratch.write(versions.drop("raw_data")).rows
             (now,) = self.clock.read().union(changed.select("updated_at")).agg(F.max("clock")).first()
-            unchanged = self.watch_list.read(batch_id - 1).join(changed, "delivery_id", "left_anti")
-            assessed = union_all([unchanged, flagged(changed, "has_changed", "*")]).withColumn(
-                "alert", _alert(local_time(now), self.terms)
-            )
+            fell_due = self.watch_list.read(batch_id - 1).where(local_time(now) > deadline(self.terms))
+            assessed = union_all([fell_due.join(changed, "delivery_id", "left_anti"), changed])
 
-            is_quiet = F.isnull("alert")
-            raised_or_withdrawn = assessed.where(~is_quiet | F.col("has_changed")).withColumn("is_deleted", is_quiet)
-            watched = assessed.where(is_quiet & (F.col("delivery_status") == "pending")).dropna(
-                subset="scheduled_datetime"
-            )
+            alert = _alert(local_time(now), self.terms)
+            is_watched = alert.isNull() & (F.col("delivery_status") == "pending") & F.isnotnull("scheduled_datetime")
+            raised_or_withdrawn = assessed.withColumns({"alert": alert, "is_deleted": alert.isNull()})
+            watched_or_released = assessed.withColumn("is_deleted", ~is_watched.eqNullSafe(True))
             concurrently(
                 self.spark,
                 lambda: self.alerts.upsert(raised_or_withdrawn, batch_id),
-                lambda: self.watch_list.replace(watched, batch_id),
+                lambda: self.watch_list.upsert(watched_or_released, batch_id),
             )
         self.clock.replace(constant_rows(self.spark, clock=[local_time(now)]), batch_id)
 

@@ -27,7 +27,7 @@ def ingest(landed: DataFrame, folder: str, every: str | None = None) -> LiveTabl
     A text is recognized by its SHA-256 digest. Its repeats have the same delivery id, so only the stored rows in the
     batch's id ranges are compared.
     """
-    ingested = StoredTable(landed.sparkSession, folder, INGESTED_RECORDS)
+    ingested = StoredTable(landed.sparkSession, folder, INGESTED_RECORDS, order_by=["delivery_id"])
     rejected = StoredTable(landed.sparkSession, folder, REJECTED_RECORDS)
 
     def step(batch: DataFrame, batch_id: int) -> None:

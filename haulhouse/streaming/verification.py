@@ -43,8 +43,8 @@ class Verifier:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.verdicts = StoredTable(spark, folder, VERDICTS)
-        self.seen_trips = StoredTable(spark, folder, SEEN_TRIPS)
+        self.verdicts = StoredTable(spark, folder, VERDICTS, order_by=["delivery_id"])
+        self.seen_trips = StoredTable(spark, folder, SEEN_TRIPS, order_by=["trip_id"])
         self.waiting = KeyedTable(spark, folder, WAITING, ["trip_id", "delivery_id"])
 
     def update(self, arrivals: DataFrame, batch_id: int) -> None:

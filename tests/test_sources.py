@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from haulhouse.schemas import TRIPS, Table
+from haulhouse.sources import tables
 from haulhouse.sources.files import conform, read_table
 from haulhouse.sources.jobs import write_clustered
 from haulhouse.sources.layout import LAYOUTS, read_clustered
@@ -97,6 +98,23 @@ def test_keyed_changes_deletions_and_compaction(spark, output, pairs):
     assert rows(table.read(as_of=1)) == [(1, None), (3, "c")]
 
 
+def test_many_batches_are_read_from_few_sorted_runs(spark, output, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FACTOR", 3)
+    table = StoredTable(spark, output, Table("pairs", id="bigint", etl_batch_id="bigint"), order_by=["id"])
+    for batch in range(13):
+        table.append(pairs(f"({-batch})", "id"), batch)
+
+    def folders(frame):
+        return sorted({Path(file).parent.name for file in frame.inputFiles()})
+
+    assert folders(table.read()) == ["0-8", "9-11", "etl_batch_id=12"]
+    assert folders(table.read(as_of=6)) == ["0-2", "3-5", "etl_batch_id=6"]
+    for as_of in (6, 12):
+        assert rows(table.read(as_of), "etl_batch_id", "-id") == [(batch, batch) for batch in range(as_of + 1)]
+    assert pq.read_table(Path(table.path, "merged", "0-8"))["id"].to_pylist() == list(range(-8, 1))
+    assert spark.read.parquet(f"{table.path}/merged/*").count() == 3 + 3 + 9 + 3
+
+
 def test_a_few_changes_do_not_rewrite_a_large_table(spark, output, pairs):
     table = KeyedTable(spark, output, PAIRS, ["id"], compact_after=1)
     table.upsert(spark.range(5_000).selectExpr("id", "md5(string(id)) AS label"))

@@ -9,9 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from haulhouse.sources.files import stream_table
-from haulhouse.sources.tables import StoredTable
+from haulhouse.sources.tables import MERGE_FACTOR, StoredTable
 from haulhouse.streaming import equivalent_sql as sql
 from haulhouse.streaming import jobs, records
+from haulhouse.streaming.alerts import AlertBoard
+from haulhouse.streaming.verification import Verifier
 from tests.awkward_fleet import awkward_tables
 from tests.support import add_file, assert_matches_sql, one_trip, rows, write_source
 
@@ -82,6 +84,40 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_newer_record(spark,
     assert alerts_after(version(1, "10:25", **due, **on_time)) == []
 
 
+def folders_opened(frame):
+    return len({Path(file).parent for file in frame.inputFiles()})
+
+
+def test_a_batch_writes_only_its_own_entries_of_a_long_watch_list(spark, tmp_path, output):
+    next_week = {"scheduled_datetime": "2025-03-09 10:00:00"}
+    add_file(tmp_path, LANDED, [version(number, "08:00", **next_week) for number in range(50)])
+    jobs.stream_delay_alerts(spark, str(tmp_path), output)
+    for number in range(MERGE_FACTOR):
+        add_file(tmp_path, LANDED, [version(number, "09:00", delivery_status="cancelled")])
+    assert jobs.stream_delay_alerts(spark, str(tmp_path), output, files_per_batch=1).isEmpty()
+    watch_list = AlertBoard(spark, output).watch_list
+    assert spark.read.parquet(f"{watch_list.path}/appended").count() == MERGE_FACTOR
+    assert (watch_list.read().count(), folders_opened(watch_list.read())) == (50 - MERGE_FACTOR, 2)
+
+
+def test_ingesting_looks_for_repeats_in_few_folders(spark, tmp_path, output):
+    for number in range(MERGE_FACTOR + 1):
+        add_file(tmp_path, LANDED, [version(number, "08:00"), version(99, "08:00")])
+    ingested = jobs.stream_staging_ingest(spark, str(tmp_path), output, files_per_batch=1)
+    assert (ingested.count(), folders_opened(ingested)) == (MERGE_FACTOR + 2, 2)
+
+
+def test_verifying_looks_for_trips_in_few_folders(spark, tmp_path, output):
+    tables = one_trip([{"trip_id": number} for number in range(MERGE_FACTOR + 1)])
+    for number, package in enumerate(reversed(tables["deliveries"])):
+        add_file(tmp_path, "deliveries", [package])
+        add_file(tmp_path, "trips", [tables["trips"][0] | {"trip_id": number}])
+    verdicts = jobs.stream_delivery_verification(spark, str(tmp_path), output, files_per_batch=1)
+    assert rows(verdicts, "trip_id", "verdict") == [(number, "unsigned") for number in range(MERGE_FACTOR + 1)]
+    verifier = Verifier(spark, output)
+    assert [folders_opened(table.read()) for table in (verifier.seen_trips, verifier.waiting)] == [2, 2]
+
+
 def test_a_late_trip_joins_two_spells(spark, tmp_path, output):
     def spells_after(*hours):
         times = [(datetime(2025, 3, 1, hour), datetime(2025, 3, 1, hour + 1)) for hour in hours]
