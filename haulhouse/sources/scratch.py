@@ -48,7 +48,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def write_observed(rows: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
+def write_observed(rows: DataFrame, path: str, /, **metrics: Column) -> dict[str, Any]:
     """Write a new Parquet folder, and return the named aggregates over its rows at no extra pass.
 
     Spark skips a plan that it finds to be empty, in which case every metric is None.
