@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulhouse.operators.frames import concurrently
 from haulhouse.schemas import DELIVERIES, LANDED_RECORDS, LOCAL_TIME, Table
 from haulhouse.sources.files import read_table
-from haulhouse.sources.scratch import checkpointed, output_folder
+from haulhouse.sources.scratch import output_folder
 from haulhouse.sources.tables import StoredTable
 from haulhouse.staging import landing, merge, records, transitions
 
@@ -44,20 +44,22 @@ def write_conformed(spark: SparkSession, source: str, output: str | None = None)
 def upsert_staged_deliveries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the deliveries with the latest staged version of each merged in, and set invalid records aside.
 
-    The source files are left untouched, and an earlier merged table stays readable until the new one is complete.
-    Returns the merged table with each row's ``row_action``: 'updated', 'inserted' or 'kept'.
+    Versions that earlier runs merged into the same ``output`` stay in force until a later one lands. The source
+    files are left untouched, and an earlier merged table stays readable until the new one is complete. Returns the
+    merged table with what each row is to the source, as ``row_action``: 'updated', 'inserted' or 'kept'.
     """
     folder = output_folder(spark, output)
     deliveries = read_table(spark, source, DELIVERIES.name)
     landed = read_table(spark, source, LANDED_RECORDS.name)
-    versions, _ = concurrently(
+    versions = merge.staged_versions(spark, folder)
+    concurrently(
         spark,
-        lambda: checkpointed(records.latest_versions(records.valid_records(landed))),
+        lambda: merge.keep_latest(versions, landed),
         lambda: StoredTable(spark, folder, records.REJECTED_RECORDS).replace(records.invalid_records(landed)),
     )
     table = StoredTable(spark, folder, DELIVERIES)
-    table.replace(merge.upsert_deliveries(deliveries, versions))
-    return merge.with_row_actions(table.read(), deliveries, versions)
+    table.replace(merge.upsert_deliveries(deliveries, versions.read()))
+    return merge.with_row_actions(table.read(), deliveries, versions.read())
 
 
 def delivery_status_transitions(spark: SparkSession, source: str) -> DataFrame:

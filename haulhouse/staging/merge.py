@@ -1,10 +1,37 @@
-"""Merging new versions of deliveries into the deliveries table."""
+"""Merging new versions of deliveries into the deliveries table.
 
-from pyspark.sql import DataFrame
+The landing table holds only recent records. Each delivery's latest version is therefore stored, and stays in force
+after its record has left that table.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.operators.frames import flagged
-from haulhouse.schemas import DELIVERIES
+from haulhouse.operators.joins import id_ranges
+from haulhouse.schemas import DELIVERIES, Table
+from haulhouse.sources.scratch import scratch_space
+from haulhouse.sources.tables import KeyedTable
+from haulhouse.staging.records import RECORD, VERSION_ORDER, latest_versions, valid_records
+
+STAGED_VERSIONS = Table("staged_versions", **RECORD.fields, raw_data="string")
+
+
+def staged_versions(spark: SparkSession, folder: str) -> KeyedTable:
+    """The latest version of each delivery that has ever landed."""
+    return KeyedTable(spark, folder, STAGED_VERSIONS, ["delivery_id"])
+
+
+def keep_latest(versions: KeyedTable, landed: DataFrame) -> int:
+    """Store the landed versions that are later than the stored one of their delivery. Returns their number."""
+    offered = latest_versions(valid_records(landed))
+    if not versions.batches():
+        return versions.upsert(offered)
+    with scratch_space(versions.spark) as scratch:
+        offered, version = scratch.write(offered).rows, F.struct(*VERSION_ORDER)
+        stored = versions.read(where=id_ranges(offered, "delivery_id")).select("delivery_id", version.alias("stored"))
+        compared = offered.join(stored, "delivery_id", "left")
+        return versions.upsert(compared.where(F.isnull("stored") | (version > F.col("stored"))))
 
 
 def upsert_deliveries(deliveries: DataFrame, versions: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ SELECT DISTINCT vehicle_id, license_plate, vehicle_type, capacity_kg, fuel_type,
 FROM facts
 """
 
-# Every column but delivery_key, which depends on how the work is split.
+# A load at midnight, with every column but delivery_key, which depends on how the work is split.
 STORED_FACTS_SQL = f"""
 WITH {_MERGED_DIMENSIONS}
 SELECT date_key, scheduled_time_key, {key_of("delivered_datetime", "%H%M00")} AS delivered_time_key,
@@ -269,3 +269,48 @@ RESTATED_LEDGER_SQL = f"""
 WITH merged AS MATERIALIZED ({MERGED_DELIVERIES_SQL}), {FACTS.replace("FROM deliveries d", "FROM merged d")}
 SELECT delivery_id, trip_id, delivery_status, delay_minutes, is_on_time, {_SHARES} FROM facts
 """
+
+DESCRIBED_FACTS_SQL = f"""
+WITH {_MERGED_DIMENSIONS},
+newest AS (FROM customer_dimension QUALIFY customer_key = max(customer_key) OVER (PARTITION BY customer_name))
+SELECT delivery_id, scheduled_datetime::DATE AS full_date,
+       if(full_date IS NULL, NULL, full_date IN (SELECT holiday_date FROM holidays)) AS is_holiday,
+       coalesce(strftime(scheduled_datetime, '%H:%M'), '00:00') AS hour_24,
+       vehicle_id, facts.license_plate, v.valid_from AS vehicle_valid_from, age_months, last_maintenance_date,
+       driver_id, facts.full_name, d.valid_from AS driver_valid_from, experience_months, performance_category,
+       route_code, customer_key AS customer_id, customer_name, customer_type, is_on_time, revenue_per_delivery
+FROM facts JOIN newest USING (customer_name)
+     JOIN ({VEHICLE_HISTORY_SQL}) v USING (vehicle_id) JOIN ({VEHICLE_ATTRIBUTES_SQL}) USING (vehicle_id)
+     JOIN ({DRIVER_HISTORY_SQL}) d USING (driver_id) JOIN ({DRIVER_ATTRIBUTES_SQL}) USING (driver_id)
+WHERE v.is_current AND d.is_current
+"""
+
+BACKFILLED_STAR_SQL = f"""
+WITH {FACTS},
+batched AS (
+    SELECT *, CASE WHEN date_key = 0 THEN 4 WHEN date_key <= 20241217 THEN 1 WHEN date_key <= 20250630 THEN 2
+                   WHEN date_key <= 20251230 THEN 3 ELSE 4 END AS batch,
+           min(batch) OVER (PARTITION BY customer_name) AS first_batch
+    FROM facts
+),
+added AS (
+    SELECT DISTINCT batch, customer_name, destination_city
+    FROM batched ANTI JOIN prior_dim_customer USING (customer_name) WHERE batch = first_batch
+),
+hidden AS (
+    FROM prior_dim_customer QUALIFY customer_key = max(customer_key) OVER (PARTITION BY customer_name)
+                                    AND coalesce(customer_type = 'Gobierno', true)
+),
+dated AS (FROM batched WHERE date_key != 0),
+summaries AS (
+    SELECT range AS batch_id, count(delivery_id) AS total_deliveries,
+           {_mean("try_cast(round(delay_minutes) AS INT)::BIGINT")} AS avg_delay_minutes,
+           sum(revenue_per_delivery)::DECIMAL(20,2) AS total_revenue,
+           {_mean("try_cast(fuel_efficiency_km_per_liter AS DECIMAL(5,2))")} AS fuel_efficiency_avg
+    FROM range(1, 5) LEFT JOIN batched ON batch = range GROUP BY 1
+)
+SELECT batch_id, (SELECT count(*) FROM added WHERE batch = batch_id) AS new_customers, * EXCLUDE (batch_id),
+       (SELECT count(*) FROM dated ANTI JOIN hidden USING (customer_name) WHERE batch <= batch_id) AS sales_rows,
+       (SELECT count(*) FROM dated WHERE batch <= batch_id) AS operations_rows
+FROM summaries
+"""

@@ -7,64 +7,81 @@ A *fact* is a delivery with a valid weight whose trip, vehicle, driver and route
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulhouse.defaults import AS_OF
 from haulhouse.functions.measures import STANDARD_TERMS, Terms
+from haulhouse.operators.frames import union_all
 from haulhouse.plans.deliveries import Operations, facts, trip_totals
 from haulhouse.schemas import INPUT_TABLES, LANDED_RECORDS
-from haulhouse.sources.files import has_table, read_optional_table, read_table, read_tables
+from haulhouse.sources.database import Database
+from haulhouse.sources.files import has_table, no_rows, read_optional_table, read_table, read_tables
 from haulhouse.sources.scratch import output_folder
 from haulhouse.sources.tables import BATCH, StoredTable
-from haulhouse.warehouse import attributes, calendar, fact_rows, history, keys, ledger, members, views
-from haulhouse.warehouse.load import BatchLoad
-from haulhouse.warehouse.star import DIM_DATE, DIM_ROUTE, Star, Warehouse, batch_of
-from haulhouse.warehouse.virtual_star import virtual_star
+from haulhouse.staging.merge import keep_latest, staged_versions
+from haulhouse.warehouse import attributes, calendar, export, fact_rows, history, keys, ledger, members, views
+from haulhouse.warehouse.fact_history import FACT_HISTORY, fact_versions, full_loads
+from haulhouse.warehouse.load import BatchLoad, DateRangeLoad, StarBuild
+from haulhouse.warehouse.ranges import DayRange
+from haulhouse.warehouse.star import DERIVED_COLUMNS, DIM_DATE, DIM_ROUTE, Star, Warehouse, batch_of
 
 INHERITED_DIMENSIONS = ("dim_customer", "dim_vehicle", "dim_driver")
 
 
 class RangeLoad(NamedTuple):
-    """A load of the facts scheduled from one day to another, both included. None leaves that end open."""
+    """A batch and the days that it is to load."""
 
     batch_id: int
-    first_day: date | None
-    last_day: date | None
+    days: DayRange
 
 
 # Ranges may overlap and a load may be repeated: neither stores a fact twice.
 BACKFILL = (
-    RangeLoad(1, None, date(2024, 12, 17)),
-    RangeLoad(2, date(2024, 12, 1), date(2025, 6, 30)),
-    RangeLoad(3, date(2025, 7, 1), date(2025, 12, 30)),
-    RangeLoad(4, date(2025, 12, 31), None),
-    RangeLoad(2, date(2024, 12, 1), date(2025, 6, 30)),
+    RangeLoad(1, DayRange(None, date(2024, 12, 17))),
+    RangeLoad(2, DayRange(date(2024, 12, 1), date(2025, 6, 30))),
+    RangeLoad(3, DayRange(date(2025, 7, 1), date(2025, 12, 30))),
+    RangeLoad(4, DayRange(date(2025, 12, 31), None)),
+    RangeLoad(2, DayRange(date(2024, 12, 1), date(2025, 6, 30))),
 )
 
+# The star is to hold every fact, so there the open-ended range also takes those without a scheduled time.
+STAR_BACKFILL = tuple(RangeLoad(batch, days._replace(undated=days.last_day is None)) for batch, days in BACKFILL)
+
 
 def open_warehouse(
     spark: SparkSession, source: str, output: str | None, dimensions: Sequence[str] = INHERITED_DIMENSIONS
 ) -> Warehouse:
     """The warehouse in ``output``, with those of the named dimensions that it lacks adopted from the source folder."""
     warehouse = Warehouse(spark, output_folder(spark, output))
-    warehouse.adopt(**{name: read_optional_table(spark, source, f"prior_{name}") for name in dimensions})
+    priors = {name: read_optional_table(spark, source, f"prior_{name}") for name in dimensions}
+    if "dim_customer" in priors:
+        priors["dim_customer"] = members.with_customer_ids(priors["dim_customer"])
+    warehouse.adopt(**priors)
     return warehouse
 
 
 def batch_load(
-    warehouse: Warehouse, source: str, run_date: date, batch_id: int | None = None, terms: Terms = STANDARD_TERMS
+    warehouse: Warehouse,
+    source: str,
+    run_date: date,
+    batch_id: int | None = None,
+    terms: Terms = STANDARD_TERMS,
+    kind: type[BatchLoad] = BatchLoad,
+    **settings: object,
 ) -> BatchLoad:
-    """The load of a source folder, under the run date's batch id unless another is given."""
-    return BatchLoad(
+    """A load of a source folder, under the run date's batch id unless another is given."""
+    return kind(
         operations=Operations.read(warehouse.spark, source),
         holidays=read_optional_table(warehouse.spark, source, "holidays"),
         warehouse=warehouse,
         batch_id=batch_of(run_date) if batch_id is None else batch_id,
         run_date=run_date,
         terms=terms,
+        **settings,
     )
 
 
@@ -78,13 +95,14 @@ def run_etl(
     batch_id: int | None = None,
     run_date: date = AS_OF,
     terms: Terms = STANDARD_TERMS,
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
     """The whole load: extract and transform deliveries, merge dimensions, append facts and summarize the batch.
 
-    A run that failed is completed by running it again with the same batch id. Returns one row: the batch's stored
-    summary and the run's counters.
+    Only new customers and vehicles are inserted; ``build_star`` also updates vehicles and drivers. A run that failed
+    is completed by running it again with the same batch id. Returns the batch's stored summary and the run's counters.
     """
-    load = batch_load(open_warehouse(spark, source, output), source, run_date, batch_id, terms)
+    load = batch_load(open_warehouse(spark, source, output), source, run_date, batch_id, terms, loaded_at=loaded_at)
     load.run()
     return load.report()
 
@@ -113,12 +131,13 @@ def load_facts(
     batch_id: int | None = None,
     run_date: date = AS_OF,
     terms: Terms = STANDARD_TERMS,
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Merge a batch's new members, then fill the fact table with one keyed and measured row per fact.
 
     Returns the batch's facts as stored.
     """
-    load = batch_load(open_warehouse(spark, source, output), source, run_date, batch_id, terms)
+    load = batch_load(open_warehouse(spark, source, output), source, run_date, batch_id, terms, loaded_at=loaded_at)
     load.store_facts()
     return load.warehouse.facts.read_batch(load.batch_id)
 
@@ -131,26 +150,137 @@ def daily_performance_summary(
     return fact_rows.batch_summary(as_stored, batch_of(run_date), run_date)
 
 
-def _virtual_star(spark: SparkSession, source: str, terms: Terms) -> Star:
-    known_customers = read_optional_table(spark, source, "prior_dim_customer")
-    holidays = read_optional_table(spark, source, "holidays")
-    return virtual_star(Operations.read(spark, source), known_customers, holidays, terms)
+def _build(warehouse: Warehouse, source: str, run_date: date, batch_id: int | None, terms: Terms) -> None:
+    maintenance = read_optional_table(warehouse.spark, source, "maintenance")
+    batch_load(warehouse, source, run_date, batch_id, terms, StarBuild, maintenance=maintenance).run()
+
+
+def build_star(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    batch_id: int | None = None,
+    run_date: date = AS_OF,
+    terms: Terms = STANDARD_TERMS,
+) -> DataFrame:
+    """Leave a usable star in one call: six dimensions that are up to date, all facts, their summary and both views.
+
+    It needs no prior dimensions, and no fact gets a stand-in key. The tables and views are then known to ``spark.sql``
+    by name. Returns every standing fact with the attributes of the members that its keys name.
+    """
+    warehouse = open_warehouse(spark, source, output)
+    _build(warehouse, source, run_date, batch_id, terms)
+    return views.described_facts(views.publish_warehouse(warehouse))
+
+
+def load_star_range(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    undated: bool = False,
+    batch_id: int | None = None,
+    run_date: date = AS_OF,
+    terms: Terms = STANDARD_TERMS,
+) -> DataFrame:
+    """The recurring load: add to the star the facts scheduled in a range of days that it lacks, with their members.
+
+    ``undated`` also takes facts without a scheduled time. Repeating a batch id changes nothing, and is an error if
+    that would leave facts out. Returns the batch's summary, the customers that this run added, and the views' sizes.
+    """
+    warehouse, days = open_warehouse(spark, source, output), DayRange(first_day, last_day, undated)
+    load = batch_load(warehouse, source, run_date, batch_id, terms, DateRangeLoad, days=days)
+    load.run()
+    views.publish_warehouse(warehouse)
+    return load.report().select(
+        "batch_id",
+        F.lit(load.new_customers).cast("bigint").alias("new_customers"),
+        "total_deliveries",
+        "avg_delay_minutes",
+        "total_revenue",
+        "fuel_efficiency_avg",
+        spark.table(views.SALES_VIEW).agg(F.count("*")).scalar().alias("sales_rows"),
+        spark.table(views.OPERATIONS_VIEW).agg(F.count("*")).scalar().alias("operations_rows"),
+    )
+
+
+def incremental_star_load(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    loads: Sequence[RangeLoad] = STAR_BACKFILL,
+    run_date: date = AS_OF,
+    terms: Terms = STANDARD_TERMS,
+) -> DataFrame:
+    """Fill the star by a series of ``load_star_range`` runs, after which its views equal those of one full load.
+
+    Returns one row per batch, from its first run.
+    """
+    folder, reports = output_folder(spark, output), {}
+    for batch_id, days in loads:
+        reports.setdefault(batch_id, load_star_range(spark, source, folder, *days, batch_id, run_date, terms))
+    return union_all(reports.values())
+
+
+def _served_star(spark: SparkSession, source: str, output: str | None, run_date: date, terms: Terms) -> Star:
+    warehouse = open_warehouse(spark, source, output)
+    if not warehouse.facts.batches():
+        _build(warehouse, source, run_date, None, terms)
+    return warehouse.star()
 
 
-def sales_view(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
+def sales_view(
+    spark: SparkSession, source: str, output: str | None = None, run_date: date = AS_OF, terms: Terms = STANDARD_TERMS
+) -> DataFrame:
     """Serve ``v_sales_deliveries``: revenue per delivery by date and customer, with government customers hidden.
 
-    This shows the source as it is now. ``run_sql`` offers the same view over a stored warehouse.
+    The view reads the stored star alone. That is built first if ``output`` has no facts yet.
     """
-    return views.publish_sales_view(_virtual_star(spark, source, terms))
+    return views.publish_sales_view(_served_star(spark, source, output, run_date, terms))
 
 
-def operations_view(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
+def operations_view(
+    spark: SparkSession, source: str, output: str | None = None, run_date: date = AS_OF, terms: Terms = STANDARD_TERMS
+) -> DataFrame:
     """Serve ``v_operations_deliveries``: each delivery's time, vehicle, driver, route, customer and punctuality.
 
-    The view holds no revenue. This shows the source as it is now; ``run_sql`` offers it over a stored warehouse.
+    The view holds no revenue, and reads the stored star alone. That is built first if ``output`` has no facts yet.
+    """
+    return views.publish_operations_view(_served_star(spark, source, output, run_date, terms))
+
+
+def compact_fact_history(spark: SparkSession, output: str, run_date: date = AS_OF, days_to_keep: int = 30) -> DataFrame:
+    """Fold the warehouse's full loads, each of which holds every fact again, into one stored row per version of a fact.
+
+    Versions that ended ``days_to_keep`` days before the run date or earlier are left out. The loads themselves stay.
+    Returns the history as stored, whose open versions are the facts of the last load.
+    """
+    loads = full_loads(Warehouse(spark, output), run_date)
+    versions = fact_versions(loads) if loads else no_rows(spark, FACT_HISTORY)
+    table = StoredTable(spark, output, FACT_HISTORY)
+    table.replace(versions.where(F.isnull("valid_to") | (F.col("valid_to") > run_date - timedelta(days=days_to_keep))))
+    return table.read()
+
+
+def append_facts_to_database(
+    spark: SparkSession,
+    source: str,
+    database: Database,
+    output: str,
+    batch_id: int | None = None,
+    run_date: date = AS_OF,
+    chunk_rows: int = export.FACTS_PER_CHUNK,
+    terms: Terms = STANDARD_TERMS,
+) -> DataFrame:
+    """Append a batch of keyed facts to a relational database, all or nothing, and store its summary there.
+
+    The facts get their keys in the warehouse in ``output``, by a full load unless it has the batch already. Repeating
+    a batch adds nothing. Returns the batch as read back from the database.
     """
-    return views.publish_operations_view(_virtual_star(spark, source, terms))
+    load = batch_load(open_warehouse(spark, source, output), source, run_date, batch_id, terms)
+    load.run()
+    return export.send_batch(load.warehouse, database, load.batch_id, run_date, chunk_rows)
 
 
 def run_sql(spark: SparkSession, query: str, source: str | None = None, output: str | None = None) -> DataFrame:
@@ -197,7 +327,8 @@ def dim_driver(
 
 def dim_vehicle_attributes(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Every vehicle's age in completed months and the date of its last service."""
-    return attributes.vehicle_attributes(*read_tables(spark, source, "vehicles", "maintenance"), as_of)
+    vehicles = attributes.vehicle_attributes(*read_tables(spark, source, "vehicles", "maintenance"), as_of)
+    return vehicles.select("vehicle_id", "license_plate", "acquisition_date", "age_months", "last_maintenance_date")
 
 
 def dim_customer_profile(spark: SparkSession, source: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
@@ -229,7 +360,7 @@ def dim_customer_merge(
     table = open_warehouse(spark, source, output, ["dim_customer"]).dim_customer
     before = table.read()
     members.merge_customers(table, facts(Operations.read(spark, source), terms), as_of)
-    return keys.with_prior_keys(before, table.read(), table.schema.key)
+    return keys.with_prior_keys(before, table.read(), table.schema.key).drop(*DERIVED_COLUMNS)
 
 
 def dim_vehicle_merge(
@@ -242,7 +373,7 @@ def dim_vehicle_merge(
     table = open_warehouse(spark, source, output, ["dim_vehicle"]).dim_vehicle
     before = table.read()
     members.merge_vehicles(table, trip_totals(Operations.read(spark, source), terms), as_of)
-    return keys.with_prior_keys(before, table.read(), table.schema.key)
+    return keys.with_prior_keys(before, table.read(), table.schema.key).drop(*DERIVED_COLUMNS)
 
 
 def scd2_vehicles(spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
@@ -251,7 +382,7 @@ def scd2_vehicles(spark: SparkSession, source: str, output: str | None = None, a
     Returns the whole history with each row's ``row_action``: 'added', 'closed' or 'kept'.
     """
     table = open_warehouse(spark, source, output, ["dim_vehicle"]).dim_vehicle
-    return history.store_snapshot(table, read_table(spark, source, "vehicles"), as_of)
+    return history.store_snapshot(table, read_table(spark, source, "vehicles"), as_of).drop(*DERIVED_COLUMNS)
 
 
 def scd2_drivers(spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
@@ -260,7 +391,8 @@ def scd2_drivers(spark: SparkSession, source: str, output: str | None = None, as
     Returns the whole history with each row's ``row_action``: 'added', 'closed' or 'kept'.
     """
     table = open_warehouse(spark, source, output, ["dim_driver"]).dim_driver
-    return history.store_snapshot(table, history.driver_snapshot(read_table(spark, source, "drivers")), as_of)
+    snapshot = history.driver_snapshot(read_table(spark, source, "drivers"))
+    return history.store_snapshot(table, snapshot, as_of).drop(*DERIVED_COLUMNS)
 
 
 # Surrogate keys
@@ -304,9 +436,12 @@ def load_date_range(
     last_day: date | None = None,
     terms: Terms = STANDARD_TERMS,
 ) -> DataFrame:
-    """The recurring load: add the facts scheduled in a range of days that the ledger lacks, and return them."""
+    """Add to the ledger the facts scheduled in a range of days that it lacks, and return them.
+
+    Repeating a batch id changes nothing, and is an error if that would leave facts out.
+    """
     table = ledger.appended_ledger(spark, output)
-    ledger.load_date_range(table, Operations.read(spark, source), batch_id, first_day, last_day, terms)
+    ledger.load_date_range(table, Operations.read(spark, source), batch_id, DayRange(first_day, last_day), terms)
     return table.read_batch(batch_id)
 
 
@@ -339,14 +474,20 @@ def facts_as_of_batch(
 ) -> DataFrame:
     """Store the facts in one batch per departure day, and describe the ledger as it stood on each of the last days.
 
-    Returns one row per day before ``as_of`` with the facts, customers and revenue stored by then.
+    Only days before ``as_of`` are stored, and a stored day never changes. Returns one row for each of the last
+    ``days`` of them, with the facts, customers and revenue stored by then.
     """
     first_day, last_day = as_of - timedelta(days=days), as_of - timedelta(days=1)
-    table = ledger.appended_ledger(spark, output_folder(spark, output))
-    ledger.load_by_departure_day(table, Operations.read(spark, source), first_day, terms)
+    table = ledger.daily_ledger(spark, output_folder(spark, output))
+    ledger.load_by_departure_day(table, Operations.read(spark, source), first_day, last_day, terms)
     return ledger.daily_states(table, first_day, last_day)
 
 
+def read_daily_ledger(spark: SparkSession, output: str, day: date) -> DataFrame:
+    """The facts that ``facts_as_of_batch`` had stored by the end of a day. Later batches are not opened."""
+    return ledger.daily_ledger(spark, output).read(as_of=batch_of(day))
+
+
 def read_ledger(spark: SparkSession, output: str, batch_id: int | None = None) -> DataFrame:
     """The ledger's facts as they stood after a batch, or as they stand now. Later batches are not opened."""
     return ledger.appended_ledger(spark, output).read(as_of=batch_id)
@@ -358,13 +499,13 @@ def restate_changed_facts(
     """Bring the stored facts up to date after staged records have added, delivered or corrected packages.
 
     The first run stores the facts of the source as it is. Facts then appear, change or vanish, and the cost shares
-    of their trips' other packages move with them. Returns all stored facts.
+    of their trips' other packages move with them. A correction stays in force after its record has left the landing
+    table. Returns all stored facts.
     """
-    table = ledger.corrected_ledger(spark, output_folder(spark, output))
-    operations = Operations.read(spark, source)
-    if not table.batches():
-        table.replace(ledger.ledger_rows(operations, terms))
-    ledger.restate(table, operations, read_table(spark, source, LANDED_RECORDS.name), terms)
+    folder = output_folder(spark, output)
+    table, versions = ledger.corrected_ledger(spark, folder), staged_versions(spark, folder)
+    keep_latest(versions, read_table(spark, source, LANDED_RECORDS.name))
+    ledger.restate(table, Operations.read(spark, source), versions, terms)
     return table.read().select(
         "delivery_id", "trip_id", "delivery_status", "delay_minutes", "is_on_time", *ledger.COST_AND_REVENUE
     )

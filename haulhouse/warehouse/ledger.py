@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from haulhouse.functions.measures import STANDARD_TERMS, Terms, cost_per_delivery
 from haulhouse.functions.numbers import quotient, total
 from haulhouse.functions.times import within_days
-from haulhouse.operators.frames import concurrently, constant_rows, union_all
+from haulhouse.operators.frames import constant_rows, union_all
 from haulhouse.operators.joins import id_ranges, lookup
 from haulhouse.plans.deliveries import Operations, measured_packages, trip_details, trip_sizes
 from haulhouse.schemas import AMOUNT, DELIVERIES, TOTAL, TRIPS, Table
+from haulhouse.sources.files import no_rows
 from haulhouse.sources.scratch import scratch_space
 from haulhouse.sources.tables import BATCH, KeyedTable, StoredTable
 from haulhouse.staging.merge import upsert_deliveries
-from haulhouse.staging.records import latest_versions, valid_records
 from haulhouse.warehouse.calendar import SECONDS_PER_DAY
+from haulhouse.warehouse.ranges import DayRange, unstored_in_range
 from haulhouse.warehouse.star import batch_of, day_of
 
 LEDGER = Table(
@@ -46,6 +47,11 @@ def appended_ledger(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, folder, Table("delivery_batches", **LEDGER.fields, etl_batch_id="bigint"))
 
 
+def daily_ledger(spark: SparkSession, folder: str) -> StoredTable:
+    """A ledger with one batch per day. Its batch ids stand for dates, so it shares no table with numbered loads."""
+    return StoredTable(spark, folder, Table("delivery_days", **LEDGER.fields, etl_batch_id="bigint"))
+
+
 def corrected_ledger(spark: SparkSession, folder: str) -> KeyedTable:
     """A ledger whose rows are corrected when their trip changes."""
     return KeyedTable(spark, folder, LEDGER, LEDGER_KEY)
@@ -67,65 +73,67 @@ def ledger_rows(operations: Operations, terms: Terms = STANDARD_TERMS, sizes: Da
 
 
 def load_date_range(
-    ledger: StoredTable,
-    operations: Operations,
-    batch_id: int,
-    first_day: date | None,
-    last_day: date | None,
-    terms: Terms = STANDARD_TERMS,
+    ledger: StoredTable, operations: Operations, batch_id: int, days: DayRange, terms: Terms = STANDARD_TERMS
 ) -> int:
     """Append the facts scheduled in the range that are not stored yet. Returns their number.
 
-    The stored facts, the trips and the trips' other packages are read only where their ids can matter, so the cost
-    of a load follows the size of its range and not that of the whole history.
+    Under the id of a stored batch there must be none.
     """
+    unstored = unstored_in_range(operations, ledger.read(), days)
     if batch_id in ledger.batches():
-        return 0
-    due = operations.deliveries.where(within_days("scheduled_datetime", first_day, last_day))
-    near_deliveries, near_trips = concurrently(
-        ledger.spark, lambda: id_ranges(due, "delivery_id"), lambda: id_ranges(due, "trip_id")
-    )
-    unstored = due.join(ledger.read().where(near_deliveries), "delivery_id", "left_anti")
-    sizes = trip_sizes(operations.deliveries.where(near_trips))
-    part = operations._replace(deliveries=unstored, trips=operations.trips.where(near_trips))
-    return ledger.append(ledger_rows(part, terms, sizes), batch_id)
+        unstored.require_no_facts(batch_id, terms)
+    return ledger.append(ledger_rows(unstored.operations, terms, unstored.sizes), batch_id)
 
 
-def restate(ledger: KeyedTable, operations: Operations, landed: DataFrame, terms: Terms = STANDARD_TERMS) -> int:
-    """Make a ledger of ``operations`` equal a full load with the latest ``landed`` version of each delivery merged in.
+def restate(ledger: KeyedTable, operations: Operations, versions: KeyedTable, terms: Terms = STANDARD_TERMS) -> int:
+    """Make a ledger equal a full load of ``operations`` with the staged ``versions`` of its deliveries merged in.
 
-    Only the trips that a changed package has ever been on are computed again, as an earlier run may have put it on
-    any of them, and only rows that differ are written. Returns the number of facts inserted, updated or deleted.
+    The ledger's batch 0 is the source alone, and its batch n + 1 includes the versions up to their batch n, so a run
+    takes up whatever an earlier one left undone. Only the trips that a changed package was on or is on now are
+    computed again, and only rows that differ are written. Returns the number of facts inserted, updated or deleted.
     """
+    ledger.replace(ledger_rows(operations, terms), 0)
+    included = ledger.batches()[-1] - 1
+    outstanding = [batch for batch in versions.batches() if batch > included]
+    if not outstanding:
+        return 0
+    changed = union_all(map(versions.read_batch, outstanding))
+    near_changed = id_ranges(changed, "delivery_id")
+    before = upsert_deliveries(operations.deliveries.where(near_changed), versions.read(included, near_changed))
+    superseded = before.join(changed, "delivery_id", "left_semi")
+
     with scratch_space(ledger.spark) as scratch:
-        records = scratch.write(valid_records(landed)).rows
-        versions = scratch.write(latest_versions(records)).rows
-        near_versions = operations.deliveries.where(id_ranges(versions, "delivery_id"))
-        replaced = near_versions.join(versions, "delivery_id", "left_semi")
-        touched = scratch.write(replaced.select("trip_id").union(records.select("trip_id")).dropna().distinct()).rows
+        touched = scratch.write(superseded.select("trip_id").union(changed.select("trip_id")).dropna().distinct()).rows
         near_trips = id_ranges(touched, "trip_id")
-
-        on_touched_trips = lookup(operations.deliveries.where(near_trips), touched, "trip_id", "left_semi")
+        given = operations.deliveries.where(near_trips)
+        merged = upsert_deliveries(given, versions.read().where(near_trips | id_ranges(given, "delivery_id")))
         part = operations._replace(
-            deliveries=upsert_deliveries(on_touched_trips, versions), trips=operations.trips.where(near_trips)
+            deliveries=lookup(merged, touched, "trip_id", "left_semi"), trips=operations.trips.where(near_trips)
         )
-        return ledger.exchange(ledger.read(where=near_trips, among=touched), ledger_rows(part, terms))
+        stored = ledger.read(where=near_trips, among=touched)
+        return ledger.exchange(stored, ledger_rows(part, terms), outstanding[-1] + 1)
 
 
 def load_by_departure_day(
-    ledger: StoredTable, operations: Operations, opening_day: date, terms: Terms = STANDARD_TERMS
+    ledger: StoredTable, operations: Operations, opening_day: date, last_day: date, terms: Terms = STANDARD_TERMS
 ) -> None:
-    """Store each unstored fact in the batch of its departure day.
+    """Store each unstored fact that departed by ``last_day`` in the batch of its departure day, and close those days.
 
-    Departures before the opening day go into its batch. A stored day never changes, so a fact that turns up late
+    Departures before the opening day go into its batch. A closed day never changes, so a fact that turns up late
     goes into the first day that is still open.
     """
     stored = ledger.batches()
-    first_open_day = max(opening_day, day_of(stored[-1]) + timedelta(days=1)) if stored else opening_day
+    first_open_day = day_of(stored[-1]) + timedelta(days=1) if stored else opening_day
+    if first_open_day > last_day:
+        return
+    part = operations._replace(
+        deliveries=operations.deliveries.join(ledger.read(), "delivery_id", "left_anti"),
+        trips=operations.trips.where(within_days("departure_datetime", None, last_day)),
+    )
     batch_day = F.greatest(F.to_date("departure_datetime"), F.lit(first_open_day))
-    unstored = operations.deliveries.join(ledger.read(), "delivery_id", "left_anti")
-    facts = ledger_rows(operations._replace(deliveries=unstored), terms, trip_sizes(operations.deliveries))
+    facts = ledger_rows(part, terms, trip_sizes(operations.deliveries))
     ledger.append_batches(facts.withColumn(BATCH, F.unix_date(batch_day).cast("bigint") * SECONDS_PER_DAY))
+    ledger.append(no_rows(ledger.spark, ledger.schema), batch_of(last_day))
 
 
 def daily_states(ledger: StoredTable, first_day: date, last_day: date) -> DataFrame:

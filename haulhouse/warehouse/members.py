@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.operators.joins import lookup
+from haulhouse.operators.ordering import Numbered
 from haulhouse.sources.tables import StoredTable
 from haulhouse.warehouse.attributes import route_attributes
 from haulhouse.warehouse.keys import with_new_keys
@@ -31,22 +32,28 @@ def staged_vehicles(trips: DataFrame, as_of: date) -> DataFrame:
     return vehicles.distinct().withColumns(initial)
 
 
-def insert_new_members(dimension: StoredTable, staged: DataFrame, match_on: str, tie_break: str) -> int:
-    """Append the staged rows whose ``match_on`` value is in no stored row. Returns how many there were."""
+def _new_members(dimension: StoredTable, staged: DataFrame, match_on: str, tie_break: str) -> Numbered:
+    """The staged rows that have a ``match_on`` value which is in no stored row, with new keys."""
     stored = dimension.read()
-    unknown = lookup(staged, stored.select(match_on).distinct(), match_on, "left_anti")
-    keyed = with_new_keys(unknown, stored, dimension.schema.key, [match_on, tie_break])
-    return dimension.append(keyed.rows) if keyed.size else 0
+    unknown = lookup(staged.dropna(subset=match_on), stored.select(match_on).distinct(), match_on, "left_anti")
+    return with_new_keys(unknown, stored, dimension.schema.key, [match_on, tie_break])
+
+
+def with_customer_ids(customers: DataFrame) -> DataFrame:
+    """The source knows a customer by name alone, so the key of each row also serves as its ``customer_id``."""
+    return customers.withColumn("customer_id", F.col("customer_key"))
 
 
 def merge_customers(dim_customer: StoredTable, facts: DataFrame, as_of: date) -> int:
-    """Insert customers whose exact name is new, once for each city that they receive in."""
-    return insert_new_members(dim_customer, staged_customers(facts, as_of), "customer_name", "city")
+    """Insert customers whose exact name is new, once for each city that they receive in. Returns the rows added."""
+    new = _new_members(dim_customer, staged_customers(facts, as_of), "customer_name", "city")
+    return dim_customer.append(with_customer_ids(new.rows)) if new.size else 0
 
 
 def merge_vehicles(dim_vehicle: StoredTable, trips: DataFrame, as_of: date) -> int:
     """Insert the trips' vehicles whose exact plate is new. Stored versions are not closed; ``history`` does that."""
-    return insert_new_members(dim_vehicle, staged_vehicles(trips, as_of), "license_plate", "vehicle_id")
+    new = _new_members(dim_vehicle, staged_vehicles(trips, as_of), "license_plate", "vehicle_id")
+    return dim_vehicle.append(new.rows) if new.size else 0
 
 
 def refresh_routes(dim_route: StoredTable, routes: DataFrame) -> None:

@@ -23,9 +23,13 @@ from haulhouse.schemas import (
 from haulhouse.sources.tables import BATCH, StoredTable
 from haulhouse.warehouse.calendar import EPOCH, SECONDS_PER_DAY
 
-DIM_CUSTOMER = Table("dim_customer", **PRIOR_DIM_CUSTOMER.fields)
-DIM_VEHICLE = Table("dim_vehicle", **PRIOR_DIM_VEHICLE.fields)
-DIM_DRIVER = Table("dim_driver", **PRIOR_DIM_DRIVER.fields)
+DIM_CUSTOMER = Table("dim_customer", **PRIOR_DIM_CUSTOMER.fields, customer_id="bigint")
+DIM_VEHICLE = Table("dim_vehicle", **PRIOR_DIM_VEHICLE.fields, age_months="int", last_maintenance_date="date")
+DIM_DRIVER = Table("dim_driver", **PRIOR_DIM_DRIVER.fields, experience_months="int", performance_category="string")
+
+# What the warehouse works out about a member itself, where the other columns come from the source.
+DERIVED_COLUMNS = ("customer_id", "age_months", "last_maintenance_date", "experience_months", "performance_category")
+
 DIM_ROUTE = Table("dim_route", route_key="bigint", **ROUTES.fields, difficulty_level="string", route_type="string")
 
 DIM_DATE = Table(
@@ -127,7 +131,11 @@ class Star(NamedTuple):
 
 
 class Warehouse:
-    """The stored star. All of its state is in the folder, so any later run can take over."""
+    """The stored star. All of its state is in the folder, so any later run can take over.
+
+    Every load adds a batch to the one fact table, and all batches are kept. The *standing* facts, which hold each
+    delivery once, are those of the newest full load and of the date ranges loaded after it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -156,16 +164,16 @@ class Warehouse:
         unused = {name: rows for name, rows in dimensions.items() if not self.tables[name].batches()}
         concurrently(self.spark, *(partial(self.tables[name].replace, rows) for name, rows in unused.items()))
 
-    def star(self, batch_id: int) -> Star:
-        """The facts of one batch with the dimensions as they are now."""
+    def star(self, as_of: int | None = None) -> Star:
+        """The standing facts, now or after batch ``as_of``, with the dimensions as they are now."""
         dimensions = {name: table.read() for name, table in self.tables.items() if name in Star._fields}
-        return Star(facts=self.facts.read_batch(batch_id), **dimensions)
+        return Star(facts=self.facts.read(as_of), **dimensions)
 
     def inventory(self, batch_ids: Sequence[int]) -> DataFrame:
         """What is stored for each of the batches, beside the present sizes of the merged dimensions."""
         batches = constant_rows(self.spark, batch_id=batch_ids).select(F.col("batch_id").cast("bigint"))
         facts = (
-            self.facts.read()
+            self.facts.read_all_batches()
             .groupBy(F.col(BATCH).alias("batch_id"))
             .agg(
                 F.count("*").alias("fact_rows"),

@@ -1,21 +1,22 @@
 """What the loads leave behind when they are repeated, interrupted or given new data."""
 
 import json
-from datetime import date
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from haulhouse.defaults import AS_OF
-from haulhouse.plans.deliveries import Operations
 from haulhouse.schemas import HOLIDAYS
-from haulhouse.sources.files import no_rows, read_table
+from haulhouse.sources.files import no_rows
+from haulhouse.staging.jobs import upsert_staged_deliveries
 from haulhouse.warehouse import calendar, jobs, ledger, views
 from haulhouse.warehouse.equivalent_sql import OPERATIONS_VIEW_SQL, SALES_VIEW_SQL
-from haulhouse.warehouse.load import RUN_LOG
-from haulhouse.warehouse.star import Warehouse, batch_of
+from haulhouse.warehouse.runs import RUN_LOG
+from haulhouse.warehouse.star import Warehouse
 from tests.support import add_file, assert_matches_sql, one_trip, rows, write_source
 
 
@@ -23,10 +24,9 @@ def run_log(folder):
     return [json.loads(file.read_text()) for file in Path(folder, RUN_LOG).glob("*.json")]
 
 
-def load_and_publish(spark, source, output):
-    for job in (jobs.scd2_vehicles, jobs.scd2_drivers, jobs.run_etl):
-        job(spark, source, output)
-    views.publish_warehouse(Warehouse(spark, output))
+def version(delivery_id, day, **keys):
+    record = {"delivery_id": delivery_id, "trip_id": 1, "updated_at": f"2025-03-{day:02} 00:00:00", **keys}
+    return {"raw_data": json.dumps(record)}
 
 
 def test_a_failed_fact_write_counts_as_an_error_and_a_restart_completes_the_batch(spark, small, output, monkeypatch):
@@ -34,9 +34,9 @@ def test_a_failed_fact_write_counts_as_an_error_and_a_restart_completes_the_batc
     warehouse = Warehouse(spark, output)
     before = {name: rows(table.read()) for name, table in warehouse.tables.items()}
 
-    append = warehouse.facts.append
+    write = warehouse.facts.replace
     damage = {"tracking_number": F.expr("IF(delivery_id % 100 = 0, raise_error('disk full'), tracking_number)")}
-    monkeypatch.setattr(warehouse.facts, "append", lambda facts, batch: append(facts.withColumns(damage), batch))
+    monkeypatch.setattr(warehouse.facts, "replace", lambda facts, batch: write(facts.withColumns(damage), batch))
     with pytest.raises(Exception, match="disk full"):
         jobs.batch_load(warehouse, small, AS_OF, batch_id=2).run()
     assert {name: rows(table.read()) for name, table in warehouse.tables.items()} == before
@@ -47,8 +47,9 @@ def test_a_failed_fact_write_counts_as_an_error_and_a_restart_completes_the_batc
     assert rows(warehouse.facts.read(as_of=1)) == before["fact_deliveries"]
     assert all(rows(warehouse.tables[name].read()) == before[name] for name in before if name.startswith("dim_"))
     assert warehouse.dim_time.batches() == [0]
-    keys = rows(warehouse.facts.read(), "count(*)", "count(DISTINCT delivery_key)", "count(etl_timestamp)")
+    keys = rows(warehouse.facts.read_all_batches(), "count(*)", "count(DISTINCT delivery_key)", "count(etl_timestamp)")
     assert keys == [(2 * first.total_deliveries,) * 3]
+    assert warehouse.star().facts.count() == first.total_deliveries
 
 
 def test_an_empty_extract_stores_no_members_facts_or_summary(spark, tmp_path, output):
@@ -69,7 +70,7 @@ def test_stored_measures_and_named_views_from_the_five_tables_alone(spark, tmp_p
     tables = one_trip([{"delivered_datetime": "2025-03-01 10:30:24"}], fuel_consumed_liters="0.01")
     for name, table in tables.items():
         add_file(tmp_path, name, table)
-    load_and_publish(spark, str(tmp_path), output)
+    jobs.build_star(spark, str(tmp_path), output)
     stored = spark.sql("SELECT delay_minutes, is_on_time, fuel_efficiency_km_per_liter FROM fact_deliveries")
     assert rows(stored) == [(30, False, None)]
     day = date(2025, 3, 1)
@@ -78,10 +79,61 @@ def test_stored_measures_and_named_views_from_the_five_tables_alone(spark, tmp_p
     assert rows(spark.table(views.OPERATIONS_VIEW)) == [(*labels, 30, 30, False, Decimal("0.01"))]
 
 
-def test_the_views_of_a_stored_warehouse_equal_those_of_its_source(spark, awkward, output):
-    load_and_publish(spark, awkward, output)
+def test_four_range_loads_give_the_views_of_one_full_load(spark, awkward, output):
+    jobs.incremental_star_load(spark, awkward, output)
     assert_matches_sql(spark.table(views.SALES_VIEW), SALES_VIEW_SQL, awkward)
     assert_matches_sql(spark.table(views.OPERATIONS_VIEW), OPERATIONS_VIEW_SQL, awkward)
+    for view in (jobs.sales_view, jobs.operations_view):
+        assert all(output in file for file in view(spark, awkward, output).inputFiles())
+    assert rows(spark.table("fact_deliveries"), "count(*) - count(DISTINCT delivery_key)") == [(0,)]
+
+
+def test_facts_are_stored_in_date_order_with_the_time_of_their_load(cluster_like, small, output):
+    started = datetime.now(UTC).replace(tzinfo=None)
+    ((loaded_at,),) = rows(jobs.load_facts(cluster_like, small, output).select("etl_timestamp").distinct())
+    assert started < loaded_at < datetime.now(UTC).replace(tzinfo=None)
+    files = sorted(Path(output, "fact_deliveries").rglob("part-*"))
+    days = [day for file in files for day in pq.ParquetFile(file).read(["date_key"])["date_key"].to_pylist()]
+    assert len(files) > 1 and days == sorted(days)
+
+
+def test_derived_attributes_are_kept_up_without_new_versions(spark, tmp_path, output):
+    tables = one_trip([{}])
+    tables["vehicles"][0]["acquisition_date"] = "2025-01-01"
+    query = """
+        SELECT vehicle_key, age_months, driver_key, performance_category, count(*)
+        FROM fact_deliveries JOIN dim_vehicle USING (vehicle_key) JOIN dim_driver USING (driver_key) GROUP BY ALL"""
+    source = write_source(tmp_path / "first", **tables)
+    for month, age in ((4, 3), (4, 3), (6, 5)):
+        jobs.build_star(spark, source, output, run_date=date(2025, month, 1))
+        assert rows(jobs.run_sql(spark, query, output=output)) == [(1, age, 1, "Alto", 1)]
+
+    tables["drivers"][0]["phone"] = "300"
+    source = write_source(tmp_path / "second", **tables | {"deliveries": one_trip([{}, {}])["deliveries"]})
+    jobs.load_star_range(spark, source, output, run_date=date(2025, 6, 2))
+    assert rows(spark.sql(query)) == [(1, 5, 1, "Alto", 1), (1, 5, 2, "Alto", 1)]
+
+
+@pytest.mark.parametrize("job", [jobs.load_date_range, jobs.load_star_range])
+def test_a_used_batch_id_never_leaves_facts_out_silently(spark, tmp_path, output, job):
+    source = write_source(tmp_path, **one_trip([{}, {"scheduled_datetime": "2025-03-02 10:00"}]))
+    job(spark, source, output, batch_id=1, last_day=date(2025, 3, 1))
+    with pytest.raises(ValueError, match="1 facts of the range are not"):
+        job(spark, source, output, batch_id=1, last_day=date(2025, 3, 2))
+
+
+def test_full_loads_fold_into_versions(spark, tmp_path, output):
+    for day, weights in ((1, (10, 10, 10)), (2, (20, 10, None)), (3, (10, 10, None))):
+        source = write_source(tmp_path / str(day), **one_trip([{"package_weight_kg": kg} for kg in weights]))
+        jobs.run_etl(spark, source, output, run_date=date(2025, 4, day))
+
+    def history(days_to_keep):
+        versions = jobs.compact_fact_history(spark, output, date(2025, 4, 3), days_to_keep)
+        return rows(versions, "delivery_id", "day(valid_from)", "day(valid_to)", "package_weight_kg")
+
+    assert history(30) == [(1, 1, 2, 10), (1, 2, 3, 20), (1, 3, None, 10), (2, 1, None, 10), (3, 1, 2, 10)]
+    assert history(1) == history(1) == [(1, 2, 3, 20), (1, 3, None, 10), (2, 1, None, 10)]
+    assert jobs.compact_fact_history(spark, output, date(2025, 3, 31)).isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -121,9 +173,22 @@ def test_date_ranges_share_the_cost_of_a_trip_that_spans_them(spark, tmp_path, o
 def test_daily_states_equal_reading_the_table_as_of_each_day(spark, awkward, output):
     states = rows(jobs.facts_as_of_batch(spark, awkward, output))
     for day, *state in (states[0], states[1], states[-1]):
-        then = jobs.read_ledger(spark, output, batch_of(day))
+        then = jobs.read_daily_ledger(spark, output, day)
         assert rows(then, "count(*)", "count(DISTINCT customer_name)", "sum(revenue_per_delivery)") == [tuple(state)]
-    assert jobs.read_ledger(spark, output).count() > states[-1][1]
+    assert ledger.daily_ledger(spark, output).read().count() == states[-1][1]
+
+
+def test_neither_a_mistyped_year_nor_numbered_loads_in_the_same_folder_disturb_the_days(spark, tmp_path, output):
+    tables = one_trip([{}, {"trip_id": 2}, {"trip_id": 3}])
+    mistyped, next_day = ({"departure_datetime": f"{year}-03-02 08:00"} for year in (2035, 2025))
+    (trip,) = tables["trips"]
+    source = write_source(tmp_path, **tables | {"trips": [trip, trip | mistyped | {"trip_id": 2}]})
+    jobs.load_date_range(spark, source, output, 1)
+    assert rows(jobs.facts_as_of_batch(spark, source, output, as_of=date(2025, 3, 2), days=1), "fact_rows") == [(1,)]
+    add_file(source, "trips", [trip | next_day | {"trip_id": 3}])
+    states = jobs.facts_as_of_batch(spark, source, output, as_of=date(2025, 3, 3), days=2)
+    assert rows(states, "day(as_of_date)", "fact_rows") == [(1, 1), (2, 2)]
+    assert rows(jobs.read_ledger(spark, output), "delivery_id") == [(1,), (2,)]
 
 
 def test_a_late_fact_goes_into_the_first_open_day_and_no_fact_is_stored_twice(spark, tmp_path, output):
@@ -147,7 +212,34 @@ def test_restating_moves_shares_and_writes_nothing_the_second_time(spark, tmp_pa
     assert found == [(1, 2, Decimal(260_000)), (3, 1, Decimal(130_000)), (4, 3, Decimal(260_000))]
     table = ledger.corrected_ledger(spark, output)
     assert (3,) not in rows(table.read_batch(1), "trip_id")
-    assert ledger.restate(table, Operations.read(spark, source), read_table(spark, source, "staging_daily_load")) == 0
+    jobs.restate_changed_facts(spark, source, output)
+    assert table.batches() == [0, 1, 2] and table.read_batch(2).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "weight"),
+    [(upsert_staged_deliveries, "package_weight_kg"), (jobs.restate_changed_facts, "revenue_per_delivery / 500 - 40")],
+)
+def test_corrections_outlive_their_records_and_older_versions_never_win(spark, tmp_path, output, job, weight):
+    def weights_after(day, *landed):
+        source = write_source(tmp_path / day, **one_trip([{}, {}]), staging_daily_load=landed)
+        return rows(job(spark, source, output), "delivery_id", weight)
+
+    first_day = version(1, 5, package_weight_kg=99), version(7, 5, package_weight_kg=7)
+    assert weights_after("first", *first_day) == [(1, 99), (2, 10), (7, 7)]
+    second_day = version(2, 6, package_weight_kg=22), version(1, 4, package_weight_kg=11)
+    assert weights_after("second", *second_day) == [(1, 99), (2, 22), (7, 7)]
+
+
+def test_restating_takes_up_versions_that_were_stored_without_it(spark, tmp_path, output):
+    tables = one_trip([{}, {}])
+    tables["trips"].append(tables["trips"][0] | {"trip_id": 2})
+    quiet = write_source(tmp_path / "quiet", **tables)
+    jobs.restate_changed_facts(spark, quiet, output)
+    moved = [version(1, 5, trip_id=2, package_weight_kg=5)]
+    upsert_staged_deliveries(spark, write_source(tmp_path / "busy", **tables, staging_daily_load=moved), output)
+    found = jobs.restate_changed_facts(spark, quiet, output)
+    assert rows(found, "delivery_id", "trip_id", "deliveries_in_trip") == [(1, 2, 1), (2, 1, 1)]
 
 
 def test_a_package_that_moves_again_leaves_the_trip_that_the_last_run_put_it_on(spark, tmp_path, output):
