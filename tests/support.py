@@ -25,6 +25,9 @@ _TYPES = {
     RATE: (pa.decimal128(5, 2), lambda value: Decimal(str(value))),
 }
 
+# The types that DuckDB names otherwise than Spark.
+_SPARK_NAMES = {"varchar": "string", "integer": "int", "timestamp": LOCAL_TIME}
+
 
 def add_file(folder, name, rows):
     """Add one file to a table. Rows are dicts; a missing column is null, and times and amounts may be text."""
@@ -102,7 +105,8 @@ def rows(frame, *expressions):
 
 def assert_matches_sql(frame, sql, folder):
     expected = duck(folder).sql(sql)
-    assert frame.columns == expected.columns
+    types = (str(kind).lower() for kind in expected.types)
+    assert frame.dtypes == list(zip(expected.columns, (_SPARK_NAMES.get(kind, kind) for kind in types)))
     found, wanted = rows(frame), _in_order(expected.fetchall())
     assert len(found) == len(wanted)
     for found_row, wanted_row in zip(found, wanted):

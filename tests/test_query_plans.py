@@ -36,6 +36,29 @@ def test_the_transform_counts_all_packages_from_one_column_and_reads_no_text(clu
     assert columns == {"delivery_id", "trip_id", "package_weight_kg", "scheduled_datetime", "delivered_datetime"}
 
 
+@pytest.mark.parametrize("job", [plans.extract_deliveries, plans.transform_deliveries])
+def test_a_filter_on_the_trip_reaches_the_packages_and_the_trips(cluster_like, small, job):
+    plan = physical_plan(job(cluster_like, small).where("trip_id = 5"))
+    for table, column in (("deliveries", "delivery_id"), ("trips", "route_id")):
+        (filters,) = (filters for filters, columns in scans_of(table, plan) if column in columns)
+        assert "EqualTo(trip_id,5)" in filters
+
+
+@pytest.fixture
+def steps(cluster_like, monkeypatch):
+    """Gathers the plan of everything that is checkpointed or written, which a result's own plan no longer shows."""
+    found, frame = [], type(cluster_like.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: found.append(physical_plan(rows)) or checkpoint(rows))
+    monkeypatch.setattr(frame, "write", property(lambda rows: found.append(physical_plan(rows)) or write(rows)))
+    return found
+
+
+def test_a_full_load_reads_the_deliveries_twice_and_their_text_once(cluster_like, small, steps):
+    warehouse.run_etl(cluster_like, small)
+    assert ["customer_name" in columns for _, columns in scans_of("deliveries", "".join(steps))] == [False, True]
+
+
 @pytest.mark.parametrize("job", [quality.dq_report, quality.dq_offending_rows, quality.dq_column_constraints])
 def test_all_checks_share_one_scan_of_the_deliveries(cluster_like, small, job):
     assert len(scans_of("deliveries", physical_plan(job(cluster_like, small)))) == 1
@@ -57,8 +80,10 @@ def test_all_checks_share_one_scan_of_the_deliveries(cluster_like, small, job):
         reports.trip_compliance,
     ],
 )
-def test_nothing_that_grows_is_broadcast_paired_or_put_in_one_task(cluster_like, small, job):
-    assert not re.findall("Broadcast|CartesianProduct|SinglePartition", physical_plan(job(cluster_like, small)))
+def test_nothing_that_grows_is_broadcast_paired_or_put_in_one_task(cluster_like, small, steps, job):
+    whole_plan = physical_plan(job(cluster_like, small)) + "".join(steps)
+    assert scans_of("deliveries", whole_plan) or scans_of("trips", whole_plan)
+    assert not re.findall("Broadcast|CartesianProduct|SinglePartition", whole_plan)
 
 
 @pytest.mark.parametrize("plan", [extract, transform])
