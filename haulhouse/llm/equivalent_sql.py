@@ -41,7 +41,8 @@ WITH docs AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, {_LETTERS_AND_DIG
 items AS (SELECT item_id, regexp_extract_all({_LOWER_TEXT}, {_LETTERS_AND_DIGITS}) AS w FROM benchmark),
 item_windows AS (
     SELECT item_id::VARCHAR AS item, least(len(w), 13) AS size,
-           unnest(list_transform(range(greatest(len(w) - 12, 1)), lambda i: array_to_string(w[i + 1:i + 13], ' '))) AS run
+           unnest(list_transform(range(greatest(len(w) - 12, 1)),
+                                 lambda i: array_to_string(w[i + 1:i + 13], ' '))) AS run
     FROM items WHERE len(w) > 0
 ),
 doc_words AS (SELECT doc_id, unnest(w) AS word, unnest(range(len(w))) AS place FROM docs),
@@ -54,7 +55,9 @@ doc_windows AS (
     SELECT doc_id, place, size, array_to_string(w[:size], ' ') AS run
     FROM following, (SELECT DISTINCT size FROM item_windows)
 ),
-hits AS (SELECT doc_id, item, unnest(range(place, place + size)) AS hit FROM doc_windows JOIN item_windows USING (run, size)),
+hits AS (
+    SELECT doc_id, item, unnest(range(place, place + size)) AS hit FROM doc_windows JOIN item_windows USING (run, size)
+),
 totals AS (
     SELECT doc_id, count(DISTINCT hit) AS hit, count(DISTINCT item) AS items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS ids

@@ -189,7 +189,7 @@ def _roots(is_linked: np.ndarray) -> np.ndarray:
 
 
 def _multiplied_links(sets: DataFrame, partners: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each pair of blocks in which a ``row`` has links outside its clique: how many, and a ``root`` they lead to."""
+    """For each pair of blocks in which a ``row`` has links outside its clique: how many, and their ``root``."""
 
     def multiply(tile: pa.Table) -> pa.Table:
         row, size, copies, block = (tile[name].to_numpy() for name in ("row", "size", "copies", "block"))
@@ -226,7 +226,7 @@ def _links(
 def _text_groups(
     documents: DataFrame, similarity: Similarity, closeness: Similarity, key: str, text: str, block_rows: int
 ) -> DataFrame:
-    """Each distinct text's ``digest``, ``size`` and ``links``, and the least key and digest, ``first``, of its group.
+    """Each distinct text's ``digest``, ``size`` and ``links``, and its group's least key and digest, ``first``.
 
     A row follows a leader at the given ``closeness``. The groups are exact if that is at least the similarity, and
     the numbers of links if it is at least the halved one.

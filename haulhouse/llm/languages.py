@@ -77,8 +77,8 @@ def _compressed_sizes(texts: Texts, dictionaries: list[bytes]) -> np.ndarray:
     """The bytes that each text takes with each dictionary, one row per dictionary."""
     counts = np.maximum(texts.lengths // _PIECE_BYTES, 1)
     rows = piece_numbers(counts)
-    starts = texts.offsets[rows] + ranges(0, counts) * _PIECE_BYTES
-    pieces = [piece + _PADDING for piece in Texts(texts.data, np.append(starts, len(texts.data))).to_arrow().to_pylist()]
+    borders = np.append(texts.offsets[rows] + ranges(0, counts) * _PIECE_BYTES, len(texts.data))
+    pieces = [piece + _PADDING for piece in Texts(texts.data, borders).to_arrow().to_pylist()]
 
     settings = zstandard.ZstdCompressionParameters.from_level(
         _LEVEL, source_size=_PIECE_BYTES, dict_size=max(map(len, dictionaries)), min_match=_SHORTEST_MATCH

@@ -132,5 +132,5 @@ def judge_urls(pages: DataFrame, rules: UrlRules, *, url: str = "url", default:
         return struct_of(rule=pa.array(names, pa.string()), verdict=pa.array(verdicts, pa.string()))
 
     host, path = host_and_path(url)
-    parsed = pages.withColumns({"host": host, "path": path})
-    return with_fields(parsed, text_udf(best_rules, "rule string, verdict string")(F.concat_ws(_BETWEEN, "host", "path")))
+    judged = text_udf(best_rules, "rule string, verdict string")(F.concat_ws(_BETWEEN, "host", "path"))
+    return with_fields(pages.withColumns({"host": host, "path": path}), judged)

@@ -41,7 +41,8 @@ def test_clear_texts_are_accepted_by_their_whole_length(spark, dictionaries):
 
 def test_an_unknown_script_is_rejected_and_texts_without_letters_are_undetermined(spark, dictionaries):
     corpus = [(1, "Это совсем другой язык, которого никто не учил."), (2, "12 + 34!"), *ODD_ROWS]
-    found = checked(identify_languages(documents(spark, corpus), dictionaries), "doc_id", "language", "margin", "rejected")
+    judged = identify_languages(documents(spark, corpus), dictionaries)
+    found = checked(judged, "doc_id", "language", "margin", "rejected")
     assert len(found) == len(corpus) and all(0 <= margin <= 1 for _, _, margin, _ in found)
     assert found[0] == (1, "south", 0, True)
     assert [row for row in found if row[1] == "und"] == [(key, "und", 0, True) for key in (2, 901, 902, 903, None)]

@@ -60,7 +60,7 @@ def test_shards_merge_into_one_class_per_distinct_window(stretches, shard_bytes)
 
 
 def test_a_hand_worked_case(spark):
-    corpus = [(1, "xxABCDEyy"), (2, "ABCDE"), (3, "zBCDE"), (4, "PQ"), (5, "RS"), (6, "PQRS"), (7, "ooooo"), (8, "kkkk")]
+    corpus = list(enumerate(["xxABCDEyy", "ABCDE", "zBCDE", "PQ", "RS", "PQRS", "ooooo", "kkkk"], 1))
     found = checked(remove_repeated_bytes(documents(spark, corpus), 4), "doc_id", "kept")
     assert found == [(1, b"xxyy"), (2, b""), (3, b"z"), (4, b"PQ"), (5, b"RS"), (6, b"PQRS"), (7, b""), (8, b"kkkk")]
 

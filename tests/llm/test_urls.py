@@ -46,7 +46,8 @@ def test_odd_rules_and_ties(spark):
     rules = [("allow", "A.org", None), ("block", "a.org", ""), ("block", None, "/"), (None, "b.org", "/")]
     rules += [("allow", "c.org", "/"), ("block", "org", "/xy")]
     urls = pages(spark, ["x://a.org", "x://b.org/", "x://c.org/xy"])
-    found = checked(judge_urls(urls, publish_rules(rule_table(spark, rules)), default="block"), "host", "rule", "verdict")
+    judged = judge_urls(urls, publish_rules(rule_table(spark, rules)), default="block")
+    found = checked(judged, "host", "rule", "verdict")
     assert found == [("a.org", "a.org", "block"), ("b.org", None, "block"), ("c.org", "c.org/", "allow")]
 
 
