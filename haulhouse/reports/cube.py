@@ -13,7 +13,7 @@ from haulhouse.functions.times import month_key
 from haulhouse.operators.frames import union_all
 from haulhouse.operators.joins import lookup
 from haulhouse.plans.deliveries import Operations, measured_packages, trip_details
-from haulhouse.sources.scratch import checkpointed
+from haulhouse.sources.scratch import checkpointed, scratch_space
 
 # None of these is ever null in a fact, so a null marks a total.
 DIMENSIONS = ("month_key", "destination_city", "vehicle_type")
@@ -70,11 +70,9 @@ def _distinct_customers(packages: DataFrame, trips: DataFrame) -> DataFrame:
 
 def kpi_cube(operations: Operations, terms: Terms = STANDARD_TERMS) -> DataFrame:
     """Deliveries, distinct trips and customers, late deliveries and revenue for every subset of the dimensions."""
-    trips = checkpointed(trip_details(operations).select("trip_id", "destination_city", "vehicle_type"))
     packages = measured_packages(operations.deliveries, terms).withColumn("month_key", month_key("scheduled_datetime"))
     counts = (F.sum(column).alias(column) for column in ("deliveries", "trips", "customers", "late_deliveries"))
-    return (
-        union_all([_sums_and_trips(packages, trips), _distinct_customers(packages, trips)])
-        .groupBy(*DIMENSIONS)
-        .agg(*counts, total("revenue").alias("revenue"))
-    )
+    with scratch_space(packages.sparkSession) as scratch:
+        trips = scratch.write(trip_details(operations).select("trip_id", "destination_city", "vehicle_type")).rows
+        halves = union_all([_sums_and_trips(packages, trips), _distinct_customers(packages, trips)])
+        return checkpointed(halves.groupBy(*DIMENSIONS).agg(*counts, total("revenue").alias("revenue")))

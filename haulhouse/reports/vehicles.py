@@ -11,7 +11,7 @@ from haulhouse.functions.times import day_start, micros_between, month_key, mont
 from haulhouse.operators.intervals import count_overlaps, merge_intervals, with_boundaries
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.ordering import consecutive_pairs, running_totals
-from haulhouse.plans.trips import completed, trip_intervals, with_listed_distances
+from haulhouse.plans.trips import trip_intervals, with_listed_distances
 from haulhouse.schemas import TOTAL
 
 # The labels of the occupancy bands, from low to high.
