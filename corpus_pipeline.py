@@ -39,10 +39,11 @@ def _restored(rows: DataFrame, **changed: Column) -> DataFrame:
 
 def _shortened(rows: DataFrame, is_cut: Column) -> DataFrame:
     """Give the documents that were cut their ``kept`` text. One that has no letter or digit left goes."""
-    changed = {"text": F.when(is_cut, F.col("kept")).otherwise(F.col("text"))}
+    kept = F.col("kept").cast("string")
+    changed = {"text": F.when(is_cut, kept).otherwise(F.col("text"))}
     if "n_chars" in rows.schema["rest"].dataType.names:
-        changed["n_chars"] = F.when(is_cut, F.char_length("kept")).otherwise(F.col("rest.n_chars"))
-    return _restored(rows.where(~is_cut | F.col("kept").rlike(r"[\p{L}\p{N}]")), **changed)
+        changed["n_chars"] = F.when(is_cut, F.char_length(kept)).otherwise(F.col("rest.n_chars"))
+    return _restored(rows.where(~is_cut | kept.rlike(r"[\p{L}\p{N}]")), **changed)
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
