@@ -58,10 +58,11 @@ def test_vehicles(spark, small):
     assert_uniform(db, "acquisition_date - DATE '2021-01-01'", 0, 1826)
 
 
-def test_plates_stay_unique_after_all_are_used(spark):
+def test_plates_stay_unique_and_alike_in_a_fleet_too_large_for_three_letters(spark):
     plates = 26**3 * 900
-    vehicles = fleet.generate_vehicles(spark, plates + 500, 1, AS_OF).where(f"vehicle_id % {plates} <= 500")
-    assert rows(vehicles, "count(*)", "count(DISTINCT license_plate)") == [(1001, 1001)]
+    vehicles = fleet.generate_vehicles(spark, plates + 500, 1, AS_OF, 4).where(f"vehicle_id % {plates} <= 500")
+    well_formed = "count_if(license_plate RLIKE '^[A-Z]{4}[1-9][0-9]{2}$')"
+    assert rows(vehicles, "count(*)", "count(DISTINCT license_plate)", well_formed) == [(1001, 1001, 1001)]
 
 
 def test_plates_and_licenses_have_one_format_and_too_short_a_one_is_refused(spark, small):
