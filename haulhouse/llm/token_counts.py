@@ -1,6 +1,7 @@
 """Token counts behind a digest cache: a text is encoded once per tokenizer version, however often it comes back."""
 
 import json
+import os
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
 from importlib.metadata import version
@@ -89,6 +90,11 @@ def _counter(file: TokenizerFile) -> Counter:
     tokenizer = Tokenizer.from_buffer(file.content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    # A task has one core, while the library would start a thread for each of the machine's. Every thread also keeps
+    # a word cache that outlives its tokenizer, so a worker would grow with every task.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
 
     def count(texts: pa.Array) -> np.ndarray:
         return np.fromiter(map(len, tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)), np.int64)
