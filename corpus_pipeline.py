@@ -3,7 +3,10 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py SOURCE_FOLDER OUTPUT_FOLDER
 
 Each stage takes what the one before kept. All but the last return the columns that they were given, with ``text``
-and ``n_chars`` brought up to date where text was cut. An empty table stays empty.
+and ``n_chars`` brought up to date where text was cut; other columns come through unchanged, whatever their names.
+
+An empty table stays empty, and a text is judged whole however long it is. Null and empty texts go in the first
+stage, and all but one of repeated rows in the second. A null ``doc_id`` or ``lang`` is no reason to drop a document.
 """
 
 import argparse

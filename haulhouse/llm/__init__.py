@@ -1,6 +1,7 @@
 """Operators that prepare text for training language models: filters, deduplication, tokenization and search.
 
-The rest of the library does not depend on this package.
+Every operator reads each text whole, however long it is, and gives no rows for an empty table. Its own docstring says
+what becomes of nulls, ties, repeated rows and other columns. The rest of the library does not depend on this package.
 """
 
 import sys
