@@ -48,8 +48,8 @@ SCORED_ROWS = {
         FROM wanted w""",
     jobs.segment_customers: f"""
         WITH {FACTS}
-        SELECT customer_name, count(*) AS deliveries, sum(revenue_per_delivery) AS revenue,
-               greatest(DATE '2026-01-01' - max(scheduled_datetime)::DATE, 0) AS recency_days
+        SELECT customer_name, count(*) AS deliveries, sum(revenue_per_delivery)::DECIMAL(20,2) AS revenue,
+               greatest(DATE '2026-01-01' - max(scheduled_datetime)::DATE, 0)::INT AS recency_days
         FROM facts WHERE scheduled_datetime IS NOT NULL GROUP BY 1""",
 }
 
