@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from haulhouse.operators.joins import lookup
 from haulhouse.sources.scratch import checkpointed, scratch_space
 
+# A pass turns a hub into a star around its lowest neighbor, which the next pass absorbs whole if that node is still
+# the lowest. Long chains shrink faster under a new order. So an order of the nodes lasts a few passes.
+_PASSES_PER_ORDER = 4
+
 
 def least_labels(
     seeds: DataFrame, keys: Sequence[str], label: Sequence[str], extend: Callable[[DataFrame], DataFrame]
@@ -95,8 +99,8 @@ def _task_count(edges: int, edges_per_task: int, cores: int) -> int:
 def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """For each ``node`` on an edge (``a``, ``b``) to another node, one member of its ``component`` to stand for all.
 
-    Each pass contracts about ``edges_per_task`` edges per task, wherever the hubs are. It then links the roots that
-    share a node, and that smaller graph of roots is the next pass's input. The number of passes grows with the
+    Each pass contracts about ``edges_per_task`` edges per task, wherever the hubs are. It then replaces every
+    node by its lowest root, and that smaller graph is the next pass's input. The number of passes grows with the
     logarithm of the graph's size, not with the length of its chains (randomized contraction: Bögeholz, Brand and
     Todor, 2020).
     """
@@ -107,12 +111,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
             edges, found = scratch.write(edges.where(F.col("a") != F.col("b")).distinct(), edges=F.count("*"))
             if not found["edges"]:
                 break
-            salt = len(levels)
+            salt = len(levels) // _PASSES_PER_ORDER
             tasks = _task_count(found["edges"], edges_per_task, spark.sparkContext.defaultParallelism)
             roots = scratch.write(_local_roots(edges, tasks, salt)).rows
             lowest = roots.groupBy("node").agg(F.min(_ranked("root", salt))["node"].alias("component"))
             levels.append(scratch.write(lowest).rows)
-            edges = lookup(roots, levels[-1], "node").select("root", "component").toDF("a", "b")
+            edges = lookup(roots, levels[-1].toDF("node", "a"), "node")
+            edges = lookup(edges, levels[-1].toDF("root", "b"), "root").select("a", "b")
 
         # Each level names the nodes of the next, so the final labels are handed back from the last one to the first.
         components = levels.pop() if levels else edges.toDF("node", "component")
