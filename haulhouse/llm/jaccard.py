@@ -19,9 +19,10 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions.numbers import quotient
 from haulhouse.llm.columns import (
     bound_batches,
     digest,
@@ -117,54 +118,53 @@ def _hopeful_sets(texts: DataFrame, similarity: Similarity, scratch: Scratch) ->
     return texts.join(hopeful, "row", "left_semi").select("row", "size", "copies", shingles.alias("shingles"))
 
 
-def _rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough of each ``row``'s rarest shingles that it has one of them in common with every row linked to it.
+def _shared_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows with only those ``shingles`` that another row has too, and with the ``rarest`` of these.
 
     A row's commonest shingles, if fewer than the overlap it needs, cannot link it. The rarest one in common with
     any linked row is therefore among the rest of both.
     """
-    entries = sets.select("row", "size", F.explode("shingles").alias("shingle"))
+    entries = sets.select("row", "size", "copies", F.explode("shingles").alias("shingle"))
     shared = lookup(entries, entries.groupBy("shingle").count().where("count > 1"), "shingle")
-    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("count"), "shingle")).cast("long")
-    ranked = shared.withColumn("rank", rank)
-    return ranked.where(similarity.reaches(F.col("rank"), F.col("size"))).select("row", "shingle")
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)["shingle"]
+    rarest = F.filter("shingles", lambda _, before: similarity.reaches(before.cast("long") + 1, F.col("size")))
+    rows = shared.repartition("row").groupBy("row", "size", "copies").agg(commonest_first.alias("shingles"))
+    return rows.withColumn("rarest", rarest)
 
 
-def _leaders(sets: DataFrame, rarest: DataFrame, closeness: Similarity) -> DataFrame:
+def _leaders(sets: DataFrame, closeness: Similarity) -> DataFrame:
     """Each row's ``leader``, and the ``order`` in which it is to be placed.
 
     Every shingle draws one of its rows, and a row is compared with the one that its most crowded shingle drew. It
     follows that row if the two have the given closeness, and otherwise leads itself.
     """
-    draws = rarest.groupBy("shingle").agg(F.struct(F.count("*"), F.min_by("row", F.xxhash64("row")).alias("drawn")))
-    offered = lookup(rarest, draws.toDF("shingle", "draw"), "shingle")
+    entries = sets.select("row", F.explode("rarest").alias("shingle"))
+    draws = entries.groupBy("shingle").agg(F.struct(F.count("*"), F.min_by("row", F.xxhash64("row")).alias("drawn")))
+    offered = lookup(entries, draws.toDF("shingle", "draw"), "shingle")
     chosen = offered.groupBy("row").agg(F.max("draw")["drawn"].alias("drawn"))
-    compared = lookup(sets.join(chosen, "row"), sets.select("row", "shingles").toDF("drawn", "theirs"), "drawn")
+    others = sets.select("row", F.struct("row", "size", "shingles")).toDF("drawn", "other")
+    compared = lookup(sets.join(chosen, "row"), others, "drawn")
 
-    overlap = F.size(F.array_intersect("shingles", "theirs")).cast("long")
-    is_close = closeness.reaches(overlap, F.col("size") + F.size("theirs") - overlap)
-    leader = F.when(F.col("is_close"), F.col("drawn")).otherwise(F.col("row"))
-    leading = F.when(F.col("is_close"), F.col("theirs")).otherwise(F.col("shingles"))
+    overlap = F.size(F.array_intersect("shingles", "other.shingles")).cast("long")
+    is_close = closeness.reaches(overlap, F.col("size") + F.col("other.size") - overlap)
     # Two sets have the same least hash as often as they are similar, so this order keeps most links inside a block.
-    order = F.array(F.array_min(leading), F.size(leading), leader, "row")
-    return compared.withColumn("is_close", is_close).select(
-        "row", "size", "copies", leader.alias("leader"), order.alias("order")
-    )
+    own_order, others_order = (F.array(F.array_min(f"{of}shingles"), f"{of}size", f"{of}row") for of in ("", "other."))
+    ordered = compared.withColumn("order", F.when(is_close, others_order).otherwise(own_order))
+    return ordered.select("row", "size", "copies", "rarest", "order", F.element_at("order", -1).alias("leader"))
 
 
 def _placed(led: DataFrame, block_rows: int) -> DataFrame:
-    """Add each row's ``block``, and the documents in its leader's ``clique``."""
+    """Add each row's ``block``, and the documents in its leader's ``clique``. Every block but the last is full."""
     places = F.ceil(F.col("size") / _SHINGLES_PER_PLACE)
-    lined_up = running_totals(led, ["order"], {"place": places}).rows
-    cliques = led.groupBy("leader").agg(F.sum("copies").alias("clique"))
-    blocked = lined_up.withColumn("block", F.floor((F.col("place") - places) / block_rows)).drop("order", "place")
-    return lookup(blocked, cliques, "leader")
+    lined_up = running_totals(led, ["order", "row"], {"place": places}).rows
+    blocked = lined_up.withColumn("block", quotient(F.col("place") - places, block_rows)).drop("order", "place")
+    return lookup(blocked, led.groupBy("leader").agg(F.sum("copies").alias("clique")), "leader")
 
 
-def _partner_blocks(placed: DataFrame, rarest: DataFrame, similarity: Similarity) -> DataFrame:
+def _partner_blocks(placed: DataFrame, similarity: Similarity) -> DataFrame:
     """For each ``row``, every ``other`` block, or its own, that may hold a linked row outside its clique."""
-    size = F.col("size")
-    entries = rarest.join(placed, "row")
+    size, described = F.col("size"), placed.drop("rarest").columns
+    entries = placed.select(*described, F.explode("rarest").alias("shingle"))
     largest_cliques = entries.groupBy("shingle").agg(F.max(F.struct("clique", "leader"))["leader"].alias("main"))
     entries = lookup(entries, largest_cliques, "shingle").withColumn("in_main", F.col("leader") == F.col("main"))
     holders = entries.groupBy("shingle", "in_main", F.col("block").alias("other")).agg(
@@ -175,7 +175,7 @@ def _partner_blocks(placed: DataFrame, rarest: DataFrame, similarity: Similarity
     sought = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True]))
     met = lookup(entries.withColumn("in_main", F.explode(sought)), holders, ["shingle", "in_main"])
     sizes_fit = similarity.reaches(size, F.col("smallest")) & similarity.reaches(F.col("largest"), size)
-    return met.where(sizes_fit).select(*placed.columns, "other").distinct()
+    return met.where(sizes_fit).select(*described, "other").distinct()
 
 
 def _roots(is_linked: np.ndarray) -> np.ndarray:
@@ -215,12 +215,12 @@ def _links(
     texts: DataFrame, similarity: Similarity, closeness: Similarity, block_rows: int, scratch: Scratch
 ) -> DataFrame:
     """Rows of (row, links, root). A row's links add up to its number of them, and the roots span its component."""
-    sets = scratch.write(_hopeful_sets(texts, similarity, scratch)).rows
-    rarest = scratch.write(_rarest_shingles(sets, similarity)).rows
-    led = scratch.write(_leaders(sets, rarest, closeness)).rows
+    hopeful = scratch.write(_hopeful_sets(texts, similarity, scratch)).rows
+    sets = scratch.write(_shared_sets(hopeful, similarity)).rows
+    led = scratch.write(_leaders(sets, closeness)).rows
     placed = scratch.write(_placed(led, block_rows)).rows
     in_cliques = placed.select("row", F.col("clique") - F.col("copies"), "leader")
-    return _multiplied_links(sets, _partner_blocks(placed, rarest, similarity), similarity).union(in_cliques)
+    return _multiplied_links(sets, _partner_blocks(placed, similarity), similarity).union(in_cliques)
 
 
 def _text_groups(
