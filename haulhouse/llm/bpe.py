@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions.numbers import quotient
 from haulhouse.llm.columns import bound_batches, shuffle_partitions, spare_name, valid_text
 from haulhouse.llm.packing import pack_integers, pack_texts, unpack_integers, unpack_texts
 from haulhouse.llm.ragged import changes, chunks, list_lengths, lists_of, offsets_of, runs
@@ -26,6 +27,7 @@ from haulhouse.sources.scratch import checkpointed
 # A partition with more distinct words than this forgets the rarest, and encodes them again if they come back.
 _REMEMBERED_WORDS = 1 << 19
 _WORDS_PER_BATCH = 1 << 18
+_IDS_PER_TASK = 1 << 33
 
 
 class _Block:
@@ -85,7 +87,10 @@ def _split_into_blocks(texts: DataFrame, split: Splitter, block_bytes: int, part
         f"keys array<{texts.schema['key'].dataType.simpleString()}>, word_counts binary, positions binary, "
         "routes binary, packets array<struct<route: int, words: binary>>",
     )
-    return checkpointed(blocks.withColumn("block", F.monotonically_increasing_id()))
+    blocks = checkpointed(blocks.withColumn("block", F.monotonically_increasing_id()))
+    # Blocks are few and large, so a hash would pile some up. Numbered across the tasks in turn, they deal out evenly.
+    task, turn = quotient("block", _IDS_PER_TASK), F.col("block") % _IDS_PER_TASK
+    return blocks.withColumn("block", (turn * blocks.rdd.getNumPartitions() + task).cast("int"))
 
 
 def _encode_packets(packets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -102,7 +107,7 @@ def _encode_packets(packets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 ids.append(pack_integers(np.frombuffer(b"".join(encoded), np.int32)))
             yield pa.record_batch({"block": batch["block"], "route": batch["route"], "sizes": sizes, "ids": ids})
 
-    return packets.mapInArrow(encode_words, "block long, route int, sizes binary, ids binary")
+    return packets.mapInArrow(encode_words, "block int, route int, sizes binary, ids binary")
 
 
 def _reassemble(block: pa.StructScalar) -> Iterator[pa.RecordBatch]:
@@ -154,11 +159,13 @@ def encode(
     packets = blocks.select("block", F.inline("packets")).repartitionById(partitions, "route")
     replies = (
         _encode_packets(packets, vocabulary)
+        .repartitionById(partitions, "block")
         .groupBy("block")
         .agg(F.collect_list(F.struct("route", "sizes", "ids")).alias("replies"))
     )
     return (
         blocks.drop("packets")
+        .repartitionById(partitions, "block")
         .join(replies, "block", "left")
         .mapInArrow(reassemble, f"key {texts.schema['key'].dataType.simpleString()}, ids array<int>, packed binary")
         .toDF(key, "token_ids", "packed_ids")
