@@ -44,6 +44,7 @@ _SEVERAL_ROWS = -1
 _BYTES_PER_TALLY = 4 << 20
 # A row with more shingles than this takes the place of several rows in its block.
 _SHINGLES_PER_PLACE = 1024
+_BLOCKS_PER_PAGE = 64
 
 
 class Similarity(NamedTuple):
@@ -167,15 +168,20 @@ def _partner_blocks(placed: DataFrame, similarity: Similarity) -> DataFrame:
     entries = placed.select(*described, F.explode("rarest").alias("shingle"))
     largest_cliques = entries.groupBy("shingle").agg(F.max(F.struct("clique", "leader"))["leader"].alias("main"))
     entries = lookup(entries, largest_cliques, "shingle").withColumn("in_main", F.col("leader") == F.col("main"))
-    holders = entries.groupBy("shingle", "in_main", F.col("block").alias("other")).agg(
-        F.min(size).alias("smallest"), F.max(size).alias("largest")
+    # The blocks that hold a shingle are mostly neighbors, so a row meets them a page at a time, as bits.
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("block") % _BLOCKS_PER_PAGE).cast("int"))
+    holders = entries.groupBy("shingle", "in_main", quotient("block", _BLOCKS_PER_PAGE).alias("page")).agg(
+        F.bit_or(own_bit).alias("bits"), F.min(size).alias("smallest"), F.max(size).alias("largest")
     )
 
     # The rows of a shingle's largest clique look only for its other rows, so that clique never joins itself.
     sought = F.when(F.col("in_main"), F.lit([False])).otherwise(F.lit([False, True]))
     met = lookup(entries.withColumn("in_main", F.explode(sought)), holders, ["shingle", "in_main"])
     sizes_fit = similarity.reaches(size, F.col("smallest")) & similarity.reaches(F.col("largest"), size)
-    return met.where(sizes_fit).select(*described, "other").distinct()
+    pages = met.where(sizes_fit).groupBy(*described, "page").agg(F.bit_or("bits").alias("bits"))
+    set_bits = F.filter(F.sequence(F.lit(0), F.lit(_BLOCKS_PER_PAGE - 1)), lambda bit: F.getbit("bits", bit) == 1)
+    other = F.col("page") * _BLOCKS_PER_PAGE + F.col("bit")
+    return pages.withColumn("bit", F.explode(set_bits)).select(*described, other.alias("other"))
 
 
 def _roots(is_linked: np.ndarray) -> np.ndarray:

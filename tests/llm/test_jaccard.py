@@ -62,7 +62,7 @@ def test_exactly_the_threshold_links_and_links_chain(spark):
     assert found == [(1, 8, 1, 0), (3, 9, 3, 1), (5, 9, 3, 1), (7, 10, 3, 2)]
 
 
-@pytest.mark.parametrize(("size", "percent", "block_rows"), [(3, 90, 7), (5, 80, 256), (1, 30, 16)])
+@pytest.mark.parametrize(("size", "percent", "block_rows"), [(3, 90, 7), (5, 80, 256), (1, 30, 16), (2, 85, 1)])
 def test_odd_rows_and_drifting_copies(cluster_like, size, percent, block_rows):
     corpus = drifting_copies(2, 150) + [(800, "Two words"), (801, "two  WORDS"), (802, "É"), (803, "é"), *ODD_ROWS]
     linked = link_similar(documents(cluster_like, corpus), Similarity(size, percent), block_rows=block_rows)
