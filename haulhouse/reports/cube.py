@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from haulhouse.functions.measures import STANDARD_TERMS, Terms
 from haulhouse.functions.numbers import total
 from haulhouse.functions.times import month_key
-from haulhouse.operators.frames import union_all
-from haulhouse.operators.joins import lookup
+from haulhouse.operators.frames import task_count, union_all
+from haulhouse.operators.joins import lookup, never_broadcast
 from haulhouse.plans.deliveries import Operations, measured_packages, trip_details
 from haulhouse.sources.scratch import checkpointed, scratch_space
 
 # None of these is ever null in a fact, so a null marks a total.
 DIMENSIONS = ("month_key", "destination_city", "vehicle_type")
 
+# A task holds up to eight rows for each of its packages, one per subtotal.
+_PACKAGES_PER_TASK = 100_000
+
 
 def _sums_and_trips(packages: DataFrame, trips: DataFrame) -> DataFrame:
     """The cube of the measures that add up, and of the distinct trips.
@@ -47,11 +50,12 @@ def _sums_and_trips(packages: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_customers(packages: DataFrame, trips: DataFrame) -> DataFrame:
+def _distinct_customers(packages: DataFrame, trips: DataFrame, tasks: int) -> DataFrame:
     """The cube of the distinct customers.
 
     Even the largest account has at most one row per cell. With each customer's cells in one partition, spreading
-    them over the subtotals and dropping the repeats needs no further shuffle.
+    them over the subtotals and dropping the repeats needs no further shuffle. The number of ``tasks`` is given,
+    because Spark would size them by the cells before they are spread.
     """
     cells = lookup(packages, trips, "trip_id").select("customer_name", *DIMENSIONS).distinct()
     kept_or_totaled = (
@@ -59,7 +63,7 @@ def _distinct_customers(packages: DataFrame, trips: DataFrame) -> DataFrame:
         for bit, dimension in enumerate(DIMENSIONS)
     )
     return (
-        cells.repartition("customer_name")
+        cells.repartition(tasks, "customer_name")
         .withColumn("subset", F.explode(F.lit(list(range(2 ** len(DIMENSIONS))))))
         .select("customer_name", *kept_or_totaled)
         .distinct()
@@ -72,7 +76,9 @@ def kpi_cube(operations: Operations, terms: Terms = STANDARD_TERMS) -> DataFrame
     """Deliveries, distinct trips and customers, late deliveries and revenue for every subset of the dimensions."""
     packages = measured_packages(operations.deliveries, terms).withColumn("month_key", month_key("scheduled_datetime"))
     counts = (F.sum(column).alias(column) for column in ("deliveries", "trips", "customers", "late_deliveries"))
+    tasks = task_count(packages.sparkSession, operations.deliveries.count(), _PACKAGES_PER_TASK)
     with scratch_space(packages.sparkSession) as scratch:
-        trips = scratch.write(trip_details(operations).select("trip_id", "destination_city", "vehicle_type")).rows
-        halves = union_all([_sums_and_trips(packages, trips), _distinct_customers(packages, trips)])
+        labels = trip_details(operations).select("trip_id", "destination_city", "vehicle_type")
+        trips = never_broadcast(scratch.write(labels).rows)
+        halves = union_all([_sums_and_trips(packages, trips), _distinct_customers(packages, trips, tasks)])
         return checkpointed(halves.groupBy(*DIMENSIONS).agg(*counts, total("revenue").alias("revenue")))

@@ -1,14 +1,16 @@
 """The history of the facts: one row per version, where the full loads hold one row per fact and load."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulhouse.functions.numbers import quotient
+from haulhouse.operators.buckets import Buckets
 from haulhouse.operators.frames import union_all
-from haulhouse.operators.joins import lookup
 from haulhouse.schemas import Table
+from haulhouse.sources.scratch import Scratch
 from haulhouse.warehouse.fact_rows import TRIP_MEASURES
 from haulhouse.warehouse.star import FACT_DELIVERIES, Warehouse
 
@@ -20,16 +22,18 @@ _COMPARED = {
     **FACT_DELIVERIES.pick("fuel_consumed_liters", "delivery_time_minutes", "delay_minutes", *TRIP_MEASURES),
     **FACT_DELIVERIES.pick("revenue_per_delivery", "is_on_time", "has_signature", "delivery_status"),
 }
+_STORED = ["customer_key" if column == "customer_name" else column for column in _COMPARED]
+
+_IDS_PER_BLOCK = 1024
 
 FACT_HISTORY = Table("fact_history", delivery_id="bigint", valid_from="date", valid_to="date", **_COMPARED)
 
 
 def full_loads(warehouse: Warehouse, last_day: date) -> dict[date, DataFrame]:
-    """The facts, with their customers' names, of each day's last finished full load up to ``last_day``."""
+    """The facts of each day's last finished full load up to ``last_day``."""
     is_wanted = F.col("batch_id").isin(warehouse.facts.replacements()) & (F.col("report_date") <= last_day)
     batches = warehouse.summaries.read().where(is_wanted).groupBy("report_date").agg(F.max("batch_id")).collect()
-    names = warehouse.dim_customer.read().select("customer_key", "customer_name")
-    return {day: lookup(warehouse.facts.read_batch(batch), names, "customer_key", "left") for day, batch in batches}
+    return {day: warehouse.facts.read_batch(batch) for day, batch in batches}
 
 
 def _ends_of_runs(numbers: str, direction: int) -> Column:
@@ -37,21 +41,49 @@ def _ends_of_runs(numbers: str, direction: int) -> Column:
     return F.filter(numbers, lambda number, place: ~F.get(numbers, place + direction).eqNullSafe(number + direction))
 
 
-def fact_versions(loads: Mapping[date, DataFrame]) -> DataFrame:
+def _distinct_states(loads: Sequence[DataFrame], size: int, scratch: Scratch) -> DataFrame:
+    """Each state in which a delivery was stored, with the numbers of its ``loads`` and whether it is the only one."""
+    numbered = union_all(
+        load.select("delivery_id", *_STORED, F.lit(number).alias("load")) for number, load in enumerate(loads)
+    )
+    # Neighboring ids stay together, because their rows compress well.
+    blocks = Buckets(scratch, numbered.withColumn("block", quotient("delivery_id", _IDS_PER_BLOCK)), "block", size)
+    return (
+        blocks.by_key.groupBy("delivery_id", "block", *_STORED)
+        .agg(F.collect_set("load").alias("loads"))
+        .withColumn("is_only_state", F.count("*").over(Window.partitionBy("delivery_id", "block")) == 1)
+        .drop("block")
+    )
+
+
+def _with_names(states: Buckets, dim_customer: DataFrame) -> DataFrame:
+    """The states with their customers' names. Two keys can have one name, so a delivery's states may fall together."""
+    names = dim_customer.select("customer_key", "customer_name")
+    named = states.joined(names, lambda rows, table: rows.join(table.distinct(), "customer_key", "left"))
+    merged = (
+        named.where(~F.col("is_only_state"))
+        .groupBy("delivery_id", *_COMPARED)
+        .agg(F.array_distinct(F.flatten(F.collect_list("loads"))).alias("loads"))
+    )
+    return named.where("is_only_state").select(merged.columns).unionByName(merged)
+
+
+def fact_versions(loads: Mapping[date, DataFrame], dim_customer: DataFrame, scratch: Scratch) -> DataFrame:
     """One row for each longest run of consecutive loads that hold a delivery unchanged.
 
     It is valid from the day of its first load to that of the load after its last, or without end. Values that come
-    back make a new version. A delivery's group holds one small number per load, so no group can grow large.
+    back make a new version. A delivery's group holds one small number per load, so no group can grow large. Equal
+    rows are folded before they get their customer's name, so that join does not grow with the number of loads.
     """
     days = sorted(loads)
-    numbered = union_all(
-        loads[day].select("delivery_id", *_COMPARED, F.lit(number).alias("load")) for number, day in enumerate(days)
-    )
+    sizes = [loads[day].count() for day in days]
+    states = _distinct_states([loads[day] for day in days], sum(sizes), scratch)
+    by_customer = Buckets(scratch, states, "customer_key", max(sizes) + dim_customer.count())
     runs = F.arrays_zip(_ends_of_runs("loads", -1), _ends_of_runs("loads", 1))
     validity = {"valid_from": F.get(F.lit(days), "first"), "valid_to": F.get(F.lit(days), F.col("last") + 1)}
     return (
-        numbered.groupBy("delivery_id", *_COMPARED)
-        .agg(F.sort_array(F.collect_set("load")).alias("loads"))
+        _with_names(by_customer, dim_customer)
+        .withColumn("loads", F.sort_array("loads"))
         .select("*", F.inline(runs).alias("first", "last"))
         .withColumns(validity)
         .select(FACT_HISTORY.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions.measures import Terms
 from haulhouse.functions.times import within_days
-from haulhouse.operators.joins import id_ranges_of
+from haulhouse.operators.joins import id_ranges_of, never_broadcast
 from haulhouse.plans.deliveries import Operations, facts, trip_sizes
 
 
@@ -45,7 +45,7 @@ def unstored_in_range(operations: Operations, stored: DataFrame, days: DayRange)
     """The deliveries scheduled in the range whose ``delivery_id`` is not among the stored facts."""
     due = operations.deliveries.where(days.covers("scheduled_datetime"))
     near_deliveries, near_trips = id_ranges_of(due, "delivery_id", "trip_id")
-    unstored = due.join(stored.where(near_deliveries), "delivery_id", "left_anti")
+    unstored = due.join(never_broadcast(stored.where(near_deliveries)), "delivery_id", "left_anti")
     return Unstored(
         operations._replace(deliveries=unstored, trips=operations.trips.where(near_trips)),
         trip_sizes(operations.deliveries.where(near_trips)),
