@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.operators.frames import flagged
-from haulhouse.operators.joins import id_ranges
+from haulhouse.operators.joins import id_ranges, never_broadcast
 from haulhouse.schemas import DELIVERIES, Table
 from haulhouse.sources.scratch import scratch_space
 from haulhouse.sources.tables import KeyedTable
@@ -35,9 +35,15 @@ def keep_latest(versions: KeyedTable, landed: DataFrame) -> int:
 
 
 def upsert_deliveries(deliveries: DataFrame, versions: DataFrame) -> DataFrame:
-    """The deliveries after each version has replaced its whole row or been added."""
-    untouched = deliveries.join(versions.select("delivery_id"), "delivery_id", "left_anti")
-    return untouched.unionByName(versions.select(DELIVERIES.columns))
+    """The deliveries after each version has replaced its whole row or been added.
+
+    Only deliveries within the ``id_ranges`` of the versions can be replaced, so the others pass without a shuffle.
+    """
+    changed = versions.select("delivery_id")
+    near_changed = id_ranges(changed, "delivery_id")
+    untouched = deliveries.where(near_changed).join(never_broadcast(changed), "delivery_id", "left_anti")
+    distant = deliveries.where(~near_changed | F.isnull("delivery_id"))
+    return untouched.unionByName(distant).unionByName(versions.select(DELIVERIES.columns))
 
 
 def with_row_actions(merged: DataFrame, deliveries: DataFrame, versions: DataFrame) -> DataFrame:

@@ -10,7 +10,10 @@ from haulhouse.operators.buckets import Buckets
 from haulhouse.operators.ordering import lookup_in_order
 from haulhouse.plans.deliveries import Operations
 from haulhouse.reports.cube import kpi_cube
+from haulhouse.schemas import DELIVERIES
+from haulhouse.sources.files import conform
 from haulhouse.sources.scratch import scratch_space
+from haulhouse.staging.merge import upsert_deliveries
 from haulhouse.warehouse import jobs, views
 from haulhouse.warehouse.ranges import DayRange
 from haulhouse.warehouse.star import Warehouse
@@ -134,3 +137,19 @@ def test_a_build_moves_a_small_source_as_it_would_a_large_one(spark, source, ste
     described = physical_plan(jobs.build_star(spark, source))
     assert not broadcast_keys(described, *steps) & {"trip_id", "customer_name", "customer_key"}
     assert len(shuffles_of("tracking_number", *steps)) == len(shuffles_of("delivery_id", described)) == 1
+
+
+def shuffled_rows(frame):
+    """The rows that passed through shuffles in the frame's last action."""
+    stages = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)\)", physical_plan(frame))
+    return sum(map(float, stages))
+
+
+def test_an_upsert_shuffles_only_the_deliveries_near_its_versions(cluster_like):
+    stored = cluster_like.range(5000).selectExpr("nullif(id, 0) AS delivery_id", "'old' AS delivery_status")
+    changed = cluster_like.sql("VALUES (4990, 'new'), (4995, 'new'), (6000, 'new') AS t(delivery_id, delivery_status)")
+    merged = upsert_deliveries(conform(stored, DELIVERIES), conform(changed, DELIVERIES))
+    found = merged.select("delivery_id", "delivery_status")
+    expected = dict.fromkeys([None, *range(1, 5000)], "old") | dict.fromkeys([4990, 4995, 6000], "new")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected.items(), key=str)
+    assert 0 < shuffled_rows(found) < 20
