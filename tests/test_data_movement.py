@@ -145,6 +145,16 @@ def shuffled_rows(frame):
     return sum(map(float, stages))
 
 
+def test_the_inventory_counts_distinct_deliveries_exactly_without_shuffling_each(cluster_like, output):
+    warehouse = Warehouse(cluster_like, output)
+    odd_ids = cluster_like.range(1).select(F.explode(F.lit([-(2**63), 2**63 - 1, 63, 63, -1, None])))
+    ids = cluster_like.range(-3200, 3200).union(odd_ids)
+    warehouse.facts.replace(ids.selectExpr("id AS delivery_id", "2 AS revenue_per_delivery"), 1)
+    found = warehouse.inventory([1, 2]).select("batch_id", "fact_rows", "distinct_deliveries", "total_revenue")
+    assert sorted(found.collect()) == [(1, 6406, 6402, 12812), (2, 0, 0, None)]
+    assert 0 < shuffled_rows(found) < 200
+
+
 def test_an_upsert_shuffles_only_the_deliveries_near_its_versions(cluster_like):
     stored = cluster_like.range(5000).selectExpr("nullif(id, 0) AS delivery_id", "'old' AS delivery_status")
     changed = cluster_like.sql("VALUES (4990, 'new'), (4995, 'new'), (6000, 'new') AS t(delivery_id, delivery_status)")
