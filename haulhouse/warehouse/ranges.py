@@ -37,7 +37,8 @@ class Unstored(NamedTuple):
 
     def require_no_facts(self, batch_id: int, terms: Terms) -> None:
         """A stored batch never changes, so loading under its id again would leave these facts out."""
-        if missing := facts(self.operations, terms).count():
+        operations = self.operations._replace(deliveries=never_broadcast(self.operations.deliveries))
+        if missing := facts(operations, terms).count():
             raise ValueError(f"batch {batch_id} is stored but {missing} facts of the range are not; use a new batch id")
 
 

@@ -10,7 +10,7 @@ from haulhouse.operators.buckets import Buckets
 from haulhouse.operators.ordering import lookup_in_order
 from haulhouse.plans.deliveries import Operations
 from haulhouse.reports.cube import kpi_cube
-from haulhouse.schemas import DELIVERIES
+from haulhouse.schemas import DELIVERIES, DRIVERS
 from haulhouse.sources.files import conform
 from haulhouse.sources.scratch import scratch_space
 from haulhouse.staging.merge import upsert_deliveries
@@ -48,6 +48,15 @@ def test_range_loads_broadcast_neither_customers_nor_facts_and_report_one_at_a_t
     assert rows(reports, "batch_id", "new_customers", "sales_rows", "operations_rows") == [(1, 1, 1, 1), (2, 0, 2, 2)]
 
 
+def test_a_range_load_broadcasts_neither_trips_nor_a_large_fleet_in_small_files(spark, source, output, steps):
+    more_drivers = conform(spark.range(2, 510_000).withColumnRenamed("id", "driver_id"), DRIVERS)
+    more_drivers.write.parquet(f"{source}/drivers.parquet", mode="append")
+    report = jobs.incremental_star_load(spark, source, output, [jobs.RangeLoad(1, DayRange())])
+    assert {"vehicle_id", "vehicle_key"} <= broadcast_keys(*steps)
+    assert not broadcast_keys(*steps) & {"trip_id", "driver_id", "driver_key"}
+    assert rows(report, "total_deliveries", "sales_rows", "operations_rows") == [(2, 2, 2)]
+
+
 def test_a_range_load_counts_its_own_views_when_another_job_takes_their_names(spark, source, output, monkeypatch):
     publish = views.publish_warehouse
 
