@@ -4,12 +4,15 @@ A plain ``cube`` with two distinct counts would expand every fact to 24 rows bef
 reduced first, once per trip and once per customer, and only the reduced rows are spread over the subtotals.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulhouse.functions.measures import STANDARD_TERMS, Terms
 from haulhouse.functions.numbers import total
 from haulhouse.functions.times import month_key
+from haulhouse.operators.buckets import Buckets
 from haulhouse.operators.frames import task_count, union_all
 from haulhouse.operators.joins import lookup, never_broadcast
 from haulhouse.plans.deliveries import Operations, measured_packages, trip_details
@@ -42,7 +45,7 @@ def _sums_and_trips(packages: DataFrame, trips: DataFrame) -> DataFrame:
     sums = [F.sum(column).alias(column) for column in ("deliveries", "late_deliveries", "revenue")]
     distinct_trips = F.when(F.grouping("month_key") == 1, F.sum("trips_begun")).otherwise(F.sum("trips_seen"))
     return (
-        lookup(trip_months, trips, "trip_id")
+        lookup(trip_months, never_broadcast(trips), "trip_id")
         .groupBy(*DIMENSIONS)
         .agg(*sums, F.count("*").alias("trips_seen"), F.count_if("is_first_month").alias("trips_begun"))
         .cube(*DIMENSIONS)
@@ -50,14 +53,15 @@ def _sums_and_trips(packages: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_customers(packages: DataFrame, trips: DataFrame, tasks: int) -> DataFrame:
+def _distinct_customers(packages: Buckets, trips: DataFrame, tasks: int) -> DataFrame:
     """The cube of the distinct customers.
 
     Even the largest account has at most one row per cell. With each customer's cells in one partition, spreading
     them over the subtotals and dropping the repeats needs no further shuffle. The number of ``tasks`` is given,
-    because Spark would size them by the cells before they are spread.
+    because Spark would size them by the cells before they are spread. The packages come in buckets by trip for a
+    like reason: Spark would size that join by their compressed bytes, and not by the cells that each task gathers.
     """
-    cells = lookup(packages, trips, "trip_id").select("customer_name", *DIMENSIONS).distinct()
+    cells = packages.joined(trips, partial(lookup, on="trip_id")).select("customer_name", *DIMENSIONS).distinct()
     kept_or_totaled = (
         F.when(F.getbit("subset", F.lit(bit)) == 1, F.col(dimension)).alias(dimension)
         for bit, dimension in enumerate(DIMENSIONS)
@@ -76,9 +80,11 @@ def kpi_cube(operations: Operations, terms: Terms = STANDARD_TERMS) -> DataFrame
     """Deliveries, distinct trips and customers, late deliveries and revenue for every subset of the dimensions."""
     packages = measured_packages(operations.deliveries, terms).withColumn("month_key", month_key("scheduled_datetime"))
     counts = (F.sum(column).alias(column) for column in ("deliveries", "trips", "customers", "late_deliveries"))
-    tasks = task_count(packages.sparkSession, operations.deliveries.count(), _PACKAGES_PER_TASK)
+    size = operations.deliveries.count()
+    tasks = task_count(packages.sparkSession, size, _PACKAGES_PER_TASK)
     with scratch_space(packages.sparkSession) as scratch:
         labels = trip_details(operations).select("trip_id", "destination_city", "vehicle_type")
-        trips = never_broadcast(scratch.write(labels).rows)
-        halves = union_all([_sums_and_trips(packages, trips), _distinct_customers(packages, trips, tasks)])
+        trips = scratch.write(labels).rows
+        by_trip = Buckets(scratch, packages.select("trip_id", "customer_name", "month_key"), "trip_id", size)
+        halves = union_all([_sums_and_trips(packages, trips), _distinct_customers(by_trip, trips, tasks)])
         return checkpointed(halves.groupBy(*DIMENSIONS).agg(*counts, total("revenue").alias("revenue")))

@@ -134,6 +134,19 @@ def test_the_cube_spreads_its_customers_over_more_tasks_as_the_packages_grow(clu
     assert re.findall(r"hashpartitioning\(customer_name#\d+, (\d+)\), REPARTITION_BY_NUM", "".join(steps)) == ["6"]
 
 
+def test_the_cube_joins_its_packages_to_their_trips_in_more_tasks_as_they_grow(spark, source, steps):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    operations, ids = Operations.read(session, source), F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(1000)))
+    names = F.explode(F.lit([f"Ana {number}" for number in range(300)]))
+    many = operations.deliveries.withColumn("trip_id", ids).withColumn("customer_name", names)
+    cube = kpi_cube(operations._replace(deliveries=many, trips=operations.trips.withColumn("trip_id", ids)))
+    assert rows(cube, "deliveries", "trips", "customers") == [(600_000, 1000, 300)] * 8
+    assert re.findall(r"hashpartitioning\(trip_id#\d+L, (\d+)\), REPARTITION_BY_NUM", "".join(steps)) == ["2"]
+    assert not any("trip_id" in columns for columns in shuffles_of("customer_name", *steps))
+
+
 def test_the_operations_view_shuffles_no_labels_of_a_fleet_that_is_broadcast(spark, source, output):
     jobs.build_star(spark, source, output)
     star = Warehouse(spark, output).star()
