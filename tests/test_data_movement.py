@@ -155,6 +155,20 @@ def test_the_operations_view_shuffles_no_labels_of_a_fleet_that_is_broadcast(spa
     assert not {"license_plate", "full_name", "route_code"} & set(columns)
 
 
+@pytest.mark.parametrize("view", [views.operations, views.described_facts])
+def test_facts_are_shuffled_once_for_all_dimensions_of_a_large_fleet(spark, source, output, view):
+    jobs.build_star(spark, source, output)
+    star, grown = Warehouse(spark, output).star(), {}
+    for member in ("vehicle", "driver", "route"):
+        idle = spark.range(2, 510_000).toDF(f"{member}_key")
+        grown[f"dim_{member}"] = getattr(star, f"dim_{member}").unionByName(idle, allowMissingColumns=True)
+    found = view(star._replace(**grown))
+    plan = physical_plan(found)
+    assert not broadcast_keys(plan) & {"vehicle_key", "driver_key", "route_key"}
+    assert ["customer_key" in columns for columns in shuffles_of("is_on_time", plan)] == [True, False]
+    assert rows(found) == rows(view(star)) != []
+
+
 def test_a_build_moves_a_small_source_as_it_would_a_large_one(spark, source, steps):
     described = physical_plan(jobs.build_star(spark, source))
     assert not broadcast_keys(described, *steps) & {"trip_id", "customer_name", "customer_key"}
